@@ -18,6 +18,7 @@ from statcube.sources.storage import checkpoint, complete_versions, empty, unuse
 from statcube.sources.tables import CUBE_SCHEMA
 from statcube.spec import COUNTRY, SERIES, SOURCE_LABEL
 
+CATALOG_NAME = "catalog.json"
 DATA_SCHEMA = f"territory string, chunk_no int, cell_no int, {CUBE_SCHEMA}"
 
 
@@ -51,6 +52,12 @@ class Export:
         """Tables requested, exported and failed per territory."""
         return harvest.run_report(self.ledger)
 
+    def totals(self) -> dict[str, int]:
+        """The report's counts over all territories."""
+        counts = ("tables_requested", "tables_exported", "errors", "cells_exported")
+        sums = self.report().selectExpr(*(f"coalesce(sum({n}), 0) AS {n}" for n in counts))
+        return sums.first().asDict()
+
 
 def download_series(
     service: Service,
@@ -122,7 +129,7 @@ def read_batches(spark: SparkSession, folder: str) -> Export:
 
 
 def _tables_in_scope(spark: SparkSession, service: Service, folder: str, scope: Scope) -> DataFrame:
-    catalog = load_catalog(spark, service, f"{folder}/catalog.json", scope.refresh_catalog)
+    catalog = load_catalog(spark, service, f"{folder}/{CATALOG_NAME}", scope.refresh_catalog)
     return catalog_head(catalog.tables, scope.limit)
 
 

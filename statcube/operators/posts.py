@@ -11,7 +11,7 @@ from statcube.functions.sql import literal
 from statcube.functions.text import enclosing_folders, fold_case, word_count
 from statcube.operators.rows import latest_per_key
 from statcube.operators.skew import salted_join
-from statcube.sources.site_files import DEFAULTS_FILE
+from statcube.sources.site_files import DEFAULTS_FILE, IS_DEFAULTS_FILE
 from statcube.sources.storage import checkpoint
 
 DOCUMENT = ("site_id", "file_path")
@@ -68,7 +68,7 @@ def only_posts(documents: DataFrame) -> DataFrame:
 
 def folder_defaults(files: DataFrame) -> DataFrame:
     """The default ``author`` of each folder that declares one, and the file that does."""
-    declared = current_files(files.where(f"substring_index(file_path, '/', -1) = '{DEFAULTS_FILE}'"))
+    declared = current_files(files.where(IS_DEFAULTS_FILE))
     fields = map_values(front_matter.fields, "file_text", front_matter.FIELDS_TYPE)
     authors = declared.select(*DOCUMENT, fields["author"].alias("author"))
     return authors.where("author IS NOT NULL").selectExpr(

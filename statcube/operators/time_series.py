@@ -87,7 +87,7 @@ def focus_trend_fit(readings: DataFrame, spec: CubeSpec = HOUSEHOLD_SIZE) -> Dat
         .select("*", *named(mean_year=_mean("p.ref_year"), mean_share=_mean("p.amount")))
         .selectExpr(
             "*",
-            f"{_mean(f'{dx} * {dy}')} / {_mean(f'{dx} * {dx}')} AS slope",
+            f"{_mean(f'{dx} * p.amount')} / {_mean(f'{dx} * {dx}')} AS slope",
             "element_at(points, -1).ref_year + 1 AS next_year",
         )
     )

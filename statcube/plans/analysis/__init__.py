@@ -8,7 +8,7 @@ from statcube.operators.neighbours import nearest_profiles
 from statcube.operators.profiles import size_profiles
 from statcube.operators.raking import rake_bands
 from statcube.operators.recovery import recover_missing_cells
-from statcube.plans.cube import stored_readings
+from statcube.plans.inputs import stored_readings
 from statcube.sources.tables import read_table
 
 

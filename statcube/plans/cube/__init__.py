@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from statcube.jobs import refresh, workbooks
 from statcube.operators import audit, cube, reports, revisions
 from statcube.operators.cube import Slice
+from statcube.plans.inputs import stored_readings
 from statcube.sources.storage import work_folder
 from statcube.sources.tables import read_table
 from statcube.spec import HOUSEHOLD_SIZE
@@ -16,11 +17,6 @@ STANDARD_SLICES = {
 }
 
 
-def stored_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """The parsed rows of the stored cube, where most queries start."""
-    return cube.to_readings(read_table(spark, folder, "cube_cells"))
-
-
 def cube_observations(spark: SparkSession, folder: str) -> DataFrame:
     """The cube as typed observations: years and values parsed, the first of repeated cells kept."""
     return cube.observations(stored_readings(spark, folder))

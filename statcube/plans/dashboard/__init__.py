@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from statcube.operators import commentary, dashboard, indicators, reports, revisions
-from statcube.plans.cube import stored_readings
+from statcube.plans.inputs import stored_readings
 from statcube.sources.storage import checkpoint
 from statcube.sources.tables import read_table
 

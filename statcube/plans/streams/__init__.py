@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statcube.plans.cube import stored_readings
+from statcube.plans.inputs import stored_readings
 from statcube.sources.storage import work_folder
 from statcube.sources.tables import stream_table
 from statcube.spec import SERIES

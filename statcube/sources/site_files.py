@@ -4,35 +4,31 @@ from functools import partial
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statcube.functions.arrow import map_values
-from statcube.functions.text import enclosing_folders
-from statcube.sources.storage import open_in_task, qualified
+from statcube.sources.storage import checkpoint, open_in_task, qualified
 
 DEFAULTS_FILE = "_metadata.yml"
+IS_DEFAULTS_FILE = f"substring_index(file_path, '/', -1) = '{DEFAULTS_FILE}'"
 
 
 def read_site_folder(spark: SparkSession, folder: str, site_id: int = 1) -> DataFrame:
-    """The ``.qmd`` files under ``folder`` and the defaults of the folders that hold them.
+    """The ``.qmd`` files and folder defaults under ``folder``.
 
-    Spark's file sources hide names that start with an underscore, so executors look the defaults up
-    folder by folder.
+    Spark's file sources skip empty files and names that start with an underscore, and a blog has
+    both. So the executors walk the tree themselves, one level at a time.
     """
     root = qualified(spark, folder)
-    found = spark.read.load(root, "binaryFile", pathGlobFilter="*.qmd", recursiveFileLookup=True)
-    documents = found.selectExpr(
-        f"substring(path, {len(root) + 2}) AS file_path",
-        "make_valid_utf8(string(content)) AS file_text",
-    )
-    folders = documents.selectExpr(f"explode({enclosing_folders('file_path')}) AS folder")
-    defaults = (
-        folders.distinct()
-        .selectExpr(f"concat(folder, '{DEFAULTS_FILE}') AS file_path")
-        .withColumn("file_text", map_values(partial(_read_text, root), "file_path", "string"))
-        .where("file_text IS NOT NULL")
-    )
+    entries = map_values(partial(_list_folder, root), "file_path", "array<string>")
+    found = folders = spark.range(1).select(F.lit("").alias("file_path"))
+    while not folders.isEmpty():
+        level = checkpoint(_spread(folders).select(F.explode(entries).alias("file_path")))
+        found, folders = found.union(level), level.where("endswith(file_path, '/')")
+    sources = _spread(found.where(f"endswith(file_path, '.qmd') OR {IS_DEFAULTS_FILE}"))
+    texts = sources.withColumn("file_text", map_values(partial(_read, root), "file_path", "string"))
     # A folder holds one version of each file, so ids and times have nothing to tell apart.
-    return documents.unionByName(defaults).selectExpr(
+    return checkpoint(texts).selectExpr(
         "xxhash64(file_path) AS file_id",
         "TIMESTAMP_NTZ '1970-01-01' AS modified_at",
         f"{site_id:d}L AS site_id",
@@ -40,9 +36,22 @@ def read_site_folder(spark: SparkSession, folder: str, site_id: int = 1) -> Data
     )
 
 
-def _read_text(root: str, file_path: str) -> str | None:
-    file_system, path = open_in_task(f"{root}/{file_path}")
-    if file_system.get_file_info(path).type != fs.FileType.File:
-        return None
-    with file_system.open_input_stream(path) as stream:
-        return stream.read().decode(errors="replace")
+def _spread(paths: DataFrame) -> DataFrame:
+    """Paths are tiny but each costs a call to the file system, so every core gets some."""
+    return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "file_path")
+
+
+def _list_folder(root: str, folder: str) -> list[str]:
+    """The relative paths in a folder, except hidden ones; subfolders end in a slash."""
+    file_system, path = open_in_task(root)
+    return [
+        folder + entry.base_name + ("/" if entry.type == fs.FileType.Directory else "")
+        for entry in file_system.get_file_info(fs.FileSelector(f"{path}/{folder}"))
+        if not entry.base_name.startswith(".")
+    ]
+
+
+def _read(root: str, file_path: str) -> str:
+    file_system, path = open_in_task(root)
+    with file_system.open_input_stream(f"{path}/{file_path}") as stream:
+        return stream.read().decode("utf-8-sig", errors="replace")
