@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from statcube.jobs import curated, export, site, workbooks
-from statcube.jobs.catalog import load_catalog
+from statcube.jobs.catalog import refresh_catalog
 from statcube.operators import commentary
 from statcube.plans.inputs import stored_readings
 from statcube.plans.registry import QUERIES
@@ -35,7 +35,7 @@ def _query(spark: SparkSession, options: Options) -> None:
 def _catalog(spark: SparkSession, options: Options) -> dict:
     """Refresh the stored catalog of tables."""
     location = f"{options.output}/{export.CATALOG_NAME}"
-    return load_catalog(spark, _service(spark, options), location, refresh=True).report()
+    return refresh_catalog(spark, _service(spark, options), location).report()
 
 
 def _export_all(spark: SparkSession, options: Options) -> dict:

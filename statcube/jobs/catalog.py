@@ -1,5 +1,6 @@
 """The stored catalog of tables."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from statcube.operators.catalog import BASE_URL, CATALOG_SCHEMA, catalog_extract
 from statcube.sources.service import Service
 from statcube.sources.storage import materialize
 
+_LOG = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StoredCatalog:
@@ -37,3 +40,12 @@ def load_catalog(
         return catalog_extract(service.catalog_pages(), base_url=base_url).orderBy("table_id")
 
     return StoredCatalog(location, materialize(spark, location, CATALOG_SCHEMA, build, refresh))
+
+
+def refresh_catalog(
+    spark: SparkSession, service: Service, location: str, base_url: str = BASE_URL
+) -> StoredCatalog:
+    """Rebuild the catalog at ``location`` and log its report."""
+    catalog = load_catalog(spark, service, location, refresh=True, base_url=base_url)
+    _LOG.info("stored %(count)d tables at %(location)s", catalog.report())
+    return catalog

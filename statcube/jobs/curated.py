@@ -47,8 +47,10 @@ def export_curated(
     storage.publish_json(summary_document(to_readings(cube), spec, source), f"{folder}/summary")
 
     latest = read_summary(spark, folder, spec).groupBy("table_id")
-    report = export.ledger.join(latest.agg(*named(latest_year="max(latest_year)")), "table_id", "left")
-    return report.selectExpr(*SERIES, "coalesce(reason, 'ok') AS outcome", "cell_count", "latest_year")
+    latest = latest.agg(*named(latest_year="max(latest_year)"))
+    return export.ledger.join(latest, "table_id", "left").selectExpr(
+        *SERIES, "coalesce(reason, 'ok') AS outcome", "cell_count", "latest_year"
+    )
 
 
 def load_summary(

@@ -14,7 +14,13 @@ from statcube.operators.descriptors import describe_tables
 from statcube.operators.manifest import request_manifest, wanted_series
 from statcube.operators.replies import request_results
 from statcube.sources.service import Service
-from statcube.sources.storage import checkpoint, complete_versions, empty, unused_version
+from statcube.sources.storage import (
+    checkpoint,
+    complete_versions,
+    empty,
+    publish_json,
+    unused_version,
+)
 from statcube.sources.tables import CUBE_SCHEMA
 from statcube.spec import COUNTRY, SERIES, SOURCE_LABEL
 
@@ -74,7 +80,7 @@ def download_series(
 
 
 def export_tables(spark: SparkSession, service: Service, folder: str, scope: Scope) -> Export:
-    """Overwrite the datasets ``catalog``, ``data`` and ``failures`` in ``folder``.
+    """Overwrite the datasets ``catalog``, ``data``, ``failures`` and ``report`` in ``folder``.
 
     The whole catalog is kept beside them as ``catalog.json`` and reused by later runs.
     """
@@ -84,6 +90,7 @@ def export_tables(spark: SparkSession, service: Service, folder: str, scope: Sco
     datasets = {"catalog": tables, "data": export.cells, "failures": export.failures()}
     for name, rows in datasets.items():
         rows.write.parquet(f"{folder}/{name}", mode="overwrite")
+    publish_json(export.report(), f"{folder}/report")
     return Export(spark.read.schema(DATA_SCHEMA).parquet(f"{folder}/data"), export.ledger)
 
 

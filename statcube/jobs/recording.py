@@ -22,7 +22,8 @@ def record_harvest(service: LiveService, curated: DataFrame, territories: DataFr
 
     whole = request_manifest(wanted_series(tables.join(descriptors, "table_id")))
     known = curated.join(territories, "territory", "semi")
-    sliced = request_manifest_sliced(known.join(descriptors, "table_id")).where("NOT empty_selector")
+    sliced = request_manifest_sliced(known.join(descriptors, "table_id"))
+    sliced = sliced.where("NOT empty_selector")
     columns = [*REQUEST, "request_path"]
     service.value_replies(whole.select(columns).union(sliced.select(columns)))
     return service.log()

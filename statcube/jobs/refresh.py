@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statcube.functions.sql import named
 from statcube.jobs.export import Export
+from statcube.operators.joins import narrowed_to
 from statcube.operators.replies import decode_cells
 from statcube.operators.revisions import CELL, cell_changes, latest_cells
 from statcube.sources.keyed_table import KeyedTable
@@ -28,7 +29,11 @@ def load_cells(table: KeyedTable, cube: DataFrame) -> None:
     cells = latest_cells(cube).fillna("", ["v"])
     table.overwrite(
         cells.selectExpr(
-            *CELL, "v", "v AS previous_v", "harvested_at AS updated_at", "'unchanged' AS change_kind"
+            *CELL,
+            "v",
+            "v AS previous_v",
+            "harvested_at AS updated_at",
+            "'unchanged' AS change_kind",
         )
     )
 
@@ -36,7 +41,7 @@ def load_cells(table: KeyedTable, cube: DataFrame) -> None:
 def merge_replies(table: KeyedTable, replies: DataFrame) -> None:
     """Insert the new cells of value replies into a :func:`cell_table` and update revised ones."""
     downloaded = decode_cells(replies, ("table_id", "fetched_at"), ("v", *CODE_COLUMNS))
-    table.upsert(cell_changes(table.read(), downloaded))
+    table.upsert(cell_changes(narrowed_to(table.read(), replies, ["table_id"]), downloaded))
 
 
 def series_table(spark: SparkSession, path: str) -> KeyedTable:

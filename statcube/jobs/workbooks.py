@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from statcube.functions.sql import named
 from statcube.functions.text import sheet_name
 from statcube.operators.cube import to_readings
+from statcube.operators.joins import broadcast_if_small, shuffled
 from statcube.operators.skew import in_order
+from statcube.sources.storage import checkpoint
 from statcube.sources.tables import CUBE_COLUMNS
 from statcube.sources.workbooks import read_workbooks, write_workbooks
 from statcube.sources.xlsx import MAX_ROWS
@@ -21,19 +23,15 @@ def table_workbooks(
 ) -> DataFrame:
     """Write each table in source order to ``<table>-<file_no>.xlsx``, as many files as it needs.
 
-    ``sheet`` is SQL for the sheet's name, taken from each file's first row. Rows are numbered only
-    if some table does overflow a sheet. Returns the manifest.
+    ``sheet`` is SQL for the sheet's name, taken from each file's first row. Returns the manifest.
     """
-    rows = cube.select("row_ord", *CUBE_COLUMNS)
-    if rows.groupBy("tabela_id").count().where(f"count > {rows_per_file:d}").isEmpty():
-        rows = rows.selectExpr("*", "1 AS file_no")
-    else:
-        rows = in_order(rows, ["tabela_id"], ["row_ord"])
-        rows = rows.selectExpr("*", f"(pos - 1) div {rows_per_file:d} + 1 AS file_no")
-    files = rows.selectExpr("concat(tabela_id, '-', file_no, '.xlsx') AS file_name", "*")
-    name = f"first({sheet}) OVER (PARTITION BY file_name ORDER BY row_ord) AS sheet_name"
-    ordered = files.selectExpr("*", name).sortWithinPartitions("file_name", "row_ord")
-    return write_workbooks(ordered.select("file_name", "sheet_name", *CUBE_COLUMNS), folder)
+    rows = _with_file_no(cube.select("row_ord", *CUBE_COLUMNS), rows_per_file)
+    # Files differ widely in size, so more tasks than usual even out the work.
+    tasks = 2 * int(cube.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    file = ["tabela_id", "file_no"]
+    ordered = rows.repartition(tasks, *file).sortWithinPartitions(*file, "row_ord")
+    names = named(file_name="concat(tabela_id, '-', file_no, '.xlsx')", sheet_name=sheet)
+    return write_workbooks(ordered.select(*names, *CUBE_COLUMNS), folder, one_sheet=True)
 
 
 def verify_table_workbooks(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,3 +73,19 @@ def read_dashboard_workbooks(
     schema = "row_ord bigint, tabela_id bigint, " + ", ".join(f"{name} string" for name in texts)
     cube = read_workbooks(spark, folder, schema, sheet)
     return to_readings(cube.withColumn("row_ord", F.coalesce("row_ord", "row_no")), roles)
+
+
+def _with_file_no(rows: DataFrame, rows_per_file: int) -> DataFrame:
+    """Only tables that overflow a sheet are numbered, and only their two key columns are sorted."""
+    sizes = rows.groupBy("tabela_id").count()
+    large = sizes.where(f"count > {rows_per_file:d}").select("tabela_id")
+    large = broadcast_if_small(checkpoint(large))
+    if large.isEmpty():
+        return rows.selectExpr("*", "1L AS file_no")
+    fitting, overflowing = (rows.join(large, "tabela_id", how) for how in ("anti", "semi"))
+    numbered = in_order(overflowing.select("tabela_id", "row_ord"), ["tabela_id"], ["row_ord"])
+    files = numbered.selectExpr(
+        "tabela_id", "row_ord", f"(pos - 1) div {rows_per_file:d} + 1 AS file_no"
+    )
+    split = overflowing.join(shuffled(files), ["row_ord", "tabela_id"])
+    return fitting.selectExpr("*", "1L AS file_no").unionByName(split)

@@ -61,7 +61,7 @@ def coverage(cube: DataFrame) -> DataFrame:
     """
     levels = ["pesquisa", "assunto", "nc"]
     rows = cube.fillna("", [*levels, "d1c"]).selectExpr(
-        *levels, "tabela_id", "d1c", f"{parse_amount('v')} AS amount", f"{parse_year('d2n')} AS year"
+        "*", f"{parse_amount('v')} AS amount", f"{parse_year('d2n')} AS year"
     )
     series = rows.groupBy(*levels, "tabela_id", "d1c").agg(
         *named(cells="count(*)", numbers="count(amount)", low="min(year)", high="max(year)")
@@ -75,7 +75,8 @@ def coverage(cube: DataFrame) -> DataFrame:
         "latest_year": "max(high)",
     }
     grain = f"{len(levels)} - bit_count(grouping_id())"
-    totals = series.selectExpr("*", "nc AS level").rollup(*levels).agg(*named(grain=grain, **figures))
+    grains = series.selectExpr("*", "nc AS level").rollup(*levels)
+    totals = grains.agg(*named(grain=grain, **figures))
     return totals.select("grain", *levels, *figures).fillna("*", levels)
 
 

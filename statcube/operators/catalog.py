@@ -24,11 +24,13 @@ def table_links(
     Links whose text is empty or only the table's number do not name it and are left out.
     """
     links = map_values(markup.links, "html", markup.LINKS_TYPE)
+    digits = f"nullif(regexp_extract(link.href, {literal(pattern)}), '')"
+    host = f"IF(startswith(link.href, 'http'), '', {literal(base_url)})"
     found = pages.select("*", F.posexplode(links).alias("link_no", "link")).selectExpr(
         "* EXCEPT (html, link)",
-        f"try_cast(nullif(regexp_extract(link.href, {literal(pattern)}), '') AS bigint) AS table_id",
+        f"try_cast({digits} AS bigint) AS table_id",
         f"{normalize_label('link.text')} AS table_name",
-        f"concat(IF(startswith(link.href, 'http'), '', {literal(base_url)}), link.href) AS table_url",
+        f"concat({host}, link.href) AS table_url",
     )
     return found.where(r"table_id IS NOT NULL AND table_name RLIKE r'\P{Nd}'")
 

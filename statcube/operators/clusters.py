@@ -85,7 +85,7 @@ def _starting_centres(cells: list[Row], clusters: int) -> np.ndarray:
 
 
 def _split_one(profiles: DataFrame, centres: np.ndarray) -> np.ndarray | None:
-    """Centres for one more cluster, each an actual profile; ``None`` if all clusters are uniform."""
+    """Centres for one more cluster, all actual profiles; ``None`` if every cluster is uniform."""
     groups = profiles.groupBy(*named(label=_nearest(centres)))
     ends = sorted(groups.agg(*named(low="min(profile)", high="max(profile)")).collect())
     spare = [group.high for group in ends if group.high != group.low]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from statcube.functions.sql import literal, literals, named, record
 from statcube.operators.cube import band_columns, cell_pivot, paired_cells, slice_categories
 from statcube.operators.indicators import INDICATORS
+from statcube.operators.joins import narrowed_to
 from statcube.operators.reports import HOUSEHOLD_WORDING, Wording, with_place
 from statcube.operators.skew import KeyLoad, salted_join
 from statcube.spec import HOUSEHOLD_SIZE, SERIES, CubeSpec
@@ -51,8 +52,9 @@ def resolve_selections(
     """Each distinct selection with its board, its year's indicators and its ``compared`` points."""
     load = KeyLoad.measure(selections, SERIES)
     distinct = selections.dropDuplicates(["selection_id"])
+    readings = narrowed_to(readings, selections, SERIES)
     boards = series_boards(readings, spec)
-    others = _other_points(distinct, readings, spec, load)
+    others = _other_points(selections, readings, spec, load)
     joined = _with_board(distinct.join(others, "selection_id", "left"), boards, spec, load)
     compared = f"concat(coalesce({_band_points(spec)}, array()), coalesce(others, array()))"
     return joined.withColumn("compared", F.expr(compared))
@@ -78,7 +80,7 @@ def headline_views(
 ) -> DataFrame:
     """Only the cards and the trend of distinct selections, from boards prepared beforehand."""
     views = _views(spec, wording)
-    resolved = _with_board(selections, boards, spec)
+    resolved = _with_board(selections, narrowed_to(boards, selections, SERIES), spec)
     headline = {name: views[name] for name in ("cards", "trend")}
     return _answer(resolved, ["selection_id", "selected_at"], headline)
 
@@ -107,16 +109,16 @@ def trend_series(
     selections: DataFrame, readings: DataFrame, spec: CubeSpec = HOUSEHOLD_SIZE
 ) -> DataFrame:
     """The focus band's published years within each active selection's range."""
-    boards = series_boards(slice_categories(readings, [spec.focus]), spec)
-    return _as_rows(_active_with_board(selections, boards, spec), _trend(spec))
+    focus = slice_categories(readings, [spec.focus])
+    return _as_rows(_active_with_board(selections, focus, spec), _trend(spec))
 
 
 def distribution_ordinal(
     selections: DataFrame, readings: DataFrame, spec: CubeSpec = HOUSEHOLD_SIZE
 ) -> DataFrame:
     """The bands of each active selection's year, in their declared order."""
-    boards = series_boards(slice_categories(readings, spec.bands), spec)
-    return _as_rows(_active_with_board(selections, boards, spec), _distribution(spec))
+    bands = slice_categories(readings, spec.bands)
+    return _as_rows(_active_with_board(selections, bands, spec), _distribution(spec))
 
 
 def comparison_series(
@@ -126,9 +128,10 @@ def comparison_series(
     return _as_rows(resolve_selections(selections.where(_ACTIVE), readings, spec), "compared")
 
 
-def _active_with_board(selections: DataFrame, boards: DataFrame, spec: CubeSpec) -> DataFrame:
+def _active_with_board(selections: DataFrame, readings: DataFrame, spec: CubeSpec) -> DataFrame:
     active = selections.where(_ACTIVE)
     load = KeyLoad.measure(active, SERIES)
+    boards = series_boards(narrowed_to(readings, active, SERIES), spec)
     return _with_board(active.dropDuplicates(["selection_id"]), boards, spec, load)
 
 
@@ -164,7 +167,7 @@ def _other_points(
         "start_year",
         "end_year",
         f"explode(array_except(categories, array({bands}))) AS category",
-    )
+    ).distinct()
     cells = paired_cells(readings.where(f"category IS NULL OR category NOT IN ({bands})"), spec)
     points = salted_join(wanted, cells, [*SERIES, "category"], "selection_id", load=load).where(
         f"ref_year BETWEEN start_year AND end_year AND IF({_CHART_COUNTS}, has_count, has_share)"

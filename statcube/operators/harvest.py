@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from statcube.functions.sql import literal, named
+from statcube.operators.joins import shuffled
 from statcube.operators.replies import decode_cells
 from statcube.sources.tables import CELL_COLUMNS, LINEAGE_COLUMNS
 from statcube.spec import SERIES, SOURCE_LABEL
@@ -57,7 +58,9 @@ def run_report(ledger: DataFrame) -> DataFrame:
     )
 
 
-def harvested_cells(results: DataFrame, replies: DataFrame, source: str = SOURCE_LABEL) -> DataFrame:
+def harvested_cells(
+    results: DataFrame, replies: DataFrame, source: str = SOURCE_LABEL
+) -> DataFrame:
     """The cube rows of every series whose requests all succeeded.
 
     Lineage is attached to replies, not cells, so the decoded cells are never shuffled. The given
@@ -66,6 +69,7 @@ def harvested_cells(results: DataFrame, replies: DataFrame, source: str = SOURCE
     whole = f"bool_and(outcome = 'ok') OVER (PARTITION BY {', '.join(SERIES)})"
     accepted = results.selectExpr("*", f"{whole} AS whole").where("whole")
     lineage = accepted.selectExpr(
+        "table_id",
         "reply_id",
         "territory",
         "chunk_no",
@@ -76,6 +80,7 @@ def harvested_cells(results: DataFrame, replies: DataFrame, source: str = SOURCE
         "periodo_disponibilidade",
         f"{literal(source)} AS fonte",
     )
-    picked = replies.select("reply_id", "http_status", "body").join(lineage, "reply_id")
+    reply = ["table_id", "reply_id"]
+    picked = replies.select(*reply, "http_status", "body").join(shuffled(lineage), reply)
     cells = decode_cells(picked, keep=("territory", "chunk_no", *LINEAGE_COLUMNS))
     return cells.select("territory", "chunk_no", "cell_no", *LINEAGE_COLUMNS, *CELL_COLUMNS)

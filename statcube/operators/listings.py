@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from statcube.functions.sql import literal, literals, named
 from statcube.functions.text import fold_case
+from statcube.operators.joins import shuffled
 from statcube.operators.matching import find_matches
 from statcube.operators.posts import DATE_LABEL, DOCUMENT, FOLDERS, HREF, only_posts
 from statcube.operators.skew import KeyLoad, in_order, salted_join
@@ -98,7 +99,8 @@ def post_archive(posts: DataFrame) -> DataFrame:
     )
     places = {name: f"int(max(pos) FILTER (WHERE sort = '{sort}'))" for sort, name in SORTS.items()}
     ordered = in_order(thrice, ["site_id", "sort"], _sort_order("sort"), load=load)
-    return posts.join(ordered.groupBy(*DOCUMENT).agg(*named(**places)), list(DOCUMENT)).selectExpr(
+    placed = ordered.groupBy(*DOCUMENT).agg(*named(**places))
+    return posts.join(shuffled(placed), list(DOCUMENT)).selectExpr(
         *DOCUMENT,
         "title",
         "description",
@@ -148,8 +150,10 @@ def browse(requests: DataFrame, posts: DataFrame) -> DataFrame:
     needles = asked.where("needle <> ''").selectExpr("site_id", "needle", "0 AS edits").distinct()
     searched = dict.fromkeys(["date_label", "title", "author"], 1)
     found = find_matches(posts, needles, ["file_path"], searched).drop("score")
-    matching = found.join(posts, list(DOCUMENT)).unionByName(posts.selectExpr("*", "'' AS needle"))
-    rows = salted_join(matching.selectExpr("*", _EVERY_TAG), views, view[:3], "file_path", load=load)
+    matching = found.join(shuffled(posts), list(DOCUMENT))
+    matching = matching.unionByName(posts.selectExpr("*", "'' AS needle"))
+    tagged = matching.selectExpr("*", _EVERY_TAG)
+    rows = salted_join(tagged, views, ["site_id", "needle", "tag"], "file_path", load=load)
 
     blocks = (
         in_order(rows, view, _sort_order("sort"), load=load)

@@ -22,9 +22,9 @@ def wanted_series(
     common = f"array_distinct(CAST(array({literals(territories)}) AS array<string>))"
     if also is None:
         return tables.selectExpr("*", f"explode({common}) AS territory")
-    own = also.groupBy("table_id").agg(*named(own="collect_set(territory)"))
-    return tables.join(own, "table_id", "left").selectExpr(
-        "* EXCEPT (own)", f"explode(array_union({common}, coalesce(own, array()))) AS territory"
+    own = also.selectExpr("table_id", f"explode(array_append({common}, territory)) AS own")
+    return tables.join(own.distinct(), "table_id", "left").selectExpr(
+        "* EXCEPT (own)", f"explode(nvl2(own, array(own), {common})) AS territory"
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from statcube.functions.fuzzy import Needles
 from statcube.functions.sql import named
 from statcube.functions.text import fold_case
+from statcube.operators.joins import broadcast_if_small
 from statcube.operators.skew import salted_join
 from statcube.sources.storage import checkpoint
 
@@ -45,7 +46,7 @@ def find_matches(
     if grid.isEmpty():
         tile = ["site_id"]
     else:
-        tile = list(_TILE)
+        tile, grid = list(_TILE), broadcast_if_small(grid)
         folded = _to_tiles(folded, grid, ", ".join(key), own="text", across="needle")
         needles = _to_tiles(needles, grid, "needle", own="needle", across="text")
 
@@ -96,4 +97,5 @@ def _scan_tile(
             matches += [(row, *hit) for hit in scores.items() if best is None or kept[hit] <= best]
     rows, found, scores = (pa.array([match[i] for match in matches], pa.int32()) for i in range(3))
     hits = texts.select(["site_id", *key]).take(rows)
-    return hits.append_column("needle", needles["needle"].take(found)).append_column("score", scores)
+    hits = hits.append_column("needle", needles["needle"].take(found))
+    return hits.append_column("score", scores)

@@ -42,7 +42,8 @@ def scan_documents(files: DataFrame, published: str = PUBLISHED) -> DataFrame:
         r"IF(startswith(text, '---\n'), locate('\n---\n', concat(text, '\n'), 4), 0) AS fence",
     )
     block = F.expr("IF(fence > 0, substring(text, 5, fence - 4), NULL)")
-    parsed = texts.withColumn("head", map_values(front_matter.fields, block, front_matter.FIELDS_TYPE))
+    head = map_values(front_matter.fields, block, front_matter.FIELDS_TYPE)
+    parsed = texts.withColumn("head", head)
     is_day = r"head.date RLIKE r'\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z'"
     return parsed.selectExpr(
         *DOCUMENT,

@@ -34,7 +34,9 @@ def rake_bands(
             children=f"sort_array(collect_list({child}) FILTER (WHERE NOT is_head AND total > 0))",
         )
     )
-    margins = F.expr(record(counts="children.counts", rows="children.total", columns="parent_counts"))
+    margins = F.struct(
+        *named(counts="children.counts", rows="children.total", columns="parent_counts")
+    )
     fitted = families.where("size(children) = child_count").withColumn(
         "fitted", map_values(fit_margins, margins, "array<array<double>>")
     )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from statcube.functions.sql import literals, named
 from statcube.operators.cube import band_columns, band_counts
+from statcube.operators.joins import shuffled
 from statcube.operators.territories import family_links, family_roles
 from statcube.sources.storage import checkpoint
 from statcube.spec import HOUSEHOLD_SIZE, SERIES_YEAR, CubeSpec
@@ -78,7 +79,7 @@ def _open_terms(readings: DataFrame, territories: DataFrame, spec: CubeSpec) ->
     )
     across_children = (
         family_roles(unknown)
-        .join(families, ["table_id", "ref_year", "head"])
+        .join(shuffled(families), ["table_id", "ref_year", "head"])
         .selectExpr(*term, "head", "member AS equation", f"{sign} AS sign", "sums[member] AS known")
     )
     return across_bands.unionByName(across_children).selectExpr(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from statcube.functions.sql import literals, named
 from statcube.functions.strict_json import object_array, quote_numbers
+from statcube.operators.joins import shuffled
 from statcube.sources.tables import CELL_COLUMNS, CODE_COLUMNS
 
 REQUEST = ("table_id", "territory", "sliced", "chunk_no")
@@ -49,9 +50,9 @@ def decode_cells(
     columns: Sequence[str] = CELL_COLUMNS,
 ) -> DataFrame:
     """One row per cell of every distinct usable reply; absent and null fields become ``''``."""
-    cells = replies.dropDuplicates(["reply_id"]).selectExpr(
-        "reply_id", *keep, f"posexplode({parse_cells(columns)}) AS (i, cell)"
-    )
+    # Removing copies sorts the replies anyway; by table first, stored cells are clustered for free.
+    distinct = replies.dropDuplicates(["table_id", "reply_id"]).sortWithinPartitions("table_id")
+    cells = distinct.selectExpr("*", f"posexplode({parse_cells(columns)}) AS (i, cell)")
     return cells.selectExpr(
         "reply_id",
         "i + 1 AS cell_no",
@@ -62,7 +63,8 @@ def decode_cells(
 
 def request_results(requests: DataFrame, replies: DataFrame) -> DataFrame:
     """Each request with the ``outcome`` of its latest reply, good or not, and its ``attempts``."""
-    latest = "max_by(struct(outcome, reply_id, http_status, cell_count), struct(fetched_at, reply_id))"
+    answer = "struct(outcome, reply_id, http_status, cell_count)"
+    latest = f"max_by({answer}, struct(fetched_at, reply_id))"
     answers = (
         judge_replies(replies)
         .groupBy(*REQUEST)
@@ -90,7 +92,7 @@ def completeness(results: DataFrame, replies: DataFrame, descriptors: DataFrame)
     request = ["table_id", "territory", "chunk_no", "estimated_cells"]
     good = results.where("outcome = 'ok'").select(*request, "reply_id").join(code_lists, "table_id")
     bodies = replies.select("reply_id", "http_status", "body").dropDuplicates(["reply_id"])
-    cells = good.join(bodies, "reply_id").selectExpr(
+    cells = good.join(shuffled(bodies), "reply_id").selectExpr(
         "* EXCEPT (body)", f"explode_outer({parse_cells(CODE_COLUMNS)}) AS cell"
     )
     codes = {name: f"coalesce(cell.{name.upper()}, '')" for name in CODE_COLUMNS}

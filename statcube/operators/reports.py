@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from statcube.functions.numbers import decimal_text, percent_text, signed_text, whole_text
 from statcube.functions.sql import literal, named, record
 from statcube.operators.cube import cell_pivot
+from statcube.operators.joins import broadcast_if_small
 from statcube.spec import HOUSEHOLD_SIZE, SERIES, SERIES_YEAR, CubeSpec
 
 _FORMATS = {
@@ -103,8 +104,9 @@ def format_amounts(observations: DataFrame) -> DataFrame:
 
 def with_place(frame: DataFrame, territories: DataFrame) -> DataFrame:
     """Add ``place``: the territory's name, or its code if it has none."""
-    named_rows = frame.join(territories.select("territory", "territory_name"), "territory", "left")
-    return named_rows.select(*frame.columns, *named(place="coalesce(territory_name, territory)"))
+    names = broadcast_if_small(territories.select("territory", "territory_name"))
+    place = named(place="coalesce(territory_name, territory)")
+    return frame.join(names, "territory", "left").select(*frame.columns, *place)
 
 
 def kpi_cards(snapshot: DataFrame, wording: Wording = HOUSEHOLD_WORDING) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from statcube.functions.numbers import parse_amount
 from statcube.functions.sql import named
 from statcube.operators.cube import CELL_KEY, Slice, keep_slices, to_readings
+from statcube.operators.joins import shuffled
 from statcube.operators.rows import latest_per_key
 from statcube.operators.skew import KeyLoad, in_order
 from statcube.spec import HOUSEHOLD_SIZE, SERIES_YEAR, CubeSpec
@@ -31,7 +32,7 @@ def cell_changes(stored: DataFrame, downloaded: DataFrame) -> DataFrame:
     )
     incoming = latest_per_key(keyed, CELL, ["fetched_at", "reply_id", "cell_no"])
     before = stored.selectExpr(*CELL, "v AS previous_v", "updated_at AS stored_at")
-    changed = incoming.join(before, list(CELL), "left").where(
+    changed = incoming.join(shuffled(before), list(CELL), "left").where(
         "stored_at IS NULL OR fetched_at > stored_at OR fetched_at = stored_at AND v <> previous_v"
     )
     return changed.selectExpr(

@@ -105,7 +105,8 @@ def search_results(
     )
     place = ["page_pos", "item_pos", "page_href", "entry_id"]
     content = ["title", "section_title", "snippet", "hidden_hits", "matching_pages"]
-    return _per_request(requests, _with_snippets(grouped, entries).select(*_QUERY, *place, *content))
+    shown_hits = _with_snippets(grouped, entries)
+    return _per_request(requests, shown_hits.select(*_QUERY, *place, *content))
 
 
 def _searches(requests: DataFrame) -> DataFrame:

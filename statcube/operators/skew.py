@@ -14,8 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from statcube.functions.sql import named
+from statcube.operators.joins import hash_of, shuffled
 from statcube.sources.storage import checkpoint
 
+Order = Sequence[Column | str]
+
 MIN_HOT_ROWS_SETTING = "spark.statcube.skew.minHotRows"
 _MIN_HOT_ROWS = 20_000
 _BUCKETS_PER_PARTITION = 16
@@ -38,9 +42,7 @@ class KeyLoad:
         """
         conf = frame.sparkSession.conf
         buckets = _BUCKETS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
-        types = dict(frame.dtypes)
-        typed_keys = ", ".join(f"CAST({key} AS {types[key]})" for key in keys)
-        bucket = f"int(pmod(xxhash64({typed_keys}), {buckets}))"
+        bucket = f"int(pmod({hash_of(frame, keys)}, {buckets}))"
         rows = dict(frame.groupBy(F.expr(bucket)).count().collect())
         piece = max(
             int(conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS))),
@@ -69,24 +71,25 @@ def salted_join(
 ) -> DataFrame:
     """Equi-join in which hot keys of ``many`` are spread over tasks by the hash of ``spread_by``.
 
-    Only the rows of ``other`` in hot buckets are copied. ``load`` may be measured on any cheaper
-    table with a like distribution, and on any subset of ``on``.
+    Only the rows of ``other`` in hot buckets are copied, and neither side is broadcast unless the
+    caller has marked it so. ``load`` may be measured on any cheaper table with a like
+    distribution, and on any subset of ``on``.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a salted join cannot be of type {how!r}")
     load = load or KeyLoad.measure(many, on)
     if load.is_even:
-        return many.join(other, list(on), how)
+        return shuffled(many).join(other, list(on), how)
     pieces = load.pieces_of_row()
     spread = many.withColumn("_salt", F.expr(f"int(pmod(xxhash64({spread_by}), {pieces}))"))
     copied = other.withColumn("_salt", F.expr(f"explode(sequence(0, {pieces} - 1))"))
-    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+    return shuffled(spread).join(copied, [*on, "_salt"], how).drop("_salt")
 
 
 def in_order(
     frame: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column | str],
+    order: Order,
     carry: str | None = None,
     load: KeyLoad | None = None,
 ) -> DataFrame:
@@ -95,39 +98,18 @@ def in_order(
     With a ``carry`` column it also adds ``earlier``, its last non-null value before the row,
     ``following``, its value in the next row, and ``final``, its last non-null value of the key.
 
-    If a key is hot, the rows are cut into ranges of the sort order, each range is scanned on its
-    own, and one summary row per key and range hands counts and values across the cuts.
+    The rows of hot keys are cut into ranges of the sort order, each range is scanned on its own,
+    and one summary row per key and range hands counts and values across the cuts.
     """
     load = load or KeyLoad.measure(frame, keys)
     if load.is_even:
         return _scan(frame, keys, order, carry)
+    is_hot = F.expr(f"{load.pieces_of_row()} > 1")
+    hot = _scan_in_ranges(frame.where(is_hot), keys, order, carry)
+    return _scan(frame.where(~is_hot), keys, order, carry).unionByName(hot)
 
-    # Range bounds come from a random sample, so they are pinned before anything relies on them.
-    ranges = frame.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    ranges = checkpoint(ranges).withColumn("_key", F.struct(*keys))
-    local = _scan(ranges, ["_key", "_range"], order, carry)
-
-    across = Window.partitionBy("_key").orderBy("_range")
-    before = across.rowsBetween(Window.unboundedPreceding, -1)
-    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    handed = {"_rows_before": F.sum("group_size").over(before)}
-    handed["_rows"] = F.sum("group_size").over(whole)
-    fixed = {"pos": F.expr("pos + coalesce(_rows_before, 0)"), "group_size": F.col("_rows")}
-    if carry:
-        handed["_earlier"] = F.last("final", ignorenulls=True).over(before)
-        handed["_following"] = F.lead(carry).over(across)
-        handed["_final"] = F.last("final", ignorenulls=True).over(whole)
-        fixed["earlier"] = F.coalesce("earlier", "_earlier")
-        fixed["following"] = F.expr("IF(pos = group_size, _following, following)")
-        fixed["final"] = F.col("_final")
-    summaries = local.where("pos = 1").withColumns(handed).select("_key", "_range", *handed)
-    joined = local.join(summaries, ["_key", "_range"])
-    return joined.withColumns(fixed).drop("_key", "_range", *handed)
-
-
-def _scan(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], carry: str | None
-) -> DataFrame:
+
+def _scan(frame: DataFrame, keys: Sequence[str], order: Order, carry: str | None) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*order)
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     added = {"pos": F.row_number().over(window).cast("long")}
@@ -138,3 +120,32 @@ def _scan(
         added["following"] = F.lead(carry).over(window)
         added["final"] = last.over(whole)
     return frame.withColumns(added)
+
+
+def _scan_in_ranges(
+    frame: DataFrame, keys: Sequence[str], order: Order, carry: str | None
+) -> DataFrame:
+    ranges = frame.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    places = named(_range="spark_partition_id()", _serial="monotonically_increasing_id()")
+    # Range bounds come from a random sample, so they are pinned before anything relies on them.
+    rows = checkpoint(ranges.select("*", *places)).withColumn("_key", F.struct(*keys))
+    stretch = ["_range", "_key"]
+
+    before = "OVER (PARTITION BY _key ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND {})"
+    before, whole = before.format("1 PRECEDING"), before.format("UNBOUNDED FOLLOWING")
+    summary = {"size": "count(*)", "start": "min(_serial)"}
+    handed = {"_shift": f"coalesce(sum(size) {before}, 0) - start", "_size": f"sum(size) {whole}"}
+    added = {"pos": "_serial + _shift + 1", "group_size": "_size"}
+    if carry:
+        summary["head"] = f"min_by({carry}, _serial)"
+        summary["tail"] = f"max_by({carry}, nvl2({carry}, _serial, NULL))"
+        handed["_end"] = "start + size - 1"
+        handed["_earlier"] = f"last(tail, true) {before}"
+        handed["_following"] = "lead(head) OVER (PARTITION BY _key ORDER BY _range)"
+        handed["_final"] = f"last(tail, true) {whole}"
+        added["earlier"] = "coalesce(earlier, _earlier)"
+        added["following"] = "IF(_serial = _end, _following, following)"
+        added["final"] = "_final"
+    summaries = rows.groupBy(*stretch).agg(*named(**summary)).select(*stretch, *named(**handed))
+    scanned = _scan(rows, stretch, ["_serial"], carry) if carry else rows
+    return scanned.join(shuffled(summaries), stretch).select(*frame.columns, *named(**added))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from statcube.functions.sql import named
 from statcube.functions.text import fold_case
+from statcube.operators.joins import shuffled
 from statcube.operators.posts import DOCUMENT
 from statcube.operators.rows import first_per_key
 from statcube.operators.skew import salted_join
@@ -46,8 +47,10 @@ def _word_votes(training: DataFrame) -> DataFrame:
     everything = together.where("word = '' AND tag = ''").first()
     tags = together.where("word = ''").selectExpr("tag", "posts AS tag_posts")
     words = together.where("tag = ''").selectExpr("word", "posts AS word_posts")
-    pairs = salted_join(together.where("tag <> ''"), tags, ["tag"], "word").join(words, "word")
+    pairs = salted_join(together.where("tag <> ''"), tags, ["tag"], "word")
+    pairs = pairs.join(shuffled(words), "word")
     by_chance = f"word_posts / {everything.posts if everything else 1} * tag_posts"
     weight = f"bigint(1e6 * greatest(ln((posts + 1) / ({by_chance} + 1)), 0))"
-    strongest = pairs.groupBy("word").agg(*named(vote=f"max(struct({weight} AS weight, posts, tag))"))
+    vote = f"max(struct({weight} AS weight, posts, tag))"
+    strongest = pairs.groupBy("word").agg(*named(vote=vote))
     return strongest.select("word", "vote.tag", "vote.weight")

@@ -1,7 +1,7 @@
 """Comparing and adding up territories along the territory tree.
 
-The tree is a dimension table that does not grow with the cube. Nothing here forces a broadcast:
-Spark chooses one from the table's size. Groups keyed by a parent or a level are bounded by it.
+The tree is a dimension table that does not grow with the cube. It is broadcast once counted, and
+groups keyed by a parent or a level are bounded by it.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from statcube.functions.numbers import percent
 from statcube.functions.sql import literals, named
 from statcube.operators.cube import Slice, band_columns, cell_pivot, keep_slices, known_amounts
 from statcube.operators.indicators import headline_cells
+from statcube.operators.joins import broadcast_if_small, shuffled
 from statcube.operators.skew import KeyLoad, salted_join
 from statcube.sources.storage import checkpoint
 from statcube.spec import COUNTRY, HOUSEHOLD_SIZE, SERIES, SERIES_YEAR, CubeSpec
@@ -21,9 +22,10 @@ def family_links(territories: DataFrame) -> DataFrame:
         "territory", "nullif(parent_territory, territory) AS parent_territory"
     )
     children = links.groupBy(*named(territory="parent_territory")).count()
-    return links.join(children, "territory", "left").selectExpr(
+    families = links.join(children, "territory", "left").selectExpr(
         "territory", "parent_territory", "int(coalesce(count, 0)) AS child_count"
     )
+    return broadcast_if_small(families, counted_as=territories)
 
 
 def family_roles(linked: DataFrame) -> DataFrame:
@@ -68,8 +70,8 @@ def territory_rollup(
     counts = keep_slices(readings, spec, Slice("count", categories=spec.members))
     wide = checkpoint(
         cell_pivot(counts, spec)
-        .selectExpr(*SERIES_YEAR, f"array({', '.join(cells)}) AS cells", f"{published} AS published")
-        .join(ancestors(territories), "territory")
+        .select(*SERIES_YEAR, *named(cells=f"array({', '.join(cells)})", published=published))
+        .join(broadcast_if_small(ancestors(territories)), "territory")
     )
     below = (
         wide.selectExpr("table_id", "ref_year", "published", "explode(ancestors) AS territory")
@@ -77,7 +79,7 @@ def territory_rollup(
         .agg(*named(published_below="bit_or(published)"))
     )
     finest = (
-        wide.join(below, list(SERIES_YEAR), "left")
+        wide.join(shuffled(below), list(SERIES_YEAR), "left")
         .selectExpr("*", "posexplode(cells) AS (member, amount)")
         .where("getbit(published & ~coalesce(published_below, 0), member) = 1")
     )
@@ -87,7 +89,9 @@ def territory_rollup(
     category = named(category=f"array({literals(spec.members)})[member]")
     return raised.groupBy(*SERIES_YEAR, *category).agg(
         *named(
-            source_count="count(*)", rolled_amount="round(sum(amount), 6)", max_depth="max(step) + 1"
+            source_count="count(*)",
+            rolled_amount="round(sum(amount), 6)",
+            max_depth="max(step) + 1",
         )
     )
 
@@ -98,7 +102,7 @@ def territory_ranking(
     """Rank by focus share among territories of one level; a positive change is a rise."""
     peers = "PARTITION BY table_id, ref_year, level_code"
     shares = headline_cells(readings, spec).where("share_pct IS NOT NULL")
-    ranked = shares.join(territories, "territory").selectExpr(
+    ranked = shares.join(broadcast_if_small(territories), "territory").selectExpr(
         *SERIES_YEAR,
         "level_code",
         "share_pct",
@@ -130,7 +134,7 @@ def territory_benchmark(
     )
     own = cells.where("share_pct IS NOT NULL")
     load = KeyLoad.measure(own, edition)
-    own = own.join(territories.select("territory", "parent_territory"), "territory", "left")
+    own = own.join(broadcast_if_small(territories), "territory", "left")
     own = salted_join(own, parents, [*edition, "parent_territory"], "territory", "left", load)
     return salted_join(own, countries, edition, "territory", "left", load).selectExpr(
         *SERIES_YEAR,
@@ -148,7 +152,8 @@ def share_quantiles(
     """Deciles 1, 5 and 9 of each band's share per level and year, to 0.1% in rank."""
     shares = known_amounts(readings, spec, Slice("share", categories=spec.bands))
     deciles = "percentile_approx(amount, array(0.1, 0.5, 0.9), 1000)"
-    levels = shares.join(territories, "territory").groupBy("level_code", "ref_year", "category")
-    return levels.agg(
-        *named(share_count="count(*)", p10=f"{deciles}[0]", p50=f"{deciles}[1]", p90=f"{deciles}[2]")
+    placed = shares.join(broadcast_if_small(territories), "territory")
+    picked = {name: f"{deciles}[{i}]" for i, name in enumerate(("p10", "p50", "p90"))}
+    return placed.groupBy("level_code", "ref_year", "category").agg(
+        *named(share_count="count(*)", **picked)
     )

@@ -106,7 +106,8 @@ def commentary_markdown(spark: SparkSession, folder: str) -> DataFrame:
 
 def commentary_run(spark: SparkSession, folder: str) -> DataFrame:
     """Checked Markdown for each request for commentary, from the model's recorded replies."""
-    return _recorded_comments(spark, folder).select("selection_id", "outcome", "reply_id", "markdown")
+    comments = _recorded_comments(spark, folder)
+    return comments.select("selection_id", "outcome", "reply_id", "markdown")
 
 
 def commentary_number_check(spark: SparkSession, folder: str) -> DataFrame:

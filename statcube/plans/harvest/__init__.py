@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statcube.jobs import curated, export, refresh
-from statcube.jobs.catalog import load_catalog
+from statcube.jobs.catalog import load_catalog, refresh_catalog
 from statcube.jobs.recording import record_harvest
 from statcube.operators import catalog, cube, descriptors, harvest, manifest, replies
 from statcube.sources.service import Endpoints, Fetch, LiveService, RecordedService, http_connection
@@ -20,7 +20,7 @@ TRIAL_TABLES = 10
 def catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the stored catalog of tables from the fetched pages and read it back."""
     location = work_folder(spark, "catalog")
-    return load_catalog(spark, RecordedService(spark, folder), location, refresh=True).tables
+    return refresh_catalog(spark, RecordedService(spark, folder), location).tables
 
 
 def catalog_cached_head(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +68,8 @@ def request_manifest_sliced(spark: SparkSession, folder: str) -> DataFrame:
     """The one request for each curated table, asking only for its chosen categories."""
     tables = read_table(spark, folder, "curated_tables")
     series = tables.join(descriptor_normalize(spark, folder), "table_id")
-    return manifest.request_manifest_sliced(series).select(*SERIES, "request_path", "empty_selector")
+    requests = manifest.request_manifest_sliced(series)
+    return requests.select(*SERIES, "request_path", "empty_selector")
 
 
 def refresh_plan(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,10 +144,11 @@ def export_curated(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cube_replace_series(spark: SparkSession, folder: str) -> DataFrame:
-    """Overwrite each freshly exported series in the stored cube, and report rows before and after."""
+    """Overwrite each freshly exported series in the stored cube; report rows before and after."""
     table = refresh.series_table(spark, work_folder(spark, "cube"))
     refresh.load_series(table, read_table(spark, folder, "cube_cells"))
-    return refresh.replace_series(table, export.export_tables(spark, *_recorded_export(spark, folder)))
+    exported = export.export_tables(spark, *_recorded_export(spark, folder))
+    return refresh.replace_series(table, exported)
 
 
 def harvest_live(
@@ -159,7 +161,9 @@ def harvest_live(
     urls = read_table(spark, folder, "catalog_pages")
     service = LiveService(urls, work_folder(spark, "replies"), endpoints or Endpoints(), connect)
     return record_harvest(
-        service, read_table(spark, folder, "curated_tables"), read_table(spark, folder, "territories")
+        service,
+        read_table(spark, folder, "curated_tables"),
+        read_table(spark, folder, "territories"),
     )
 
 

@@ -3,7 +3,8 @@
 WITH anchors AS (
     SELECT page_id, url,
         row_number() OVER (PARTITION BY url ORDER BY fetched_at, page_id) = 1 AS is_earliest,
-        row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) = 1 AS is_latest,
+        row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) = 1
+            AS is_latest,
         regexp_extract_all(
             regexp_replace(html, '(?is)<!--.*?-->|<script\b.*?</script>', ' ', 'g'),
             '(?is)<a\s.*?</a>') AS found
@@ -17,7 +18,8 @@ WITH anchors AS (
                 WHEN token LIKE '<%' THEN ' '
                 WHEN token LIKE '&#%' THEN chr(('0' || token[3:-2])::INT)
                 ELSE coalesce(
-                    MAP {'&amp;': '&', '&lt;': '<', '&gt;': '>', '&quot;': '"', '&nbsp;': ' '}[token],
+                    map(['&amp;', '&lt;', '&gt;', '&quot;', '&nbsp;'],
+                        ['&', '<', '>', '"', ' '])[token],
                     token)
             END
             FOR token IN regexp_extract_all(anchor, '(?s)<("[^"]*"|[^>"])*>|&#?\w+;|.')

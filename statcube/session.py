@@ -9,6 +9,10 @@ def local_session(cores: int = 8, memory: str = "8g", **settings: str) -> SparkS
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.session.timeZone": "UTC",
+        # Cubes and replies compress very well, so a few bytes already make a task worth its cost.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Recording a Python call site for every column triples the time to build a plan.

@@ -122,12 +122,23 @@ class LiveService:
             raise ValueError(f"connections must be from 1 to {_MAX_CONNECTIONS}")
 
     def catalog_pages(self) -> DataFrame:
+        """New fetches along with earlier ones, which stand in for pages that fail now.
+
+        Raises if no page was ever fetched: an empty catalog would wipe out what depends on it.
+        """
         urls = self.catalog_urls.select("url").distinct()
-        return self._download(urls, "catalog_pages", reply_id="page_id", body="html")
+        self._download(urls, "catalog_pages", reply_id="page_id", body="html")
+        recorded = read_table(urls.sparkSession, self.folder, "catalog_pages")
+        pages = recorded.join(urls, "url", "semi")
+        fetches, good = pages.selectExpr("count(*)", "count_if(http_status < 400)").first()
+        if fetches and not good:
+            raise ConnectionError(f"no catalog page could be fetched; see the log in {self.folder}")
+        return pages
 
     def descriptor_replies(self, tables: DataFrame) -> DataFrame:
         def ask(ids: DataFrame, endpoint: str, template: str) -> DataFrame:
-            urls = ids.selectExpr("table_id", f"'{endpoint}' AS endpoint", _url(template, "table_id"))
+            url = _url(template, "table_id")
+            urls = ids.selectExpr("table_id", f"'{endpoint}' AS endpoint", url)
             return self._download(urls, "descriptor_replies")
 
         primary = ask(tables.select("table_id").distinct(), "primary", self.endpoints.descriptor)

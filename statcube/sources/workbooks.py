@@ -6,7 +6,7 @@ take the last committed one, so an export replaces the one before it all at once
 
 import uuid
 from collections.abc import Iterator
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,24 +16,25 @@ from pyspark.sql.types import StructType
 
 from statcube.sources import storage, xlsx
 
+_ORIGIN = ("file_name", "sheet_name", "row_no")
 _MANIFEST = "_manifest"
 _MANIFEST_SCHEMA = "file_name string, sheet_name string, row_count bigint"
 
 
-def write_workbooks(rows: DataFrame, folder: str) -> DataFrame:
+def write_workbooks(rows: DataFrame, folder: str, one_sheet: bool = False) -> DataFrame:
     """Write ``rows`` to the sheets and files that they name; return the manifest.
 
     The first two columns are ``file_name`` and ``sheet_name``; the others are the content. The rows
     of a file must be consecutive within one partition, in the order wanted, as they are after
     ``repartition`` and ``sortWithinPartitions``. They stream through a task, which holds only the
-    compressed workbook.
+    compressed workbook. With ``one_sheet``, all rows go to the sheet that their file's first names.
     """
     if rows.columns[:2] != ["file_name", "sheet_name"]:
         raise ValueError("the first two columns must be file_name and sheet_name")
     spark = rows.sparkSession
     version = f"{folder}/version={storage.unused_version(spark, folder)}"
     target = storage.qualified(spark, version)
-    written = rows.mapInArrow(lambda batches: _write_files(batches, target), _MANIFEST_SCHEMA)
+    written = rows.mapInArrow(lambda part: _write_files(part, target, one_sheet), _MANIFEST_SCHEMA)
     written.write.parquet(f"{version}/{_MANIFEST}")
     return spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{version}/{_MANIFEST}/*.parquet")
 
@@ -55,21 +56,28 @@ def read_workbooks(
         return storage.empty(spark, f"{origin}, {schema}")
 
     files = spark.read.load(location, "binaryFile", pathGlobFilter="*.xlsx")
-    texts = files.selectExpr("substring_index(path, '/', -1)", "content").mapInArrow(
+    # Spark would pack the largest files into one task, and they unpack to many times their size.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = files.selectExpr("substring_index(path, '/', -1)", "content").repartition(tasks)
+    texts = spread.mapInArrow(
         lambda batches: _read_files(batches, names, sheet),
         ", ".join([origin, *(f"`{name}` string" for name in names)]),
     )
     typed = (f"try_cast(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
-    return texts.selectExpr("file_name", "sheet_name", "row_no", *typed)
+    return texts.selectExpr(*_ORIGIN, *typed)
 
 
-def _write_files(batches: Iterator[pa.RecordBatch], target: str) -> Iterator[pa.RecordBatch]:
+def _write_files(
+    batches: Iterator[pa.RecordBatch], target: str, one_sheet: bool
+) -> Iterator[pa.RecordBatch]:
     file_system, folder = storage.open_in_task(target)
     file_system.create_dir(folder)
     for name, runs in groupby(_sheet_runs(batches), key=lambda run: run[0]):
         if not name or "/" in name or name[0] in "._":
             raise ValueError(f"{name!r} cannot be the name of a workbook")
-        sheets = groupby(runs, key=lambda run: run[1])
+        first = next(runs)
+        runs = chain([first], runs)
+        sheets = [(first[1], runs)] if one_sheet else groupby(runs, key=lambda run: run[1])
         content, rows = xlsx.encode_workbook((s, (run[2] for run in part)) for s, part in sheets)
         # A retried task must not leave half a file, so a workbook gets its name only when whole.
         draft = f"{folder}/_{uuid.uuid4().hex}.part"
@@ -100,4 +108,4 @@ def _read_files(
             for title, done, columns in xlsx.decode_workbook(content.as_py(), names, sheet):
                 size = len(columns[0])
                 origin = [pa.repeat(file, size), pa.repeat(title, size), done + 1 + np.arange(size)]
-                yield pa.record_batch(origin + columns, ["file_name", "sheet_name", "row_no", *names])
+                yield pa.record_batch(origin + columns, [*_ORIGIN, *names])

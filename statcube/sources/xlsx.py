@@ -8,8 +8,10 @@ import html
 import io
 import posixpath
 import re
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, islice
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
+from itertools import chain, count, islice
 from xml.etree import ElementTree
 from zipfile import ZIP_DEFLATED, ZipFile
 
@@ -28,8 +30,9 @@ _MEDIA = "application/vnd.openxmlformats-"
 _READ_BYTES = 4 << 20
 
 # Characters that XML cannot carry are spelt _xHHHH_, and so is an underscore that would look so.
-_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4})")
+_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\U0000fffe\U0000ffff]|_(?=x[0-9A-Fa-f]{4})")
 _ESCAPED = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
+_PLAIN_CELL = re.compile(r'( t="s")?><v>([-.0-9]+)</v>')
 _ATTRIBUTE = re.compile(r"""\s(\w+)\s*=\s*["']([^"']*)""")
 _CONTENT = re.compile(r"<(?:\w+:)?[tv](?:\s[^>]*)?(?:/>|(?<!/)>([^<]*))")
 _PHONETIC = re.compile(r"<(\w+:)?rPh\b.*?rPh>", re.DOTALL)
@@ -39,13 +42,16 @@ def encode_workbook(
     sheets: Iterable[tuple[str, Iterable[pa.RecordBatch]]],
 ) -> tuple[bytes, dict[str, int]]:
     """A workbook with a header row on each named sheet, and the number of rows under each."""
-    content, rows = io.BytesIO(), {}
+    content, rows, shared = io.BytesIO(), {}, defaultdict(count().__next__)
     with ZipFile(content, "w", ZIP_DEFLATED, compresslevel=1) as archive:
         for name, batches in sheets:
             name = name[:MAX_NAME_LENGTH]
             if name.lower() in map(str.lower, rows):
                 raise ValueError(f"two sheets of one workbook would be named {name!r}")
-            rows[name] = _write_sheet(archive, f"xl/worksheets/sheet{len(rows) + 1}.xml", batches)
+            path = f"xl/worksheets/sheet{len(rows) + 1}.xml"
+            rows[name] = _write_sheet(archive, path, batches, shared)
+        items = "".join(f'<si><t xml:space="preserve">{_escape(t)}</t></si>' for t in shared)
+        archive.writestr("xl/sharedStrings.xml", f'<sst xmlns="{_MAIN}">{items}</sst>')
         for path, xml in _package_parts(list(rows)).items():
             archive.writestr(path, xml)
     return content.getvalue(), rows
@@ -63,50 +69,53 @@ def decode_workbook(
         for name, path in sheets.items():
             if sheet not in (None, name):
                 continue
-            header, done = None, 0
+            places, done = None, 0
             for xml, prefix in _whole_rows(archive, path):
-                grid, values = _cell_grid(xml, prefix, shared)
-                if header is None:
+                grid, values = _cell_grid(xml, prefix, shared, places)
+                if places is None:
                     header = {(values[c] or "").lower(): i for i, c in enumerate(grid[0])}
-                    grid = grid[1:]
+                    places = [header.get(column.lower(), -1) for column in columns]
+                    continue
                 texts, blank = pa.array(values, pa.string()), grid.shape[1] - 1
-                places = (min(header.get(column.lower(), blank), blank) for column in columns)
-                yield name, done, [texts.take(grid[:, place]) for place in places]
+                yield name, done, [texts.take(grid[:, min(place, blank)]) for place in places]
                 done += len(grid)
 
 
-def _write_sheet(archive: ZipFile, path: str, batches: Iterable[pa.RecordBatch]) -> int:
+def _write_sheet(
+    archive: ZipFile, path: str, batches: Iterable[pa.RecordBatch], shared: dict[str, int]
+) -> int:
     batches, rows = iter(batches), 0
     # Only a sheet that may pass 2 GiB gets ZIP64 headers, which old spreadsheet programs reject.
     first = list(islice(batches, 8))
-    large = len(first) == 8 or sum(batch.nbytes for batch in first) > 1 << 27
-    with archive.open(path, "w", force_zip64=large) as part:
-        header = "".join(map(_text_cell, first[0].schema.names))
+    with archive.open(path, "w", force_zip64=len(first) == 8) as part:
+        header = "".join(_text_cells(first[0].schema.names, shared))
         part.write(f'<worksheet xmlns="{_MAIN}"><sheetData><row>{header}</row>'.encode())
         for batch in chain(first, batches):
             rows += batch.num_rows
             if rows > MAX_ROWS:
                 raise ValueError(f"a sheet holds at most {MAX_ROWS} rows")
-            xml = pc.binary_join_element_wise("<row>", *map(_cells, batch.columns), "</row>", "")
+            cells = (_cells(column, shared) for column in batch.columns)
+            xml = pc.binary_join_element_wise(
+                "<row>", *cells, "</row>", "", null_handling="replace", null_replacement="<c/>"
+            )
             part.write(xml.buffers()[2][: pc.sum(pc.binary_length(xml)).as_py()])
         part.write(b"</sheetData></worksheet>")
     return rows
 
 
-def _cells(column: pa.Array) -> pa.Array:
-    texts = column.cast(pa.string())
+def _cells(column: pa.Array, shared: dict[str, int]) -> pa.Array:
+    texts = column if pa.types.is_string(column.type) else column.cast(pa.string())
     if pa.types.is_integer(column.type) or pa.types.is_floating(column.type):
         numbers = pc.if_else(pc.is_finite(column), texts, None)
-        return pc.binary_join_element_wise("<c><v>", numbers, "</v></c>", "").fill_null("<c/>")
+        return pc.binary_join_element_wise("<c><v>", numbers, "</v></c>", "")
     distinct = texts.dictionary_encode()
-    cells = pa.array(map(_text_cell, distinct.dictionary.to_pylist()), pa.string())
-    return cells.take(distinct.indices).fill_null("<c/>")
+    cells = _text_cells(distinct.dictionary.to_pylist(), shared)
+    return pa.array(cells, pa.string()).take(distinct.indices)
 
 
-def _text_cell(text: str) -> str:
-    padding = ' xml:space="preserve"' if text != text.strip() else ""
-    escaped = _NEEDS_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", html.escape(text, False))
-    return f'<c t="inlineStr"><is><t{padding}>{escaped}</t></is></c>'
+def _text_cells(texts: list[str], shared: dict[str, int]) -> list[str]:
+    """Cells that point into the workbook's shared strings, which number new texts as they come."""
+    return [f'<c t="s"><v>{shared[text]}</v></c>' for text in texts]
 
 
 def _package_parts(names: list[str]) -> dict[str, str]:
@@ -117,55 +126,60 @@ def _package_parts(names: list[str]) -> dict[str, str]:
     relation = f'<Relationship Id="r%s" Type="{_RELATIONS}/%s" Target="%s"/>'
     part = f'<Override PartName="%s" ContentType="{_MEDIA}officedocument.spreadsheetml.%s+xml"/>'
     sheets = each('<sheet name="{1}" sheetId="{0}" r:id="r{0}"/>')
+    linked = relation % (0, "sharedStrings", "sharedStrings.xml")
+    linked += each(relation % ("{0}", "worksheet", "worksheets/sheet{0}.xml"))
     return {
         "[Content_Types].xml": f'<Types xmlns="{_PACKAGE}/content-types">'
         f'<Default Extension="rels" ContentType="{_MEDIA}package.relationships+xml"/>'
         + part % ("/xl/workbook.xml", "sheet.main")
+        + part % ("/xl/sharedStrings.xml", "sharedStrings")
         + each(part % ("/xl/worksheets/sheet{0}.xml", "worksheet"))
         + "</Types>",
         "_rels/.rels": relations % (relation % (1, "officeDocument", "xl/workbook.xml")),
-        "xl/_rels/workbook.xml.rels": relations
-        % each(relation % ("{0}", "worksheet", "worksheets/sheet{0}.xml")),
+        "xl/_rels/workbook.xml.rels": relations % linked,
         "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_RELATIONS}">'
         f"<sheets>{sheets}</sheets></workbook>",
     }
 
 
-def _read_index(archive: ZipFile) -> tuple[dict[str, str], list[str]]:
-    """The part of each sheet by name, and the workbook's shared strings."""
-    parts, shared = {}, []
+def _read_index(archive: ZipFile) -> tuple[dict[str, str], Callable[[str], str | None]]:
+    """The part of each sheet by name, and a lookup of shared strings by their number."""
+    parts, items = {}, []
     for relation in ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels")):
         path = posixpath.normpath(posixpath.join("/xl", relation.get("Target")))[1:]
         parts[relation.get("Id")] = path
         if relation.get("Type").endswith("/sharedStrings"):
-            for item in ElementTree.fromstring(archive.read(path)):
-                runs = item.findall("{*}t") + item.findall("{*}r/{*}t")
-                shared.append(_unescape("".join(run.text or "" for run in runs)))
+            items = re.split(r"<(?:\w+:)?si\b", archive.read(path).decode())[1:]
     sheets = ElementTree.fromstring(archive.read("xl/workbook.xml")).findall("{*}sheets/{*}sheet")
-    return {s.get("name"): parts[s.get(f"{{{_RELATIONS}}}id")] for s in sheets}, shared
+    paths = {sheet.get("name"): parts[sheet.get(f"{{{_RELATIONS}}}id")] for sheet in sheets}
+    return paths, cache(lambda number: _text_in(items[int(number)]))
 
 
 def _whole_rows(archive: ZipFile, path: str) -> Iterator[tuple[bytes, bytes]]:
-    """A sheet's XML in stretches of whole rows, with the namespace prefix of its tags."""
+    """A sheet's first row, then stretches of whole rows, with the namespace prefix of its tags."""
     with archive.open(path) as part:
-        pending, opening = b"", None
+        pending, opening, cut = b"", None, bytes.find
         while chunk := part.read(_READ_BYTES):
             pending += chunk
             if not opening and (opening := re.search(rb"<(\w+:|)sheetData\s*>", pending)):
                 pending = pending[opening.end() :]
-            if opening:
-                rows, _, pending = pending.rpartition(b"</%srow>" % opening[1])
-                if rows:
-                    yield rows, opening[1]
+            while opening and (end := cut(pending, b"</%srow>" % opening[1])) > 0:
+                yield pending[:end], opening[1]
+                pending, cut = pending[end:], bytes.rfind
 
 
-def _cell_grid(xml: bytes, prefix: bytes, shared: list[str]) -> tuple[np.ndarray, list]:
+def _cell_grid(
+    xml: bytes, prefix: bytes, shared: Callable, wanted: list[int] | None
+) -> tuple[np.ndarray, list]:
     """Rows by columns of indexes into a list of values; the last column is always blank."""
     rows = pc.split_pattern(pa.array([xml], pa.large_binary()), b"<%srow" % prefix).flatten()[1:]
     pieces = pc.split_pattern(rows, b"<%sc" % prefix)
     row = pc.list_parent_indices(pieces).to_numpy()
     place = np.arange(len(row)) - pieces.offsets.to_numpy()[row] - 1
+    # Where no cell names its column, a cell's place is its column and unwanted ones can be skipped.
     is_cell = place >= 0
+    if wanted and b"r=" not in xml:
+        is_cell &= np.isin(place, wanted)
     cells = pieces.flatten().filter(is_cell).dictionary_encode()
     row, place, cell = row[is_cell], place[is_cell], cells.indices.to_numpy()
     parsed = [_read_cell(piece.decode(), shared) for piece in cells.dictionary.to_pylist()]
@@ -179,20 +193,23 @@ def _cell_grid(xml: bytes, prefix: bytes, shared: list[str]) -> tuple[np.ndarray
     return grid, [*(value for _, value in parsed), None]
 
 
-def _read_cell(piece: str, shared: list[str]) -> tuple[int, str | None]:
+def _read_cell(piece: str, shared: Callable) -> tuple[int, str | None]:
     """The column that a cell names, or -1, and its value."""
+    if plain := _PLAIN_CELL.match(piece):
+        return -1, shared(plain[2]) if plain[1] else plain[2]
     tag, _, body = piece.partition(">")
-    attributes = dict(_ATTRIBUTE.findall(tag))
-    column = 0
+    attributes, value, column = dict(_ATTRIBUTE.findall(tag)), _text_in(body), 0
     for letter in attributes.get("r", "").rstrip("0123456789"):
         column = column * 26 + ord(letter) - ord("A") + 1
-    texts = _CONTENT.findall(_PHONETIC.sub("", body) if "rPh" in body else body)
-    if not texts:
-        return column - 1, None
-    if attributes.get("t") == "s":
-        return column - 1, shared[int(texts[0])]
-    return column - 1, _unescape(html.unescape("".join(texts)))
+    return column - 1, shared(value) if value and attributes.get("t") == "s" else value
 
 
-def _unescape(text: str) -> str:
-    return _ESCAPED.sub(lambda found: chr(int(found[1], 16)), text) if "_x" in text else text
+def _text_in(xml: str) -> str | None:
+    """The value or the joined runs of text in a cell or shared string."""
+    runs = _CONTENT.findall(_PHONETIC.sub("", xml) if "rPh" in xml else xml)
+    text = html.unescape("".join(runs))
+    return _ESCAPED.sub(lambda found: chr(int(found[1], 16)), text) if runs else None
+
+
+def _escape(text: str) -> str:
+    return _NEEDS_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", html.escape(text, False))

@@ -12,6 +12,7 @@ from statcube.operators.indicators import (
     headline_cells,
     latest_indicators,
 )
+from statcube.operators.joins import narrowed_to
 from statcube.operators.revisions import CELL, latest_cells
 from statcube.sources.keyed_table import KeyedTable
 from statcube.sources.storage import checkpoint
@@ -62,7 +63,7 @@ class CurrentIndicators(StreamJob):
     def _apply(self, changed: DataFrame, batch_no: int) -> None:
         changed = checkpoint(changed)
         self._years.upsert(changed, batch_no)
-        affected = self._years.read().join(changed, list(SERIES), "semi")
+        affected = narrowed_to(self._years.read(), changed, SERIES)
         self._series.upsert(latest_indicators(affected), batch_no)
 
     @property
@@ -76,4 +77,5 @@ class CurrentIndicators(StreamJob):
 
 
 def _schema(years: str, *amounts: str) -> str:
-    return ", ".join(["table_id bigint, territory string", years, *(f"{a} double" for a in amounts)])
+    doubles = ", ".join(f"{name} double" for name in amounts)
+    return f"table_id bigint, territory string, {years}, {doubles}"

@@ -12,7 +12,7 @@ from statcube.operators.reports import HOUSEHOLD_WORDING, Wording
 from statcube.sources.keyed_table import KeyedTable
 from statcube.sources.storage import checkpoint
 from statcube.spec import HOUSEHOLD_SIZE, CubeSpec
-from statcube.streaming.job import StreamJob
+from statcube.streaming.job import StreamJob, newer_than_stored
 
 
 @dataclass(frozen=True)
@@ -27,10 +27,8 @@ class SelectionAnswers(StreamJob):
         boards = checkpoint(series_boards(readings, self.spec))
 
         def answer(batch: DataFrame, batch_no: int) -> None:
-            answered = self._answers.read(before=batch_no)
-            new = checkpoint(
-                batch.dropDuplicates(["selection_id"]).join(answered, "selection_id", "anti")
-            )
+            distinct = batch.dropDuplicates(["selection_id"])
+            new = checkpoint(newer_than_stored(distinct, self._answers, batch_no, "selection_id"))
             self._answers.append(headline_views(new, boards, self.spec, self.wording), batch_no)
 
         return self._start(selections.writeStream.foreachBatch(answer))

@@ -6,10 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from statcube.operators.joins import narrowed_to, shuffled
 from statcube.sources.keyed_table import KeyedTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State is never evicted, so it lives on disk, and a batch uploads only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -28,16 +35,17 @@ class StreamJob:
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key)
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """State is never evicted, so it lives in RocksDB unless the session chose a store."""
+        """The query copies the session's settings, so ours are set only while it starts."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/progress")
-        if self.spark.conf.get(_STATE_STORE, None):
-            return writer.start()
-        self.spark.conf.set(_STATE_STORE, _ROCKSDB)
+        unset = _STATE_SETTINGS.keys() - self.spark.conf.getAll.keys()
+        for name in unset:
+            self.spark.conf.set(name, _STATE_SETTINGS[name])
         try:
             return writer.start()
         finally:
-            self.spark.conf.unset(_STATE_STORE)
+            for name in unset:
+                self.spark.conf.unset(name)
 
     def _keep_updated(self, aggregate: DataFrame, table: KeyedTable) -> StreamingQuery:
         """Upsert the changed rows of a streaming aggregate; a batch never reads the table."""
@@ -47,9 +55,11 @@ class StreamJob:
 def newer_than_stored(rows: DataFrame, table: KeyedTable, batch_no: int, *stamp: str) -> DataFrame:
     """The rows whose key was not stored before this batch, or only with a lesser ``stamp``.
 
-    Only the key and stamp columns of the table are read.
+    Only the key and stamp columns of the table are read, and only the batch's keys are shuffled.
     """
-    stored = table.read(before=batch_no).select(*table.key, F.struct(*stamp).alias("stored_stamp"))
-    joined = rows.join(stored, list(table.key), "left")
+    if batch_no == 0:
+        return rows
+    stored = narrowed_to(table.read(before=batch_no), rows, table.key)
+    stamps = stored.select(*table.key, F.struct(*stamp).alias("stored_stamp"))
     newer = f"stored_stamp IS NULL OR struct({', '.join(stamp)}) > stored_stamp"
-    return joined.where(newer).drop("stored_stamp")
+    return rows.join(shuffled(stamps), list(table.key), "left").where(newer).drop("stored_stamp")

@@ -34,6 +34,9 @@ def odd_tables() -> dict[str, list[dict]]:
         row = cell(pick(YEARS), pick(CATEGORIES), pick(VALUES), measure, pick(PLACES), pick([1, 2]))
         return row | {"d5c": pick([None, "", "", "9"]), "assunto": pick([None, "", "*", "A"])}
 
+    def some_categories() -> list:
+        return [pick(CATEGORIES) for _ in range(4)]
+
     def moment():
         return at(pick(range(0, 90, 10)))
 
@@ -47,12 +50,13 @@ def odd_tables() -> dict[str, list[dict]]:
             "metric": pick(["count", "share", "other", None]),
             "start_year": pick([2016, 2016, 2019, 2030, None]),
             "end_year": pick([2025, 2025, 2018, None]),
-            "categories": pick([None, [], *([pick(CATEGORIES) for _ in range(4)] for _ in range(6))]),
+            "categories": pick([None, [], *(some_categories() for _ in range(6))]),
             "n_clicks": pick([None, 0, 1, 1, 2]),
         }
         for i in range(400)
     ]
-    good = {"title": "", "summary": "7,3% e .12,0% 5 %", "bullets": ["a", "\n", "é"], "caution": "%"}
+    good = {"title": "", "summary": "7,3% e .12,0% 5 %"}
+    good |= {"bullets": ["a", "\n", "é"], "caution": "%"}
     comments = [good] * 6 + [good | {"title": 1}, good | {"caution": None}, good | {"extra": ""}]
     comments += [good | {"bullets": b} for b in ([], "abc", [*"abcdef"], ["a", "b", None])]
     bodies = [*map(json.dumps, comments), json.dumps(good) + " x", "[]", "{}", "", None]

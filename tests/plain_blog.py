@@ -113,4 +113,5 @@ def browse(docs: list[dict], request: dict) -> list[dict]:
     page = max(request["page_no"] or 1, 1)
     size = request["page_size"] if (request["page_size"] or 0) >= 1 else 25
     shown = ordered(matching, request["sort_by"])[(page - 1) * size : page * size]
-    return [doc | {"request_id": request["request_id"], "match_count": len(matching)} for doc in shown]
+    answer = {"request_id": request["request_id"], "match_count": len(matching)}
+    return [doc | answer for doc in shown]

@@ -84,14 +84,16 @@ def test_recovery_follows_a_long_chain_and_never_goes_negative(spark):
     cells += year_of(2020, [5, 5, 5, 5, None, None, 20], place="n5/6")
     result = recover_missing_cells(readings(spark, cells), table(spark, "territories", tree(chain)))
     focus = {r.territory: (r.estimate, r.round_no) for r in result.collect() if r.category == FOCUS}
-    assert focus == {f"n2/{i}": (4, i + 1) for i in range(10)} | {"n5/5": (0, 1), "n5/6": (None, None)}
+    along_the_chain = {f"n2/{i}": (4, i + 1) for i in range(10)}
+    assert focus == along_the_chain | {"n5/5": (0, 1), "n5/6": (None, None)}
 
 
 def test_raking_meets_both_margins_by_scaling_rows_and_columns(spark, sample, counts, children):
     def positive(key, size):
         return all((value or 0) > 0 for value in counts.get(key, [None])[:size])
 
-    families = grouped(analysis.band_raking(spark, sample), "table_id", "parent_territory", "ref_year")
+    raked = analysis.band_raking(spark, sample)
+    families = grouped(raked, "table_id", "parent_territory", "ref_year")
     assert set(families) == {
         (table_id, place, year)
         for table_id, place, year in counts
@@ -107,7 +109,8 @@ def test_raking_meets_both_margins_by_scaling_rows_and_columns(spark, sample, co
         assert [row["amount"] for row in rows] == list(published[:, :6].ravel())
         assert adjusted.sum(axis=0) == pytest.approx(bands, rel=1e-11)
         assert adjusted.sum(axis=1) == pytest.approx(totals * bands.sum() / totals.sum(), rel=1e-11)
-        assert factors == pytest.approx(np.outer(factors[:, 0], factors[0]) / factors[0, 0], rel=1e-11)
+        row_times_column = np.outer(factors[:, 0], factors[0]) / factors[0, 0]
+        assert factors == pytest.approx(row_times_column, rel=1e-11)
 
 
 def test_raking_keeps_a_consistent_family_and_skips_an_incomplete_one(spark):
@@ -198,9 +201,10 @@ def test_the_forecast_beats_the_last_value_without_seeing_the_answer(spark, samp
     rows = rows_of(analysis.share_forecast(spark, sample))
     shares = [r for r in stated("household_shares", sample) if r["category"] == FOCUS]
     lines = grouped([r for r in shares if r["amount"] is not None], "table_id", "territory")
-    ends = {k: sorted((r["ref_year"], r["amount"]) for r in v)[-2:] for k, v in lines.items() if v[4:]}
-    assert {tuple(row.values())[:5] for row in rows} == {(*k, *b, a[1]) for k, (a, b) in ends.items()}
-    miss = {name: sum(abs(r[name] - r["actual"]) for r in rows) for name in ("predicted", "baseline")}
+    points = {k: sorted((r["ref_year"], r["amount"]) for r in line) for k, line in lines.items()}
+    expected = {(*key, *line[-1], line[-2][1]) for key, line in points.items() if len(line) >= 5}
+    assert {tuple(row.values())[:5] for row in rows} == expected
+    miss = {by: sum(abs(r[by] - r["actual"]) for r in rows) for by in ("predicted", "baseline")}
     assert miss["predicted"] < miss["baseline"]
 
     key = ["table_id", "territory", "ref_year"]
@@ -223,7 +227,7 @@ def test_forecasts_of_odd_series_stay_percentages(spark):
 
 
 def test_quantiles_are_amounts_near_their_rank(spark, sample):
-    level = dict(read_table(spark, sample, "territories").select("territory", "level_code").collect())
+    level = {r.territory: r.level_code for r in read_table(spark, sample, "territories").collect()}
     groups = defaultdict(list)
     for row in stated("household_shares", sample):
         if row["category"] in BANDS and row["amount"] is not None and row["territory"] in level:
@@ -233,7 +237,8 @@ def test_quantiles_are_amounts_near_their_rank(spark, sample):
     for row in rows:
         amounts, n = sorted(groups[row[:3]]), row.share_count
         for q, value in zip((0.1, 0.5, 0.9), row[4:], strict=True):
-            assert value in amounts[max(math.floor((q - 0.01) * n) - 1, 0) : math.ceil((q + 0.01) * n)]
+            first, last = max(math.floor((q - 0.01) * n), 1), math.ceil((q + 0.01) * n)
+            assert value in amounts[first - 1 : last]
 
 
 def test_cardinality_is_close_and_ignores_repeats(spark):

@@ -25,13 +25,18 @@ ODD_FILES = {
     "posts/notas-x/_metadata.yml": "author: ''",
     "index.qmd": "---\nlisting:\n  contents: posts\n---\n",
     "velhos.qmd": "---\nlisting: {contents: posts/notas, sort: date asc}\n---",
-    "dois.qmd": "---\nlisting: {contents: posts, sort: title, include: {categories: [a, All]}}\n---\n",
+    "dois.qmd": "---\nlisting: {contents: posts, sort: title,"
+    " include: {categories: [a, All]}}\n---\n",
     "vazia.qmd": "---\nlisting: {contents: posts, include: {categories: nenhuma}}\n---\n",
     "falsa.qmd": "---\nlisting: posts\n---\n",
-    "posts/a.qmd": "---\r\ntitle: 📊 Época\r\ndate: 2025-03-07\r\ncategories: [a, All, a, '']\r\n---\r\n x",
-    "posts/b.qmd.qmd": "---\ntitle: >\n  duas\n  linhas\ndate: 2025-02-30\ncategories: 7\n---\n---\n",
-    "posts/notas/c.qmd": "---\ntitle: [lista]\ndate: '2025-03-07'\nauthor: Própria\n---\n" + "p " * 201,
-    "posts/notas/fundo/d.qmd": "---\ntitle: Zebra\ndate: 1500-01-01\ncategories:\n- a\n- {x: y}\n---\n",
+    "posts/a.qmd": "---\r\ntitle: 📊 Época\r\ndate: 2025-03-07\r\n"
+    "categories: [a, All, a, '']\r\n---\r\n x",
+    "posts/b.qmd.qmd": "---\ntitle: >\n  duas\n  linhas\ndate: 2025-02-30\n"
+    "categories: 7\n---\n---\n",
+    "posts/notas/c.qmd": "---\ntitle: [lista]\ndate: '2025-03-07'\nauthor: Própria\n---\n"
+    + "p " * 201,
+    "posts/notas/fundo/d.qmd": "---\ntitle: Zebra\ndate: 1500-01-01\n"
+    "categories:\n- a\n- {x: y}\n---\n",
     "posts/notas-x/e.qmd": "---\ntitle: sem fim\n--- \n",
     "posts/f.qmd": "---\n---\nvazio",
     "posts/g.qmd": "---\ntitle: a: b\n---\ninválido",
@@ -56,7 +61,7 @@ def source_files(texts: dict) -> list[dict]:
 
 @pytest.fixture(scope="module")
 def odd(spark, tmp_path_factory) -> str:
-    outdated = [row | {"modified_at": at(0)} for row in source_files(dict.fromkeys(ODD_FILES, "old"))]
+    outdated = [{"file_path": path, "file_text": "old", "modified_at": at(0)} for path in ODD_FILES]
     requests = [
         dict(zip(BROWSING, choice, strict=True), request_id=i, asked_at=at(0), kind="browse")
         for i, choice in enumerate(product(*BROWSING.values()))
@@ -128,7 +133,8 @@ def test_membership(spark, folder, docs):
     places = {(post["site_id"], post["post_href"]): [] for post in plain.posts(docs)}
     for (site_id, href), members in sorted(plain.listings(docs).items()):
         for member in members:
-            places[site_id, member["post_href"]].append({"listing_href": href, "pos": member["pos"]})
+            place = {"listing_href": href, "pos": member["pos"]}
+            places[site_id, member["post_href"]].append(place)
     expected = [
         {"site_id": site_id, "post_href": href, "listings": found, "listing_count": len(found)}
         for (site_id, href), found in places.items()
@@ -141,12 +147,14 @@ def test_facets(spark, folder, docs):
     for key, members in plain.listings(docs).items():
         counts = Counter(tag for member in members for tag in member["categories"])
         for pos, (tag, count) in enumerate([("", len(members)), *sorted(counts.items())], start=1):
-            expected.append(dict(zip(result.columns, (*key, tag, pos, tag or "All", count), strict=True)))
+            facet = (*key, tag, pos, tag or "All", count)
+            expected.append(dict(zip(result.columns, facet, strict=True)))
     assert_matches(result, expected)
 
 
 def test_browsing(spark, folder, docs):
-    requests = rows_of(read_table(spark, folder, "site_requests").where("kind = 'browse'").distinct())
+    browsing = read_table(spark, folder, "site_requests").where("kind = 'browse'")
+    requests = rows_of(browsing.distinct())
     expected = [row for request in requests for row in plain.browse(docs, request)]
     assert_matches(site.listing_browse(spark, folder), expected)
 
@@ -155,7 +163,8 @@ def test_filters_for_a_single_listing(spark, odd):
     documents = posts.document_index(read_table(spark, odd, "post_files"))
     tagged = posts.filter_by_tag(documents, "a")
     assert [row.title for row in posts.filter_by_text(tagged, "ÉPOCA").collect()] == ["📊 Época"]
-    assert [row.title for row in listings.listing_page(tagged, "title", 1, 1).collect()] == ["Zebra"]
+    first_page = listings.listing_page(tagged, "title", page=1, size=1)
+    assert [row.title for row in first_page.collect()] == ["Zebra"]
     assert posts.filter_by_text(posts.filter_by_tag(documents, ""), None) is documents
 
 
@@ -176,7 +185,7 @@ def test_a_source_folder_builds_like_its_table(spark, odd, tmp_path):
     for _ in range(2):
         built = build_listings(spark, str(sources), str(tmp_path / "out"))
     assert_same_rows(built, site.site_build(spark, odd))
-    lines = [line for f in tmp_path.glob("out/listings/*.json") for line in f.read_text().splitlines()]
+    lines = "".join(part.read_text() for part in tmp_path.glob("out/listings/*.json")).splitlines()
     assert sorted(json.loads(line)["listing"] for line in lines) == [
         "/dois.html",
         "/index.html",

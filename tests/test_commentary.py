@@ -32,7 +32,8 @@ def test_payloads_of_the_sample(spark, sample):
     snapshots = {tuple(r.values())[:3]: r for r in stated("indicator_snapshot", sample)}
     series = defaultdict(list)
     for row in stated("selected_observations", sample):
-        if row["in_range"] and row["listed"] and (row["metric"] == "count") == (row["kind"] == "count"):
+        wanted = "count" if row["metric"] == "count" else "share"
+        if row["in_range"] and row["listed"] and row["kind"] == wanted:
             series[row["selection_id"]].append((row["category"], row["ref_year"], row["amount"]))
     expected = {}
     for choice in read_table(spark, sample, "selections").where("n_clicks > 0").collect():
@@ -53,7 +54,8 @@ def test_payloads_of_the_sample(spark, sample):
 
 
 def test_payloads_sort_by_label_and_keep_nulls(asked):
-    first, second = (json.loads(row.payload) for row in sorted(commentary.payloads(asked).collect()))
+    payloads = sorted(commentary.payloads(asked).collect())
+    first, second = (json.loads(row.payload) for row in payloads)
     points = [(point["categoria"], point["valor"]) for point in first["series"]]
     assert points == [("0 moradores", 1), (PEER, None), (FOCUS, 6)]
     assert (second["series"], second["snapshot"]["five"]) == ([], None)
@@ -85,5 +87,6 @@ def test_a_client_is_asked_once_and_its_failures_stay_local(asked, tmp_path):
         (2, "no_answer", None),
         (3, "no_data", None),
     ]
-    assert [row[2:] for row in commentary.check_figures(comments).collect()] == [(3, ["9,9%"], False)]
+    (checked,) = commentary.check_figures(comments).collect()
+    assert checked[2:] == (3, ["9,9%"], False)
     assert sorted(calls.read_text().split()) == ["2024", "2025"]

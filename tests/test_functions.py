@@ -78,27 +78,34 @@ def test_only_whole_arrays_of_objects_parse(spark):
         return f"array_size({strict_json.object_array(body, 'struct<V:string>', 'V')})"
 
     broken = [None, "", "null", "{}", "[{}] x", "[{}][]", "[{}],[{}]", "[{}]] x", "[{},]", "[{"]
-    broken += ["[{'V':1}]", '[{"V":NaN}]', '[{"a":01}]', '[{"a":"\t"}]', "[{},null]", "[{},2]", "[[]]"]
+    broken += ["[{'V':1}]", '[{"V":NaN}]', '[{"a":01}]', '[{"a":"\t"}]']
+    broken += ["[{},null]", "[{},2]", "[[]]"]
     check(spark, length, {" [ ] ": 0, '[{"V":[1]},{"a":1,"a":2}]\n': 2} | dict.fromkeys(broken))
 
 
 def test_links_ignore_scripts_and_comments():
     html = """<script>'<a href="s">s</a>'</script><!-- <a href="c">c</a> -->
-        <A title="a > b" HREF=/x>one<b>two</b>&amp; 1 < 2<a href='/y'>open<li><a href=/z>in</li>out"""
+        <A title="a > b" HREF=/x>one<b>two</b>&amp; 1 < 2
+        <a href='/y'>open<li><a href=/z>in</li>out"""
     found = [(link["href"], " ".join(link["text"].split())) for link in markup.links(html)]
     assert found[:2] == [("/x", "one two & 1 < 2"), ("/y", "open")]
     assert [link["text"].strip() for link in markup.links("<li><a href=/z>in</li>out")] == ["in"]
 
 
+FRAGMENTS = ["<main>", "</main>", "<section class=level2 id=a>", "</section>", "<h2>", "<header>"]
+FRAGMENTS += ["<![x", "<!--", "<script>", "&#xD800;", "&#9999999999;", "<a", ">", "x"]
+
+
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from(["<main>", "</main>", "<section class=level2 id=a>", "</section>",
-    "<h2>", "<header>", "<![x", "<!--", "<script>", "&#xD800;", "&#9999999999;", "<a", ">", "x"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_html_never_raises(pieces):
     markup.outline("".join(pieces))
     markup.links("".join(pieces))
 
 
-@pytest.mark.parametrize("block", [None, "", "just text", "- a", "a: [", "a: *x", "a: " + "[" * 9000])
+@pytest.mark.parametrize(
+    "block", [None, "", "just text", "- a", "a: [", "a: *x", pytest.param("[" * 9000, id="deep")]
+)
 def test_front_matter_must_be_a_mapping(block):
     assert front_matter.fields(block) is None
 

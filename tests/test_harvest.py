@@ -44,8 +44,9 @@ def service(spark, tmp_path) -> RecordedService:
 
 def test_the_first_named_link_names_a_table(spark):
     html = """<a href="/tabela/007">7</a><a href="/tabela/007">Sete <b>é</b>&nbsp;</a>
-        <a href="/tabela/7">Outro nome</a><a href="/tabela/8?x=1">Consulta</a><a href="/tabela/9"> </a>
-        <a href="http://b.example/tabela/3">Fora</a><a href="/tabela/9223372036854775808">Enorme</a><a>"""
+        <a href="/tabela/7">Outro nome</a><a href="/tabela/8?x=1">Consulta</a>
+        <a href="/tabela/9"> </a><a href="http://b.example/tabela/3">Fora</a>
+        <a href="/tabela/9223372036854775808">Enorme</a><a>"""
     found = catalog.catalog_extract(table(spark, "catalog_pages", [{"html": html}]))
     assert sorted(map(tuple, found.collect())) == [
         (3, "Fora", "http://b.example/tabela/3"),
@@ -58,7 +59,8 @@ def test_the_first_named_link_names_a_table(spark):
 
 def test_the_catalog_is_reused_until_refreshed_or_damaged(spark, service, tmp_path):
     location = tmp_path / "catalog"
-    smaller = RecordedService(spark, write_tables(tmp_path / "new", catalog_pages=[catalog_page(9)]))
+    later = write_tables(tmp_path / "later", catalog_pages=[catalog_page(9)])
+    smaller = RecordedService(spark, later)
     assert load_catalog(spark, service, str(location)).report()["count"] == 4
     written = "".join(part.read_text() for part in sorted(location.glob("*.json")))
     assert [json.loads(line)["table_id"] for line in written.splitlines()] == [1, 2, 3, 4]
@@ -74,10 +76,12 @@ def test_wrongly_shaped_descriptors_become_empty_not_null(spark):
         "Classificacoes": [5, null, {"Id": 1.0}, {"Id": 2, "Nome": {}, "Categorias": "[]"}],
         "Periodos": [{"Codigo": 2016.0}, {"Codigo": []}, {"Codigo": ""}]}"""
     fallback = """{"Nome": "a", "Nome": "b", "Pesquisa": {"Nome": "P"}, "Variaveis": [
-        {"Id": 1, "UnidadeDeMedida": [{"Unidade": "%"}]}, {"Id": 2, "UnidadeDeMedida": {"Nome": "Mil"}}],
+        {"Id": 1, "UnidadeDeMedida": [{"Unidade": "%"}]},
+        {"Id": 2, "UnidadeDeMedida": {"Nome": "Mil"}}],
         "Periodos": {"Periodos": [{"Codigo": 999}, {"Codigo": 2016}]}}"""
     rows = [{"body": primary}, {"table_id": 2, "endpoint": "fallback", "body": fallback}]
-    one, two = sorted(descriptors.describe_tables(table(spark, "descriptor_replies", rows)).collect())
+    described = descriptors.describe_tables(table(spark, "descriptor_replies", rows))
+    one, two = sorted(described.collect())
     assert one[2:] == ("1.50", "", "", "", [], [(2, "", [])], [("2016.0", "", ""), ("", "", "")])
     assert two[2:7] == ("b", "P", "P", "2016 a 999", [(1, "", "%"), (2, "", "Mil")])
 
@@ -91,18 +95,21 @@ def test_chunks_cover_every_period_once_in_order(spark):
         5: (2, (500, 300), [1, 1]),
         6: (3, (100,) * 10, [1, 1, 1]),
     }
-    rows = [{"table_id": i, "body": descriptor(range(n), sizes)} for i, (n, sizes, _) in cases.items()]
+    rows = [{"table_id": i, "body": descriptor(range(c[0]), c[1])} for i, c in cases.items()]
     described = descriptors.describe_tables(table(spark, "descriptor_replies", rows))
-    planned = manifest.request_manifest(manifest.wanted_series(described)).orderBy("chunk_no").collect()
+    series = manifest.wanted_series(described)
+    planned = manifest.request_manifest(series).orderBy("chunk_no").collect()
     for table_id, (periods, _, lengths) in cases.items():
-        chunks = [r.request_path.split("/")[5].split(",") for r in planned if r.table_id == table_id]
+        paths = [row.request_path for row in planned if row.table_id == table_id]
+        chunks = [path.split("/")[5].split(",") for path in paths]
         assert list(map(len, chunks)) == lengths
         assert [int(period) for chunk in chunks for period in chunk] == list(range(periods))
     assert sorted(r.table_id for r in planned if r.over_target) == [4, 5, 5, 6, 6, 6]
 
 
 def test_values_keep_their_json_spelling(spark):
-    body = '[{}, {"V": 12345678.50, "NC": 1, "nc": "x", "NN": true, "MC": {"a": [1]}, "MN": "\\u00e9"}]'
+    body = """[{},
+        {"V": 12345678.50, "NC": 1, "nc": "x", "NN": true, "MC": {"a": [1]}, "MN": "\\u00e9"}]"""
     decoded = replies.decode_cells(table(spark, "value_replies", [{"body": body}])).first()
     assert decoded[4:10] == ("1", "true", '{"a":[1]}', "é", "12345678.50", "")
 
@@ -153,7 +160,8 @@ def test_a_stopped_export_resumes_to_the_same_result(spark, service, tmp_path):
         resumed = export.export_in_batches(*job, batches=1)
         assert_same_rows(resumed.cells, unbroken.cells)
         assert_same_rows(resumed.ledger.drop("run_no"), unbroken.ledger)
-        assert dict(resumed.ledger.select("table_id", "run_no").collect()) == {1: 1, 2: 1, 3: 2, 4: 2}
+        runs = resumed.ledger.select("table_id", "run_no")
+        assert dict(runs.collect()) == {1: 1, 2: 1, 3: 2, 4: 2}
 
 
 def test_resuming_the_sample(spark, sample):
@@ -199,7 +207,8 @@ def test_merging_replies_twice_changes_nothing_more(spark, tmp_path):
     refresh.load_cells(cells, table(spark, "cube_cells", old))
     body = values([cell(year, FOCUS, 2) for year in (1, 2, 3, 4)])
     for _ in range(2):
-        refresh.merge_replies(cells, table(spark, "value_replies", [{"body": body, "fetched_at": at(5)}]))
+        downloaded = table(spark, "value_replies", [{"body": body, "fetched_at": at(5)}])
+        refresh.merge_replies(cells, downloaded)
         assert [(row.v, row.change_kind) for row in sorted(cells.read().collect())] == [
             ("2", "updated"),
             ("2", "updated"),
@@ -241,6 +250,18 @@ def test_a_live_export_falls_back_records_and_asks_once(spark, tmp_path):
     assert_same_rows(replayed.cells, result.cells)
 
 
+def test_an_unreachable_service_leaves_the_catalog_alone(spark, service, tmp_path):
+    def fetch(url: str) -> tuple[int, str]:
+        raise ConnectionRefusedError(url)
+
+    location = str(tmp_path / "catalog")
+    load_catalog(spark, service, location)
+    down = LiveService(service.catalog_pages(), str(tmp_path / "replies"), connect=lambda: fetch)
+    with pytest.raises(ConnectionError, match="no catalog page"):
+        load_catalog(spark, down, location, refresh=True)
+    assert load_catalog(spark, down, location).tables.count() == 4
+
+
 def test_http_requests_have_a_timeout_and_default_to_utf8(monkeypatch):
     def send(adapter, request, timeout, **_):
         assert timeout == 60

@@ -34,7 +34,8 @@ def published(spark):
 
 def test_summary_matches_the_published_one(published):
     (summary,) = rows_of(indicators.summary_document(published))
-    assert (summary["latest_year"], summary["focus"]) == (2025, "Domicílios com 6 moradores ou mais")
+    assert summary["latest_year"] == 2025
+    assert summary["focus"] == "Domicílios com 6 moradores ou mais"
     assert list(summary["cards"].values()) == [2225, 2.8, -1428, -39.1, 48.4, 32.6, -2372]
     assert [tuple(point.values()) for point in summary["trend_large_households"]] == TREND
     assert [row["valor"] for row in summary["comparison_latest"]] == [4597, 2225, 79305]
@@ -49,7 +50,8 @@ def test_opening_screen(spark, published):
     shown = [card["shown"] for card in screen["cards"]]
     assert shown == ["2.225", "2,8%", "-1.428", "-39,1%", "32,6%", "-2.372"]
     assert screen["story"][0].startswith("Em 2025, o Brasil registrou 2.225 mil domicílios")
-    assert screen["story"][2] == "Desde 2016, esse contingente caiu -1.428 mil, equivalente a -39,1%."
+    change = "Desde 2016, esse contingente caiu -1.428 mil, equivalente a -39,1%."
+    assert screen["story"][2] == change
     assert list(screen["detail"][5].values()) == [FOCUS, "2.225", "2,8%", "Grupo focal"]
 
 
@@ -81,12 +83,14 @@ def test_observations_can_stand_in_for_readings(published):
 def test_another_cube_needs_only_a_spec_roles_and_wording(spark):
     bands = ("small", "mid", "l'large")
     spec = CubeSpec("Firms", "Percent", bands, "small", "mid", "All", default_bands=bands[:1])
-    rows = [cell(2020, None, n, "Firms", d5n=band) for band, n in zip(bands, (30, 20, 5), strict=True)]
+    firms = zip(bands, (30, 20, 5), strict=True)
+    rows = [cell(2020, None, count, "Firms", d5n=band) for band, count in firms]
     cells = cube.to_readings(table(spark, "cube_cells", rows), Roles(category=5))
     wording = reports.Wording((("Ratio", "{ratio_vs_five:decimal}"),), ("{place}",), "Ratio", "*")
     screen = dashboard.default_views(cells, table(spark, "territories", []), spec, wording).first()
     assert (screen.cards[0].shown, screen.story) == ("150,0", ["n1/1"])
-    assert [(row.count_text, row.note) for row in screen.detail] == [("30", "*"), ("20", ""), ("5", "")]
+    detail = [(row.count_text, row.note) for row in screen.detail]
+    assert detail == [("30", "*"), ("20", ""), ("5", "")]
 
 
 def test_slices_compose(published):

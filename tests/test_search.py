@@ -55,7 +55,8 @@ def test_index_of_odd_pages(spark, tmp_path):
     pages = {
         "a": """<h1>fora</h1><MAIN><header><h1>Tí<em>tu</em>lo</h1></header>solto<br><!-- c -->
             <section class=level2>sem id <section id=x class="big level2"><h2>Um</h2>&nbsp;é
-            <section id=y class=level2><h2>Dois</h2></section><script>1</script></section></section>""",
+            <section id=y class=level2><h2>Dois</h2></section><script>1</script>
+            </section></section>""",
         "b": "<main><section id=s class=level2><h2>Só</h2> texto <p>aberto",
         "c": "<main></main>",
         "d": "<p>sem main",
@@ -93,7 +94,8 @@ def test_tiles_find_the_same_matches(spark, sample, hot_keys):
 def test_limit_and_hits_per_page_are_arguments(spark):
     entries = [{"href": href, "entry_text": "casa"} for href in ("a#1", "a#2", "a#3", "b", "c")]
     requests = table(spark, "site_requests", [{"kind": "search", "query_text": "CASA"}])
-    page = search.search_results(requests, table(spark, "search_entries", entries), limit=4, shown=1)
+    index = table(spark, "search_entries", entries)
+    page = search.search_results(requests, index, limit=4, shown=1)
     assert sorted((r.page_href, r.hidden_hits, r.matching_pages) for r in page.collect()) == [
         ("a", 2, 2),
         ("b", 0, 2),

@@ -4,6 +4,7 @@ from itertools import groupby
 
 import pytest
 
+from statcube.operators import joins
 from statcube.operators.skew import KeyLoad, in_order, salted_join
 from tests.compare import assert_same_rows, rows_of
 
@@ -41,9 +42,19 @@ def test_scanning_in_ranges_equals_a_plain_scan(lopsided, hot_keys):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_a_plain_join(spark, lopsided, hot_keys, how):
     other = spark.range(40).selectExpr("int(id % 20) AS key", "id AS partner")
-    assert_same_rows(salted_join(lopsided, other, ["key"], "id", how), lopsided.join(other, "key", how))
+    salted = salted_join(lopsided, other, ["key"], "id", how)
+    assert_same_rows(salted, lopsided.join(other, "key", how))
 
 
 def test_joins_that_salting_would_change_are_refused(lopsided):
     with pytest.raises(ValueError, match="full"):
         salted_join(lopsided, lopsided, ["key"], "id", "full")
+
+
+@pytest.mark.parametrize(("limit", "broadcast"), [(3, True), (2, False)])
+def test_only_counted_small_sides_are_broadcast(spark, monkeypatch, capsys, limit, broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
+    large, small = spark.range(100), spark.range(3).selectExpr("int(id) AS id")
+    large.join(joins.broadcast_if_small(small), "id").explain()
+    assert ("Broadcast" in capsys.readouterr().out) == broadcast
+    assert joins.narrowed_to(large, small, ["id"]).count() == (3 if broadcast else 100)

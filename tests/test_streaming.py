@@ -1,4 +1,4 @@
-"""Streams fed in shuffled batches, stopped and restarted, end with the result of the whole table."""
+"""Streams fed in shuffled batches, stopped and restarted, end with the whole table's result."""
 
 import random
 from pathlib import Path

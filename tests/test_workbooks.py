@@ -17,13 +17,14 @@ from tests.builders import FOCUS, cell, table
 from tests.compare import assert_same_rows
 
 # Made up for the test: pieces that could be mistaken for markup or escapes.
-AWKWARD = ["<c>", "</row>", "&amp;", "_x0041_", "_x0041", "\r\n", "\x00", "\x85", " ", "📊", '"', "_"]
+AWKWARD = ["<c>", "</row>", "<si>", "&amp;", "_x0041_", "_x0041", "\r\n", *'\x00\x85 📊"_']
 TEXTS = st.none() | st.text() | st.lists(st.sampled_from(AWKWARD)).map("".join)
 
 
 def decoded(content: bytes, columns: list[str], sheet: str | None = None) -> list[tuple]:
     batches = xlsx.decode_workbook(content, columns, sheet)
-    return [row for *_, batch in batches for row in zip(*(c.to_pylist() for c in batch), strict=True)]
+    lists = ([column.to_pylist() for column in batch] for *_, batch in batches)
+    return [row for batch in lists for row in zip(*batch, strict=True)]
 
 
 @settings(max_examples=200, deadline=None, database=None)
@@ -51,8 +52,9 @@ def test_shared_strings_addresses_and_prefixes_are_understood():
     parts["xl/texts.xml"] = """<sst xmlns="m"><si><t>V</t></si><si><t>D2N</t></si>
         <si><r><t>ri</t></r><r><t>co</t></r><rPh><t>som</t></rPh></si></sst>"""
     parts["xl/worksheets/sheet1.xml"] = """<x:worksheet xmlns:x="m"><x:cols><x:col/></x:cols>
-        <x:sheetData><x:row r="1"><x:c r="B1" t="s"><x:v>0</x:v></x:c><x:c r="AA1" t="s"><x:v>1</x:v>
-        </x:c></x:row><x:row r="2"><x:c r="B2" s="1"/><x:c r="Z2"/><x:c><x:f>1+1</x:f><x:v>2</x:v></x:c>
+        <x:sheetData><x:row r="1"><x:c r="B1" t="s"><x:v>0</x:v></x:c>
+        <x:c r="AA1" t="s"><x:v>1</x:v></x:c></x:row>
+        <x:row r="2"><x:c r="B2" s="1"/><x:c r="Z2"/><x:c><x:f>1+1</x:f><x:v>2</x:v></x:c>
         </x:row><x:row r="3"><x:c r="B3" t="s"><x:v>2</x:v></x:c></x:row></x:sheetData>
         <x:conditionalFormatting/></x:worksheet>"""
     foreign = io.BytesIO()
