@@ -6,8 +6,9 @@ from statcube.functions.text import SPACE
 # Marks that stand in for a value that is unavailable, not applicable, withheld or nil.
 SUPPRESSION_MARKS = ("...", "..", "X", "-")
 
-_DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-_PADDED_DECIMAL = literal(rf"\A{SPACE}*+({_DECIMAL}){SPACE}*+\z")
+_UNSIGNED = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+_DECIMAL = literal(rf"\A{SPACE}*+([+-]?+{_UNSIGNED}){SPACE}*+\z")
+_POSITIVE_DECIMAL = literal(rf"\A{SPACE}*+\+?+({_UNSIGNED}){SPACE}*+\z")
 
 
 def finite(number: str) -> str:
@@ -46,7 +47,7 @@ def parse_number(text: str) -> str:
 
     A plain cast would not do: it accepts ``7d``, ``0x1p3`` and ``NaN``.
     """
-    return finite(f"double(nullif(regexp_extract({text}, {_PADDED_DECIMAL}, 1), ''))")
+    return finite(f"double(nullif(regexp_extract({text}, {_DECIMAL}, 1), ''))")
 
 
 def parse_amount(text: str) -> str:
@@ -57,10 +58,11 @@ def parse_amount(text: str) -> str:
 
 def parse_year(text: str) -> str:
     """A number truncated to a year from 1 to 9999, else null. Four digits take a short cut."""
-    number = parse_number(text)
+    # The leading zero turns a text that does not match into 0, and too large a number wraps to 0.
+    number = f"double(concat('0', regexp_extract({text}, {_POSITIVE_DECIMAL}, 1)))"
     return f"""CASE
         WHEN octet_length({text}) = 4 AND try_cast({text} AS int) >= 1000 THEN int({text})
-        ELSE nullif(int(least(greatest({number}, 0), 10000)) % 10000, 0)
+        ELSE nullif(int(least({number}, 10000)) % 10000, 0)
     END"""
 
 

@@ -33,6 +33,15 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
 
 
+def once(**expressions: str) -> Column:
+    """Like :func:`named`, for costly expressions that must be computed only once per row.
+
+    Spark moves a filter below a projection by copying the projection's expressions into it, as
+    often as the filter names them. It cannot move one below a generator, even of a single row.
+    """
+    return F.expr(f"inline(array({record(**expressions)}))")
+
+
 def let(name: str, value: str, body: str) -> str:
     """``body`` with ``name`` standing for ``value``, which is computed once however often used."""
     return f"transform(array({value}), {name} -> {body})[0]"

@@ -78,10 +78,10 @@ def read_dashboard_workbooks(
 def _with_file_no(rows: DataFrame, rows_per_file: int) -> DataFrame:
     """Only tables that overflow a sheet are numbered, and only their two key columns are sorted."""
     sizes = rows.groupBy("tabela_id").count()
-    large = sizes.where(f"count > {rows_per_file:d}").select("tabela_id")
-    large = broadcast_if_small(checkpoint(large))
+    large = checkpoint(sizes.where(f"count > {rows_per_file:d}").select("tabela_id"))
     if large.isEmpty():
         return rows.selectExpr("*", "1L AS file_no")
+    large = broadcast_if_small(large)
     fitting, overflowing = (rows.join(large, "tabela_id", how) for how in ("anti", "semi"))
     numbered = in_order(overflowing.select("tabela_id", "row_ord"), ["tabela_id"], ["row_ord"])
     files = numbered.selectExpr(

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statcube.functions.numbers import percent_text
-from statcube.functions.sql import literal, literals, named, record
+from statcube.functions.sql import literal, literals, named, once, record
 from statcube.functions.strict_json import list_at, object_fields, string_at
 from statcube.operators.dashboard import resolve_selections
 from statcube.operators.indicators import INDICATORS
+from statcube.operators.joins import shuffled
 from statcube.operators.rows import latest_per_key
 from statcube.sources.storage import checkpoint
 from statcube.spec import HOUSEHOLD_SIZE, CubeSpec
@@ -23,7 +24,6 @@ Client = Callable[[str, str], str]
 
 MIN_BULLETS, MAX_BULLETS = 3, 5
 REPLY_FIELDS = ("title", "summary", "bullets", "caution")
-PAYLOAD = "to_json(facts, map('ignoreNullFields', 'false'))"
 
 INSTRUCTION = (
     "Comente os indicadores do JSON a seguir para quem formula políticas para famílias."
@@ -48,7 +48,10 @@ PLACEHOLDER = {
 def commentary_requests(
     selections: DataFrame, readings: DataFrame, spec: CubeSpec = HOUSEHOLD_SIZE
 ) -> DataFrame:
-    """One row per selection whose button was pressed; ``facts`` is null if its year has no data."""
+    """One row per selection whose button was pressed, with the ``facts`` that the model gets.
+
+    ``payload`` is the same as JSON. Both are null if the selection's year has no data.
+    """
     snapshot = record(
         year="ref_year",
         total="total",
@@ -67,12 +70,17 @@ def commentary_requests(
         series=f"transform(sort_array(compared), p -> {point})",
     )
     resolved = resolve_selections(selections.where("n_clicks > 0"), readings, spec)
-    return resolved.selectExpr("selection_id", "has_data", f"IF(has_data, {facts}, NULL) AS facts")
+    return resolved.selectExpr(
+        "selection_id",
+        "has_data",
+        f"IF(has_data, {facts}, NULL) AS facts",
+        "to_json(facts, map('ignoreNullFields', 'false')) AS payload",
+    )
 
 
 def payloads(requests: DataFrame) -> DataFrame:
     """The JSON document that the model receives for each request with data."""
-    return requests.where("has_data").selectExpr("selection_id", f"{PAYLOAD} AS payload")
+    return requests.where("has_data").select("selection_id", "payload")
 
 
 def placeholder_model(asked: DataFrame) -> DataFrame:
@@ -113,13 +121,11 @@ def validate_replies(replies: DataFrame) -> DataFrame:
     texts = {name: string_at(f"typed.{name}") for name in REPLY_FIELDS}
     texts["bullets"] = f"transform({list_at('typed.bullets')}, item -> {string_at('item')})"
     layout = ", ".join(f"{name} variant" for name in REPLY_FIELDS)
-    parsed = replies.selectExpr(
-        "reply_id",
-        "selection_id",
-        "http_status",
-        f"array_distinct(map_keys({object_fields('body', 'string')})) AS names",
-        f"from_json(body, '{layout}') AS typed",
-    ).select("*", *named(**texts))
+    document = once(
+        names=f"array_distinct(map_keys({object_fields('body', 'string')}))",
+        typed=f"from_json(body, '{layout}')",
+    )
+    parsed = replies.select("*", document).select("*", *named(**texts))
     verdict = f"""CASE
         WHEN http_status IS NULL OR http_status >= 400 THEN 'no_answer'
         WHEN names IS NULL THEN 'not_object'
@@ -129,7 +135,7 @@ def validate_replies(replies: DataFrame) -> DataFrame:
         WHEN size(bullets) NOT BETWEEN {MIN_BULLETS} AND {MAX_BULLETS} THEN 'bullet_count'
         ELSE 'ok'
     END"""
-    return parsed.select("*", *named(verdict=verdict)).selectExpr(
+    return parsed.select("*", once(verdict=verdict)).selectExpr(
         "reply_id",
         "selection_id",
         "verdict",
@@ -151,10 +157,12 @@ def comment_on(requests: DataFrame, model: Model | None = None) -> DataFrame:
 
     ``outcome`` is ``no_data``, ``no_reply`` or the verdict on the reply.
     """
+    requests = checkpoint(requests)
     replies = (model or placeholder_model)(payloads(requests)).where("selection_id IS NOT NULL")
     latest = latest_per_key(replies, ["selection_id"], ["received_at", "reply_id"])
     checked = with_markdown(validate_replies(latest)).withColumnRenamed("selection_id", "answers")
-    answered = requests.join(checked, F.expr("selection_id = answers AND has_data"), "left")
+    was_asked = F.expr("selection_id = answers AND has_data")
+    answered = requests.join(shuffled(checked), was_asked, "left")
     outcome = "IF(has_data, coalesce(verdict, 'no_reply'), 'no_data')"
     return answered.withColumn("outcome", F.expr(outcome)).drop("answers", "verdict")
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statcube.functions.numbers import finite, parse_amount, parse_year
-from statcube.functions.sql import index_of, literal, literals, named
+from statcube.functions.sql import index_of, literal, literals, named, once
 from statcube.sources.tables import CODE_COLUMNS, CUBE_COLUMNS
 from statcube.spec import DEFAULT_ROLES, HOUSEHOLD_SIZE, SERIES, SERIES_YEAR, CubeSpec, Roles
 
@@ -51,17 +51,18 @@ def to_readings(
     ``keep`` lists further columns or expressions to pass through.
     """
     place = f"d{roles.territory}c"
-    parsed = cube.where(f"nc <> '' AND {place} <> ''").selectExpr(
+    year = once(ref_year=parse_year(f"d{roles.period}n"))
+    dated = cube.select("*", year).where(f"ref_year IS NOT NULL AND nc <> '' AND {place} <> ''")
+    return dated.selectExpr(
         "tabela_id AS table_id",
         f"concat('n', nc, '/', {place}) AS territory",
-        f"{parse_year(f'd{roles.period}n')} AS ref_year",
+        "ref_year",
         f"d{roles.measure}n AS measure_name",
         f"d{roles.category}n AS category",
         f"{parse_amount('v')} AS amount",
         "row_ord",
         *keep,
     )
-    return parsed.where("ref_year IS NOT NULL")
 
 
 def observations(readings: DataFrame, **aggregates: str) -> DataFrame:

@@ -68,7 +68,7 @@ def selection_views(
     wording: Wording = HOUSEHOLD_WORDING,
 ) -> DataFrame:
     """All six views of every selection. An ``inactive`` or ``no_data`` one has them empty."""
-    resolved = resolve_selections(with_place(selections, territories), readings, spec)
+    resolved = with_place(resolve_selections(selections, readings, spec), territories)
     return _answer(resolved, ["selection_id"], _views(spec, wording) | {"comparison": "compared"})
 
 

@@ -5,7 +5,7 @@ The service has a ``primary`` endpoint and a ``fallback`` one with a different l
 
 from pyspark.sql import DataFrame
 
-from statcube.functions.sql import named, record
+from statcube.functions.sql import named, once, record
 from statcube.functions.strict_json import (
     integer_at,
     is_object_reply,
@@ -39,7 +39,7 @@ def resolve_descriptors(replies: DataFrame) -> DataFrame:
         f" THEN {record(origin=repr(name), reply=f'`{name}`')}"
         for name in endpoints
     )
-    return tables.selectExpr("*", f"CASE {choices} END AS chosen").selectExpr(
+    return tables.select("*", once(chosen=f"CASE {choices} END")).selectExpr(
         "table_id",
         "coalesce(chosen.origin, 'none') AS origin",
         "chosen.reply.reply_id",
@@ -92,14 +92,11 @@ def describe_tables(replies: DataFrame) -> DataFrame:
 def category_code_list(descriptors: DataFrame) -> DataFrame:
     """Every category in use, under the names that most tables give it and its classification."""
     code = ["classification_id", "category_id"]
-    listings = (
-        descriptors.selectExpr("table_id", "inline_outer(classificacoes)")
-        .selectExpr(
-            "table_id",
-            "id AS classification_id",
-            "nome AS classification_name",
-            "inline(categorias) AS (category_id, category_name)",
-        )
+    listings = descriptors.selectExpr("table_id", "inline_outer(classificacoes)").selectExpr(
+        "table_id",
+        "id AS classification_id",
+        "nome AS classification_name",
+        "inline(categorias) AS (category_id, category_name)",
     )
     names = ["classification_name", "category_name"]
     votes = listings.groupingSets([code, *([*code, name] for name in names)], *code, *names).agg(

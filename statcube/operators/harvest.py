@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from statcube.functions.sql import literal, named
 from statcube.operators.joins import shuffled
-from statcube.operators.replies import decode_cells
+from statcube.operators.replies import REPLY, distinct_replies, explode_cells
 from statcube.sources.tables import CELL_COLUMNS, LINEAGE_COLUMNS
 from statcube.spec import SERIES, SOURCE_LABEL
 
@@ -69,8 +69,7 @@ def harvested_cells(
     whole = f"bool_and(outcome = 'ok') OVER (PARTITION BY {', '.join(SERIES)})"
     accepted = results.selectExpr("*", f"{whole} AS whole").where("whole")
     lineage = accepted.selectExpr(
-        "table_id",
-        "reply_id",
+        *REPLY,
         "territory",
         "chunk_no",
         "table_id AS tabela_id",
@@ -80,7 +79,7 @@ def harvested_cells(
         "periodo_disponibilidade",
         f"{literal(source)} AS fonte",
     )
-    reply = ["table_id", "reply_id"]
-    picked = replies.select(*reply, "http_status", "body").join(shuffled(lineage), reply)
-    cells = decode_cells(picked, keep=("territory", "chunk_no", *LINEAGE_COLUMNS))
+    bodies = distinct_replies(replies.select(*REPLY, "http_status", "body"))
+    picked = bodies.join(shuffled(lineage), list(REPLY))
+    cells = explode_cells(picked, keep=("territory", "chunk_no", *LINEAGE_COLUMNS))
     return cells.select("territory", "chunk_no", "cell_no", *LINEAGE_COLUMNS, *CELL_COLUMNS)

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame
 
 from statcube.functions.numbers import finite, percent, percent_change, round_tenth
 from statcube.functions.sql import literal, named, record
-from statcube.operators.cube import FIRST_WINS, Slice, cell_pivot, keep_slices, pair_measures
+from statcube.operators.cube import (
+    FIRST_WINS,
+    Slice,
+    cell_pivot,
+    exclude_total,
+    keep_slices,
+    pair_measures,
+)
 from statcube.spec import HOUSEHOLD_SIZE, SERIES, SERIES_YEAR, SOURCE_LABEL, CubeSpec
 
 HEADLINE_CELLS = ("total", "six_plus", "five", "share_pct")
@@ -93,7 +100,7 @@ def with_latest_year(pairs: DataFrame, spec: CubeSpec = HOUSEHOLD_SIZE) -> DataF
 
 def distribution_ranked(readings: DataFrame, spec: CubeSpec = HOUSEHOLD_SIZE) -> DataFrame:
     """The latest year's categories other than the total, largest count first, with their shares."""
-    pairs = pair_measures(keep_slices(readings, spec, Slice(with_total=False)), spec)
+    pairs = pair_measures(exclude_total(readings, spec), spec)
     latest = with_latest_year(pairs, spec).where("ref_year = latest_year")
     return latest.selectExpr(
         *SERIES,

@@ -22,7 +22,7 @@ def shuffled(frame: DataFrame) -> DataFrame:
 def broadcast_if_small(frame: DataFrame, counted_as: DataFrame | None = None) -> DataFrame:
     """Mark a table of short rows for broadcast if they are few, and else for a shuffle.
 
-    ``counted_as`` may name a table with as many rows that is cheaper to count.
+    ``counted_as`` may name a table with about as many rows that is cheaper to count.
     """
     rows = (frame if counted_as is None else counted_as).count()
     return F.broadcast(frame) if rows <= MAX_BROADCAST_ROWS else shuffled(frame)

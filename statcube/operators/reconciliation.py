@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from statcube.functions.numbers import percent, zero_below
 from statcube.functions.sql import literal, named
-from statcube.operators.cube import Slice, keep_slices, observations, pair_measures
+from statcube.operators.cube import observations, pair_measures, select_measure
 from statcube.operators.territories import family_links, family_roles
 from statcube.spec import HOUSEHOLD_SIZE, SERIES_YEAR, CubeSpec
 
@@ -41,7 +41,7 @@ def territory_reconciliation(
     readings: DataFrame, territories: DataFrame, spec: CubeSpec = HOUSEHOLD_SIZE
 ) -> DataFrame:
     """Per count that any child also publishes: does it equal the sum over the children?"""
-    counts = observations(keep_slices(readings, spec, Slice("count")))
+    counts = observations(select_measure(readings, "count", spec))
     roles = family_roles(counts.join(family_links(territories), "territory"))
     families = roles.groupBy("table_id", *named(territory="head"), "ref_year", "category").agg(
         *named(

@@ -9,11 +9,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from statcube.functions.sql import literals, named
+from statcube.functions.sql import literals, named, once
 from statcube.functions.strict_json import object_array, quote_numbers
 from statcube.operators.joins import shuffled
 from statcube.sources.tables import CELL_COLUMNS, CODE_COLUMNS
 
+REPLY = ("table_id", "reply_id")
 REQUEST = ("table_id", "territory", "sliced", "chunk_no")
 SERVICE_FIELDS = tuple(name.upper() for name in CELL_COLUMNS)
 
@@ -28,32 +29,26 @@ def parse_cells(columns: Sequence[str] = CELL_COLUMNS) -> str:
 
 def judge_replies(replies: DataFrame) -> DataFrame:
     """Replace each reply's body with an ``outcome`` and, if that is ``ok``, a ``cell_count``."""
-    counted = replies.selectExpr(
-        "* EXCEPT (body)", f"array_size({parse_cells(['nc'])}) AS cell_count"
-    )
-    return counted.selectExpr("*", f"{outcome('cell_count')} AS outcome")
-
-
-def outcome(parsed: str) -> str:
-    """SQL for the verdict on a reply, given a value that is null unless its body parsed."""
-    return f"""CASE
+    counted = replies.select("*", once(cell_count=f"array_size({parse_cells(['nc'])})"))
+    outcome = """CASE
         WHEN http_status IS NULL THEN 'timeout'
         WHEN http_status >= 400 THEN 'bad_status'
-        WHEN {parsed} IS NULL THEN 'bad_body'
+        WHEN cell_count IS NULL THEN 'bad_body'
         ELSE 'ok'
     END"""
+    return counted.selectExpr("* EXCEPT (body)", f"{outcome} AS outcome")
 
 
-def decode_cells(
-    replies: DataFrame,
-    keep: Sequence[str] = ("table_id", "territory"),
-    columns: Sequence[str] = CELL_COLUMNS,
+def distinct_replies(replies: DataFrame) -> DataFrame:
+    """Each reply once. Spark sorts by the key to find copies, which also clusters rows by table."""
+    return replies.dropDuplicates(list(REPLY))
+
+
+def explode_cells(
+    replies: DataFrame, keep: Sequence[str], columns: Sequence[str] = CELL_COLUMNS
 ) -> DataFrame:
-    """One row per cell of every distinct usable reply; absent and null fields become ``''``."""
-    # Removing copies sorts the replies anyway; by table first, stored cells are clustered for free.
-    distinct = replies.dropDuplicates(["table_id", "reply_id"]).sortWithinPartitions("table_id")
-    cells = distinct.selectExpr("*", f"posexplode({parse_cells(columns)}) AS (i, cell)")
-    return cells.selectExpr(
+    """One row per cell of every usable reply; absent and null fields become ``''``."""
+    return replies.selectExpr("*", f"posexplode({parse_cells(columns)}) AS (i, cell)").selectExpr(
         "reply_id",
         "i + 1 AS cell_no",
         *keep,
@@ -61,6 +56,15 @@ def decode_cells(
     )
 
 
+def decode_cells(
+    replies: DataFrame,
+    keep: Sequence[str] = ("table_id", "territory"),
+    columns: Sequence[str] = CELL_COLUMNS,
+) -> DataFrame:
+    """The cells of all distinct replies, superseded or not."""
+    return explode_cells(distinct_replies(replies), keep, columns)
+
+
 def request_results(requests: DataFrame, replies: DataFrame) -> DataFrame:
     """Each request with the ``outcome`` of its latest reply, good or not, and its ``attempts``."""
     answer = "struct(outcome, reply_id, http_status, cell_count)"

@@ -1,8 +1,8 @@
 """Suggesting a tag for new and untagged posts.
 
-Every word votes for the one tag that it goes with most strongly in the training posts, with the
-smoothed logarithm of that lift as its weight. One tag per word keeps the model as small as the
-vocabulary and scoring as cheap as reading the posts, however many tags there are.
+Every word votes for the one tag that it goes with most strongly in the training posts. Its weight
+is the smoothed logarithm of that lift, cubed so that a few telling words outweigh many incidental
+ones. One tag per word keeps the model as small as the vocabulary, however many tags there are.
 """
 
 from datetime import date
@@ -50,7 +50,7 @@ def _word_votes(training: DataFrame) -> DataFrame:
     pairs = salted_join(together.where("tag <> ''"), tags, ["tag"], "word")
     pairs = pairs.join(shuffled(words), "word")
     by_chance = f"word_posts / {everything.posts if everything else 1} * tag_posts"
-    weight = f"bigint(1e6 * greatest(ln((posts + 1) / ({by_chance} + 1)), 0))"
+    weight = f"bigint(1e9 * pow(greatest(ln((posts + 1) / ({by_chance} + 1)), 0), 3))"
     vote = f"max(struct({weight} AS weight, posts, tag))"
     strongest = pairs.groupBy("word").agg(*named(vote=vote))
     return strongest.select("word", "vote.tag", "vote.weight")

@@ -17,12 +17,15 @@ from statcube.spec import COUNTRY, HOUSEHOLD_SIZE, SERIES, SERIES_YEAR, CubeSpec
 
 
 def family_links(territories: DataFrame) -> DataFrame:
-    """Each territory's ``parent_territory`` and ``child_count``; nothing is its own parent."""
+    """Each territory's ``parent_territory`` and ``child_count``.
+
+    Nothing is its own parent, and a parent without a row of its own still has its children.
+    """
     links = territories.selectExpr(
         "territory", "nullif(parent_territory, territory) AS parent_territory"
     )
     children = links.groupBy(*named(territory="parent_territory")).count()
-    families = links.join(children, "territory", "left").selectExpr(
+    families = links.join(children, "territory", "full").selectExpr(
         "territory", "parent_territory", "int(coalesce(count, 0)) AS child_count"
     )
     return broadcast_if_small(families, counted_as=territories)

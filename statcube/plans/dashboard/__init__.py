@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statcube.operators import commentary, dashboard, indicators, reports, revisions
 from statcube.plans.inputs import stored_readings
-from statcube.sources.storage import checkpoint
 from statcube.sources.tables import read_table
 
 
@@ -86,10 +85,8 @@ def commentary_generate(
     spark: SparkSession, folder: str, model: commentary.Model | None = None
 ) -> DataFrame:
     """Each request's payload with what ``model`` wrote on it; without one, a fixed notice."""
-    comments = commentary.comment_on(checkpoint(_commentary_requests(spark, folder)), model)
-    return comments.selectExpr(
-        "selection_id", f"{commentary.PAYLOAD} AS payload", "outcome", *commentary.REPLY_FIELDS
-    )
+    comments = commentary.comment_on(_commentary_requests(spark, folder), model)
+    return comments.select("selection_id", "payload", "outcome", *commentary.REPLY_FIELDS)
 
 
 def commentary_validate(spark: SparkSession, folder: str) -> DataFrame:

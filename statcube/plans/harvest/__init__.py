@@ -29,8 +29,9 @@ def catalog_cached_head(spark: SparkSession, folder: str) -> DataFrame:
     load_catalog(spark, service, location)
     stored = load_catalog(spark, service, location)
     head = catalog.catalog_head(stored.tables, TRIAL_TABLES)
+    # The few rows of a top-k come as one sorted partition, so their serial numbers are their ranks.
     return head.selectExpr(
-        "row_number() OVER (ORDER BY table_id) AS pos",
+        "int(monotonically_increasing_id()) + 1 AS pos",
         "*",
         f"{stored.report()['count']}L AS catalog_size",
     )
@@ -56,6 +57,14 @@ def category_code_list(spark: SparkSession, folder: str) -> DataFrame:
     return descriptors.category_code_list(descriptor_normalize(spark, folder))
 
 
+def cell_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """How many cells each described table has per territory, to size a harvest beforehand."""
+    sized = manifest.cell_estimate(descriptor_normalize(spark, folder))
+    return sized.selectExpr(
+        "table_id", "periodo_disponibilidade", "size(periods) AS period_count", "table_cells"
+    )
+
+
 def request_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The download requests for every described table, split by period to a workable size."""
     requests = _manifest(spark, folder, descriptor_normalize(spark, folder))
@@ -143,6 +152,12 @@ def export_curated(spark: SparkSession, folder: str) -> DataFrame:
     return curated.export_curated(service, tables, work_folder(spark, "curated"), strict=False)
 
 
+def dashboard_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The published summary of the curated tables, which are exported first as it is missing."""
+    service, tables = RecordedService(spark, folder), read_table(spark, folder, "curated_tables")
+    return curated.load_summary(service, tables, work_folder(spark, "curated"), strict=False)
+
+
 def cube_replace_series(spark: SparkSession, folder: str) -> DataFrame:
     """Overwrite each freshly exported series in the stored cube; report rows before and after."""
     table = refresh.series_table(spark, work_folder(spark, "cube"))

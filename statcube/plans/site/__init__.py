@@ -41,6 +41,18 @@ def post_listing(spark: SparkSession, folder: str) -> DataFrame:
     return page.select("site_id", "pos", "file_path", "title", "date_label", "categories")
 
 
+def post_tag_filter(spark: SparkSession, folder: str, tag: str = "estudos") -> DataFrame:
+    """The posts of all sites that carry a tag; by default, the studies."""
+    tagged = posts.filter_by_tag(posts.scan_documents(_post_files(spark, folder)), tag)
+    return tagged.select(*posts.DOCUMENT, "title", "post_date", "categories")
+
+
+def post_text_filter(spark: SparkSession, folder: str, text: str = "equipe") -> DataFrame:
+    """The posts of all sites with a text in their date, title or author, ignoring case."""
+    matching = posts.filter_by_text(_credited_posts(spark, folder), text)
+    return matching.select(*posts.DOCUMENT, "title", "post_date", "author")
+
+
 def post_facets(spark: SparkSession, folder: str) -> DataFrame:
     """The number of posts in every listing, in all and under each tag."""
     return listings.tag_facets(posts.document_index(read_table(spark, folder, "post_files")))
@@ -72,9 +84,7 @@ def listing_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def listing_browse(spark: SparkSession, folder: str) -> DataFrame:
     """The page of the archive that each reader asked for, filtered by tag and text."""
-    files = read_table(spark, folder, "post_files")
-    archive = posts.document_index(posts.only_posts(files))
-    archive = checkpoint(posts.apply_defaults(archive, posts.folder_defaults(files)))
+    archive = checkpoint(_credited_posts(spark, folder))
     return listings.browse(read_table(spark, folder, "site_requests"), archive)
 
 
@@ -103,5 +113,10 @@ def _post_files(spark: SparkSession, folder: str) -> DataFrame:
     return posts.only_posts(read_table(spark, folder, "post_files"))
 
 
+def _credited_posts(spark: SparkSession, folder: str) -> DataFrame:
+    defaults = posts.folder_defaults(read_table(spark, folder, "post_files"))
+    return posts.apply_defaults(posts.document_index(_post_files(spark, folder)), defaults)
+
+
 def _requests_and_entries(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "site_requests"), read_table(spark, folder, "search_entries")

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from statcube.sources import storage, xlsx
 
 _ORIGIN = ("file_name", "sheet_name", "row_no")
-_MANIFEST = "_manifest"
+_MANIFEST = "manifest"
 _MANIFEST_SCHEMA = "file_name string, sheet_name string, row_count bigint"
 
 
@@ -36,7 +36,7 @@ def write_workbooks(rows: DataFrame, folder: str, one_sheet: bool = False) -> Da
     target = storage.qualified(spark, version)
     written = rows.mapInArrow(lambda part: _write_files(part, target, one_sheet), _MANIFEST_SCHEMA)
     written.write.parquet(f"{version}/{_MANIFEST}")
-    return spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{version}/{_MANIFEST}/*.parquet")
+    return spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{version}/{_MANIFEST}")
 
 
 def read_workbooks(

@@ -64,7 +64,8 @@ class CommentaryPairing(StreamJob):
         asked = selections.where("n_clicks > 0").selectExpr(
             "selection_id", f"{micros.format('selected_at')} AS asked"
         )
-        came = replies.where("http_status < 400 AND selection_id IS NOT NULL").selectExpr(
+        accepted = replies.where("http_status < 400 AND selection_id IS NOT NULL")
+        came = accepted.dropDuplicates(["reply_id"]).selectExpr(
             "selection_id", "reply_id", f"{micros.format('received_at')} AS came"
         )
         # Joining on a slot of time as well spreads the state of a selection with many replies.
@@ -83,7 +84,7 @@ class CommentaryPairing(StreamJob):
         """One row per request, with its earliest timely reply if it has one."""
         earliest = "min(struct(wait_micros, reply_id)) FILTER (WHERE reply_id IS NOT NULL)"
         pairing = named(
-            timely_replies="count(DISTINCT reply_id)",
+            timely_replies="count(reply_id)",
             reply_id=f"({earliest}).reply_id",
             wait_ms="min(wait_micros) div 1000",
         )

@@ -7,7 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from statcube.functions.numbers import parse_amount
 from statcube.functions.sql import named
 from statcube.operators.joins import shuffled
-from statcube.operators.replies import REQUEST, SERVICE_FIELDS, judge_replies, parse_cells
+from statcube.operators.replies import (
+    REPLY,
+    REQUEST,
+    SERVICE_FIELDS,
+    distinct_replies,
+    judge_replies,
+    parse_cells,
+)
 from statcube.operators.rows import latest_per_key
 from statcube.sources.keyed_table import KeyedTable
 from statcube.sources.storage import checkpoint
@@ -52,7 +59,7 @@ class ReplyIngest(StreamJob):
 
         latest = latest_per_key(judged.where("reason = 'ok'").drop("reason"), REQUEST, stamp)
         current = newer_than_stored(latest, self._current, batch_no, *stamp)
-        bodies = shuffled(batch).join(current, "reply_id", "semi").dropDuplicates(["reply_id"])
+        bodies = distinct_replies(batch).join(shuffled(current), list(REPLY), "semi")
         decoded = bodies.selectExpr(*REQUEST, *stamp, f"{parse_cells()} AS cells")
         self._current.upsert(decoded, batch_no)
 

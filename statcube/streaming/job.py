@@ -1,6 +1,8 @@
 """What the streaming jobs have in common."""
 
+from contextlib import ExitStack
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -38,14 +41,11 @@ class StreamJob:
         """The query copies the session's settings, so ours are set only while it starts."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/progress")
-        unset = _STATE_SETTINGS.keys() - self.spark.conf.getAll.keys()
-        for name in unset:
-            self.spark.conf.set(name, _STATE_SETTINGS[name])
-        try:
+        with _STARTING, ExitStack() as undo:
+            for name in _STATE_SETTINGS.keys() - self.spark.conf.getAll.keys():
+                self.spark.conf.set(name, _STATE_SETTINGS[name])
+                undo.callback(self.spark.conf.unset, name)
             return writer.start()
-        finally:
-            for name in unset:
-                self.spark.conf.unset(name)
 
     def _keep_updated(self, aggregate: DataFrame, table: KeyedTable) -> StreamingQuery:
         """Upsert the changed rows of a streaming aggregate; a batch never reads the table."""

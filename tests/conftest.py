@@ -1,8 +1,10 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from statcube.operators.skew import MIN_HOT_ROWS_SETTING
+from statcube.plans.registry import QUERIES
 from statcube.session import local_session
 
 
@@ -27,3 +29,30 @@ def hot_keys(spark):
     yield
     spark.conf.unset(MIN_HOT_ROWS_SETTING)
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture(scope="session")
+def finished_queries() -> dict:
+    return {}
+
+
+@pytest.fixture
+def result_of(spark, request, finished_queries):
+    """The result of a query in a test that is parametrised by query ``name``.
+
+    Small queries mostly wait for planning, so the first case runs all selected ones side by side.
+    """
+    test = request.function
+
+    def run(name: str, folder: str):
+        return QUERIES[name](spark, folder).toArrow()
+
+    def result(name: str, folder: str):
+        if (test, name) not in finished_queries:
+            cases = [item for item in request.session.items if item.function is test]
+            with ThreadPoolExecutor(4) as pool:
+                for other in (case.callspec.params["name"] for case in cases):
+                    finished_queries[test, other] = pool.submit(run, other, folder)
+        return finished_queries.pop((test, name)).result()
+
+    return result

@@ -22,7 +22,7 @@ CATEGORIES = [*BANDS, *BANDS[4:], "Total", "Total", "total", "Outra", "", None]
 # A cycle, a territory that is its own parent and one whose parent is unknown.
 PARENTS = {"n1/1": None, "n2/1": "n1/1", "n2/2": "n1/1", "n3/1": "n2/1", "n6/1": "n6/2"}
 PARENTS |= {"n6/2": "n6/1", "n8/1": "n8/1", "n9/1": "n7/7"}
-PLACES = [*PARENTS, "n5/5", "n/1", "n1/"]
+PLACES = [*PARENTS, "n7/7", "n5/5", "n/1", "n1/"]
 
 
 def odd_tables() -> dict[str, list[dict]]:

@@ -78,13 +78,13 @@ def test_recovery_equals_solving_one_equation_at_a_time(spark, sample, counts, c
 def test_recovery_follows_a_long_chain_and_never_goes_negative(spark):
     chain = {f"n2/{i}": f"n2/{i + 1}" for i in range(10)}
     cells = year_of(2020, [1, 1, 1, 1, 1, "X", 9], place="n2/0")
-    for place in list(chain)[1:]:
+    for place in chain.values():
         cells += year_of(2020, [1, 1, 1, 1, 1], place=place)
     cells += year_of(2020, [5, 5, 5, 5, 5, None, 20], place="n5/5")
     cells += year_of(2020, [5, 5, 5, 5, None, None, 20], place="n5/6")
     result = recover_missing_cells(readings(spark, cells), table(spark, "territories", tree(chain)))
     focus = {r.territory: (r.estimate, r.round_no) for r in result.collect() if r.category == FOCUS}
-    along_the_chain = {f"n2/{i}": (4, i + 1) for i in range(10)}
+    along_the_chain = {f"n2/{i}": (4, i + 1) for i in range(11)}
     assert focus == along_the_chain | {"n5/5": (0, 1), "n5/6": (None, None)}
 
 

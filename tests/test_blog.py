@@ -159,6 +159,16 @@ def test_browsing(spark, folder, docs):
     assert_matches(site.listing_browse(spark, folder), expected)
 
 
+def test_tag_and_text_filters(spark, folder, docs):
+    every = [post | {"author": post["credit"]} for post in plain.posts(docs)]
+    tag = min(tag for post in every for tag in post["categories"])
+    tagged = [post for post in every if tag in post["categories"]]
+    assert_matches(site.post_tag_filter(spark, folder, tag), tagged)
+    fields = ("date_label", "title", "author")
+    found = [post for post in every if any("mar" in (post[f] or "").lower() for f in fields)]
+    assert_matches(site.post_text_filter(spark, folder, "MAR"), found)
+
+
 def test_filters_for_a_single_listing(spark, odd):
     documents = posts.document_index(read_table(spark, odd, "post_files"))
     tagged = posts.filter_by_tag(documents, "a")

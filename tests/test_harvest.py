@@ -184,6 +184,12 @@ def test_the_curated_export_feeds_the_dashboard(spark, service, tmp_path):
     assert sorted(loaded.select("ref_year", "amount").collect()) == [(2024, 10), (2025, 7.5)]
 
 
+def test_the_summary_covers_the_exported_tables_that_count_the_focus(spark, sample):
+    exported = [(row["table_id"], row["latest_year"]) for row in stated("export_curated", sample)]
+    published = harvest.dashboard_summary(spark, sample).select("table_id", "latest_year")
+    assert sorted(published.collect()) == sorted(row for row in exported if row[1])
+
+
 def test_replacing_series_twice_changes_nothing_more(spark, service, tmp_path):
     stored = refresh.series_table(spark, str(tmp_path / "cube"))
     old = [cell(2000, FOCUS, 1, table_id=i) for i in (1, 2, 4, 5)]

@@ -50,10 +50,15 @@ def test_labels_and_columns_reach_the_scan(plan):
 
 
 @pytest.mark.parametrize("name", ["values_fetch", "export_run_report"])
-def test_value_bodies_are_parsed_once_and_before_any_shuffle(plan, name):
+def test_value_bodies_are_parsed_once(plan, name):
     assert plan(name).count("from_json(ArrayType(ArrayType(StructType(StructField(NC") == 1
 
 
+@pytest.mark.parametrize("name", ["commentary_markdown", "descriptor_normalize", "cube_slice"])
+def test_filters_do_not_repeat_the_parsing(plan, name):
+    assert not re.search(r"^Condition : .*(from_json|regexp_extract)", plan(name), re.MULTILINE)
+
+
 @pytest.mark.parametrize(
     "name", ["dashboard_views", "selection_as_of", "site_search", "listing_browse", "band_raking"]
 )
@@ -67,5 +72,5 @@ def no_rows(spark, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_empty_results(spark, no_rows, name):
-    assert QUERIES[name](spark, no_rows).collect() == []
+def test_empty_tables_give_empty_results(result_of, no_rows, name):
+    assert result_of(name, no_rows).num_rows == 0
