@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statcube.jobs import curated, export, site, workbooks
+from statcube.jobs import curated, export, refresh, site, workbooks
 from statcube.jobs.catalog import refresh_catalog
 from statcube.operators import commentary
 from statcube.plans.inputs import stored_readings
@@ -48,8 +48,12 @@ def _export_all(spark: SparkSession, options: Options) -> dict:
     )
     job = (spark, _service(spark, options), options.output, scope)
     if options.batches:
-        return export.export_in_batches(*job, batches=options.batches).totals()
-    return export.export_tables(*job).totals()
+        exported = export.export_in_batches(*job, batches=options.batches)
+    else:
+        exported = export.export_tables(*job)
+    if options.append_to:
+        refresh.append_export(exported, options.append_to)
+    return exported.totals()
 
 
 def _export_curated(spark: SparkSession, options: Options) -> dict:
@@ -137,6 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--limit", type=int, help="only the first tables, for a trial")
     option("--refresh-catalog", action="store_true", help="do not reuse the stored catalog")
     option("--batches", type=int, help="commit in this many batches, so that a restart resumes")
+    option("--append-to", metavar="TABLES", help="also add the cells to this folder's stored cube")
     option("--source", default=SOURCE_LABEL, help="label for the rows' source")
 
     option = command("export-curated", _export_curated, downloads=True)

@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+UTC_NOW = "convert_timezone('UTC', localtimestamp())"
+
 
 def literal(text: str) -> str:
     """``text`` as a SQL string literal."""

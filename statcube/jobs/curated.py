@@ -38,7 +38,7 @@ def export_curated(
     if strict and (failed := export.failures().first()):
         raise IncompleteExport(f"table {failed.table_id}: {failed.error_text}")
 
-    export.cells.write.parquet(f"{folder}/data", mode="overwrite")
+    storage.publish_parquet(export.cells, f"{folder}/data")
     cells = spark.read.schema(DATA_SCHEMA).parquet(f"{folder}/data")
     # A curated table is one request, so the order of its cells is the source order.
     cube = cells.selectExpr("* EXCEPT (territory)", "bigint(cell_no) AS row_ord")

@@ -19,6 +19,7 @@ from statcube.sources.storage import (
     complete_versions,
     empty,
     publish_json,
+    publish_parquet,
     unused_version,
 )
 from statcube.sources.tables import CUBE_SCHEMA
@@ -89,7 +90,7 @@ def export_tables(spark: SparkSession, service: Service, folder: str, scope: Sco
     export = download_series(service, series, source=scope.source)
     datasets = {"catalog": tables, "data": export.cells, "failures": export.failures()}
     for name, rows in datasets.items():
-        rows.write.parquet(f"{folder}/{name}", mode="overwrite")
+        publish_parquet(rows, f"{folder}/{name}")
     publish_json(export.report(), f"{folder}/report")
     return Export(spark.read.schema(DATA_SCHEMA).parquet(f"{folder}/data"), export.ledger)
 
@@ -119,8 +120,8 @@ def export_in_batches(
             service, pending.where(F.col("table_id").between(low, high)), source=scope.source
         )
         batch = f"{folder}/batches/version={unused_version(spark, f'{folder}/batches')}"
-        export.cells.write.parquet(f"{batch}/data")
-        export.ledger.withColumn("run_no", F.lit(run_no)).write.parquet(f"{batch}/ledger")
+        publish_parquet(export.cells, f"{batch}/data")
+        publish_parquet(export.ledger.withColumn("run_no", F.lit(run_no)), f"{batch}/ledger")
     return read_batches(spark, folder)
 
 

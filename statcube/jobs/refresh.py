@@ -1,20 +1,45 @@
-"""Keeping the stored cube up to date, cell by cell or series by series.
+"""Keeping the stored cube up to date: by appending, cell by cell, or series by series.
 
-Both kinds of refresh write only what changed, and readers see it all at once.
+Each kind of refresh writes only what changed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from statcube.functions.sql import named
+from statcube.functions.sql import UTC_NOW, named
 from statcube.jobs.export import Export
-from statcube.operators.joins import narrowed_to
+from statcube.operators.joins import broadcast_if_small, narrowed_to
 from statcube.operators.replies import decode_cells
 from statcube.operators.revisions import CELL, cell_changes, latest_cells
+from statcube.operators.skew import in_order
 from statcube.sources.keyed_table import KeyedTable
-from statcube.sources.tables import CODE_COLUMNS, CUBE_COLUMNS, CUBE_SCHEMA
+from statcube.sources.storage import checkpoint, exists
+from statcube.sources.tables import CODE_COLUMNS, CUBE_COLUMNS, CUBE_SCHEMA, read_table
 from statcube.spec import SERIES
 
 
+def append_export(export: Export, tables: str) -> None:
+    """Add an export's cells to ``cube_cells`` in a tables folder, after all that it holds.
+
+    Earlier harvests of the same cells stay, which is what revision histories and streams read.
+    Source order needs no sort of the cells: each request is given its own stretch of ``row_ord``.
+    """
+    cells, request = export.cells, ["tabela_id", "territory", "chunk_no"]
+    spark, path = cells.sparkSession, f"{tables}/cube_cells.parquet"
+    last = 0
+    if exists(spark, path):
+        last = read_table(spark, tables, "cube_cells").agg(F.max("row_ord")).first()[0] or 0
+    sizes = checkpoint(cells.groupBy(*request).agg(*named(size="max(cell_no)", harvest="0")))
+    stretch = sizes.agg(F.max("size")).first()[0] or 0
+    starts = in_order(sizes, ["harvest"], request).selectExpr(
+        *request, f"{last} + (pos - 1) * {stretch} AS start"
+    )
+    rows = cells.join(broadcast_if_small(starts, counted_as=sizes), request).selectExpr(
+        "start + cell_no AS row_ord", f"{UTC_NOW} AS harvested_at", *CUBE_COLUMNS
+    )
+    rows.write.parquet(path, mode="append")
+
+
 def cell_table(spark: SparkSession, path: str) -> KeyedTable:
     """The cube with one row per cell, which also says what the last download did to it."""
     schema = (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statcube.functions.numbers import percent_text
-from statcube.functions.sql import literal, literals, named, once, record
+from statcube.functions.sql import UTC_NOW, literal, literals, named, once, record
 from statcube.functions.strict_json import list_at, object_fields, string_at
 from statcube.operators.dashboard import resolve_selections
 from statcube.operators.indicators import INDICATORS
@@ -199,7 +199,7 @@ def _as_replies(answers: DataFrame) -> DataFrame:
     """One run asks once per selection, so the selection also identifies the reply."""
     return answers.selectExpr(
         "selection_id AS reply_id",
-        "convert_timezone('UTC', localtimestamp()) AS received_at",
+        f"{UTC_NOW} AS received_at",
         "IF(body IS NULL, NULL, 200) AS http_status",
         "*",
     )

@@ -5,9 +5,11 @@ pass over each text. A site too large for one task is cut into a grid of tiles:
 shards of bounded size, needles likewise, each copied across the other's shards.
 """
 
+from array import array
 from collections import Counter
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -50,8 +52,8 @@ def find_matches(
         folded = _to_tiles(folded, grid, ", ".join(key), own="text", across="needle")
         needles = _to_tiles(needles, grid, "needle", own="needle", across="text")
 
-    def scan(tile_texts: pa.Table, tile_needles: pa.Table) -> pa.Table:
-        return _scan_tile(tile_texts, tile_needles, list(key), dict(weights), best)
+    def scan(some_texts: pa.Table, some_needles: pa.Table) -> pa.Table:
+        return _scan_tile(some_texts, some_needles, list(key), dict(weights), best)
 
     schema = texts.selectExpr("site_id", *key, "'' AS needle", "0 AS score").schema
     return folded.groupBy(*tile).cogroup(needles.groupBy(*tile)).applyInArrow(scan, schema)
@@ -85,17 +87,20 @@ def _to_tiles(rows: DataFrame, grid: DataFrame, identity: str, own: str, across:
 def _scan_tile(
     texts: pa.Table, needles: pa.Table, key: list[str], weights: dict[str, int], best: int | None
 ) -> pa.Table:
+    """Texts go by key, so the first ``best`` matches per needle and score are all that can win."""
     texts = texts.sort_by([(name, "ascending") for name in key])
-    matches, kept = [], Counter()
+    matches, kept = array("i"), Counter()
     if texts.num_rows and needles.num_rows:
         finder = Needles(needles["needle"].to_pylist(), needles["edits"].to_pylist())
         for row, fields in enumerate(texts.select(list(weights)).to_pylist()):
             scores = Counter()
             for name, text in fields.items():
                 scores.update(dict.fromkeys(finder.found_in(text or ""), weights[name]))
-            kept.update(scores.items())
-            matches += [(row, *hit) for hit in scores.items() if best is None or kept[hit] <= best]
-    rows, found, scores = (pa.array([match[i] for match in matches], pa.int32()) for i in range(3))
+            for hit in scores.items():
+                kept[hit] += 1
+                if best is None or kept[hit] <= best:
+                    matches.extend((row, *hit))
+    rows, found, scores = map(pa.array, np.array(matches, np.int32).reshape(-1, 3).T)
     hits = texts.select(["site_id", *key]).take(rows)
     hits = hits.append_column("needle", needles["needle"].take(found))
     return hits.append_column("score", scores)

@@ -14,12 +14,16 @@ CELL = ("table_id", "cell_key")
 
 
 def latest_cells(cube: DataFrame) -> DataFrame:
-    """The most recently harvested row of every cell and how often it was seen; batch or stream."""
+    """The most recently harvested row of every cell, and how often the cell was seen."""
+    sighting = named(table_id="tabela_id", cell_key=CELL_KEY, times_seen="1L")
+    return combine_sightings(cube.select("row_ord", "harvested_at", "v", *sighting))
+
+
+def combine_sightings(cells: DataFrame) -> DataFrame:
+    """Reduce results of :func:`latest_cells` for parts of a cube to the result for the whole."""
     latest = "max_by(struct(row_ord, harvested_at, v), struct(harvested_at, row_ord))"
-    cells = cube.groupBy(*named(table_id="tabela_id", cell_key=CELL_KEY))
-    return cells.agg(*named(latest=latest, times_seen="count(*)")).select(
-        *CELL, "latest.*", "times_seen"
-    )
+    combined = cells.groupBy(*CELL).agg(*named(latest=latest, times_seen="sum(times_seen)"))
+    return combined.select(*CELL, "latest.*", "times_seen")
 
 
 def cell_changes(stored: DataFrame, downloaded: DataFrame) -> DataFrame:

@@ -131,8 +131,9 @@ def _scan_in_ranges(
     rows = checkpoint(ranges.select("*", *places)).withColumn("_key", F.struct(*keys))
     stretch = ["_range", "_key"]
 
-    before = "OVER (PARTITION BY _key ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND {})"
-    before, whole = before.format("1 PRECEDING"), before.format("UNBOUNDED FOLLOWING")
+    across = "PARTITION BY _key ORDER BY _range"
+    before = f"OVER ({across} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    whole = f"OVER ({across} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     summary = {"size": "count(*)", "start": "min(_serial)"}
     handed = {"_shift": f"coalesce(sum(size) {before}, 0) - start", "_size": f"sum(size) {whole}"}
     added = {"pos": "_serial + _shift + 1", "group_size": "_size"}
@@ -141,7 +142,7 @@ def _scan_in_ranges(
         summary["tail"] = f"max_by({carry}, nvl2({carry}, _serial, NULL))"
         handed["_end"] = "start + size - 1"
         handed["_earlier"] = f"last(tail, true) {before}"
-        handed["_following"] = "lead(head) OVER (PARTITION BY _key ORDER BY _range)"
+        handed["_following"] = f"lead(head) OVER ({across})"
         handed["_final"] = f"last(tail, true) {whole}"
         added["earlier"] = "coalesce(earlier, _earlier)"
         added["following"] = "IF(_serial = _end, _following, following)"

@@ -7,12 +7,18 @@ def local_session(cores: int = 8, memory: str = "8g", **settings: str) -> SparkS
     """Start a local session sized for ``cores``. On a cluster, use the session you are given."""
     defaults = {
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.session.timeZone": "UTC",
         # Cubes and replies compress very well, so a few bytes already make a task worth its cost.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         "spark.sql.files.openCostInBytes": "512k",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Queries share most of their stages, so each is compiled once and then reused.
+        "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Recording a Python call site for every column triples the time to build a plan.

@@ -1,21 +1,29 @@
 """A Parquet table that takes changes without being rewritten each time."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statcube.sources.storage import complete_versions, empty
+from statcube.sources.storage import complete_versions, empty, publish_parquet, size_of
+
+# Changes are folded in once they are this share of the table's size, or this many.
+_REWRITE_SHARE = 0.25
+_MAX_CHANGES = 500
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Rows under ``path``, of which later versions replace earlier ones by ``key`` (never null).
 
-    Each change is one Spark write into a new numbered folder, so it costs only its own size and
-    is invisible until it is complete. After ``max_changes`` of them the next one writes the whole
-    table again, which keeps reads short. Folders older than the last whole version are no longer
-    read; they are left for the storage's retention rules.
+    ``version=W/rows`` holds the whole table as of version W, and ``version=W/changes/version=N``
+    each later change. A change is one Spark write, so it costs only its own size and is invisible
+    until complete. When more than ``min_changes`` have grown large next to the table, it is written
+    whole again. Earlier top-level folders are then left to the storage's retention rules.
+
+    With ``combine``, which reduces the rows of each key to one in whatever order they came, an
+    upserted row is merged with the stored one instead of replacing it.
 
     A stream passes its batch number as ``version``: a repeated batch then rewrites its own folder.
     There must be only one writer at a time.
@@ -25,7 +33,8 @@ class KeyedTable:
     path: str
     schema: str
     key: tuple[str, ...]
-    max_changes: int = 16
+    combine: Callable[[DataFrame], DataFrame] | None = None
+    min_changes: int = 16
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before the given version."""
@@ -33,10 +42,10 @@ class KeyedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, "whole", self._next_version())
+        publish_parquet(rows, self._rows(self._next_version()))
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add rows whose keys are new."""
+        """Add rows without replacing any."""
         self._change(_flag(rows, is_row=True, replaces=False), version)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
@@ -45,6 +54,8 @@ class KeyedTable:
 
     def replace(self, keys: DataFrame, rows: DataFrame, version: int | None = None) -> None:
         """Drop all rows of ``keys`` and add ``rows``, in one step."""
+        if self.combine:
+            raise ValueError("a table that combines its rows cannot drop any")
         dropped = _flag(keys.select(*self.key), is_row=False, replaces=True)
         added = _flag(rows, is_row=True, replaces=False)
         self._change(added.unionByName(dropped, allowMissingColumns=True), version)
@@ -53,24 +64,31 @@ class KeyedTable:
         version = self._next_version() if version is None else version
         whole, changes = self._versions(before=version)
         if whole is None:
-            self._write(change.where("_is_row").drop("_is_row", "_replaces"), "whole", version)
+            publish_parquet(_unflagged(change), self._rows(version))
             return
-        self._write(change, "changes", version)
-        if len(changes) >= self.max_changes:
-            self._write(self._merged(whole, [*changes, version]), "whole", version)
+        publish_parquet(change, f"{self._changes(whole)}/version={version}")
+        if self._needs_rewrite(whole, len(changes) + 1):
+            publish_parquet(self._merged(whole, [*changes, version]), self._rows(version))
+
+    def _needs_rewrite(self, whole: int, changes: int) -> bool:
+        if changes <= self.min_changes:
+            return False
+        changed, stored = (size_of(self.spark, at(whole)) for at in (self._changes, self._rows))
+        return changed >= _REWRITE_SHARE * stored or changes >= _MAX_CHANGES
 
     def _merged(self, whole: int | None, changes: list[int]) -> DataFrame:
         if whole is None:
             return empty(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(self._folder("whole", whole))
+        rows = self.spark.read.schema(self.schema).parquet(self._rows(whole))
         if not changes:
             return rows
-        reader = self.spark.read.option("basePath", f"{self.path}/changes")
-        reader = reader.schema(f"{self.schema}, _is_row boolean, _replaces boolean, version bigint")
-        changed = reader.parquet(*(self._folder("changes", number) for number in changes))
-        stored = rows.withColumn("version", F.lit(whole)).unionByName(
-            changed.where("_is_row").drop("_is_row", "_replaces")
-        )
+        folder = self._changes(whole)
+        flagged = f"{self.schema}, _is_row boolean, _replaces boolean, version bigint"
+        changed = self.spark.read.schema(flagged).option("basePath", folder)
+        changed = changed.parquet(*(f"{folder}/version={number}" for number in changes))
+        stored = rows.withColumn("version", F.lit(whole)).unionByName(_unflagged(changed))
+        if self.combine:
+            return self.combine(stored.drop("version"))
         newer = changed.where("_replaces").select(*self.key, "version")
         same_key = " AND ".join(f"stored.{name} = newer.{name}" for name in self.key)
         replaced = F.expr(f"{same_key} AND stored.version < newer.version")
@@ -78,22 +96,28 @@ class KeyedTable:
 
     def _versions(self, before: int | None = None) -> tuple[int | None, list[int]]:
         """The last whole version and the changes after it."""
-        wholes, changes = (
-            [n for n in complete_versions(self.spark, folder) if before is None or n < before]
-            for folder in (f"{self.path}/whole", f"{self.path}/changes")
-        )
-        return (wholes[-1], [n for n in changes if n > wholes[-1]]) if wholes else (None, [])
+
+        def complete(*where: str) -> list[int]:
+            numbers = complete_versions(self.spark, *where)
+            return [number for number in numbers if before is None or number < before]
+
+        wholes = complete(self.path, "rows")
+        return (wholes[-1], complete(self._changes(wholes[-1]))) if wholes else (None, [])
 
     def _next_version(self) -> int:
         whole, changes = self._versions()
         return 0 if whole is None else max([whole, *changes]) + 1
 
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        rows.write.parquet(self._folder(kind, version), mode="overwrite")
+    def _rows(self, whole: int) -> str:
+        return f"{self.path}/version={whole}/rows"
 
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}/version={version}"
+    def _changes(self, whole: int) -> str:
+        return f"{self.path}/version={whole}/changes"
 
 
 def _flag(rows: DataFrame, is_row: bool, replaces: bool) -> DataFrame:
     return rows.selectExpr("*", f"{is_row} AS _is_row", f"{replaces} AS _replaces")
+
+
+def _unflagged(change: DataFrame) -> DataFrame:
+    return change.where("_is_row").drop("_is_row", "_replaces")

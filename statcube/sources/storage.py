@@ -12,6 +12,8 @@ from collections.abc import Callable
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may do without naming one."""
@@ -44,6 +46,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in all files under ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a dataset has been written to ``path`` in full."""
     return exists(spark, f"{path}/_SUCCESS")
@@ -78,9 +86,14 @@ def empty(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).where("false")
 
 
+def publish_parquet(frame: DataFrame, path: str) -> None:
+    """Overwrite ``path`` with Parquet, marked complete even where marks are switched off."""
+    frame.write.option(_MARK_SUCCESS, True).parquet(path, mode="overwrite")
+
+
 def publish_json(frame: DataFrame, path: str) -> None:
     """Overwrite ``path`` with JSON lines in UTF-8, accents unescaped and nulls spelt out."""
-    frame.write.json(path, mode="overwrite", ignoreNullFields=False)
+    frame.write.option(_MARK_SUCCESS, True).json(path, mode="overwrite", ignoreNullFields=False)
 
 
 def read_json(spark: SparkSession, path: str, schema: str) -> DataFrame:

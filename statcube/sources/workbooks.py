@@ -35,7 +35,7 @@ def write_workbooks(rows: DataFrame, folder: str, one_sheet: bool = False) -> Da
     version = f"{folder}/version={storage.unused_version(spark, folder)}"
     target = storage.qualified(spark, version)
     written = rows.mapInArrow(lambda part: _write_files(part, target, one_sheet), _MANIFEST_SCHEMA)
-    written.write.parquet(f"{version}/{_MANIFEST}")
+    storage.publish_parquet(written, f"{version}/{_MANIFEST}")
     return spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{version}/{_MANIFEST}")
 
 

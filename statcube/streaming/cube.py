@@ -1,6 +1,6 @@
 """Jobs over a stream of harvested cube rows."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +13,7 @@ from statcube.operators.indicators import (
     latest_indicators,
 )
 from statcube.operators.joins import narrowed_to
-from statcube.operators.revisions import CELL, latest_cells
+from statcube.operators.revisions import CELL, combine_sightings, latest_cells
 from statcube.sources.keyed_table import KeyedTable
 from statcube.sources.storage import checkpoint
 from statcube.spec import HOUSEHOLD_SIZE, SERIES, SERIES_YEAR, CubeSpec
@@ -21,23 +21,30 @@ from statcube.streaming.job import StreamJob
 
 
 class LatestCells(StreamJob):
-    """The newest version of every cell. A late row is counted but overwrites nothing newer."""
+    """The newest version of every cell. A late row is counted but overwrites nothing newer.
+
+    There are too many cells to hold a second time as streaming state, so the table merges each
+    batch's cells with the stored ones itself.
+    """
 
     def start(self, cube: DataFrame) -> StreamingQuery:
         """Follow a stream like ``cube_cells``."""
-        return self._keep_updated(latest_cells(cube), self._cells)
+        return self._start(cube.writeStream.foreachBatch(self._apply))
 
     def result(self) -> DataFrame:
         """One row per cell."""
         return self._cells.read()
 
+    def _apply(self, batch: DataFrame, batch_no: int) -> None:
+        self._cells.upsert(latest_cells(batch), batch_no)
+
     @property
     def _cells(self) -> KeyedTable:
         schema = (
             "table_id bigint, cell_key string, row_ord bigint, harvested_at timestamp_ntz,"
             " v string, times_seen bigint"
         )
-        return self._table("cells", schema, *CELL)
+        return replace(self._table("cells", schema, *CELL), combine=combine_sightings)
 
 
 @dataclass(frozen=True)

@@ -89,9 +89,8 @@ class HarvestHealth(StreamJob):
         )
         distinct = judge_replies(replies).dropDuplicates(["reply_id"])
         hours = distinct.groupBy(F.window("fetched_at", "1 hour")).agg(*figures)
-        return self._keep_updated(
-            hours.selectExpr("window.start AS hour_start", "* EXCEPT (window)"), self._hours
-        )
+        hours = hours.selectExpr("window.start AS hour_start", "* EXCEPT (window)")
+        return self._start(hours.writeStream.outputMode("update").foreachBatch(self._hours.upsert))
 
     def result(self) -> DataFrame:
         """One row per hour with any reply."""

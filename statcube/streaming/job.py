@@ -47,10 +47,6 @@ class StreamJob:
                 undo.callback(self.spark.conf.unset, name)
             return writer.start()
 
-    def _keep_updated(self, aggregate: DataFrame, table: KeyedTable) -> StreamingQuery:
-        """Upsert the changed rows of a streaming aggregate; a batch never reads the table."""
-        return self._start(aggregate.writeStream.outputMode("update").foreachBatch(table.upsert))
-
 
 def newer_than_stored(rows: DataFrame, table: KeyedTable, batch_no: int, *stamp: str) -> DataFrame:
     """The rows whose key was not stored before this batch, or only with a lesser ``stamp``.

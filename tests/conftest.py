@@ -10,7 +10,9 @@ from statcube.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session()
+    # Tests run much code briefly, which the JVM's quick compiler alone serves best.
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    session = local_session(**{"spark.driver.extraJavaOptions": java_options})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

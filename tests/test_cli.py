@@ -5,6 +5,7 @@ import json
 import pytest
 
 from statcube.cli import main
+from statcube.sources.tables import read_table
 
 
 @pytest.fixture
@@ -23,10 +24,12 @@ def test_a_query_never_overwrites_its_output(spark, run):
 
 
 @pytest.mark.parametrize("mode", [[], ["--batches", "2"]])
-def test_a_trial_export(run, mode):
+def test_a_trial_export(spark, run, tmp_path, mode):
     assert run("catalog")["count"] > 10
-    report = run("export-all", "--limit", "10", *mode)
+    report = run("export-all", "--limit", "10", "--append-to", str(tmp_path), *mode)
     assert report["tables_requested"] == report["tables_exported"] + report["errors"] == 10
+    stored = read_table(spark, str(tmp_path), "cube_cells")
+    assert stored.select("row_ord").distinct().count() == report["cells_exported"] > 0
 
 
 @pytest.mark.parametrize(

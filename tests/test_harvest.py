@@ -12,7 +12,7 @@ from statcube.jobs.catalog import load_catalog
 from statcube.operators import catalog, cube, descriptors, manifest, replies
 from statcube.plans import harvest
 from statcube.sources.service import Endpoints, LiveService, RecordedService, http_connection
-from statcube.sources.tables import CUBE_COLUMNS
+from statcube.sources.tables import CUBE_COLUMNS, read_table
 from tests.builders import FOCUS, at, catalog_page, cell, descriptor, table, values, write_tables
 from tests.compare import assert_same_rows, rows_of, stated
 
@@ -190,6 +190,15 @@ def test_the_summary_covers_the_exported_tables_that_count_the_focus(spark, samp
     assert sorted(published.collect()) == sorted(row for row in exported if row[1])
 
 
+def test_appended_exports_follow_each_other_in_source_order(spark, service, tmp_path):
+    exported = export.export_tables(spark, service, str(tmp_path / "export"), export.Scope())
+    for _ in range(2):
+        refresh.append_export(exported, service.folder)
+    stored = read_table(spark, service.folder, "cube_cells").orderBy("row_ord").collect()
+    assert [(row.row_ord, row.v) for row in stored] == list(enumerate(["10", "7,5"] * 2, start=1))
+    assert stored[1].harvested_at < stored[2].harvested_at
+
+
 def test_replacing_series_twice_changes_nothing_more(spark, service, tmp_path):
     stored = refresh.series_table(spark, str(tmp_path / "cube"))
     old = [cell(2000, FOCUS, 1, table_id=i) for i in (1, 2, 4, 5)]

@@ -12,7 +12,7 @@ SCHEMA = "key int, value string"
 
 @pytest.fixture
 def keyed(spark, tmp_path) -> KeyedTable:
-    return KeyedTable(spark, str(tmp_path), SCHEMA, ("key",), max_changes=2)
+    return KeyedTable(spark, str(tmp_path), SCHEMA, ("key",), min_changes=2)
 
 
 def rows(keyed: KeyedTable, *pairs):
@@ -40,11 +40,29 @@ def test_changes_apply_in_order_across_a_rewrite(keyed, tmp_path):
     assert content(keyed) == [(1, "g"), (1, "g"), (2, "e"), (3, "d")]
     keyed.upsert(rows(keyed, (2, "h")))
     keyed.upsert(rows(keyed, (1, "i")))
-    assert (tmp_path / "whole/version=3").exists()
+    assert (tmp_path / "version=3/rows").exists()
     assert content(keyed) == [(1, "i"), (2, "h"), (3, "d")]
     assert content(keyed, before=2) == [(1, "a"), (1, "b"), (2, "e"), (3, "d"), (4, "f")]
 
 
+def test_small_changes_never_rewrite_a_large_table(keyed, tmp_path):
+    large = keyed.spark.range(9999).selectExpr("int(id) AS key", "md5(string(id)) AS value")
+    keyed.overwrite(large)
+    for value in "abcd":
+        keyed.upsert(rows(keyed, (0, value)))
+    assert [folder.name for folder in tmp_path.iterdir()] == ["version=0"]
+    assert (len(content(keyed)), content(keyed)[0]) == (9999, (0, "d"))
+
+
+def test_writes_are_marked_complete_even_if_the_session_says_not_to(spark, keyed):
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        keyed.overwrite(rows(keyed, (1, "a")))
+    finally:
+        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    assert content(keyed) == [(1, "a")]
+
+
 def test_a_repeated_version_counts_once(keyed):
     for version in (0, 0, 1, 1, 2, 3, 3):
         keyed.append(rows(keyed, (version, "x")), version)
