@@ -1,70 +1,133 @@
-"""Find many needles in a text in one pass, each within its own number of edits."""
+"""Find many needles in many texts, each needle within its own number of edits.
 
-from collections import defaultdict
-from itertools import pairwise
+This is a hash join on short windows, in numpy. Cut into ``edits // 2 + 1`` parts, a needle keeps
+one part within a single edit in any match; any ten characters of that part and of the matching text
+are then equal once each has lost a character. So a needle is compared only with the places where
+it nearly stands, however many needles share a common word.
+"""
 
-import ahocorasick
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+
+WINDOW = 10
+_FACTORS = np.random.default_rng(0).integers(2**64, size=WINDOW, dtype=np.uint64)
+_SLOTS_PER_HASH = 16
+_COMPARED_AT_ONCE = 1 << 17
 
 
 class Needles:
-    """Non-empty search strings, each longer than the number of edits it is allowed.
-
-    A needle cut into ``edits + 1`` pieces keeps at least one of them intact in any match. One
-    automaton finds all pieces; only the text around a piece is then compared with its needle.
-    """
-
-    def __init__(self, needles: list[str], edits: list[int]) -> None:
-        owners = defaultdict(list)
-        for number, (needle, allowed) in enumerate(zip(needles, edits, strict=True)):
-            halves = [half for _, half in _cut(needle, 2 * allowed + 2)] if allowed else []
-            for end, piece in _cut(needle, allowed + 1):
-                before, after = end - 1 + allowed, len(needle) - end + 1 + allowed
-                owners[piece].append((number, needle, allowed, before, after, halves))
-        self._automaton = ahocorasick.Automaton()
-        for piece, owner in owners.items():
-            self._automaton.add_word(piece, owner)
-        self._automaton.make_automaton()
-
-    def found_in(self, text: str) -> set[int]:
-        """The positions, in the list of needles, of those that occur in ``text``."""
-        found: set[int] = set()
-        for last, owners in self._automaton.iter(text):
-            for number, needle, allowed, before, after, halves in owners:
-                if not allowed:
-                    found.add(number)
-                elif number not in found:
-                    window = text[max(last - before, 0) : last + after]
-                    intact = sum(map(window.__contains__, halves))
-                    if intact >= len(halves) - allowed and occurs_within(needle, window, allowed):
-                        found.add(number)
-        return found
-
-
-def occurs_within(needle: str, text: str, edits: int) -> bool:
-    """Whether some substring of ``text`` is at most ``edits`` edits away from ``needle``.
-
-    This is the bit-vector algorithm of Myers (1999), J. ACM 46(3).
-    """
-    if needle in text:
-        return True
-    places: dict[str, int] = defaultdict(int)
-    for position, char in enumerate(needle):
-        places[char] |= 1 << position
-    every, top = (1 << len(needle)) - 1, 1 << (len(needle) - 1)
-    rises, falls, distance = every, 0, len(needle)
-    for char in text:
-        equal = places[char]
-        level = (((equal & rises) + rises) ^ rises) | equal | falls
-        grows, shrinks = falls | ~(level | rises), rises & level
-        distance += bool(grows & top) - bool(shrinks & top)
-        if distance <= edits:
-            return True
-        rises = (shrinks << 1 | ~(level | grows << 1)) & every
-        falls = grows << 1 & level & every
-    return False
-
-
-def _cut(text: str, count: int) -> list[tuple[int, str]]:
-    """``count`` consecutive pieces of nearly equal length, each with the offset of its end."""
-    cuts = [len(text) * i // count for i in range(count + 1)]
-    return [(end, text[start:end]) for start, end in pairwise(cuts)]
+    """Non-empty search strings, each allowed at most one edit per ``WINDOW`` characters."""
+
+    def __init__(self, needles: Sequence[str], edits: Sequence[int]) -> None:
+        self._codes, self._starts, self._lengths = _encode(needles)
+        self._edits = np.array(edits)
+        if np.any(self._lengths < np.maximum(self._edits * WINDOW, 1)):
+            raise ValueError(f"a needle needs {WINDOW} characters per edit, and at least one")
+        self._needle, self._offset = self._probes()
+        # An exact needle is filed under its first characters, any other under all ten signatures.
+        kinds = np.arange(2 * WINDOW - 2)[:, None]
+        exact = kinds == np.minimum(self._lengths[self._needle], WINDOW - 1) - 1
+        filed = np.where(self._edits[self._needle] > 0, kinds >= WINDOW - 2, exact)
+        hashes = self._hash_windows(self._needle, self._offset)[filed]
+        self._hashes, self._probe = np.sort(hashes), filed.nonzero()[1][hashes.argsort()]
+        self._bits = (len(hashes) * _SLOTS_PER_HASH | 1 << 15).bit_length()
+        self._sizes = np.bincount(self._slot(hashes), minlength=1 << self._bits).astype(np.int32)
+        self._ends, self._used = self._sizes.cumsum(dtype=np.int32), self._sizes > 0
+
+    def found_in(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a needle and a text that holds it, as two arrays of positions."""
+        codes, starts, lengths = _encode(texts)
+        pairs = [np.empty(0, int)]
+        for probe, place in self._candidates(codes):
+            text = starts.searchsorted(place, "right") - 1
+            needle, begin = self._needle[probe], place - self._offset[probe]
+            shape = self._lengths[needle] << 32 | self._edits[needle]
+            for alike in (np.flatnonzero(shape == one) for one in _distinct(shape)):
+                bounds = starts[text[alike]], (starts + lengths)[text[alike]]
+                good = alike[self._within_edits(needle[alike], codes, begin[alike], bounds)]
+                pairs.append(_distinct(needle[good] * len(texts) + text[good]))
+        return np.divmod(_distinct(np.concatenate(pairs)), len(texts))
+
+    def _probes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Needle and offset of one window per part: the one that fewest other needles resemble."""
+        parts = self._edits // 2 + 1
+        needle, part = _unfold(parts)
+        size = (self._lengths // parts)[needle]
+        owner, shift = _unfold(np.maximum(size - WINDOW + 1, 1))
+        offset = (part * size)[owner] + shift
+        hashes = self._hash_windows(needle[owner], offset)[WINDOW - 2 :]
+        _, which, copies = np.unique(hashes, return_inverse=True, return_counts=True)
+        rarest_first = np.lexsort((copies[which].sum(axis=0), owner))
+        return needle, offset[rarest_first][shift == 0]
+
+    def _hash_windows(self, needle: np.ndarray, offset: np.ndarray) -> np.ndarray:
+        window = self._codes[self._starts[needle] + offset + np.arange(WINDOW)[:, None]]
+        return np.array(list(_signatures(window.astype(np.uint64))))
+
+    def _slot(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> 64 - self._bits).view(int)
+
+    def _candidates(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Probes and the places whose window shares a signature with them, in bounded batches."""
+        size, places, hashes = len(codes) - WINDOW, [], []
+        wide = codes.astype(np.uint64)
+        for signature in _signatures([wide[i : i + size] for i in range(WINDOW)]):
+            places.append(np.flatnonzero(self._used.take(self._slot(signature))))
+            hashes.append(signature[places[-1]])
+        order = np.concatenate(places).argsort(kind="stable")
+        place, hashed = np.concatenate(places)[order], np.concatenate(hashes)[order]
+        count, end = self._sizes[self._slot(hashed)], self._ends[self._slot(hashed)]
+        cuts = np.flatnonzero(np.diff(count.cumsum() // _COMPARED_AT_ONCE)) + 1
+        for batch in np.split(np.arange(len(place)), cuts):
+            hit, step = _unfold(count[batch])
+            hit = batch[hit]
+            entry = end[hit] - 1 - step
+            pairs = (self._probe[entry] * size + place[hit])[self._hashes[entry] == hashed[hit]]
+            yield np.divmod(_distinct(pairs), max(size, 1))
+
+    def _within_edits(
+        self, needle: np.ndarray, codes: np.ndarray, begin: np.ndarray, bounds: tuple
+    ) -> np.ndarray:
+        """Whether needles of one length and allowance match near ``begin``, within their texts.
+
+        ``cost`` is one row of the edit table per candidate, cut to the diagonals within reach.
+        """
+        length, edits = self._lengths[needle[0]], self._edits[needle[0]]
+        index = begin + np.arange(-edits, length + edits)[:, None]
+        text = codes.take(index, mode="clip") * ((index >= bounds[0]) & (index < bounds[1]))
+        cost = np.zeros((2 * edits + 1, len(needle)), np.int32)
+        for i, wanted in enumerate(self._codes[self._starts[needle] + np.arange(length)[:, None]]):
+            left_out = cost[1:] + 1
+            cost += text[i : i + len(cost)] != wanted
+            np.minimum(cost[:-1], left_out, out=cost[:-1])
+            for inserted in (1 << bit for bit in range(int(edits).bit_length())):
+                np.minimum(cost[inserted:], cost[:-inserted] + inserted, out=cost[inserted:])
+        return cost.min(axis=0) <= edits
+
+
+def _encode(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts end to end as code points above zero, padded by a window; starts; lengths."""
+    codes = np.frombuffer(("".join(texts) + " " * WINDOW).encode("utf-32-le"), "<u4") + 1
+    lengths = np.array([len(text) for text in texts], int)
+    return codes, lengths.cumsum() - lengths, lengths
+
+
+def _signatures(window: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+    """Hashes of a window's first 1 to 9 characters, then of the window less each of those."""
+    total = np.uint64(0)
+    for i in range(WINDOW - 1):
+        yield (total := total + window[i] * _FACTORS[i])
+    for i in reversed(range(WINDOW - 1)):
+        yield (total := total + (window[i + 1] - window[i]) * _FACTORS[i])
+
+
+def _unfold(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each position ``counts`` times over, with the number of the repeat."""
+    owner = np.repeat(np.arange(len(counts)), counts)
+    return owner, np.arange(len(owner)) - (counts.cumsum() - counts)[owner]
+
+
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    ordered = np.sort(numbers)
+    return ordered[np.diff(ordered, prepend=-1) != 0]

@@ -42,18 +42,22 @@ def enclosing_folders(path: str) -> str:
     return f"transform(sequence(0, regexp_count({path}, '/')), depth -> {prefix})"
 
 
-def mark_match(text: str, start: str, length: str) -> str:
-    """Mark the match at ``start`` (from 1); a late match drops the text before its own word."""
+def snippet(text: str, start: str, length: str) -> str:
+    """``text`` with the match at ``start`` (from 1) marked, and clipped around it.
+
+    A late match drops what precedes its own word. The snippet ends, with an ellipsis, at the first
+    delimiter past its least length; without one it runs to the end of the text.
+    """
     lead = own_word = f"left({text}, {start} - 1)"
     for delimiter in SNIPPET_DELIMITERS:
         own_word = f"substring_index({own_word}, {literal(delimiter)}, -1)"
-    return f"""concat(
-        IF({start} <= {SNIPPET_LEAD}, {lead}, {own_word}),
+    # Where the cut is sure to come soon, the rest of a long text need not be copied to find it.
+    end = f"{start} + {length}"
+    beyond = f"substring({text}, {end} + {SNIPPET_LENGTH}, {SNIPPET_LENGTH})"
+    rest = f"""IF({beyond} RLIKE '[{SNIPPET_DELIMITERS}]',
+        substring({text}, {end}, {2 * SNIPPET_LENGTH}), substring({text}, {end}))"""
+    marked = f"""concat(IF({start} <= {SNIPPET_LEAD}, {lead}, {own_word}),
         {literal(MARK_OPEN)}, substring({text}, {start}, {length}), {literal(MARK_CLOSE)},
-        substring({text}, {start} + {length}))"""
-
-
-def clip_snippet(text: str) -> str:
-    """Cut at the first delimiter past the snippet length and add an ellipsis, if there is one."""
-    pattern = rf"(?s)\A(.{{{SNIPPET_LENGTH}}}[^{SNIPPET_DELIMITERS}]*+).++"
-    return f"regexp_replace({text}, {literal(pattern)}, '$1…')"
+        {rest})"""
+    too_long = rf"(?s)\A(.{{{SNIPPET_LENGTH}}}[^{SNIPPET_DELIMITERS}]*+).++"
+    return f"regexp_replace({marked}, {literal(too_long)}, '$1…')"

@@ -1,13 +1,12 @@
 """Matching a site's many search strings against its many texts without pairing them up.
 
-Needles and texts of a site meet in one co-group, where a single automaton finds all needles in one
-pass over each text. A site too large for one task is cut into a grid of tiles: texts by hash into
-shards of bounded size, needles likewise, each copied across the other's shards.
+Needles and texts of a site meet in one co-group, where a hash join on short windows finds all
+needles in one pass over the texts; shuffling the windows instead would move 18 rows per
+character. A site too large for one task is cut into a grid of tiles: texts by hash into shards of
+bounded size, needles likewise, each copied across the other's shards.
 """
 
-from array import array
-from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +20,10 @@ from statcube.operators.skew import salted_join
 from statcube.sources.storage import checkpoint
 
 TILE_BYTES = 1 << 20
-TILE_NEEDLES = 200_000
+TILE_NEEDLES = 50_000
 # A tile gets at least this much text per needle, so copying needles costs less than moving texts.
 _BYTES_PER_NEEDLE = 100
+_BLOCK_ROWS = 256
 _TILE = ("site_id", "text_shard", "needle_shard")
 
 
@@ -43,7 +43,9 @@ def find_matches(
     search and what each adds to the score. With ``best``, a tile leaves out matches that cannot be
     among a needle's first ``best`` by score and then key.
     """
-    folded = texts.select("site_id", *key, *named(**{name: fold_case(name) for name in weights}))
+    # Every column is named anew, or needles drawn from the same table would be ambiguous with it.
+    unchanged = {name: name for name in ("site_id", *key)}
+    folded = texts.select(*named(**unchanged, **{name: fold_case(name) for name in weights}))
     grid = _oversize_sites(texts, needles, list(weights), tile_bytes, tile_needles)
     if grid.isEmpty():
         tile = ["site_id"]
@@ -87,20 +89,31 @@ def _to_tiles(rows: DataFrame, grid: DataFrame, identity: str, own: str, across:
 def _scan_tile(
     texts: pa.Table, needles: pa.Table, key: list[str], weights: dict[str, int], best: int | None
 ) -> pa.Table:
-    """Texts go by key, so the first ``best`` matches per needle and score are all that can win."""
     texts = texts.sort_by([(name, "ascending") for name in key])
-    matches, kept = array("i"), Counter()
+    matches = [np.empty((3, 0), int)]
     if texts.num_rows and needles.num_rows:
-        finder = Needles(needles["needle"].to_pylist(), needles["edits"].to_pylist())
-        for row, fields in enumerate(texts.select(list(weights)).to_pylist()):
-            scores = Counter()
-            for name, text in fields.items():
-                scores.update(dict.fromkeys(finder.found_in(text or ""), weights[name]))
-            for hit in scores.items():
-                kept[hit] += 1
-                if best is None or kept[hit] <= best:
-                    matches.extend((row, *hit))
-    rows, found, scores = map(pa.array, np.array(matches, np.int32).reshape(-1, 3).T)
+        matches += _scored_matches(texts.select(list(weights)), needles, [*weights.values()], best)
+    found, rows, scores = map(pa.array, np.hstack(matches).astype(np.int32))
     hits = texts.select(["site_id", *key]).take(rows)
     hits = hits.append_column("needle", needles["needle"].take(found))
     return hits.append_column("score", scores)
+
+
+def _scored_matches(
+    fields: pa.Table, needles: pa.Table, weights: list[int], best: int | None
+) -> Iterator[np.ndarray]:
+    """Needle, row and score of the matches, block by block.
+
+    Rows come in key order, so once a needle has ``best`` matches of a score, no later one can win.
+    """
+    finder = Needles(needles["needle"].to_pylist(), needles["edits"].to_pylist())
+    seen = np.zeros((needles.num_rows, sum(weights) + 1), np.int32)
+    for start in range(0, fields.num_rows, _BLOCK_ROWS):
+        block = fields.slice(start, _BLOCK_ROWS)
+        needle, text = finder.found_in([t or "" for field in block for t in field.to_pylist()])
+        field, row = np.divmod(text, len(block))
+        pairs, pair = np.unique(needle * len(block) + row, return_inverse=True)
+        needle, row = np.divmod(pairs, len(block))
+        score = np.bincount(pair, np.take(weights, field)).astype(int)
+        yield np.array([needle, start + row, score])[:, seen[needle, score] < (best or np.inf)]
+        np.add.at(seen, (needle, score), 1)

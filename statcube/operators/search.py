@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from statcube.functions import markup
 from statcube.functions.arrow import map_values
 from statcube.functions.sql import named, record
-from statcube.functions.text import clip_snippet, fold_case, mark_match, normalize_label
+from statcube.functions.text import fold_case, normalize_label, snippet
 from statcube.operators.matching import find_matches
 from statcube.operators.rows import latest_per_key
 from statcube.operators.skew import KeyLoad, salted_join
@@ -126,12 +126,12 @@ def _with_snippets(hits: DataFrame, entries: DataFrame) -> DataFrame:
     texts = entries.selectExpr(
         "entry_id", "title", "section_title", "entry_text", f"{fold_case('entry_text')} AS folded"
     )
-    snippet = clip_snippet(mark_match("entry_text", "match_at", "length(needle)"))
+    clipped = snippet("entry_text", "match_at", "length(needle)")
     return salted_join(checkpoint(hits), texts, ["entry_id"], "needle").selectExpr(
         "*",
         "instr(folded, needle) AS match_at",
         "coalesce(match_at > 0, false) AS marked",
-        f"IF(marked, {snippet}, entry_text) AS snippet",
+        f"IF(marked, {clipped}, entry_text) AS snippet",
     )
 
 

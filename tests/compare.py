@@ -1,6 +1,7 @@
 """Comparing results as bags of rows, and running the plain SQL statements in DuckDB."""
 
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -37,7 +38,10 @@ def rows_of(result: DataFrame | pa.Table | list[dict]) -> list[dict]:
 
 def assert_same_rows(actual, expected) -> None:
     """Equal columns and rows in any order; floats may differ by rounding error only."""
-    actual, expected = (sorted(rows_of(result), key=_order) for result in (actual, expected))
+    actual, expected = rows_of(actual), rows_of(expected)
+    if Counter(map(repr, actual)) == Counter(map(repr, expected)):
+        return
+    actual, expected = sorted(actual, key=_order), sorted(expected, key=_order)
     for got, wanted in zip(actual, expected, strict=False):
         assert _same(got, wanted), f"{len(actual)} rows, first difference:\n{got}\n{wanted}"
     assert len(actual) == len(expected)

@@ -115,7 +115,7 @@ def odd_tables() -> dict[str, list[dict]]:
             "href": pick("abcdef") + pick(["", "#x", "#x#y", "#"]),
             "title": pick([None, "", text(1)]),
             "section_title": pick([None, text(2)]),
-            "entry_text": pick([None, text(3), text(14)]),
+            "entry_text": pick([None, text(3), text(14), text(60), text(2) + "y" * 600 + ","]),
         }
         for _ in range(110)
     ]

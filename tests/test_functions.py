@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from statcube.functions import front_matter, markup, numbers, strict_json, text
-from statcube.functions.fuzzy import Needles, occurs_within
+from statcube.functions.fuzzy import Needles
 from statcube.functions.sql import literal
 
 
@@ -119,13 +119,32 @@ def edits_to_substring(needle: str, haystack: str) -> int:
     return min(row)
 
 
-@settings(max_examples=1000, deadline=None, database=None)
-@given(
-    st.lists(st.text("ab📊", min_size=1, max_size=14), min_size=1, max_size=6),
-    st.text("ab📊\x00", max_size=30),
-)
-def test_fuzzy_search_agrees_with_the_edit_table(needles, haystack):
-    edits = [len(needle) // 4 for needle in needles]
-    expected = {i for i, n in enumerate(needles) if edits_to_substring(n, haystack) <= edits[i]}
-    assert Needles(needles, edits).found_in(haystack) == expected
-    assert {i for i, n in enumerate(needles) if occurs_within(n, haystack, edits[i])} == expected
+def test_fuzzy_search_agrees_with_the_edit_table():
+    generator = random.Random(2)
+
+    def misspelt_piece(source: str, letters: str) -> str:
+        start = generator.randrange(len(source))
+        piece = source[start : start + generator.randint(1, 45)]
+        for _ in range(generator.randrange(5)):
+            at = generator.randint(0, len(piece))
+            letter = generator.choice(["", *letters])
+            piece = piece[:at] + letter + piece[at + generator.randint(0, 1) :]
+        return piece or letters
+
+    for _ in range(400):
+        letters = generator.choice(["ab", "aaab", "ab📊\x00 ", "abcdefghij"])
+        texts = ["".join(generator.choices(letters, k=generator.randrange(60))) for _ in range(4)]
+        needles = [misspelt_piece("".join(texts) + letters, letters) for _ in range(8)]
+        expected = [
+            (i, j)
+            for i, needle in enumerate(needles)
+            for j, haystack in enumerate(texts)
+            if edits_to_substring(needle, haystack) <= len(needle) // 10
+        ]
+        found = Needles(needles, [len(needle) // 10 for needle in needles]).found_in(texts)
+        assert list(zip(*found, strict=True)) == expected
+
+
+def test_more_edits_than_the_search_can_find_are_refused():
+    with pytest.raises(ValueError, match="per edit"):
+        Needles(["curto"], [1])

@@ -4,6 +4,8 @@ import html
 import json
 import re
 
+import pytest
+
 from statcube.jobs.site import build_search_index
 from statcube.operators import search
 from statcube.operators.matching import find_matches
@@ -11,6 +13,7 @@ from statcube.plans import site
 from statcube.sources.tables import read_table
 from tests.builders import table
 from tests.compare import assert_same_rows, rows_of
+from tests.odd_tables import odd_tables
 
 
 def plain_text(markup: str) -> str:
@@ -91,6 +94,22 @@ def test_tiles_find_the_same_matches(spark, sample, hot_keys):
     assert_same_rows(find_matches(*arguments, tile_bytes=4000, tile_needles=9), whole)
 
 
+@pytest.mark.parametrize("limit", [1, 3])
+def test_stopping_early_keeps_the_best_hits(spark, limit):
+    odd = odd_tables()
+    requests, index = (table(spark, t, odd[t]) for t in ("site_requests", "search_entries"))
+    every_hit = search.search_ranked(requests, index, limit=len(odd["search_entries"]))
+    best = every_hit.where(f"hit_pos <= {limit}")
+    assert_same_rows(search.search_ranked(requests, index, limit), best)
+
+
+def test_queries_may_come_from_the_index_itself(spark):
+    index = table(spark, "search_entries", [{"href": t, "title": t} for t in ("casa", "casas")])
+    titles = index.selectExpr("entry_id request_id", "site_id", "'search' kind", "title query_text")
+    hits = search.search_ranked(titles, index).select("request_id", "href")
+    assert sorted(hits.collect()) == [(1, "casa"), (1, "casas"), (2, "casas")]
+
+
 def test_limit_and_hits_per_page_are_arguments(spark):
     entries = [{"href": href, "entry_text": "casa"} for href in ("a#1", "a#2", "a#3", "b", "c")]
     requests = table(spark, "site_requests", [{"kind": "search", "query_text": "CASA"}])
