@@ -2,5 +2,6 @@
 
 ``sql``, ``numbers``, ``text`` and ``strict_json`` take and return Spark SQL expression text, for
 use in ``selectExpr``, ``where``, ``expr`` or ``spark.sql``; they run in the JVM. ``markup``,
-``front_matter`` and ``fuzzy`` are the small Python helpers for what Spark has no function for.
+``front_matter`` and ``fuzzy`` are the small Python helpers for what Spark has no function for,
+and ``arrow`` applies such a helper to a column.
 """

@@ -12,114 +12,134 @@ import numpy as np
 
 WINDOW = 10
 _FACTORS = np.random.default_rng(0).integers(2**64, size=WINDOW, dtype=np.uint64)
-_SLOTS_PER_HASH = 16
-_COMPARED_AT_ONCE = 1 << 17
+_SLOTS_PER_HASH, _MIN_SLOTS = 8, 1 << 15
+_PAIRS_AT_ONCE, _CHARACTERS_AT_ONCE = 1 << 17, 1 << 21
+
+
+class _Strings:
+    """Strings end to end as code points above zero, followed by a window of padding."""
+
+    def __init__(self, strings: Sequence[str]) -> None:
+        joined = "".join(strings) + " " * WINDOW
+        self.codes = np.frombuffer(joined.encode("utf-32-le"), "<u4") + 1
+        self.lengths = np.array([len(string) for string in strings], int)
+        self.ends = self.lengths.cumsum()
+        self.starts = self.ends - self.lengths
 
 
 class Needles:
-    """Non-empty search strings, each allowed at most one edit per ``WINDOW`` characters."""
+    """Non-empty search strings, each allowed at most one edit per ``WINDOW`` characters.
+
+    Each part of a needle is represented by one of its windows, a *probe*, filed in a hash table.
+    """
 
     def __init__(self, needles: Sequence[str], edits: Sequence[int]) -> None:
-        self._codes, self._starts, self._lengths = _encode(needles)
-        self._edits = np.array(edits)
-        if np.any(self._lengths < np.maximum(self._edits * WINDOW, 1)):
+        self._needles, self._edits = _Strings(needles), np.array(edits)
+        if np.any(self._needles.lengths < np.maximum(self._edits * WINDOW, 1)):
             raise ValueError(f"a needle needs {WINDOW} characters per edit, and at least one")
-        self._needle, self._offset = self._probes()
-        # An exact needle is filed under its first characters, any other under all ten signatures.
+        self._probe_needle, self._probe_offset = needle, offset = self._choose_probes()
+
+        # An exact needle is filed under its first characters, any other under the ten deletions.
         kinds = np.arange(2 * WINDOW - 2)[:, None]
-        exact = kinds == np.minimum(self._lengths[self._needle], WINDOW - 1) - 1
-        filed = np.where(self._edits[self._needle] > 0, kinds >= WINDOW - 2, exact)
-        hashes = self._hash_windows(self._needle, self._offset)[filed]
-        self._hashes, self._probe = np.sort(hashes), filed.nonzero()[1][hashes.argsort()]
-        self._bits = (len(hashes) * _SLOTS_PER_HASH | 1 << 15).bit_length()
-        self._sizes = np.bincount(self._slot(hashes), minlength=1 << self._bits).astype(np.int32)
-        self._ends, self._used = self._sizes.cumsum(dtype=np.int32), self._sizes > 0
+        is_prefix = kinds == np.minimum(self._needles.lengths[needle], WINDOW - 1) - 1
+        filed = np.where(self._edits[needle] > 0, kinds >= WINDOW - 2, is_prefix)
+        hashes = self._hash_windows(needle, offset)[filed]
+        self._entry_hash, self._entry_probe = np.sort(hashes), filed.nonzero()[1][hashes.argsort()]
+
+        self._slot_bits = max(len(hashes) * _SLOTS_PER_HASH, _MIN_SLOTS).bit_length()
+        self._slot_size = np.bincount(self._slot(hashes), minlength=1 << self._slot_bits)
+        self._slot_end, self._slot_used = self._slot_size.cumsum(), self._slot_size > 0
 
     def found_in(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a needle and a text that holds it, as two arrays of positions."""
-        codes, starts, lengths = _encode(texts)
-        pairs = [np.empty(0, int)]
-        for probe, place in self._candidates(codes):
-            text = starts.searchsorted(place, "right") - 1
-            needle, begin = self._needle[probe], place - self._offset[probe]
-            shape = self._lengths[needle] << 32 | self._edits[needle]
-            for alike in (np.flatnonzero(shape == one) for one in _distinct(shape)):
-                bounds = starts[text[alike]], (starts + lengths)[text[alike]]
-                good = alike[self._within_edits(needle[alike], codes, begin[alike], bounds)]
+        haystack, pairs = _Strings(texts), [np.empty(0, int)]
+        for probe, place in self._candidates(haystack.codes.astype(np.uint64)):
+            text = haystack.ends.searchsorted(place, "right")
+            needle, begin = self._probe_needle[probe], place - self._probe_offset[probe]
+            for alike in self._of_one_shape(needle):
+                good = alike[self._within_edits(needle[alike], haystack, text[alike], begin[alike])]
                 pairs.append(_distinct(needle[good] * len(texts) + text[good]))
         return np.divmod(_distinct(np.concatenate(pairs)), len(texts))
 
-    def _probes(self) -> tuple[np.ndarray, np.ndarray]:
+    def _choose_probes(self) -> tuple[np.ndarray, np.ndarray]:
         """Needle and offset of one window per part: the one that fewest other needles resemble."""
         parts = self._edits // 2 + 1
-        needle, part = _unfold(parts)
-        size = (self._lengths // parts)[needle]
-        owner, shift = _unfold(np.maximum(size - WINDOW + 1, 1))
-        offset = (part * size)[owner] + shift
-        hashes = self._hash_windows(needle[owner], offset)[WINDOW - 2 :]
-        _, which, copies = np.unique(hashes, return_inverse=True, return_counts=True)
-        rarest_first = np.lexsort((copies[which].sum(axis=0), owner))
+        needle, part_no = _unfold(parts)
+        size = (self._needles.lengths // parts)[needle]
+        part, shift = _unfold(np.maximum(size - WINDOW + 1, 1))
+        offset = (part_no * size)[part] + shift
+        deletions = self._hash_windows(needle[part], offset)[WINDOW - 2 :]
+        _, which, copies = np.unique(deletions, return_inverse=True, return_counts=True)
+        rarest_first = np.lexsort((copies[which].sum(axis=0), part))
         return needle, offset[rarest_first][shift == 0]
 
     def _hash_windows(self, needle: np.ndarray, offset: np.ndarray) -> np.ndarray:
-        window = self._codes[self._starts[needle] + offset + np.arange(WINDOW)[:, None]]
-        return np.array(list(_signatures(window.astype(np.uint64))))
+        index = self._needles.starts[needle] + offset + np.arange(WINDOW)[:, None]
+        return np.array(list(_signatures(self._needles.codes[index].astype(np.uint64))))
 
     def _slot(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> 64 - self._bits).view(int)
+        return (hashes >> (64 - self._slot_bits)).view(int)
 
     def _candidates(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Probes and the places whose window shares a signature with them, in bounded batches."""
-        size, places, hashes = len(codes) - WINDOW, [], []
-        wide = codes.astype(np.uint64)
-        for signature in _signatures([wide[i : i + size] for i in range(WINDOW)]):
-            places.append(np.flatnonzero(self._used.take(self._slot(signature))))
+        places, hashes = [], []
+        for signature in _signatures([codes[i : i - WINDOW] for i in range(WINDOW)]):
+            places.append(np.flatnonzero(self._slot_used.take(self._slot(signature))))
             hashes.append(signature[places[-1]])
+        # In order of place, the several signatures of one pair fall into the same batch.
         order = np.concatenate(places).argsort(kind="stable")
         place, hashed = np.concatenate(places)[order], np.concatenate(hashes)[order]
-        count, end = self._sizes[self._slot(hashed)], self._ends[self._slot(hashed)]
-        cuts = np.flatnonzero(np.diff(count.cumsum() // _COMPARED_AT_ONCE)) + 1
+        entries, end = self._slot_size[self._slot(hashed)], self._slot_end[self._slot(hashed)]
+        cuts = np.flatnonzero(np.diff(entries.cumsum() // _PAIRS_AT_ONCE)) + 1
         for batch in np.split(np.arange(len(place)), cuts):
-            hit, step = _unfold(count[batch])
-            hit = batch[hit]
+            member, step = _unfold(entries[batch])
+            hit = batch[member]
             entry = end[hit] - 1 - step
-            pairs = (self._probe[entry] * size + place[hit])[self._hashes[entry] == hashed[hit]]
-            yield np.divmod(_distinct(pairs), max(size, 1))
+            pairs = self._entry_probe[entry] * len(codes) + place[hit]
+            yield np.divmod(_distinct(pairs[self._entry_hash[entry] == hashed[hit]]), len(codes))
+
+    def _of_one_shape(self, needle: np.ndarray) -> Iterator[np.ndarray]:
+        """Positions in ``needle``, in bounded groups with the same length and allowance."""
+        lengths = self._needles.lengths[needle]
+        shapes = lengths << 32 | self._edits[needle]
+        for shape in _distinct(shapes):
+            alike = np.flatnonzero(shapes == shape)
+            step = _CHARACTERS_AT_ONCE // lengths[alike[0]] + 1
+            yield from (alike[i : i + step] for i in range(0, len(alike), step))
 
     def _within_edits(
-        self, needle: np.ndarray, codes: np.ndarray, begin: np.ndarray, bounds: tuple
+        self, needle: np.ndarray, haystack: _Strings, text: np.ndarray, begin: np.ndarray
     ) -> np.ndarray:
-        """Whether needles of one length and allowance match near ``begin``, within their texts.
+        """Whether each needle matches near ``begin``, without leaving its ``text``.
 
         ``cost`` is one row of the edit table per candidate, cut to the diagonals within reach.
         """
-        length, edits = self._lengths[needle[0]], self._edits[needle[0]]
+        length, edits = self._needles.lengths[needle[0]], self._edits[needle[0]]
+        wanted = self._needles.codes[self._needles.starts[needle] + np.arange(length)[:, None]]
         index = begin + np.arange(-edits, length + edits)[:, None]
-        text = codes.take(index, mode="clip") * ((index >= bounds[0]) & (index < bounds[1]))
+        inside = (index >= haystack.starts[text]) & (index < haystack.ends[text])
+        found = haystack.codes.take(index, mode="clip") * inside
         cost = np.zeros((2 * edits + 1, len(needle)), np.int32)
-        for i, wanted in enumerate(self._codes[self._starts[needle] + np.arange(length)[:, None]]):
+        for i in range(length):
+            if i > edits and cost.min() > edits:
+                break
             left_out = cost[1:] + 1
-            cost += text[i : i + len(cost)] != wanted
+            cost += found[i : i + len(cost)] != wanted[i]
             np.minimum(cost[:-1], left_out, out=cost[:-1])
             for inserted in (1 << bit for bit in range(int(edits).bit_length())):
                 np.minimum(cost[inserted:], cost[:-inserted] + inserted, out=cost[inserted:])
         return cost.min(axis=0) <= edits
 
 
-def _encode(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The texts end to end as code points above zero, padded by a window; starts; lengths."""
-    codes = np.frombuffer(("".join(texts) + " " * WINDOW).encode("utf-32-le"), "<u4") + 1
-    lengths = np.array([len(text) for text in texts], int)
-    return codes, lengths.cumsum() - lengths, lengths
-
-
 def _signatures(window: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
     """Hashes of a window's first 1 to 9 characters, then of the window less each of those."""
     total = np.uint64(0)
     for i in range(WINDOW - 1):
-        yield (total := total + window[i] * _FACTORS[i])
+        total = total + window[i] * _FACTORS[i]
+        yield total
     for i in reversed(range(WINDOW - 1)):
-        yield (total := total + (window[i + 1] - window[i]) * _FACTORS[i])
+        total = total + (window[i + 1] - window[i]) * _FACTORS[i]
+        yield total
 
 
 def _unfold(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

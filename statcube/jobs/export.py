@@ -110,6 +110,8 @@ def export_in_batches(
     exactly once, and never seen half-written. ``stop_after`` ends the run after that many batches.
     The ledger's ``run_no`` says which start finished a series.
     """
+    if batches < 1:
+        raise ValueError(f"batches must be at least 1, got {batches}")
     tables = _tables_in_scope(spark, service, folder, scope)
     finished = read_batches(spark, folder).ledger
     run_no = (finished.agg(F.max("run_no")).first()[0] or 0) + 1

@@ -93,7 +93,11 @@ def latest_comparison(readings: DataFrame, spec: CubeSpec = HOUSEHOLD_SIZE) -> D
 
 
 def with_latest_year(pairs: DataFrame, spec: CubeSpec = HOUSEHOLD_SIZE) -> DataFrame:
-    """Add ``latest_year``, the series' last year with a focus count, suppressed or not."""
+    """Add ``latest_year``, the series' last year with a focus count, suppressed or not.
+
+    Repeats and further dimensions are gone by now, so the window holds only a series' years times
+    the categories of one classification, however many cube rows the series has.
+    """
     focus_year = f"IF(category = {literal(spec.focus)}, ref_year, NULL)"
     return pairs.selectExpr("*", f"max({focus_year}) OVER ({_PER_SERIES}) AS latest_year")
 

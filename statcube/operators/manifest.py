@@ -79,7 +79,10 @@ def request_manifest_sliced(series: DataFrame) -> DataFrame:
 
 
 def refresh_plan(cube: DataFrame, descriptors: DataFrame) -> DataFrame:
-    """One request per stored series for the described periods that it does not hold yet."""
+    """One request per stored series for the described periods that it does not hold yet.
+
+    The cube is first reduced to one row per series with the set of its period codes.
+    """
     stored = (
         cube.where("nc <> '' AND d1c <> ''")
         .groupBy(*named(table_id="tabela_id", territory="concat('n', nc, '/', d1c)"))

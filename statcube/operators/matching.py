@@ -22,7 +22,7 @@ from statcube.sources.storage import checkpoint
 TILE_BYTES = 1 << 20
 TILE_NEEDLES = 50_000
 # A tile gets at least this much text per needle, so copying needles costs less than moving texts.
-_BYTES_PER_NEEDLE = 100
+_BYTES_PER_NEEDLE = 50
 _BLOCK_ROWS = 256
 _TILE = ("site_id", "text_shard", "needle_shard")
 
@@ -65,8 +65,9 @@ def _oversize_sites(
     texts: DataFrame, needles: DataFrame, fields: list[str], tile_bytes: int, tile_needles: int
 ) -> DataFrame:
     size = " + ".join(f"coalesce(octet_length({name}), 0) + 8L" for name in fields)
-    sizes = texts.selectExpr("site_id", f"{size} AS bytes", "0 AS needles").unionByName(
-        needles.selectExpr("site_id", "0L AS bytes", "1 AS needles")
+    # A long needle counts as several.
+    sizes = texts.selectExpr("site_id", f"{size} AS bytes", "0L AS needles").unionByName(
+        needles.selectExpr("site_id", "0L AS bytes", "length(needle) div 20 + 1 AS needles")
     )
     budget = f"greatest({tile_bytes}, {_BYTES_PER_NEEDLE} * least(sum(needles), {tile_needles}))"
     grid = sizes.groupBy("site_id").agg(

@@ -10,7 +10,10 @@ from statcube.spec import HOUSEHOLD_SIZE, SERIES_YEAR, CubeSpec
 
 
 def total_reconciliation(readings: DataFrame, spec: CubeSpec = HOUSEHOLD_SIZE) -> DataFrame:
-    """Per series and year: do the categories add up to the total, and do the shares fit them?"""
+    """Per series and year: do the categories add up to the total, and do the shares fit them?
+
+    The window holds one row per category, and the aggregation after it needs no further shuffle.
+    """
     is_total = f"category = {literal(spec.total)}"
     total = f"max(IF({is_total}, struct(count_amount), NULL))"
     members = (

@@ -85,7 +85,10 @@ def request_results(requests: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def completeness(results: DataFrame, replies: DataFrame, descriptors: DataFrame) -> DataFrame:
-    """Per good request: the cells that came, the distinct ones, and those with undeclared codes."""
+    """Per good request: the cells that came, the distinct ones, and those with undeclared codes.
+
+    A reply is one row and is checked in place, so its cells are never shuffled.
+    """
     # Dimension 2 holds periods, 3 variables, and the later ones the classifications in order.
     declared = {"d2c": "periodos.codigo", "d3c": "variaveis.id"}
     declared |= {f"d{i + 4}c": f"get(classificacoes, {i}).categorias.id" for i in range(6)}
@@ -93,27 +96,23 @@ def completeness(results: DataFrame, replies: DataFrame, descriptors: DataFrame)
         "table_id",
         *named(**{f"{d}_codes": f"CAST({sql} AS array<string>)" for d, sql in declared.items()}),
     )
-    request = ["table_id", "territory", "chunk_no", "estimated_cells"]
-    good = results.where("outcome = 'ok'").select(*request, "reply_id").join(code_lists, "table_id")
-    bodies = replies.select("reply_id", "http_status", "body").dropDuplicates(["reply_id"])
-    cells = good.join(shuffled(bodies), "reply_id").selectExpr(
-        "* EXCEPT (body)", f"explode_outer({parse_cells(CODE_COLUMNS)}) AS cell"
-    )
+    request = ["territory", "chunk_no", "estimated_cells", "cell_count"]
+    good = results.where("outcome = 'ok'").select(*REPLY, *request).join(code_lists, "table_id")
+    bodies = distinct_replies(replies.select(*REPLY, "http_status", "body"))
+
     codes = {name: f"coalesce(cell.{name.upper()}, '')" for name in CODE_COLUMNS}
+    identities = f"transform(cells, cell -> to_json(array({', '.join(codes.values())})))"
     undeclared = " OR ".join(
         f"array_size({d}_codes) > 0 AND NOT array_contains({d}_codes, {codes[d]})" for d in declared
     )
-    distinct = cells.groupBy(*request, *named(**codes)).agg(
-        *named(copies="count(cell)", undeclared=f"count_if(cell IS NOT NULL AND ({undeclared}))")
-    )
-    counted = distinct.groupBy(*request).agg(
-        *named(
-            cell_count="sum(copies)",
-            distinct_cells="count_if(copies > 0)",
-            undeclared_cells="sum(undeclared)",
-        )
+    checks = named(
+        distinct_cells=f"bigint(size(array_distinct({identities})))",
+        undeclared_cells=f"bigint(size(filter(cells, cell -> {undeclared})))",
+        coverage_pct="distinct_cells / estimated_cells * 100",
     )
-    return counted.selectExpr("*", "distinct_cells / estimated_cells * 100 AS coverage_pct")
+    answered = good.join(shuffled(bodies), list(REPLY))
+    decoded = answered.select("*", *named(cells=parse_cells(CODE_COLUMNS)))
+    return decoded.select("table_id", *request, *checks)
 
 
 def field_drift(replies: DataFrame) -> DataFrame:

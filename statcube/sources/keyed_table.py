@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statcube.operators.joins import broadcast_if_small
 from statcube.sources.storage import complete_versions, empty, publish_parquet, size_of
 
 # Changes are folded in once they are this share of the table's size, or this many.
@@ -89,7 +90,7 @@ class KeyedTable:
         stored = rows.withColumn("version", F.lit(whole)).unionByName(_unflagged(changed))
         if self.combine:
             return self.combine(stored.drop("version"))
-        newer = changed.where("_replaces").select(*self.key, "version")
+        newer = broadcast_if_small(changed.where("_replaces").select(*self.key, "version"))
         same_key = " AND ".join(f"stored.{name} = newer.{name}" for name in self.key)
         replaced = F.expr(f"{same_key} AND stored.version < newer.version")
         return stored.alias("stored").join(newer.alias("newer"), replaced, "anti").drop("version")

@@ -27,7 +27,7 @@ def write_workbooks(rows: DataFrame, folder: str, one_sheet: bool = False) -> Da
     The first two columns are ``file_name`` and ``sheet_name``; the others are the content. The rows
     of a file must be consecutive within one partition, in the order wanted, as they are after
     ``repartition`` and ``sortWithinPartitions``. They stream through a task, which holds only the
-    compressed workbook. With ``one_sheet``, all rows go to the sheet that their file's first names.
+    compressed workbook. With ``one_sheet``, a file has a single sheet, named by its first row.
     """
     if rows.columns[:2] != ["file_name", "sheet_name"]:
         raise ValueError("the first two columns must be file_name and sheet_name")
@@ -52,7 +52,8 @@ def read_workbooks(
     origin = "file_name string, sheet_name string, row_no bigint"
     versions = storage.complete_versions(spark, folder, _MANIFEST)
     location = f"{folder}/version={versions[-1]}" if versions else folder
-    if not storage.exists(spark, location) or storage.unused_version(spark, location):
+    only_unfinished = not versions and storage.unused_version(spark, folder) > 0
+    if only_unfinished or not storage.exists(spark, location):
         return storage.empty(spark, f"{origin}, {schema}")
 
     files = spark.read.load(location, "binaryFile", pathGlobFilter="*.xlsx")
