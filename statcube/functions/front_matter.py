@@ -1,5 +1,7 @@
 """The fields that the blog reads from one YAML block."""
 
+from itertools import accumulate
+
 try:
     import yaml
 except ImportError:
@@ -10,20 +12,23 @@ FIELDS_TYPE = (
     "listing:struct<folder:string,sort:string,tags:array<string>>>"
 )
 
-# The fast loader recurses without a depth check, so it only gets blocks too short to overflow it.
-_FAST_LOADER_LIMIT = 4096
+# The loader recurses without a check of its own, so deeper blocks must never reach it.
+MAX_DEPTH = 100
 
 
 def fields(block: str | None) -> dict | None:
-    """The block's fields with every scalar as text, or ``None`` unless it is a YAML mapping."""
+    """The block's fields with every scalar as text, or ``None`` unless it is a YAML mapping.
+
+    Length does not matter, but a block nested more than ``MAX_DEPTH`` deep counts as invalid.
+    """
     if yaml is None:
         raise ImportError("reading blog sources needs PyYAML: install statcube[blog]")
     if block is None:
         return None
-    fast = yaml.__with_libyaml__ and len(block) <= _FAST_LOADER_LIMIT
+    loader = yaml.CBaseLoader if yaml.__with_libyaml__ else yaml.BaseLoader
     try:
-        values = yaml.load(block, yaml.CBaseLoader if fast else yaml.BaseLoader)
-    except (yaml.YAMLError, RecursionError, ValueError):
+        values = None if _is_too_deep(block, loader) else yaml.load(block, loader)
+    except (yaml.YAMLError, ValueError):
         return None
     if not isinstance(values, dict):
         return None
@@ -34,6 +39,17 @@ def fields(block: str | None) -> dict | None:
     }
 
 
+def _is_too_deep(block: str, loader: type) -> bool:
+    """Every level needs an indicator character, so only blocks with many are parsed to find out."""
+    if sum(map(block.count, "[{-?:")) <= MAX_DEPTH:
+        return False
+    steps = (
+        isinstance(event, yaml.CollectionStartEvent) - isinstance(event, yaml.CollectionEndEvent)
+        for event in yaml.parse(block, loader)
+    )
+    return any(depth > MAX_DEPTH for depth in accumulate(steps))
+
+
 def _text(value: object) -> str | None:
     """A non-empty scalar. Half a surrogate pair, which an escape can spell, becomes ``?``."""
     return value.encode(errors="replace").decode() if isinstance(value, str) and value else None

@@ -1,5 +1,6 @@
 """Links and sections of one HTML page. Texts come back raw; Spark normalises their spacing."""
 
+import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from dataclasses import dataclass
@@ -8,6 +9,8 @@ from operator import attrgetter
 
 _NOT_TEXT = ("script", "style")
 _START = attrgetter("start")
+# Python refuses to read thousands of digits; eight already lie beyond every character.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass
@@ -30,15 +33,17 @@ class _Page(HTMLParser):
         self._boundary = boundary
         self._open: list[_Element] = []
         self._open_tags: Counter[str] = Counter()
-        try:
-            self.feed(html)
-            self.close()
-        except (AssertionError, ValueError):
-            # The parser gives up on some broken declarations; the page then ends there.
-            pass
+        self.feed(_LONG_REFERENCE.sub(r"&#\1", html))
+        self.close()
         for element in self._open:
             element.end = len(self.tokens)
 
+    def parse_html_declaration(self, start: int) -> int:
+        """As in browsers, ``<![`` opens a comment that the next ``>`` ends, whatever it holds."""
+        if self.rawdata.startswith("<![", start):
+            return self.parse_bogus_comment(start)
+        return super().parse_html_declaration(start)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
             self.handle_endtag("a")

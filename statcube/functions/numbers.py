@@ -94,15 +94,24 @@ def percent_text(number: str) -> str:
 def _grouped(number: str, decimals: int) -> str:
     """``1,234.5``, rounded from the exact value with ties to even; negative zero counts as zero.
 
-    From 2**53 on Java prints a double's shortest digits and pads with zeros, so such values go
-    through an exact decimal made of two 63-bit halves. That ends at 2**126, about 8.5e37.
+    From 2**53 on Java prints a double's shortest digits and pads with zeros, so those digits are
+    worked out here.
     """
-    half = 2**63
-    exact = (
-        f"CAST(bigint(({number}) / {half}D) AS decimal(19)) * {half}BD"
-        f" + bigint(({number}) % {half}D)"
-    )
-    return f"""IF(
-        abs({number}) >= {2**53}D AND abs({number}) < {float(2**126)!r}D,
-        format_number({exact}, {decimals}),
-        format_number(({number}) + 0D, {decimals}))"""
+    rounded = f"format_number(({number}) + 0D, {decimals})"
+    exact = f"concat({_exact_integer('x')}, '{'.' * bool(decimals)}{'0' * decimals}')"
+    is_large = f"abs({finite(number)}) >= {2**53}D"
+    return f"IF({is_large}, {let('x', f'double({number})', exact)}, {rounded})"
+
+
+def _exact_integer(number: str) -> str:
+    """Long multiplication from the double's 21 words of 50 bits into groups of three digits.
+
+    Each word multiplies the groups from right to left; the carry travels at the head of the array.
+    """
+    word = f"bigint(abs({number}) / pow(2, 50 * word) % {2**50}D)"
+    product = f"(digits * {2**50} + done[0])"
+    step = f"concat(array({product} div 1000, {product} % 1000), slice(done, 2, size(done)))"
+    multiplied = f"aggregate(reverse(groups), array({word}), (done, digits) -> {step})"
+    groups = f"aggregate(sequence(20, 0), array_repeat(0L, 103), (groups, word) -> {multiplied})"
+    padded = f"array_join(transform({groups}, digits -> lpad(string(digits), 3, '0')), ',')"
+    return f"concat(IF({number} < 0, '-', ''), trim(LEADING '0,' FROM {padded}))"

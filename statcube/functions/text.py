@@ -21,9 +21,9 @@ def normalize_label(text: str) -> str:
 def fold_case(text: str) -> str:
     """Lower-case each character on its own, so that positions in the text stay the same.
 
-    Only two letters need help: ``İ`` would become two characters and ``Σ`` depends on its place.
+    Only two letters need help: ``İ`` would become two characters, and sigma has two small forms.
     """
-    return f"lower(replace(replace({text}, 'İ', 'i'), 'Σ', 'σ'))"
+    return f"replace(lower(replace({text}, 'İ', 'i')), 'ς', 'σ')"
 
 
 def word_count(text: str) -> str:

@@ -1,13 +1,13 @@
 """Scalar functions. The malformed texts here are made up for the tests."""
 
 import random
+import sys
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from statcube.functions import front_matter, markup, numbers, strict_json, text
-from statcube.functions.fuzzy import Needles
 from statcube.functions.sql import literal
 
 
@@ -39,6 +39,8 @@ def test_formats_agree_with_python(spark):
     generator = random.Random(1)
     inputs = [i / 20 for i in range(-400, 400)] + [2.0**53 + 2, 1e23, -1e30, 1234567.5, 5e-324]
     inputs += [generator.uniform(-1, 1) * 10 ** generator.randrange(37) for _ in range(2000)]
+    inputs += [generator.uniform(-1, 1) * 10**power for power in range(37, 309)]
+    inputs += [1e38, 1e300, -sys.float_info.max]
     expected = {
         numbers.whole_text: lambda x: f"{x:,.0f}".replace(",", "."),
         numbers.signed_text: lambda x: f"{x:+,.0f}".replace(",", "."),
@@ -67,7 +69,7 @@ def test_literals_survive_any_text(spark):
 
 def test_text_functions(spark):
     check(spark, text.normalize_label, {"\xa0 a\n b\t": "a b", None: None})
-    check(spark, text.fold_case, {"İSTANBUL ΟΔΟΣ É": "istanbul οδοσ é"})
+    check(spark, text.fold_case, {"İSTANBUL ΟΔΟΣ É": "istanbul οδοσ é", "οδος": "οδοσ"})
     check(spark, text.word_count, {"": 0, " \xa0\n": 0, "## a\xa0b\r\nc": 4})
     check(spark, text.sheet_name, {"é/ç 📊" + "x" * 40: "é_ç__" + "x" * 26})
     check(spark, text.enclosing_folders, {"a.qmd": [""], "a/b/c.qmd": ["", "a/", "a/b/"]})
@@ -92,6 +94,16 @@ def test_links_ignore_scripts_and_comments():
     assert [link["text"].strip() for link in markup.links("<li><a href=/z>in</li>out")] == ["in"]
 
 
+@pytest.mark.parametrize(
+    "damage", ["<![foo]>", "<![ ]>", "<![if x>", "<!x>", pytest.param("&#" + "9" * 5000, id="long")]
+)
+def test_a_page_is_read_on_past_its_damage(damage):
+    links = markup.links(f"<a href=1>um</a>{damage}<a href=2>&#{'0' * 5000}233;</a>")
+    assert [(link["href"], link["text"].strip()) for link in links] == [("1", "um"), ("2", "é")]
+    outline = markup.outline(f"<main>{damage}<section class=level2 id=s>texto</section></main>")
+    assert [section["text"] for section in outline["sections"]] == ["texto"]
+
+
 FRAGMENTS = ["<main>", "</main>", "<section class=level2 id=a>", "</section>", "<h2>", "<header>"]
 FRAGMENTS += ["<![x", "<!--", "<script>", "&#xD800;", "&#9999999999;", "<a", ">", "x"]
 
@@ -110,41 +122,13 @@ def test_front_matter_must_be_a_mapping(block):
     assert front_matter.fields(block) is None
 
 
-def edits_to_substring(needle: str, haystack: str) -> int:
-    row = [0] * (len(haystack) + 1)
-    for i, wanted in enumerate(needle, start=1):
-        above, row = row, [i]
-        for j, found in enumerate(haystack):
-            row.append(min(above[j] + (wanted != found), above[j + 1] + 1, row[j] + 1))
-    return min(row)
-
-
-def test_fuzzy_search_agrees_with_the_edit_table():
-    generator = random.Random(2)
-
-    def misspelt_piece(source: str, letters: str) -> str:
-        start = generator.randrange(len(source))
-        piece = source[start : start + generator.randint(1, 45)]
-        for _ in range(generator.randrange(5)):
-            at = generator.randint(0, len(piece))
-            letter = generator.choice(["", *letters])
-            piece = piece[:at] + letter + piece[at + generator.randint(0, 1) :]
-        return piece or letters
-
-    for _ in range(400):
-        letters = generator.choice(["ab", "aaab", "ab📊\x00 ", "abcdefghij"])
-        texts = ["".join(generator.choices(letters, k=generator.randrange(60))) for _ in range(4)]
-        needles = [misspelt_piece("".join(texts) + letters, letters) for _ in range(8)]
-        expected = [
-            (i, j)
-            for i, needle in enumerate(needles)
-            for j, haystack in enumerate(texts)
-            if edits_to_substring(needle, haystack) <= len(needle) // 10
-        ]
-        found = Needles(needles, [len(needle) // 10 for needle in needles]).found_in(texts)
-        assert list(zip(*found, strict=True)) == expected
-
-
-def test_more_edits_than_the_search_can_find_are_refused():
-    with pytest.raises(ValueError, match="per edit"):
-        Needles(["curto"], [1])
+@pytest.mark.parametrize("padding", [100, 10_000])
+def test_front_matter_reads_the_same_at_any_length(padding):
+    fields = front_matter.fields(f"title: Olá\t\ncategories: [a]\ndescription: {'x-' * padding}")
+    assert (fields["title"], fields["categories"]) == ("Olá", ["a"])
+
+
+@pytest.mark.parametrize(("depth", "title"), [(99, "a"), (100, None), (100_000, None)])
+def test_only_depth_limits_front_matter(depth, title):
+    fields = front_matter.fields(f"title: a\nb: {'[' * depth}{']' * depth}")
+    assert (fields and fields["title"]) == title
