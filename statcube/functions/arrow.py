@@ -1,8 +1,11 @@
-"""Run a small Python helper over a column in Arrow batches."""
+"""Run small Python helpers over Arrow batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -22,3 +25,17 @@ def map_values(helper: Callable, column: Column | str, result_type: str) -> Colu
         return pa.array([helper(value) for value in values.to_pylist()], arrow_type)
 
     return F.arrow_udf(apply, spark_type).asNondeterministic()(column)
+
+
+def consecutive_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """One batch for each run of rows with the same ``key``; the caller bounds a run's size."""
+
+    def runs() -> Iterator[tuple[object, pa.RecordBatch]]:
+        for batch in batches:
+            encoded = pc.run_end_encode(batch[key])
+            bounds = pairwise([0, *encoded.run_ends.to_pylist()])
+            for value, (start, stop) in zip(encoded.values.to_pylist(), bounds):
+                yield value, batch.slice(start, stop - start)
+
+    for _, pieces in groupby(runs(), itemgetter(0)):
+        yield pa.concat_batches([piece for _, piece in pieces])

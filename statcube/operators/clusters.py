@@ -14,15 +14,15 @@ from statcube.sources.storage import checkpoint
 # Percentages add up to 100, so steps of 10 give at most 8,008 histogram cells for six bands.
 _HISTOGRAM_STEP = 10
 _RESTARTS = 8
-_MAX_PASSES = 100
 _SETTLED_SHARE = 0.005
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, clusters: int = 4, max_passes: int = 1000) -> DataFrame:
     """Add ``cluster_no``, by rising share of the last band, and the ``distance`` to its mean.
 
     Passes stop once at most 0.5% of the profiles are nearer to another cluster's mean. There are
-    fewer clusters only if there are fewer distinct profiles.
+    fewer clusters only if there are fewer distinct profiles. It is an error if ``max_passes`` do
+    not get that far.
     """
     profiles = checkpoint(profiles)
     example = profiles.first()
@@ -33,7 +33,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     cell = f"transform(profile, share -> int(share / {_HISTOGRAM_STEP}))"
     centres = previous = _starting_centres(_summarise(profiles, bands, cell), clusters)
     comparable = False
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         groups = _summarise(profiles, bands, _nearest(centres), was=_nearest(previous))
         moved = sum(group.moved for group in groups) / sum(group.size for group in groups)
         if comparable and moved <= _SETTLED_SHARE:
@@ -42,6 +42,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
         comparable = split is None
         previous = centres[[group.label for group in groups]]
         centres = _means(groups) if comparable else split
+    else:
+        raise ArithmeticError(f"the clusters have not settled after {max_passes} passes")
 
     # ``previous`` now defines the clusters, and ``centres`` are their means.
     numbers = np.argsort(np.argsort(centres[:, -1], kind="stable")) + 1

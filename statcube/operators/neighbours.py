@@ -1,63 +1,59 @@
 """The territories of a table whose profiles are most alike.
 
-Profiles are compared only inside blocks of bounded size, so the work grows in line with their
-number. A table that fits one block gets exact neighbours. A larger one is ordered along several
-differently rotated Z-order curves and cut into blocks along each: near profiles share a block on
-most curves, and the best candidates over all curves are kept.
+Every table is ordered along several differently rotated Z-order curves and cut into blocks along
+each. Profiles are compared only inside a block, so the work grows in line with their number. Near
+profiles share a block on most curves, and the best candidates over all curves are kept.
 """
 
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statcube.functions.arrow import map_values
-from statcube.operators.skew import KeyLoad, in_order, salted_join
+from statcube.functions.arrow import consecutive_groups
+from statcube.operators.skew import KeyLoad, in_order
 from statcube.sources.storage import checkpoint
 from statcube.spec import SERIES
 
-_SCHEMA = "table_id bigint, territory string, pos int, neighbour string, distance double"
+_SCHEMA = "table_id bigint, territory string, neighbour string, distance double"
 
 
 def nearest_profiles(
-    profiles: DataFrame, count: int = 5, block_size: int = 1024, curves: int = 6
+    profiles: DataFrame, count: int = 5, block_size: int = 256, curves: int = 8
 ) -> DataFrame:
     """For each profile the ``count`` nearest others of its table, with their true distances."""
     profiles = checkpoint(profiles.select(*SERIES, "profile"))
-    crowded = profiles.groupBy("table_id").count().where(f"count > {block_size:d}")
 
-    def search(blocks: DataFrame, *block: str) -> DataFrame:
-        return blocks.groupBy(*block).applyInArrow(lambda rows: _nearest(rows, count), _SCHEMA)
+    @F.arrow_udf("array<binary>")
+    def locate(points: pa.Array) -> pa.Array:
+        return _curve_positions(_as_matrix(points), curves)
 
-    if crowded.isEmpty():
-        return search(profiles, "table_id")
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_nearest(block, count) for block in consecutive_groups(batches, "block"))
 
+    located = profiles.select("*", F.posexplode(locate("profile")).alias("curve", "place"))
     load = KeyLoad.measure(profiles, ["table_id"])
-    small, large = (
-        salted_join(profiles, crowded, ["table_id"], "territory", how, load)
-        for how in ("anti", "semi")
+    stretch = f"(pos - 1) * ceil(group_size / {block_size:d}) div group_size"
+    blocks = (
+        in_order(located, ["table_id", "curve"], ["place", "territory"], load=load)
+        .selectExpr(*SERIES, "profile", f"concat_ws('/', table_id, curve, {stretch}) AS block")
+        .repartition("block")
+        .sortWithinPartitions("block", "territory")
     )
-    locate = partial(_curve_positions, *_random_frames(len(profiles.first().profile), curves))
-    located = large.select(
-        "*", F.posexplode(map_values(locate, "profile", "array<binary>")).alias("curve", "place")
-    )
-    blocks = in_order(located, ["table_id", "curve"], ["place", "territory"], load=load).selectExpr(
-        *SERIES,
-        "profile",
-        "curve",
-        f"(pos - 1) * ceil(group_size / {block_size:d}) div group_size AS block",
-    )
-    candidates = search(blocks, "table_id", "curve", "block").drop("pos").distinct()
+    candidates = blocks.mapInArrow(search, _SCHEMA).repartition(*SERIES).distinct()
     rank = f"row_number() OVER (PARTITION BY {', '.join(SERIES)} ORDER BY distance, neighbour)"
-    best = candidates.withColumn("pos", F.expr(rank)).where(f"pos <= {count:d}")
-    return search(small, "table_id").unionByName(best)
+    ranked = candidates.selectExpr(*SERIES, f"{rank} AS pos", "neighbour", "distance")
+    return ranked.where(f"pos <= {count:d}")
+
 
+def _as_matrix(profiles: pa.ListArray) -> np.ndarray:
+    return profiles.flatten().to_numpy().reshape(len(profiles), -1)
 
-def _nearest(block: pa.Table, count: int) -> pa.Table:
-    block = block.sort_by("territory")
-    points = np.array(block["profile"].to_pylist())
+
+def _nearest(block: pa.RecordBatch, count: int) -> pa.RecordBatch:
+    points = _as_matrix(block["profile"])
     rows, count = np.arange(len(points)), min(count, len(points) - 1)
     distances = np.sqrt(sum((axis[:, None] - axis) ** 2 for axis in points.T))
     distances[rows, rows] = np.inf
@@ -67,27 +63,23 @@ def _nearest(block: pa.Table, count: int) -> pa.Table:
         lengths[pos] = distances[rows, picked[pos]]
         distances[rows, picked[pos]] = np.inf
     owners = block.take(np.tile(rows, count))
-    return pa.table(
+    return pa.record_batch(
         {
             "table_id": owners["table_id"],
             "territory": owners["territory"],
-            "pos": np.repeat(np.arange(1, count + 1, dtype=np.int32), len(rows)),
             "neighbour": block["territory"].take(picked.ravel()),
             "distance": lengths.ravel(),
         }
     )
 
 
-def _random_frames(dimensions: int, curves: int) -> tuple[np.ndarray, np.ndarray]:
-    """A fixed rotation and shift per curve."""
-    generator = np.random.default_rng(0)
+def _curve_positions(points: np.ndarray, curves: int) -> pa.ListArray:
+    """Each point's interleaved coordinate bits on each curve; rotated, it lies within ±100."""
+    generator, (n_points, dimensions) = np.random.default_rng(0), points.shape
     rotations, _ = np.linalg.qr(generator.normal(size=(curves, dimensions, dimensions)))
-    return rotations, generator.uniform(0, 0.5, size=(curves, dimensions))
-
-
-def _curve_positions(rotations: np.ndarray, shifts: np.ndarray, profile: list) -> list[bytes]:
-    """The profile's interleaved coordinate bits on each curve; rotated, it lies within ±100."""
-    unit = (rotations @ np.array(profile) + 100) / 400 + shifts
-    coordinates = (unit * 2**32).astype(">u4")[..., None]
-    bits = np.unpackbits(coordinates.view(np.uint8), axis=2)
-    return [np.packbits(curve.T).tobytes() for curve in bits]
+    shifts = generator.uniform(0, 0.5, size=(curves, dimensions))
+    unit = (np.einsum("cij,pj->pci", rotations, points) + 100) / 400 + shifts
+    coordinates = np.ascontiguousarray(unit * 2**32, ">u4")[..., None]
+    bits = np.unpackbits(coordinates.view(np.uint8), axis=3)
+    places = np.packbits(bits.swapaxes(2, 3).ravel()).view(f"V{4 * dimensions}")
+    return pa.array(places.reshape(n_points, curves).tolist(), pa.list_(pa.binary()))

@@ -11,7 +11,6 @@ from statcube.operators.territories import family_links, family_roles
 from statcube.spec import HOUSEHOLD_SIZE, CubeSpec
 
 _TOLERANCE = 1e-13
-_MAX_SWEEPS = 100_000
 
 
 def rake_bands(
@@ -54,14 +53,24 @@ def rake_bands(
     )
 
 
-def fit_margins(family: dict) -> list[list[float]]:
-    """Iterative proportional fitting of positive ``counts`` to ``columns`` and scaled ``rows``."""
+def fit_margins(family: dict, max_sweeps: int = 10_000) -> list[list[float]]:
+    """Proportional fitting of positive ``counts`` to ``columns`` and scaled ``rows``.
+
+    Plain sweeps crawl when some counts are nearly zero, so each is followed by a Newton step on
+    the bands' factors. A fit that does not reach the tolerance is an error, never a result.
+    """
     counts, rows, columns = (np.array(family[name]) for name in ("counts", "rows", "columns"))
-    rows = rows * (columns.sum() / rows.sum())
-    for _ in range(_MAX_SWEEPS):
-        counts *= (rows / counts.sum(axis=1))[:, None]
-        correction = columns / counts.sum(axis=0)
-        counts *= correction
-        if not np.abs(correction - 1).max() > _TOLERANCE:
-            break
-    return counts.tolist()
+    unit = columns.max()
+    counts, rows, columns = counts / counts.max(), rows / rows.max(), columns / unit
+    rows = (rows * (columns.sum() / rows.sum()))[:, None]
+    for _ in range(max_sweeps):
+        counts *= columns / counts.sum(axis=0)
+        counts *= rows / counts.sum(axis=1, keepdims=True)
+        sums = counts.sum(axis=0)
+        if np.abs(columns / sums - 1).max() <= _TOLERANCE:
+            return (counts * unit).tolist()
+        slopes = np.eye(len(sums)) - (counts / sums).T @ (counts / rows)
+        step = np.linalg.lstsq(slopes + columns, columns / sums - 1)[0]
+        counts *= np.exp(step / max(1, np.ptp(step)))
+        counts *= rows / counts.sum(axis=1, keepdims=True)
+    raise ArithmeticError(f"no fit to the margins after {max_sweeps} sweeps: {family}")

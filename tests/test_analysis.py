@@ -13,7 +13,7 @@ from statcube.operators.clusters import cluster_profiles
 from statcube.operators.forecast import share_forecast
 from statcube.operators.neighbours import nearest_profiles
 from statcube.operators.profiles import size_profiles
-from statcube.operators.raking import rake_bands
+from statcube.operators.raking import fit_margins, rake_bands
 from statcube.operators.recovery import recover_missing_cells
 from statcube.plans import analysis
 from statcube.plans.inputs import stored_readings
@@ -124,6 +124,29 @@ def test_raking_keeps_a_consistent_family_and_skips_an_incomplete_one(spark):
     assert [(row.ref_year, row.adjusted - row.amount) for row in rows] == [(2020, 0)] * 12
 
 
+@pytest.mark.parametrize("tiny", [1e-3, 1e-9, 1e-30])
+def test_raking_reaches_the_margins_of_a_nearly_split_family(tiny):
+    family = {"counts": [[1.0, 1.0], [tiny, 1.0]], "rows": [1.0, 1.0], "columns": [1.0, 1.0]}
+    fitted = np.array(fit_margins(family))
+    assert [*fitted.sum(axis=0), *fitted.sum(axis=1)] == pytest.approx([1] * 4, abs=1e-12)
+    with pytest.raises(ArithmeticError, match="no fit"):
+        fit_margins(family, max_sweeps=1)
+
+
+def test_raking_converges_for_counts_of_any_size():
+    generator = np.random.default_rng(0)
+    for children in [1, 2, 3, 5, 40] * 60:
+        counts, rows, columns = (10 ** generator.uniform(-9, 6, n) for n in [(children, 6), children, 6])
+        fitted = np.array(fit_margins({"counts": counts, "rows": rows, "columns": columns}))
+        assert fitted.sum(axis=0) / columns == pytest.approx([1] * 6, abs=1e-12)
+
+
+def test_unsettled_clusters_are_an_error(spark):
+    frame = spark.createDataFrame([(1, "n1/1", 2020, [50.0, 50.0])], PROFILES)
+    with pytest.raises(ArithmeticError, match="not settled"):
+        cluster_profiles(frame, max_passes=1)
+
+
 def test_ancestors_of_a_deep_chain_that_ends_in_a_cycle(spark):
     parents = {f"n1/{i}": f"n1/{i + 1}" for i in range(20)} | {"n1/20": "n1/14", "n2/1": "n9/9"}
     found = dict(territories.ancestors(table(spark, "territories", tree(parents))).collect())
