@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from statcube.llm.batches import chunks, list_array
 from statcube.llm.corpus import share, texts_of, whole_text
 from statcube.llm.learning import Weights, descend, fit_temperature, sigmoid
-from statcube.llm.random_indexing import WordVectors
+from statcube.llm.random_indexing import SUMMARIES, WordVectors
 from statcube.operators.joins import shuffled
 
 _CALIBRATE_EVERY = 5
@@ -62,12 +62,21 @@ def fit_quality_model(
     if len(set(targets)) < 2:
         return QualityModel(vectors, np.zeros(vectors.width), np.ones(vectors.width), weights, 1.0)
 
-    mean, spread = inputs.mean(axis=0, dtype=float), inputs.std(axis=0, dtype=float) + 0.05
+    # The many components of the means would let the network memorise words. So they are scaled
+    # up less than the summaries, and are hidden in a quarter of each batch.
+    is_summary = np.arange(vectors.width) >= vectors.width - SUMMARIES
+    mean = inputs.mean(axis=0, dtype=float)
+    spread = inputs.std(axis=0, dtype=float) + np.where(is_summary, 0.1, 0.5)
     inputs = (inputs - mean) / spread
     aside = np.arange(len(targets)) % _CALIBRATE_EVERY == _CALIBRATE_EVERY - 1
     learnt = np.flatnonzero(~aside)
-    gradients = lambda rows: _gradients(weights, inputs[learnt[rows]], targets[learnt[rows]])
-    descend(weights, gradients, len(learnt), steps)
+
+    def gradients(rows: np.ndarray) -> Weights:
+        batch = inputs[learnt[rows]]
+        batch[::4] *= is_summary
+        return _gradients(weights, batch, targets[learnt[rows]])
+
+    descend(weights, gradients, len(learnt), steps, decay=0.1)
     temperature = fit_temperature(_forward(weights, inputs[aside])[1], targets[aside])
     return QualityModel(vectors, mean, spread, weights, temperature)
 

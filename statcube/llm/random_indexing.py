@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame
 
 from statcube.llm.batches import Words, chunks, list_array, run_starts, string_hashes, text_bytes
 
+# A pooled vector ends with this many numbers that are not components of a mean.
+SUMMARIES = 3
+
 _SIGNS_PER_VECTOR = 4
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _ROWS_PER_PART = 32
@@ -29,12 +32,15 @@ class WordVectors:
 
     @classmethod
     def learn(cls, texts: DataFrame, rows: int = 1 << 14, dimensions: int = 64) -> "WordVectors":
-        """Sum over every neighbouring pair of tokens in ``texts.text``, in exact integers."""
+        """Sum over every neighbouring pair of tokens in ``texts.text``, in exact integers.
+
+        Frequent tokens all keep much the same company, and unseen ones keep none, so each also
+        gets its own index vector, with the weight of all its neighbours together.
+        """
+        places = np.random.default_rng(0).integers(dimensions, size=(_SIGNS_PER_VECTOR, rows))
 
         def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros(rows * dimensions, np.int64)
-            random = np.random.default_rng(0)
-            places = random.integers(dimensions, size=(_SIGNS_PER_VECTOR, rows))
             for batch in chunks(batches):
                 tokens, offsets = token_rows(batch["text"], rows)
                 follows = np.ones(len(tokens) + 1, bool)
@@ -52,13 +58,15 @@ class WordVectors:
         table = np.zeros((rows, dimensions))
         for part, sums in zip(totals["part"].to_numpy() * _ROWS_PER_PART, totals["sums"]):
             table[part : part + _ROWS_PER_PART] = sums.values.to_numpy().reshape(-1, dimensions)
-        table /= np.maximum(1, np.linalg.norm(table, axis=1, keepdims=True))
-        return cls(table.astype(np.float32))
+        table = _shortened(table)
+        for number, place in enumerate(places):
+            table[np.arange(rows), place] += (-1) ** number / _SIGNS_PER_VECTOR**0.5
+        return cls(_shortened(table).astype(np.float32))
 
     @property
     def width(self) -> int:
         """The length of a pooled vector."""
-        return 2 * self.table.shape[1] + 3
+        return 2 * self.table.shape[1] + SUMMARIES
 
     def pool(self, texts: pa.Array) -> np.ndarray:
         """One vector per text, all zero for a text without tokens.
@@ -75,8 +83,9 @@ class WordVectors:
             starts = run_starts(ordered)
             shares = np.full((2, len(starts)), 1 / len(starts), np.float32)
             shares[0] = np.diff(starts, append=len(own)) / len(own)
-            pooled[text, :-3] = (shares @ self.table.take(ordered[starts], axis=0)).ravel()
-            pooled[text, -3:] = self._likeness(own), *np.log([len(own), len(own) / len(starts)])
+            means = shares @ self.table.take(ordered[starts], axis=0)
+            sizes = np.log([len(own), len(own) / len(starts)])
+            pooled[text] = np.concatenate([*means, [self._likeness(own)], sizes])
         return pooled
 
     def _likeness(self, tokens: np.ndarray, step: int = 1 << 14) -> float:
@@ -106,6 +115,10 @@ def token_rows(texts: pa.Array, rows: int) -> tuple[np.ndarray, np.ndarray]:
     return tokens[present].astype(np.intp), present.searchsorted(2 * words.offsets)
 
 
+def _shortened(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(1, np.linalg.norm(vectors, axis=1, keepdims=True))
+
+
 def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
