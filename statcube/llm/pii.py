@@ -6,8 +6,10 @@ The weighted votes then label the candidates for a span classifier, which also l
 shape and the words in and around them, and so can decide where no labeler votes.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,6 +24,7 @@ from statcube.llm.pii_labelers import KINDS, LABELERS, Kind
 _CONTEXT_CHARACTERS = 40
 _FEATURES = 1 << 13
 _UNVOTED_SHARE = 0.05
+_LEAST_SEEN = 3
 
 
 @dataclass(frozen=True)
@@ -35,7 +38,7 @@ class SpanClassifier:
         """SQL for the probability that ``candidate`` is personal data."""
         listed = ",".join(f"{weight:.4f}" for weight in self.weights)
         weights = f"CAST(split('{listed}', ',') AS array<double>)"
-        features = f"concat({candidate}.features, {candidate}.vote_features)"
+        features = f"flatten({candidate}.features)"
         return f"1 / (1 + exp(-aggregate({features}, 0D, (total, f) -> total + {weights}[f])))"
 
 
@@ -51,11 +54,11 @@ def pii_candidates(documents: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataF
 def fit_span_classifier(candidates: DataFrame, max_examples: int = 30_000) -> SpanClassifier:
     """Estimate reliabilities from all candidates, and train on at most ``max_examples`` of them.
 
-    The examples are distinct and chosen by hash. Each is also shown without its votes, which
-    makes the other features carry weight. A candidate without votes is taken to be rarely
-    personal. With no candidates, every weight is zero.
+    The examples are distinct and chosen by hash. Each is also shown without its votes, and then
+    without its context, so that the other features learn to stand alone. A candidate without votes
+    is taken to be rarely personal. With no candidates, every weight is zero.
     """
-    spans = candidates.selectExpr("inline(candidates)").select("votes", "features", "vote_features")
+    spans = candidates.selectExpr("inline(candidates)").select("votes", "features")
     patterns = sorted(spans.groupBy("votes").count().collect())
     votes = np.array([row.votes for row in patterns]).reshape(-1, len(LABELERS))
     counts = np.array([count for _, count in patterns])
@@ -65,9 +68,11 @@ def fit_span_classifier(candidates: DataFrame, max_examples: int = 30_000) -> Sp
     votes = np.array([row.votes for row in sample]).reshape(-1, len(LABELERS))
     labels = weak_supervision.posteriors(votes, reliabilities)
     labels = np.where(votes.any(axis=1), labels, _UNVOTED_SHARE)
-    examples = [row.features + row.vote_features for row in sample]
-    examples += [row.features for row in sample]
-    weights = weak_supervision.fit_linear_classifier(examples, np.tile(labels, 2), _FEATURES)
+    # One-off features would only let the classifier memorise its own labels.
+    seen = Counter(feature for row in sample for group in row.features for feature in group)
+    views = (chain(*row.features[:groups]) for groups in (1, 2, 3) for row in sample)
+    examples = [[feature for feature in view if seen[feature] >= _LEAST_SEEN] for view in views]
+    weights = weak_supervision.fit_linear_classifier(examples, np.tile(labels, 3), _FEATURES)
     return SpanClassifier(dict(zip(LABELERS, reliabilities.tolist())), tuple(weights))
 
 
@@ -123,7 +128,7 @@ def _candidates(kind: Kind) -> str:
 
 
 def _described(kind: Kind) -> str:
-    """SQL for candidate ``i`` with its votes and hashed features."""
+    """SQL for candidate ``i``: its votes, and hashed features of it, its context and them."""
 
     def words_of(text: str) -> str:
         return f"regexp_extract_all(lower({text}), {literal(r'[\p{L}0-9]+')}, 0)"
@@ -141,19 +146,21 @@ def _described(kind: Kind) -> str:
         "shape": shape,
         "first": "get(words, 0)",
         "last": "try_element_at(words, -1)",
+    }
+    context = {
         "previous": "get(cues, 0)",
         "earlier": "get(cues, 1)",
         "next": f"get({words_of(f'left(gaps[i + 1], {_CONTEXT_CHARACTERS})')}, 0)",
     }
     votes = {name: f"votes[{number}]" for number, name in enumerate(LABELERS)}
+    groups = (hashed(group, literal(kind.name)) for group in (traits, context))
     described = record(
         kind=literal(kind.name),
         start="ends[i] - length(value)",
         end="ends[i]",
         certain=kind.certain,
         votes="votes",
-        features=hashed(traits, literal(kind.name)),
-        vote_features=hashed(votes | {"all": "votes"}),
+        features=f"array({', '.join(groups)}, {hashed(votes | {'all': 'votes'})})",
     )
     bindings = {
         "votes": f"array({', '.join(getattr(kind, name) for name in LABELERS)})",
