@@ -49,6 +49,18 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
+    """The distinct rows with the lowest hashes, in that order, and at most ``limit`` of them.
+
+    Hashes that are too high by far are filtered out first. Otherwise every task would send its own
+    ``limit`` rows to be merged.
+    """
+    rank = F.xxhash64(*rows.columns)
+    n_distinct = rows.agg(F.approx_count_distinct(rank)).first()[0]
+    contenders = rows.where((rank / 2.0**64 + 0.5) * n_distinct <= 2 * limit)
+    return contenders.distinct().orderBy(rank).limit(limit)
+
+
 def staged(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor.
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statcube.llm.batches import chunks, list_array
-from statcube.llm.corpus import share, texts_of, whole_text
+from statcube.llm.corpus import bounded_sample, share, staged, texts_of, whole_text
 from statcube.llm.learning import Weights, descend, fit_temperature, sigmoid
 from statcube.llm.random_indexing import SUMMARIES, WordVectors
 from statcube.operators.joins import shuffled
@@ -42,7 +42,7 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn word vectors from all documents, and the network from ``labels`` (doc_id, label).
 
-    The network sees at most ``max_labelled`` rows, chosen by a hash of their ids; every fifth is
+    The network sees at most ``max_labelled`` rows, chosen by their hashes; every fifth is
     set aside for the temperature. Null labels are ignored, as are ids with conflicting labels or no
     document. If only one class is left, every text gets that class's smoothed share; with no label
     at all, 0.5.
@@ -120,7 +120,7 @@ def _labelled_sample(
         F.expr("IF(min(label) = max(label), int(min(label) != 0), NULL) AS label")
     )
     usable = agreed.dropna().join(shuffled(texts.select("doc_id")), "doc_id", "semi")
-    chosen = usable.orderBy(F.xxhash64("doc_id")).limit(limit)
+    chosen = bounded_sample(staged(usable, "labels"), limit)
     rows = texts.join(F.broadcast(chosen), "doc_id")
     rows = rows.select(F.xxhash64("doc_id", "text").alias("rank"), "label", "text")
     pooled = rows.mapInArrow(pool, "rank long, label int, pooled array<float>")
