@@ -1,153 +1,41 @@
-"""Find many needles in many texts, each needle within its own number of edits.
-
-This is a hash join on short windows, in numpy. Cut into ``edits // 2 + 1`` parts, a needle keeps
-one part within a single edit in any match; any ten characters of that part and of the matching text
-are then equal once each has lost a character. So a needle is compared only with the places where
-it nearly stands, however many needles share a common word.
-"""
-
-from collections.abc import Iterator, Sequence
+"""Check candidates of an approximate search: is the needle within its edits of some substring?"""
 
 import numpy as np
-
-WINDOW = 10
-_FACTORS = np.random.default_rng(0).integers(2**64, size=WINDOW, dtype=np.uint64)
-_SLOTS_PER_HASH, _MIN_SLOTS = 8, 1 << 15
-_PAIRS_AT_ONCE, _CHARACTERS_AT_ONCE = 1 << 17, 1 << 21
-
-
-class _Strings:
-    """Strings end to end as code points above zero, followed by a window of padding."""
-
-    def __init__(self, strings: Sequence[str]) -> None:
-        joined = "".join(strings) + " " * WINDOW
-        self.codes = np.frombuffer(joined.encode("utf-32-le"), "<u4") + 1
-        self.lengths = np.array([len(string) for string in strings], int)
-        self.ends = self.lengths.cumsum()
-        self.starts = self.ends - self.lengths
-
-
-class Needles:
-    """Non-empty search strings, each allowed at most one edit per ``WINDOW`` characters.
-
-    Each part of a needle is represented by one of its windows, a *probe*, filed in a hash table.
-    """
-
-    def __init__(self, needles: Sequence[str], edits: Sequence[int]) -> None:
-        self._needles, self._edits = _Strings(needles), np.array(edits)
-        if np.any(self._needles.lengths < np.maximum(self._edits * WINDOW, 1)):
-            raise ValueError(f"a needle needs {WINDOW} characters per edit, and at least one")
-        self._probe_needle, self._probe_offset = needle, offset = self._choose_probes()
-
-        # An exact needle is filed under its first characters, any other under the ten deletions.
-        kinds = np.arange(2 * WINDOW - 2)[:, None]
-        is_prefix = kinds == np.minimum(self._needles.lengths[needle], WINDOW - 1) - 1
-        filed = np.where(self._edits[needle] > 0, kinds >= WINDOW - 2, is_prefix)
-        hashes = self._hash_windows(needle, offset)[filed]
-        self._entry_hash, self._entry_probe = np.sort(hashes), filed.nonzero()[1][hashes.argsort()]
-
-        self._slot_bits = max(len(hashes) * _SLOTS_PER_HASH, _MIN_SLOTS).bit_length()
-        self._slot_size = np.bincount(self._slot(hashes), minlength=1 << self._slot_bits)
-        self._slot_end, self._slot_used = self._slot_size.cumsum(), self._slot_size > 0
-
-    def found_in(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a needle and a text that holds it, as two arrays of positions."""
-        haystack, pairs = _Strings(texts), [np.empty(0, int)]
-        for probe, place in self._candidates(haystack.codes.astype(np.uint64)):
-            text = haystack.ends.searchsorted(place, "right")
-            needle, begin = self._probe_needle[probe], place - self._probe_offset[probe]
-            for alike in self._of_one_shape(needle):
-                good = alike[self._within_edits(needle[alike], haystack, text[alike], begin[alike])]
-                pairs.append(_distinct(needle[good] * len(texts) + text[good]))
-        return np.divmod(_distinct(np.concatenate(pairs)), len(texts))
-
-    def _choose_probes(self) -> tuple[np.ndarray, np.ndarray]:
-        """Needle and offset of one window per part: the one that fewest other needles resemble."""
-        parts = self._edits // 2 + 1
-        needle, part_no = _unfold(parts)
-        size = (self._needles.lengths // parts)[needle]
-        part, shift = _unfold(np.maximum(size - WINDOW + 1, 1))
-        offset = (part_no * size)[part] + shift
-        deletions = self._hash_windows(needle[part], offset)[WINDOW - 2 :]
-        _, which, copies = np.unique(deletions, return_inverse=True, return_counts=True)
-        rarest_first = np.lexsort((copies[which].sum(axis=0), part))
-        return needle, offset[rarest_first][shift == 0]
-
-    def _hash_windows(self, needle: np.ndarray, offset: np.ndarray) -> np.ndarray:
-        index = self._needles.starts[needle] + offset + np.arange(WINDOW)[:, None]
-        return np.array(list(_signatures(self._needles.codes[index].astype(np.uint64))))
-
-    def _slot(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> (64 - self._slot_bits)).view(int)
-
-    def _candidates(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Probes and the places whose window shares a signature with them, in bounded batches."""
-        places, hashes = [], []
-        for signature in _signatures([codes[i : i - WINDOW] for i in range(WINDOW)]):
-            places.append(np.flatnonzero(self._slot_used.take(self._slot(signature))))
-            hashes.append(signature[places[-1]])
-        # In order of place, the several signatures of one pair fall into the same batch.
-        order = np.concatenate(places).argsort(kind="stable")
-        place, hashed = np.concatenate(places)[order], np.concatenate(hashes)[order]
-        entries, end = self._slot_size[self._slot(hashed)], self._slot_end[self._slot(hashed)]
-        cuts = np.flatnonzero(np.diff(entries.cumsum() // _PAIRS_AT_ONCE)) + 1
-        for batch in np.split(np.arange(len(place)), cuts):
-            member, step = _unfold(entries[batch])
-            hit = batch[member]
-            entry = end[hit] - 1 - step
-            pairs = self._entry_probe[entry] * len(codes) + place[hit]
-            yield np.divmod(_distinct(pairs[self._entry_hash[entry] == hashed[hit]]), len(codes))
-
-    def _of_one_shape(self, needle: np.ndarray) -> Iterator[np.ndarray]:
-        """Positions in ``needle``, in bounded groups with the same length and allowance."""
-        lengths = self._needles.lengths[needle]
-        shapes = lengths << 32 | self._edits[needle]
-        for shape in _distinct(shapes):
-            alike = np.flatnonzero(shapes == shape)
-            step = _CHARACTERS_AT_ONCE // lengths[alike[0]] + 1
-            yield from (alike[i : i + step] for i in range(0, len(alike), step))
-
-    def _within_edits(
-        self, needle: np.ndarray, haystack: _Strings, text: np.ndarray, begin: np.ndarray
-    ) -> np.ndarray:
-        """Whether each needle matches near ``begin``, without leaving its ``text``.
-
-        ``cost`` is one row of the edit table per candidate, cut to the diagonals within reach.
-        """
-        length, edits = self._needles.lengths[needle[0]], self._edits[needle[0]]
-        wanted = self._needles.codes[self._needles.starts[needle] + np.arange(length)[:, None]]
-        index = begin + np.arange(-edits, length + edits)[:, None]
-        inside = (index >= haystack.starts[text]) & (index < haystack.ends[text])
-        found = haystack.codes.take(index, mode="clip") * inside
-        cost = np.zeros((2 * edits + 1, len(needle)), np.int32)
-        for i in range(length):
-            if i > edits and cost.min() > edits:
-                break
-            left_out = cost[1:] + 1
-            cost += found[i : i + len(cost)] != wanted[i]
-            np.minimum(cost[:-1], left_out, out=cost[:-1])
-            for inserted in (1 << bit for bit in range(int(edits).bit_length())):
-                np.minimum(cost[inserted:], cost[:-inserted] + inserted, out=cost[inserted:])
-        return cost.min(axis=0) <= edits
-
-
-def _signatures(window: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
-    """Hashes of a window's first 1 to 9 characters, then of the window less each of those."""
-    total = np.uint64(0)
-    for i in range(WINDOW - 1):
-        total = total + window[i] * _FACTORS[i]
-        yield total
-    for i in reversed(range(WINDOW - 1)):
-        total = total + (window[i + 1] - window[i]) * _FACTORS[i]
-        yield total
-
-
-def _unfold(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each position ``counts`` times over, with the number of the repeat."""
-    owner = np.repeat(np.arange(len(counts)), counts)
-    return owner, np.arange(len(owner)) - (counts.cumsum() - counts)[owner]
-
-
-def _distinct(numbers: np.ndarray) -> np.ndarray:
-    ordered = np.sort(numbers)
-    return ordered[np.diff(ordered, prepend=-1) != 0]
+import pyarrow as pa
+import pyarrow.compute as pc
+
+_CELLS_AT_ONCE = 1 << 20
+_NO_CHARACTER = 0x110000
+
+
+def within_edits(needles: pa.Array, contexts: pa.Array, edits: pa.Array) -> pa.Array:
+    """For each row, whether some substring of the context is at most ``edits`` from the needle."""
+    lengths = pc.utf8_length(needles).to_numpy()
+    fewest = np.zeros(len(needles), int)
+    for length in np.unique(lengths):
+        alike = np.flatnonzero(lengths == length)
+        step = _CELLS_AT_ONCE // length + 1
+        for rows in np.split(alike, range(step, len(alike), step)):
+            wanted, found = _columns(needles.take(rows)), _columns(contexts.take(rows))
+            fewest[rows] = _fewest_edits(wanted, found)
+    return pa.array(fewest <= edits.to_numpy())
+
+
+def _columns(strings: pa.Array) -> np.ndarray:
+    """One column of code points per string, padded with a value that matches nothing."""
+    lengths = pc.utf8_length(strings).to_numpy()
+    codes = np.full((len(strings), lengths.max()), _NO_CHARACTER, np.uint32)
+    joined = "".join(strings.to_numpy(zero_copy_only=False)).encode("utf-32-le")
+    codes[np.arange(codes.shape[1]) < lengths[:, None]] = np.frombuffer(joined, "<u4")
+    return np.ascontiguousarray(codes.T)
+
+
+def _fewest_edits(needles: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """The edit table of all candidates at once, row by row; a match may start anywhere for free."""
+    places = np.arange(len(contexts) + 1, dtype=np.int32)[:, None]
+    costs = np.zeros((len(places), needles.shape[1]), np.int32)
+    for wanted in needles:
+        costs[1:] = np.minimum(costs[:-1] + (contexts != wanted), costs[1:] + 1)
+        costs[0] += 1
+        costs = np.minimum.accumulate(costs - places) + places
+    return costs.min(axis=0)

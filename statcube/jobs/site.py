@@ -8,7 +8,7 @@ from statcube.operators.search import section_index
 from statcube.sources.site_files import read_site_folder
 from statcube.sources.storage import checkpoint, publish_json, read_json
 
-_LISTING_INDEX_SCHEMA = "site_id bigint, listing string, part int, items array<string>"
+_LISTING_INDEX_SCHEMA = "site_id bigint, listing string, pos int, item string"
 _SEARCH_INDEX_SCHEMA = (
     "site_id bigint, page_href string, entry_no int, href string, title string, section string,"
     " text string, objectID string"

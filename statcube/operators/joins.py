@@ -22,10 +22,16 @@ def shuffled(frame: DataFrame) -> DataFrame:
 def broadcast_if_small(frame: DataFrame, counted_as: DataFrame | None = None) -> DataFrame:
     """Mark a table of short rows for broadcast if they are few, and else for a shuffle.
 
-    ``counted_as`` may name a table with about as many rows that is cheaper to count.
+    Counting must not repeat any work: either ``frame`` is stored, or ``counted_as`` names a stored
+    table with at least as many rows.
     """
-    rows = (frame if counted_as is None else counted_as).count()
-    return F.broadcast(frame) if rows <= MAX_BROADCAST_ROWS else shuffled(frame)
+    is_small = fits_broadcast((frame if counted_as is None else counted_as).count())
+    return F.broadcast(frame) if is_small else shuffled(frame)
+
+
+def fits_broadcast(rows: int) -> bool:
+    """Whether a table of this many short rows may be broadcast."""
+    return rows <= MAX_BROADCAST_ROWS
 
 
 def narrowed_to(large: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -35,7 +41,7 @@ def narrowed_to(large: DataFrame, wanted: DataFrame, key: Sequence[str]) -> Data
     """
     key_hash = F.expr(hash_of(large, key))
     hashes = checkpoint(wanted.select(key_hash.alias("_hash")).distinct())
-    if hashes.count() > MAX_BROADCAST_ROWS:
+    if not fits_broadcast(hashes.count()):
         return large
     return large.join(F.broadcast(hashes), key_hash == F.col("_hash"), "semi")
 

@@ -3,7 +3,7 @@
 One site may hold a large part of all posts, so every numbering goes through ``in_order``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statcube.functions.sql import literal, literals, named
@@ -16,7 +16,6 @@ from statcube.sources.storage import checkpoint
 
 LISTING = ("site_id", "listing_href")
 DEFAULT_PAGE_SIZE = 25
-INDEX_PART_SIZE = 10_000
 
 # The orders of a listing, with the archive column for each. Any other name means the first.
 SORTS = {"date desc": "pos_newest", "date asc": "pos_oldest", "title": "pos_title"}
@@ -53,11 +52,10 @@ def ordered_listings(documents: DataFrame) -> DataFrame:
     return ordered.withColumns({"pos": F.expr("int(pos)"), "post_href": F.expr(HREF)})
 
 
-def listing_index(ordered: DataFrame, part_size: int = INDEX_PART_SIZE) -> DataFrame:
-    """Each listing's post paths in order. A long listing continues over several parts."""
-    parts = named(listing="listing_href", part=f"int((pos - 1) div {part_size:d})")
-    items = "sort_array(collect_list(struct(pos, post_href))).post_href"
-    return ordered.groupBy("site_id", *parts).agg(*named(items=items))
+def listing_index(ordered: DataFrame) -> DataFrame:
+    """Each listing's post paths in order: one record per post, however long the listing."""
+    records = ordered.selectExpr("site_id", "listing_href AS listing", "pos", "post_href AS item")
+    return records.sortWithinPartitions("site_id", "listing", "pos")
 
 
 def listing_membership(documents: DataFrame) -> DataFrame:
@@ -113,11 +111,20 @@ def post_archive(posts: DataFrame) -> DataFrame:
 def listing_page(
     posts: DataFrame, sort: str = "date desc", page: int = 1, size: int = DEFAULT_PAGE_SIZE
 ) -> DataFrame:
-    """The same page, counted from 1, of every site's posts."""
+    """The same page, counted from 1, of every site's posts.
+
+    Each task passes on only its own first posts up to that page, so no site is sorted whole.
+    """
     if page < 1 or size < 1:
         raise ValueError("page and size count from 1")
-    ordered = in_order(posts, ["site_id"], _sort_order(literal(sort)))
-    return ordered.where(f"(pos - 1) div {size:d} = {page - 1:d}").selectExpr(
+    order, last = _sort_order(literal(sort)), page * size
+    if last <= int(posts.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        place = F.row_number().over(Window.partitionBy("site_id").orderBy(*order))
+        ordered = posts.withColumn("pos", place)
+    else:
+        # Spark plans no top-k this deep, and a plain window would put a large site in one task.
+        ordered = in_order(posts, ["site_id"], order)
+    return ordered.where(f"pos <= {last:d} AND pos > {last - size:d}").selectExpr(
         *posts.columns, "int(pos) AS pos", f"{DATE_LABEL} AS date_label"
     )
 
@@ -147,7 +154,7 @@ def browse(requests: DataFrame, posts: DataFrame) -> DataFrame:
     posts = posts.selectExpr(
         *DOCUMENT, "title", "author", "post_date", "categories", f"{DATE_LABEL} AS date_label"
     )
-    needles = asked.where("needle <> ''").selectExpr("site_id", "needle", "0 AS edits").distinct()
+    needles = asked.where("needle <> ''").select("site_id", "needle")
     searched = dict.fromkeys(["date_label", "title", "author"], 1)
     found = find_matches(posts, needles, ["file_path"], searched).drop("score")
     matching = found.join(shuffled(posts), list(DOCUMENT))

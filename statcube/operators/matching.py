@@ -1,30 +1,29 @@
-"""Matching a site's many search strings against its many texts without pairing them up.
+"""Matching a site's many search strings against its many texts, by an equi-join on short grams.
 
-Needles and texts of a site meet in one co-group, where a hash join on short windows finds all
-needles in one pass over the texts; shuffling the windows instead would move 18 rows per
-character. A site too large for one task is cut into a grid of tiles: texts by hash into shards of
-bounded size, needles likewise, each copied across the other's shards.
+A needle without edits occurs only where its first nine characters do. Any other is cut into
+``edits // 2 + 1`` parts, and in any match one part is within a single edit; ten characters of that
+part and of the text are then equal once each has lost one. So a needle is checked only where it
+nearly stands, however many needles share a common word.
+
+The grams of the texts are many, and those that no needle asks for never reach a shuffle.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from statcube.functions.fuzzy import Needles
-from statcube.functions.sql import named
+from statcube.functions.fuzzy import within_edits
+from statcube.functions.sql import named, once, record
 from statcube.functions.text import fold_case
-from statcube.operators.joins import broadcast_if_small
+from statcube.operators.joins import fits_broadcast, shuffled
 from statcube.operators.skew import salted_join
 from statcube.sources.storage import checkpoint
 
-TILE_BYTES = 1 << 20
-TILE_NEEDLES = 50_000
-# A tile gets at least this much text per needle, so copying needles costs less than moving texts.
-_BYTES_PER_NEEDLE = 50
-_BLOCK_ROWS = 256
-_TILE = ("site_id", "text_shard", "needle_shard")
+CHARACTERS_PER_EDIT = 10
+
+_GRAM = CHARACTERS_PER_EDIT - 1
+_MAX_FILTER_WORDS = 1 << 22
 
 
 def find_matches(
@@ -32,89 +31,109 @@ def find_matches(
     needles: DataFrame,
     key: Sequence[str],
     weights: Mapping[str, int],
-    best: int | None = None,
-    tile_bytes: int = TILE_BYTES,
-    tile_needles: int = TILE_NEEDLES,
+    fuzzy: bool = False,
 ) -> DataFrame:
     """One row per needle and text of the same ``site_id`` in which it occurs, with a ``score``.
 
-    ``needles`` are distinct rows of ``site_id``, a case-folded ``needle`` and the ``edits`` it is
-    allowed. ``key`` identifies a row of ``texts`` within its site; ``weights`` names the fields to
-    search and what each adds to the score. With ``best``, a tile leaves out matches that cannot be
-    among a needle's first ``best`` by score and then key.
+    ``needles`` has ``site_id`` and a case-folded, non-empty ``needle``, which if ``fuzzy`` is
+    allowed one edit per ``CHARACTERS_PER_EDIT``. ``key`` identifies a row of ``texts`` within its
+    site; ``weights`` names the fields to search and what each adds to the score.
     """
-    # Every column is named anew, or needles drawn from the same table would be ambiguous with it.
-    unchanged = {name: name for name in ("site_id", *key)}
-    folded = texts.select(*named(**unchanged, **{name: fold_case(name) for name in weights}))
-    grid = _oversize_sites(texts, needles, list(weights), tile_bytes, tile_needles)
-    if grid.isEmpty():
-        tile = ["site_id"]
-    else:
-        tile, grid = list(_TILE), broadcast_if_small(grid)
-        folded = _to_tiles(folded, grid, ", ".join(key), own="text", across="needle")
-        needles = _to_tiles(needles, grid, "needle", own="needle", across="text")
-
-    def scan(some_texts: pa.Table, some_needles: pa.Table) -> pa.Table:
-        return _scan_tile(some_texts, some_needles, list(key), dict(weights), best)
+    edits = f"int(length(needle) div {CHARACTERS_PER_EDIT})" if fuzzy else "0"
+    probes = checkpoint(_probes(needles.distinct().select("*", *named(edits=edits))))
+    identity = {name: name for name in ("site_id", *key)}
+    each_field = (
+        record(field=record(**identity, no=str(no)), text=fold_case(name))
+        for no, name in enumerate(weights)
+    )
+    fields = texts.selectExpr("site_id AS site_id", f"inline(array({', '.join(each_field)}))")
+    # A byte of text is much work here, so the number of tasks is not left to the size in bytes.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fields = fields.where("text <> ''").repartition(tasks, "field")
+
+    # One place is enough to check for a needle that its gram covers whole.
+    place = f"IF(length(needle) > {_GRAM}, at - lead, NULL)"
+    candidates = _meetings(fields, probes).groupBy("field", "needle", "edits", *named(place=place))
+    candidates = candidates.agg(*named(begin="min(at - lead)"))
+    context = "substring(text, greatest(begin - edits, 1), length(needle) + 2 * edits + 2)"
+    is_match = F.arrow_udf(within_edits, "boolean")("needle", "context", "edits")
+    matches = (
+        candidates.join(shuffled(fields), "field")
+        .select("field", "needle", "edits", once(context=context))
+        .where(is_match)
+    )
+    score = " + ".join(f"IF(any(no = {no}), {w:d}, 0)" for no, w in enumerate(weights.values()))
+    found = matches.select("field.*", "needle").groupBy("site_id", *key, "needle")
+    return found.agg(*named(score=score))
 
-    schema = texts.selectExpr("site_id", *key, "'' AS needle", "0 AS score").schema
-    return folded.groupBy(*tile).cogroup(needles.groupBy(*tile)).applyInArrow(scan, schema)
 
+def _probes(needles: DataFrame) -> DataFrame:
+    """Each needle's grams, with the ``lead`` of characters before them.
 
-def _oversize_sites(
-    texts: DataFrame, needles: DataFrame, fields: list[str], tile_bytes: int, tile_needles: int
-) -> DataFrame:
-    size = " + ".join(f"coalesce(octet_length({name}), 0) + 8L" for name in fields)
-    # A long needle counts as several.
-    sizes = texts.selectExpr("site_id", f"{size} AS bytes", "0L AS needles").unionByName(
-        needles.selectExpr("site_id", "0L AS bytes", "length(needle) div 20 + 1 AS needles")
+    Of a part's windows the one around a space is taken if there is one: two words are rarer
+    together than either.
+    """
+    part_size = "length(needle) div (edits div 2 + 1)"
+    windows = f"sequence(part * ({part_size}), (part + 1) * ({part_size}) - {CHARACTERS_PER_EDIT})"
+    space = f"instr(substring(needle, lead + 1, {CHARACTERS_PER_EDIT}), ' ')"
+    rarest = f"array_min(transform({windows}, lead -> (abs({space} - 5.5) AS off, lead AS lead)))"
+    parts = needles.selectExpr("*", "explode(sequence(0, edits div 2)) AS part").selectExpr(
+        "*",
+        f"int(IF(edits = 0, 0, {rarest}.lead)) AS lead",
+        f"least(length(needle), {_GRAM}) AS size",
+        "encode(needle, 'UTF-32') AS codes",
     )
-    budget = f"greatest({tile_bytes}, {_BYTES_PER_NEEDLE} * least(sum(needles), {tile_needles}))"
-    grid = sizes.groupBy("site_id").agg(
-        *named(
-            text_shards=f"greatest(ceil(sum(bytes) / {budget}), 1)",
-            needle_shards=f"greatest(ceil(sum(needles) / {tile_needles}), 1)",
-        )
+    gaps = "explode(sequence(IF(edits = 0, size, 0), size)) AS gap"
+    return parts.selectExpr("*", gaps).selectExpr(
+        "site_id", "needle", "edits", "lead", "size", "gap", f"{_gram('lead')} AS gram"
     )
-    return checkpoint(grid.where("text_shards > 1 OR needle_shards > 1"))
 
 
-def _to_tiles(rows: DataFrame, grid: DataFrame, identity: str, own: str, across: str) -> DataFrame:
-    return salted_join(rows, grid, ["site_id"], identity, "left").selectExpr(
-        *rows.columns,
-        f"pmod(hash({identity}), coalesce({own}_shards, 1)) AS {own}_shard",
-        f"explode(sequence(0, coalesce({across}_shards, 1) - 1)) AS {across}_shard",
+def _meetings(fields: DataFrame, probes: DataFrame) -> DataFrame:
+    """Every probe with each field and position ``at`` that has its gram."""
+    # A gram that lacks its first character is the next position's plain one.
+    n_probes, shapes = probes.selectExpr(
+        "count(*)", "sort_array(collect_set((size, IF(gap = 0, size, gap) AS gap)))"
+    ).first()
+    listed = ", ".join(f"({size} AS size, {gap} AS gap)" for size, gap in shapes or [(1, 1)])
+
+    def grams(rows: DataFrame, *keep: str) -> DataFrame:
+        coded = rows.selectExpr("*", "encode(text, 'UTF-32') AS codes")
+        places = coded.selectExpr("*", "explode(sequence(0, int(length(codes) / 4) - 1)) AS at")
+        shaped = places.selectExpr("*", f"inline(array({listed}))")
+        return shaped.select("field", "at", *keep, *named(gram=_gram("at"), gapped="gap < size"))
+
+    if fits_broadcast(n_probes):
+        searched = fields.join(F.broadcast(probes.select("site_id").distinct()), "site_id", "semi")
+        met = grams(searched).join(F.broadcast(probes), "gram")
+    else:
+        searched = salted_join(fields, _gram_filters(probes), ["site_id"], "field")
+        asked = f"getbit(bits[{_word('size(bits)')}], int(gram & 63)) = 1"
+        kept = checkpoint(grams(searched, "bits").where(asked).drop("bits"))
+        met = salted_join(kept, probes, ["gram"], "field")
+    return met.where("field.site_id = site_id AND (edits > 0 OR NOT gapped)")
+
+
+def _gram_filters(probes: DataFrame) -> DataFrame:
+    """Per site, a bitmap with one bit set for each of its grams and about 63 others clear."""
+    sites = probes.groupBy("site_id").agg(*named(words=f"least(count(*), {_MAX_FILTER_WORDS})"))
+    marks = salted_join(probes, sites, ["site_id"], "gram").selectExpr(
+        "site_id", f"{_word('words')} AS word", "shiftleft(1L, int(gram & 63)) AS bits"
     )
+    blank = sites.selectExpr("site_id", "explode(sequence(0, int(words) - 1))", "0L")
+    words = marks.union(blank).groupBy("site_id", "word").agg(*named(bits="bit_or(bits)"))
+    return words.groupBy("site_id").agg(*named(bits="sort_array(collect_list((word, bits))).bits"))
 
 
-def _scan_tile(
-    texts: pa.Table, needles: pa.Table, key: list[str], weights: dict[str, int], best: int | None
-) -> pa.Table:
-    texts = texts.sort_by([(name, "ascending") for name in key])
-    matches = [np.empty((3, 0), int)]
-    if texts.num_rows and needles.num_rows:
-        matches += _scored_matches(texts.select(list(weights)), needles, [*weights.values()], best)
-    found, rows, scores = map(pa.array, np.hstack(matches).astype(np.int32))
-    hits = texts.select(["site_id", *key]).take(rows)
-    hits = hits.append_column("needle", needles["needle"].take(found))
-    return hits.append_column("score", scores)
+def _word(words: str) -> str:
+    return f"int(pmod(shiftright(gram, 6), {words}))"
 
 
-def _scored_matches(
-    fields: pa.Table, needles: pa.Table, weights: list[int], best: int | None
-) -> Iterator[np.ndarray]:
-    """Needle, row and score of the matches, block by block.
+def _gram(start: str) -> str:
+    """A hash of the site and ``size`` characters of ``codes``, skipping one after ``gap``.
 
-    Rows come in key order, so once a needle has ``best`` matches of a score, no later one can win.
+    In UTF-32 a position is an offset, whereas a substring of text is searched for from its start.
     """
-    finder = Needles(needles["needle"].to_pylist(), needles["edits"].to_pylist())
-    seen = np.zeros((needles.num_rows, sum(weights) + 1), np.int32)
-    for start in range(0, fields.num_rows, _BLOCK_ROWS):
-        block = fields.slice(start, _BLOCK_ROWS)
-        needle, text = finder.found_in([t or "" for field in block for t in field.to_pylist()])
-        field, row = np.divmod(text, len(block))
-        pairs, pair = np.unique(needle * len(block) + row, return_inverse=True)
-        needle, row = np.divmod(pairs, len(block))
-        score = np.bincount(pair, np.take(weights, field)).astype(int)
-        yield np.array([needle, start + row, score])[:, seen[needle, score] < (best or np.inf)]
-        np.add.at(seen, (needle, score), 1)
+    before = f"substring(codes, 4 * {start} + 1, 4 * gap)"
+    after = f"substring(codes, 4 * ({start} + gap) + 5, 4 * (size - gap))"
+    return f"xxhash64(bigint(site_id), concat({before}, {after}))"

@@ -17,7 +17,6 @@ from statcube.sources.storage import checkpoint
 # What a match in each field adds to a hit's score.
 FIELD_WEIGHTS = {"title": 20, "section_title": 20, "entry_text": 10}
 MIN_QUERY_LENGTH = 2
-CHARACTERS_PER_EDIT = 10
 HIT_LIMIT = 50
 SHOWN_PER_PAGE = 3
 
@@ -115,9 +114,8 @@ def _searches(requests: DataFrame) -> DataFrame:
 
 
 def _best_hits(requests: DataFrame, entries: DataFrame, limit: int) -> DataFrame:
-    queries = _searches(requests).select(*_QUERY).distinct()
-    needles = queries.selectExpr("*", f"length(needle) div {CHARACTERS_PER_EDIT} AS edits")
-    matches = find_matches(entries, needles, ["href", "entry_id"], FIELD_WEIGHTS, best=limit)
+    needles = _searches(requests).select(*_QUERY)
+    matches = find_matches(entries, needles, ["href", "entry_id"], FIELD_WEIGHTS, fuzzy=True)
     rank = f"row_number() OVER ({_PER_QUERY} ORDER BY score DESC, href, entry_id)"
     return matches.selectExpr("*", f"{rank} AS hit_pos").where(f"hit_pos <= {limit:d}")
 

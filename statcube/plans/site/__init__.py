@@ -76,7 +76,7 @@ def site_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def listing_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The listing index as published: the ordered post paths of every listing."""
+    """The listing index as published: one record per listing and place."""
     target = work_folder(spark, "site")
     site.build_listings(spark, read_table(spark, folder, "post_files"), target)
     return site.read_listing_index(spark, target)

@@ -1,6 +1,6 @@
 -- By brute force: every query against every substring of about its length.
 WITH searches AS (
-    SELECT DISTINCT request_id, site_id, lower(query_text) AS needle
+    SELECT DISTINCT request_id, site_id, replace(lower(query_text), 'ς', 'σ') AS needle
     FROM site_requests WHERE kind = 'search' AND length(query_text) >= 2
 ), needles AS (
     SELECT DISTINCT site_id, needle, length(needle) AS n, length(needle) // 10 AS edits,
@@ -8,7 +8,7 @@ WITH searches AS (
     FROM searches
 ), fields AS (
     SELECT site_id, entry_id, href, unnest([1, 2, 3]) AS field, unnest([20, 20, 10]) AS weight,
-        lower(unnest([title, section_title, entry_text])) AS content
+        replace(lower(unnest([title, section_title, entry_text])), 'ς', 'σ') AS content
     FROM search_entries
 ), pairs AS (
     -- DuckDB's edit distance counts bytes, so each letter of the needle first becomes one byte.

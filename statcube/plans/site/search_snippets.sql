@@ -1,7 +1,8 @@
 -- uses: search_ranked
 WITH found AS (
     SELECT request_id, hit_pos, entry_id, entry_text, length(query_text) AS n,
-        instr(lower(entry_text), lower(query_text)) AS place, entry_text[1:place - 1] AS lead_in
+        instr(replace(lower(entry_text), 'ς', 'σ'), replace(lower(query_text), 'ς', 'σ')) AS place,
+        entry_text[1:place - 1] AS lead_in
     FROM search_ranked
     JOIN (SELECT DISTINCT request_id, query_text FROM site_requests) USING (request_id)
     JOIN search_entries USING (entry_id)

@@ -123,10 +123,11 @@ def test_listings(spark, folder, docs):
 
 def test_published_index(spark, folder, docs):
     index = [
-        {"site_id": site_id, "listing": href, "part": 0, "items": [m["post_href"] for m in members]}
+        {"site_id": site_id, "listing": href, "pos": member["pos"], "item": member["post_href"]}
         for (site_id, href), members in plain.listings(docs).items()
+        for member in members
     ]
-    assert_matches(site.listing_index(spark, folder), [entry for entry in index if entry["items"]])
+    assert_matches(site.listing_index(spark, folder), index)
 
 
 def test_membership(spark, folder, docs):
@@ -178,12 +179,22 @@ def test_filters_for_a_single_listing(spark, odd):
     assert posts.filter_by_text(posts.filter_by_tag(documents, ""), None) is documents
 
 
-def test_a_long_listing_is_published_in_parts(spark, odd):
-    ordered = site.site_build(spark, odd).where("listing_href = '/index.html'")
-    parts = listings.listing_index(ordered, part_size=3).orderBy("part").collect()
-    assert [len(part["items"]) for part in parts] == [3, 3, 2]
-    in_order = [row.post_href for row in ordered.orderBy("pos").collect()]
-    assert [href for part in parts for href in part["items"]] == in_order
+@pytest.mark.parametrize("length", [3, 10_001])
+def test_the_index_has_one_shape_at_any_length(spark, length):
+    ordered = spark.range(1, length + 1).selectExpr(
+        "1L AS site_id", "'/' AS listing_href", "int(id) AS pos", "string(id) AS post_href"
+    )
+    index = listings.listing_index(ordered).collect()
+    assert index == [(1, "/", pos, str(pos)) for pos in range(1, length + 1)]
+
+
+@pytest.mark.parametrize("page", [2, 300])
+def test_shallow_and_deep_pages_hold_their_posts(spark, hot_keys, page):
+    every = spark.range(2000).selectExpr(
+        "1 site_id", "lpad(id, 4, '0') file_path", "'' title", "DATE '2026-01-01' post_date"
+    )
+    found = listings.listing_page(every, page=page, size=5).select("pos", "file_path").collect()
+    assert sorted(found) == [(i + 1, f"{i:04}") for i in range(5 * page - 5, 5 * page)]
 
 
 def test_a_source_folder_builds_like_its_table(spark, odd, tmp_path):
@@ -196,7 +207,7 @@ def test_a_source_folder_builds_like_its_table(spark, odd, tmp_path):
         built = build_listings(spark, str(sources), str(tmp_path / "out"))
     assert_same_rows(built, site.site_build(spark, odd))
     lines = "".join(part.read_text() for part in tmp_path.glob("out/listings/*.json")).splitlines()
-    assert sorted(json.loads(line)["listing"] for line in lines) == [
+    assert sorted({json.loads(line)["listing"] for line in lines}) == [
         "/dois.html",
         "/index.html",
         "/velhos.html",

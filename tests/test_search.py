@@ -2,17 +2,18 @@
 
 import html
 import json
+import random
 import re
 
 import pytest
 
 from statcube.jobs.site import build_search_index
-from statcube.operators import search
+from statcube.operators import joins, search
 from statcube.operators.matching import find_matches
 from statcube.plans import site
 from statcube.sources.tables import read_table
 from tests.builders import table
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows
 from tests.odd_tables import odd_tables
 
 
@@ -80,22 +81,56 @@ def test_index_of_odd_pages(spark, tmp_path):
     assert all(e["objectID"] == e["href"] for e in map(json.loads, written.splitlines()))
 
 
-def test_tiles_find_the_same_matches(spark, sample, hot_keys):
-    entries = read_table(spark, sample, "search_entries")
-    needles = (
-        read_table(spark, sample, "site_requests")
-        .where("query_text <> ''")
-        .selectExpr("site_id", "lower(query_text) AS needle", "length(query_text) div 10 AS edits")
-        .distinct()
-    )
-    arguments = (entries, needles, ["entry_id"], search.FIELD_WEIGHTS)
-    whole = rows_of(find_matches(*arguments))
-    assert whole
-    assert_same_rows(find_matches(*arguments, tile_bytes=4000, tile_needles=9), whole)
+def edits_to_substring(needle: str, haystack: str) -> int:
+    row = [0] * (len(haystack) + 1)
+    for i, wanted in enumerate(needle, start=1):
+        above, row = row, [i]
+        for j, found in enumerate(haystack):
+            row.append(min(above[j] + (wanted != found), above[j + 1] + 1, row[j] + 1))
+    return min(row)
+
+
+@pytest.mark.parametrize(("fuzzy", "broadcast_rows"), [(True, 10**6), (True, 0), (False, 10**6)])
+def test_matches_agree_with_the_edit_table(spark, hot_keys, monkeypatch, fuzzy, broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    generator = random.Random(2)
+
+    def misspelt_piece(source: str, letters: str) -> str:
+        start = generator.randrange(len(source))
+        piece = source[start : start + generator.randint(1, 45)]
+        for _ in range(generator.randrange(5)):
+            at = generator.randint(0, len(piece))
+            letter = generator.choice(["", *letters])
+            piece = piece[:at] + letter + piece[at + generator.randint(0, 1) :]
+        return piece or letters
+
+    texts, needles, expected = [], [], set()
+    for site_id in range(400):
+        letters = generator.choice(["ab", "aaab", "ab📊\x00 ", "abcdefghij"])
+        own = ["".join(generator.choices(letters, k=generator.randrange(60))) for _ in range(4)]
+        asked = [misspelt_piece("".join(own) + letters, letters) for _ in range(8)]
+        texts += [(site_id, i, text) for i, text in enumerate(own)]
+        needles += [(site_id, needle) for needle in asked]
+        expected |= {
+            (site_id, i, needle, 1)
+            for needle in asked
+            for i, text in enumerate(own)
+            if edits_to_substring(needle, text) <= fuzzy * (len(needle) // 10)
+        }
+    texts = spark.createDataFrame(texts, "site_id long, id int, body string")
+    needles = spark.createDataFrame(needles, "site_id int, needle string")
+    found = find_matches(texts, needles, ["id"], {"body": 1}, fuzzy)
+    assert sorted(found.collect()) == sorted(expected)
+
+
+def test_both_small_sigmas_find_the_capital(spark):
+    asked = [{"kind": "search", "query_text": text} for text in ("οδος", "οδοσ")]
+    index = table(spark, "search_entries", [{"href": "a", "title": "ΟΔΟΣ"}])
+    assert search.search_ranked(table(spark, "site_requests", asked), index).count() == 2
 
 
 @pytest.mark.parametrize("limit", [1, 3])
-def test_stopping_early_keeps_the_best_hits(spark, limit):
+def test_a_limit_keeps_the_best_hits(spark, limit):
     odd = odd_tables()
     requests, index = (table(spark, t, odd[t]) for t in ("site_requests", "search_entries"))
     every_hit = search.search_ranked(requests, index, limit=len(odd["search_entries"]))
