@@ -3,6 +3,8 @@
 Each kind of refresh writes only what changed.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,19 +15,23 @@ from statcube.operators.replies import decode_cells
 from statcube.operators.revisions import CELL, cell_changes, latest_cells
 from statcube.operators.skew import in_order
 from statcube.sources.keyed_table import KeyedTable
-from statcube.sources.storage import checkpoint, exists
+from statcube.sources.storage import checkpoint, exists, rename
 from statcube.sources.tables import CODE_COLUMNS, CUBE_COLUMNS, CUBE_SCHEMA, read_table
 from statcube.spec import SERIES
 
 
-def append_export(export: Export, tables: str) -> None:
+def append_export(export: Export, tables: str, name: str | None = None) -> None:
     """Add an export's cells to ``cube_cells`` in a tables folder, after all that it holds.
 
     Earlier harvests of the same cells stay, which is what revision histories and streams read.
     Source order needs no sort of the cells: each request is given its own stretch of ``row_ord``.
+    Cells appear all at once, and an export that was appended under this ``name`` is not again.
     """
     cells, request = export.cells, ["tabela_id", "territory", "chunk_no"]
     spark, path = cells.sparkSession, f"{tables}/cube_cells.parquet"
+    draft, target = f"{path}/_{uuid.uuid4().hex}", f"{path}/export-{name or uuid.uuid4().hex}"
+    if exists(spark, target):
+        return
     last = 0
     if exists(spark, path):
         last = read_table(spark, tables, "cube_cells").agg(F.max("row_ord")).first()[0] or 0
@@ -37,7 +43,8 @@ def append_export(export: Export, tables: str) -> None:
     rows = cells.join(broadcast_if_small(starts, counted_as=sizes), request).selectExpr(
         "start + cell_no AS row_ord", f"{UTC_NOW} AS harvested_at", *CUBE_COLUMNS
     )
-    rows.write.parquet(path, mode="append")
+    rows.write.parquet(draft)
+    rename(spark, draft, target)
 
 
 def cell_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -66,7 +73,8 @@ def load_cells(table: KeyedTable, cube: DataFrame) -> None:
 def merge_replies(table: KeyedTable, replies: DataFrame) -> None:
     """Insert the new cells of value replies into a :func:`cell_table` and update revised ones."""
     downloaded = decode_cells(replies, ("table_id", "fetched_at"), ("v", *CODE_COLUMNS))
-    table.upsert(cell_changes(narrowed_to(table.read(), replies, ["table_id"]), downloaded))
+    stored = narrowed_to(table.read_around(replies), replies, ["table_id"])
+    table.upsert(cell_changes(stored, downloaded))
 
 
 def series_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -1,33 +1,46 @@
-"""A Parquet table that takes changes without being rewritten each time."""
+"""A Parquet table in hash buckets, so that a change costs what it touches."""
 
+import json
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statcube.operators.joins import broadcast_if_small
-from statcube.sources.storage import complete_versions, empty, publish_parquet, size_of
+from statcube.operators.joins import broadcast_if_small, hash_of
+from statcube.sources import storage
 
-# Changes are folded in once they are this share of the table's size, or this many.
-_REWRITE_SHARE = 0.25
-_MAX_CHANGES = 500
+# Merging takes in an older piece only if that is at most this many times the size of the newer.
+_MERGE_RATIO = 4
+
+
+class _Piece(NamedTuple):
+    """What one write put into one bucket, and whether any of it replaces earlier rows."""
+
+    bucket: int
+    folder: str
+    size: int
+    replaces: bool
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Rows under ``path``, of which later versions replace earlier ones by ``key`` (never null).
 
-    ``version=W/rows`` holds the whole table as of version W, and ``version=W/changes/version=N``
-    each later change. A change is one Spark write, so it costs only its own size and is invisible
-    until complete. When more than ``min_changes`` have grown large next to the table, it is written
-    whole again. Earlier top-level folders are then left to the storage's retention rules.
+    The first key column decides a row's bucket, and files are sorted by key. There are as many
+    buckets as the session had shuffle partitions at the first write. A change is one Spark write
+    and is invisible until ``versions/N.json`` lists the pieces that then make up the table. A
+    bucket with over ``max_pieces`` has its newest, small ones merged; its first piece joins in only
+    once the changes are large beside it and replace rows. Nothing is overwritten or deleted.
 
     With ``combine``, which reduces the rows of each key to one in whatever order they came, an
     upserted row is merged with the stored one instead of replacing it.
 
-    A stream passes its batch number as ``version``: a repeated batch then rewrites its own folder.
-    There must be only one writer at a time.
+    A stream passes its batch number as ``version``, so a repeated batch counts once. There must be
+    only one writer at a time.
     """
 
     spark: SparkSession
@@ -35,23 +48,34 @@ class KeyedTable:
     schema: str
     key: tuple[str, ...]
     combine: Callable[[DataFrame], DataFrame] | None = None
-    min_changes: int = 16
+    max_pieces: int = 16
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before the given version."""
-        return self._merged(*self._versions(before))
+        return self._current(self._listing(before)[1])
+
+    def read_around(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Like :meth:`read`, but only the buckets and range of ``wanted``'s first key column."""
+        buckets, pieces = self._listing(before)
+        first = F.col(self.key[0])
+        touched, low, high = wanted.select(
+            F.collect_set(F.expr(self._bucket(buckets))), F.min(first), F.max(first)
+        ).first()
+        touched = set(touched)
+        rows = self._current([piece for piece in pieces if piece.bucket in touched])
+        return rows.where(first.between(low, high))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        publish_parquet(rows, self._rows(self._next_version()))
+        self._change(_flag(rows, is_row=True, replaces=False), None, replaces=False, keep=False)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows without replacing any."""
-        self._change(_flag(rows, is_row=True, replaces=False), version)
+        self._change(_flag(rows, is_row=True, replaces=False), version, replaces=False)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace one row per key."""
-        self._change(_flag(rows, is_row=True, replaces=True), version)
+        self._change(_flag(rows, is_row=True, replaces=True), version, replaces=True)
 
     def replace(self, keys: DataFrame, rows: DataFrame, version: int | None = None) -> None:
         """Drop all rows of ``keys`` and add ``rows``, in one step."""
@@ -59,66 +83,119 @@ class KeyedTable:
             raise ValueError("a table that combines its rows cannot drop any")
         dropped = _flag(keys.select(*self.key), is_row=False, replaces=True)
         added = _flag(rows, is_row=True, replaces=False)
-        self._change(added.unionByName(dropped, allowMissingColumns=True), version)
-
-    def _change(self, change: DataFrame, version: int | None) -> None:
-        version = self._next_version() if version is None else version
-        whole, changes = self._versions(before=version)
-        if whole is None:
-            publish_parquet(_unflagged(change), self._rows(version))
+        self._change(added.unionByName(dropped, allowMissingColumns=True), version, replaces=True)
+
+    def superseded(self) -> list[str]:
+        """The folders that the current version no longer reads, for a retention job to expire."""
+        live = {piece.folder for piece in self._listing()[1]}
+        folders = (
+            f"data/{write}/{bucket}"
+            for write in storage.names_in(self.spark, f"{self.path}/data")
+            for bucket in storage.names_in(self.spark, f"{self.path}/data/{write}", "_bucket=*")
+        )
+        return sorted(f"{self.path}/{folder}" for folder in folders if folder not in live)
+
+    def _change(
+        self, rows: DataFrame, version: int | None, replaces: bool, keep: bool = True
+    ) -> None:
+        versions = self._versions()
+        version = max(versions, default=-1) + 1 if version is None else version
+        if version in versions:
+            # A stateful stream must run a repeated batch all the same, to commit its state.
+            rows.write.format("noop").mode("append").save()
             return
-        publish_parquet(change, f"{self._changes(whole)}/version={version}")
-        if self._needs_rewrite(whole, len(changes) + 1):
-            publish_parquet(self._merged(whole, [*changes, version]), self._rows(version))
-
-    def _needs_rewrite(self, whole: int, changes: int) -> bool:
-        if changes <= self.min_changes:
-            return False
-        changed, stored = (size_of(self.spark, at(whole)) for at in (self._changes, self._rows))
-        return changed >= _REWRITE_SHARE * stored or changes >= _MAX_CHANGES
-
-    def _merged(self, whole: int | None, changes: list[int]) -> DataFrame:
-        if whole is None:
-            return empty(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(self._rows(whole))
+        buckets, pieces = self._listing()
+        added = self._write(rows.withColumn("_version", F.lit(version)), buckets, replaces)
+        pieces = self._compacted(pieces + added if keep else added, buckets, version)
+        listing = json.dumps({"buckets": buckets, "pieces": pieces})
+        storage.write_note(self.spark, f"{self.path}/versions/{version}.json", listing)
+
+    def _write(self, rows: DataFrame, buckets: int, replaces: bool) -> list[_Piece]:
+        folder = f"data/{uuid.uuid4().hex}"
+        path = f"{self.path}/{folder}"
+        # Rebalancing gives small buckets one file each and spreads a hot one over many tasks.
+        placed = rows.withColumn("_bucket", F.expr(self._bucket(buckets)))
+        placed = placed.hint("rebalance", "_bucket")
+        placed.sortWithinPartitions("_bucket", *self.key).write.parquet(path, partitionBy="_bucket")
+        names = storage.names_in(self.spark, path, "_bucket=*")
+        sizes = {name: storage.size_of(self.spark, f"{path}/{name}") for name in names}
+        return [_Piece(int(n.split("=")[1]), f"{folder}/{n}", sizes[n], replaces) for n in names]
+
+    def _compacted(self, pieces: list[_Piece], buckets: int, version: int) -> list[_Piece]:
+        wholes, tails, untouched = [], [], []
+        for own in _by_bucket(pieces):
+            start = len(own)
+            if len(own) > self.max_pieces:
+                start, oldest = len(own) - 2, int(not any(piece.replaces for piece in own[1:]))
+                while start > oldest and own[start - 1].size <= _MERGE_RATIO * _size(own[start:]):
+                    start -= 1
+            untouched += own[:start]
+            (tails if start else wholes).extend(own[start:])
+        if wholes:
+            rows = _flag(self._current(wholes), is_row=True, replaces=False)
+            untouched += self._write(rows.withColumn("_version", F.lit(version)), buckets, False)
+        if tails:
+            untouched += self._write(self._stored(tails), buckets, any(p.replaces for p in tails))
+        return untouched
+
+    def _current(self, pieces: list[_Piece]) -> DataFrame:
+        """Buckets in which nothing was replaced are read as they are."""
+        settled, changed, changes = [], [], []
+        for own in _by_bucket(pieces):
+            replacing = [piece for piece in own[1:] if piece.replaces]
+            (changed if replacing else settled).extend(own)
+            changes += replacing
         if not changes:
-            return rows
-        folder = self._changes(whole)
-        flagged = f"{self.schema}, _is_row boolean, _replaces boolean, version bigint"
-        changed = self.spark.read.schema(flagged).option("basePath", folder)
-        changed = changed.parquet(*(f"{folder}/version={number}" for number in changes))
-        stored = rows.withColumn("version", F.lit(whole)).unionByName(_unflagged(changed))
-        if self.combine:
-            return self.combine(stored.drop("version"))
-        newer = broadcast_if_small(changed.where("_replaces").select(*self.key, "version"))
+            return _unflagged(self._stored(settled))
+        rows, changes = self._stored(changed), self._stored(changes).where("_replaces")
+        newer = broadcast_if_small(changes.select(*self.key, "_version")).alias("newer")
         same_key = " AND ".join(f"stored.{name} = newer.{name}" for name in self.key)
-        replaced = F.expr(f"{same_key} AND stored.version < newer.version")
-        return stored.alias("stored").join(newer.alias("newer"), replaced, "anti").drop("version")
 
-    def _versions(self, before: int | None = None) -> tuple[int | None, list[int]]:
-        """The last whole version and the changes after it."""
+        def matching(condition: str, how: str) -> DataFrame:
+            return _unflagged(rows.alias("stored").join(newer, F.expr(condition), how))
+
+        if self.combine:
+            merged = matching(same_key, "anti")
+            merged = merged.unionByName(self.combine(matching(same_key, "semi")))
+        else:
+            merged = matching(f"{same_key} AND stored._version < newer._version", "anti")
+        return merged.union(_unflagged(self._stored(settled))) if settled else merged
+
+    def _stored(self, pieces: list[_Piece]) -> DataFrame:
+        schema = f"{self.schema}, _is_row boolean, _replaces boolean, _version int"
+        if not pieces:
+            return storage.empty(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{p.folder}" for p in pieces))
+
+    def _listing(self, before: int | None = None) -> tuple[int, list[_Piece]]:
+        """The number of buckets, and each bucket's pieces from old to new."""
+        versions = [number for number in self._versions() if before is None or number < before]
+        if not versions:
+            return int(self.spark.conf.get("spark.sql.shuffle.partitions")), []
+        note = storage.read_note(self.spark, f"{self.path}/versions/{max(versions)}.json")
+        listing = json.loads(note)
+        return listing["buckets"], [_Piece(*piece) for piece in listing["pieces"]]
+
+    def _versions(self) -> list[int]:
+        names = storage.names_in(self.spark, f"{self.path}/versions", "*.json")
+        return [int(name.removesuffix(".json")) for name in names]
 
-        def complete(*where: str) -> list[int]:
-            numbers = complete_versions(self.spark, *where)
-            return [number for number in numbers if before is None or number < before]
+    def _bucket(self, buckets: int) -> str:
+        return f"int(pmod({hash_of(self._stored([]), self.key[:1])}, {buckets}))"
 
-        wholes = complete(self.path, "rows")
-        return (wholes[-1], complete(self._changes(wholes[-1]))) if wholes else (None, [])
 
-    def _next_version(self) -> int:
-        whole, changes = self._versions()
-        return 0 if whole is None else max([whole, *changes]) + 1
+def _by_bucket(pieces: list[_Piece]) -> list[list[_Piece]]:
+    ordered = sorted(pieces, key=lambda piece: piece.bucket)
+    return [list(own) for _, own in groupby(ordered, key=lambda piece: piece.bucket)]
 
-    def _rows(self, whole: int) -> str:
-        return f"{self.path}/version={whole}/rows"
 
-    def _changes(self, whole: int) -> str:
-        return f"{self.path}/version={whole}/changes"
+def _size(pieces: list[_Piece]) -> int:
+    return sum(piece.size for piece in pieces)
 
 
 def _flag(rows: DataFrame, is_row: bool, replaces: bool) -> DataFrame:
     return rows.selectExpr("*", f"{is_row} AS _is_row", f"{replaces} AS _replaces")
 
 
-def _unflagged(change: DataFrame) -> DataFrame:
-    return change.where("_is_row").drop("_is_row", "_replaces")
+def _unflagged(rows: DataFrame) -> DataFrame:
+    return rows.where("_is_row").drop("_is_row", "_replaces", "_version")

@@ -8,6 +8,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,36 @@ def size_of(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The names in ``folder`` that match a glob pattern; none if there is no such folder."""
+    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    return [status.getPath().getName() for status in file_system.globStatus(location) or []]
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not in use; nothing is ever replaced."""
+    (file_system, source), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new text file, which gets its name only once it is whole."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, draft)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+    rename(spark, draft, path)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a dataset has been written to ``path`` in full."""
     return exists(spark, f"{path}/_SUCCESS")

@@ -18,6 +18,8 @@ CODE_COLUMNS = ("nc", *(f"d{i}c" for i in range(1, 10)))
 
 CUBE_SCHEMA = "tabela_id bigint, " + ", ".join(f"{name} string" for name in CUBE_COLUMNS[1:])
 
+_BATCH_BYTES_PER_PARTITION = 32 << 20
+
 SCHEMAS = {
     "cube_cells": f"row_ord bigint, harvested_at timestamp_ntz, {CUBE_SCHEMA}",
     "territories": (
@@ -65,14 +67,23 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<folder>/<name>.parquet``, which may be one file or a tree of files."""
-    reader = spark.read.schema(SCHEMAS[name])
+def read_table(spark: SparkSession, folder: str, name: str, *optional: str) -> DataFrame:
+    """The table ``<folder>/<name>.parquet``, which may be one file or a tree of files.
+
+    ``optional`` declares further columns, which are null in files that lack them.
+    """
+    reader = spark.read.schema(", ".join([SCHEMAS[name], *optional]))
     return reader.parquet(f"{folder}/{name}.parquet", recursiveFileLookup=True)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, **options: str) -> DataFrame:
-    """The same table as a stream of arriving files; ``options`` go to Spark's file source."""
+    """The same table as a stream of arriving files; ``options`` go to Spark's file source.
+
+    Unless they say otherwise, a backlog is taken in batches that fill each shuffle partition once.
+    """
+    if not {"maxfilespertrigger", "maxbytespertrigger"} & {name.lower() for name in options}:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        options["maxBytesPerTrigger"] = str(partitions * _BATCH_BYTES_PER_PARTITION)
     reader = spark.readStream.schema(SCHEMAS[name]).options(**options)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
     return reader.parquet(f"{folder}/{{{name}.parquet}}", recursiveFileLookup=True)

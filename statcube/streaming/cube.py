@@ -12,7 +12,7 @@ from statcube.operators.indicators import (
     headline_cells,
     latest_indicators,
 )
-from statcube.operators.joins import narrowed_to
+from statcube.operators.joins import broadcast_if_small
 from statcube.operators.revisions import CELL, combine_sightings, latest_cells
 from statcube.sources.keyed_table import KeyedTable
 from statcube.sources.storage import checkpoint
@@ -70,7 +70,8 @@ class CurrentIndicators(StreamJob):
     def _apply(self, changed: DataFrame, batch_no: int) -> None:
         changed = checkpoint(changed)
         self._years.upsert(changed, batch_no)
-        affected = narrowed_to(self._years.read(), changed, SERIES)
+        series = broadcast_if_small(changed.select(*SERIES))
+        affected = self._years.read_around(changed).join(series, list(SERIES), "semi")
         self._series.upsert(latest_indicators(affected), batch_no)
 
     @property

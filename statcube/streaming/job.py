@@ -51,11 +51,12 @@ class StreamJob:
 def newer_than_stored(rows: DataFrame, table: KeyedTable, batch_no: int, *stamp: str) -> DataFrame:
     """The rows whose key was not stored before this batch, or only with a lesser ``stamp``.
 
-    Only the key and stamp columns of the table are read, and only the batch's keys are shuffled.
+    Only the key and stamp columns of the touched buckets are read, and only the batch's keys are
+    shuffled.
     """
     if batch_no == 0:
         return rows
-    stored = narrowed_to(table.read(before=batch_no), rows, table.key)
+    stored = narrowed_to(table.read_around(rows, before=batch_no), rows, table.key)
     stamps = stored.select(*table.key, F.struct(*stamp).alias("stored_stamp"))
     newer = f"stored_stamp IS NULL OR struct({', '.join(stamp)}) > stored_stamp"
     return rows.join(shuffled(stamps), list(table.key), "left").where(newer).drop("stored_stamp")

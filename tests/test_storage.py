@@ -1,18 +1,21 @@
 """The shared folder and the table that takes changes."""
 
+import re
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from statcube.sources.keyed_table import KeyedTable
-from statcube.sources.storage import shared_folder
+from statcube.sources.storage import is_complete, publish_parquet, shared_folder
 
 SCHEMA = "key int, value string"
 
 
 @pytest.fixture
 def keyed(spark, tmp_path) -> KeyedTable:
-    return KeyedTable(spark, str(tmp_path), SCHEMA, ("key",), min_changes=2)
+    return KeyedTable(spark, str(tmp_path), SCHEMA, ("key",), max_pieces=3)
 
 
 def rows(keyed: KeyedTable, *pairs):
@@ -32,7 +35,7 @@ def test_a_cluster_must_name_its_shared_folder():
     assert [shared_folder(session)] == chosen == ["hdfs:///work"]
 
 
-def test_changes_apply_in_order_across_a_rewrite(keyed, tmp_path):
+def test_changes_apply_in_order_across_a_rewrite(keyed):
     assert content(keyed) == []
     keyed.append(rows(keyed, (1, "a"), (1, "b"), (2, "c"), (3, "d")))
     keyed.upsert(rows(keyed, (2, "e"), (4, "f")))
@@ -40,26 +43,72 @@ def test_changes_apply_in_order_across_a_rewrite(keyed, tmp_path):
     assert content(keyed) == [(1, "g"), (1, "g"), (2, "e"), (3, "d")]
     keyed.upsert(rows(keyed, (2, "h")))
     keyed.upsert(rows(keyed, (1, "i")))
-    assert (tmp_path / "version=3/rows").exists()
+    keyed.upsert(rows(keyed, (1, "i")))
+    assert keyed.superseded()
     assert content(keyed) == [(1, "i"), (2, "h"), (3, "d")]
     assert content(keyed, before=2) == [(1, "a"), (1, "b"), (2, "e"), (3, "d"), (4, "f")]
 
 
-def test_small_changes_never_rewrite_a_large_table(keyed, tmp_path):
-    large = keyed.spark.range(9999).selectExpr("int(id) AS key", "md5(string(id)) AS value")
-    keyed.overwrite(large)
+def files(frame) -> set[str]:
+    return set(frame.inputFiles())
+
+
+def buckets_of(paths) -> set[str]:
+    return {re.search(r"_bucket=\d+", path)[0] for path in paths}
+
+
+def many_rows(keyed: KeyedTable, count: int):
+    return keyed.spark.range(count).selectExpr("int(id) AS key", "md5(string(id)) AS value")
+
+
+def test_small_changes_never_rewrite_a_large_table(keyed):
+    keyed.overwrite(many_rows(keyed, 19_999))
+    first = files(keyed.read())
     for value in "abcd":
         keyed.upsert(rows(keyed, (0, value)))
-    assert [folder.name for folder in tmp_path.iterdir()] == ["version=0"]
-    assert (len(content(keyed)), content(keyed)[0]) == (9999, (0, "d"))
+    assert first < files(keyed.read()) and len(files(keyed.read())) <= len(first) + 2
+    assert (len(content(keyed)), content(keyed)[0]) == (19_999, (0, "d"))
+
+
+def test_a_small_merge_reads_and_compacts_only_its_bucket(keyed):
+    keyed.overwrite(many_rows(keyed, 200))
+    first = files(keyed.read())
+    touched = buckets_of(files(keyed.read_around(rows(keyed, (7, None)))))
+    assert (len(buckets_of(first)), len(touched)) == (8, 1)
+    for value in "abc":
+        keyed.upsert(rows(keyed, (7, value)))
+    assert buckets_of(first ^ files(keyed.read())) == buckets_of(keyed.superseded()) == touched
+    assert len(files(keyed.read())) == 8
+    assert keyed.read_around(keyed.spark.range(7, 8).toDF("key")).collect() == [(7, "c")]
+
+
+def test_appending_never_rewrites_the_first_rows(keyed):
+    keyed.append(rows(keyed, (1, "first")))
+    first = files(keyed.read())
+    for value in "abcdef":
+        keyed.append(rows(keyed, (1, value)))
+    assert first < files(keyed.read()) and len(files(keyed.read())) <= 3
+    assert len(content(keyed)) == 7
+
+
+def test_combined_rows_survive_compaction(keyed):
+    def joined(frame):
+        return frame.groupBy("key").agg(F.expr("string(sum(int(value))) AS value"))
+
+    summed = replace(keyed, combine=joined)
+    for total in range(1, 6):
+        summed.upsert(rows(keyed, (1, "1"), (10 + total, "1")))
+        assert content(summed)[:2] == [(1, str(total)), (11, "1")]
 
 
 def test_writes_are_marked_complete_even_if_the_session_says_not_to(spark, keyed):
     spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     try:
         keyed.overwrite(rows(keyed, (1, "a")))
+        publish_parquet(keyed.read(), f"{keyed.path}/copy")
     finally:
         spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    assert is_complete(spark, f"{keyed.path}/copy")
     assert content(keyed) == [(1, "a")]
 
 

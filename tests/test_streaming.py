@@ -14,7 +14,7 @@ from statcube.streaming.cube import CurrentIndicators, LatestCells
 from statcube.streaming.dashboard import CommentaryPairing, SelectionAnswers
 from statcube.streaming.harvest import HarvestHealth, ReplyIngest
 from statcube.streaming.site import LiveSearchIndex
-from tests.builders import at, table
+from tests.builders import FOCUS, arrow_table, at, cell, table
 from tests.compare import assert_same_rows, stated
 
 BATCHES = 3
@@ -96,3 +96,26 @@ def test_an_old_version_does_not_bring_a_deleted_page_back(spark, tmp_path):
         sizes.append(job.result().count())
     query.stop()
     assert sizes == [1, 0, 0]
+
+
+def test_a_backlog_is_taken_whole_in_bounded_batches(spark, sample, tmp_path, monkeypatch):
+    monkeypatch.setattr("statcube.sources.tables._BATCH_BYTES_PER_PARTITION", 1)
+    whole = pq.read_table(f"{sample}/cube_cells.parquet")
+    for batch_no, rows in enumerate([whole.slice(0, 999), whole.slice(999)]):
+        deliver(tmp_path, "cube_cells", batch_no, rows)
+    job = LatestCells(spark, str(tmp_path / "job"))
+    query = job.start(stream_table(spark, str(tmp_path), "cube_cells"))
+    query.awaitTermination()
+    assert len(query.recentProgress) == 2
+    assert_stated(job, "stream_cube_latest", sample)
+
+
+def test_only_changed_series_are_rewritten_even_if_they_are_many(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("statcube.operators.joins.MAX_BROADCAST_ROWS", 0)
+    job = CurrentIndicators(spark, str(tmp_path / "job"))
+    first = [cell(2024, FOCUS, 1, place=f"n2/{i}") for i in range(5)]
+    for batch_no, cells in enumerate([first, [cell(2025, FOCUS, 3, place="n2/0")]]):
+        deliver(tmp_path, "cube_cells", batch_no, arrow_table("cube_cells", cells))
+        job.start(stream_table(spark, str(tmp_path), "cube_cells")).awaitTermination()
+    written = spark.read.parquet(*job.result().inputFiles()).where("_version = 1")
+    assert written.select("territory", "change_abs").collect() == [("n2/0", 2)]
