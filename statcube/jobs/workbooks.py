@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from statcube.functions.sql import named
 from statcube.functions.text import sheet_name
 from statcube.operators.cube import to_readings
-from statcube.operators.joins import broadcast_if_small, shuffled
+from statcube.operators.joins import broadcast_if_small
 from statcube.operators.skew import in_order
 from statcube.sources.storage import checkpoint
 from statcube.sources.tables import CUBE_COLUMNS
@@ -76,16 +76,22 @@ def read_dashboard_workbooks(
 
 
 def _with_file_no(rows: DataFrame, rows_per_file: int) -> DataFrame:
-    """Only tables that overflow a sheet are numbered, and only their two key columns are sorted."""
+    """Only the two key columns of overflowing tables are sorted, to find where each file starts.
+
+    A row then finds its file by binary search among those starts, without a shuffle.
+    """
     sizes = rows.groupBy("tabela_id").count()
-    large = checkpoint(sizes.where(f"count > {rows_per_file:d}").select("tabela_id"))
-    if large.isEmpty():
+    large = checkpoint(sizes.where(f"count > {rows_per_file:d}"))
+    largest = large.agg(F.max("count")).first()[0]
+    if largest is None:
         return rows.selectExpr("*", "1L AS file_no")
-    large = broadcast_if_small(large)
-    fitting, overflowing = (rows.join(large, "tabela_id", how) for how in ("anti", "semi"))
-    numbered = in_order(overflowing.select("tabela_id", "row_ord"), ["tabela_id"], ["row_ord"])
-    files = numbered.selectExpr(
-        "tabela_id", "row_ord", f"(pos - 1) div {rows_per_file:d} + 1 AS file_no"
-    )
-    split = overflowing.join(shuffled(files), ["row_ord", "tabela_id"])
-    return fitting.selectExpr("*", "1L AS file_no").unionByName(split)
+    keys = rows.select("tabela_id", "row_ord").join(broadcast_if_small(large), "tabela_id", "semi")
+    numbered = in_order(keys, ["tabela_id"], ["row_ord"])
+    starts = checkpoint(numbered.where(f"(pos - 1) % {rows_per_file:d} = 0"))
+    tables = starts.groupBy("tabela_id").agg(*named(starts="sort_array(collect_list(row_ord))"))
+    placed = rows.join(broadcast_if_small(tables, counted_as=starts), "tabela_id", "left")
+    placed = placed.withColumn("file_no", F.lit(1))
+    for bit in reversed(range((largest // rows_per_file).bit_length())):
+        further = f"IF(get(starts, file_no + {2**bit - 1}) <= row_ord, {2**bit}, 0)"
+        placed = placed.withColumn("file_no", F.expr(f"file_no + {further}"))
+    return placed.drop("starts")

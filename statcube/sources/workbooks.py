@@ -1,7 +1,8 @@
 """Folders of XLSX workbooks as a Spark sink and source. Executors write and read the files.
 
-Each export goes into a new ``version=N`` subfolder and ends by committing a manifest there. Readers
-take the last committed one, so an export replaces the one before it all at once or not at all.
+``<folder>/current`` holds the workbooks of the last finished export and nothing else. An export is
+written under ``drafts`` and takes that name only when whole; the one before it is kept, as
+``earlier/version=N``.
 """
 
 import uuid
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 from statcube.sources import storage, xlsx
 
 _ORIGIN = ("file_name", "sheet_name", "row_no")
-_MANIFEST = "manifest"
+CURRENT = "current"
 _MANIFEST_SCHEMA = "file_name string, sheet_name string, row_count bigint"
 
 
@@ -32,11 +33,17 @@ def write_workbooks(rows: DataFrame, folder: str, one_sheet: bool = False) -> Da
     if rows.columns[:2] != ["file_name", "sheet_name"]:
         raise ValueError("the first two columns must be file_name and sheet_name")
     spark = rows.sparkSession
-    version = f"{folder}/version={storage.unused_version(spark, folder)}"
-    target = storage.qualified(spark, version)
-    written = rows.mapInArrow(lambda part: _write_files(part, target, one_sheet), _MANIFEST_SCHEMA)
-    storage.publish_parquet(written, f"{version}/{_MANIFEST}")
-    return spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{version}/{_MANIFEST}")
+    draft = storage.qualified(spark, f"{folder}/drafts/{uuid.uuid4().hex}")
+    file_system, location = storage.open_in_task(draft)
+    file_system.create_dir(location)
+    written = rows.mapInArrow(lambda part: _write_files(part, draft, one_sheet), _MANIFEST_SCHEMA)
+    manifest = storage.checkpoint(written)
+    current, earlier = f"{folder}/{CURRENT}", f"{folder}/earlier"
+    if storage.exists(spark, current):
+        number = storage.unused_version(spark, earlier)
+        storage.rename(spark, current, f"{earlier}/version={number}")
+    storage.rename(spark, draft, current)
+    return manifest
 
 
 def read_workbooks(
@@ -50,16 +57,15 @@ def read_workbooks(
     fields = StructType.fromDDL(schema).fields
     names = [field.name for field in fields]
     origin = "file_name string, sheet_name string, row_no bigint"
-    versions = storage.complete_versions(spark, folder, _MANIFEST)
-    location = f"{folder}/version={versions[-1]}" if versions else folder
-    only_unfinished = not versions and storage.unused_version(spark, folder) > 0
-    if only_unfinished or not storage.exists(spark, location):
+    location = _published(spark, folder)
+    if not storage.exists(spark, location):
         return storage.empty(spark, f"{origin}, {schema}")
 
-    files = spark.read.load(location, "binaryFile", pathGlobFilter="*.xlsx")
     # Spark would pack the largest files into one task, and they unpack to many times their size.
+    # So only their paths are dealt out, and each task opens its own files.
+    paths = spark.read.load(location, "binaryFile", pathGlobFilter="*.xlsx").select("path")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = files.selectExpr("substring_index(path, '/', -1)", "content").repartition(tasks)
+    spread = paths.repartition(tasks)
     texts = spread.mapInArrow(
         lambda batches: _read_files(batches, names, sheet),
         ", ".join([origin, *(f"`{name}` string" for name in names)]),
@@ -68,11 +74,18 @@ def read_workbooks(
     return texts.selectExpr(*_ORIGIN, *typed)
 
 
+def _published(spark: SparkSession, folder: str) -> str:
+    """If an export was stopped between its two renames, the one before it still counts."""
+    if storage.exists(spark, f"{folder}/{CURRENT}"):
+        return f"{folder}/{CURRENT}"
+    exports = storage.unused_version(spark, f"{folder}/earlier")
+    return f"{folder}/earlier/version={exports - 1}" if exports else folder
+
+
 def _write_files(
     batches: Iterator[pa.RecordBatch], target: str, one_sheet: bool
 ) -> Iterator[pa.RecordBatch]:
     file_system, folder = storage.open_in_task(target)
-    file_system.create_dir(folder)
     for name, runs in groupby(_sheet_runs(batches), key=lambda run: run[0]):
         if not name or "/" in name or name[0] in "._":
             raise ValueError(f"{name!r} cannot be the name of a workbook")
@@ -81,7 +94,7 @@ def _write_files(
         sheets = [(first[1], runs)] if one_sheet else groupby(runs, key=lambda run: run[1])
         content, rows = xlsx.encode_workbook((s, (run[2] for run in part)) for s, part in sheets)
         # A retried task must not leave half a file, so a workbook gets its name only when whole.
-        draft = f"{folder}/_{uuid.uuid4().hex}.part"
+        draft = f"{folder}-{uuid.uuid4().hex}.part"
         with file_system.open_output_stream(draft) as stream:
             stream.write(content)
         file_system.move(draft, f"{folder}/{name}")
@@ -104,9 +117,11 @@ def _sheet_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, p
 def _read_files(
     batches: Iterator[pa.RecordBatch], names: list[str], sheet: str | None
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for file, content in zip(*batch.columns, strict=True):
-            for title, done, columns in xlsx.decode_workbook(content.as_py(), names, sheet):
-                size = len(columns[0])
-                origin = [pa.repeat(file, size), pa.repeat(title, size), done + 1 + np.arange(size)]
-                yield pa.record_batch(origin + columns, [*_ORIGIN, *names])
+    for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
+        file_system, location = storage.open_in_task(path)
+        with file_system.open_input_file(location) as stream:
+            file, content = path.rpartition("/")[2], stream.read()
+        for title, done, columns in xlsx.decode_workbook(content, names, sheet):
+            size = len(columns[0])
+            origin = [pa.repeat(file, size), pa.repeat(title, size), done + 1 + np.arange(size)]
+            yield pa.record_batch(origin + columns, [*_ORIGIN, *names])

@@ -19,9 +19,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# What a sheet can hold under its header row, and how long its name can be.
+# What a sheet can hold under its header row, and how long its name and a cell's text can be.
 MAX_ROWS = 1_048_575
 MAX_NAME_LENGTH = 31
+MAX_CELL_LENGTH = 32_767
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
@@ -50,6 +51,8 @@ def encode_workbook(
                 raise ValueError(f"two sheets of one workbook would be named {name!r}")
             path = f"xl/worksheets/sheet{len(rows) + 1}.xml"
             rows[name] = _write_sheet(archive, path, batches, shared)
+        if len(longest := max(shared, key=len, default="")) > MAX_CELL_LENGTH:
+            raise ValueError(f"a cell holds at most {MAX_CELL_LENGTH} characters: {longest:.40}…")
         items = "".join(f'<si><t xml:space="preserve">{_escape(t)}</t></si>' for t in shared)
         archive.writestr("xl/sharedStrings.xml", f'<sst xmlns="{_MAIN}">{items}</sst>')
         for path, xml in _package_parts(list(rows)).items():

@@ -67,6 +67,8 @@ def test_shared_strings_addresses_and_prefixes_are_understood():
 def test_overfull_sheets_and_colliding_names_are_refused():
     with pytest.raises(ValueError, match="at most"):
         xlsx.encode_workbook([("a", [pa.record_batch({"a": pa.nulls(xlsx.MAX_ROWS + 1)})])])
+    with pytest.raises(ValueError, match="32767 characters"):
+        xlsx.encode_workbook([("a", [pa.record_batch({"a": ["x" * 32_768]})])])
     with pytest.raises(ValueError, match="two sheets"):
         xlsx.encode_workbook(("x" * 31 + end, [pa.record_batch({"a": [1]})]) for end in "ab")
 
@@ -92,6 +94,15 @@ def test_a_large_table_is_cut_into_consecutive_files(spark, hot_keys, tmp_path):
     ]
 
 
+def test_neither_wide_rows_nor_files_are_shuffled_on_the_way(spark, sample, tmp_path, capsys):
+    cube = read_table(spark, sample, "cube_cells")
+    workbooks._with_file_no(cube, rows_per_file=1000).explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    workbooks.dashboard_workbooks(cube.limit(5), str(tmp_path))
+    read_workbooks(spark, str(tmp_path), "v string").explain()
+    assert "ReadSchema: struct<path:string>" in capsys.readouterr().out
+
+
 def test_an_export_replaces_the_earlier_one_wholly_or_not_at_all(spark, tmp_path):
     folder = str(tmp_path / "meus livros")
 
@@ -110,5 +121,6 @@ def test_an_export_replaces_the_earlier_one_wholly_or_not_at_all(spark, tmp_path
     assert stored() == [1, 2, 3]
     export(("a.xlsx", "um", 6))
     assert stored() == [6]
+    assert [file.name for file in (tmp_path / "meus livros/current").iterdir()] == ["a.xlsx"]
     export()
     assert stored() == []
