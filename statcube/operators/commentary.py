@@ -19,12 +19,21 @@ from statcube.spec import HOUSEHOLD_SIZE, CubeSpec
 
 # A model turns (selection_id, payload) rows into rows like those of ``commentary_replies``.
 Model = Callable[[DataFrame], DataFrame]
-# A client answers one instruction and one payload with the text of a reply.
-Client = Callable[[str, str], str]
+# A client gets the instruction, one payload and the JSON Schema of the reply, and returns its text.
+Client = Callable[[str, str, dict], str]
 
 MIN_BULLETS, MAX_BULLETS = 3, 5
 REPLY_FIELDS = ("title", "summary", "bullets", "caution")
 
+_TEXT = {"type": "string"}
+_BULLETS = {"type": "array", "items": _TEXT, "minItems": MIN_BULLETS, "maxItems": MAX_BULLETS}
+REPLY_SCHEMA = {
+    "type": "object",
+    "properties": dict.fromkeys(REPLY_FIELDS, _TEXT) | {"bullets": _BULLETS},
+    "required": list(REPLY_FIELDS),
+    "additionalProperties": False,
+}
+
 INSTRUCTION = (
     "Comente os indicadores do JSON a seguir para quem formula políticas para famílias."
     " Seja breve, cite apenas números que constam dele e não atribua causas."
@@ -116,7 +125,7 @@ def client_model(connect: Callable[[], Client], connections: int = 8) -> Model:
     return model
 
 
-def validate_replies(replies: DataFrame) -> DataFrame:
+def validate_replies(replies: DataFrame, *keep: str) -> DataFrame:
     """Give each reply a ``verdict``, and the four parsed fields if that is ``ok``."""
     texts = {name: string_at(f"typed.{name}") for name in REPLY_FIELDS}
     texts["bullets"] = f"transform({list_at('typed.bullets')}, item -> {string_at('item')})"
@@ -138,6 +147,7 @@ def validate_replies(replies: DataFrame) -> DataFrame:
     return parsed.select("*", once(verdict=verdict)).selectExpr(
         "reply_id",
         "selection_id",
+        *keep,
         "verdict",
         *(f"IF(verdict = 'ok', {name}, NULL) AS {name}" for name in REPLY_FIELDS),
     )
@@ -155,15 +165,20 @@ def with_markdown(validated: DataFrame) -> DataFrame:
 def comment_on(requests: DataFrame, model: Model | None = None) -> DataFrame:
     """Ask the model, check each request's latest reply and render it.
 
-    ``outcome`` is ``no_data``, ``no_reply`` or the verdict on the reply.
+    ``outcome`` is ``no_data``, ``no_reply`` or the verdict on the reply, and ``error`` says why a
+    call failed. Without a model the text is a fixed notice and the outcome ``placeholder``.
     """
     requests = checkpoint(requests)
     replies = (model or placeholder_model)(payloads(requests)).where("selection_id IS NOT NULL")
+    if "error" not in replies.columns:
+        replies = replies.selectExpr("*", "string(NULL) AS error")
     latest = latest_per_key(replies, ["selection_id"], ["received_at", "reply_id"])
-    checked = with_markdown(validate_replies(latest)).withColumnRenamed("selection_id", "answers")
+    checked = with_markdown(validate_replies(latest, "error"))
+    checked = checked.withColumnRenamed("selection_id", "answers")
     was_asked = F.expr("selection_id = answers AND has_data")
     answered = requests.join(shuffled(checked), was_asked, "left")
-    outcome = "IF(has_data, coalesce(verdict, 'no_reply'), 'no_data')"
+    verdict = "coalesce(verdict, 'no_reply')" if model else "'placeholder'"
+    outcome = f"IF(has_data, {verdict}, 'no_data')"
     return answered.withColumn("outcome", F.expr(outcome)).drop("answers", "verdict")
 
 
@@ -190,7 +205,7 @@ def check_figures(comments: DataFrame) -> DataFrame:
 def _ask(client: Client, payload: str) -> tuple[str | None, str | None]:
     """The reply or the error. A client is the caller's code and may raise anything."""
     try:
-        return client(INSTRUCTION, payload), None
+        return client(INSTRUCTION, payload, REPLY_SCHEMA), None
     except Exception as error:
         return None, f"{type(error).__name__}: {error}"
 

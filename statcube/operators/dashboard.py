@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from statcube.functions.sql import literal, literals, named, record
 from statcube.operators.cube import band_columns, cell_pivot, paired_cells, slice_categories
 from statcube.operators.indicators import INDICATORS
-from statcube.operators.joins import narrowed_to
+from statcube.operators.joins import narrowed_to, shuffled
 from statcube.operators.reports import HOUSEHOLD_WORDING, Wording, with_place
 from statcube.operators.skew import KeyLoad, salted_join
 from statcube.spec import HOUSEHOLD_SIZE, SERIES, CubeSpec
@@ -52,10 +52,10 @@ def resolve_selections(
     """Each distinct selection with its board, its year's indicators and its ``compared`` points."""
     load = KeyLoad.measure(selections, SERIES)
     distinct = selections.dropDuplicates(["selection_id"])
-    readings = narrowed_to(readings, selections, SERIES)
-    boards = series_boards(readings, spec)
+    boards = series_boards(narrowed_to(readings, selections, SERIES), spec)
     others = _other_points(selections, readings, spec, load)
-    joined = _with_board(distinct.join(others, "selection_id", "left"), boards, spec, load)
+    with_others = distinct.join(shuffled(others), "selection_id", "left")
+    joined = _with_board(with_others, boards, spec, load)
     compared = f"concat(coalesce({_band_points(spec)}, array()), coalesce(others, array()))"
     return joined.withColumn("compared", F.expr(compared))
 
@@ -167,9 +167,11 @@ def _other_points(
         "start_year",
         "end_year",
         f"explode(array_except(categories, array({bands}))) AS category",
-    ).distinct()
-    cells = paired_cells(readings.where(f"category IS NULL OR category NOT IN ({bands})"), spec)
-    points = salted_join(wanted, cells, [*SERIES, "category"], "selection_id", load=load).where(
+    )
+    others = readings.where(f"category IS NULL OR category NOT IN ({bands})").fillna("", "category")
+    named_by = [*SERIES, "category"]
+    cells = paired_cells(narrowed_to(others, wanted, named_by), spec)
+    points = salted_join(wanted.distinct(), cells, named_by, "selection_id", load=load).where(
         f"ref_year BETWEEN start_year AND end_year AND IF({_CHART_COUNTS}, has_count, has_share)"
     )
     amount = f"IF({_CHART_COUNTS}, count_amount, share_amount)"

@@ -5,6 +5,7 @@ divisor give null, so one sparse series cannot fail a job.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from statcube.functions.numbers import finite, percent, percent_change, round_tenth
 from statcube.functions.sql import literal, named, record
@@ -16,6 +17,9 @@ from statcube.operators.cube import (
     keep_slices,
     pair_measures,
 )
+from statcube.operators.reports import with_place
+from statcube.operators.skew import in_order, salted_join
+from statcube.sources.storage import checkpoint
 from statcube.spec import HOUSEHOLD_SIZE, SERIES, SERIES_YEAR, SOURCE_LABEL, CubeSpec
 
 HEADLINE_CELLS = ("total", "six_plus", "five", "share_pct")
@@ -92,40 +96,42 @@ def latest_comparison(readings: DataFrame, spec: CubeSpec = HOUSEHOLD_SIZE) -> D
     return series.selectExpr(*SERIES, f"inline(array({rows}))")
 
 
-def with_latest_year(pairs: DataFrame, spec: CubeSpec = HOUSEHOLD_SIZE) -> DataFrame:
-    """Add ``latest_year``, the series' last year with a focus count, suppressed or not.
+def focus_and_latest(pairs: DataFrame, spec: CubeSpec = HOUSEHOLD_SIZE) -> DataFrame:
+    """The focus band's rows, and all rows of ``latest_year``: the last with a focus count.
 
-    Repeats and further dimensions are gone by now, so the window holds only a series' years times
-    the categories of one classification, however many cube rows the series has.
+    That year comes from an aggregation, so the other years' categories never meet in one task.
     """
-    focus_year = f"IF(category = {literal(spec.focus)}, ref_year, NULL)"
-    return pairs.selectExpr("*", f"max({focus_year}) OVER ({_PER_SERIES}) AS latest_year")
+    pairs = checkpoint(pairs)
+    is_focus = f"category = {literal(spec.focus)}"
+    latest = pairs.where(is_focus).groupBy(*SERIES).agg(*named(latest_year="max(ref_year)"))
+    dated = salted_join(pairs, latest, SERIES, "ref_year, category")
+    return dated.where(f"{is_focus} OR ref_year = latest_year")
 
 
 def distribution_ranked(readings: DataFrame, spec: CubeSpec = HOUSEHOLD_SIZE) -> DataFrame:
     """The latest year's categories other than the total, largest count first, with their shares."""
     pairs = pair_measures(exclude_total(readings, spec), spec)
-    latest = with_latest_year(pairs, spec).where("ref_year = latest_year")
-    return latest.selectExpr(
-        *SERIES,
-        f"row_number() OVER ({_PER_SERIES} ORDER BY count_amount DESC NULLS LAST, category) AS pos",
-        "latest_year",
-        "category",
-        "count_amount",
-        "share_amount",
+    latest = checkpoint(focus_and_latest(pairs, spec).where("ref_year = latest_year"))
+    ranked = in_order(latest, SERIES, [F.desc_nulls_last("count_amount"), "category"])
+    return ranked.selectExpr(
+        *SERIES, "int(pos) AS pos", "latest_year", "category", "count_amount", "share_amount"
     )
 
 
 def summary_document(
-    readings: DataFrame, spec: CubeSpec = HOUSEHOLD_SIZE, source: str = SOURCE_LABEL
+    readings: DataFrame,
+    spec: CubeSpec = HOUSEHOLD_SIZE,
+    source: str = SOURCE_LABEL,
+    territories: DataFrame | None = None,
 ) -> DataFrame:
     """One nested record per series for publication: cards, trend, comparison and distribution.
 
     Unlike the snapshot, it takes its first and latest year from the focus band alone, and rounds
-    the derived percentages to one decimal.
+    the derived percentages to one decimal. ``territory_name`` is the territory's code unless
+    ``territories`` has a name for it.
     """
     is_focus, is_latest = f"category = {literal(spec.focus)}", "ref_year = latest_year"
-    pairs = with_latest_year(pair_measures(readings, spec), spec)
+    pairs = focus_and_latest(pair_measures(readings, spec), spec)
     amounts = {"domicilios_mil": "count_amount", "participacao_pct": "share_amount"}
     point = record(ano="ref_year", **amounts)
     member = record(
@@ -146,10 +152,13 @@ def summary_document(
             for label, cell in compared.items()
         },
     )
-    series = pairs.where(f"{is_focus} OR {is_latest}").groupBy(*SERIES).agg(*gathered)
+    series = pairs.groupBy(*SERIES).agg(*gathered)
+    if territories is not None:
+        series = with_place(series, territories)
     comparison = (record(categoria=literal(label), valor=cell) for label, cell in compared.items())
     # Field names of the published summary.
     document = named(
+        territory_name="territory" if territories is None else "place",
         source=literal(source),
         latest_year="latest_year",
         focus=literal(f"{spec.count_measure} com {spec.focus}"),

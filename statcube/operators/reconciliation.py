@@ -5,28 +5,24 @@ from pyspark.sql import DataFrame
 from statcube.functions.numbers import percent, zero_below
 from statcube.functions.sql import literal, named
 from statcube.operators.cube import observations, pair_measures, select_measure
+from statcube.operators.skew import salted_join
 from statcube.operators.territories import family_links, family_roles
+from statcube.sources.storage import checkpoint
 from statcube.spec import HOUSEHOLD_SIZE, SERIES_YEAR, CubeSpec
 
 
 def total_reconciliation(readings: DataFrame, spec: CubeSpec = HOUSEHOLD_SIZE) -> DataFrame:
-    """Per series and year: do the categories add up to the total, and do the shares fit them?
-
-    The window holds one row per category, and the aggregation after it needs no further shuffle.
-    """
+    """Per series and year: do the categories add up to the total, and do the shares fit them?"""
+    pairs = checkpoint(pair_measures(readings, spec))
     is_total = f"category = {literal(spec.total)}"
-    total = f"max(IF({is_total}, struct(count_amount), NULL))"
-    members = (
-        pair_measures(readings, spec)
-        .selectExpr("*", f"{total} OVER (PARTITION BY {', '.join(SERIES_YEAR)}) AS whole")
-        .where(f"whole IS NOT NULL AND NOT {is_total}")
-    )
+    totals = pairs.where(is_total).selectExpr(*SERIES_YEAR, "count_amount AS whole")
+    members = salted_join(pairs.where(f"NOT {is_total}"), totals, SERIES_YEAR, "category")
     years = members.groupBy(*SERIES_YEAR).agg(
         *named(
-            total="max(whole.count_amount)",
+            total="max(whole)",
             member_count="int(count(*))",
             exact_sum="IF(count(count_amount) = count(*), sum(count_amount), NULL)",
-            gap=f"max(abs(share_amount - {percent('count_amount', 'whole.count_amount')}))",
+            gap=f"max(abs(share_amount - {percent('count_amount', 'whole')}))",
         )
     )
     return years.selectExpr(

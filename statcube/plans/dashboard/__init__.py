@@ -24,7 +24,8 @@ def distribution_ranked(spark: SparkSession, folder: str) -> DataFrame:
 
 def summary_document(spark: SparkSession, folder: str) -> DataFrame:
     """The nested summary of every series: cards, trend, comparison and distribution."""
-    return indicators.summary_document(stored_readings(spark, folder))
+    territories = read_table(spark, folder, "territories")
+    return indicators.summary_document(stored_readings(spark, folder), territories=territories)
 
 
 def kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +87,7 @@ def commentary_generate(
 ) -> DataFrame:
     """Each request's payload with what ``model`` wrote on it; without one, a fixed notice."""
     comments = commentary.comment_on(_commentary_requests(spark, folder), model)
-    return comments.select("selection_id", "payload", "outcome", *commentary.REPLY_FIELDS)
+    return comments.select("selection_id", "payload", "outcome", "error", *commentary.REPLY_FIELDS)
 
 
 def commentary_validate(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,8 @@ WITH trends AS (
             ORDER BY pos) AS distribution
     FROM distribution_ranked GROUP BY ALL
 )
-SELECT table_id, territory, 'Serviço de tabelas' AS source, latest_year,
+SELECT table_id, territory, coalesce(territory_name, territory) AS territory_name,
+    'Serviço de tabelas' AS source, latest_year,
     'Domicílios com 6 moradores ou mais' AS focus,
     {
         large_households_mil: six,
@@ -34,3 +35,4 @@ SELECT table_id, territory, 'Serviço de tabelas' AS source, latest_year,
 FROM trends
 JOIN comparisons USING (table_id, territory)
 JOIN distributions USING (table_id, territory)
+LEFT JOIN territories USING (territory)

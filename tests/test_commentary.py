@@ -64,7 +64,7 @@ def test_payloads_sort_by_label_and_keep_nulls(asked):
 def test_without_a_model_every_request_gets_the_notice(spark, sample):
     rows = rows_of(dashboard.commentary_generate(spark, sample))
     assert {(row["outcome"], row["title"], row["payload"] is None) for row in rows} == {
-        ("ok", "IA não configurada", False),
+        ("placeholder", "IA não configurada", False),
         ("no_data", None, True),
     }
 
@@ -72,11 +72,13 @@ def test_without_a_model_every_request_gets_the_notice(spark, sample):
 def test_a_client_is_asked_once_and_its_failures_stay_local(asked, tmp_path):
     calls = tmp_path / "calls"
 
-    def client(instruction: str, payload: str) -> str:
+    def client(instruction: str, payload: str, schema: dict) -> str:
         year = json.loads(payload)["year"]
         with calls.open("a") as log:
             log.write(f"{year}\n")
-        if year == 2024 or "bullets" not in instruction:
+        assert "bullets" in instruction and schema["properties"]["bullets"]["minItems"] == 3
+        assert schema["required"] == ["title", "summary", "bullets", "caution"]
+        if year == 2024:
             raise RuntimeError("overloaded")
         bullets = ["Caiu 25,0%.", "É 2,8%.", "Será 9,9%."]
         return json.dumps({"title": "T", "summary": "S", "bullets": bullets, "caution": "C"})
@@ -87,6 +89,8 @@ def test_a_client_is_asked_once_and_its_failures_stay_local(asked, tmp_path):
         (2, "no_answer", None),
         (3, "no_data", None),
     ]
+    errors = dict(comments.select("selection_id", "error").collect())
+    assert errors == {1: None, 2: "RuntimeError: overloaded", 3: None}
     (checked,) = commentary.check_figures(comments).collect()
     assert checked[2:] == (3, ["9,9%"], False)
     assert sorted(calls.read_text().split()) == ["2024", "2025"]
