@@ -4,15 +4,18 @@ import argparse
 import json
 import pkgutil
 from collections.abc import Callable, Sequence
+from urllib.parse import urljoin
 
 from pyspark.sql import DataFrame, SparkSession
 
 from statcube.jobs import curated, export, refresh, site, workbooks
 from statcube.jobs.catalog import refresh_catalog
 from statcube.operators import commentary
+from statcube.operators.catalog import BASE_URL
 from statcube.plans.inputs import stored_readings
 from statcube.plans.registry import QUERIES
 from statcube.sources.service import Endpoints, LiveService, RecordedService, Service
+from statcube.sources.storage import exists
 from statcube.sources.tables import read_table
 from statcube.spec import COUNTRY, SOURCE_LABEL
 
@@ -35,7 +38,7 @@ def _query(spark: SparkSession, options: Options) -> None:
 def _catalog(spark: SparkSession, options: Options) -> dict:
     """Refresh the stored catalog of tables."""
     location = f"{options.output}/{export.CATALOG_NAME}"
-    return refresh_catalog(spark, _service(spark, options), location).report()
+    return refresh_catalog(spark, _service(spark, options), location, _base_url(options)).report()
 
 
 def _export_all(spark: SparkSession, options: Options) -> dict:
@@ -45,6 +48,7 @@ def _export_all(spark: SparkSession, options: Options) -> dict:
         limit=options.limit,
         refresh_catalog=options.refresh_catalog,
         source=options.source,
+        base_url=_base_url(options),
     )
     job = (spark, _service(spark, options), options.output, scope)
     if options.batches:
@@ -52,18 +56,22 @@ def _export_all(spark: SparkSession, options: Options) -> dict:
     else:
         exported = export.export_tables(*job)
     if options.append_to:
-        refresh.append_export(exported, options.append_to)
+        parts = export.each_batch(spark, options.output) if options.batches else {None: exported}
+        for name, part in parts.items():
+            refresh.append_export(part, options.append_to, name)
     return exported.totals()
 
 
 def _export_curated(spark: SparkSession, options: Options) -> dict:
     """Export the curated tables as workbooks and publish their summary."""
+    has_tree = exists(spark, f"{options.tables}/territories.parquet")
     tables = curated.export_curated(
         _service(spark, options),
         read_table(spark, options.tables, "curated_tables"),
         options.output,
         source=options.source,
         strict=not options.keep_going,
+        territories=read_table(spark, options.tables, "territories") if has_tree else None,
     )
     totals = ("count(*) AS tables", "count_if(outcome <> 'ok') AS errors")
     return tables.selectExpr(*totals, "max(latest_year) AS latest_year").first().asDict()
@@ -104,6 +112,12 @@ def _service(spark: SparkSession, options: Options) -> Service:
     return LiveService(urls, options.tables, endpoints, connections=options.connections)
 
 
+def _base_url(options: Options) -> str:
+    """The host of relative links: as given, else that of the first catalog page."""
+    page = options.catalog_url[0] if options.catalog_url else BASE_URL
+    return (options.base_url or urljoin(page, "/")).rstrip("/")
+
+
 def _write(result: DataFrame, options: Options) -> None:
     """The output folder must be new: it is the caller's own, and may hold anything."""
     if options.json:
@@ -124,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
         if downloads:
             live = add.add_argument_group("live service (else --tables is replayed)").add_argument
             live("--catalog-url", action="append", help="page that links to tables; repeatable")
+            live("--base-url", help="host of relative links; default that of --catalog-url")
             live("--descriptor-url", default=Endpoints.descriptor, help="{} is the table id")
             live("--fallback-url", default=Endpoints.fallback_descriptor, help="{} is the table id")
             live("--values-url", default=Endpoints.values, help="{} is the request path")

@@ -1,5 +1,7 @@
 """The curated export: chosen categories of chosen tables, as workbooks plus a JSON summary."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from statcube.functions.sql import named
@@ -8,6 +10,7 @@ from statcube.jobs.export import DATA_SCHEMA, download_series
 from statcube.jobs.workbooks import table_workbooks
 from statcube.operators.cube import to_readings
 from statcube.operators.indicators import summary_document
+from statcube.operators.joins import shuffled
 from statcube.operators.manifest import request_manifest_sliced
 from statcube.sources import storage
 from statcube.sources.service import Service
@@ -26,15 +29,18 @@ def export_curated(
     spec: CubeSpec = HOUSEHOLD_SIZE,
     source: str = SOURCE_LABEL,
     strict: bool = True,
+    territories: DataFrame | None = None,
 ) -> DataFrame:
     """Write ``data``, ``workbooks`` and ``summary`` for a table like ``curated_tables``.
 
     If ``strict``, one failed table raises :class:`IncompleteExport` and leaves the earlier outputs
-    alone. Returns one row per curated table with its outcome, cells and latest year.
+    alone. Returns one row per curated table with its outcome, cells and latest year. With
+    ``territories``, summaries carry their names, and tables for any other are not requested.
     """
     spark = curated.sparkSession
     series = curated.selectExpr(*SERIES, "sheet_alias AS table_name", "filters")
-    export = download_series(service, series, request_manifest_sliced, source)
+    plan = partial(request_manifest_sliced, territories=territories)
+    export = download_series(service, series, plan, source)
     if strict and (failed := export.failures().first()):
         raise IncompleteExport(f"table {failed.table_id}: {failed.error_text}")
 
@@ -44,11 +50,12 @@ def export_curated(
     cube = cells.selectExpr("* EXCEPT (territory)", "bigint(cell_no) AS row_ord")
     alias = sheet_name("coalesce(nullif(tabela_nome, ''), string(tabela_id))")
     table_workbooks(cube, f"{folder}/workbooks", sheet=alias)
-    storage.publish_json(summary_document(to_readings(cube), spec, source), f"{folder}/summary")
+    summary = summary_document(to_readings(cube), spec, source, territories)
+    storage.publish_json(summary, f"{folder}/summary")
 
     latest = read_summary(spark, folder, spec).groupBy("table_id")
     latest = latest.agg(*named(latest_year="max(latest_year)"))
-    return export.ledger.join(latest, "table_id", "left").selectExpr(
+    return export.ledger.join(shuffled(latest), "table_id", "left").selectExpr(
         *SERIES, "coalesce(reason, 'ok') AS outcome", "cell_count", "latest_year"
     )
 
@@ -59,10 +66,11 @@ def load_summary(
     folder: str,
     spec: CubeSpec = HOUSEHOLD_SIZE,
     strict: bool = True,
+    territories: DataFrame | None = None,
 ) -> DataFrame:
     """The published summary, after a curated export if there is none yet."""
     if not storage.is_complete(curated.sparkSession, f"{folder}/summary"):
-        export_curated(service, curated, folder, spec, strict=strict)
+        export_curated(service, curated, folder, spec, strict=strict, territories=territories)
     return read_summary(curated.sparkSession, folder, spec)
 
 

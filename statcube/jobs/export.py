@@ -1,5 +1,6 @@
 """The full export: every table of the catalog into one long cube, in one go or in batches."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from statcube.jobs.catalog import load_catalog
 from statcube.operators import harvest
-from statcube.operators.catalog import catalog_head
+from statcube.operators.catalog import BASE_URL, catalog_head
 from statcube.operators.descriptors import describe_tables
+from statcube.operators.joins import shuffled
 from statcube.operators.manifest import request_manifest, wanted_series
 from statcube.operators.replies import request_results
 from statcube.sources.service import Service
@@ -34,7 +36,8 @@ class Scope:
     """What to export.
 
     Every table, or the first ``limit``, is requested for all of ``territories`` and for its own
-    rows in ``extra_series`` (``table_id``, ``territory``). ``source`` labels the exported rows.
+    rows in ``extra_series`` (``table_id``, ``territory``). ``source`` labels the exported rows,
+    and ``base_url`` is the host of the catalog's relative links.
     """
 
     territories: Sequence[str] = (COUNTRY,)
@@ -42,6 +45,7 @@ class Scope:
     limit: int | None = None
     refresh_catalog: bool = False
     source: str = SOURCE_LABEL
+    base_url: str = BASE_URL
 
 
 @dataclass(frozen=True)
@@ -74,8 +78,8 @@ def download_series(
 ) -> Export:
     """Describe, plan, fetch, check and decode ``series`` (table id, table name, territory)."""
     descriptors = describe_tables(service.descriptor_replies(series))
-    requests = checkpoint(plan(series.join(descriptors, "table_id", "left")))
-    replies = service.value_replies(requests.where("request_path IS NOT NULL"))
+    requests = checkpoint(plan(series.join(shuffled(descriptors), "table_id", "left")))
+    replies = service.value_replies(requests.where("skip_reason IS NULL"))
     results = checkpoint(request_results(requests.drop("request_path"), replies))
     return Export(harvest.harvested_cells(results, replies, source), harvest.series_ledger(results))
 
@@ -116,7 +120,7 @@ def export_in_batches(
     finished = read_batches(spark, folder).ledger
     run_no = (finished.agg(F.max("run_no")).first()[0] or 0) + 1
     series = wanted_series(tables, scope.territories, scope.extra_series)
-    pending = checkpoint(series.join(finished, list(SERIES), "anti"))
+    pending = checkpoint(series.join(shuffled(finished), list(SERIES), "anti"))
     for low, high in _id_ranges(pending, batches)[:stop_after]:
         export = download_series(
             service, pending.where(F.col("table_id").between(low, high)), source=scope.source
@@ -129,8 +133,18 @@ def export_in_batches(
 
 def read_batches(spark: SparkSession, folder: str) -> Export:
     """Everything that :func:`export_in_batches` has finished in ``folder``."""
+    return _read_versions(spark, folder, complete_versions(spark, f"{folder}/batches", "ledger"))
+
+
+def each_batch(spark: SparkSession, folder: str) -> dict[str, Export]:
+    """The same batch by batch, under names that no other batch of any export has."""
     versions = complete_versions(spark, f"{folder}/batches", "ledger")
+    batches = (_read_versions(spark, folder, [number]) for number in versions)
+    # Spark puts a random id into the name of every file that it writes.
+    return {uuid.uuid5(uuid.NAMESPACE_URL, min(b.ledger.inputFiles())).hex: b for b in batches}
+
 
+def _read_versions(spark: SparkSession, folder: str, versions: list[int]) -> Export:
     def read(name: str, schema: str) -> DataFrame:
         paths = [f"{folder}/batches/version={number}/{name}" for number in versions]
         return spark.read.schema(schema).parquet(*paths) if paths else empty(spark, schema)
@@ -139,7 +153,8 @@ def read_batches(spark: SparkSession, folder: str) -> Export:
 
 
 def _tables_in_scope(spark: SparkSession, service: Service, folder: str, scope: Scope) -> DataFrame:
-    catalog = load_catalog(spark, service, f"{folder}/{CATALOG_NAME}", scope.refresh_catalog)
+    location = f"{folder}/{CATALOG_NAME}"
+    catalog = load_catalog(spark, service, location, scope.refresh_catalog, scope.base_url)
     return catalog_head(catalog.tables, scope.limit)
 
 

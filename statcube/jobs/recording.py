@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from statcube.operators.catalog import catalog_extract
 from statcube.operators.descriptors import describe_tables
+from statcube.operators.joins import shuffled
 from statcube.operators.manifest import request_manifest, request_manifest_sliced, wanted_series
 from statcube.operators.replies import REQUEST
 from statcube.sources.service import LiveService
@@ -11,19 +12,19 @@ from statcube.sources.storage import checkpoint
 
 
 def record_harvest(service: LiveService, curated: DataFrame, territories: DataFrame) -> DataFrame:
-    """Download catalog pages, descriptors and values; return the log of all replies.
+    """Download catalog pages, descriptors and values; return one row for each request.
 
     Every catalog table is requested whole for the country, and every curated table as its slice.
-    Slices that the service would refuse, for an unknown territory or for no category, are not sent.
+    A request that the service would refuse is not sent, and its row has only a ``skip_reason``.
     """
     tables = checkpoint(catalog_extract(service.catalog_pages()).select("table_id"))
     replies = service.descriptor_replies(tables.union(curated.select("table_id")))
-    descriptors = checkpoint(describe_tables(replies))
+    descriptors = shuffled(checkpoint(describe_tables(replies)))
 
-    whole = request_manifest(wanted_series(tables.join(descriptors, "table_id")))
-    known = curated.join(territories, "territory", "semi")
-    sliced = request_manifest_sliced(known.join(descriptors, "table_id"))
-    sliced = sliced.where("NOT empty_selector")
-    columns = [*REQUEST, "request_path"]
-    service.value_replies(whole.select(columns).union(sliced.select(columns)))
-    return service.log()
+    whole = request_manifest(wanted_series(tables.join(descriptors, "table_id", "left")))
+    sliced = request_manifest_sliced(curated.join(descriptors, "table_id", "left"), territories)
+    columns = [*REQUEST, "request_path", "skip_reason"]
+    requests = checkpoint(whole.select(columns).union(sliced.select(columns)))
+    service.value_replies(requests.where("skip_reason IS NULL"))
+    skipped = requests.where("skip_reason IS NOT NULL").drop("request_path")
+    return service.log().unionByName(skipped, allowMissingColumns=True)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from statcube.functions.sql import literal, named
 from statcube.operators.joins import shuffled
-from statcube.operators.replies import REPLY, distinct_replies, explode_cells
+from statcube.operators.replies import REPLY, accepted_bodies, explode_cells
 from statcube.sources.tables import CELL_COLUMNS, LINEAGE_COLUMNS
 from statcube.spec import SERIES, SOURCE_LABEL
 
@@ -16,8 +16,11 @@ LEDGER_SCHEMA = f"{FAILURES_SCHEMA}, cell_count bigint"
 
 _ERROR_TEXT = """CASE failure.outcome
     WHEN 'no_descriptor' THEN 'neither endpoint described the table'
+    WHEN 'unknown_territory' THEN 'not requested, as the territory is unknown'
+    WHEN 'empty_selector' THEN 'not requested, as a filter lists no category'
     WHEN 'no_reply' THEN concat('request ', failure.chunk_no, ' was never answered')
-    WHEN 'timeout' THEN concat('request ', failure.chunk_no, ' timed out')
+    WHEN 'timeout' THEN concat(
+        'request ', failure.chunk_no, ' got no answer', coalesce(': ' || failure.error, ''))
     WHEN 'bad_status' THEN concat('request ', failure.chunk_no, ' got HTTP ', failure.http_status)
     WHEN 'bad_body' THEN concat('request ', failure.chunk_no, ' got no JSON array of objects')
 END"""
@@ -25,7 +28,7 @@ END"""
 
 def series_ledger(results: DataFrame) -> DataFrame:
     """One row per requested series: its first failure, if any, and the cells that it exports."""
-    first_failure = """min_by(struct(outcome, chunk_no, http_status), coalesce(chunk_no, 0))
+    first_failure = """min_by(struct(outcome, chunk_no, http_status, error), coalesce(chunk_no, 0))
         FILTER (WHERE outcome <> 'ok')"""
     series = results.groupBy(*SERIES, "table_name").agg(
         *named(failure=first_failure, cells="sum(cell_count)")
@@ -79,7 +82,6 @@ def harvested_cells(
         "periodo_disponibilidade",
         f"{literal(source)} AS fonte",
     )
-    bodies = distinct_replies(replies.select(*REPLY, "http_status", "body"))
-    picked = bodies.join(shuffled(lineage), list(REPLY))
+    picked = accepted_bodies(replies).join(shuffled(lineage), list(REPLY))
     cells = explode_cells(picked, keep=("territory", "chunk_no", *LINEAGE_COLUMNS))
     return cells.select("territory", "chunk_no", "cell_no", *LINEAGE_COLUMNS, *CELL_COLUMNS)

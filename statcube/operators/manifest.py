@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from statcube.functions.sql import literals, named
+from statcube.operators.joins import broadcast_if_small, shuffled
 from statcube.operators.skew import salted_join
 from statcube.sources.storage import checkpoint
 from statcube.spec import COUNTRY, SERIES
@@ -23,7 +24,7 @@ def wanted_series(
     if also is None:
         return tables.selectExpr("*", f"explode({common}) AS territory")
     own = also.selectExpr("table_id", f"explode(array_append({common}, territory)) AS own")
-    return tables.join(own.distinct(), "table_id", "left").selectExpr(
+    return tables.join(shuffled(own.distinct()), "table_id", "left").selectExpr(
         "* EXCEPT (own)", f"explode(nvl2(own, array(own), {common})) AS territory"
     )
 
@@ -40,7 +41,8 @@ def request_manifest(series: DataFrame, target_cells: int = TARGET_CELLS) -> Dat
     """Split each series, given with its descriptor, by period into requests near the target size.
 
     Periods are never split, so a request can be ``over_target``. A series without a descriptor
-    keeps one row with a null ``chunk_no``. The descriptor's texts are passed through.
+    keeps one row with a null ``chunk_no`` and a ``skip_reason``. The descriptor's texts are passed
+    through.
     """
     chunks = f"coalesce((table_cells - 1) div {target_cells:d} + 1, array_size(periods))"
     sized = cell_estimate(series).selectExpr(
@@ -56,25 +58,37 @@ def request_manifest(series: DataFrame, target_cells: int = TARGET_CELLS) -> Dat
     return requests.selectExpr(
         "* EXCEPT (variaveis, classificacoes, periodos, periods, period_cells, step, chunk)",
         f"coalesce(estimated_cells > {target_cells:d}, true) AS over_target",
+        "IF(chunk_no IS NULL, 'no_descriptor', NULL) AS skip_reason",
     )
 
 
-def request_manifest_sliced(series: DataFrame) -> DataFrame:
+def request_manifest_sliced(series: DataFrame, territories: DataFrame | None = None) -> DataFrame:
     """One request per series, given with its descriptor, for the categories in its ``filters``.
 
-    A filter without categories would ask for nothing; ``empty_selector`` flags it.
+    A filter without categories would ask for nothing; ``empty_selector`` flags it. Requests that
+    the service would refuse have a ``skip_reason``: no descriptor, a territory that is not among
+    ``territories`` if those are given, or an empty selector.
     """
+    if territories is None:
+        series = series.selectExpr("*", "true AS is_known")
+    else:
+        known = territories.selectExpr("territory", "true AS is_known").distinct()
+        series = series.join(broadcast_if_small(known, counted_as=territories), "territory", "left")
+    skip_reason = """CASE WHEN periodos IS NULL THEN 'no_descriptor'
+        WHEN is_known IS NULL THEN 'unknown_territory'
+        WHEN empty_selector THEN 'empty_selector' END"""
     first_filter = "get(filter(filters, f -> f.classification_id = c.id), 0)"
     listed = "array_join(CAST(f.category_ids AS array<string>), ',')"
     selectors = f"""transform(
         transform(classificacoes, c -> {first_filter}),
         f -> IF(f IS NULL, 'all', coalesce({listed}, '')))"""
     return series.selectExpr("*", f"{selectors} AS selectors").selectExpr(
-        "* EXCEPT (variaveis, classificacoes, periodos, filters, selectors)",
+        "* EXCEPT (variaveis, classificacoes, periodos, filters, selectors, is_known)",
         "IF(periodos IS NULL, NULL, 0) AS chunk_no",
         "true AS sliced",
         f"{_path(_PERIODS, 'selectors[i]')} AS request_path",
         "array_contains(selectors, '') AS empty_selector",
+        f"{skip_reason} AS skip_reason",
     )
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from statcube.functions.sql import literals, named, once
 from statcube.functions.strict_json import object_array, quote_numbers
 from statcube.operators.joins import shuffled
+from statcube.operators.skew import salted_join
+from statcube.sources.storage import checkpoint
 from statcube.sources.tables import CELL_COLUMNS, CODE_COLUMNS
 
 REPLY = ("table_id", "reply_id")
@@ -21,15 +23,12 @@ SERVICE_FIELDS = tuple(name.upper() for name in CELL_COLUMNS)
 
 def parse_cells(columns: Sequence[str] = CELL_COLUMNS) -> str:
     """SQL for a usable reply's cells as structs of the given columns; null for any other reply."""
-    fields = [name.upper() for name in columns]
-    body = quote_numbers("body", ["V"]) if "V" in fields else "body"
-    element = f"struct<{','.join(f'{name}:string' for name in fields)}>"
-    return _without_header(object_array(body, element, fields[0]))
+    return _cells_of(quote_numbers("body", ["[A-Z][A-Z0-9]*+"]), columns)
 
 
 def judge_replies(replies: DataFrame) -> DataFrame:
     """Replace each reply's body with an ``outcome`` and, if that is ``ok``, a ``cell_count``."""
-    counted = replies.select("*", once(cell_count=f"array_size({parse_cells(['nc'])})"))
+    counted = replies.select("*", once(cell_count=f"array_size({_cells_of('body', ['nc'])})"))
     outcome = """CASE
         WHEN http_status IS NULL THEN 'timeout'
         WHEN http_status >= 400 THEN 'bad_status'
@@ -44,6 +43,12 @@ def distinct_replies(replies: DataFrame) -> DataFrame:
     return replies.dropDuplicates(list(REPLY))
 
 
+def accepted_bodies(replies: DataFrame) -> DataFrame:
+    """The distinct replies that can hold cells; the others' bodies never enter a shuffle."""
+    accepted = replies.where("http_status < 400")
+    return distinct_replies(accepted.select(*REPLY, "http_status", "body"))
+
+
 def explode_cells(
     replies: DataFrame, keep: Sequence[str], columns: Sequence[str] = CELL_COLUMNS
 ) -> DataFrame:
@@ -66,19 +71,25 @@ def decode_cells(
 
 
 def request_results(requests: DataFrame, replies: DataFrame) -> DataFrame:
-    """Each request with the ``outcome`` of its latest reply, good or not, and its ``attempts``."""
-    answer = "struct(outcome, reply_id, http_status, cell_count)"
+    """Each request with the ``outcome`` of its latest reply, good or not, and its ``attempts``.
+
+    A request that is not to be sent has its ``skip_reason`` as its outcome. ``error`` is what the
+    connection said where no answer came, if the replies record that.
+    """
+    error = "error" if "error" in replies.columns else "string(NULL)"
+    answer = f"struct(outcome, reply_id, http_status, cell_count, {error} AS error)"
     latest = f"max_by({answer}, struct(fetched_at, reply_id))"
     answers = (
         judge_replies(replies)
         .groupBy(*REQUEST)
         .agg(*named(answer=latest, replies="count(DISTINCT reply_id)"))
     )
-    return requests.join(answers, list(REQUEST), "left").selectExpr(
-        "* EXCEPT (answer, replies)",
-        "IF(chunk_no IS NULL, 'no_descriptor', coalesce(answer.outcome, 'no_reply')) AS outcome",
+    return requests.join(shuffled(answers), list(REQUEST), "left").selectExpr(
+        "* EXCEPT (answer, replies, skip_reason)",
+        "coalesce(skip_reason, answer.outcome, 'no_reply') AS outcome",
         "answer.reply_id",
         "answer.http_status",
+        "answer.error",
         "coalesce(replies, 0) AS attempts",
         "bigint(answer.cell_count) AS cell_count",
     )
@@ -87,7 +98,8 @@ def request_results(requests: DataFrame, replies: DataFrame) -> DataFrame:
 def completeness(results: DataFrame, replies: DataFrame, descriptors: DataFrame) -> DataFrame:
     """Per good request: the cells that came, the distinct ones, and those with undeclared codes.
 
-    A reply is one row and is checked in place, so its cells are never shuffled.
+    A reply is one row and is checked in place, so its cells are never shuffled. Its codes are
+    held against the declared ones as sets, and only where some are left is each cell looked at.
     """
     # Dimension 2 holds periods, 3 variables, and the later ones the classifications in order.
     declared = {"d2c": "periodos.codigo", "d3c": "variaveis.id"}
@@ -97,22 +109,25 @@ def completeness(results: DataFrame, replies: DataFrame, descriptors: DataFrame)
         *named(**{f"{d}_codes": f"CAST({sql} AS array<string>)" for d, sql in declared.items()}),
     )
     request = ["territory", "chunk_no", "estimated_cells", "cell_count"]
-    good = results.where("outcome = 'ok'").select(*REPLY, *request).join(code_lists, "table_id")
-    bodies = distinct_replies(replies.select(*REPLY, "http_status", "body"))
+    good = checkpoint(results.where("outcome = 'ok'").select(*REPLY, *request))
+    good = salted_join(good, code_lists, ["table_id"], "reply_id")
 
     codes = {name: f"coalesce(cell.{name.upper()}, '')" for name in CODE_COLUMNS}
     identities = f"transform(cells, cell -> to_json(array({', '.join(codes.values())})))"
-    undeclared = " OR ".join(
-        f"array_size({d}_codes) > 0 AND NOT array_contains({d}_codes, {codes[d]})" for d in declared
-    )
+    strays = {
+        f"{d}_strays": f"""IF(array_size({d}_codes) > 0,
+            array_except(transform(cells, cell -> {codes[d]}), {d}_codes), array())"""
+        for d in declared
+    }
+    undeclared = " OR ".join(f"array_contains({d}_strays, {codes[d]})" for d in declared)
     checks = named(
         distinct_cells=f"bigint(size(array_distinct({identities})))",
         undeclared_cells=f"bigint(size(filter(cells, cell -> {undeclared})))",
         coverage_pct="distinct_cells / estimated_cells * 100",
     )
-    answered = good.join(shuffled(bodies), list(REPLY))
+    answered = good.join(shuffled(accepted_bodies(replies)), list(REPLY))
     decoded = answered.select("*", *named(cells=parse_cells(CODE_COLUMNS)))
-    return decoded.select("table_id", *request, *checks)
+    return decoded.select("*", once(**strays)).select("table_id", *request, *checks)
 
 
 def field_drift(replies: DataFrame) -> DataFrame:
@@ -151,5 +166,11 @@ def field_drift(replies: DataFrame) -> DataFrame:
     ).where("field_name IS NOT NULL")
 
 
+def _cells_of(body: str, columns: Sequence[str]) -> str:
+    fields = [name.upper() for name in columns]
+    element = f"struct<{','.join(f'{name}:string' for name in fields)}>"
+    return _without_header(object_array(body, element, fields[0]))
+
+
 def _without_header(elements: str) -> str:
     return f"IF(http_status < 400, filter({elements}, (element, i) -> i > 0), NULL)"

@@ -9,6 +9,7 @@ from statcube.jobs import curated, export, refresh
 from statcube.jobs.catalog import load_catalog, refresh_catalog
 from statcube.jobs.recording import record_harvest
 from statcube.operators import catalog, cube, descriptors, harvest, manifest, replies
+from statcube.operators.joins import shuffled
 from statcube.sources.service import Endpoints, Fetch, LiveService, RecordedService, http_connection
 from statcube.sources.storage import checkpoint, work_folder
 from statcube.sources.tables import read_table
@@ -76,7 +77,7 @@ def request_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def request_manifest_sliced(spark: SparkSession, folder: str) -> DataFrame:
     """The one request for each curated table, asking only for its chosen categories."""
     tables = read_table(spark, folder, "curated_tables")
-    series = tables.join(descriptor_normalize(spark, folder), "table_id")
+    series = tables.join(shuffled(descriptor_normalize(spark, folder)), "table_id")
     requests = manifest.request_manifest_sliced(series)
     return requests.select(*SERIES, "request_path", "empty_selector")
 
@@ -117,7 +118,7 @@ def payload_field_drift(spark: SparkSession, folder: str) -> DataFrame:
 def harvest_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Each good request's cells against its descriptor: missing, repeated and undeclared ones."""
     described = checkpoint(descriptor_normalize(spark, folder))
-    recorded = read_table(spark, folder, "value_replies")
+    recorded = read_table(spark, folder, "value_replies").where("NOT sliced")
     return replies.completeness(_results(spark, folder, described), recorded, described)
 
 
@@ -148,14 +149,12 @@ def export_resume(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_curated(spark: SparkSession, folder: str) -> DataFrame:
     """Export the curated tables as workbooks with a summary, and report on each table."""
-    service, tables = RecordedService(spark, folder), read_table(spark, folder, "curated_tables")
-    return curated.export_curated(service, tables, work_folder(spark, "curated"), strict=False)
+    return _curated_job(curated.export_curated, spark, folder)
 
 
 def dashboard_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The published summary of the curated tables, which are exported first as it is missing."""
-    service, tables = RecordedService(spark, folder), read_table(spark, folder, "curated_tables")
-    return curated.load_summary(service, tables, work_folder(spark, "curated"), strict=False)
+    return _curated_job(curated.load_summary, spark, folder)
 
 
 def cube_replace_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,7 +171,7 @@ def harvest_live(
     endpoints: Endpoints | None = None,
     connect: Callable[[], Fetch] = http_connection,
 ) -> DataFrame:
-    """Download the known catalog pages again, then their tables; one row per reply recorded."""
+    """Download the known catalog pages again, then their tables; one row per request."""
     urls = read_table(spark, folder, "catalog_pages")
     service = LiveService(urls, work_folder(spark, "replies"), endpoints or Endpoints(), connect)
     return record_harvest(
@@ -182,6 +181,12 @@ def harvest_live(
     )
 
 
+def _curated_job(job: Callable[..., DataFrame], spark: SparkSession, folder: str) -> DataFrame:
+    service, tables = RecordedService(spark, folder), read_table(spark, folder, "curated_tables")
+    known = read_table(spark, folder, "territories")
+    return job(service, tables, work_folder(spark, "curated"), strict=False, territories=known)
+
+
 def _recorded_export(spark: SparkSession, folder: str) -> tuple[RecordedService, str, export.Scope]:
     """Service, new output folder and scope for exporting all that the recording has."""
     service = RecordedService(spark, folder)
@@ -195,12 +200,12 @@ def _manifest(spark: SparkSession, folder: str, tables: DataFrame) -> DataFrame:
 
 
 def _results(spark: SparkSession, folder: str, tables: DataFrame) -> DataFrame:
-    unsliced = read_table(spark, folder, "value_replies").where("NOT sliced")
+    unsliced = read_table(spark, folder, "value_replies", "error string").where("NOT sliced")
     return replies.request_results(_manifest(spark, folder, tables), unsliced)
 
 
 def _dry_run(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger that a full export would have, without decoding or writing any cell."""
     tables = catalog.catalog_extract(read_table(spark, folder, "catalog_pages"))
-    described = tables.join(descriptor_normalize(spark, folder), "table_id", "left")
+    described = tables.join(shuffled(descriptor_normalize(spark, folder)), "table_id", "left")
     return harvest.series_ledger(_results(spark, folder, described))

@@ -3,7 +3,7 @@ SELECT table_id, territory, table_name, coalesce(outcome, 'no_descriptor') AS re
     CASE reason
         WHEN 'no_descriptor' THEN 'neither endpoint described the table'
         WHEN 'no_reply' THEN 'request ' || chunk_no || ' was never answered'
-        WHEN 'timeout' THEN 'request ' || chunk_no || ' timed out'
+        WHEN 'timeout' THEN 'request ' || chunk_no || ' got no answer'
         WHEN 'bad_status' THEN 'request ' || chunk_no || ' got HTTP ' || http_status
         ELSE 'request ' || chunk_no || ' got no JSON array of objects'
     END AS error_text

@@ -1,7 +1,7 @@
 """The statistics service, live or replayed. Harvest jobs work the same with either.
 
 Both answer in the layouts of the tables ``catalog_pages``, ``descriptor_replies`` and
-``value_replies``. A request that fails is a row, never an exception.
+``value_replies``. A request that fails is a row with its ``error``, never an exception.
 """
 
 import time
@@ -30,9 +30,8 @@ TIMEOUT_SECONDS = 60
 # Gets a URL and returns status and text, or raises OSError if no answer comes.
 Fetch = Callable[[str], tuple[int, str]]
 
-_ANSWER_SCHEMA = (
-    "fetched_at timestamp_ntz, elapsed_ms int, http_status int, body string, error string"
-)
+_ERROR = "error string"
+_ANSWER_SCHEMA = f"fetched_at timestamp_ntz, elapsed_ms int, http_status int, body string, {_ERROR}"
 _ANSWER_TYPES = (pa.timestamp("us"), pa.int32(), pa.int32(), pa.string(), pa.string())
 # An id is the download's number, then 10 bits for the task and 33 for the row within it.
 _MAX_CONNECTIONS, _ID_BITS = 1024, 43
@@ -62,20 +61,23 @@ class RecordedService:
         return read_table(self.spark, self.folder, "catalog_pages")
 
     def descriptor_replies(self, tables: DataFrame) -> DataFrame:
-        return self._around("descriptor_replies", tables)
+        return self._around("descriptor_replies", tables, "table_id")
 
     def value_replies(self, manifest: DataFrame) -> DataFrame:
-        return self._around("value_replies", manifest)
+        return self._around("value_replies", manifest, "table_id", "sliced")
 
     def recorded_series(self) -> DataFrame:
         """The tables and territories for which whole, unsliced values were requested."""
         replies = read_table(self.spark, self.folder, "value_replies")
         return replies.where("NOT sliced").select("table_id", "territory")
 
-    def _around(self, name: str, wanted: DataFrame) -> DataFrame:
-        """A range of table ids reaches the scan, where a join would shuffle every body."""
-        low, high = wanted.selectExpr("min(table_id)", "max(table_id)").first()
-        return read_table(self.spark, self.folder, name).where(F.col("table_id").between(low, high))
+    def _around(self, name: str, wanted: DataFrame, *columns: str) -> DataFrame:
+        """The wanted range of each column reaches the scan; a join would shuffle every body."""
+        bounds = wanted.selectExpr(*(f"array(min({c}), max({c}))" for c in columns)).first()
+        replies = read_table(self.spark, self.folder, name, _ERROR)
+        for column, (low, high) in zip(columns, bounds, strict=True):
+            replies = replies.where(F.col(column).between(low, high))
+        return replies
 
 
 @dataclass(frozen=True)
@@ -153,7 +155,8 @@ class LiveService:
     def log(self) -> DataFrame:
         """One row per request recorded in ``folder``, with its status or the reason it has none."""
         spark = self.catalog_urls.sparkSession
-        reader = spark.read.schema("url string, http_status int, error string")
+        asked = "table_id bigint, territory string, sliced boolean, chunk_no int"
+        reader = spark.read.schema(f"url string, http_status int, {_ERROR}, {asked}")
         replies = reader.parquet(f"{self.folder}/*.parquet", recursiveFileLookup=True)
         table = r"regexp_extract(_metadata.file_path, r'/(\w+)\.parquet/version=') AS recorded_in"
         return replies.selectExpr(table, "*")
@@ -169,7 +172,7 @@ class LiveService:
         )
         reply_id = F.monotonically_increasing_id() + (number << _ID_BITS)
         answers.withColumn("reply_id", reply_id).withColumnsRenamed(renamed).write.parquet(path)
-        return spark.read.schema(SCHEMAS[table]).parquet(path)
+        return spark.read.schema(f"{SCHEMAS[table]}, {_ERROR}").parquet(path)
 
 
 def _url(template: str, column: str) -> str:

@@ -32,11 +32,24 @@ def test_a_trial_export(spark, run, tmp_path, mode):
     assert stored.select("row_ord").distinct().count() == report["cells_exported"] > 0
 
 
+def test_a_restarted_export_appends_only_its_new_batches(spark, run, tmp_path):
+    for limit in ("4", "4", "8"):
+        report = run("export-all", "--limit", limit, "--batches", "1", "--append-to", str(tmp_path))
+        assert read_table(spark, str(tmp_path), "cube_cells").count() == report["cells_exported"]
+
+
+@pytest.mark.parametrize("command", [["catalog"], ["export-all", "--limit", "1"]])
+def test_relative_links_get_the_harvested_host(spark, run, tmp_path, command):
+    run(*command, "--base-url", "https://outro.example/")
+    catalog = spark.read.json(f"{tmp_path}/out/catalog.json")
+    assert catalog.where("table_url LIKE 'https://outro.example/tabela/%'").count() > 10
+
+
 @pytest.mark.parametrize(
     ("arguments", "written"),
     [
         (["export-curated", "--keep-going"], "summary/*.json"),
-        (["workbooks"], "version=0/*.xlsx"),
+        (["workbooks"], "current/*.xlsx"),
         (["commentary"], "*.parquet"),
         (["listings"], "listings/*.json"),
         (["search-index"], "search/*.json"),

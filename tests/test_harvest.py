@@ -2,6 +2,7 @@
 
 import io
 import json
+import re
 from dataclasses import replace
 
 import pytest
@@ -9,6 +10,7 @@ import requests
 
 from statcube.jobs import curated, export, refresh, workbooks
 from statcube.jobs.catalog import load_catalog
+from statcube.jobs.recording import record_harvest
 from statcube.operators import catalog, cube, descriptors, manifest, replies
 from statcube.plans import harvest
 from statcube.sources.service import Endpoints, LiveService, RecordedService, http_connection
@@ -114,6 +116,18 @@ def test_values_keep_their_json_spelling(spark):
     assert decoded[4:10] == ("1", "true", '{"a":[1]}', "é", "12345678.50", "")
 
 
+def test_every_field_keeps_its_numbers_as_written(spark, tmp_path):
+    numbers = ["-0", "2016.50", "2e3", "33045570.0"]
+    cells = (", ".join(f'"{name}": {n}' for name in replies.SERVICE_FIELDS) for n in numbers)
+    downloaded = table(spark, "value_replies", [{"body": "[{}, {" + "}, {".join(cells) + "}]"}])
+    decoded = sorted(row[4:] for row in replies.decode_cells(downloaded).collect())
+    assert decoded == [(number,) * 23 for number in numbers]
+    stored = refresh.cell_table(spark, str(tmp_path))
+    refresh.merge_replies(stored, downloaded)
+    keys = sorted(row.cell_key for row in stored.read().collect())
+    assert keys == ["|".join([number] * 10) for number in numbers]
+
+
 def test_extracts_of_any_shape_conform(spark):
     first = spark.createDataFrame([("7", 1.5, "x")], "tabela_id string, V double, extra string")
     second = spark.createDataFrame([(None,)], "D9N string")
@@ -256,6 +270,7 @@ def test_a_live_export_falls_back_records_and_asks_once(spark, tmp_path):
     result = export.export_tables(spark, live, str(tmp_path / "live"), export.Scope())
     reasons = dict(result.ledger.select("table_id", "reason").collect())
     assert reasons == {1: None, 2: "timeout", 3: "no_descriptor"}
+    assert result.failures().where("table_id = 2").first().error_text.endswith("Error: no answer")
     asked = sorted([*answers, "describe/3", "get/t/2/n1/1/p/all/v/allxp"])
     assert sorted(calls.read_text().split()) == sorted(r.url for r in live.log().collect()) == asked
 
@@ -265,6 +280,35 @@ def test_a_live_export_falls_back_records_and_asks_once(spark, tmp_path):
     assert_same_rows(replayed.cells, result.cells)
 
 
+def test_requests_that_are_not_sent_are_accounted_for_alike(spark, tmp_path):
+    def fetch(url: str) -> tuple[int, str]:
+        bodies = {"catalog": catalog_page(9)["html"], "describe": descriptor(), "get": TWO_CELLS}
+        return 404 if url.endswith(("/4", "/9")) else 200, bodies[url.split("/")[0]]
+
+    urls = spark.createDataFrame([("catalog",)], "url string")
+    endpoints = Endpoints("describe/{}", "describe/{}", "get/{}")
+    live = LiveService(urls, str(tmp_path / "replies"), endpoints, lambda: fetch, connections=1)
+    no_category = {"filters": [{"classification_id": 60, "category_ids": []}]}
+    chosen = table(spark, "curated_tables", [{}, no_category, {"territory": "n7/7"}, {}])
+    known = table(spark, "territories", [{"territory_name": "País"}])
+    reasons = {2: "empty_selector", 3: "unknown_territory", 4: "no_descriptor"}
+
+    skipped = record_harvest(live, chosen, known).where("skip_reason IS NOT NULL")
+    assert {r.table_id: r.skip_reason for r in skipped.collect()} == reasons | {9: "no_descriptor"}
+    report = curated.export_curated(live, chosen, str(tmp_path), strict=False, territories=known)
+    assert dict(report.select("table_id", "outcome").collect()) == reasons | {1: "ok"}
+    sent = live.log().where("recorded_in = 'value_replies'")
+    assert [row.table_id for row in sent.collect()] == [1, 1]
+    assert curated.read_summary(spark, str(tmp_path)).first().territory_name == "País"
+
+
+def test_only_accepted_unsliced_bodies_are_shuffled(spark, service, capsys):
+    series = spark.sql("SELECT 1L AS table_id, '' AS table_name, 'n1/1' AS territory")
+    export.download_series(service, series).cells.explain("formatted")
+    pushed = re.search("PushedFilters: .*", capsys.readouterr().out)[0]
+    assert "LessThan(http_status,400)" in pushed and "LessThanOrEqual(sliced,false)" in pushed
+
+
 def test_an_unreachable_service_leaves_the_catalog_alone(spark, service, tmp_path):
     def fetch(url: str) -> tuple[int, str]:
         raise ConnectionRefusedError(url)
