@@ -20,6 +20,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The folder with a sample of every input table."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

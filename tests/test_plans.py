@@ -1,13 +1,19 @@
 """Properties of the physical plans that decide whether a query scales."""
 
 import re
+from pathlib import Path
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from statcube.plans.registry import QUERIES
 from statcube.sources.tables import SCHEMAS
 from tests.builders import write_tables
 
+LISTED = Path(__file__).with_name("result_columns.txt").read_text(encoding="utf-8")
+COLUMNS = dict(line.split(": ", 1) for line in LISTED.splitlines())
+
 
 @pytest.fixture
 def plan(spark, sample, capsys):
@@ -32,8 +38,6 @@ def operators(plan: str) -> list[str]:
         ("values_decode", 1),
         ("indicator_snapshot", 2),
         ("detail_table", 2),
-        ("summary_document", 2),
-        ("total_reconciliation", 2),
     ],
 )
 def test_one_scan_few_shuffles_and_no_python(plan, name, shuffles):
@@ -42,6 +46,32 @@ def test_one_scan_few_shuffles_and_no_python(plan, name, shuffles):
     assert not [step for step in steps if "Python" in step or "Arrow" in step]
 
 
+@pytest.mark.parametrize("name", ["summary_document", "total_reconciliation"])
+def test_the_cube_is_reduced_once_and_its_categories_enter_no_window(plan, name):
+    assert not re.search("cube_cells|Window|Python|Arrow", plan(name))
+
+
+def test_a_front_page_is_a_top_k(plan):
+    assert operators(plan("post_listing")).count("WindowGroupLimit") == 2
+
+
+def test_search_joins_in_spark_and_only_checks_candidates_in_python(plan):
+    explained = plan("search_ranked")
+    assert re.search(r"Right keys \[\d\]: \[.*gram#", explained)
+    assert [step for step in operators(explained) if "Arrow" in step] == ["ArrowEvalPython"]
+
+
+def test_categories_beyond_the_bands_are_narrowed_to_those_asked_for(plan):
+    assert re.search(r"Left keys \[1\]: \[xxhash64\(.*category", plan("dashboard_views"))
+
+
+@pytest.mark.parametrize(
+    "name", ["request_manifest_sliced", "values_fetch", "export_run_report", "harvest_completeness"]
+)
+def test_growing_tables_are_never_broadcast_on_an_estimate(plan, name):
+    assert "BroadcastExchange" not in plan(name)
+
+
 def test_labels_and_columns_reach_the_scan(plan):
     scan = plan("focus_trend_fit")
     assert "EqualTo(d4n,6 moradores ou mais)" in re.search(r"PushedFilters: .*", scan)[0]
@@ -72,5 +102,9 @@ def no_rows(spark, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_empty_results(result_of, no_rows, name):
-    assert result_of(name, no_rows).num_rows == 0
+def test_empty_tables_give_empty_results_with_their_columns(result_of, no_rows, name):
+    result = result_of(name, no_rows)
+    assert result.num_rows == 0
+    if name in COLUMNS:
+        expected = StructType.fromDDL(COLUMNS[name])
+        assert from_arrow_schema(result.schema, True).simpleString() == expected.simpleString()
