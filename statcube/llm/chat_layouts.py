@@ -138,9 +138,9 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     """Per row of conv_id, part and record (JSON): conv_id, part, fingerprint, layout and turns.
 
     A long conversation may come in several records, ordered by ``part``. A message's null role or
-    text is empty. A record that is null, is no JSON or fits no layout has a null layout and null
-    turns; group such rows by fingerprint to see what is missing. Of layouts that fit, the first
-    wins.
+    text is empty. A record that is null, that Spark cannot parse or that fits no layout has a null
+    layout and null turns; group such rows by fingerprint to see what is missing. Of layouts that
+    fit, the first wins.
     """
     known = sorted(set().union(*(layout.paths for layout in layouts)))
     named = {literal(layout.name): layout for layout in layouts}

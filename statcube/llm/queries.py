@@ -19,6 +19,17 @@ from statcube.llm.arrays import span_summary
 from statcube.llm.corpus import in_fold, read_corpus_table, read_file
 from statcube.llm.pieces import Vocabulary
 
+# What exact_duplicate_groups returns, in plain SQL for DuckDB.
+EXACT_DUPLICATE_GROUPS_SQL = """
+SELECT doc_id,
+    max(doc_id) OVER same_text AS keep_id,
+    count(*) OVER same_text AS group_size,
+    doc_id IS NOT DISTINCT FROM keep_id AS kept,
+    sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW same_text AS (PARTITION BY coalesce(text, ''))
+"""
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""

@@ -23,7 +23,7 @@ def made_up(doc_id: int) -> str:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    documents = table(spark, [(i, made_up(i)) for i in range(400)] + [(0, made_up(0)), (None, None)])
+    documents = table(spark, [(i, made_up(i)) for i in [0, *range(400)]] + [(None, None)])
     known = [(i, 1 - i % 2) for i in range(300)] + [(1, 1), (2, None), (None, 0), (999, 0)]
     return fit_quality_model(documents, labels(spark, known), max_labelled=250, steps=500)
 
