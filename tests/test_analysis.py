@@ -136,7 +136,8 @@ def test_raking_reaches_the_margins_of_a_nearly_split_family(tiny):
 def test_raking_converges_for_counts_of_any_size():
     generator = np.random.default_rng(0)
     for children in [1, 2, 3, 5, 40] * 60:
-        counts, rows, columns = (10 ** generator.uniform(-9, 6, n) for n in [(children, 6), children, 6])
+        shapes = (children, 6), children, 6
+        counts, rows, columns = (10 ** generator.uniform(-9, 6, shape) for shape in shapes)
         fitted = np.array(fit_margins({"counts": counts, "rows": rows, "columns": columns}))
         assert fitted.sum(axis=0) / columns == pytest.approx([1] * 6, abs=1e-12)
 
