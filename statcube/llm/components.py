@@ -1,4 +1,4 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by hooking and pointer jumping."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,35 +8,31 @@ from statcube.operators.skew import KeyLoad, salted_join
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """From links between ``node`` and ``root``: each linked node with the smallest one it reaches.
+    """From stored links between ``node`` and ``root``: each node with the smallest that it reaches.
 
-    That smallest node has no row. The number of steps grows at most with the square of the
-    logarithm of a component's size, and no step gathers a node's neighbours in one place.
+    That smallest node has no row. In each step a node's parent is its smallest neighbour. The edge
+    to the parent jumps to the grandparent, and any other edge moves up to the parents of its two
+    ends, so paths keep halving. No step gathers a node's neighbours in one place.
     """
-    edges = staged(_downward(links), "links")
-    while not _are_stars(edges):
-        both_ways = edges.union(edges.select("root", "node"))
-        load = KeyLoad.measure(both_ways, ["node"])
-        larger = _with_lowest(both_ways, load).where("root > node")
-        edges = _downward(larger.selectExpr("root AS node", "least(node, lowest) AS root"))
-        moved = "IF(root = lowest, node, root) AS node"
-        edges = _with_lowest(edges, load).selectExpr(moved, "lowest AS root")
-        edges = staged(_downward(edges), "links")
-    return edges
+    edges = _downward(links, "node", "root")
+    while True:
+        load = KeyLoad.measure(edges.selectExpr("explode(array(node, root)) AS node"), ["node"])
+        parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
+        upper = salted_join(edges, parents, ["node"], "root", load=load)
+        upper = upper.selectExpr("IF(root = parent, node, parent) AS upper", "root AS node")
+        both = salted_join(upper, parents, ["node"], "upper", "left", load)
+        edges = staged(_downward(both, "upper", "coalesce(parent, node)").distinct(), "links")
+        if _are_stars(edges):
+            return edges
 
 
-def _downward(links: DataFrame) -> DataFrame:
-    ordered = links.selectExpr("greatest(node, root) AS node", "least(node, root) AS root")
-    return ordered.where("node > root").distinct()
-
-
-def _with_lowest(edges: DataFrame, load: KeyLoad) -> DataFrame:
-    lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
-    return salted_join(edges, lowest, ["node"], "root", load=load)
+def _downward(links: DataFrame, one: str, other: str) -> DataFrame:
+    ends = f"({one}, {other})"
+    return links.selectExpr(f"greatest{ends} AS node", f"least{ends} AS root").where("node > root")
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node that points to a root has any other edge."""
-    ends = edges.selectExpr("inline(array((node, true), (root AS node, false))) AS (node, points)")
-    crowded = ends.groupBy("node").agg(F.expr("any(points) AND count(*) > 1 AS crowded"))
+    ends = edges.selectExpr("posexplode(array(node, root)) AS (side, node)")
+    crowded = ends.groupBy("node").agg(F.expr("min(side) = 0 AND count(*) > 1 AS crowded"))
     return crowded.where("crowded").count() == 0

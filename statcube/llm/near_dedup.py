@@ -7,7 +7,7 @@
 3. Lists are cut into tiles of bounded size. In a tile, the union-sketch estimate picks the nodes
    that may have a partner; only their texts are fetched, and exact Jaccard decides. A tile returns
    a spanning forest, never its pairs.
-4. A list that fills several tiles is then nearly always one component. What is still apart in it
+4. A list of many blocks is first only linked up, which is linear work. What is then still apart
    meets the whole list block by block, so no link is lost to the cutting.
 """
 
@@ -24,15 +24,18 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statcube.functions.sql import named
+from statcube.functions.arrow import consecutive_groups
+from statcube.functions.sql import named, record
 from statcube.llm import bottom_k
-from statcube.llm.batches import chunks, list_array, offsets_of, run_starts
+from statcube.llm.batches import chunks, list_array, offsets_of
 from statcube.llm.components import connected_components
 from statcube.llm.corpus import row_key, shuffle_partitions, staged, texts_of, without
 from statcube.operators.joins import broadcast_if_small, shuffled
-from statcube.operators.skew import salted_join
+from statcube.operators.skew import KeyLoad, salted_join
 
 _SKETCHES = "doc_id long, row_key string, n_shingles long, set_digest binary, sketch array<long>"
+_NODE = ("node", "row_key", "n_shingles", "sketch")
+_FEW_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -70,18 +73,17 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
     """
     sketch = partial(_sketches, similarity=similarity)
     rows = texts_of(documents).withColumn("row_key", row_key()).mapInArrow(sketch, _SKETCHES)
-    rows = staged(rows.withColumn("node", F.monotonically_increasing_id()), "sketches")
+    rows = staged(rows.withColumn("serial", F.monotonically_increasing_id()), "sketches")
     worded = rows.where("n_shingles > 0")
-    sets = worded.groupBy("set_digest").agg(*named(node="min(node)", first_id="min(doc_id)"))
-    sets = staged(sets, "sets")
-    nodes = worded.join(shuffled(sets.select("node")), "node", "semi")
-    nodes = nodes.select("node", "row_key", "n_shingles", "sketch")
+    # Nodes are ordered as their ids are, so a component's smallest node holds its smallest id.
+    node = record(no_id="doc_id IS NULL", doc_id="doc_id", serial="serial")
+    first = record(node=node, **{name: name for name in _NODE[1:]})
+    nodes = worded.groupBy("set_digest").agg(*named(first=f"min({first})"))
+    nodes = staged(nodes.select("set_digest", "first.*"), "nodes")
 
     roots = _linked_nodes(nodes, documents, similarity)
-    sets = staged(_with_roots(sets, roots), "rooted-sets")
-    smallest = sets.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = salted_join(sets, smallest, ["root"], "node").select("set_digest", "component_id")
-    placed = salted_join(worded, components, ["set_digest"], "node")
+    components = _with_roots(nodes, roots).selectExpr("set_digest", "root.doc_id AS component_id")
+    placed = salted_join(worded, components, ["set_digest"], "serial")
     wordless = rows.where("n_shingles = 0").withColumn("component_id", F.col("doc_id"))
     return placed.unionByName(wordless).selectExpr(
         "doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept", "row_key"
@@ -94,61 +96,69 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 def _linked_nodes(nodes: DataFrame, documents: DataFrame, similarity: Similarity) -> DataFrame:
-    postings = staged(_inverted_lists(nodes, similarity), "postings")
-    listed = broadcast_if_small(staged(postings.select("row_key").distinct(), "listed"))
+    members = staged(_with_rarest_values(nodes, similarity), "members")
     texts = texts_of(documents).select(row_key().alias("row_key"), "text")
-    texts = staged(texts.join(listed, "row_key", "semi").distinct(), "listed-texts")
+    listed = broadcast_if_small(members.select("row_key"))
+    texts = staged(texts.join(listed, "row_key", "semi"), "listed-texts")
 
-    # A long list is cut twice, in different ways, so that its blocks link up with each other.
-    cuts = "explode(sequence(0, int(list_weight > 1)))"
-    block = "pmod(xxhash64(node, value, cut), ceil(list_weight))"
-    tiles = postings.withColumn("cut", F.expr(cuts))
-    tiles = tiles.withColumns({"tile": F.expr(f"2 * {block} + cut"), "root": F.col("node")})
+    postings = members.select("*", F.posexplode("rarest")).selectExpr(
+        *_NODE, "weight", "col.*", "slice(rarest.value, 1, pos) AS earlier"
+    )
+    load = KeyLoad.measure(postings, ["value"])
+    lists = staged(_distinct_lists(postings), "lists")
+    tiles = _first_tiles(salted_join(postings, lists, ["value"], "node", load=load))
     roots = connected_components(_links(tiles, texts, similarity))
 
-    tiles = _remaining_tiles(postings.where("list_weight > 1"), roots)
-    if tiles is None:
+    long_lists = lists.where(f"blocks > {_FEW_BLOCKS}")
+    if long_lists.isEmpty():
         return roots
-    return connected_components(roots.union(_links(tiles, texts, similarity)))
+    postings = salted_join(postings, long_lists, ["value"], "node", "semi", load)
+    tiles = _remaining_tiles(staged(_with_roots(postings, roots), "long-lists"), load)
+    links = _links(tiles, texts, similarity)
+    return roots if links.isEmpty() else connected_components(roots.union(links))
 
 
-def _inverted_lists(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row per value and node that has it among its rarest, with the ``earlier`` such values.
-
-    Weights are in blocks. Of lists with the same members only the first is kept.
-    """
-    held = nodes.select("node", F.explode("sketch").alias("value"))
+def _with_rarest_values(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes that share enough values to have a partner, each with its ``weight`` in blocks."""
+    held = nodes.select("node.serial", F.explode("sketch").alias("value"))
     counts = held.groupBy("value").count().where("count > 1")
     by_rarity = F.expr("sort_array(collect_list((count, value))) AS common")
-    common = salted_join(held, counts, ["value"], "node").groupBy("node").agg(by_rarity)
+    common = salted_join(held, counts, ["value"], "serial").groupBy("serial").agg(by_rarity)
     needed = f"int(ceil(size(sketch) * {similarity.least_estimate}))"
     weight = f"greatest(1 / {similarity.block_nodes}, n_shingles / {similarity.block_shingles})"
-    members = nodes.join(shuffled(common), "node").where(f"size(common) >= {needed}")
-    members = members.select(
-        *nodes.columns,
-        *named(rarest=f"slice(common, 1, size(common) - {needed} + 1)", weight=weight),
-    )
-    members = staged(members, "members")
+    members = nodes.join(shuffled(common), F.expr("node.serial = serial"))
+    rarest = f"slice(common, 1, size(common) - {needed} + 1)"
+    kept = members.where(f"size(common) >= {needed}")
+    return kept.select(*_NODE, *named(rarest=rarest, weight=weight))
 
-    postings = members.select("*", F.posexplode("rarest")).selectExpr(
-        *nodes.columns, "weight", "col.*", "slice(rarest.value, 1, pos) AS earlier"
-    )
+
+def _distinct_lists(postings: DataFrame) -> DataFrame:
+    """The value and size in ``blocks`` of each list; of lists with the same members, the first."""
     summary = named(
         size="count(*)",
-        signature="(bit_xor(xxhash64(node)), bit_xor(xxhash64(node, 1)))",
-        list_weight="sum(weight)",
+        signature="(bit_xor(xxhash64(node)), bit_xor(xxhash64(1, node)))",
+        blocks="ceil(sum(weight))",
     )
     lists = postings.groupBy("count", "value").agg(*summary).where("size > 1")
-    first = F.expr("min((count, value, list_weight)) AS first")
-    lists = lists.groupBy("signature").agg(first).select("first.value", "first.list_weight")
-    return salted_join(postings.drop("count"), lists, ["value"], "node")
+    first = F.expr("min((count, value, blocks)) AS first")
+    return lists.groupBy("signature").agg(first).select("first.value", "first.blocks")
 
 
-def _remaining_tiles(postings: DataFrame, roots: DataFrame) -> DataFrame | None:
+def _first_tiles(postings: DataFrame) -> DataFrame:
+    """A list of few blocks gets a tile for each two of them, and is then done with.
+
+    A longer one is cut into blocks twice, in different ways, so that they link up with each other.
+    """
+    partners = "IF(blocks = 1, array(0L), array_remove(sequence(0, blocks - 1), block))"
+    paired = f"transform({partners}, other -> {_tile_of('blocks')})"
+    cut_twice = "array(block, blocks + pmod(xxhash64(value, node, 1), blocks))"
+    tiles = f"explode(IF(blocks > {_FEW_BLOCKS}, {cut_twice}, {paired}))"
+    placed = postings.withColumn("block", F.expr("pmod(xxhash64(value, node), blocks)"))
+    return placed.select("*", *named(root="node", tile=tiles))
+
+
+def _remaining_tiles(postings: DataFrame, load: KeyLoad) -> DataFrame:
     """Tiles in which each node outside its list's largest component meets all of that list."""
-    if postings.isEmpty():
-        return None
-    postings = staged(_with_roots(postings, roots), "long-lists")
     parts = postings.groupBy("value", "root").agg(F.sum("weight").alias("weight"))
     layout = named(
         parts="count(*)",
@@ -157,14 +167,15 @@ def _remaining_tiles(postings: DataFrame, roots: DataFrame) -> DataFrame | None:
         joined="ceil(max(weight))",
     )
     lists = staged(parts.groupBy("value").agg(*layout).where("parts > 1"), "open-lists")
-    if lists.isEmpty():
-        return None
     block = "IF(root = main, loose + pmod(xxhash64(node), joined), pmod(xxhash64(node), loose))"
     other = "explode(sequence(0, IF(root = main, loose, loose + joined) - 1))"
-    tiles = salted_join(postings, lists, ["value"], "node").select(
-        "*", *named(block=block, other=other)
-    )
-    return tiles.withColumn("tile", F.expr("greatest(block, other) * loose + least(block, other)"))
+    tiles = salted_join(postings, lists, ["value"], "node", load=load)
+    tiles = tiles.select("*", *named(block=block, other=other))
+    return tiles.withColumn("tile", F.expr(_tile_of("loose")))
+
+
+def _tile_of(blocks: str) -> str:
+    return f"greatest(block, other) * {blocks} + least(block, other)"
 
 
 def _with_roots(frame: DataFrame, roots: DataFrame) -> DataFrame:
@@ -181,10 +192,12 @@ def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     tile = F.xxhash64("value", "tile").alias("tile")
     sketched = tiles.select(tile, "node", "row_key", "root", "n_shingles", "sketch", "earlier")
     screen = partial(_screen, similarity=similarity)
-    candidates = by_tile(sketched).mapInArrow(screen, "tile long, node long, row_key string")
-    with_texts = candidates.join(shuffled(texts), "row_key").select("tile", "node", "text")
+    schema = sketched.select("tile", "node", "row_key").schema
+    candidates = by_tile(sketched).mapInArrow(screen, schema)
+    with_texts = candidates.join(shuffled(texts.dropDuplicates(["row_key"])), "row_key")
     verify = partial(_verify, similarity=similarity)
-    return by_tile(with_texts).mapInArrow(verify, "node long, root long")
+    schema = sketched.select("node", "root").schema.toNullable()
+    return staged(by_tile(with_texts.drop("row_key")).mapInArrow(verify, schema), "links")
 
 
 def _sketches(
@@ -208,8 +221,8 @@ def _sketches(
 def _screen(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     """Keep the nodes with a likely partner that no earlier list and no known link accounts for."""
     least_estimate = np.float32(similarity.least_estimate)
-    for tile in _tiles(batches):
-        sizes, roots = tile["n_shingles"].to_numpy(), tile["root"].to_numpy()
+    for tile in consecutive_groups(batches, "tile"):
+        sizes, roots = tile["n_shingles"].to_numpy(), tile["root"].field("serial").to_numpy()
         estimates = bottom_k.estimated_jaccard(*_flat(tile["sketch"]), sizes <= similarity.k)
         likely = np.triu(estimates >= least_estimate, 1) & (roots != roots[:, None])
         likely &= bottom_k.overlaps(*_flat(tile["earlier"])) == 0
@@ -221,27 +234,11 @@ def _screen(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
 
 
 def _verify(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    for tile in _tiles(batches):
+    for tile in consecutive_groups(batches, "tile"):
         sets = bottom_k.shingle_sets(tile["text"], similarity.shingle_words)
-        nodes = tile["node"].to_numpy()
-        roots = nodes[bottom_k.first_reachable(bottom_k.exact_links(sets, similarity.percent))]
-        yield pa.record_batch({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
-
-
-def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup rows that are sorted by ``tile`` into one batch per tile."""
-    pieces, current = [], None
-    for batch in batches:
-        numbers = batch["tile"].to_numpy()
-        starts = run_starts(numbers).tolist()
-        for start, stop in zip(starts, [*starts[1:], len(batch)]):
-            if pieces and numbers[start] != current:
-                yield pa.concat_batches(pieces)
-                pieces = []
-            pieces.append(batch.slice(start, stop - start))
-            current = numbers[start]
-    if pieces:
-        yield pa.concat_batches(pieces)
+        roots = bottom_k.first_reachable(bottom_k.exact_links(sets, similarity.percent))
+        forest = pa.record_batch({"node": tile["node"], "root": tile["node"].take(roots)})
+        yield forest.filter(roots != np.arange(len(roots)))
 
 
 def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
