@@ -47,7 +47,7 @@ class Similarity:
     have over ``block_shingles`` shingles between them.
     """
 
-    percent: int = 85
+    percent: int = 80
     shingle_words: int = 5
     k: int = 64
     miss_rate: float = 1e-6

@@ -70,7 +70,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates, at a Jaccard similarity of 0.85."""
-    return near_dedup.near_duplicates(read_corpus_table(spark, folder)).drop("row_key")
+    similarity = near_dedup.Similarity(percent=85)
+    return near_dedup.near_duplicates(read_corpus_table(spark, folder), similarity).drop("row_key")
 
 
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
