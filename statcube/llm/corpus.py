@@ -4,7 +4,7 @@ import pickle
 from collections.abc import Callable
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statcube.operators.joins import broadcast_if_small
@@ -40,8 +40,27 @@ def row_key() -> Column:
 
 def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     """All columns of the documents whose :func:`row_key` is not in ``dropped.row_key``."""
-    keys = broadcast_if_small(staged(dropped.select("row_key").distinct(), "dropped"))
-    return documents.join(keys, row_key() == keys["row_key"], "anti")
+    return _matching(documents, staged(dropped.select("row_key").distinct(), "dropped"), "anti")
+
+
+def only_kept(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """All columns of the documents that ``verdicts`` (row_key, kept) keeps or does not mention.
+
+    Of kept rows with the same id and text one stays, chosen by a hash of their other columns.
+    """
+    keys = verdicts.groupBy("row_key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
+    doubtful = staged(keys.where("NOT kept OR n > 1"), "verdicts")
+    untied, tied = _matching(documents, doubtful, "anti"), doubtful.where("kept")
+    if tied.isEmpty():
+        return untied
+    order = Window.partitionBy("key").orderBy(F.xxhash64(F.to_json("row")))
+    winners = (
+        _matching(documents, tied, "semi")
+        .select(row_key().alias("key"), F.struct("*").alias("row"))
+        .withColumn("place", F.row_number().over(order))
+        .where("place = 1")
+    )
+    return untied.union(winners.select("row.*"))
 
 
 def in_fold(folds: int, fold: int) -> Column:
@@ -87,3 +106,8 @@ def share[T](spark: SparkSession, model: T) -> Callable[[], T]:
     """
     pickled = spark.sparkContext.broadcast(cloudpickle.dumps(model))
     return lambda: pickle.loads(pickled.value)
+
+
+def _matching(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    keys = broadcast_if_small(keys.select("row_key"))
+    return documents.join(keys, row_key() == keys["row_key"], how)

@@ -15,12 +15,11 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statcube.llm.batches import chunks
-from statcube.llm.corpus import row_key, shuffle_partitions, staged, stored, texts_of, without
-from statcube.operators.joins import broadcast_if_small
+from statcube.llm.corpus import only_kept, row_key, shuffle_partitions, staged, stored, texts_of
 from statcube.operators.skew import salted_join
 from statcube.sources.storage import work_folder
 
@@ -70,7 +69,7 @@ class Directory:
 
 @dataclass(frozen=True)
 class HashIndex:
-    """A stored index: its ``directory`` (slot, bucket, local_depth) and an entry for each text.
+    """A stored index: a ``directory`` (slot, bucket, local_depth, key_bits) and each text's entry.
 
     ``entries`` has bucket, key, link (the place in the key's chain), keep_id, group_size and
     text_sha256, in files sorted by key, so a filter on the key or bucket reads little else.
@@ -86,8 +85,16 @@ class HashIndex:
         return cls(read(f"{folder}/directory"), read(f"{folder}/entries"))
 
     def look_up(self, documents: DataFrame) -> DataFrame:
-        """Like :func:`exact_duplicates` for other documents; unknown texts get a null group."""
-        return _with_entries(_addresses(documents, KEY_BITS), self.entries)
+        """Like :func:`exact_duplicates` for other documents; unknown texts get a null group.
+
+        Only the buckets to which the directory sends their keys are read.
+        """
+        n_slots, key_bits = self.directory.selectExpr("count(*)", "max(key_bits)").first()
+        addresses = _addresses(documents, key_bits)
+        slot = F.shiftright("key", key_bits - n_slots.bit_length() + 1).alias("slot")
+        touched = addresses.select(slot).join(F.broadcast(self.directory), "slot")
+        buckets = touched.agg(F.collect_set("bucket")).first()[0]
+        return _with_entries(addresses, self.entries.where(F.col("bucket").isin(buckets)))
 
 
 def exact_duplicates(
@@ -107,7 +114,7 @@ def exact_duplicates(
     buckets = directory.buckets()
     slots = {"slot": np.arange(len(buckets)), "bucket": buckets.astype(np.int32)}
     slots = spark.createDataFrame(pa.table(slots | {"local_depth": directory.local_depths}))
-    slots = stored(slots.coalesce(1), f"{folder}/directory")
+    slots = stored(slots.withColumn("key_bits", F.lit(key_bits)).coalesce(1), f"{folder}/directory")
 
     n_buckets = int(buckets[-1]) + 1
     owners = min(n_buckets, shuffle_partitions(spark))
@@ -116,7 +123,7 @@ def exact_duplicates(
         .withColumn("key", _key(key_bits))
         .mapInArrow(_merge_copies, _CLAIMS)
         .withColumn("slot", F.shiftright("key", key_bits - directory.depth))
-        .join(F.broadcast(slots.drop("local_depth")), "slot")
+        .join(F.broadcast(slots.select("slot", "bucket")), "slot")
         .repartitionById(owners, F.expr(f"int(bucket * {owners}L div {n_buckets})"))
         .sortWithinPartitions("key")
     )
@@ -129,20 +136,7 @@ def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
 
     Rows that tie in text and id are told apart by a hash of their other columns.
     """
-    verdicts = staged(exact_duplicates(documents).where("group_size > 1"), "copies")
-    keepers = verdicts.where("kept").groupBy("row_key").count()
-    tied = staged(keepers.where("count > 1").select("row_key"), "tied")
-    untied = without(documents, verdicts.where("NOT kept").select("row_key").union(tied))
-    if tied.isEmpty():
-        return untied
-    contenders = documents.join(broadcast_if_small(tied), row_key() == tied["row_key"], "semi")
-    order = Window.partitionBy("key").orderBy(F.xxhash64(F.to_json("row")))
-    winners = (
-        contenders.select(row_key().alias("key"), F.struct("*").alias("row"))
-        .withColumn("place", F.row_number().over(order))
-        .where("place = 1")
-    )
-    return untied.union(winners.select("row.*"))
+    return only_kept(documents, exact_duplicates(documents).where("group_size > 1"))
 
 
 def _key(key_bits: int) -> Column:

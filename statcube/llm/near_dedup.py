@@ -29,7 +29,7 @@ from statcube.functions.sql import named, record
 from statcube.llm import bottom_k
 from statcube.llm.batches import chunks, list_array, offsets_of
 from statcube.llm.components import connected_components
-from statcube.llm.corpus import row_key, shuffle_partitions, staged, texts_of, without
+from statcube.llm.corpus import only_kept, row_key, shuffle_partitions, staged, texts_of
 from statcube.operators.joins import broadcast_if_small, shuffled
 from statcube.operators.skew import KeyLoad, salted_join
 
@@ -91,8 +91,8 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """All columns of the rows that :func:`near_duplicates` marks as kept."""
-    return without(documents, near_duplicates(documents, similarity).where("NOT kept"))
+    """All columns of the rows that :func:`near_duplicates` keeps; repeated rows stay once."""
+    return only_kept(documents, near_duplicates(documents, similarity))
 
 
 def _linked_nodes(nodes: DataFrame, documents: DataFrame, similarity: Similarity) -> DataFrame:

@@ -119,7 +119,7 @@ def _labelled_sample(
     agreed = labels.groupBy("doc_id").agg(
         F.expr("IF(min(label) = max(label), int(min(label) != 0), NULL) AS label")
     )
-    usable = agreed.dropna().join(shuffled(texts.select("doc_id")), "doc_id", "semi")
+    usable = agreed.dropna().join(shuffled(texts.select("doc_id").distinct()), "doc_id", "semi")
     chosen = bounded_sample(staged(usable, "labels"), limit)
     rows = texts.join(F.broadcast(chosen), "doc_id")
     rows = rows.select(F.xxhash64("doc_id", "text").alias("rank"), "label", "text")

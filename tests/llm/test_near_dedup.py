@@ -55,7 +55,7 @@ def test_null_and_repeated_ids_are_judged_by_their_texts(spark):
     documents = table(spark, rows)
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
-    expected = [(1, text), (1, text), (2, other), (None, "alone")]
+    expected = [(1, text), (2, other), (None, "alone")]
     assert sorted((row[:2] for row in kept.collect()), key=str) == expected
 
 
