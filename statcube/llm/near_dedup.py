@@ -33,7 +33,10 @@ from statcube.llm.corpus import only_kept, row_key, shuffle_partitions, staged,
 from statcube.operators.joins import broadcast_if_small, shuffled
 from statcube.operators.skew import KeyLoad, salted_join
 
-_SKETCHES = "doc_id long, row_key string, n_shingles long, set_digest binary, sketch array<long>"
+_SKETCHES = (
+    "doc_id long, row_key string, n_bytes int, n_shingles long, set_digest binary,"
+    " sketch array<long>"
+)
 _NODE = ("node", "row_key", "n_shingles", "sketch")
 _FEW_BLOCKS = 4
 
@@ -43,8 +46,8 @@ class Similarity:
     """When two documents are linked, and how they are searched for.
 
     A pair exactly at ``percent`` fails the estimate with probability under ``miss_rate``, and a
-    more similar one far less often. A block holds about ``block_nodes`` nodes, or fewer if they
-    have over ``block_shingles`` shingles between them.
+    more similar one far less often. A block holds about ``block_nodes`` nodes, or fewer if their
+    texts exceed ``block_bytes``.
     """
 
     percent: int = 80
@@ -52,14 +55,14 @@ class Similarity:
     k: int = 64
     miss_rate: float = 1e-6
     block_nodes: int = 1024
-    block_shingles: int = 1 << 19
+    block_bytes: int = 3 << 20
 
     @property
-    def least_estimate(self) -> float:
-        """The lowest estimate that still makes a candidate, from the binomial tail."""
+    def least_shared(self) -> int:
+        """How many of ``k`` union values a candidate pair must share, from the binomial tail."""
         p, k = self.percent / 100, self.k
         tail = accumulate(math.comb(k, i) * p**i * (1 - p) ** (k - i) for i in range(k + 1))
-        return max(1, sum(chance < self.miss_rate for chance in tail)) / k
+        return max(1, sum(chance < self.miss_rate for chance in tail))
 
 
 def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -69,7 +72,8 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
     64-bit hash. ``component_id`` is the smallest id that links reach, and ``kept`` says that it is
     the row's own. Texts without words link with nothing, not even each other. Rows that share an
     id are still judged by their own texts, repeated rows share their verdict, and a null id is the
-    smallest only where there is no other.
+    smallest only where there is no other. A null text has no words, a long one is read whole,
+    other columns are ignored and an empty table gives no rows.
     """
     sketch = partial(_sketches, similarity=similarity)
     rows = texts_of(documents).withColumn("row_key", row_key()).mapInArrow(sketch, _SKETCHES)
@@ -77,7 +81,7 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
     worded = rows.where("n_shingles > 0")
     # Nodes are ordered as their ids are, so a component's smallest node holds its smallest id.
     node = record(no_id="doc_id IS NULL", doc_id="doc_id", serial="serial")
-    first = record(node=node, **{name: name for name in _NODE[1:]})
+    first = record(node=node, n_bytes="n_bytes", **{name: name for name in _NODE[1:]})
     nodes = worded.groupBy("set_digest").agg(*named(first=f"min({first})"))
     nodes = staged(nodes.select("set_digest", "first.*"), "nodes")
 
@@ -124,8 +128,8 @@ def _with_rarest_values(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     counts = held.groupBy("value").count().where("count > 1")
     by_rarity = F.expr("sort_array(collect_list((count, value))) AS common")
     common = salted_join(held, counts, ["value"], "serial").groupBy("serial").agg(by_rarity)
-    needed = f"int(ceil(size(sketch) * {similarity.least_estimate}))"
-    weight = f"greatest(1 / {similarity.block_nodes}, n_shingles / {similarity.block_shingles})"
+    needed = f"int(ceil(size(sketch) * {similarity.least_shared} / {similarity.k}))"
+    weight = f"greatest(1 / {similarity.block_nodes}, n_bytes / {similarity.block_bytes})"
     members = nodes.join(shuffled(common), F.expr("node.serial = serial"))
     rarest = f"slice(common, 1, size(common) - {needed} + 1)"
     kept = members.where(f"size(common) >= {needed}")
@@ -211,6 +215,7 @@ def _sketches(
             {
                 "doc_id": batch["doc_id"],
                 "row_key": batch["row_key"],
+                "n_bytes": pc.binary_length(batch["text"]),
                 "n_shingles": sizes,
                 "set_digest": [xxhash.xxh3_128_digest(values) for values in sets],
                 "sketch": list_array(offsets_of(np.minimum(sizes, similarity.k)), lowest),
@@ -220,7 +225,7 @@ def _sketches(
 
 def _screen(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     """Keep the nodes with a likely partner that no earlier list and no known link accounts for."""
-    least_estimate = np.float32(similarity.least_estimate)
+    least_estimate = np.float32(similarity.least_shared / similarity.k)
     for tile in consecutive_groups(batches, "tile"):
         sizes, roots = tile["n_shingles"].to_numpy(), tile["root"].field("serial").to_numpy()
         estimates = bottom_k.estimated_jaccard(*_flat(tile["sketch"]), sizes <= similarity.k)
