@@ -64,7 +64,8 @@ def format_chats(chats: DataFrame, template: Template = Template()) -> DataFrame
 
     The spans are code points of ``text``, end excluded, around each text of the learnt role without
     its markers. Null turns give an empty text, and a null role or text counts as empty. Rows are
-    formatted independently, so a conversation of any length needs no shuffle.
+    formatted independently, so a conversation of any length needs no shuffle. Texts are never cut,
+    null ids and repeated rows are kept, other columns are ignored and an empty table gives no rows.
     """
     role = "coalesce(turn.role, '')"
     before_role, before_text, after_text = map(literal, template.other)

@@ -60,7 +60,9 @@ def benchmark_matches(
     ``benchmark`` has item_id and text. Case and the punctuation around words are ignored. An item
     shorter than a shingle must occur whole, and one without words matches nothing. Repeated items
     count once, repeated documents each get their rows, and of equally good windows the nearest by
-    fingerprint wins, then the first. The corpus is scanned once per shard and never shuffled.
+    fingerprint wins, then the first. Null texts have no words, null ids are reported as they are,
+    other columns are ignored, and if either table is empty there is no row. Whole texts of any
+    length are scanned, once per shard, and never shuffled.
     """
     spark = documents.sparkSession
     items = staged(_weighted_items(benchmark, leakage.shingle_words), "items")

@@ -105,7 +105,8 @@ def exact_duplicates(
     Texts are equal if their bytes are; null equals empty. The largest ``doc_id`` of a group stays,
     and a null id only if the group has no other. Repeated rows all count and share their verdict.
     The index goes to a new ``folder``, by default in the shared one. Fewer ``key_bits`` only make
-    chains longer.
+    chains longer. Long texts are compared whole, other columns are ignored and an empty table
+    gives no rows.
     """
     spark = documents.sparkSession
     folder = folder or work_folder(spark, "hash-index")

@@ -87,7 +87,9 @@ def text_scores(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row: doc_id, n_tokens, n_known, base_score and score.
 
     ``score`` is the log10 probability of the whole text, ``base_score`` that under the root alone.
-    All unknown words are one symbol, so a model of no texts gives every text the score 0.
+    All unknown words are one symbol, so a model of no texts gives every text the score 0. A null
+    or empty text is its end token alone, and a long one is scored whole. Null ids and repeated rows
+    are kept, other columns are ignored and an empty table gives no rows.
     """
     shared = share(documents.sparkSession, (model.alphabet, model.tree))
 

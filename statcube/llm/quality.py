@@ -84,7 +84,8 @@ def fit_quality_model(
 def quality_scores(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Per row: doc_id, score (0 to 1) and predicted (1 from a score of 0.5).
 
-    The score depends on the whole text and nothing else; null and empty texts score alike.
+    The score depends on the whole text and nothing else; null and empty texts score alike, and so
+    do repeated rows. A null id is kept, other columns are ignored and an empty table gives no rows.
     """
     scored = documents.select("doc_id", _score(documents.sparkSession, model).alias("score"))
     return scored.withColumn("predicted", F.expr("int(score >= 0.5)"))

@@ -40,7 +40,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> Dat
     ``alternatives`` are the next best paths, up to ``n_best`` in all, each as its score and its
     edits to ``ids``; :func:`segmentations` spells them out. Paths of equal score come in a fixed
     order. ``round_trip`` says that decoding ``ids`` gave the text again. As in SentencePiece, a
-    space is put before the text, and a null or empty text has no ids.
+    space is put before the text, and a null or empty text has no ids. Long texts are encoded whole.
+    Null ids and repeated rows are kept, other columns are ignored and an empty table gives no rows.
     """
     shared = share(documents.sparkSession, vocabulary)
 

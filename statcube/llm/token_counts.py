@@ -56,7 +56,8 @@ def document_token_counts(
     Documents are numbered from 0 in each file, and the separator is not counted. Two separators in
     a row enclose an empty document. Tokens after the last separator are a document that is not
     ``terminated``. Empty files and rows with a null give nothing, a repeated row counts once, and
-    a file that ends within a token fails the job.
+    a file that ends within a token fails the job. A document may span any number of blocks, other
+    columns are ignored and an empty table gives no rows.
     """
     block_bytes = block_tokens * token_format.token_bytes
     blocks = (
@@ -90,7 +91,7 @@ def write_token_files(
 
     Returns doc_id, path, document (its number in the file) and end_byte. Every task attempt writes
     a file of its own name, so the files named in the result are complete, and only they count.
-    The separator's spelling in a text is ordinary text.
+    The separator's spelling in a text is ordinary text, and a null text an empty document.
     """
     spark = documents.sparkSession
     ranks, folder = share(spark, read_file(spark, ranks_path)), qualified(spark, folder)
