@@ -13,12 +13,11 @@ from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from statcube.functions.sql import index_of, let, literal, once, record
 from statcube.llm import weak_supervision
 from statcube.llm.arrays import running
-from statcube.llm.corpus import staged, texts_of
+from statcube.llm.corpus import bounded_sample, staged, texts_of
 from statcube.llm.pii_labelers import KINDS, LABELERS, Kind
 
 _CONTEXT_CHARACTERS = 40
@@ -64,7 +63,7 @@ def fit_span_classifier(candidates: DataFrame, max_examples: int = 30_000) -> Sp
     counts = np.array([count for _, count in patterns])
     reliabilities = weak_supervision.estimate_reliabilities(votes, counts)
 
-    sample = spans.distinct().orderBy(F.xxhash64("features", "votes")).take(max_examples)
+    sample = bounded_sample(spans, max_examples).collect()
     votes = np.array([row.votes for row in sample]).reshape(-1, len(LABELERS))
     labels = weak_supervision.posteriors(votes, reliabilities)
     labels = np.where(votes.any(axis=1), labels, _UNVOTED_SHARE)
