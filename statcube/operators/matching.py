@@ -24,6 +24,7 @@ CHARACTERS_PER_EDIT = 10
 
 _GRAM = CHARACTERS_PER_EDIT - 1
 _MAX_FILTER_WORDS = 1 << 22
+_SITE_HASH = "xxhash64(bigint(site_id))"
 
 
 def find_matches(
@@ -51,11 +52,12 @@ def find_matches(
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fields = fields.where("text <> ''").repartition(tasks, "field")
 
-    # One place is enough to check for a needle that its gram covers whole.
-    place = f"IF(length(needle) > {_GRAM}, at - lead, NULL)"
+    # Nearby places are checked together, and one is enough for a needle that its gram covers.
+    place = f"IF(length(needle) > {_GRAM}, (at - lead) div 16, NULL)"
     candidates = _meetings(fields, probes).groupBy("field", "needle", "edits", *named(place=place))
-    candidates = candidates.agg(*named(begin="min(at - lead)"))
-    context = "substring(text, greatest(begin - edits, 1), length(needle) + 2 * edits + 2)"
+    candidates = candidates.agg(*named(begin="min(at - lead)", last="max(at - lead)"))
+    width = "nvl2(place, last - begin, 0) + length(needle) + 2 * edits + 2"
+    context = f"substring(text, greatest(begin - edits, 1), {width})"
     is_match = F.arrow_udf(within_edits, "boolean")("needle", "context", "edits")
     matches = (
         candidates.join(shuffled(fields), "field")
@@ -81,37 +83,46 @@ def _probes(needles: DataFrame) -> DataFrame:
         "*",
         f"int(IF(edits = 0, 0, {rarest}.lead)) AS lead",
         f"least(length(needle), {_GRAM}) AS size",
-        "encode(needle, 'UTF-32') AS codes",
-    )
-    gaps = "explode(sequence(IF(edits = 0, size, 0), size)) AS gap"
-    return parts.selectExpr("*", gaps).selectExpr(
-        "site_id", "needle", "edits", "lead", "size", "gap", f"{_gram('lead')} AS gram"
+        f"{_code_points('needle')} AS codes",
     )
+    gaps = parts.selectExpr("*", "explode(sequence(IF(edits = 0, size, 0), size)) AS gap")
+    codes = (f"codes[lead + IF({i} < gap, {i}, {i + 1})]" for i in range(_GRAM))
+    terms = (f"IF({i} < size, {_placed(code, i)}, 0L)" for i, code in enumerate(codes))
+    gram = " ^ ".join([_SITE_HASH, *terms])
+    return gaps.select("site_id", "needle", "edits", "lead", "size", *named(gram=gram))
 
 
 def _meetings(fields: DataFrame, probes: DataFrame) -> DataFrame:
     """Every probe with each field and position ``at`` that has its gram."""
-    # A gram that lacks its first character is the next position's plain one.
-    n_probes, shapes = probes.selectExpr(
-        "count(*)", "sort_array(collect_set((size, IF(gap = 0, size, gap) AS gap)))"
-    ).first()
-    listed = ", ".join(f"({size} AS size, {gap} AS gap)" for size, gap in shapes or [(1, 1)])
+    summary = "count(*)", "sort_array(collect_set(size))", "max(edits)"
+    n_probes, sizes, edits = probes.selectExpr(*summary).first()
+    # A character counts at its own place in the window or, after a gap, one place earlier.
+    window = [f"coalesce(get(codes, at + {i}), -1)" for i in range(_GRAM + 1)]
+    own = {f"own{i}": _placed(code, i) for i, code in enumerate(window[:-1])}
+    moved = {f"moved{i}": _placed(code, i) for i, code in enumerate(window[1:])}
+    plain = [[*own][:size] for size in sizes or [1]]
+    # A gram that lacks its first or last character is a plain one.
+    gapped = [[*own][:gap] + [*moved][gap:] for gap in range(1, _GRAM) if edits]
+    hashes = ", ".join(" ^ ".join(["site", *terms]) for terms in plain + gapped)
 
     def grams(rows: DataFrame, *keep: str) -> DataFrame:
-        coded = rows.selectExpr("*", "encode(text, 'UTF-32') AS codes")
-        places = coded.selectExpr("*", "explode(sequence(0, int(length(codes) / 4) - 1)) AS at")
-        shaped = places.selectExpr("*", f"inline(array({listed}))")
-        return shaped.select("field", "at", *keep, *named(gram=_gram("at"), gapped="gap < size"))
+        places = rows.selectExpr("*", "posexplode(codes) AS (at, code)")
+        terms = places.select("*", *named(site=_SITE_HASH, **own, **moved))
+        exploded = f"posexplode(array({hashes})) AS (shape, gram)"
+        return terms.selectExpr("field", "at", *keep, exploded)
+
+    def coded(rows: DataFrame) -> DataFrame:
+        return rows.select("site_id", "field", once(codes=_code_points("text")))
 
     if fits_broadcast(n_probes):
-        searched = fields.join(F.broadcast(probes.select("site_id").distinct()), "site_id", "semi")
-        met = grams(searched).join(F.broadcast(probes), "gram")
+        searched = fields.join(F.broadcast(probes.select("site_id")), "site_id", "semi")
+        met = grams(coded(searched)).join(F.broadcast(probes), "gram")
     else:
-        searched = salted_join(fields, _gram_filters(probes), ["site_id"], "field")
+        searched = salted_join(coded(fields), _gram_filters(probes), ["site_id"], "field")
         asked = f"getbit(bits[{_word('size(bits)')}], int(gram & 63)) = 1"
         kept = checkpoint(grams(searched, "bits").where(asked).drop("bits"))
         met = salted_join(kept, probes, ["gram"], "field")
-    return met.where("field.site_id = site_id AND (edits > 0 OR NOT gapped)")
+    return met.where(f"field.site_id = site_id AND (edits > 0 OR shape < {len(plain)})")
 
 
 def _gram_filters(probes: DataFrame) -> DataFrame:
@@ -129,11 +140,11 @@ def _word(words: str) -> str:
     return f"int(pmod(shiftright(gram, 6), {words}))"
 
 
-def _gram(start: str) -> str:
-    """A hash of the site and ``size`` characters of ``codes``, skipping one after ``gap``.
+def _code_points(text: str) -> str:
+    """An array can be indexed, whereas a substring of text is searched for from its start."""
+    return f"transform(split({text}, ''), character -> ascii(character))"
 
-    In UTF-32 a position is an offset, whereas a substring of text is searched for from its start.
-    """
-    before = f"substring(codes, 4 * {start} + 1, 4 * gap)"
-    after = f"substring(codes, 4 * ({start} + gap) + 5, 4 * (size - gap))"
-    return f"xxhash64(bigint(site_id), concat({before}, {after}))"
+
+def _placed(code: str, place: int) -> str:
+    """A character's term in a gram's hash, the exclusive or of all its terms and its site's."""
+    return f"xxhash64(shiftleft({code}, 4) | {place})"
