@@ -1,6 +1,7 @@
 """The lattice of vocabulary pieces over words: Viterbi forwards, A-star backwards.
 
-Scores are integers, so that ties are exact. Positions count bytes, over all words end to end.
+Scores are integers, so that ties are exact. Positions lie between bytes, over all words end to end.
+Under a BPE model, an edge that may not follow the best path to its start pays ``DEPARTURE_COST``.
 """
 
 import heapq
@@ -10,112 +11,161 @@ from itertools import count
 
 import numpy as np
 
-from statcube.llm.batches import offsets_of, ranges
-from statcube.llm.pieces import NO_PIECE, UNREACHABLE, Vocabulary
+from statcube.llm.batches import offsets_of, ranges, slices
+from statcube.llm.merge_order import MergeOrder
+from statcube.llm.pieces import DEPARTURE_COST, NO_PIECE, UNREACHABLE, Vocabulary
+
+_PAIRS_AT_ONCE = 1 << 21
+
+
+@dataclass(frozen=True)
+class Edges:
+    """Every piece that occurs in the words, ordered by its end and then by its length.
+
+    Those that end at position ``p`` are ``first[p]:first[p + 1]``. ``is_cut`` marks the positions
+    that no edge spans, which every path must pass.
+    """
+
+    pieces: np.ndarray
+    begins: np.ndarray
+    ends: np.ndarray
+    first: np.ndarray
+    is_cut: np.ndarray
+
+    @classmethod
+    def over(cls, vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray) -> "Edges":
+        """Walk the trie from every character at once. Those without a piece fall back to bytes."""
+        goes_on = np.ones(len(data) + 1, bool)
+        goes_on[offsets] = False
+        characters = np.flatnonzero(data & 0xC0 != 0x80).astype(np.int32)
+        widths = np.diff(characters, append=len(data))
+        has_piece = np.zeros(len(characters), bool)
+        walkers, states = np.arange(len(characters)), np.zeros(len(characters), np.int64)
+        found = []
+        while len(walkers):
+            length = len(found) + 1
+            states = vocabulary.advance(states, data.take(characters.take(walkers) + length - 1))
+            pieces = vocabulary.piece_of_state.take(states)
+            arrived, pieces = walkers[pieces != NO_PIECE], pieces[pieces != NO_PIECE]
+            has_piece[arrived[widths.take(arrived) == length]] = True
+            found.append((pieces, characters.take(arrived), characters.take(arrived) + length))
+            inside = (states > 0) & goes_on.take(characters.take(walkers) + length)
+            walkers, states = walkers[inside], states[inside]
+        loose = ranges(characters[~has_piece], widths[~has_piece])
+        found.insert(0, (vocabulary.byte_ids[data[loose]], loose, loose + 1))
+
+        pieces, begins, ends = (np.concatenate(part, dtype=np.int32) for part in zip(*found))
+        order = np.argsort(ends, kind="stable")
+        pieces, begins, ends = pieces.take(order), begins.take(order), ends.take(order)
+        first = offsets_of(np.bincount(ends, minlength=len(data) + 1))
+        reach_back = np.minimum.accumulate(begins[::-1])[::-1]
+        is_cut = np.append(reach_back[first[1:-1]] == np.arange(len(data)), True)
+        return cls(pieces, begins, ends, first, is_cut)
+
+    def length_bits(self, edges: np.ndarray | slice) -> np.ndarray:
+        """One bit for each of the given edges, which tells it from the others of the same end."""
+        return 1 << (self.ends[edges] - self.begins[edges] - 1).astype(np.uint64)
+
+    def clashes(self, merges: MergeOrder | None) -> np.ndarray:
+        """For each edge, the :meth:`length_bits` of the edges that it may not follow."""
+        clashes = np.zeros(len(self.pieces), np.uint64)
+        if merges is None:
+            return clashes
+        bits = self.length_bits(slice(None))
+        n_before = (np.diff(self.first) * ~self.is_cut).take(self.begins)
+        for a, b in slices(n_before, _PAIRS_AT_ONCE):
+            edge = np.repeat(np.arange(a, b), n_before[a:b])
+            before = ranges(self.first.take(self.begins[a:b]), n_before[a:b])
+            apart = merges.stay_apart(self.pieces.take(before), self.pieces.take(edge))
+            np.add.at(clashes, edge, bits.take(before) * ~apart)
+        clashes[~merges.is_reachable.take(self.pieces)] = np.iinfo(np.uint64).max
+        return clashes
 
 
 @dataclass(frozen=True)
 class Lattice:
-    """The lattices of many words, with the best score from a word's start to each of its bytes.
+    """The lattices of many words after the forward pass.
 
-    ``edges[p, n - 1]`` is the piece of ``n`` bytes that ends with byte ``p``. A word's best path is
-    ``ids[id_offsets[w]:id_offsets[w + 1]]``, and its second best scores ``margins[w]`` less.
+    ``losses`` says by how much the best path through each edge falls short of the forward score at
+    the edge's end. A word's best path is ``ids[id_offsets[w]:id_offsets[w + 1]]``. It has the score
+    ``scores[w]``, and the second best has ``margins[w]`` less.
     """
 
-    vocabulary: Vocabulary
     offsets: np.ndarray
-    edges: np.ndarray
-    forward: np.ndarray
+    edges: Edges
+    losses: np.ndarray
     ids: np.ndarray
     id_offsets: np.ndarray
+    scores: np.ndarray
     margins: np.ndarray
 
     @classmethod
     def over(cls, vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray) -> "Lattice":
-        """Run Viterbi on all the words ``data[offsets[w]:offsets[w + 1]]`` in step."""
-        edges = _edges(vocabulary, data, offsets)
-        lengths = np.diff(offsets)
-        longest_first = offsets[np.argsort(-lengths, kind="stable")]
-        longer_than = len(lengths) - np.cumsum(np.bincount(lengths))
-        forward, regret = np.zeros((2, len(data)), np.int64)
-        step_back = np.zeros(len(data), np.int32)
-        for depth, n_words in enumerate(longer_than[:-1].tolist()):
-            ends, words = longest_first[:n_words] + depth, np.arange(n_words)
-            scores = vocabulary.scores.take(edges[ends, : depth + 1])
-            inner = min(depth, edges.shape[1])
-            scores[:, :inner] += forward.take(ends[:, None] - np.arange(1, inner + 1))
-            best = scores.argmax(axis=1)
-            forward[ends], step_back[ends] = scores[words, best], best + 1
-            scores[words, best] = UNREACHABLE
-            regret[ends] = forward[ends] - scores.max(axis=1)
-
-        on_path = np.zeros(len(data), bool)
-        ends, starts = offsets[1:] - 1, offsets[:-1]
+        """Find the best path through each of the words ``data[offsets[w]:offsets[w + 1]]``."""
+        edges = Edges.over(vocabulary, data, offsets)
+        forward, best_edge, losses = _viterbi(vocabulary, edges)
+        on_path, ends = np.zeros(len(data) + 1, bool), np.flatnonzero(edges.is_cut)[1:]
         while len(ends):
             on_path[ends] = True
-            ends = ends - step_back[ends]
-            ends, starts = ends[ends >= starts], starts[ends >= starts]
-        path = np.flatnonzero(on_path)
-        id_offsets = path.searchsorted(offsets)
-        margins = np.minimum.reduceat(regret[path], id_offsets[:-1])
-        ids = edges[path, step_back[path] - 1]
-        return cls(vocabulary, offsets, edges, forward, ids, id_offsets, margins)
-
-    @property
-    def scores(self) -> np.ndarray:
-        """The score of each word's best path."""
-        return self.forward[self.offsets[1:] - 1]
+            ends = edges.begins.take(best_edge.take(ends))
+            ends = ends[~edges.is_cut.take(ends)]
+        path = best_edge[on_path]
+        detours = np.where(on_path.take(edges.ends), losses, -UNREACHABLE)
+        detours[path] = -UNREACHABLE
+        margins = np.minimum.reduceat(detours, edges.first[offsets[:-1] + 1])
+        scores = np.add.reduceat(forward * edges.is_cut, offsets[:-1] + 1)
+        id_offsets = edges.begins.take(path).searchsorted(offsets)
+        return cls(offsets, edges, losses, edges.pieces.take(path), id_offsets, scores, margins)
 
     def paths(self, words: list[int]) -> Iterator[tuple[int, list[list[int]]]]:
         """All paths through a sequence of words, best first: the score lost, and each word's ids.
 
         A hypothesis runs from some position to the end. The forward score at that position is
-        exactly the best that the rest can add, so hypotheses complete in order of score. Among
-        equals the one nearest completion goes on, which keeps ties from multiplying.
+        exactly the best that the rest can add, so a hypothesis falls short of the best path by the
+        sum of its edges' losses, and hypotheses complete in order of score. Among equals the one
+        nearest completion goes on, which keeps ties from multiplying.
         """
-        serial = count()
-        agenda = [(0, len(words) - 1, int(self.offsets[words[-1] + 1]), next(serial), None)]
+        serial, edges = count(), self.edges
+        agenda = [(0, len(words) - 1, self.offsets.item(words[-1] + 1), next(serial), None)]
         while agenda:
             loss, place, position, _, suffix = heapq.heappop(agenda)
-            start = self.offsets[words[place]]
-            if position == start and place == 0:
-                ids = [[] for _ in words]
-                while suffix:
-                    place, piece, suffix = suffix
-                    ids[place].append(piece)
-                yield loss, ids
-                continue
-            if position == start:
+            if position == self.offsets.item(words[place]):
+                if place == 0:
+                    ids = [[] for _ in words]
+                    while suffix:
+                        place, edge, suffix = suffix
+                        ids[place].append(edges.pieces.item(edge))
+                    yield loss, ids
+                    continue
                 place -= 1
-                start, position = self.offsets[words[place] : words[place] + 2].tolist()
-            loss += self.forward.item(position - 1)
-            for length, piece in enumerate(self.edges[position - 1].tolist(), 1):
-                if piece != NO_PIECE:
-                    begin = position - length
-                    rest = self.forward.item(begin - 1) if begin > start else 0
-                    lost = loss - rest - self.vocabulary.scores.item(piece)
-                    longer = (place, piece, suffix)
-                    heapq.heappush(agenda, (lost, place, begin, next(serial), longer))
-
-
-def _edges(vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Walk the trie from every byte at once. Characters without a piece fall back to bytes."""
-    goes_on = np.ones(len(data) + 1, bool)
-    goes_on[offsets] = False
-    positions, states = np.arange(len(data)), np.zeros(len(data), np.int64)
-    columns = []
-    while len(positions) or len(columns) < 4:
-        states = vocabulary.advance(states, data.take(positions))
-        positions, states = positions[states > 0], states[states > 0]
-        columns.append(np.full(len(data), NO_PIECE, np.int32))
-        columns[-1][positions] = vocabulary.piece_of_state.take(states)
-        inside = goes_on.take(positions + 1)
-        positions, states = positions[inside] + 1, states[inside]
-    edges = np.stack(columns, axis=1)
-
-    characters = np.flatnonzero(data & 0xC0 != 0x80)
-    widths = np.diff(characters, append=len(data))
-    unknown = edges[offsets_of(widths)[1:] - 1, widths - 1] == NO_PIECE
-    loose = ranges(characters[unknown], widths[unknown])
-    edges[loose, 0] = vocabulary.byte_ids[data[loose]]
-    return edges
+                position = self.offsets.item(words[place] + 1)
+            for edge in range(edges.first.item(position), edges.first.item(position + 1)):
+                lost, longer = loss + self.losses.item(edge), (place, edge, suffix)
+                heapq.heappush(agenda, (lost, place, edges.begins.item(edge), next(serial), longer))
+
+
+def _viterbi(vocabulary: Vocabulary, edges: Edges) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each position's best score since the cut before it and its best edge, and each edge's loss.
+
+    All stretches between cuts advance in step, so even a text without spaces takes few steps.
+    """
+    clashes, n_arriving = edges.clashes(vocabulary.merges), np.diff(edges.first)
+    forward, best_edge = np.zeros((2, len(edges.is_cut)), np.int64)
+    carried, best_bit = np.zeros_like(forward), np.ones(len(forward), np.uint64)
+    losses = np.zeros(len(edges.pieces), np.int64)
+    positions = np.flatnonzero(edges.is_cut)[:-1] + 1
+    while len(positions):
+        ends = positions[n_arriving.take(positions) > 0]
+        counts = n_arriving.take(ends)
+        arriving = ranges(edges.first.take(ends), counts)
+        begins = edges.begins.take(arriving)
+        scores = carried.take(begins) + vocabulary.scores.take(edges.pieces.take(arriving))
+        scores -= DEPARTURE_COST * (clashes.take(arriving) & best_bit.take(begins) != 0)
+        forward[ends] = best = np.maximum.reduceat(scores, counts.cumsum() - counts)
+        losses[arriving] = lost = best.repeat(counts) - scores
+        winners = arriving[lost == 0]
+        np.maximum.at(best_edge, edges.ends.take(winners), winners)
+        carried[ends] = best * ~edges.is_cut.take(ends)
+        best_bit[ends] = edges.length_bits(best_edge.take(ends))
+        positions = positions[~edges.is_cut.take(positions)] + 1
+    return forward, best_edge, losses

@@ -2,16 +2,20 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
 
+from statcube.llm.merge_order import MergeOrder
+
 NO_PIECE = -1
 UNREACHABLE = -(1 << 60)
 SCORE_UNITS = 1 << 20
+# What a path loses for each piece that a BPE model's merges would not have put there.
+DEPARTURE_COST = 1000 * SCORE_UNITS
 
 _SPACE = "▁"
 _PROBE = "A  ﬁ\t"
@@ -19,13 +23,14 @@ _PROBE = "A  ﬁ\t"
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``scores`` are log probabilities in ``SCORE_UNITS``; the last one is that of ``NO_PIECE``."""
+    """``scores`` are log probabilities in ``SCORE_UNITS``. Only a BPE model has ``merges``."""
 
     surfaces: pa.Array
     scores: np.ndarray
     byte_ids: np.ndarray
     transitions: pd.Index
     piece_of_state: np.ndarray
+    merges: MergeOrder | None = None
 
     @classmethod
     def of(
@@ -41,7 +46,7 @@ class Vocabulary:
             for byte in surfaces[piece]:
                 state = states.setdefault(state << 8 | byte, len(states) + 1)
             piece_of_state[state] = piece
-        units = np.full(len(surfaces) + 1, UNREACHABLE)
+        units = np.full(len(surfaces), UNREACHABLE)
         units[list(scores)] = np.round(np.array(list(scores.values())) * SCORE_UNITS)
         units[list(byte_ids)] = units[list(scores)].min(initial=0) - SCORE_UNITS
         pieces = [piece_of_state.get(state, NO_PIECE) for state in range(len(states) + 1)]
@@ -58,8 +63,8 @@ class Vocabulary:
         """Read a model file that keeps text as it is and has byte fallback.
 
         A unigram model's scores are used as they are. A BPE model has merge ranks instead, which
-        become log probabilities by Zipf's law; the best path is then a valid encoding, though not
-        always the one that applying the merges gives.
+        become log probabilities by Zipf's law. Departing from its merge order costs far more than
+        these can gain, so the best path is the model's standard encoding.
         """
         reader = sentencepiece.SentencePieceProcessor(model_proto=model)
         byte_ids = [reader.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
@@ -74,10 +79,13 @@ class Vocabulary:
                 scores[piece] = reader.get_score(piece)
         for byte, piece in enumerate(byte_ids):
             surfaces[piece] = bytes([byte])
-        if all(score.is_integer() for score in scores.values()):
-            harmonic = sum(1 / rank for rank in range(1, len(reader) + 1))
-            scores = {piece: -math.log((piece + 1) * harmonic) for piece in scores}
-        return cls.of(surfaces, scores, byte_ids)
+        if not all(score.is_integer() for score in scores.values()):
+            return cls.of(surfaces, scores, byte_ids)
+        ids = {surfaces[piece].decode(): piece for piece in scores}
+        merges = MergeOrder.of(ids, {text: -scores[ids[text]] for text in ids}, len(reader))
+        harmonic = sum(1 / rank for rank in range(1, len(reader) + 1))
+        scores = {piece: -math.log((piece + 1) * harmonic) for piece in scores}
+        return replace(cls.of(surfaces, scores, byte_ids), merges=merges)
 
     def advance(self, states: np.ndarray, data: np.ndarray) -> np.ndarray:
         """The trie states after one more byte each, or 0 where no piece goes on that way."""

@@ -42,6 +42,9 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> Dat
     order. ``round_trip`` says that decoding ``ids`` gave the text again. As in SentencePiece, a
     space is put before the text, and a null or empty text has no ids. Long texts are encoded whole.
     Null ids and repeated rows are kept, other columns are ignored and an empty table gives no rows.
+
+    ``ids`` are those of the SentencePiece library, except that a ``▁`` in the text is spelt in
+    bytes, so that it does not come back as a space.
     """
     shared = share(documents.sparkSession, vocabulary)
 

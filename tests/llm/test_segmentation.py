@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 import sentencepiece
 
-from statcube.llm.pieces import Vocabulary
+from statcube.llm.pieces import DEPARTURE_COST, SCORE_UNITS, Vocabulary
 from statcube.llm.queries import piece_vocabulary, tokenizer_file
 from statcube.llm.segmentation import decode, encode, segmentations
 from tests.llm.plain import prose, table
@@ -14,10 +14,16 @@ from tests.llm.plain import prose, table
 PIECES = {" ": -2, "a": -2, "b": -3, "ab": -4, "ba": -5, "aa": -4, " a": -3.5, " ab": -6, "  ": -3}
 
 
-def all_paths(text: str) -> list[tuple[str, ...]]:
+@pytest.fixture(scope="module")
+def library():
+    return sentencepiece.SentencePieceProcessor(tokenizer_file("piece_bpe_32k.model"))
+
+
+def all_paths(text: str, pieces: dict = PIECES) -> list[tuple[str, ...]]:
     if not text:
         return [()]
-    return [(p, *rest) for p in PIECES if text.startswith(p) for rest in all_paths(text[len(p) :])]
+    cuts = [cut for cut in range(1, len(text) + 1) if text[:cut] in pieces]
+    return [(text[:cut], *rest) for cut in cuts for rest in all_paths(text[cut:], pieces)]
 
 
 @pytest.mark.parametrize("n_best", [1, 2, 6])
@@ -36,7 +42,37 @@ def test_the_paths_are_the_best_of_all(spark, n_best):
         assert len(set(found[doc_id]) & set(paths)) == len(found[doc_id])
 
 
-def test_every_path_decodes_to_its_text(spark):
+def test_the_best_path_is_the_standard_encoding(spark, library):
+    draw = random.Random(0)
+    pieces = [library.id_to_piece(i).replace("▁", " ") for i in range(259, len(library))]
+    texts = [*pieces, *("".join(draw.choices(pieces, k=6)) for _ in range(5_000))]
+    for letters in ("ab ", "=-* ", " \t\r\n;", "etaoinsr", "оеаинт ", "0.1,梦🦜"):
+        texts += ["".join(draw.choices(letters, k=draw.randrange(200))) for _ in range(200)]
+    texts += [letter * n for letter in "a =." for n in range(70)] + [prose(3, 20_000)]
+    texts += [prose(4, 20_000).replace(" ", ""), "梦想的𠜎" * 50_000]
+    encoded = encode(table(spark, list(enumerate(texts))), piece_vocabulary(spark), n_best=1)
+    assert dict(encoded.select("doc_id", "ids").collect()) == dict(enumerate(library.encode(texts)))
+
+
+def test_further_paths_depart_least_from_the_merge_order(spark, library):
+    vocabulary = piece_vocabulary(spark)
+    ids = {library.id_to_piece(i).replace("▁", " "): i for i in range(259, len(library))}
+
+    def score(path: tuple[str, ...]) -> float:
+        prefixes = ["".join(path[: n + 1])[1:] for n in range(len(path))]
+        usual = [(library.encode(prefix) or [ids[" "]])[-1] for prefix in prefixes]
+        departures = sum(ids[piece] != last for piece, last in zip(path, usual))
+        units = sum(vocabulary.scores[ids[piece]] for piece in path) - departures * DEPARTURE_COST
+        return units / SCORE_UNITS
+
+    texts = ["unlocked", "to be or", "Straße", "a   b", "привет"]
+    paths = segmentations(encode(table(spark, list(enumerate(texts))), vocabulary, 12)).collect()
+    for doc_id, text in enumerate(texts):
+        best = sorted(map(score, all_paths(f" {text}", ids)), reverse=True)[:12]
+        assert [row.score for row in sorted(paths) if row.doc_id == doc_id] == best
+
+
+def test_every_path_decodes_to_its_text(spark, library):
     texts = ["Hello  world\n", " lead", "trail  ", " ", "\t\r\0", "<s></s>", "▁ 🦜 梦 𠜎 ﬁ é"]
     texts += [None, "", prose(1, 400_000), "a" * 20_000]
     rows = [*enumerate(texts), (0, texts[0])]
@@ -46,12 +82,10 @@ def test_every_path_decodes_to_its_text(spark):
     decoded = decode(segmentations(encoded), vocabulary).collect()
     assert len(decoded) > 2 * len(rows)
     assert all(row.text == (texts[row.doc_id] or "") for row in decoded)
-    library = sentencepiece.SentencePieceProcessor(tokenizer_file("piece_bpe_32k.model"))
     assert all(library.decode(row.ids) == texts[row.doc_id] for row in encoded.collect() if row.ids)
 
 
-def test_decoding_agrees_with_the_library_and_tolerates_bad_ids(spark):
-    library = sentencepiece.SentencePieceProcessor(tokenizer_file("piece_bpe_32k.model"))
+def test_decoding_agrees_with_the_library_and_tolerates_bad_ids(spark, library):
     ids = library.encode("Olá,  🦜 mundo", add_bos=True, add_eos=True)
     rows = [(1, ids), (2, None), (3, [None, -1, 10**6]), (None, [library.piece_to_id("<0xFF>")])]
     encoded = spark.createDataFrame(rows, "doc_id long, ids array<long>")
