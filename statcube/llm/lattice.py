@@ -5,7 +5,7 @@ Under a BPE model, an edge that may not follow the best path to its start pays `
 """
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import count
 
@@ -117,7 +117,7 @@ class Lattice:
         id_offsets = edges.begins.take(path).searchsorted(offsets)
         return cls(offsets, edges, losses, edges.pieces.take(path), id_offsets, scores, margins)
 
-    def paths(self, words: list[int]) -> Iterator[tuple[int, list[list[int]]]]:
+    def paths(self, words: Sequence[int]) -> Iterator[tuple[int, list[list[int]]]]:
         """All paths through a sequence of words, best first: the score lost, and each word's ids.
 
         A hypothesis runs from some position to the end. The forward score at that position is

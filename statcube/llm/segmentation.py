@@ -3,10 +3,11 @@
 No piece spans words, so a text's lattice is a chain of word lattices, and a batch needs each
 distinct word only once. The N best paths can differ from the best only in the N - 1 words whose
 second-best path costs least, so the backward search runs over just those and is still exact.
+Lattices take far more memory than their words, so they are built for a slice of those at a time.
 """
 
 from collections.abc import Iterator
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,10 @@ from statcube.llm.corpus import share, texts_of
 from statcube.llm.lattice import Lattice
 from statcube.llm.pieces import SCORE_UNITS, Vocabulary
 
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 12 << 20
+_LATTICE_BYTES = 1 << 19
+_IDS_AT_ONCE = 2 << 20
+_BEST = pa.schema({"ids": pa.list_(pa.int32()), "score": pa.int64(), "margin": pa.int64()})
 _EDIT = pa.struct({"at": pa.int32(), "replaces": pa.int32(), "ids": pa.list_(pa.int32())})
 _ENCODED = pa.schema(
     {
@@ -46,6 +50,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> Dat
     ``ids`` are those of the SentencePiece library, except that a ``▁`` in the text is spelt in
     bytes, so that it does not come back as a space.
     """
+    if n_best < 1:
+        raise ValueError(f"n_best must be at least 1, got {n_best}")
     shared = share(documents.sparkSession, vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +83,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         loaded = shared()
         for batch in batches:
             sizes = pc.list_value_length(batch["ids"]).fill_null(0).to_numpy()
-            for start, stop in slices(sizes, _CHUNK_BYTES):
+            for start, stop in slices(sizes, _IDS_AT_ONCE):
                 raw = _decoded_bytes(batch["ids"][start:stop], loaded).tolist()
                 texts = [text.decode(errors="replace") for text in raw]
                 yield pa.record_batch({"doc_id": batch["doc_id"][start:stop], "text": texts})
@@ -89,19 +95,20 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def _encode_batch(batch: pa.RecordBatch, vocabulary: Vocabulary, n_best: int) -> pa.RecordBatch:
     texts = batch["text"].cast(pa.binary())
     distinct, words, text_offsets = _words(texts)
-    data = np.frombuffer(distinct.buffers()[2] or b"", np.uint8)
-    word_offsets = offsets_of(text_bytes(distinct))
-    lattice = Lattice.over(vocabulary, data[: word_offsets[-1]], word_offsets)
-
-    n_ids = np.diff(lattice.id_offsets).take(words)
-    id_offsets = offsets_of(n_ids)
-    ids = lattice.ids.take(ranges(lattice.id_offsets.take(words), n_ids))
-    ids = list_array(id_offsets[text_offsets], ids)
-    scores = np.diff(offsets_of(lattice.scores.take(words))[text_offsets])
-    alternatives = [
-        _alternatives(lattice, words[start:stop], id_offsets[start : stop + 1], score, n_best - 1)
-        for start, stop, score in zip(text_offsets, text_offsets[1:], scores.tolist())
-    ]
+    best = _best_paths(distinct, vocabulary)
+
+    word_ids = best["ids"].combine_chunks().take(words)
+    id_offsets = word_ids.offsets.to_numpy()
+    ids = list_array(id_offsets[text_offsets], word_ids.values)
+    scores = np.diff(offsets_of(best["score"].to_numpy().take(words))[text_offsets])
+    margins = best["margin"].to_numpy().take(words)
+    places = [a + _closest_calls(margins[a:b], n_best - 1) for a, b in pairwise(text_offsets)]
+    doubtful = distinct.take(words[np.concatenate(places)])
+    searches = _lattices_by_text(doubtful, offsets_of(list(map(len, places))), vocabulary)
+    alternatives = []
+    for search, own, start, score in zip(searches, places, text_offsets, scores.tolist()):
+        id_starts = (id_offsets[own] - id_offsets[start]).tolist()
+        alternatives.append(list(islice(_alternatives(*search, id_starts, score), n_best - 1)))
     round_trip = pc.equal(_decoded_bytes(ids, vocabulary), texts)
     n_tokens = np.diff(id_offsets[text_offsets])
     columns = [batch["doc_id"], ids, n_tokens, scores / SCORE_UNITS, alternatives, round_trip]
@@ -122,26 +129,48 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return coded.dictionary, coded.indices.to_numpy(), starts.searchsorted(text_starts)
 
 
+def _lattice(words: pa.Array, vocabulary: Vocabulary) -> Lattice:
+    data = np.frombuffer(b"".join(words.to_numpy(zero_copy_only=False)), np.uint8)
+    return Lattice.over(vocabulary, data, offsets_of(text_bytes(words)))
+
+
+def _best_paths(words: pa.Array, vocabulary: Vocabulary) -> pa.Table:
+    """Each word's best ids, their score, and by how much the second best path misses it."""
+    parts = []
+    for a, b in slices(text_bytes(words), _LATTICE_BYTES):
+        lattice = _lattice(words[a:b], vocabulary)
+        ids = list_array(lattice.id_offsets, lattice.ids)
+        parts.append(pa.record_batch([ids, lattice.scores, lattice.margins], schema=_BEST))
+    return pa.Table.from_batches(parts, _BEST)
+
+
+def _closest_calls(margins: np.ndarray, wanted: int) -> np.ndarray:
+    """The places of the ``wanted`` smallest margins, in order; of equal ones, the earlier."""
+    if len(margins) <= wanted:
+        return np.arange(len(margins))
+    close = np.flatnonzero(margins <= np.partition(margins, wanted)[wanted])
+    return np.sort(close[np.argsort(margins[close], kind="stable")[:wanted]])
+
+
+def _lattices_by_text(
+    words: pa.Array, offsets: np.ndarray, vocabulary: Vocabulary
+) -> Iterator[tuple[Lattice, range]]:
+    """For each text's part of ``words``, a lattice that holds it and the numbers it has there."""
+    for a, b in slices(np.diff(offsets_of(text_bytes(words))[offsets]), _LATTICE_BYTES):
+        lattice = _lattice(words[offsets[a] : offsets[b]], vocabulary)
+        for start, stop in pairwise((offsets[a : b + 1] - offsets[a]).tolist()):
+            yield lattice, range(start, stop)
+
+
 def _alternatives(
-    lattice: Lattice, words: np.ndarray, id_offsets: np.ndarray, score: int, wanted: int
-) -> list[tuple[float, list[tuple]]]:
-    if not len(words) or wanted < 1:
-        return []
-    margins = lattice.margins.take(words)
-    last = min(wanted, len(words)) - 1
-    close = np.flatnonzero(margins <= np.partition(margins, last)[last])
-    places = np.sort(close[np.argsort(margins[close], kind="stable")[:wanted]])
-    doubtful = words[places].tolist()
-    best = [lattice.ids[slice(*lattice.id_offsets[word : word + 2])].tolist() for word in doubtful]
-    starts = (id_offsets[places] - id_offsets[0]).tolist()
-
-    def others() -> Iterator[tuple[float, list[tuple]]]:
-        for loss, path in lattice.paths(doubtful):
-            edits = [(at, len(old), new) for at, old, new in zip(starts, best, path) if new != old]
-            if edits:
-                yield (score - loss) / SCORE_UNITS, edits
-
-    return list(islice(others(), wanted))
+    lattice: Lattice, words: range, id_starts: list[int], score: int
+) -> Iterator[tuple[float, list[tuple]]]:
+    """Every path but the best, in order, as its score and its edits."""
+    best = [lattice.ids[slice(*lattice.id_offsets[word : word + 2])].tolist() for word in words]
+    for loss, path in lattice.paths(words) if words else []:
+        edits = [(at, len(old), new) for at, old, new in zip(id_starts, best, path) if new != old]
+        if edits:
+            yield (score - loss) / SCORE_UNITS, edits
 
 
 def _decoded_bytes(ids: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:

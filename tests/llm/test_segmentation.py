@@ -72,6 +72,14 @@ def test_further_paths_depart_least_from_the_merge_order(spark, library):
         assert [row.score for row in sorted(paths) if row.doc_id == doc_id] == best
 
 
+def test_a_text_is_encoded_alike_whatever_else_is_in_its_batch(spark):
+    unbroken = [prose(i, 50_000).replace(" ", "") for i in range(4)]
+    rows = list(enumerate(text for long in unbroken for text in (long, "", f"a {long[:9]} b")))
+    vocabulary = piece_vocabulary(spark)
+    together, apart = (encode(table(spark, rows, partitions=n), vocabulary) for n in (1, 12))
+    assert sorted(together.collect()) == sorted(apart.collect())
+
+
 def test_every_path_decodes_to_its_text(spark, library):
     texts = ["Hello  world\n", " lead", "trail  ", " ", "\t\r\0", "<s></s>", "▁ 🦜 梦 𠜎 ﬁ é"]
     texts += [None, "", prose(1, 400_000), "a" * 20_000]
