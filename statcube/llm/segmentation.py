@@ -22,7 +22,8 @@ from statcube.llm.lattice import Lattice
 from statcube.llm.pieces import SCORE_UNITS, Vocabulary
 
 _CHUNK_BYTES = 12 << 20
-_LATTICE_BYTES = 1 << 19
+_LATTICE_BYTES = 1 << 18
+_WORDS_AT_ONCE = 1 << 18
 _IDS_AT_ONCE = 2 << 20
 _BEST = pa.schema({"ids": pa.list_(pa.int32()), "score": pa.int64(), "margin": pa.int64()})
 _EDIT = pa.struct({"at": pa.int32(), "replaces": pa.int32(), "ids": pa.list_(pa.int32())})
@@ -57,7 +58,11 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loaded = shared()
         for batch in chunks(batches, _CHUNK_BYTES):
-            yield _encode_batch(batch, loaded, n_best)
+            distinct, words, offsets = _words(batch["text"].cast(pa.binary()))
+            best = _best_paths(distinct, loaded)
+            for a, b in slices(np.diff(offsets), _WORDS_AT_ONCE):
+                own = list_array(offsets[a : b + 1] - offsets[a], words[offsets[a] : offsets[b]])
+                yield _encode_batch(batch[a:b], own, best, loaded, n_best)
 
     return texts_of(documents).mapInArrow(run, from_arrow_schema(_ENCODED))
 
@@ -92,24 +97,24 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return typed.mapInArrow(run, "doc_id long, text string")
 
 
-def _encode_batch(batch: pa.RecordBatch, vocabulary: Vocabulary, n_best: int) -> pa.RecordBatch:
-    texts = batch["text"].cast(pa.binary())
-    distinct, words, text_offsets = _words(texts)
-    best = _best_paths(distinct, vocabulary)
-
+def _encode_batch(
+    batch: pa.RecordBatch, texts: pa.ListArray, best: pa.Table, vocabulary: Vocabulary, n_best: int
+) -> pa.RecordBatch:
+    """The result for ``batch``, whose ``texts`` are given as lists of rows of ``best``."""
+    words, text_offsets = texts.values.to_numpy(), texts.offsets.to_numpy()
     word_ids = best["ids"].combine_chunks().take(words)
     id_offsets = word_ids.offsets.to_numpy()
     ids = list_array(id_offsets[text_offsets], word_ids.values)
     scores = np.diff(offsets_of(best["score"].to_numpy().take(words))[text_offsets])
     margins = best["margin"].to_numpy().take(words)
     places = [a + _closest_calls(margins[a:b], n_best - 1) for a, b in pairwise(text_offsets)]
-    doubtful = distinct.take(words[np.concatenate(places)])
+    doubtful = best["word"].take(words[np.concatenate(places)]).combine_chunks()
     searches = _lattices_by_text(doubtful, offsets_of(list(map(len, places))), vocabulary)
     alternatives = []
     for search, own, start, score in zip(searches, places, text_offsets, scores.tolist()):
         id_starts = (id_offsets[own] - id_offsets[start]).tolist()
         alternatives.append(list(islice(_alternatives(*search, id_starts, score), n_best - 1)))
-    round_trip = pc.equal(_decoded_bytes(ids, vocabulary), texts)
+    round_trip = pc.equal(_decoded_bytes(ids, vocabulary), batch["text"].cast(pa.binary()))
     n_tokens = np.diff(id_offsets[text_offsets])
     columns = [batch["doc_id"], ids, n_tokens, scores / SCORE_UNITS, alternatives, round_trip]
     return pa.record_batch(columns, schema=_ENCODED)
@@ -141,7 +146,7 @@ def _best_paths(words: pa.Array, vocabulary: Vocabulary) -> pa.Table:
         lattice = _lattice(words[a:b], vocabulary)
         ids = list_array(lattice.id_offsets, lattice.ids)
         parts.append(pa.record_batch([ids, lattice.scores, lattice.margins], schema=_BEST))
-    return pa.Table.from_batches(parts, _BEST)
+    return pa.Table.from_batches(parts, _BEST).append_column("word", words)
 
 
 def _closest_calls(margins: np.ndarray, wanted: int) -> np.ndarray:
