@@ -1,41 +1,46 @@
 """Score texts with a probabilistic suffix tree over words.
 
-The root predicts every word of the training texts by its count plus one. That vocabulary grows
-with the corpus and stays a table. The tree's alphabet and contexts are the words and sequences
-whose share of the training tokens reaches ``least_share``: each level has at most its reciprocal
-of them, so the tree can be broadcast. All other words are looked up by a join, and being rare,
-none of them is a hot key in the training texts.
+The root predicts every word of the training texts by its count plus one. The tree holds every word
+and sequence that was seen ``least_count`` times. Both grow with the corpus and stay tables. Only
+their most frequent entries are broadcast; all others are looked up by a join. Bloom filters keep
+sequences that cannot be in the tree out of the shuffles. Neither shortcut changes a score, because
+sequences are always counted and compared by their words.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statcube.functions.sql import named
-from statcube.llm.batches import Words, chunks, list_array
-from statcube.llm.corpus import share, staged, texts_of
-from statcube.llm.suffix_tree import UNKNOWN, Sequences, SuffixTree
+from statcube.llm.batches import Words, chunks, gram_hashes, list_array, offsets_of, string_hashes
+from statcube.llm.bloom import BloomFilter
+from statcube.llm.corpus import share, shuffle_partitions, staged, texts_of
+from statcube.llm.suffix_tree import SEPARATOR, grow_tree
 from statcube.operators.joins import shuffled
 from statcube.operators.skew import salted_join
 
+# All marks are white space, so no word holds one.
+START = "\n"
 END = " "
+_LIST_SEPARATOR = "\r"
 
-_LONGEST_SYMBOL_BYTES = 64
+_HEAD_ROWS = 1_000_000
+_HEAD_SEQUENCE_BYTES = 64
 _COUNT_CHUNK_BYTES = 12 << 20
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Contexts have up to ``depth`` words; see :meth:`SuffixTree.grow` for the last two."""
+    """Contexts have up to ``depth`` words; see :func:`grow_tree` for the last two."""
 
     depth: int = 3
-    least_share: float = 1e-6
     least_count: int = 8
     discount: float = 0.75
     least_divergence: float = 2.0
@@ -43,13 +48,17 @@ class TreeSettings:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary`` has word and count, ``alphabet`` its frequent part; ``END`` is a word."""
+    """``vocabulary`` has word and count, and ``END`` is a word; see :func:`grow_tree` for ``tree``.
+
+    ``filters[n]`` lets through all of the tree's sequences of ``n + 1`` words.
+    """
 
     vocabulary: DataFrame
     n_tokens: int
     n_words: int
-    alphabet: pa.Table
-    tree: SuffixTree
+    least_count: int
+    tree: DataFrame
+    filters: tuple[BloomFilter, ...]
 
 
 def fit_language_model(
@@ -60,88 +69,81 @@ def fit_language_model(
     Words are runs without ASCII white space, with A to Z in lower case. Each text, even an empty
     one, ends with the token ``END``.
     """
-    spark = documents.sparkSession
     texts = texts_of(documents).select("text")
-    vocabulary = staged(_totals(texts.mapInArrow(_count_words, "word string, count long")), "words")
-    totals = "sum(count)", "count(*)", f"sum(IF(word = '{END}', count, 0))"
-    n_tokens, n_words, n_texts = (total or 0 for total in vocabulary.selectExpr(*totals).first())
-    frequent = F.col("count") >= max(settings.least_count, settings.least_share * n_tokens)
-    short = F.octet_length("word") <= _LONGEST_SYMBOL_BYTES
-    alphabet = vocabulary.where(frequent & short).toArrow()
-    alphabet = alphabet.sort_by([("count", "descending"), ("word", "ascending")])
-
-    encoded = staged(_as_symbols(texts, share(spark, alphabet)), "symbols")
-    sequences = Sequences(len(alphabet) + 1)
-    counts = [np.append(alphabet["count"].to_numpy(), n_texts)]
-    while len(sequences.levels) < settings.depth and len(counts[-1]):
-        level = _count_longer(encoded, share(spark, sequences)).where(frequent)
-        level = level.toArrow().sort_by("key")
-        sequences = sequences.extended(level["key"].to_numpy())
-        counts.append(level["count"].to_numpy())
-    root = (counts[0] + 1) / (n_tokens + n_words + 1)
-    tree = SuffixTree.grow(sequences, counts, root, settings.discount, settings.least_divergence)
-    return LanguageModel(vocabulary, n_tokens, n_words, alphabet, tree)
-
-
-def text_scores(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    counts = texts.mapInArrow(_count_words, "word string, count long")
+    vocabulary = staged(counts.groupBy("word").agg(F.sum("count").alias("count")), "words")
+    n_tokens, n_words = (n or 0 for n in vocabulary.selectExpr("sum(count)", "count(*)").first())
+    frequent = F.col("count") >= settings.least_count
+    words = vocabulary.where(frequent).withColumnRenamed("word", "sequence")
+    starts = words.where(F.col("sequence") == END).withColumn("sequence", F.lit(START))
+    root = (F.col("count") + 1) / (n_tokens + n_words + 1)
+
+    levels = [staged(_hashed(words.union(starts).withColumn("predicted", root)), "sequences")]
+    filters = (BloomFilter.of(levels[0]),)
+    while len(levels) <= settings.depth and filters[-1].slots.any():
+        levels.append(staged(_hashed(_count_longer(texts, filters).where(frequent)), "sequences"))
+        filters += (BloomFilter.of(levels[-1]),)
+    tree = staged(grow_tree(levels, settings.discount, settings.least_divergence), "tree")
+    return LanguageModel(vocabulary, n_tokens, n_words, settings.least_count, tree, filters)
+
+
+def text_scores(
+    documents: DataFrame, model: LanguageModel, head_rows: int = _HEAD_ROWS
+) -> DataFrame:
     """Per row: doc_id, n_tokens, n_known, base_score and score.
 
     ``score`` is the log10 probability of the whole text, ``base_score`` that under the root alone.
     All unknown words are one symbol, so a model of no texts gives every text the score 0. A null
     or empty text is its end token alone, and a long one is scored whole. Null ids and repeated rows
-    are kept, other columns are ignored and an empty table gives no rows.
+    are kept, other columns are ignored and an empty table gives no rows. At most ``head_rows``
+    entries of the model are broadcast, which has no bearing on the scores.
     """
-    shared = share(documents.sparkSession, (model.alphabet, model.tree))
+    entries = _entries(model)
+    shared = share(documents.sparkSession, (_head(entries, head_rows), model.filters))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        alphabet, tree = shared()
-        log_counts = np.append(np.log10(alphabet["count"].to_numpy() + 1), 0)
+        head, filters = shared()
+        index = pd.Index(head["hash"].to_numpy())
         for batch in chunks(batches):
-            words = _words(batch)
-            symbols, starts, rare = _symbols(words, alphabet)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_tokens": words.lengths,
-                    "log_counts": np.add.reduceat(log_counts.take(symbols), starts[:-1]),
-                    "log_ratio": np.add.reduceat(tree.log_ratios(symbols), starts[:-1]),
-                    "rare": list_array(
-                        rare.searchsorted(words.offsets), words.vocabulary.take(words.ids[rare])
-                    ),
-                }
-            )
-
-    schema = "doc_id long, n_tokens long, log_counts double, log_ratio double, rare array<string>"
+            yield _score_by_head(batch, head, index, filters)
+
+    schema = (
+        "doc_id long, n_tokens long, n_known long, log_counts double, log_ratio double, "
+        "rare array<string>"
+    )
     rows = texts_of(documents).mapInArrow(score, schema)
-    rows = rows.select("*", *named(row="monotonically_increasing_id()", n_rare="size(rare)"))
-    rows = staged(rows, "scores")
-    rare = rows.select("row", F.explode("rare").alias("word"))
-    known = salted_join(rare, model.vocabulary, ["word"], "row").groupBy("row")
-    known = known.agg(*named(n_rare_known="count(*)", rare_log_counts="sum(log10(count + 1))"))
+    rows = staged(rows.withColumn("row", F.monotonically_increasing_id()), "scores")
+    rare = rows.select("row", F.explode("rare").alias("sequence"))
+    telling = entries.where("word_count > 0 OR log_ratio != 0")
+    found = salted_join(rare, telling, ["sequence"], "row").groupBy("row")
+    found = found.agg(
+        *named(
+            n_rare_known="count_if(word_count > 0)",
+            rare_log_counts="sum(log10(word_count + 1))",
+            rare_log_ratio="sum(log_ratio)",
+        )
+    )
     log_total = math.log10(model.n_tokens + model.n_words + 1)
     base = f"log_counts + coalesce(rare_log_counts, 0) - n_tokens * {log_total!r}D"
-    return rows.join(shuffled(known), "row", "left").select(
+    return rows.join(shuffled(found), "row", "left").select(
         "doc_id",
         "n_tokens",
         *named(
-            n_known="n_tokens - n_rare + coalesce(n_rare_known, 0)",
+            n_known="n_known + coalesce(n_rare_known, 0)",
             base_score=base,
-            score=f"{base} + log_ratio",
+            score=f"{base} + log_ratio + coalesce(rare_log_ratio, 0)",
         ),
     )
 
 
-def _totals(partial_counts: DataFrame) -> DataFrame:
-    return partial_counts.groupBy(partial_counts.columns[0]).agg(F.sum("count").alias("count"))
-
-
 def _words(batch: pa.RecordBatch) -> Words:
-    """Each text's words, followed by ``END``."""
+    """Each text's words between ``START`` and ``END``, the last two entries of the vocabulary."""
     words = Words.split(pc.ascii_lower(batch["text"]))
+    marks = np.tile([len(words.vocabulary), len(words.vocabulary) + 1], len(batch))
     return Words(
-        pa.concat_arrays([words.vocabulary, pa.array([END], words.vocabulary.type)]),
-        np.insert(words.ids, words.offsets[1:], len(words.vocabulary)),
-        words.offsets + np.arange(len(words.offsets)),
+        pa.concat_arrays([words.vocabulary, pa.array([START, END], words.vocabulary.type)]),
+        np.insert(words.ids, words.offsets.repeat(2)[1:-1], marks),
+        words.offsets + 2 * np.arange(len(words.offsets)),
     )
 
 
@@ -149,40 +151,153 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches, _COUNT_CHUNK_BYTES):
         words = _words(batch)
         counts = np.bincount(words.ids, minlength=len(words.vocabulary))
+        counts[-2] = 0  # START is never predicted.
         yield pa.record_batch({"word": words.vocabulary, "count": counts}).filter(counts > 0)
 
 
-def _symbols(words: Words, alphabet: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The symbols with an opening one before each text, the texts' starts, and the rare words."""
-    numbers = pc.index_in(words.vocabulary, alphabet["word"]).fill_null(UNKNOWN).to_numpy()
-    symbols = numbers.take(words.ids)
-    opened = np.insert(symbols, words.offsets[:-1], len(alphabet))
-    return opened, words.offsets + np.arange(len(words.offsets)), np.flatnonzero(symbols == UNKNOWN)
+def _hashes(word_hashes: np.ndarray, length: int) -> np.ndarray:
+    """The hash of every ``length`` consecutive words, signed as Spark's numbers are."""
+    return gram_hashes(word_hashes, length).view(np.int64)
 
 
-def _as_symbols(texts: DataFrame, alphabet: Callable[[], pa.Table]) -> DataFrame:
-    """Each text as packed symbols, so that the later passes need not split and look up words."""
+def _hashed(sequences: DataFrame) -> DataFrame:
+    """The same rows with the ``hash`` that their sequence has in a text."""
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loaded = alphabet()
-        for batch in chunks(batches):
-            symbols, starts, _ = _symbols(_words(batch), loaded)
-            offsets = (starts * symbols.itemsize).astype(np.int32)
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(symbols)]
-            yield pa.record_batch({"text": pa.Array.from_buffers(pa.binary(), len(batch), buffers)})
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = pc.split_pattern(batch["sequence"], SEPARATOR)
+            lengths = pc.list_value_length(words).to_numpy()
+            word_hashes, starts = string_hashes(words.flatten()), offsets_of(lengths)[:-1]
+            hashes = np.zeros(len(batch), np.int64)
+            for length in np.unique(lengths).tolist():
+                hashes[lengths == length] = _hashes(word_hashes, length)[starts[lengths == length]]
+            yield batch.append_column("hash", pa.array(hashes))
 
-    return texts.mapInArrow(pack, "text binary")
+    columns = ", ".join(f"{name} {kind}" for name, kind in sequences.dtypes)
+    return sequences.mapInArrow(add, f"{columns}, hash long")
 
 
-def _count_longer(encoded: DataFrame, sequences: Callable[[], Sequences]) -> DataFrame:
-    """The count of every sequence that could be frequent on the next level."""
+def _candidates(
+    words: Words, word_hashes: np.ndarray, filters: tuple[BloomFilter, ...], longest: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length from two on, the starts and hashes of the sequences that could be frequent.
+
+    Both of their shorter parts could, and they pass their own filter if there is one yet.
+    """
+    possible = filters[0].may_hold(_hashes(word_hashes, 1)).take(words.ids)
+    in_order = word_hashes.take(words.ids)
+    for length in range(2, longest + 1):
+        possible = possible[:-1] & possible[1:]
+        if length == 2:
+            possible[words.offsets[1:-1] - 1] = False  # No sequence spans two texts.
+        starts = np.flatnonzero(possible)
+        hashes = _hashes(in_order, length).take(starts)
+        if length <= len(filters):
+            possible[starts] = held = filters[length - 1].may_hold(hashes)
+            starts, hashes = starts[held], hashes[held]
+        yield length, starts, hashes
+
+
+def _spelt(words: Words, starts: np.ndarray, length: int) -> pa.Array:
+    parts = (words.vocabulary.take(words.ids.take(starts + n)) for n in range(length))
+    return pc.binary_join_element_wise(*parts, pa.scalar(SEPARATOR, words.vocabulary.type))
+
+
+def _count_longer(texts: DataFrame, filters: tuple[BloomFilter, ...]) -> DataFrame:
+    """The count of every sequence that could be frequent on the next level.
+
+    Most are seen once, so a chunk's sequences travel as one row per partition, not one each.
+    """
+    shared, n_parts = share(texts.sparkSession, filters), shuffle_partitions(texts.sparkSession)
+    length = len(filters) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = sequences()
-        for batch in chunks(batches, _COUNT_CHUNK_BYTES):
-            symbols = np.frombuffer(b"".join(batch["text"].tolist()), np.int32)
-            *_, places = known.places(symbols)
-            keys, counts = np.unique(known.longer(places, symbols)[1], return_counts=True)
-            yield pa.record_batch({"key": keys, "count": counts})
-
-    return _totals(encoded.mapInArrow(count, "key long, count long"))
+        loaded = shared()
+        for batch in chunks(batches):
+            words = _words(batch)
+            word_hashes = string_hashes(words.vocabulary)
+            *_, (_, starts, hashes) = _candidates(words, word_hashes, loaded, length)
+            parts = (hashes % n_parts).astype(np.min_scalar_type(n_parts))
+            spelt = _spelt(words, starts.take(np.argsort(parts, kind="stable")), length)
+            sizes, rows = np.bincount(parts), []
+            offsets, separator = offsets_of(sizes), pa.scalar(_LIST_SEPARATOR, spelt.type)
+            for part in np.flatnonzero(sizes):
+                rows.append(spelt.slice(offsets[part], sizes[part]).value_counts())
+            if rows:
+                offsets = offsets_of([len(row) for row in rows])
+                sequences, counts = pa.concat_arrays(rows).flatten()
+                yield pa.record_batch(
+                    {
+                        "part": np.flatnonzero(sizes).astype(np.int32),
+                        "sequence": pc.binary_join(list_array(offsets, sequences), separator),
+                        "count": list_array(offsets, counts.cast(pa.int32())),
+                    }
+                )
+
+    lists = texts.mapInArrow(count, "part int, sequence string, count array<int>")
+    lists = lists.repartitionById(n_parts, "part")
+    lists = lists.withColumn("sequence", F.split("sequence", _LIST_SEPARATOR))
+    counts = lists.select("part", F.inline(F.arrays_zip("sequence", "count")))
+    return counts.groupBy("part", "sequence").agg(F.sum("count").alias("count")).drop("part")
+
+
+def _entries(model: LanguageModel) -> DataFrame:
+    """sequence, count, word_count (0 unless it is a word) and log_ratio of all that was learnt."""
+    is_word = (F.col("length") == 1) & (F.col("sequence") != START)
+    word_count = F.when(is_word, F.col("count")).otherwise(0).alias("word_count")
+    rare = model.vocabulary.where(F.col("count") < model.least_count)
+    rare = rare.selectExpr("word", "count", "count AS word_count", "0D")
+    return model.tree.select("sequence", "count", word_count, "log_ratio").union(rare)
+
+
+def _head(entries: DataFrame, limit: int) -> pa.RecordBatch:
+    """At most ``limit`` of the most frequent short entries, each with a hash of its own."""
+    short = entries.where(F.octet_length("sequence") <= _HEAD_SEQUENCE_BYTES)
+    # The number of different counts grows only with the square root of the corpus.
+    sizes = short.groupBy("count").agg(F.count("*").alias("n")).toArrow()
+    sizes = sizes.sort_by([("count", "descending")])
+    floor = sizes["count"].to_numpy()[sizes["n"].to_numpy().cumsum() > limit].max(initial=0)
+    head = _hashed(short.where(F.col("count") > int(floor)).drop("count")).toArrow()
+    head = head.take(np.unique(head["hash"].to_numpy(), return_index=True)[1])
+    return pa.record_batch({name: head[name].combine_chunks() for name in head.column_names})
+
+
+def _score_by_head(
+    batch: pa.RecordBatch, head: pa.RecordBatch, index: pd.Index, filters: tuple[BloomFilter, ...]
+) -> pa.RecordBatch:
+    """Each text's sums over its words and sequences in ``head``, and the others to look up."""
+
+    def places_of(sequences: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        places = index.get_indexer(hashes)
+        same = pc.equal(head["sequence"].take(pa.array(places, mask=places < 0)), sequences)
+        return np.where(same.fill_null(False).to_numpy(zero_copy_only=False), places, -1)
+
+    words = _words(batch)
+    texts, word_hashes = words.texts(), string_hashes(words.vocabulary)
+    ratios, word_counts = head["log_ratio"].to_numpy(), head["word_count"].to_numpy()
+    places = places_of(words.vocabulary, _hashes(word_hashes, 1)).take(words.ids)
+    held = places >= 0
+    counts = word_counts.take(places[held])
+    n_known = np.bincount(texts[held][counts > 0], minlength=len(batch))
+    log_counts = np.bincount(texts[held], np.log10(counts + 1), len(batch)).astype(float)
+    log_ratio = np.bincount(texts[held], ratios.take(places[held]), len(batch)).astype(float)
+    rare, owners = [words.vocabulary.take(words.ids[~held])], [texts[~held]]
+    for length, starts, hashes in _candidates(words, word_hashes, filters, len(filters)):
+        sequences = _spelt(words, starts, length)
+        places = places_of(sequences, hashes)
+        held = places >= 0
+        log_ratio += np.bincount(texts.take(starts[held]), ratios.take(places[held]), len(batch))
+        rare.append(sequences.filter(~held))
+        owners.append(texts.take(starts[~held]))
+    owners = np.concatenate(owners)
+    rare = pa.concat_arrays(rare).take(np.argsort(owners, kind="stable"))
+    return pa.record_batch(
+        {
+            "doc_id": batch["doc_id"],
+            "n_tokens": words.lengths - 1,
+            "n_known": n_known,
+            "log_counts": log_counts,
+            "log_ratio": log_ratio,
+            "rare": list_array(offsets_of(np.bincount(owners, minlength=len(batch))), rare),
+        }
+    )

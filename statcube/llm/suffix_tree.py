@@ -1,110 +1,82 @@
-"""A probabilistic suffix tree (Ron, Singer and Tishby, 1996) over numbered symbols.
+"""A probabilistic suffix tree (Ron, Singer and Tishby, 1996), grown and kept as a table.
 
-Level ``n`` lists the frequent sequences of ``n + 1`` symbols. A sequence is known by its place in
-its level, and its key is the place of all but its last symbol, joined with that symbol.
+A sequence is known by its words, joined with ``SEPARATOR``.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import reduce
 
-import numpy as np
-import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-UNKNOWN = -1
+from statcube.functions.sql import named
+from statcube.llm.corpus import staged
+from statcube.operators.joins import shuffled
+from statcube.operators.skew import salted_join
 
+SEPARATOR = "\t"
 
-@dataclass(frozen=True)
-class Sequences:
-    """The keys of the frequent sequences, level by level from two symbols on."""
 
-    n_symbols: int
-    levels: tuple[pd.Index, ...] = ()
+def grow_tree(levels: list[DataFrame], discount: float, least_divergence: float) -> DataFrame:
+    """Smooth and test every context; returns sequence, length, count, retained and log_ratio.
 
-    def extended(self, keys: np.ndarray) -> "Sequences":
-        """The same with one more level."""
-        return Sequences(self.n_symbols, (*self.levels, pd.Index(keys)))
+    ``levels[n]`` has sequence and count of the frequent sequences of ``n + 1`` words, and the first
+    also has ``predicted``, the root's probability.
 
-    def places(self, symbols: np.ndarray) -> Iterator[np.ndarray]:
-        """For each level, the place of the sequence that ends at each position, or ``UNKNOWN``."""
-        places = symbols
-        yield places
-        for level in self.levels:
-            ends, keys = self.longer(places, symbols)
-            places = np.full(len(symbols), UNKNOWN, np.int32)
-            places[ends] = level.get_indexer(keys)
-            yield places
+    A context gives its frequent continuations their discounted share, and the rest to all other
+    words in its suffix's proportions. It is retained if its count times its Kullback-Leibler
+    divergence from that suffix reaches ``least_divergence`` nats for each continuation. If not, it
+    predicts as its suffix does; longer contexts are still tested.
 
-    def longer(self, places: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ends and keys of the sequences, one symbol longer, whose both parts are frequent.
-
-        The last symbol number opens a text, and so ends no sequence.
-        """
-        known = places != UNKNOWN
-        ends = 1 + np.flatnonzero(known[:-1] & known[1:] & (symbols[1:] != self.n_symbols - 1))
-        return ends, places.take(ends - 1).astype(np.int64) * self.n_symbols + symbols.take(ends)
-
-
-@dataclass(frozen=True)
-class SuffixTree:
-    """How each retained context changes the prediction of its suffix, in log10.
-
-    ``leftovers[n]`` holds, per context of level ``n``, the change for any symbol; ``gains[n]``
-    holds, per sequence of level ``n + 1``, the further change for that continuation. Both are zero
-    for contexts that were not retained, so their sum along a position's suffixes turns the root's
-    probability into that of its longest retained suffix. A last zero serves ``UNKNOWN``.
+    ``log_ratio`` is what a sequence changes, in log10: as a continuation for its last word, and as
+    a context for any next word. Its sum over all sequences in a text turns the root's probability
+    of each word into that of the longest retained context.
     """
-
-    sequences: Sequences
-    retained: tuple[np.ndarray, ...]
-    leftovers: tuple[np.ndarray, ...]
-    gains: tuple[np.ndarray, ...]
-
-    @classmethod
-    def grow(
-        cls,
-        sequences: Sequences,
-        counts: list[np.ndarray],
-        root: np.ndarray,
-        discount: float,
-        least_divergence: float,
-    ) -> "SuffixTree":
-        """Smooth and test every context, given each level's counts and the root's distribution.
-
-        A context gives its frequent continuations their discounted share, and the rest to all
-        other symbols in its suffix's proportions. It is retained if its count times its
-        Kullback-Leibler divergence from that suffix reaches ``least_divergence`` nats for each
-        continuation. If not, it predicts as its suffix does; longer contexts are still tested.
-        """
-        retained, leftovers, gains = [], [], []
-        predicted, suffixes = root, None
-        for depth, level in enumerate(sequences.levels):
-            contexts, symbols = np.divmod(level.to_numpy(), sequences.n_symbols)
-            if depth:
-                keys = suffixes[contexts] * sequences.n_symbols + symbols
-                suffixes = sequences.levels[depth - 1].get_indexer(keys)
-            else:
-                suffixes = symbols
-            inherited = predicted[suffixes]
-            own = (counts[depth + 1] - discount) / counts[depth][contexts]
-            own_mass, inherited_mass, listed, divergence = (
-                np.bincount(contexts, values, len(counts[depth]))
-                for values in (own, inherited, None, own * np.log(own / inherited))
-            )
-            leftover = (1 - own_mass) / (1 - inherited_mass)
-            divergence = divergence + (1 - own_mass) * np.log(leftover)
-            passes = (listed > 0) & (counts[depth] * divergence >= least_divergence * listed)
-            leftover = np.where(passes, leftover, 1)
-            predicted = np.where(passes[contexts], own, inherited)
-            retained.append(passes)
-            leftovers.append(np.append(np.log10(leftover), 0))
-            gains.append(np.append(np.log10(predicted / inherited / leftover[contexts]), 0))
-        return cls(sequences, tuple(retained), tuple(leftovers), tuple(gains))
-
-    def log_ratios(self, symbols: np.ndarray) -> np.ndarray:
-        """Per position, log10 of its probability in its longest suffix state over the root's."""
-        ratios = np.zeros(len(symbols))
-        places = list(self.sequences.places(symbols))
-        for depth, (leftovers, gains) in enumerate(zip(self.leftovers, self.gains)):
-            ratios[1:] += leftovers.take(places[depth][:-1]) + gains.take(places[depth + 1][1:])
-        ratios[symbols == self.sequences.n_symbols - 1] = 0
-        return ratios
+    shorter = levels[0].withColumn("gain", F.lit(0.0))
+    parts = [_as_continuations(shorter, 1)]
+    for depth, level in enumerate(levels[1:], 1):
+        level = level.select(
+            "sequence",
+            "count",
+            (F.col("count") - float(discount)).alias("kept"),
+            F.substring_index("sequence", SEPARATOR, depth).alias("context"),
+            F.substring_index("sequence", SEPARATOR, -depth).alias("suffix"),
+        )
+        suffixes = shorter.selectExpr("sequence AS suffix", "predicted AS inherited")
+        level = staged(salted_join(level, suffixes, ["suffix"], "sequence").drop("suffix"), "level")
+        contexts = staged(_retained_contexts(level, shorter, least_divergence), "contexts")
+        level = salted_join(level, contexts, ["context"], "sequence", "left").select(
+            "sequence",
+            "count",
+            *named(
+                predicted="coalesce(kept / total, inherited)",
+                gain="coalesce(log10(kept / total / inherited / leftover), 0)",
+            ),
+        )
+        shorter = staged(level, "level")
+        parts += [_as_contexts(contexts, depth), _as_continuations(shorter, depth + 1)]
+    sums = named(count="max(count)", retained="bool_or(retained)", log_ratio="sum(gain)")
+    return reduce(DataFrame.union, parts).groupBy("sequence", "length").agg(*sums)
+
+
+def _retained_contexts(level: DataFrame, shorter: DataFrame, least_divergence: float) -> DataFrame:
+    """context, its total count, and the factor for words that are not among its continuations."""
+    sums = named(
+        listed="count(*)",
+        kept="sum(kept)",
+        inherited="sum(inherited)",
+        surprise="sum(kept * ln(kept / inherited))",
+    )
+    totals = shorter.selectExpr("sequence AS context", "count AS total")
+    contexts = shuffled(level.groupBy("context").agg(*sums)).join(totals, "context")
+    contexts = contexts.withColumn("leftover", F.expr("(1 - kept / total) / (1 - inherited)"))
+    nats = F.expr("surprise - kept * ln(total) + (total - kept) * ln(leftover)")
+    passes = nats >= least_divergence * F.col("listed")
+    return contexts.where(passes).select("context", "total", "leftover")
+
+
+def _as_continuations(level: DataFrame, length: int) -> DataFrame:
+    return level.selectExpr("sequence", f"{length} AS length", "count", "false AS retained", "gain")
+
+
+def _as_contexts(contexts: DataFrame, length: int) -> DataFrame:
+    return contexts.selectExpr("context", f"{length}", "total", "true", "log10(leftover)")

@@ -64,8 +64,23 @@ def test_scores_equal_the_plain_model_and_beat_the_root(spark, hot_keys):
         assert row.score == pytest.approx(sum(math.log10(distribution(c)[w]) for c, w in steps))
     held_out = [row for row in found if row.doc_id < 30]
     assert sum(row.score for row in held_out) > 0.8 * sum(row.base_score for row in held_out)
-    by_depth = [retained.mean() for retained in model.tree.retained]
+    shares = model.tree.selectExpr("length", "int(retained) AS retained").groupBy("length")
+    by_depth = [share for _, share in sorted(shares.avg("retained").collect())]
     assert by_depth[1] > 0.5 > by_depth[2]
+    expected = {row.doc_id: pytest.approx(tuple(row)) for row in found}
+    for head_rows in (0, 20):
+        joined = text_scores(table(spark, list(enumerate(texts))), model, head_rows).collect()
+        assert {row.doc_id: tuple(row) for row in joined} == expected
+
+
+@pytest.mark.parametrize("opening, n_fillers", [("open", 900), ("x" * 70, 1)], ids=["rare", "long"])
+def test_every_phrase_that_reaches_the_least_count_is_learnt(spark, opening, n_fillers):
+    phrase = f"{opening} the old gate"
+    fillers = spark.range(n_fillers).selectExpr("id AS doc_id", "repeat('a ', 10000) AS text")
+    phrases = table(spark, [(None, phrase)] * 8).select("doc_id", "text")
+    model = fit_language_model(fillers.union(phrases))
+    (row,) = text_scores(table(spark, [(1, phrase)]), model).collect()
+    assert row.score == pytest.approx(math.log10(7.25 / (n_fillers + 8) * (7.25 / 8) ** 4))
 
 
 def test_a_model_of_no_texts_scores_zero(spark):
