@@ -6,7 +6,8 @@ a candidate. The candidate counts if the document, in a window of exactly the it
 enough of the item's shingles, weighted so that wording common to many items matters least.
 
 Window sizes come from a ladder with steps of a quarter. An item is indexed under all its own
-windows of the size just below its length, so a verbatim passage is always at distance 0.
+windows of the size just below the threshold's share of its length. A passage that keeps that share
+in one piece is thus always at distance 0, and one edited inside has several windows to be found by.
 """
 
 import math
@@ -131,17 +132,17 @@ def _window_size(n_words: int) -> int:
     return size
 
 
-def _index_items(items: list[dict], radius: int) -> list[_Windows]:
+def _index_items(items: list[dict], leakage: Leakage) -> list[_Windows]:
     by_size = defaultdict(list)
     words = Words.split(pa.array([" ".join(item["words"]) for item in items], pa.string()))
     for number, hashes in enumerate(np.split(words.hashes(), words.offsets[1:])[:-1]):
-        size = _window_size(len(hashes))
+        size = _window_size(int(leakage.threshold * len(hashes)))
         prints = hashes if size == 1 else BitSums.of(gram_hashes(hashes, 2), size).sliding(size - 1)
         by_size[size].append((prints, np.full(len(prints), number), np.arange(len(prints))))
     ladder = []
     for size, parts in sorted(by_size.items()):
         prints, item, offset = map(np.concatenate, zip(*parts))
-        ladder.append(_Windows(size, HammingIndex(prints, radius), item, offset))
+        ladder.append(_Windows(size, HammingIndex(prints, leakage.radius), item, offset))
     return ladder
 
 
@@ -183,7 +184,7 @@ def _scan(
     batches: Iterator[pa.RecordBatch], shard: Callable[[], pa.Table], leakage: Leakage
 ) -> Iterator[pa.RecordBatch]:
     items = shard().to_pylist()
-    ladder = _index_items(items, leakage.radius)
+    ladder = _index_items(items, leakage)
     for batch in chunks(batches if items else []):
         words = plain_words(batch["text"])
         candidates = np.concatenate([np.zeros((0, 4), np.int64), *_candidates(words, ladder)])

@@ -45,6 +45,22 @@ def test_edited_passages_go_and_mere_overlaps_stay(spark):
     assert sorted(row.doc_id for row in clean.collect()) == [5, 6, 7, 9, 10]
 
 
+def test_edited_items_as_long_as_a_window_size_are_found(spark):
+    lengths = [15, 18, 22, 27, 33, 41, 51] * 10
+    items = [prose(100 + i, n, vocabulary=10**6).split() for i, n in enumerate(lengths)]
+    # Made up for the test: each item with an end trimmed, and the longer ones with a word replaced.
+    passages = []
+    for i, words in enumerate(items):
+        cut = (len(words) - 4) // 5
+        passages += [(i, words[cut:]), (i, words[:-cut])]
+        if len(words) > 30:
+            passages.append((i, [*words[:15], "other", *words[16:]]))
+    rows = [(i, " ".join([prose(1, 20), *words, prose(2, 20)])) for i, words in passages]
+    listed = benchmark(spark, [(i, " ".join(words)) for i, words in enumerate(items)])
+    found = benchmark_matches(table(spark, rows), listed).collect()
+    assert sorted(row[:2] for row in found) == [(i, i) for i, _ in passages]
+
+
 def test_wording_that_many_items_share_counts_less(spark):
     preamble = prose(1, 45)
     items = benchmark(spark, [(i, f"{preamble} {prose(10 + i, 8)}") for i in range(30)])
