@@ -36,6 +36,11 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def owners_of(lengths: np.ndarray) -> np.ndarray:
+    """For each element of consecutive runs of the given lengths, the number of its run."""
+    return np.repeat(np.arange(len(lengths)), lengths)
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """The positions at which a value differs from the one before it."""
     changes = np.ones(len(values), bool)

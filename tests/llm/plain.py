@@ -6,11 +6,13 @@ import re
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CLASHING_NAMES = (
     "row_key key row node root value count score label tile ids spans kept place word n_tokens"
+    " runs collapsed fingerprint shard pair a_tokens"
 ).split()
 
 
@@ -62,6 +64,21 @@ def near_duplicates(rows: list[tuple], percent: int = 85) -> dict[int, tuple[int
     return {doc_id: (len(own), root(doc_id)) for doc_id, own in sets.items()}
 
 
+def periodic_runs(own: list, least_words: int = 24, repeats: int = 3) -> list[tuple[int, int, int]]:
+    """Start, length and smallest period of every run, from comparing all words at every lag."""
+    periods, ids = {}, np.unique(own, return_inverse=True)[1]
+    for lag in range(1, len(own) // repeats + 1):
+        enough = b"\x01{%d,}" % (max(least_words, repeats * lag) - lag)
+        for stretch in re.finditer(enough, (ids[lag:] == ids[:-lag]).tobytes()):
+            periods.setdefault((stretch.start(), len(stretch[0]) + lag), lag)
+    return sorted(((*span, lag) for span, lag in periods.items()), key=lambda r: (r[0], r[2]))
+
+
+def collapsed(own: list[str], runs: list[tuple[int, int, int]]) -> str:
+    dropped = {i for start, length, period in runs for i in range(start + period, start + length)}
+    return " ".join(word for i, word in enumerate(own) if i not in dropped)
+
+
 def secrets(text: str | None) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [
