@@ -80,6 +80,15 @@ def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     return contenders.distinct().orderBy(rank).limit(limit)
 
 
+def most_frequent(rows: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` stored rows with the highest ``count``; ties are all in or all out."""
+    # The number of different counts grows only with the square root of their sum.
+    sizes = rows.groupBy("count").agg(F.count("*").alias("n")).toArrow()
+    sizes = sizes.sort_by([("count", "descending")])
+    floor = sizes["count"].to_numpy()[sizes["n"].to_numpy().cumsum() > limit].max(initial=0)
+    return rows.where(F.col("count") > int(floor))
+
+
 def staged(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor.
 
