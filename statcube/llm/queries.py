@@ -1,22 +1,28 @@
 """The corpus operators applied to a folder of tables, each as ``query(spark, folder)``."""
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statcube.functions.sql import named
 from statcube.llm import (
+    alignment,
     decontamination,
     exact_dedup,
     language_model,
     near_dedup,
+    periodic_runs,
     pii,
     quality,
     secret_scan,
     segmentation,
+    simhash_dedup,
 )
 from statcube.llm.arrays import span_summary
-from statcube.llm.corpus import in_fold, read_corpus_table, read_file
+from statcube.llm.corpus import in_fold, read_corpus_table, read_file, staged
+from statcube.llm.encoders import Encoder
 from statcube.llm.pieces import Vocabulary
 
 # What exact_duplicate_groups returns, in plain SQL for DuckDB.
@@ -33,7 +39,10 @@ WINDOW same_text AS (PARTITION BY coalesce(text, ''))
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-    return f"{folder or os.environ['TOKENIZER_DIR']}/{name}"
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"pass the folder that holds {name}, or name it in TOKENIZER_DIR")
+    return f"{folder}/{name}"
 
 
 def piece_vocabulary(spark: SparkSession, tokenizers: str | None = None) -> Vocabulary:
@@ -112,3 +121,46 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Each document's periodic runs in brief: their number, the most repetitive one and digests.
+
+    The run with the greatest exact ratio of length to period is shown; of equal ones, the first.
+    """
+    lines = r"transform(runs, r -> concat_ws(',', r.start, r.length, r.period) || '\n')"
+    is_better = "r.length * best.period > best.length * r.period"
+    best = f"aggregate(runs, get(runs, 0), (best, r) -> IF({is_better}, r, best))"
+    found = periodic_runs.periodic_runs(documents).select("*", *named(best=best))
+    return found.selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "best.*",
+        "1000 * best.length div best.period AS exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+        "n_words",
+        "n_dropped",
+    )
+
+
+def tokenizer_alignment(
+    spark: SparkSession, folder: str, tokenizers: str | None = None
+) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, against the whole corpus."""
+    a = read_file(spark, tokenizer_file("byte_bpe_50k.json", tokenizers))
+    b = read_file(spark, tokenizer_file("piece_bpe_32k.model", tokenizers))
+    encoders = partial(Encoder.byte_level, a), partial(Encoder.sentence_piece, b)
+    aligned = staged(alignment.align_tokens(read_corpus_table(spark, folder), *encoders), "tokens")
+    counts = staged(alignment.link_counts(aligned), "pairs")
+    digested = aligned.withColumn("groups_sha256", alignment.listing_sha256())
+    sizes = ["doc_id", "n_a", "n_b", "n_groups"]
+    scored = alignment.link_agreement(digested, counts, keep=[*sizes, "groups_sha256"])
+    return scored.select(*sizes, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash and its group of documents within three bits of one another."""
+    return simhash_dedup.simhash_duplicates(read_corpus_table(spark, folder)).selectExpr(
+        "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id", "kept"
+    )
