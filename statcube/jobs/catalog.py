@@ -5,9 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statcube.operators.catalog import BASE_URL, CATALOG_SCHEMA, catalog_extract
+from statcube.operators.catalog import BASE_URL, catalog_extract
+from statcube.sources.releases import materialize
 from statcube.sources.service import Service
-from statcube.sources.storage import materialize
 
 _LOG = logging.getLogger(__name__)
 
@@ -33,13 +33,14 @@ def load_catalog(
 ) -> StoredCatalog:
     """The catalog at ``location``, as JSON lines ordered by table id.
 
-    The service is asked only if there is no complete catalog yet or ``refresh`` is set.
+    The service is asked only if there is no complete catalog yet or ``refresh`` is set. A refresh
+    that fails leaves the earlier catalog in place.
     """
 
     def build() -> DataFrame:
         return catalog_extract(service.catalog_pages(), base_url=base_url).orderBy("table_id")
 
-    return StoredCatalog(location, materialize(spark, location, CATALOG_SCHEMA, build, refresh))
+    return StoredCatalog(location, materialize(spark, location, "tables", build, refresh))
 
 
 def refresh_catalog(

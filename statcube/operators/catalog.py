@@ -9,7 +9,6 @@ from statcube.functions.sql import literal, named, record
 from statcube.functions.text import normalize_label
 from statcube.operators.rows import first_per_key, latest_per_key
 
-CATALOG_SCHEMA = "table_id bigint, table_name string, table_url string"
 BASE_URL = "https://dados.example"
 TABLE_LINK = r"/tabela/([0-9]+)\z"
 

@@ -26,15 +26,19 @@ def combine_sightings(cells: DataFrame) -> DataFrame:
     return combined.select(*CELL, "latest.*", "times_seen")
 
 
-def cell_changes(stored: DataFrame, downloaded: DataFrame) -> DataFrame:
-    """The rows that downloaded cells insert into, or update in, a table with one row per cell.
-
-    A download older than the stored version, or equal to it in time and text, changes nothing.
-    """
+def latest_downloads(downloaded: DataFrame) -> DataFrame:
+    """The value and time of each cell's last row among decoded replies."""
     keyed = downloaded.selectExpr(
         "table_id", f"{CELL_KEY} AS cell_key", "v", "fetched_at", "reply_id", "cell_no"
     )
-    incoming = latest_per_key(keyed, CELL, ["fetched_at", "reply_id", "cell_no"])
+    return latest_per_key(keyed, CELL, ["fetched_at", "reply_id", "cell_no"])
+
+
+def cell_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The rows that the latest downloads insert into, or update in, a table of cells.
+
+    A download older than the stored version, or equal to it in time and text, changes nothing.
+    """
     before = stored.selectExpr(*CELL, "v AS previous_v", "updated_at AS stored_at")
     changed = incoming.join(shuffled(before), list(CELL), "left").where(
         "stored_at IS NULL OR fetched_at > stored_at OR fetched_at = stored_at AND v <> previous_v"

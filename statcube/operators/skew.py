@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statcube.functions.sql import named
-from statcube.operators.joins import hash_of, shuffled
+from statcube.operators.joins import fits_broadcast, hash_of, shuffled
 from statcube.sources.storage import checkpoint
 
 Order = Sequence[Column | str]
@@ -86,6 +86,45 @@ def salted_join(
     return shuffled(spread).join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def lookup_join(
+    many: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    measured_on: DataFrame | None = None,
+) -> DataFrame:
+    """Join with a stored table of short rows: a broadcast if they are few, else a salted join.
+
+    ``measured_on`` is a cheaper table with keys distributed like those of ``many``.
+    """
+    if fits_broadcast(lookup.count()):
+        return many.join(F.broadcast(lookup), list(on), how)
+    load = KeyLoad.measure(many if measured_on is None else measured_on, on)
+    return salted_join(many, lookup, on, spread_by, how, load)
+
+
+def bucketed_join(
+    many: DataFrame, bucketed: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a stored table with one that is bucketed by ``on``, and has few rows for any one key.
+
+    The bucketed table stays where it is, so it cannot be salted. Instead its rows for the hot keys
+    of ``many`` are broadcast; there are at most four such keys per shuffle partition.
+    """
+    conf, on = many.sparkSession.conf, list(on)
+    pieces = _BUCKETS_PER_PIECE * int(conf.get("spark.sql.shuffle.partitions"))
+    piece = max(int(conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS))), many.count() / pieces)
+    hot = checkpoint(many.groupBy(on).count().where(F.col("count") > piece).select(on))
+    if hot.isEmpty():
+        return shuffled(many).join(bucketed, on, how)
+    hot = F.broadcast(hot.select(F.struct(on).alias("_hot")))
+    is_hot = F.struct(on) == F.col("_hot")
+    popular = F.broadcast(bucketed.join(hot, is_hot, "semi"))
+    in_place = many.join(hot, is_hot, "semi").join(popular, on, how)
+    return shuffled(many.join(hot, is_hot, "anti")).join(bucketed, on, how).unionByName(in_place)
+
+
 def in_order(
     frame: DataFrame,
     keys: Sequence[str],

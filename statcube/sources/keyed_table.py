@@ -1,201 +1,151 @@
-"""A Parquet table in hash buckets, so that a change costs what it touches."""
+"""Parquet tables that batches and streams keep up to date, one release per change.
 
-import json
-import uuid
-from collections.abc import Callable
+A change is a single Spark write into a new version folder, so a stopped one leaves the earlier
+table readable. A stream passes its ``batch_no``, and a batch that it repeats counts once. There
+must be only one writer at a time.
+"""
+
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from itertools import groupby
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statcube.operators.joins import broadcast_if_small, hash_of
 from statcube.sources import storage
+from statcube.sources.releases import latest_release, new_release, published_numbers
 
-# Merging takes in an older piece only if that is at most this many times the size of the newer.
-_MERGE_RATIO = 4
 
+@dataclass(frozen=True)
+class _StoredTable:
+    spark: SparkSession
+    path: str
+    schema: str
 
-class _Piece(NamedTuple):
-    """What one write put into one bucket, and whether any of it replaces earlier rows."""
+    def _facts(self) -> dict:
+        release = latest_release(self.spark, self.path)
+        return release.facts if release else {"batch_no": -1, "folders": {}}
 
-    bucket: int
-    folder: str
-    size: int
-    replaces: bool
+    def _is_repeated(self, rows: DataFrame, batch_no: int | None) -> bool:
+        if batch_no is None or batch_no > self._facts()["batch_no"]:
+            return False
+        # A stateful stream must run a repeated batch all the same, to commit its state.
+        rows.write.format("noop").mode("append").save()
+        return True
 
+    def _last_batch(self, batch_no: int | None) -> int:
+        return self._facts()["batch_no"] if batch_no is None else batch_no
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """Rows under ``path``, of which later versions replace earlier ones by ``key`` (never null).
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        if paths := [f"{self.path}/{folder}" for folder in folders]:
+            return self.spark.read.schema(self.schema).parquet(*paths)
+        return storage.empty(self.spark, self.schema)
 
-    The first key column decides a row's bucket, and files are sorted by key. There are as many
-    buckets as the session had shuffle partitions at the first write. A change is one Spark write
-    and is invisible until ``versions/N.json`` lists the pieces that then make up the table. A
-    bucket with over ``max_pieces`` has its newest, small ones merged; its first piece joins in only
-    once the changes are large beside it and replace rows. Nothing is overwritten or deleted.
 
-    With ``combine``, which reduces the rows of each key to one in whatever order they came, an
-    upserted row is merged with the stored one instead of replacing it.
+class AppendedTable(_StoredTable):
+    """Rows that are only ever added."""
 
-    A stream passes its batch number as ``version``, so a repeated batch counts once. There must be
-    only one writer at a time.
+    def read(self) -> DataFrame:
+        """The rows of all finished appends."""
+        return self._scan(f"version={n}/rows" for n in published_numbers(self.spark, self.path))
+
+    def append(self, rows: DataFrame, batch_no: int | None = None) -> None:
+        """Add all of ``rows`` or none."""
+        if not self._is_repeated(rows, batch_no):
+            with new_release(self.spark, self.path) as release:
+                rows.write.parquet(f"{release.location}/rows")
+                release.facts["batch_no"] = self._last_batch(batch_no)
+
+
+@dataclass(frozen=True)
+class KeyedTable(_StoredTable):
+    """Rows that later ones replace by ``key``, which is never null.
+
+    The table is partitioned by a hash of ``partition_key``, by default the whole key, and a change
+    rewrites only the partitions that it touches. One that touches them all also sets their number
+    anew, to that of the session's shuffle partitions.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str
     key: tuple[str, ...]
-    combine: Callable[[DataFrame], DataFrame] | None = None
-    max_pieces: int = 16
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current before the given version."""
-        return self._current(self._listing(before)[1])
-
-    def read_around(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """Like :meth:`read`, but only the buckets and range of ``wanted``'s first key column."""
-        buckets, pieces = self._listing(before)
-        first = F.col(self.key[0])
-        touched, low, high = wanted.select(
-            F.collect_set(F.expr(self._bucket(buckets))), F.min(first), F.max(first)
-        ).first()
-        touched = set(touched)
-        rows = self._current([piece for piece in pieces if piece.bucket in touched])
-        return rows.where(first.between(low, high))
+    partition_key: tuple[str, ...] = ()
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._change(_flag(rows, is_row=True, replaces=False), None, replaces=False, keep=False)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._scan(self._facts()["folders"].values())
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add rows without replacing any."""
-        self._change(_flag(rows, is_row=True, replaces=False), version, replaces=False)
+    def is_empty(self) -> bool:
+        """Whether the table has no rows, which takes no Spark job to tell."""
+        return not self._facts()["folders"]
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert or replace one row per key."""
-        self._change(_flag(rows, is_row=True, replaces=True), version, replaces=True)
+    def read_around(self, wanted: DataFrame) -> DataFrame:
+        """The rows of the partitions in which those of ``wanted`` belong."""
+        return self._scan(self._touched(wanted).values())
 
-    def replace(self, keys: DataFrame, rows: DataFrame, version: int | None = None) -> None:
-        """Drop all rows of ``keys`` and add ``rows``, in one step."""
-        if self.combine:
-            raise ValueError("a table that combines its rows cannot drop any")
-        dropped = _flag(keys.select(*self.key), is_row=False, replaces=True)
-        added = _flag(rows, is_row=True, replaces=False)
-        self._change(added.unionByName(dropped, allowMissingColumns=True), version, replaces=True)
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self._write(rows, {}, None)
 
-    def superseded(self) -> list[str]:
-        """The folders that the current version no longer reads, for a retention job to expire."""
-        live = {piece.folder for piece in self._listing()[1]}
-        folders = (
-            f"data/{write}/{bucket}"
-            for write in storage.names_in(self.spark, f"{self.path}/data")
-            for bucket in storage.names_in(self.spark, f"{self.path}/data/{write}", "_bucket=*")
-        )
-        return sorted(f"{self.path}/{folder}" for folder in folders if folder not in live)
-
-    def _change(
-        self, rows: DataFrame, version: int | None, replaces: bool, keep: bool = True
+    def upsert(self, rows: DataFrame, batch_no: int | None = None) -> None:
+        """Insert or replace one row per key."""
+        self.merge(rows, lambda stored, new: self._without(stored, new).unionByName(new), batch_no)
+
+    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Give the stored ``keys`` exactly these ``rows``, which must have no other key."""
+        touched = self._touched(keys)
+        kept = self._without(self._scan(touched.values()), keys)
+        self._write(kept.unionByName(rows), self._apart_from(touched), None)
+
+    def merge(
+        self,
+        rows: DataFrame,
+        merged: Callable[[DataFrame, DataFrame], DataFrame],
+        batch_no: int | None = None,
     ) -> None:
-        versions = self._versions()
-        version = max(versions, default=-1) + 1 if version is None else version
-        if version in versions:
-            # A stateful stream must run a repeated batch all the same, to commit its state.
-            rows.write.format("noop").mode("append").save()
+        """Rewrite the touched partitions as ``merged(stored, rows)``; at first, write ``rows``."""
+        if self._is_repeated(rows, batch_no):
             return
-        buckets, pieces = self._listing()
-        added = self._write(rows.withColumn("_version", F.lit(version)), buckets, replaces)
-        pieces = self._compacted(pieces + added if keep else added, buckets, version)
-        listing = json.dumps({"buckets": buckets, "pieces": pieces})
-        storage.write_note(self.spark, f"{self.path}/versions/{version}.json", listing)
-
-    def _write(self, rows: DataFrame, buckets: int, replaces: bool) -> list[_Piece]:
-        folder = f"data/{uuid.uuid4().hex}"
-        path = f"{self.path}/{folder}"
-        # Rebalancing gives small buckets one file each and spreads a hot one over many tasks.
-        placed = rows.withColumn("_bucket", F.expr(self._bucket(buckets)))
-        placed = placed.hint("rebalance", "_bucket")
-        placed.sortWithinPartitions("_bucket", *self.key).write.parquet(path, partitionBy="_bucket")
-        names = storage.names_in(self.spark, path, "_bucket=*")
-        sizes = {name: storage.size_of(self.spark, f"{path}/{name}") for name in names}
-        return [_Piece(int(n.split("=")[1]), f"{folder}/{n}", sizes[n], replaces) for n in names]
-
-    def _compacted(self, pieces: list[_Piece], buckets: int, version: int) -> list[_Piece]:
-        wholes, tails, untouched = [], [], []
-        for own in _by_bucket(pieces):
-            start = len(own)
-            if len(own) > self.max_pieces:
-                start, oldest = len(own) - 2, int(not any(piece.replaces for piece in own[1:]))
-                while start > oldest and own[start - 1].size <= _MERGE_RATIO * _size(own[start:]):
-                    start -= 1
-            untouched += own[:start]
-            (tails if start else wholes).extend(own[start:])
-        if wholes:
-            rows = _flag(self._current(wholes), is_row=True, replaces=False)
-            untouched += self._write(rows.withColumn("_version", F.lit(version)), buckets, False)
-        if tails:
-            untouched += self._write(self._stored(tails), buckets, any(p.replaces for p in tails))
-        return untouched
-
-    def _current(self, pieces: list[_Piece]) -> DataFrame:
-        """Buckets in which nothing was replaced are read as they are."""
-        settled, changed, changes = [], [], []
-        for own in _by_bucket(pieces):
-            replacing = [piece for piece in own[1:] if piece.replaces]
-            (changed if replacing else settled).extend(own)
-            changes += replacing
-        if not changes:
-            return _unflagged(self._stored(settled))
-        rows, changes = self._stored(changed), self._stored(changes).where("_replaces")
-        newer = broadcast_if_small(changes.select(*self.key, "_version")).alias("newer")
-        same_key = " AND ".join(f"stored.{name} = newer.{name}" for name in self.key)
-
-        def matching(condition: str, how: str) -> DataFrame:
-            return _unflagged(rows.alias("stored").join(newer, F.expr(condition), how))
-
-        if self.combine:
-            merged = matching(same_key, "anti")
-            merged = merged.unionByName(self.combine(matching(same_key, "semi")))
-        else:
-            merged = matching(f"{same_key} AND stored._version < newer._version", "anti")
-        return merged.union(_unflagged(self._stored(settled))) if settled else merged
-
-    def _stored(self, pieces: list[_Piece]) -> DataFrame:
-        schema = f"{self.schema}, _is_row boolean, _replaces boolean, _version int"
-        if not pieces:
-            return storage.empty(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{p.folder}" for p in pieces))
-
-    def _listing(self, before: int | None = None) -> tuple[int, list[_Piece]]:
-        """The number of buckets, and each bucket's pieces from old to new."""
-        versions = [number for number in self._versions() if before is None or number < before]
-        if not versions:
-            return int(self.spark.conf.get("spark.sql.shuffle.partitions")), []
-        note = storage.read_note(self.spark, f"{self.path}/versions/{max(versions)}.json")
-        listing = json.loads(note)
-        return listing["buckets"], [_Piece(*piece) for piece in listing["pieces"]]
-
-    def _versions(self) -> list[int]:
-        names = storage.names_in(self.spark, f"{self.path}/versions", "*.json")
-        return [int(name.removesuffix(".json")) for name in names]
-
-    def _bucket(self, buckets: int) -> str:
-        return f"int(pmod({hash_of(self._stored([]), self.key[:1])}, {buckets}))"
-
-
-def _by_bucket(pieces: list[_Piece]) -> list[list[_Piece]]:
-    ordered = sorted(pieces, key=lambda piece: piece.bucket)
-    return [list(own) for _, own in groupby(ordered, key=lambda piece: piece.bucket)]
-
-
-def _size(pieces: list[_Piece]) -> int:
-    return sum(piece.size for piece in pieces)
-
-
-def _flag(rows: DataFrame, is_row: bool, replaces: bool) -> DataFrame:
-    return rows.selectExpr("*", f"{is_row} AS _is_row", f"{replaces} AS _replaces")
-
-
-def _unflagged(rows: DataFrame) -> DataFrame:
-    return rows.where("_is_row").drop("_is_row", "_replaces", "_version")
+        touched = {}
+        if not self.is_empty():
+            rows = storage.checkpoint(rows)
+            touched = self._touched(rows)
+            rows = merged(self._scan(touched.values()), rows)
+        self._write(rows, self._apart_from(touched), batch_no)
+
+    def superseded(self) -> list[str]:
+        """The version folders that the table no longer reads, for a retention job to expire."""
+        live = {folder.partition("/")[0] for folder in self._facts()["folders"].values()}
+        earlier = (f"version={n}" for n in published_numbers(self.spark, self.path)[:-1])
+        return [f"{self.path}/{version}" for version in earlier if version not in live]
+
+    def _without(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        return stored.join(broadcast_if_small(keys.select(*self.key)), list(self.key), "anti")
+
+    def _touched(self, rows: DataFrame) -> dict[str, str]:
+        facts = self._facts()
+        if not facts["folders"]:
+            return {}
+        numbers = rows.select(F.collect_set(self._partition(facts["partitions"]))).first()[0]
+        names = {f"part={number}" for number in numbers}
+        return {name: folder for name, folder in facts["folders"].items() if name in names}
+
+    def _apart_from(self, touched: dict[str, str]) -> dict[str, str]:
+        return {name: at for name, at in self._facts()["folders"].items() if name not in touched}
+
+    def _write(self, rows: DataFrame, untouched: dict[str, str], batch_no: int | None) -> None:
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        if untouched:
+            partitions = self._facts()["partitions"]
+        # Rebalancing gives small partitions one file each and spreads a hot one over many tasks.
+        placed = rows.withColumn("part", self._partition(partitions)).hint("rebalance", "part")
+        with new_release(self.spark, self.path) as release:
+            target = f"{release.location}/rows"
+            placed.write.parquet(target, partitionBy="part")
+            names = storage.names_in(self.spark, target, "part=*")
+            folders = untouched | {name: f"version={release.number}/rows/{name}" for name in names}
+            release.facts.update(
+                batch_no=self._last_batch(batch_no), partitions=partitions, folders=folders
+            )
+
+    def _partition(self, partitions: int) -> Column:
+        key_hash = hash_of(self._scan([]), self.partition_key or self.key)
+        return F.expr(f"int(pmod({key_hash}, {partitions}))")

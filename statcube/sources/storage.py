@@ -7,7 +7,6 @@ counts as complete once Spark has committed it with a ``_SUCCESS`` file.
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
 from contextlib import closing
 
 from pyarrow import fs
@@ -41,18 +40,19 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def staged(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`checkpoint`, but the copy is columnar: smaller, and readers can skip parts."""
+    path = work_folder(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """The bytes in all files under ``path``."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The names in ``folder`` that match a glob pattern; none if there is no such folder."""
     file_system, location = _locate(spark, f"{folder}/{pattern}")
@@ -83,14 +83,14 @@ def read_note(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a dataset has been written to ``path`` in full."""
-    return exists(spark, f"{path}/_SUCCESS")
-
-
 def complete_versions(spark: SparkSession, path: str, dataset: str = ".") -> list[int]:
     """The numbers N, ascending, for which ``<path>/version=N/<dataset>`` is complete."""
-    return _versions(spark, f"{path}/version=*/{dataset}/_SUCCESS")
+    return versions_with(spark, path, f"{dataset}/_SUCCESS")
+
+
+def versions_with(spark: SparkSession, path: str, file: str) -> list[int]:
+    """The numbers N, ascending, for which there is a ``<path>/version=N/<file>``."""
+    return _versions(spark, f"{path}/version=*/{file}")
 
 
 def unused_version(spark: SparkSession, path: str) -> int:
@@ -132,19 +132,6 @@ def read_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).json(path, mode="FAILFAST")
 
 
-def materialize(
-    spark: SparkSession,
-    path: str,
-    schema: str,
-    build: Callable[[], DataFrame],
-    refresh: bool = False,
-) -> DataFrame:
-    """The JSON dataset at ``path``, built first if it is incomplete or ``refresh`` is set."""
-    if refresh or not is_complete(spark, path):
-        publish_json(build(), path)
-    return read_json(spark, path, schema)
-
-
 def _versions(spark: SparkSession, pattern: str) -> list[int]:
     file_system, location = _locate(spark, pattern)
     paths = [status.getPath().toString() for status in file_system.globStatus(location) or []]

@@ -23,8 +23,8 @@ from statcube.streaming.job import StreamJob
 class LatestCells(StreamJob):
     """The newest version of every cell. A late row is counted but overwrites nothing newer.
 
-    There are too many cells to hold a second time as streaming state, so the table merges each
-    batch's cells with the stored ones itself.
+    There are too many cells to hold a second time as streaming state, so each batch's cells are
+    merged with the stored ones of their partitions.
     """
 
     def start(self, cube: DataFrame) -> StreamingQuery:
@@ -36,7 +36,10 @@ class LatestCells(StreamJob):
         return self._cells.read()
 
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
-        self._cells.upsert(latest_cells(batch), batch_no)
+        def merged(stored: DataFrame, seen: DataFrame) -> DataFrame:
+            return combine_sightings(stored.unionByName(seen))
+
+        self._cells.merge(latest_cells(batch), merged, batch_no)
 
     @property
     def _cells(self) -> KeyedTable:
@@ -44,7 +47,7 @@ class LatestCells(StreamJob):
             "table_id bigint, cell_key string, row_ord bigint, harvested_at timestamp_ntz,"
             " v string, times_seen bigint"
         )
-        return replace(self._table("cells", schema, *CELL), combine=combine_sightings)
+        return self._table("cells", schema, *CELL)
 
 
 @dataclass(frozen=True)
@@ -76,7 +79,8 @@ class CurrentIndicators(StreamJob):
 
     @property
     def _years(self) -> KeyedTable:
-        return self._table("years", _schema("ref_year int", *HEADLINE_CELLS), *SERIES_YEAR)
+        years = self._table("years", _schema("ref_year int", *HEADLINE_CELLS), *SERIES_YEAR)
+        return replace(years, partition_key=SERIES)
 
     @property
     def _series(self) -> KeyedTable:

@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from statcube.functions.sql import named
 from statcube.operators.dashboard import headline_views, series_boards
+from statcube.operators.joins import narrowed_to, shuffled
 from statcube.operators.reports import HOUSEHOLD_WORDING, Wording
-from statcube.sources.keyed_table import KeyedTable
+from statcube.sources.keyed_table import AppendedTable
 from statcube.sources.storage import checkpoint
 from statcube.spec import HOUSEHOLD_SIZE, CubeSpec
-from statcube.streaming.job import StreamJob, newer_than_stored
+from statcube.streaming.job import StreamJob
 
 
 @dataclass(frozen=True)
@@ -27,8 +28,9 @@ class SelectionAnswers(StreamJob):
         boards = checkpoint(series_boards(readings, self.spec))
 
         def answer(batch: DataFrame, batch_no: int) -> None:
+            answered = narrowed_to(self._answers.read(), batch, ["selection_id"])
             distinct = batch.dropDuplicates(["selection_id"])
-            new = checkpoint(newer_than_stored(distinct, self._answers, batch_no, "selection_id"))
+            new = checkpoint(distinct.join(shuffled(answered), "selection_id", "anti"))
             self._answers.append(headline_views(new, boards, self.spec, self.wording), batch_no)
 
         return self._start(selections.writeStream.foreachBatch(answer))
@@ -38,13 +40,13 @@ class SelectionAnswers(StreamJob):
         return self._answers.read()
 
     @property
-    def _answers(self) -> KeyedTable:
+    def _answers(self) -> AppendedTable:
         schema = (
             "selection_id bigint, selected_at timestamp_ntz, outcome string,"
             " cards array<struct<card_label:string,shown:string>>,"
             " trend array<struct<ref_year:int,amount:double>>"
         )
-        return self._table("answers", schema, "selection_id")
+        return self._log("answers", schema)
 
 
 @dataclass(frozen=True)
@@ -91,6 +93,6 @@ class CommentaryPairing(StreamJob):
         return self._events.read().groupBy("selection_id").agg(*pairing)
 
     @property
-    def _events(self) -> KeyedTable:
+    def _events(self) -> AppendedTable:
         schema = "selection_id bigint, reply_id bigint, wait_micros bigint"
-        return self._table("events", schema, "selection_id")
+        return self._log("events", schema)

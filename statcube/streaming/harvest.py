@@ -58,7 +58,7 @@ class ReplyIngest(StreamJob):
         self._quarantine.upsert(judged.where("reason <> 'ok'").distinct(), batch_no)
 
         latest = latest_per_key(judged.where("reason = 'ok'").drop("reason"), REQUEST, stamp)
-        current = newer_than_stored(latest, self._current, batch_no, *stamp)
+        current = newer_than_stored(latest, self._current, *stamp)
         bodies = distinct_replies(batch).join(shuffled(current), list(REPLY), "semi")
         decoded = bodies.selectExpr(*REQUEST, *stamp, f"{parse_cells()} AS cells")
         self._current.upsert(decoded, batch_no)

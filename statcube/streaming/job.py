@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from statcube.operators.joins import narrowed_to, shuffled
-from statcube.sources.keyed_table import KeyedTable
+from statcube.sources.keyed_table import AppendedTable, KeyedTable
 
 # State is never evicted, so it lives on disk, and a batch uploads only what it changed.
 _STATE_SETTINGS = {
@@ -37,6 +37,9 @@ class StreamJob:
     def _table(self, name: str, schema: str, *key: str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key)
 
+    def _log(self, name: str, schema: str) -> AppendedTable:
+        return AppendedTable(self.spark, f"{self.folder}/{name}", schema)
+
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         """The query copies the session's settings, so ours are set only while it starts."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -48,15 +51,15 @@ class StreamJob:
             return writer.start()
 
 
-def newer_than_stored(rows: DataFrame, table: KeyedTable, batch_no: int, *stamp: str) -> DataFrame:
-    """The rows whose key was not stored before this batch, or only with a lesser ``stamp``.
+def newer_than_stored(rows: DataFrame, table: KeyedTable, *stamp: str) -> DataFrame:
+    """The rows whose key is not stored, or only with a lesser ``stamp``.
 
-    Only the key and stamp columns of the touched buckets are read, and only the batch's keys are
+    Only the key and stamp columns of the touched partitions are read, and only the batch's keys are
     shuffled.
     """
-    if batch_no == 0:
+    if table.is_empty():
         return rows
-    stored = narrowed_to(table.read_around(rows, before=batch_no), rows, table.key)
+    stored = narrowed_to(table.read_around(rows), rows, table.key)
     stamps = stored.select(*table.key, F.struct(*stamp).alias("stored_stamp"))
     newer = f"stored_stamp IS NULL OR struct({', '.join(stamp)}) > stored_stamp"
     return rows.join(shuffled(stamps), list(table.key), "left").where(newer).drop("stored_stamp")

@@ -24,9 +24,7 @@ class LiveSearchIndex(StreamJob):
         return entry_rows(self._pages.read(), "page_id")
 
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
-        changed = newer_than_stored(
-            latest_pages(batch), self._pages, batch_no, "rendered_at", "page_id"
-        )
+        changed = newer_than_stored(latest_pages(batch), self._pages, "rendered_at", "page_id")
         self._pages.upsert(with_entries(changed), batch_no)
 
     @property

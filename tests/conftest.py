@@ -9,10 +9,16 @@ from statcube.session import local_session
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # Tests run much code briefly, which the JVM's quick compiler alone serves best.
     java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-    session = local_session(**{"spark.driver.extraJavaOptions": java_options})
+    settings = {
+        "spark.driver.extraJavaOptions": java_options,
+        # A failed task gets a second attempt, as it would on a cluster.
+        "spark.master": "local[8,2]",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+    }
+    session = local_session(**settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

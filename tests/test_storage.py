@@ -1,29 +1,29 @@
-"""The shared folder and the table that takes changes."""
+"""The shared folder, releases, and the tables that take changes."""
 
-import re
 from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from statcube.sources.keyed_table import KeyedTable
-from statcube.sources.storage import is_complete, publish_parquet, shared_folder
+from statcube.sources.keyed_table import AppendedTable, KeyedTable
+from statcube.sources.releases import materialize, new_release, open_release
+from statcube.sources.storage import complete_versions, publish_parquet, shared_folder
 
 SCHEMA = "key int, value string"
 
 
 @pytest.fixture
 def keyed(spark, tmp_path) -> KeyedTable:
-    return KeyedTable(spark, str(tmp_path), SCHEMA, ("key",), max_pieces=3)
+    return KeyedTable(spark, str(tmp_path), SCHEMA, ("key",))
 
 
 def rows(keyed: KeyedTable, *pairs):
     return keyed.spark.createDataFrame(list(pairs), SCHEMA).coalesce(1)
 
 
-def content(keyed: KeyedTable, before: int | None = None) -> list:
-    return sorted(keyed.read(before).collect())
+def content(stored: KeyedTable | AppendedTable) -> list:
+    return sorted(stored.read().collect())
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -35,94 +35,104 @@ def test_a_cluster_must_name_its_shared_folder():
     assert [shared_folder(session)] == chosen == ["hdfs:///work"]
 
 
-def test_changes_apply_in_order_across_a_rewrite(keyed):
-    assert content(keyed) == []
-    keyed.append(rows(keyed, (1, "a"), (1, "b"), (2, "c"), (3, "d")))
-    keyed.upsert(rows(keyed, (2, "e"), (4, "f")))
-    keyed.replace(rows(keyed, (1, None), (4, None)), rows(keyed, (1, "g"), (1, "g")))
-    assert content(keyed) == [(1, "g"), (1, "g"), (2, "e"), (3, "d")]
-    keyed.upsert(rows(keyed, (2, "h")))
-    keyed.upsert(rows(keyed, (1, "i")))
-    keyed.upsert(rows(keyed, (1, "i")))
-    assert keyed.superseded()
-    assert content(keyed) == [(1, "i"), (2, "h"), (3, "d")]
-    assert content(keyed, before=2) == [(1, "a"), (1, "b"), (2, "e"), (3, "d"), (4, "f")]
+def failing(keyed: KeyedTable):
+    return rows(keyed, (1, "b")).selectExpr("key", "string(raise_error('stopped')) AS value")
 
 
 def files(frame) -> set[str]:
     return set(frame.inputFiles())
 
 
-def buckets_of(paths) -> set[str]:
-    return {re.search(r"_bucket=\d+", path)[0] for path in paths}
+def test_a_failure_between_two_writes_leaves_the_earlier_release_whole(spark, keyed):
+    def publish_two(first, second) -> None:
+        with new_release(spark, keyed.path) as release:
+            release.write(first, "first", longest="max(length(value))")
+            release.write(second, "second", as_json=True)
 
+    with pytest.raises(FileNotFoundError):
+        open_release(spark, keyed.path)
+    publish_two(rows(keyed, (1, "old"), (2, None)), rows(keyed, (1, "old")))
+    with pytest.raises(Exception, match="stopped"):
+        publish_two(rows(keyed, (1, "new")), failing(keyed))
+    earlier = open_release(spark, keyed.path)
+    assert (earlier.facts["first"]["rows"], earlier.facts["first"]["longest"]) == (2, 3)
 
-def many_rows(keyed: KeyedTable, count: int):
-    return keyed.spark.range(count).selectExpr("int(id) AS key", "md5(string(id)) AS value")
+    publish_two(rows(keyed), rows(keyed))
+    assert [earlier.read(name).first() for name in ("first", "second")] == [(1, "old")] * 2
+    emptied = open_release(spark, keyed.path).read("second")
+    assert emptied.isEmpty() and emptied.columns == ["key", "value"]
 
 
-def test_small_changes_never_rewrite_a_large_table(keyed):
-    keyed.overwrite(many_rows(keyed, 19_999))
-    first = files(keyed.read())
-    for value in "abcd":
-        keyed.upsert(rows(keyed, (0, value)))
-    assert first < files(keyed.read()) and len(files(keyed.read())) <= len(first) + 2
-    assert (len(content(keyed)), content(keyed)[0]) == (19_999, (0, "d"))
+def test_a_failed_refresh_keeps_the_materialised_rows(spark, keyed):
+    materialize(spark, keyed.path, "rows", lambda: rows(keyed, (1, "a")))
+    with pytest.raises(Exception, match="stopped"):
+        materialize(spark, keyed.path, "rows", lambda: failing(keyed), refresh=True)
+    assert materialize(spark, keyed.path, "rows", lambda: failing(keyed)).collect() == [(1, "a")]
 
 
-def test_a_small_merge_reads_and_compacts_only_its_bucket(keyed):
-    keyed.overwrite(many_rows(keyed, 200))
-    first = files(keyed.read())
-    touched = buckets_of(files(keyed.read_around(rows(keyed, (7, None)))))
-    assert (len(buckets_of(first)), len(touched)) == (8, 1)
-    for value in "abc":
-        keyed.upsert(rows(keyed, (7, value)))
-    assert buckets_of(first ^ files(keyed.read())) == buckets_of(keyed.superseded()) == touched
+def test_changes_apply_in_order(keyed):
+    assert content(keyed) == []
+    keyed.overwrite(rows(keyed, (1, "a"), (1, "b"), (2, "c"), (3, "d")))
+    keyed.upsert(rows(keyed, (2, "e"), (4, "f")))
+    earlier = keyed.read()
+    keyed.replace(rows(keyed, (1, None), (4, None)), rows(keyed, (1, "g"), (1, "g")))
+    assert content(keyed) == [(1, "g"), (1, "g"), (2, "e"), (3, "d")]
+    keyed.upsert(rows(keyed, (1, "i"), (2, "h")))
+    assert content(keyed) == [(1, "i"), (2, "h"), (3, "d")]
+    assert sorted(earlier.collect()) == [(1, "a"), (1, "b"), (2, "e"), (3, "d"), (4, "f")]
+    expired = keyed.superseded()
+    assert expired and not [file for file in files(keyed.read()) for old in expired if old in file]
+
+
+def test_a_small_change_reads_and_rewrites_only_its_partition(spark, tmp_path):
+    cells = KeyedTable(spark, str(tmp_path), "table_id int, cell int, v int", ("table_id", "cell"))
+    cells.overwrite(spark.range(200).selectExpr("1 table_id", "int(id) cell", "0 v"))
+    first, change = files(cells.read()), spark.sql("SELECT 1 table_id, 7 cell, 1 v")
+    touched = files(cells.read_around(change.selectExpr("1L table_id", "7L cell")))
+    cells.upsert(change)
+    assert (len(first), len(touched)) == (8, 1) and first - files(cells.read()) == touched
+    assert cells.read().selectExpr("count(*)", "sum(v)").first() == (200, 1)
+
+
+def test_a_change_to_every_partition_sets_their_number_anew(spark, keyed):
+    keyed.overwrite(rows(keyed, *((key, "a") for key in range(99))))
+    wider = replace(keyed, spark=spark.newSession())
+    wider.spark.conf.set("spark.sql.shuffle.partitions", "11")
+    wider.upsert(rows(wider, (1, "b")))
     assert len(files(keyed.read())) == 8
-    assert keyed.read_around(keyed.spark.range(7, 8).toDF("key")).collect() == [(7, "c")]
-
-
-def test_appending_never_rewrites_the_first_rows(keyed):
-    keyed.append(rows(keyed, (1, "first")))
-    first = files(keyed.read())
-    for value in "abcdef":
-        keyed.append(rows(keyed, (1, value)))
-    assert first < files(keyed.read()) and len(files(keyed.read())) <= 3
-    assert len(content(keyed)) == 7
-
-
-def test_combined_rows_survive_compaction(keyed):
-    def joined(frame):
-        return frame.groupBy("key").agg(F.expr("string(sum(int(value))) AS value"))
-
-    summed = replace(keyed, combine=joined)
-    for total in range(1, 6):
-        summed.upsert(rows(keyed, (1, "1"), (10 + total, "1")))
-        assert content(summed)[:2] == [(1, str(total)), (11, "1")]
+    wider.upsert(rows(wider, *((key, "c") for key in range(2, 99))))
+    assert len(files(keyed.read())) == 11
+    keyed.upsert(rows(keyed, (2, "d")))
+    assert content(keyed)[:4] == list(enumerate("abdc")) and len(content(keyed)) == 99
 
 
 def test_writes_are_marked_complete_even_if_the_session_says_not_to(spark, keyed):
     spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     try:
         keyed.overwrite(rows(keyed, (1, "a")))
-        publish_parquet(keyed.read(), f"{keyed.path}/copy")
+        publish_parquet(keyed.read(), f"{keyed.path}/copies/version=3")
     finally:
         spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
-    assert is_complete(spark, f"{keyed.path}/copy")
+    assert complete_versions(spark, f"{keyed.path}/copies") == [3]
     assert content(keyed) == [(1, "a")]
 
 
-def test_a_repeated_version_counts_once(keyed):
-    for version in (0, 0, 1, 1, 2, 3, 3):
-        keyed.append(rows(keyed, (version, "x")), version)
-    assert content(keyed) == [(key, "x") for key in range(4)]
+def test_a_repeated_batch_counts_once(spark, keyed):
+    def summed(stored, new):
+        return stored.union(new).groupBy("key").agg(F.expr("string(sum(int(value))) AS value"))
+
+    log = AppendedTable(spark, f"{keyed.path}/log", SCHEMA)
+    for batch_no in (0, 0, 1, 1, 2):
+        keyed.merge(rows(keyed, (1, "1")), summed, batch_no)
+        log.append(rows(keyed, (batch_no, "x")), batch_no)
+    assert content(keyed) == [(1, "3")]
+    assert content(log) == [(key, "x") for key in range(3)]
 
 
-def test_a_failed_change_leaves_the_table_readable(keyed):
-    keyed.overwrite(rows(keyed, (1, "a")))
-    failing = rows(keyed, (1, "b")).selectExpr("key", "string(raise_error('stopped')) AS value")
+def test_a_failed_change_leaves_the_table_readable_and_can_be_made_again(keyed):
+    keyed.upsert(rows(keyed, (1, "a")), 0)
     with pytest.raises(Exception, match="stopped"):
-        keyed.upsert(failing)
+        keyed.merge(rows(keyed, (1, "b")), lambda stored, new: failing(keyed), 1)
     assert content(keyed) == [(1, "a")]
-    keyed.upsert(rows(keyed, (1, "c")))
+    keyed.upsert(rows(keyed, (1, "c")), 1)
     assert content(keyed) == [(1, "c")]

@@ -110,12 +110,13 @@ def test_a_backlog_is_taken_whole_in_bounded_batches(spark, sample, tmp_path, mo
     assert_stated(job, "stream_cube_latest", sample)
 
 
-def test_only_changed_series_are_rewritten_even_if_they_are_many(spark, tmp_path, monkeypatch):
+def test_only_changed_partitions_are_rewritten_without_a_broadcast(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("statcube.operators.joins.MAX_BROADCAST_ROWS", 0)
     job = CurrentIndicators(spark, str(tmp_path / "job"))
-    first = [cell(2024, FOCUS, 1, place=f"n2/{i}") for i in range(5)]
+    first = [cell(2024, FOCUS, 1, place=f"n2/{i}") for i in range(40)]
     for batch_no, cells in enumerate([first, [cell(2025, FOCUS, 3, place="n2/0")]]):
         deliver(tmp_path, "cube_cells", batch_no, arrow_table("cube_cells", cells))
         job.start(stream_table(spark, str(tmp_path), "cube_cells")).awaitTermination()
-    written = spark.read.parquet(*job.result().inputFiles()).where("_version = 1")
-    assert written.select("territory", "change_abs").collect() == [("n2/0", 2)]
+    assert sorted("version=1" in file for file in job.result().inputFiles()) == [False] * 7 + [True]
+    changes = dict(job.result().select("territory", "change_abs").collect())
+    assert changes == {f"n2/{i}": 0 for i in range(40)} | {"n2/0": 2}
