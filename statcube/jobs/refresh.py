@@ -1,6 +1,6 @@
 """Keeping the stored cube up to date: by appending, cell by cell, or series by series.
 
-Each kind of refresh writes only what changed.
+Each kind of refresh writes only the partitions that it changes.
 """
 
 import uuid
@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from statcube.functions.sql import UTC_NOW, named
 from statcube.jobs.export import Export
+from statcube.operators.impact import refresh_impact
 from statcube.operators.joins import broadcast_if_small, narrowed_to
 from statcube.operators.replies import decode_cells
-from statcube.operators.revisions import CELL, cell_changes, latest_cells
+from statcube.operators.revisions import CELL, cell_changes, latest_cells, latest_downloads
 from statcube.operators.skew import in_order
 from statcube.sources.keyed_table import KeyedTable
+from statcube.sources.releases import publish
 from statcube.sources.storage import checkpoint, exists, rename
 from statcube.sources.tables import CODE_COLUMNS, CUBE_COLUMNS, CUBE_SCHEMA, read_table
-from statcube.spec import SERIES
+from statcube.spec import HOUSEHOLD_SIZE, SERIES, CubeSpec
 
 
 def append_export(export: Export, tables: str, name: str | None = None) -> None:
@@ -73,8 +75,9 @@ def load_cells(table: KeyedTable, cube: DataFrame) -> None:
 def merge_replies(table: KeyedTable, replies: DataFrame) -> None:
     """Insert the new cells of value replies into a :func:`cell_table` and update revised ones."""
     downloaded = decode_cells(replies, ("table_id", "fetched_at"), ("v", *CODE_COLUMNS))
-    stored = narrowed_to(table.read_around(replies), replies, ["table_id"])
-    table.upsert(cell_changes(stored, downloaded))
+    incoming = checkpoint(latest_downloads(downloaded))
+    stored = narrowed_to(table.read_around(incoming), incoming, ["table_id"])
+    table.upsert(cell_changes(stored, incoming))
 
 
 def series_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -89,13 +92,24 @@ def load_series(table: KeyedTable, cube: DataFrame) -> None:
     table.overwrite(cube.selectExpr(territory, "row_ord", *CUBE_COLUMNS))
 
 
+def report_impact(
+    cube: DataFrame, export: Export, folder: str, spec: CubeSpec = HOUSEHOLD_SIZE
+) -> DataFrame:
+    """Publish in ``folder`` how :func:`replace_series` would change the dashboard's indicators.
+
+    The cube is only read. The report keeps its columns if nothing would change.
+    """
+    changes = refresh_impact(cube, export.cells, export.replaced_series(), spec)
+    return publish(changes, folder, "impact")
+
+
 def replace_series(table: KeyedTable, export: Export) -> DataFrame:
     """Overwrite each exported series of a :func:`series_table`, even with no rows.
 
     Returns what happened to every stored or requested series, with rows counted from the table.
     """
     before = table.read()
-    exported = export.ledger.where("reason IS NULL").withColumnRenamed("table_id", "tabela_id")
+    exported = export.replaced_series().withColumnRenamed("table_id", "tabela_id")
     source_order = "shiftleft(bigint(chunk_no), 32) + cell_no AS row_ord"
     table.replace(exported, export.cells.selectExpr("territory", source_order, *CUBE_COLUMNS))
 

@@ -3,6 +3,8 @@
 The service has a ``primary`` endpoint and a ``fallback`` one with a different layout.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from statcube.functions.sql import named, once, record
@@ -48,10 +50,11 @@ def resolve_descriptors(replies: DataFrame) -> DataFrame:
     )
 
 
-def normalize_descriptors(resolved: DataFrame) -> DataFrame:
+def normalize_descriptors(resolved: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One typed record per described table, whatever its layout; nothing in it is null.
 
-    Wrongly shaped texts become ``''`` and lists empty; items without an id are dropped.
+    Wrongly shaped texts become ``''`` and lists empty; items without an id are dropped. The
+    ``keep`` columns pass through.
     """
     unit = _by_layout(
         _text("item", "UnidadeMedida"),
@@ -64,10 +67,11 @@ def normalize_descriptors(resolved: DataFrame) -> DataFrame:
         data_liberacao=_text("item", "DataLiberacao"),
     )
     periods = _by_layout(list_at("doc", "$.Periodos"), list_at("doc", "$.Periodos.Periodos"))
+    passed = ("table_id", "origin", *keep)
     documents = (
         resolved.where("origin <> 'none'")
-        .selectExpr("table_id", "origin", f"{quote_numbers('body', _TEXT_FIELDS)} AS body")
-        .selectExpr("table_id", "origin", f"{_parse('body')} AS doc")
+        .selectExpr(*passed, f"{quote_numbers('body', _TEXT_FIELDS)} AS body")
+        .selectExpr(*passed, f"{_parse('body')} AS doc")
         .selectExpr("*", f"{_records(periods, 'item', period, 'codigo')} AS periodos")
     )
     span = "concat(array_min(periodos.codigo), ' a ', array_max(periodos.codigo))"
@@ -81,7 +85,7 @@ def normalize_descriptors(resolved: DataFrame) -> DataFrame:
         variaveis=_items("doc", "Variaveis", "item", unidade_medida=unit),
         classificacoes=_items("doc", "Classificacoes", "item", categorias=categories),
     )
-    return documents.select("table_id", "origin", *fields, "periodos")
+    return documents.select(*passed, *fields, "periodos")
 
 
 def describe_tables(replies: DataFrame) -> DataFrame:

@@ -37,13 +37,17 @@ INDICATORS = {
 _PER_SERIES = f"PARTITION BY {', '.join(SERIES)}"
 
 
+def headline_readings(readings: DataFrame, spec: CubeSpec = HOUSEHOLD_SIZE) -> DataFrame:
+    """The readings that the indicators depend on."""
+    return keep_slices(readings, spec, Slice("count"), Slice("share", categories=[spec.focus]))
+
+
 def headline_cells(
     readings: DataFrame, spec: CubeSpec = HOUSEHOLD_SIZE, winner: str = FIRST_WINS
 ) -> DataFrame:
     """Total, focus count, peer count and focus share for every series and year with any count."""
     focus, peer = spec.bands.index(spec.focus), spec.bands.index(spec.peer)
-    needed = keep_slices(readings, spec, Slice("count"), Slice("share", categories=[spec.focus]))
-    years = cell_pivot(needed, spec, winner).where("counted <> 0")
+    years = cell_pivot(headline_readings(readings, spec), spec, winner).where("counted <> 0")
     return years.selectExpr(
         *SERIES_YEAR,
         "total",
