@@ -6,6 +6,9 @@ from statcube.functions.sql import let, literal
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Everything up to and including the next bracket that is not inside a string.
+_TO_BRACKET = rf'(?s)(?:{_STRING}|[^"\[\]{{}}]++)*+.?'
 
 # Spark stops reading after the first JSON value and ignores what follows. Parsing
 # ``[<text>, <end mark>]`` instead shows that the text was exactly one value.
@@ -41,6 +44,30 @@ def quote_numbers(text: str, fields: Iterable[str]) -> str:
     return f"""regexp_replace({text}, {literal(pattern)}, '$1"$2"')"""
 
 
+def quote_values(text: str, fields: Iterable[str]) -> str:
+    """In a JSON array of objects, make strings of what parsing would respell.
+
+    Those are the objects' own numbers under the given keys, and whole nested values, which lose
+    only the white space between their tokens. A text that is no such array does not become one.
+    """
+    step = "CASE WHEN right(t, 1) IN ('[', '{') THEN 1 WHEN right(t, 1) IN (']', '}') THEN -1 END"
+    depths = _running_sum(f"array_prepend(transform(tokens, t -> coalesce({step}, 0)), 0)")
+    tight = f"regexp_replace(t, {literal(rf'({_STRING})|\s++')}, '$1')"
+    escaped = let("json", f"to_json(array({tight}))", "substring(json, 3, length(json) - 4)")
+    own = quote_numbers("t", fields)
+    rewritten = f"""CASE
+        WHEN depth > 2 THEN concat({escaped}, IF(depth + {step} = 2, '"', ''))
+        WHEN depth + {step} = 3 THEN regexp_replace({own}, r'.\\z', '"$0')
+        ELSE {own}
+    END"""
+    pieces = f"array_join(zip_with(tokens, {depths}, (t, depth) -> {rewritten}), '')"
+    by_depth = let("tokens", f"regexp_extract_all({text}, {literal(_TO_BRACKET)}, 0)", pieces)
+    return f"""CASE
+        WHEN NOT {text} RLIKE {literal(r":\s*+[\[{]")} THEN {quote_numbers(text, fields)}
+        WHEN {object_array(text, "struct<_:string>", "_")} IS NOT NULL THEN {by_depth}
+    END"""
+
+
 def string_at(variant: str, path: str = "$") -> str:
     """The JSON string at ``path`` of a variant; null if anything else is there."""
     return _typed_at(variant, path, "STRING")
@@ -61,5 +88,12 @@ def _typed_at(variant: str, path: str, sql_type: str) -> str:
     return f"IF({found} = '{sql_type}', try_variant_get({variant}, '{path}', '{sql_type}'), NULL)"
 
 
+def _running_sum(values: str) -> str:
+    """By doubling strides, as an array cannot be extended in place."""
+    strides = "sequence(0, int(log2(size(terms))))"
+    step = "transform(sums, (x, i) -> x + coalesce(get(sums, i - shiftleft(1, stride)), 0))"
+    return let("terms", values, f"aggregate({strides}, terms, (sums, stride) -> {step})")
+
+
 def _first_part(parsed: str, condition: str) -> str:
     return let("parts", parsed, f"IF(size(parts) = 2 AND {condition}, parts[0], NULL)")

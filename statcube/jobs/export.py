@@ -8,20 +8,22 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statcube.functions.sql import named
 from statcube.jobs.catalog import load_catalog
 from statcube.operators import harvest
 from statcube.operators.catalog import BASE_URL, catalog_head
 from statcube.operators.descriptors import describe_tables
 from statcube.operators.joins import shuffled
 from statcube.operators.manifest import request_manifest, wanted_series
-from statcube.operators.replies import request_results
+from statcube.operators.replies import REQUEST, decode_requests
+from statcube.sources.releases import Release, new_release, open_release
 from statcube.sources.service import Service
 from statcube.sources.storage import (
     checkpoint,
     complete_versions,
     empty,
-    publish_json,
     publish_parquet,
+    staged,
     unused_version,
 )
 from statcube.sources.tables import CUBE_SCHEMA
@@ -30,6 +32,9 @@ from statcube.spec import COUNTRY, SERIES, SOURCE_LABEL
 CATALOG_NAME = "catalog.json"
 DATA_SCHEMA = f"territory string, chunk_no int, cell_no int, {CUBE_SCHEMA}"
 
+_LINEAGE = ("table_name", "nome", "assunto", "pesquisa", "periodo_disponibilidade")
+_REQUEST_FACTS = [*REQUEST, "skip_reason", *_LINEAGE]
+
 
 @dataclass(frozen=True)
 class Scope:
@@ -50,10 +55,18 @@ class Scope:
 
 @dataclass(frozen=True)
 class Export:
-    """The exported ``cells``, and a ``ledger`` with one row per requested table and territory."""
+    """The exported ``cells``, and a ``ledger`` with one row per requested table and territory.
+
+    ``counted`` has the ledger's totals if they were taken when it was written.
+    """
 
     cells: DataFrame
     ledger: DataFrame
+    counted: dict[str, int] | None = None
+
+    def replaced_series(self) -> DataFrame:
+        """The series that were exported, even if without a cell."""
+        return self.ledger.where("reason IS NULL").select(*SERIES)
 
     def failures(self) -> DataFrame:
         """The discarded series, each with its first reason."""
@@ -65,9 +78,11 @@ class Export:
 
     def totals(self) -> dict[str, int]:
         """The report's counts over all territories."""
-        counts = ("tables_requested", "tables_exported", "errors", "cells_exported")
-        sums = self.report().selectExpr(*(f"coalesce(sum({n}), 0) AS {n}" for n in counts))
-        return sums.first().asDict()
+        return self.counted or self.ledger.select(named(**harvest.LEDGER_TOTALS)).first().asDict()
+
+
+class CountMismatch(RuntimeError):
+    """The cells written are not those that the ledger accounts for, so nothing was published."""
 
 
 def download_series(
@@ -80,23 +95,40 @@ def download_series(
     descriptors = describe_tables(service.descriptor_replies(series))
     requests = checkpoint(plan(series.join(shuffled(descriptors), "table_id", "left")))
     replies = service.value_replies(requests.where("skip_reason IS NULL"))
-    results = checkpoint(request_results(requests.drop("request_path"), replies))
-    return Export(harvest.harvested_cells(results, replies, source), harvest.series_ledger(results))
+    decoded = staged(decode_requests(requests.select(_REQUEST_FACTS), replies), "decoded")
+    ledger = checkpoint(harvest.series_ledger(decoded.where("cell_no IS NULL OR cell_no = 1")))
+    return Export(harvest.harvested_cells(decoded, ledger, source), ledger)
+
+
+def write_export(release: Release, export: Export) -> Export:
+    """Add ``data`` and ``ledger`` to a release, counting both as they are written."""
+    release.write(export.cells, "data")
+    release.write(export.ledger, "ledger", **harvest.LEDGER_TOTALS)
+    written, expected = release.facts["data"]["rows"], release.facts["ledger"]["cells_exported"]
+    if written != expected:
+        raise CountMismatch(f"{written} cells were written, but the ledger has {expected}")
+    return _stored_export(release)
+
+
+def read_export(spark: SparkSession, folder: str) -> Export:
+    """The export that was last published in ``folder``."""
+    return _stored_export(open_release(spark, folder))
 
 
 def export_tables(spark: SparkSession, service: Service, folder: str, scope: Scope) -> Export:
-    """Overwrite the datasets ``catalog``, ``data``, ``failures`` and ``report`` in ``folder``.
+    """Replace ``catalog``, ``data``, ``ledger``, ``failures`` and ``report``, all in one release.
 
-    The whole catalog is kept beside them as ``catalog.json`` and reused by later runs.
+    The whole catalog is kept beside the releases as ``catalog.json`` and reused by later runs.
     """
     tables = _tables_in_scope(spark, service, folder, scope)
     series = wanted_series(tables, scope.territories, scope.extra_series)
-    export = download_series(service, series, source=scope.source)
-    datasets = {"catalog": tables, "data": export.cells, "failures": export.failures()}
-    for name, rows in datasets.items():
-        publish_parquet(rows, f"{folder}/{name}")
-    publish_json(export.report(), f"{folder}/report")
-    return Export(spark.read.schema(DATA_SCHEMA).parquet(f"{folder}/data"), export.ledger)
+    downloaded = download_series(service, series, source=scope.source)
+    with new_release(spark, folder) as release:
+        export = write_export(release, downloaded)
+        release.write(tables, "catalog")
+        release.write(export.failures(), "failures")
+        release.write(export.report(), "report", as_json=True)
+    return export
 
 
 def export_in_batches(
@@ -144,6 +176,11 @@ def each_batch(spark: SparkSession, folder: str) -> dict[str, Export]:
     return {uuid.uuid5(uuid.NAMESPACE_URL, min(b.ledger.inputFiles())).hex: b for b in batches}
 
 
+def _stored_export(release: Release) -> Export:
+    counted = {name: release.facts["ledger"][name] for name in harvest.LEDGER_TOTALS}
+    return Export(release.read("data"), release.read("ledger"), counted)
+
+
 def _read_versions(spark: SparkSession, folder: str, versions: list[int]) -> Export:
     def read(name: str, schema: str) -> DataFrame:
         paths = [f"{folder}/batches/version={number}/{name}" for number in versions]

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 
 from statcube.functions.sql import literal, named
-from statcube.operators.joins import shuffled
-from statcube.operators.replies import REPLY, accepted_bodies, explode_cells
-from statcube.sources.tables import CELL_COLUMNS, LINEAGE_COLUMNS
+from statcube.operators.skew import lookup_join
+from statcube.sources.tables import CELL_COLUMNS
 from statcube.spec import SERIES, SOURCE_LABEL
 
 FAILURES_SCHEMA = (
@@ -13,6 +12,12 @@ FAILURES_SCHEMA = (
     " error_text string"
 )
 LEDGER_SCHEMA = f"{FAILURES_SCHEMA}, cell_count bigint"
+LEDGER_TOTALS = {
+    "tables_requested": "count(*)",
+    "tables_exported": "count(*) - count(reason)",
+    "errors": "count(reason)",
+    "cells_exported": "coalesce(sum(cell_count), 0)",
+}
 
 _ERROR_TEXT = """CASE failure.outcome
     WHEN 'no_descriptor' THEN 'neither endpoint described the table'
@@ -50,38 +55,26 @@ def failure_log(ledger: DataFrame) -> DataFrame:
 
 def run_report(ledger: DataFrame) -> DataFrame:
     """Tables requested, exported and lost per territory; an empty table counts as exported."""
-    return ledger.groupBy("territory").agg(
-        *named(
-            tables_requested="count(*)",
-            tables_exported="count_if(reason IS NULL)",
-            errors="count(reason)",
-            cells_exported="sum(cell_count)",
-            outcome="IF(count(reason) = 0, 'ok', 'errors')",
-        )
-    )
+    outcome = "IF(count(reason) = 0, 'ok', 'errors')"
+    return ledger.groupBy("territory").agg(*named(**LEDGER_TOTALS, outcome=outcome))
 
 
-def harvested_cells(
-    results: DataFrame, replies: DataFrame, source: str = SOURCE_LABEL
-) -> DataFrame:
-    """The cube rows of every series whose requests all succeeded.
+def harvested_cells(decoded: DataFrame, ledger: DataFrame, source: str = SOURCE_LABEL) -> DataFrame:
+    """The cube rows among decoded requests, less those of series that a stored ledger discards.
 
-    Lineage is attached to replies, not cells, so the decoded cells are never shuffled. The given
-    table name wins over the descriptor's unless it is empty.
+    The given table name wins over the descriptor's unless it is empty.
     """
-    whole = f"bool_and(outcome = 'ok') OVER (PARTITION BY {', '.join(SERIES)})"
-    accepted = results.selectExpr("*", f"{whole} AS whole").where("whole")
-    lineage = accepted.selectExpr(
-        *REPLY,
+    discarded = ledger.where("reason IS NOT NULL").select(*SERIES)
+    cells = decoded.where("cell_no IS NOT NULL")
+    return lookup_join(cells, discarded, SERIES, "chunk_no, cell_no", "anti").selectExpr(
         "territory",
         "chunk_no",
+        "cell_no",
         "table_id AS tabela_id",
         "coalesce(nullif(table_name, ''), nome) AS tabela_nome",
         "assunto",
         "pesquisa",
         "periodo_disponibilidade",
         f"{literal(source)} AS fonte",
+        *CELL_COLUMNS,
     )
-    picked = accepted_bodies(replies).join(shuffled(lineage), list(REPLY))
-    cells = explode_cells(picked, keep=("territory", "chunk_no", *LINEAGE_COLUMNS))
-    return cells.select("territory", "chunk_no", "cell_no", *LINEAGE_COLUMNS, *CELL_COLUMNS)

@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from statcube.functions.sql import literals, named, once
-from statcube.functions.strict_json import object_array, quote_numbers
+from statcube.functions.strict_json import object_array, quote_values
 from statcube.operators.joins import shuffled
+from statcube.operators.rows import latest_per_key
 from statcube.operators.skew import salted_join
 from statcube.sources.storage import checkpoint
 from statcube.sources.tables import CELL_COLUMNS, CODE_COLUMNS
@@ -20,22 +21,28 @@ REPLY = ("table_id", "reply_id")
 REQUEST = ("table_id", "territory", "sliced", "chunk_no")
 SERVICE_FIELDS = tuple(name.upper() for name in CELL_COLUMNS)
 
+_OUTCOME = """CASE
+    WHEN http_status IS NULL THEN 'timeout'
+    WHEN http_status >= 400 THEN 'bad_status'
+    WHEN cell_count IS NULL THEN 'bad_body'
+    ELSE 'ok'
+END"""
+
 
 def parse_cells(columns: Sequence[str] = CELL_COLUMNS) -> str:
     """SQL for a usable reply's cells as structs of the given columns; null for any other reply."""
-    return _cells_of(quote_numbers("body", ["[A-Z][A-Z0-9]*+"]), columns)
+    return _cells_of(quote_values("body", ["[A-Z][A-Z0-9]*+"]), columns)
+
+
+def count_cells() -> str:
+    """SQL for a usable reply's number of cells; null for any other reply."""
+    return f"array_size({_cells_of('body', ['nc'])})"
 
 
 def judge_replies(replies: DataFrame) -> DataFrame:
     """Replace each reply's body with an ``outcome`` and, if that is ``ok``, a ``cell_count``."""
-    counted = replies.select("*", once(cell_count=f"array_size({_cells_of('body', ['nc'])})"))
-    outcome = """CASE
-        WHEN http_status IS NULL THEN 'timeout'
-        WHEN http_status >= 400 THEN 'bad_status'
-        WHEN cell_count IS NULL THEN 'bad_body'
-        ELSE 'ok'
-    END"""
-    return counted.selectExpr("* EXCEPT (body)", f"{outcome} AS outcome")
+    counted = replies.select("*", once(cell_count=count_cells()))
+    return counted.selectExpr("* EXCEPT (body)", f"{_OUTCOME} AS outcome")
 
 
 def distinct_replies(replies: DataFrame) -> DataFrame:
@@ -49,25 +56,41 @@ def accepted_bodies(replies: DataFrame) -> DataFrame:
     return distinct_replies(accepted.select(*REPLY, "http_status", "body"))
 
 
-def explode_cells(
-    replies: DataFrame, keep: Sequence[str], columns: Sequence[str] = CELL_COLUMNS
-) -> DataFrame:
-    """One row per cell of every usable reply; absent and null fields become ``''``."""
-    return replies.selectExpr("*", f"posexplode({parse_cells(columns)}) AS (i, cell)").selectExpr(
-        "reply_id",
-        "i + 1 AS cell_no",
-        *keep,
-        *(f"coalesce(cell.{name.upper()}, '') AS {name}" for name in columns),
-    )
-
-
 def decode_cells(
     replies: DataFrame,
     keep: Sequence[str] = ("table_id", "territory"),
     columns: Sequence[str] = CELL_COLUMNS,
 ) -> DataFrame:
-    """The cells of all distinct replies, superseded or not."""
-    return explode_cells(distinct_replies(replies), keep, columns)
+    """The cells of all distinct replies, superseded or not; absent and null fields are ``''``."""
+    cells = f"posexplode({parse_cells(columns)}) AS (i, cell)"
+    exploded = distinct_replies(replies).selectExpr("*", cells)
+    return exploded.selectExpr("reply_id", "i + 1 AS cell_no", *keep, *_cell_fields(columns))
+
+
+def decode_requests(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """Judge and decode each request's latest reply in one parse; no other body is parsed at all.
+
+    The columns are those of :func:`request_results`, less ``attempts``, then ``cell_no`` and the
+    cell's. A request without cells has one row, whose ``cell_no`` is null.
+    """
+    answers = replies.selectExpr(
+        *REQUEST,
+        "fetched_at",
+        "reply_id",
+        "http_status",
+        f"{_error(replies)} AS error",
+        "IF(http_status < 400, body, NULL) AS body",
+    )
+    latest = latest_per_key(answers, REQUEST, ["fetched_at", "reply_id"])
+    answered = requests.join(shuffled(latest), list(REQUEST), "left")
+    parsed = answered.select("*", once(cells=f"IF(skip_reason IS NULL, {parse_cells()}, NULL)"))
+    result = [name for name in requests.columns if name != "skip_reason"]
+    result += ["outcome", "reply_id", "http_status", "error", "cell_count"]
+    judged = parsed.selectExpr("*", "bigint(array_size(cells)) AS cell_count").selectExpr(
+        "*", f"coalesce(skip_reason, nvl2(reply_id, {_OUTCOME}, 'no_reply')) AS outcome"
+    )
+    exploded = judged.selectExpr(*result, "posexplode_outer(cells) AS (i, cell)")
+    return exploded.selectExpr(*result, "i + 1 AS cell_no", *_cell_fields(CELL_COLUMNS))
 
 
 def request_results(requests: DataFrame, replies: DataFrame) -> DataFrame:
@@ -76,8 +99,7 @@ def request_results(requests: DataFrame, replies: DataFrame) -> DataFrame:
     A request that is not to be sent has its ``skip_reason`` as its outcome. ``error`` is what the
     connection said where no answer came, if the replies record that.
     """
-    error = "error" if "error" in replies.columns else "string(NULL)"
-    answer = f"struct(outcome, reply_id, http_status, cell_count, {error} AS error)"
+    answer = f"struct(outcome, reply_id, http_status, cell_count, {_error(replies)} AS error)"
     latest = f"max_by({answer}, struct(fetched_at, reply_id))"
     answers = (
         judge_replies(replies)
@@ -166,6 +188,14 @@ def field_drift(replies: DataFrame) -> DataFrame:
     ).where("field_name IS NOT NULL")
 
 
+def _error(replies: DataFrame) -> str:
+    return "error" if "error" in replies.columns else "string(NULL)"
+
+
+def _cell_fields(columns: Sequence[str]) -> list[str]:
+    return [f"coalesce(cell.{name.upper()}, '') AS {name}" for name in columns]
+
+
 def _cells_of(body: str, columns: Sequence[str]) -> str:
     fields = [name.upper() for name in columns]
     element = f"struct<{','.join(f'{name}:string' for name in fields)}>"
