@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statcube.functions.sql import named
 from statcube.functions.text import sheet_name
-from statcube.jobs.export import DATA_SCHEMA, download_series
-from statcube.jobs.workbooks import table_workbooks
+from statcube.jobs.export import download_series, write_export
+from statcube.jobs.workbooks import alias_workbooks
 from statcube.operators.cube import to_readings
 from statcube.operators.indicators import summary_document
 from statcube.operators.joins import shuffled
 from statcube.operators.manifest import request_manifest_sliced
-from statcube.sources import storage
+from statcube.sources.releases import latest_release, new_release, open_release
 from statcube.sources.service import Service
-from statcube.sources.tables import SCHEMAS
 from statcube.spec import HOUSEHOLD_SIZE, SERIES, SOURCE_LABEL, CubeSpec
 
 
@@ -31,7 +30,7 @@ def export_curated(
     strict: bool = True,
     territories: DataFrame | None = None,
 ) -> DataFrame:
-    """Write ``data``, ``workbooks`` and ``summary`` for a table like ``curated_tables``.
+    """Publish ``data``, ``workbooks`` and ``summary`` as one, for rows like ``curated_tables``.
 
     If ``strict``, one failed table raises :class:`IncompleteExport` and leaves the earlier outputs
     alone. Returns one row per curated table with its outcome, cells and latest year. With
@@ -44,17 +43,16 @@ def export_curated(
     if strict and (failed := export.failures().first()):
         raise IncompleteExport(f"table {failed.table_id}: {failed.error_text}")
 
-    storage.publish_parquet(export.cells, f"{folder}/data")
-    cells = spark.read.schema(DATA_SCHEMA).parquet(f"{folder}/data")
-    # A curated table is one request, so the order of its cells is the source order.
-    cube = cells.selectExpr("* EXCEPT (territory)", "bigint(cell_no) AS row_ord")
-    alias = sheet_name("coalesce(nullif(tabela_nome, ''), string(tabela_id))")
-    table_workbooks(cube, f"{folder}/workbooks", sheet=alias)
-    summary = summary_document(to_readings(cube), spec, source, territories)
-    storage.publish_json(summary, f"{folder}/summary")
-
-    latest = read_summary(spark, folder, spec).groupBy("table_id")
-    latest = latest.agg(*named(latest_year="max(latest_year)"))
+    with new_release(spark, folder) as release:
+        cells = write_export(release, export).cells
+        # A curated table is one request, so the order of its cells is the source order.
+        cube = cells.selectExpr("* EXCEPT (territory)", "bigint(cell_no) AS row_ord")
+        alias = sheet_name("coalesce(nullif(tabela_nome, ''), string(tabela_id))")
+        alias_workbooks(cube, f"{release.location}/workbooks", alias)
+        summary = summary_document(to_readings(cube), spec, source, territories)
+        summary = release.write(summary, "summary", as_json=True)
+
+    latest = summary.groupBy("table_id").agg(*named(latest_year="max(latest_year)"))
     return export.ledger.join(shuffled(latest), "table_id", "left").selectExpr(
         *SERIES, "coalesce(reason, 'ok') AS outcome", "cell_count", "latest_year"
     )
@@ -69,12 +67,16 @@ def load_summary(
     territories: DataFrame | None = None,
 ) -> DataFrame:
     """The published summary, after a curated export if there is none yet."""
-    if not storage.is_complete(curated.sparkSession, f"{folder}/summary"):
+    if not latest_release(curated.sparkSession, folder):
         export_curated(service, curated, folder, spec, strict=strict, territories=territories)
-    return read_summary(curated.sparkSession, folder, spec)
+    return read_summary(curated.sparkSession, folder)
+
+
+def read_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The summary that was last published in ``folder``."""
+    return open_release(spark, folder).read("summary")
 
 
-def read_summary(spark: SparkSession, folder: str, spec: CubeSpec = HOUSEHOLD_SIZE) -> DataFrame:
-    """The summary in ``folder``, read with the schema that it was written with."""
-    layout = summary_document(to_readings(storage.empty(spark, SCHEMAS["cube_cells"])), spec)
-    return storage.read_json(spark, f"{folder}/summary", layout.schema.toDDL())
+def workbook_folder(spark: SparkSession, folder: str) -> str:
+    """Where the workbooks that go with that summary are."""
+    return f"{open_release(spark, folder).location}/workbooks"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statcube.functions.sql import named
-from statcube.functions.text import sheet_name
+from statcube.functions.text import fold_case, sheet_name
 from statcube.operators.cube import to_readings
 from statcube.operators.joins import broadcast_if_small
 from statcube.operators.skew import in_order
@@ -16,24 +16,51 @@ from statcube.spec import DEFAULT_ROLES, Roles
 
 DASHBOARD_SHEET = "domicilios_numero_moradores"
 TABLE_SHEET = sheet_name("concat(tabela_id, '_', coalesce(tabela_nome, ''))")
+SHEETS_PER_FILE = 16
 
 
-def table_workbooks(
-    cube: DataFrame, folder: str, sheet: str = TABLE_SHEET, rows_per_file: int = MAX_ROWS
-) -> DataFrame:
+def table_workbooks(cube: DataFrame, folder: str, rows_per_file: int = MAX_ROWS) -> DataFrame:
     """Write each table in source order to ``<table>-<file_no>.xlsx``, as many files as it needs.
 
-    ``sheet`` is SQL for the sheet's name, taken from each file's first row. Returns the manifest.
+    A sheet is named after the table's id and its name in the first row. Returns the manifest.
     """
     rows = _with_file_no(cube.select("row_ord", *CUBE_COLUMNS), rows_per_file)
     # Files differ widely in size, so more tasks than usual even out the work.
     tasks = 2 * int(cube.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     file = ["tabela_id", "file_no"]
     ordered = rows.repartition(tasks, *file).sortWithinPartitions(*file, "row_ord")
-    names = named(file_name="concat(tabela_id, '-', file_no, '.xlsx')", sheet_name=sheet)
+    names = named(file_name="concat(tabela_id, '-', file_no, '.xlsx')", sheet_name=TABLE_SHEET)
     return write_workbooks(ordered.select(*names, *CUBE_COLUMNS), folder, one_sheet=True)
 
 
+def alias_workbooks(
+    cube: DataFrame,
+    folder: str,
+    alias: str,
+    sheets_per_file: int = SHEETS_PER_FILE,
+    rows_per_sheet: int = MAX_ROWS,
+) -> DataFrame:
+    """Write a stored cube with a sheet for each table, named by the SQL ``alias``.
+
+    A few tables make one workbook, ``tables-1-1.xlsx``. The first number counts up where a name is
+    taken, by another table or by the rows before, and the second after ``sheets_per_file``.
+    """
+    rows, part = _with_file_no(cube, rows_per_sheet), ["tabela_id", "file_no"]
+    sheets = rows.groupBy(*part).agg(*named(sheet_name=f"min_by({alias}, row_ord)"))
+    sheets = checkpoint(sheets.select("*", *named(tab=fold_case("sheet_name"))))
+    copies = in_order(sheets, ["tab"], part).selectExpr(*part, "sheet_name", "pos AS copy_no")
+    file_name = f"concat('tables-', copy_no, '-', (pos - 1) div {sheets_per_file:d} + 1, '.xlsx')"
+    placed = in_order(checkpoint(copies), ["copy_no"], part)
+    placed = placed.select(*part, "sheet_name", *named(file_name=file_name))
+    tasks = int(cube.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (
+        rows.join(broadcast_if_small(placed, counted_as=sheets), part)
+        .repartition(tasks, "file_name")
+        .sortWithinPartitions("file_name", *part, "row_ord")
+    )
+    return write_workbooks(ordered.select("file_name", "sheet_name", *CUBE_COLUMNS), folder)
+
+
 def verify_table_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Read the files of :func:`table_workbooks` back: per file, its rows and a digest of ``v``."""
     cells = read_workbooks(spark, folder, "tabela_id bigint, v string").fillna("", ["v"])
@@ -67,12 +94,13 @@ def dashboard_workbooks(cube: DataFrame, folder: str, rows_per_file: int = 50_00
 def read_dashboard_workbooks(
     spark: SparkSession, folder: str, sheet: str = DASHBOARD_SHEET, roles: Roles = DEFAULT_ROLES
 ) -> DataFrame:
-    """The readings in a folder of workbooks. Without a ``row_ord`` column, sheet order counts."""
+    """The readings in a folder of workbooks; without a ``row_ord``, by file name and then row."""
     texts = ("nc", "v", f"d{roles.territory}c")
     texts += tuple(f"d{slot}n" for slot in (roles.period, roles.measure, roles.category))
     schema = "row_ord bigint, tabela_id bigint, " + ", ".join(f"{name} string" for name in texts)
     cube = read_workbooks(spark, folder, schema, sheet)
-    return to_readings(cube.withColumn("row_ord", F.coalesce("row_ord", "row_no")), roles)
+    source_order = F.expr("coalesce(row_ord, shiftleft(file_rank, 32) + row_no)")
+    return to_readings(cube.withColumn("row_ord", source_order), roles)
 
 
 def _with_file_no(rows: DataFrame, rows_per_file: int) -> DataFrame:

@@ -15,9 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from statcube.operators.skew import in_order
 from statcube.sources import storage, xlsx
 
-_ORIGIN = ("file_name", "sheet_name", "row_no")
+_ORIGIN = ("file_name", "file_rank", "sheet_name", "row_no")
 CURRENT = "current"
 _MANIFEST_SCHEMA = "file_name string, sheet_name string, row_count bigint"
 
@@ -51,12 +52,13 @@ def read_workbooks(
 ) -> DataFrame:
     """The columns of ``schema`` from the named sheet, or all sheets, of a folder's workbooks.
 
-    ``file_name``, ``sheet_name`` and ``row_no`` say where a row came from. The folder is an export
-    of :func:`write_workbooks` or holds workbooks from elsewhere; a missing one gives no rows.
+    ``file_name``, ``sheet_name`` and ``row_no`` say where a row came from, and ``file_rank``
+    numbers the files by name. The folder is an export of :func:`write_workbooks` or holds workbooks
+    from elsewhere; a missing one gives no rows.
     """
     fields = StructType.fromDDL(schema).fields
     names = [field.name for field in fields]
-    origin = "file_name string, sheet_name string, row_no bigint"
+    origin = "file_name string, file_rank bigint, sheet_name string, row_no bigint"
     location = _published(spark, folder)
     if not storage.exists(spark, location):
         return storage.empty(spark, f"{origin}, {schema}")
@@ -65,7 +67,8 @@ def read_workbooks(
     # So only their paths are dealt out, and each task opens its own files.
     paths = spark.read.load(location, "binaryFile", pathGlobFilter="*.xlsx").select("path")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = paths.repartition(tasks)
+    ranked = in_order(paths.selectExpr("path", "0 AS folder"), ["folder"], ["path"])
+    spread = ranked.select("path", "pos").repartition(tasks)
     texts = spread.mapInArrow(
         lambda batches: _read_files(batches, names, sheet),
         ", ".join([origin, *(f"`{name}` string" for name in names)]),
@@ -117,11 +120,12 @@ def _sheet_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, p
 def _read_files(
     batches: Iterator[pa.RecordBatch], names: list[str], sheet: str | None
 ) -> Iterator[pa.RecordBatch]:
-    for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
+    for path, rank in (row.values() for batch in batches for row in batch.to_pylist()):
         file_system, location = storage.open_in_task(path)
         with file_system.open_input_file(location) as stream:
             file, content = path.rpartition("/")[2], stream.read()
         for title, done, columns in xlsx.decode_workbook(content, names, sheet):
             size = len(columns[0])
-            origin = [pa.repeat(file, size), pa.repeat(title, size), done + 1 + np.arange(size)]
+            origin = [pa.repeat(value, size) for value in (file, rank, title)]
+            origin.append(done + 1 + np.arange(size))
             yield pa.record_batch(origin + columns, [*_ORIGIN, *names])

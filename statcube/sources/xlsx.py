@@ -2,6 +2,9 @@
 
 A cube repeats the same few labels over and over, so both directions work on the distinct cells of
 a batch in Python and leave the repetition to Arrow.
+
+A text that is too long for a cell ends there with a mark, and goes on under that mark in a further
+sheet. Reading puts it together again.
 """
 
 import html
@@ -23,12 +26,15 @@ import pyarrow.compute as pc
 MAX_ROWS = 1_048_575
 MAX_NAME_LENGTH = 31
 MAX_CELL_LENGTH = 32_767
+OVERFLOW_SHEET = "(long texts)"
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
 _RELATIONS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _MEDIA = "application/vnd.openxmlformats-"
 _READ_BYTES = 4 << 20
+# A cell's length counts in UTF-16, where a character may take two places.
+_PIECE_LENGTH = 16_000
 
 # Characters that XML cannot carry are spelt _xHHHH_, and so is an underscore that would look so.
 _NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\U0000fffe\U0000ffff]|_(?=x[0-9A-Fa-f]{4})")
@@ -45,18 +51,20 @@ def encode_workbook(
     """A workbook with a header row on each named sheet, and the number of rows under each."""
     content, rows, shared = io.BytesIO(), {}, defaultdict(count().__next__)
     with ZipFile(content, "w", ZIP_DEFLATED, compresslevel=1) as archive:
-        for name, batches in sheets:
+        for name, batches in chain(sheets, _overflow_sheet(shared)):
             name = name[:MAX_NAME_LENGTH]
             if name.lower() in map(str.lower, rows):
                 raise ValueError(f"two sheets of one workbook would be named {name!r}")
             path = f"xl/worksheets/sheet{len(rows) + 1}.xml"
             rows[name] = _write_sheet(archive, path, batches, shared)
-        if len(longest := max(shared, key=len, default="")) > MAX_CELL_LENGTH:
-            raise ValueError(f"a cell holds at most {MAX_CELL_LENGTH} characters: {longest:.40}…")
-        items = "".join(f'<si><t xml:space="preserve">{_escape(t)}</t></si>' for t in shared)
+        texts = list(shared)
+        for number, mark in _overflow_marks(texts):
+            texts[number] = texts[number][:_PIECE_LENGTH] + mark
+        items = "".join(f'<si><t xml:space="preserve">{_escape(t)}</t></si>' for t in texts)
         archive.writestr("xl/sharedStrings.xml", f'<sst xmlns="{_MAIN}">{items}</sst>')
         for path, xml in _package_parts(list(rows)).items():
             archive.writestr(path, xml)
+    rows.pop(OVERFLOW_SHEET, None)
     return content.getvalue(), rows
 
 
@@ -69,19 +77,63 @@ def decode_workbook(
     """
     with ZipFile(io.BytesIO(content)) as archive:
         sheets, shared = _read_index(archive)
+        if overflow := sheets.pop(OVERFLOW_SHEET, None):
+            shared = _rejoined(shared, _read_sheet(archive, overflow, shared, ["mark", "text"]))
         for name, path in sheets.items():
             if sheet not in (None, name):
                 continue
-            places, done = None, 0
-            for xml, prefix in _whole_rows(archive, path):
-                grid, values = _cell_grid(xml, prefix, shared, places)
-                if places is None:
-                    header = {(values[c] or "").lower(): i for i, c in enumerate(grid[0])}
-                    places = [header.get(column.lower(), -1) for column in columns]
-                    continue
-                texts, blank = pa.array(values, pa.string()), grid.shape[1] - 1
-                yield name, done, [texts.take(grid[:, min(place, blank)]) for place in places]
-                done += len(grid)
+            done = 0
+            for batch in _read_sheet(archive, path, shared, columns):
+                yield name, done, batch
+                done += len(batch[0])
+
+
+def _read_sheet(
+    archive: ZipFile, path: str, shared: Callable, columns: Sequence[str]
+) -> Iterator[list[pa.Array]]:
+    places = None
+    for xml, prefix in _whole_rows(archive, path):
+        grid, values = _cell_grid(xml, prefix, shared, places)
+        if places is None:
+            header = {(values[c] or "").lower(): i for i, c in enumerate(grid[0])}
+            places = [header.get(column.lower(), -1) for column in columns]
+            continue
+        texts, blank = pa.array(values, pa.string()), grid.shape[1] - 1
+        yield [texts.take(grid[:, min(place, blank)]) for place in places]
+
+
+def _overflow_marks(texts: list[str]) -> Iterator[tuple[int, str]]:
+    for number, text in enumerate(texts):
+        if len(text) > _PIECE_LENGTH and len(text.encode("utf-16-le")) > 2 * MAX_CELL_LENGTH:
+            yield number, f"… [{OVERFLOW_SHEET} #{number}]"
+
+
+def _overflow_sheet(shared: dict[str, int]) -> Iterator[tuple[str, list[pa.RecordBatch]]]:
+    """The sheet with the rest of every long text, if there is any by the time it is asked for."""
+    texts = list(shared)
+    pieces = [
+        {"mark": mark, "text": texts[number][start : start + _PIECE_LENGTH]}
+        for number, mark in _overflow_marks(texts)
+        for start in range(_PIECE_LENGTH, len(texts[number]), _PIECE_LENGTH)
+    ]
+    if pieces:
+        yield OVERFLOW_SHEET, [pa.RecordBatch.from_pylist(pieces)]
+
+
+def _rejoined(shared: Callable, overflow: Iterable[list[pa.Array]]) -> Callable:
+    """The lookup of shared strings, with the long ones whole again."""
+    rests = defaultdict(list)
+    for marks, pieces in overflow:
+        for mark, piece in zip(marks.to_pylist(), pieces.to_pylist(), strict=True):
+            rests[mark].append(piece)
+
+    @cache
+    def whole(number: str) -> str | None:
+        text = shared(number)
+        rest = text and rests.get(text[_PIECE_LENGTH:])
+        return "".join([text[:_PIECE_LENGTH], *rest]) if rest else text
+
+    return whole
 
 
 def _write_sheet(

@@ -67,12 +67,37 @@ def test_shared_strings_addresses_and_prefixes_are_understood():
 def test_overfull_sheets_and_colliding_names_are_refused():
     with pytest.raises(ValueError, match="at most"):
         xlsx.encode_workbook([("a", [pa.record_batch({"a": pa.nulls(xlsx.MAX_ROWS + 1)})])])
-    with pytest.raises(ValueError, match="32767 characters"):
-        xlsx.encode_workbook([("a", [pa.record_batch({"a": ["x" * 32_768]})])])
     with pytest.raises(ValueError, match="two sheets"):
         xlsx.encode_workbook(("x" * 31 + end, [pa.record_batch({"a": [1]})]) for end in "ab")
 
 
+def test_long_texts_go_on_in_another_sheet_and_come_back_whole():
+    texts = ["x" * 32_767, "x" * 32_768, "x" * 40_000 + "y", "📊" * 17_000, "_x0041_<" * 9000, None]
+    content, counts = xlsx.encode_workbook([("a", [pa.record_batch({"a": texts * 2})])])
+    assert counts == {"a": 12} and decoded(content, ["a"]) == [(text,) for text in texts * 2]
+    with ZipFile(io.BytesIO(content)) as archive:
+        stored = ElementTree.fromstring(archive.read("xl/sharedStrings.xml")).itertext()
+    assert max(len(text.encode("utf-16-le")) for text in stored) == 2 * xlsx.MAX_CELL_LENGTH
+
+
+def test_tables_share_a_workbook_unless_their_aliases_clash(spark, tmp_path):
+    names = {1: "casas", 2: "renda", 3: "CASAS", 4: "idade"}
+    rows = [cell(2024, FOCUS, i, table_id=i, tabela_nome=name) for i, name in names.items()]
+    cube = table(spark, "cube_cells", [*rows, rows[1] | {"fonte": "longa " * 9000}])
+    written = workbooks.alias_workbooks(cube, str(tmp_path), "tabela_nome", 2, rows_per_sheet=1)
+    assert sorted(row[:2] for row in written.collect()) == [
+        ("tables-1-1.xlsx", "casas"),
+        ("tables-1-1.xlsx", "renda"),
+        ("tables-1-2.xlsx", "idade"),
+        ("tables-2-1.xlsx", "CASAS"),
+        ("tables-2-1.xlsx", "renda"),
+    ]
+    back = read_workbooks(spark, str(tmp_path), CUBE_SCHEMA)
+    assert_same_rows(back.select(*CUBE_COLUMNS), cube.select(*CUBE_COLUMNS))
+    readings = workbooks.read_dashboard_workbooks(spark, str(tmp_path), "renda").collect()
+    assert len({row.row_ord for row in readings}) == 2
+
+
 def test_the_whole_cube_survives_a_round_trip(spark, sample, tmp_path):
     cube = read_table(spark, sample, "cube_cells")
     manifest = workbooks.dashboard_workbooks(cube, str(tmp_path), rows_per_file=20_000)
