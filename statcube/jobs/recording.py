@@ -12,7 +12,7 @@ from statcube.sources.storage import checkpoint
 
 
 def record_harvest(service: LiveService, curated: DataFrame, territories: DataFrame) -> DataFrame:
-    """Download catalog pages, descriptors and values; return one row for each request.
+    """Download catalog pages, descriptors and values; return one row for each attempt.
 
     Every catalog table is requested whole for the country, and every curated table as its slice.
     A request that the service would refuse is not sent, and its row has only a ``skip_reason``.

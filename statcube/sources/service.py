@@ -5,10 +5,11 @@ Both answer in the layouts of the tables ``catalog_pages``, ``descriptor_replies
 """
 
 import time
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from datetime import UTC, datetime
-from typing import Protocol
+from functools import partial
+from typing import NamedTuple, Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,9 @@ from pyspark.sql.types import StructType
 
 from statcube.functions.sql import literal
 from statcube.functions.strict_json import is_object_reply
-from statcube.sources.storage import unused_version
+from statcube.operators.joins import shuffled
+from statcube.sources import storage
+from statcube.sources.journal import Backoff, Journal
 from statcube.sources.tables import SCHEMAS, read_table
 
 try:
@@ -32,11 +35,29 @@ Fetch = Callable[[str], tuple[int, str]]
 
 _ERROR = "error string"
 _ANSWER_SCHEMA = f"fetched_at timestamp_ntz, elapsed_ms int, http_status int, body string, {_ERROR}"
-_ANSWER_TYPES = (pa.timestamp("us"), pa.int32(), pa.int32(), pa.string(), pa.string())
+_ANSWER_TYPE = pa.schema(
+    {
+        "fetched_at": pa.timestamp("us"),
+        "elapsed_ms": pa.int32(),
+        "http_status": pa.int32(),
+        "body": pa.string(),
+        "error": pa.string(),
+    }
+)
+# The refusals that may pass: a timeout, too many requests, and a server or gateway in trouble.
+_PASSING_STATUSES = (408, 429, 500, 502, 503, 504)
 # An id is the download's number, then 10 bits for the task and 33 for the row within it.
 _MAX_CONNECTIONS, _ID_BITS = 1024, 43
 
 
+class Fetches(NamedTuple):
+    """All that a harvest recorded, each with the connection's ``error`` where that is known."""
+
+    pages: DataFrame
+    descriptors: DataFrame
+    values: DataFrame
+
+
 class Service(Protocol):
     """What a harvest needs. Answers may include replies to requests that were not asked for."""
 
@@ -66,11 +87,22 @@ class RecordedService:
     def value_replies(self, manifest: DataFrame) -> DataFrame:
         return self._around("value_replies", manifest, "table_id", "sliced")
 
+    def fetches(self) -> Fetches:
+        """Every recorded fetch of the three stages."""
+        names = ("catalog_pages", "descriptor_replies", "value_replies")
+        return Fetches(*map(self._whole, names))
+
     def recorded_series(self) -> DataFrame:
         """The tables and territories for which whole, unsliced values were requested."""
         replies = read_table(self.spark, self.folder, "value_replies")
         return replies.where("NOT sliced").select("table_id", "territory")
 
+    def _whole(self, name: str) -> DataFrame:
+        """A harvest that failed early has recorded nothing for its later stages."""
+        if name == "catalog_pages" or storage.exists(self.spark, f"{self.folder}/{name}.parquet"):
+            return read_table(self.spark, self.folder, name, _ERROR)
+        return storage.empty(self.spark, f"{SCHEMAS[name]}, {_ERROR}")
+
     def _around(self, name: str, wanted: DataFrame, *columns: str) -> DataFrame:
         """The wanted range of each column reaches the scan; a join would shuffle every body."""
         bounds = wanted.selectExpr(*(f"array(min({c}), max({c}))" for c in columns)).first()
@@ -111,6 +143,10 @@ class LiveService:
     Every reply is written to ``folder`` before anything reads it, so Spark never repeats a download
     to recompute a later step, and :class:`RecordedService` can replay the folder afterwards.
     ``catalog_urls`` has a ``url`` column; ``connect`` is called once per task.
+
+    A request that gets no answer, or a refusal that may pass, is tried again as ``backoff`` says,
+    and every attempt is a row. Attempts are also committed one by one under ``journal``, so neither
+    a retried task nor a restarted job repeats a request that was answered.
     """
 
     catalog_urls: DataFrame
@@ -118,6 +154,7 @@ class LiveService:
     endpoints: Endpoints = Endpoints()
     connect: Callable[[], Fetch] = http_connection
     connections: int = 8
+    backoff: Backoff = Backoff()
 
     def __post_init__(self) -> None:
         if not 1 <= self.connections <= _MAX_CONNECTIONS:
@@ -143,8 +180,10 @@ class LiveService:
             urls = ids.selectExpr("table_id", f"'{endpoint}' AS endpoint", url)
             return self._download(urls, "descriptor_replies")
 
-        primary = ask(tables.select("table_id").distinct(), "primary", self.endpoints.descriptor)
-        failed = primary.where(f"NOT {is_object_reply('http_status', 'body')}")
+        wanted = tables.select("table_id").distinct()
+        primary = ask(wanted, "primary", self.endpoints.descriptor)
+        described = primary.where(is_object_reply("http_status", "body"))
+        failed = wanted.join(shuffled(described), "table_id", "anti")
         return primary.unionByName(ask(failed, "fallback", self.endpoints.fallback_descriptor))
 
     def value_replies(self, manifest: DataFrame) -> DataFrame:
@@ -153,7 +192,7 @@ class LiveService:
         return self._download(urls, "value_replies")
 
     def log(self) -> DataFrame:
-        """One row per request recorded in ``folder``, with its status or the reason it has none."""
+        """One row per attempt recorded in ``folder``, with its status or the reason it has none."""
         spark = self.catalog_urls.sparkSession
         asked = "table_id bigint, territory string, sliced boolean, chunk_no int"
         reader = spark.read.schema(f"url string, http_status int, {_ERROR}, {asked}")
@@ -162,16 +201,19 @@ class LiveService:
         return replies.selectExpr(table, "*")
 
     def _download(self, urls: DataFrame, table: str, **renamed: str) -> DataFrame:
-        spark, connect = urls.sparkSession, self.connect
-        number = unused_version(spark, f"{self.folder}/{table}.parquet")
-        path = f"{self.folder}/{table}.parquet/version={number}"
+        """A download that did not finish leaves its number, and so its journal, to the next."""
+        spark, connect, recorded = urls.sparkSession, self.connect, f"{self.folder}/{table}.parquet"
+        number = storage.unused_version(spark, recorded)
+        notes = storage.qualified(spark, f"{self.folder}/journal/{table}/version={number}")
+        journal = Journal(notes, self.backoff)
         schema = StructType(urls.schema.fields + StructType.fromDDL(_ANSWER_SCHEMA).fields)
-        names = schema.names
         answers = urls.repartition(self.connections, "url").mapInArrow(
-            lambda batches: _fetch_all(batches, connect(), names), schema
+            lambda batches: _fetch_all(batches, connect(), journal), schema
         )
         reply_id = F.monotonically_increasing_id() + (number << _ID_BITS)
-        answers.withColumn("reply_id", reply_id).withColumnsRenamed(renamed).write.parquet(path)
+        draft, path = f"{recorded}/_{uuid.uuid4().hex}", f"{recorded}/version={number}"
+        answers.withColumn("reply_id", reply_id).withColumnsRenamed(renamed).write.parquet(draft)
+        storage.rename(spark, draft, path)
         return spark.read.schema(f"{SCHEMAS[table]}, {_ERROR}").parquet(path)
 
 
@@ -180,17 +222,27 @@ def _url(template: str, column: str) -> str:
 
 
 def _fetch_all(
-    batches: Iterator[pa.RecordBatch], fetch: Fetch, names: list[str]
+    batches: Iterator[pa.RecordBatch], fetch: Fetch, journal: Journal
 ) -> Iterator[pa.RecordBatch]:
-    """One output batch per request, because a single body can be megabytes long."""
+    """One output batch per attempt, because a single body can be megabytes long."""
     for batch in batches:
-        for row, url in enumerate(batch["url"].to_pylist()):
-            started = time.monotonic()
-            try:
-                (status, body), error = fetch(url), None
-            except OSError as failure:
-                status, body, error = None, None, f"{type(failure).__name__}: {failure}"
-            elapsed_ms = int((time.monotonic() - started) * 1000)
-            answer = (datetime.now(UTC).replace(tzinfo=None), elapsed_ms, status, body, error)
-            columns = [pa.array([v], kind) for v, kind in zip(answer, _ANSWER_TYPES, strict=True)]
-            yield pa.record_batch(batch.slice(row, 1).columns + columns, names)
+        for row, request in enumerate(batch.to_pylist()):
+            attempt = partial(_attempt, fetch, request["url"])
+            for answer in journal.attempts(request, attempt, _is_final):
+                columns = pa.RecordBatch.from_pylist([answer], _ANSWER_TYPE).columns
+                names = batch.column_names + _ANSWER_TYPE.names
+                yield pa.record_batch(batch.slice(row, 1).columns + columns, names)
+
+
+def _attempt(fetch: Fetch, url: str) -> dict:
+    started = time.monotonic()
+    try:
+        answer = dict(zip(("http_status", "body"), fetch(url), strict=True))
+    except OSError as failure:
+        answer = {"error": f"{type(failure).__name__}: {failure}"}
+    elapsed_ms = int((time.monotonic() - started) * 1000)
+    return answer | {"fetched_at": time.time_ns() // 1000, "elapsed_ms": elapsed_ms}
+
+
+def _is_final(answer: dict) -> bool:
+    return "error" not in answer and answer["http_status"] not in _PASSING_STATUSES

@@ -13,12 +13,15 @@ from statcube.jobs.catalog import load_catalog
 from statcube.jobs.recording import record_harvest
 from statcube.operators import catalog, cube, descriptors, manifest, replies
 from statcube.plans import harvest
+from statcube.sources.journal import Backoff
+from statcube.sources.releases import new_release, open_release
 from statcube.sources.service import Endpoints, LiveService, RecordedService, http_connection
 from statcube.sources.tables import CUBE_COLUMNS, read_table
 from tests.builders import FOCUS, at, catalog_page, cell, descriptor, table, values, write_tables
 from tests.compare import assert_same_rows, rows_of, stated
 
 TWO_CELLS = values([cell(2024, FOCUS, 10), cell(2025, FOCUS, "7,5")])
+ONCE = Backoff(attempts=1)
 SPLIT = descriptor(categories=(60_000,))
 
 
@@ -64,12 +67,13 @@ def test_the_catalog_is_reused_until_refreshed_or_damaged(spark, service, tmp_pa
     later = write_tables(tmp_path / "later", catalog_pages=[catalog_page(9)])
     smaller = RecordedService(spark, later)
     assert load_catalog(spark, service, str(location)).report()["count"] == 4
-    written = "".join(part.read_text() for part in sorted(location.glob("*.json")))
+    written = "".join(part.read_text() for part in sorted(location.rglob("*.json")))
     assert [json.loads(line)["table_id"] for line in written.splitlines()] == [1, 2, 3, 4]
     assert "nº" in written
     assert load_catalog(spark, RecordedService(spark, "nowhere"), str(location)).tables.count() == 4
     assert load_catalog(spark, smaller, str(location), refresh=True).tables.count() == 1
-    (location / "_SUCCESS").unlink()
+    for mark in location.glob("*/_PUBLISHED"):
+        mark.unlink()
     assert load_catalog(spark, service, str(location)).tables.count() == 4
 
 
@@ -116,6 +120,18 @@ def test_values_keep_their_json_spelling(spark):
     assert decoded[4:10] == ("1", "true", '{"a":[1]}', "é", "12345678.50", "")
 
 
+def test_nested_values_come_back_as_written_but_for_their_layout(spark):
+    nested = ['{"A":1,"b":2}', "[1.50]", '[{"V":1e3},[],"a ]\\"}\\u00e9\\\\"]', "[" * 90 + "]" * 90]
+    cells = ", ".join(f'{{"NC": 1.0, "V" :\n {v}, "NN": ": [", "MC": 2.50}}' for v in nested)
+    bodies = [f"[{{}}, {cells}]", '[{}, {"V": [ 1.0 ,\t{ } ]}]']
+    bodies += ['[{}, {"V": [1,,]}]', '[{}, {"V": [1}]}]', '[{}, {"V": [1]}, [[2]]]']
+    decoded = replies.decode_cells(table(spark, "value_replies", [{"body": b} for b in bodies]))
+    assert [(row.nc, row.v, row.nn, row.mc) for row in sorted(decoded.collect())] == [
+        *(("1.0", value, ": [", "2.50") for value in nested),
+        ("", "[1.0,{}]", "", ""),
+    ]
+
+
 def test_every_field_keeps_its_numbers_as_written(spark, tmp_path):
     numbers = ["-0", "2016.50", "2e3", "33045570.0"]
     cells = (", ".join(f'"{name}": {n}' for name in replies.SERVICE_FIELDS) for n in numbers)
@@ -147,18 +163,18 @@ def test_one_failed_request_discards_only_its_table(spark, service, tmp_path):
         (1, "Tabela nº 1", "Teste", "10"),
         (1, "Tabela nº 1", "Teste", "7,5"),
     ]
-    failures = spark.read.parquet(f"{tmp_path}/failures").select("table_id", "reason", "chunk_no")
+    failures = open_release(spark, str(tmp_path)).read("failures")["table_id", "reason", "chunk_no"]
     assert sorted(failures.collect()) == [(2, "bad_status", 1), (3, "no_descriptor", None)]
     assert list(result.totals().values()) == [4, 2, 2, 2]
 
 
 def test_empty_outputs_keep_their_columns(spark, service, tmp_path):
     export.export_tables(spark, service, str(tmp_path), export.Scope(limit=1))
-    failures = spark.read.parquet(f"{tmp_path}/failures")
+    failures = spark.read.parquet(f"{tmp_path}/version=0/failures")
     assert failures.isEmpty() and len(failures.columns) == 6
-    assert spark.read.parquet(f"{tmp_path}/catalog").count() == 1
+    assert spark.read.parquet(f"{tmp_path}/version=0/catalog").count() == 1
     export.export_tables(spark, service, str(tmp_path), export.Scope(territories=["n2/9"]))
-    data = spark.read.parquet(f"{tmp_path}/data")
+    data = spark.read.parquet(f"{tmp_path}/version=1/data")
     assert data.isEmpty() and tuple(data.columns[3:]) == CUBE_COLUMNS
 
 
@@ -188,13 +204,14 @@ def test_the_curated_export_feeds_the_dashboard(spark, service, tmp_path):
     chosen = table(spark, "curated_tables", [{"sheet_alias": workbooks.DASHBOARD_SHEET}, {}])
     with pytest.raises(curated.IncompleteExport, match="table 2"):
         curated.export_curated(service, chosen, str(tmp_path))
-    assert not (tmp_path / "summary").exists()
+    assert not list(tmp_path.glob("version=*"))
 
     summary = curated.load_summary(service, chosen, str(tmp_path), strict=False).first()
     assert (summary.latest_year, summary.cards.change_since_first_year_pct) == (2025, -25)
     offline = replace(service, folder="nowhere")
     assert curated.load_summary(offline, chosen, str(tmp_path)).first() == summary
-    loaded = workbooks.read_dashboard_workbooks(spark, f"{tmp_path}/workbooks")
+    published = curated.workbook_folder(spark, str(tmp_path))
+    loaded = workbooks.read_dashboard_workbooks(spark, published)
     assert sorted(loaded.select("ref_year", "amount").collect()) == [(2024, 10), (2025, 7.5)]
 
 
@@ -266,7 +283,7 @@ def test_a_live_export_falls_back_records_and_asks_once(spark, tmp_path):
 
     urls = spark.createDataFrame([("catalog",)] * 2, "url string")
     endpoints = Endpoints("describe/{}", "again/{}", "get/{}")
-    live = LiveService(urls, str(tmp_path / "replies"), endpoints, lambda: fetch, connections=2)
+    live = LiveService(urls, str(tmp_path / "replies"), endpoints, lambda: fetch, 2, ONCE)
     result = export.export_tables(spark, live, str(tmp_path / "live"), export.Scope())
     reasons = dict(result.ledger.select("table_id", "reason").collect())
     assert reasons == {1: None, 2: "timeout", 3: "no_descriptor"}
@@ -302,11 +319,31 @@ def test_requests_that_are_not_sent_are_accounted_for_alike(spark, tmp_path):
     assert curated.read_summary(spark, str(tmp_path)).first().territory_name == "País"
 
 
-def test_only_accepted_unsliced_bodies_are_shuffled(spark, service, capsys):
-    series = spark.sql("SELECT 1L AS table_id, '' AS table_name, 'n1/1' AS territory")
-    export.download_series(service, series).cells.explain("formatted")
-    pushed = re.search("PushedFilters: .*", capsys.readouterr().out)[0]
-    assert "LessThan(http_status,400)" in pushed and "LessThanOrEqual(sliced,false)" in pushed
+def test_an_export_parses_each_body_once_and_shuffles_no_refused_one(spark, service, capsys):
+    requests = spark.sql(
+        "SELECT 2L table_id, 'n1/1' territory, false sliced, explode(sequence(0, 2)) chunk_no"
+    ).selectExpr("*", "string(NULL) AS skip_reason")
+    decoded = replies.decode_requests(requests, service.value_replies(requests))
+    decoded.explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("from_json(ArrayType(ArrayType(StructType(StructField(NC") == 1
+    assert "LessThanOrEqual(sliced,false)" in re.search("PushedFilters: .*", plan)[0]
+    assert re.search(r"if \(\(http_status#\d+ < 400\)\) body#\d+ else null", plan)
+    assert sorted(decoded.select("chunk_no", "cell_no", "outcome").collect()) == [
+        (0, 1, "ok"),
+        (0, 2, "ok"),
+        (1, None, "bad_status"),
+        (2, None, "no_reply"),
+    ]
+
+
+def test_an_export_that_loses_cells_is_not_published(spark, service, tmp_path):
+    whole = export.export_tables(spark, service, str(tmp_path), export.Scope())
+    with pytest.raises(export.CountMismatch), new_release(spark, str(tmp_path)) as release:
+        export.write_export(release, replace(whole, cells=whole.cells.where("cell_no = 1")))
+    current = export.read_export(spark, str(tmp_path))
+    assert current.counted == replace(current, counted=None).totals()
+    assert current.counted["cells_exported"] == current.cells.count() == 2
 
 
 def test_an_unreachable_service_leaves_the_catalog_alone(spark, service, tmp_path):
@@ -315,7 +352,8 @@ def test_an_unreachable_service_leaves_the_catalog_alone(spark, service, tmp_pat
 
     location = str(tmp_path / "catalog")
     load_catalog(spark, service, location)
-    down = LiveService(service.catalog_pages(), str(tmp_path / "replies"), connect=lambda: fetch)
+    pages = service.catalog_pages()
+    down = LiveService(pages, str(tmp_path / "replies"), connect=lambda: fetch, backoff=ONCE)
     with pytest.raises(ConnectionError, match="no catalog page"):
         load_catalog(spark, down, location, refresh=True)
     assert load_catalog(spark, down, location).tables.count() == 4
