@@ -1,9 +1,8 @@
 """Commentary that a language model writes on a dashboard selection, and the checks on it."""
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +13,12 @@ from statcube.operators.dashboard import resolve_selections
 from statcube.operators.indicators import INDICATORS
 from statcube.operators.joins import shuffled
 from statcube.operators.rows import latest_per_key
+from statcube.sources.reply_store import ReplyStore
 from statcube.sources.storage import checkpoint
 from statcube.spec import HOUSEHOLD_SIZE, CubeSpec
 
 # A model turns (selection_id, payload) rows into rows like those of ``commentary_replies``.
 Model = Callable[[DataFrame], DataFrame]
-# A client gets the instruction, one payload and the JSON Schema of the reply, and returns its text.
-Client = Callable[[str, str, dict], str]
 
 MIN_BULLETS, MAX_BULLETS = 3, 5
 REPLY_FIELDS = ("title", "summary", "bullets", "caution")
@@ -103,26 +101,12 @@ def recorded_model(replies: DataFrame) -> Model:
     return lambda asked: replies
 
 
-def client_model(connect: Callable[[], Client], connections: int = 8) -> Model:
-    """A model reached through ``connect()``, which is called once per task, on the executors.
+def client_model(store: ReplyStore) -> Model:
+    """A model that is asked from the executors, and only for payloads that ``store`` lacks.
 
-    A failed call becomes a reply without a status that carries its ``error``. Replies are stored
-    before anything reads them, so the model is not asked again for each use.
+    A failed call becomes a reply without a status that carries its ``error``.
     """
-
-    def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        client = connect()
-        for batch in batches:
-            answers = [_ask(client, payload) for payload in batch["payload"].to_pylist()]
-            bodies, errors = (pa.array([a[i] for a in answers], pa.string()) for i in (0, 1))
-            yield pa.record_batch([batch[0], bodies, errors], ["selection_id", "body", "error"])
-
-    def model(asked: DataFrame) -> DataFrame:
-        spread = asked.select("selection_id", "payload").repartition(connections, "selection_id")
-        answers = spread.mapInArrow(ask_all, "selection_id bigint, body string, error string")
-        return checkpoint(_as_replies(answers))
-
-    return model
+    return lambda asked: _as_replies(store.answer(asked, "selection_id", INSTRUCTION, REPLY_SCHEMA))
 
 
 def validate_replies(replies: DataFrame, *keep: str) -> DataFrame:
@@ -202,14 +186,6 @@ def check_figures(comments: DataFrame) -> DataFrame:
     ).selectExpr("*", "size(unsupported) = 0 AS grounded")
 
 
-def _ask(client: Client, payload: str) -> tuple[str | None, str | None]:
-    """The reply or the error. A client is the caller's code and may raise anything."""
-    try:
-        return client(INSTRUCTION, payload, REPLY_SCHEMA), None
-    except Exception as error:
-        return None, f"{type(error).__name__}: {error}"
-
-
 def _as_replies(answers: DataFrame) -> DataFrame:
     """One run asks once per selection, so the selection also identifies the reply."""
     return answers.selectExpr(

@@ -1,6 +1,8 @@
 """Commentary with models that are made up for the tests."""
 
 import json
+from collections import Counter
+from dataclasses import replace
 from collections import defaultdict
 
 import pytest
@@ -8,6 +10,7 @@ import pytest
 from statcube.operators import commentary
 from statcube.plans import dashboard
 from statcube.sources.tables import read_table
+from statcube.sources.reply_store import ReplyStore
 from tests.builders import FOCUS, PEER, SHARE, cell, readings, table
 from tests.compare import rows_of, stated
 
@@ -83,7 +86,8 @@ def test_a_client_is_asked_once_and_its_failures_stay_local(asked, tmp_path):
         bullets = ["Caiu 25,0%.", "É 2,8%.", "Será 9,9%."]
         return json.dumps({"title": "T", "summary": "S", "bullets": bullets, "caution": "C"})
 
-    comments = commentary.comment_on(asked, commentary.client_model(lambda: client, connections=2))
+    store = ReplyStore(str(tmp_path / "store"), lambda: client, connections=2)
+    comments = commentary.comment_on(asked, commentary.client_model(store))
     assert sorted(comments.select("selection_id", "outcome", "markdown").collect()) == [
         (1, "ok", "### T\n\nS\n\n- Caiu 25,0%.\n- É 2,8%.\n- Será 9,9%.\n\n**Cautela:** C"),
         (2, "no_answer", None),
@@ -94,3 +98,30 @@ def test_a_client_is_asked_once_and_its_failures_stay_local(asked, tmp_path):
     (checked,) = commentary.check_figures(comments).collect()
     assert checked[2:] == (3, ["9,9%"], False)
     assert sorted(calls.read_text().split()) == ["2024", "2025"]
+
+
+def test_equal_payloads_reruns_and_retried_tasks_share_one_call(spark, tmp_path, hot_keys):
+    calls = tmp_path / "calls"
+
+    def client(instruction: str, payload: str, schema: dict) -> str:
+        """A made-up model that fails once for one payload, and ends its worker once for another."""
+        with calls.open("a") as log:
+            log.write(f"{payload}\n")
+        failure = {"busy": RuntimeError, "fatal": SystemExit}.get(payload)
+        if failure and calls.read_text().count(payload) == 1:
+            raise failure(payload)
+        return f"{instruction} {payload}"
+
+    def answers(store: ReplyStore, payloads: list[str], instruction: str = "say") -> list[str]:
+        asked = spark.createDataFrame([*enumerate(payloads)], "id long, payload string")
+        replies = store.answer(asked, "id", instruction, {}).sort("id").collect()
+        return [reply.body or reply.error for reply in replies]
+
+    store = ReplyStore(str(tmp_path / "store"), lambda: client, connections=1)
+    payloads, said = [*"aaaabcdef", "fatal", "busy"], [f"say {x}" for x in [*"aaaabcdef", "fatal"]]
+    assert answers(store, payloads) == [*said, "RuntimeError: busy"]
+    assert answers(store, payloads) == [*said, "say busy"]
+    assert Counter(calls.read_text().split()) == Counter("abcdef", fatal=2, busy=2)
+    assert answers(store, ["a"], "shout") == ["shout a"]
+    assert answers(replace(store, model_name="other"), ["a"]) == ["say a"]
+    assert calls.read_text().split().count("a") == 3
