@@ -7,6 +7,8 @@ bands have no bound on their number, so they stay out of the board and are joine
 the selections that name them.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +17,11 @@ from statcube.operators.cube import band_columns, cell_pivot, paired_cells, slic
 from statcube.operators.indicators import INDICATORS
 from statcube.operators.joins import narrowed_to, shuffled
 from statcube.operators.reports import HOUSEHOLD_WORDING, Wording, with_place
-from statcube.operators.skew import KeyLoad, salted_join
+from statcube.operators.skew import KeyLoad, bucketed_join, salted_join
+from statcube.sources.storage import checkpoint
 from statcube.spec import HOUSEHOLD_SIZE, SERIES, CubeSpec
 
+_CATEGORY = (*SERIES, "category")
 _ACTIVE = "ref_year <> 0 AND array_size(categories) > 0"
 
 # A metric other than 'count' and 'share' shows counts in the trend and shares everywhere else.
@@ -25,6 +29,32 @@ _TREND_COUNTS = "metric IS DISTINCT FROM 'share'"
 _CHART_COUNTS = "metric <=> 'count'"
 
 
+@dataclass(frozen=True)
+class Boards:
+    """Stored :func:`series_boards`, with their ``place``, and :func:`other_categories`.
+
+    The first table is bucketed by series, and the second by series and category.
+    """
+
+    series: DataFrame
+    others: DataFrame
+    spec: CubeSpec = HOUSEHOLD_SIZE
+
+    def views(self, selections: DataFrame, wording: Wording = HOUSEHOLD_WORDING) -> DataFrame:
+        """The same as :func:`selection_views`; only the selections move, and no cube is read."""
+        distinct = checkpoint(selections.dropDuplicates(["selection_id"]))
+        wished_cells = bucketed_join(_other_wishes(distinct, self.spec), self.others, _CATEGORY)
+        completed = checkpoint(_with_others(distinct, wished_cells))
+        resolved = _with_year(bucketed_join(completed, self.series, SERIES, "left"), self.spec)
+        views = _views(self.spec, wording) | {"comparison": _compared(self.spec)}
+        return _answer(resolved, ["selection_id"], views)
+
+
+def other_categories(readings: DataFrame, spec: CubeSpec = HOUSEHOLD_SIZE) -> DataFrame:
+    """The count and share, per series and year, of every category that is not a band."""
+    return paired_cells(_other_readings(readings, spec), spec)
+
+
 def series_boards(readings: DataFrame, spec: CubeSpec = HOUSEHOLD_SIZE) -> DataFrame:
     """One row per series: its ``years`` in order, its baseline and the bands it ever counts."""
     year = record(
@@ -53,11 +83,11 @@ def resolve_selections(
     load = KeyLoad.measure(selections, SERIES)
     distinct = selections.dropDuplicates(["selection_id"])
     boards = series_boards(narrowed_to(readings, selections, SERIES), spec)
-    others = _other_points(selections, readings, spec, load)
-    with_others = distinct.join(shuffled(others), "selection_id", "left")
-    joined = _with_board(with_others, boards, spec, load)
-    compared = f"concat(coalesce({_band_points(spec)}, array()), coalesce(others, array()))"
-    return joined.withColumn("compared", F.expr(compared))
+    wishes = _other_wishes(selections, spec)
+    cells = paired_cells(narrowed_to(_other_readings(readings, spec), wishes, _CATEGORY), spec)
+    wished_cells = salted_join(wishes.distinct(), cells, _CATEGORY, "selection_id", load=load)
+    joined = _with_board(_with_others(distinct, wished_cells), boards, spec, load)
+    return joined.withColumn("compared", F.expr(_compared(spec)))
 
 
 def selection_views(
@@ -155,28 +185,30 @@ def _with_year(boards: DataFrame, spec: CubeSpec) -> DataFrame:
     return boards.selectExpr("*", chosen).select("*", *cells).select("*", *named(**INDICATORS))
 
 
-def _other_points(
-    selections: DataFrame, readings: DataFrame, spec: CubeSpec, load: KeyLoad
-) -> DataFrame:
-    """Per selection, the points of its categories that are not bands, by name and year."""
-    bands = literals(spec.bands)
-    wanted = selections.selectExpr(
-        "selection_id",
-        *SERIES,
-        "metric",
-        "start_year",
-        "end_year",
-        f"explode(array_except(categories, array({bands}))) AS category",
-    )
-    others = readings.where(f"category IS NULL OR category NOT IN ({bands})").fillna("", "category")
-    named_by = [*SERIES, "category"]
-    cells = paired_cells(narrowed_to(others, wanted, named_by), spec)
-    points = salted_join(wanted.distinct(), cells, named_by, "selection_id", load=load).where(
+def _other_wishes(selections: DataFrame, spec: CubeSpec) -> DataFrame:
+    """One row for each category of a selection that is not a band."""
+    each = f"explode(array_except(categories, array({literals(spec.bands)}))) AS category"
+    return selections.selectExpr("selection_id", *SERIES, "metric", "start_year", "end_year", each)
+
+
+def _other_readings(readings: DataFrame, spec: CubeSpec) -> DataFrame:
+    is_other = f"category IS NULL OR category NOT IN ({literals(spec.bands)})"
+    return readings.where(is_other).fillna("", "category")
+
+
+def _with_others(selections: DataFrame, wished_cells: DataFrame) -> DataFrame:
+    """Add ``others``: the points of the categories that are not bands, by name and year."""
+    points = wished_cells.where(
         f"ref_year BETWEEN start_year AND end_year AND IF({_CHART_COUNTS}, has_count, has_share)"
     )
     amount = f"IF({_CHART_COUNTS}, count_amount, share_amount)"
     point = record(category="category", ref_year="ref_year", amount=amount)
-    return points.groupBy("selection_id").agg(*named(others=f"sort_array(collect_list({point}))"))
+    others = points.groupBy("selection_id").agg(*named(others=f"sort_array(collect_list({point}))"))
+    return selections.join(shuffled(others), "selection_id", "left")
+
+
+def _compared(spec: CubeSpec) -> str:
+    return f"concat(coalesce({_band_points(spec)}, array()), coalesce(others, array()))"
 
 
 def _views(spec: CubeSpec, wording: Wording) -> dict[str, str]:
