@@ -8,6 +8,14 @@ _CELLS_AT_ONCE = 1 << 20
 _NO_CHARACTER = 0x110000
 
 
+def each_within_edits(needles: pa.Array, contexts: pa.Array, edits: pa.Array) -> pa.Array:
+    """:func:`within_edits` for a list of contexts per needle."""
+    sizes = pc.list_value_length(contexts).to_numpy()
+    rows = np.repeat(np.arange(len(sizes)), sizes)
+    verdicts = within_edits(needles.take(rows), contexts.flatten(), edits.take(rows))
+    return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()).astype(np.int32), verdicts)
+
+
 def within_edits(needles: pa.Array, contexts: pa.Array, edits: pa.Array) -> pa.Array:
     """For each row, whether some substring of the context is at most ``edits`` from the needle."""
     lengths = pc.utf8_length(needles).to_numpy()

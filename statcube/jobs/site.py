@@ -1,10 +1,14 @@
 """Publishing the blogs' listing index and search index."""
 
+from dataclasses import fields
+
 from pyspark.sql import DataFrame, SparkSession
 
 from statcube.operators.listings import LISTING, listing_index, ordered_listings
+from statcube.operators.matching import TextIndex
 from statcube.operators.posts import apply_defaults, document_index, folder_defaults
-from statcube.operators.search import section_index
+from statcube.operators.search import index_entries, section_index
+from statcube.sources.releases import new_release, open_release
 from statcube.sources.site_files import read_site_folder
 from statcube.sources.storage import checkpoint, publish_json, read_json
 
@@ -42,3 +46,15 @@ def build_search_index(pages: DataFrame, folder: str) -> DataFrame:
     published = read_json(pages.sparkSession, f"{folder}/search", _SEARCH_INDEX_SCHEMA)
     ours = {published_name: name for name, published_name in _PUBLISHED_NAMES.items()}
     return published.drop("objectID").withColumnsRenamed(ours)
+
+
+def store_postings(entries: DataFrame, folder: str) -> TextIndex:
+    """Publish in ``folder`` all that searches need of a table like ``search_entries``."""
+    with new_release(entries.sparkSession, folder) as release:
+        return index_entries(entries, release.write)
+
+
+def open_postings(spark: SparkSession, folder: str) -> TextIndex:
+    """The index that :func:`store_postings` last published in ``folder``."""
+    release = open_release(spark, folder)
+    return TextIndex(*(release.read(dataset.name) for dataset in fields(TextIndex)))

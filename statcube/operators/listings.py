@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from statcube.functions.sql import literal, literals, named
 from statcube.functions.text import fold_case
 from statcube.operators.joins import shuffled
-from statcube.operators.matching import find_matches
+from statcube.operators.matching import TextIndex
 from statcube.operators.posts import DATE_LABEL, DOCUMENT, FOLDERS, HREF, only_posts
 from statcube.operators.skew import KeyLoad, in_order, salted_join
 from statcube.sources.storage import checkpoint
@@ -155,9 +155,8 @@ def browse(requests: DataFrame, posts: DataFrame) -> DataFrame:
         *DOCUMENT, "title", "author", "post_date", "categories", f"{DATE_LABEL} AS date_label"
     )
     needles = asked.where("needle <> ''").select("site_id", "needle")
-    searched = dict.fromkeys(["date_label", "title", "author"], 1)
-    found = find_matches(posts, needles, ["file_path"], searched).drop("score")
-    matching = found.join(shuffled(posts), list(DOCUMENT))
+    index = TextIndex.build(posts, ["file_path"], ["date_label", "title", "author"])
+    matching = index.matches(needles, [1, 1, 1], keep=posts.drop("site_id").columns).drop("score")
     matching = matching.unionByName(posts.selectExpr("*", "'' AS needle"))
     tagged = matching.selectExpr("*", _EVERY_TAG)
     rows = salted_join(tagged, views, ["site_id", "needle", "tag"], "file_path", load=load)

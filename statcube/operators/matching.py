@@ -1,150 +1,165 @@
-"""Matching a site's many search strings against its many texts, by an equi-join on short grams.
+"""An index of many sites' texts that answers whole tables of near-exact substring searches.
 
-A needle without edits occurs only where its first nine characters do. Any other is cut into
-``edits // 2 + 1`` parts, and in any match one part is within a single edit; ten characters of that
-part and of the text are then equal once each has lost one. So a needle is checked only where it
-nearly stands, however many needles share a common word.
-
-The grams of the texts are many, and those that no needle asks for never reach a shuffle.
+The postings give every text that could match, and so the highest score that it could reach. Texts
+are then read in the order of that score, and only until no other could still be among the best.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statcube.functions.fuzzy import within_edits
-from statcube.functions.sql import named, once, record
+from statcube.functions.fuzzy import each_within_edits
+from statcube.functions.sql import named, once
 from statcube.functions.text import fold_case
-from statcube.operators.joins import fits_broadcast, shuffled
-from statcube.operators.skew import salted_join
-from statcube.sources.storage import checkpoint
-
-CHARACTERS_PER_EDIT = 10
-
-_GRAM = CHARACTERS_PER_EDIT - 1
-_MAX_FILTER_WORDS = 1 << 22
-_SITE_HASH = "xxhash64(bigint(site_id))"
-
-
-def find_matches(
-    texts: DataFrame,
-    needles: DataFrame,
-    key: Sequence[str],
-    weights: Mapping[str, int],
-    fuzzy: bool = False,
+from statcube.operators.joins import fits_broadcast
+from statcube.operators.postings import (
+    CHARACTERS_PER_EDIT,
+    NEEDLE_WEIGHT,
+    gram_frequencies,
+    possible_places,
+    postings_of,
+)
+from statcube.operators.skew import KeyLoad, salted_join
+from statcube.sources.storage import checkpoint, staged
+
+QUERY = ("site_id", "needle")
+
+# Places within so many characters of each other are checked together.
+_STRETCH = 16
+# The first round reads this many texts per wanted hit, as a few candidates will not match.
+_READ_PER_HIT = 2
+
+
+@dataclass(frozen=True)
+class TextIndex:
+    """``texts`` has the indexed rows, their case-folded ``fields`` and an ascending ``text_no``."""
+
+    texts: DataFrame
+    postings: DataFrame
+    grams: DataFrame
+
+    @classmethod
+    def build(
+        cls,
+        rows: DataFrame,
+        order: Sequence[str],
+        fields: Sequence[str],
+        store: Callable[[DataFrame, str], DataFrame] = staged,
+    ) -> "TextIndex":
+        """Index ``fields`` of rows that ``order`` ranks, without ties, within their ``site_id``.
+
+        ``store`` writes a named table and reads it back. Files hold ranges of sites, so a search
+        skips those of other sites, and a large site is spread over many.
+        """
+        # A byte of text is much work here, so the number of tasks is not left to the size in bytes.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ranked = rows.repartitionByRange(tasks, "site_id", *order)
+        added = named(
+            text_no="monotonically_increasing_id()",
+            fields=f"array({', '.join(map(fold_case, fields))})",
+        )
+        texts = store(ranked.sortWithinPartitions("site_id", *order).select("*", *added), "texts")
+        postings = store(postings_of(texts), "postings")
+        return cls(texts, postings, store(gram_frequencies(postings), "grams"))
+
+    def matches(
+        self, needles: DataFrame, weights: Sequence[int], keep: Sequence[str], fuzzy: bool = False
+    ) -> DataFrame:
+        """Each needle with the ``keep`` columns of every text of its site in which it occurs.
+
+        ``needles`` has ``site_id`` and a case-folded, non-empty ``needle``, which if ``fuzzy`` is
+        allowed one edit per ``CHARACTERS_PER_EDIT``. The ``score`` adds up the positive ``weights``
+        of the fields that match; a null field never does.
+        """
+        candidates = self._candidates(needles, weights, fuzzy)
+        scored = _scored(self.with_texts(candidates), weights, keep, fuzzy)
+        return scored.where("score > 0").select(*QUERY, *keep, "score")
+
+    def best_matches(
+        self, needles: DataFrame, weights: Sequence[int], keep: Sequence[str], limit: int
+    ) -> DataFrame:
+        """Exactly the first ``limit`` fuzzy :meth:`matches` by score and order, with hit_pos."""
+        candidates, n_read = self._candidates(needles, weights, True), _READ_PER_HIT * limit
+        likeliest = self.with_texts(_top(candidates, "reach", n_read), counted_as=candidates)
+        scored = checkpoint(_scored(likeliest, weights, keep, True))
+
+        hits = f"sort_array(collect_list({_standing('score')}) FILTER (WHERE score > 0))"
+        progress = named(
+            n_read="count(*)", last=f"max({_standing('reach')})", bar=f"get({hits}, {limit - 1:d})"
+        )
+        unsettled = scored.groupBy(*QUERY).agg(*progress)
+        unsettled = unsettled.where(f"n_read = {n_read:d} AND (bar IS NULL OR last < bar)")
+        if not unsettled.isEmpty():
+            unread = salted_join(candidates, unsettled, QUERY, "text_no")
+            can_place = "{0} > last AND (bar IS NULL OR {0} < bar)".format(_standing("reach"))
+            contenders = checkpoint(unread.where(can_place).select(candidates.columns))
+            scored = scored.union(_scored(self.with_texts(contenders), weights, keep, True))
+        best = _top(scored.where("score > 0"), "score", limit)
+        return best.select(*QUERY, "hit_pos", "text_no", *keep, "score")
+
+    def with_texts(self, rows: DataFrame, counted_as: DataFrame | None = None) -> DataFrame:
+        """Rows of a needle and a text_no, with the columns of that text.
+
+        Either ``rows`` is stored, or it is a part of the stored table ``counted_as``.
+        """
+        whole, on = rows if counted_as is None else counted_as, ["site_id", "text_no"]
+        weight, low, high = whole.selectExpr(NEEDLE_WEIGHT, "min(text_no)", "max(text_no)").first()
+        texts = self.texts.where(F.col("text_no").between(low, high))
+        texts = texts.drop(*set(rows.columns) - set(on))
+        if fits_broadcast(weight):
+            return texts.join(F.broadcast(rows), on)
+        return salted_join(rows, texts, on, "needle", load=KeyLoad.measure(whole, ["text_no"]))
+
+    def _candidates(self, needles: DataFrame, weights: Sequence[int], fuzzy: bool) -> DataFrame:
+        """Per needle and text: the score within ``reach``, and the ``spots`` to check for edits."""
+        edits = f"int(length(needle) div {CHARACTERS_PER_EDIT})" if fuzzy else "0"
+        needles = needles.select(*QUERY).distinct().select("*", *named(edits=edits))
+        spot = f"floor(start / {_STRETCH}) * {len(weights)} + field_no"
+        found = named(
+            reach=" + ".join(f"IF(any(field_no = {n}), {w:d}, 0)" for n, w in enumerate(weights)),
+            spots=f"collect_set(IF(edits > 0, {spot}, NULL))",
+        )
+        places = possible_places(self.postings, self.grams, needles)
+        return checkpoint(places.groupBy(*QUERY, "edits", "text_no").agg(*found))
+
+
+def _scored(
+    pairs: DataFrame, weights: Sequence[int], keep: Sequence[str], fuzzy: bool
 ) -> DataFrame:
-    """One row per needle and text of the same ``site_id`` in which it occurs, with a ``score``.
-
-    ``needles`` has ``site_id`` and a case-folded, non-empty ``needle``, which if ``fuzzy`` is
-    allowed one edit per ``CHARACTERS_PER_EDIT``. ``key`` identifies a row of ``texts`` within its
-    site; ``weights`` names the fields to search and what each adds to the score.
-    """
-    edits = f"int(length(needle) div {CHARACTERS_PER_EDIT})" if fuzzy else "0"
-    probes = checkpoint(_probes(needles.distinct().select("*", *named(edits=edits))))
-    identity = {name: name for name in ("site_id", *key)}
-    each_field = (
-        record(field=record(**identity, no=str(no)), text=fold_case(name))
-        for no, name in enumerate(weights)
+    """The true score of each candidate. Only fields without a literal match reach Python."""
+
+    def scored(rows: DataFrame, is_match: str) -> DataFrame:
+        score = " + ".join(f"IF({is_match.format(n)}, {w:d}, 0)" for n, w in enumerate(weights))
+        return rows.select(*QUERY, "text_no", "reach", *keep, once(score=score))
+
+    exact = scored(pairs.where("edits = 0"), "contains(fields[{}], needle)")
+    if not fuzzy:
+        return exact
+    field = f"int(pmod(spot, {len(weights)}))"
+    start = f"int(floor(spot / {len(weights)})) * {_STRETCH} - edits"
+    width = f"{_STRETCH} + length(needle) + 2 * edits"
+    context = f"substring(fields[{field}], greatest({start}, 0) + 1, {width})"
+    doubts = (
+        pairs.where("edits > 0")
+        .select("*", once(literal="transform(fields, text -> contains(text, needle))"))
+        .withColumn("spots", F.expr(f"filter(spots, spot -> NOT literal[{field}])"))
+        .select("*", once(contexts=f"transform(spots, spot -> {context})"))
     )
-    fields = texts.selectExpr("site_id AS site_id", f"inline(array({', '.join(each_field)}))")
-    # A byte of text is much work here, so the number of tasks is not left to the size in bytes.
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fields = fields.where("text <> ''").repartition(tasks, "field")
-
-    # Nearby places are checked together, and one is enough for a needle that its gram covers.
-    place = f"IF(length(needle) > {_GRAM}, (at - lead) div 16, NULL)"
-    candidates = _meetings(fields, probes).groupBy("field", "needle", "edits", *named(place=place))
-    candidates = candidates.agg(*named(begin="min(at - lead)", last="max(at - lead)"))
-    width = "nvl2(place, last - begin, 0) + length(needle) + 2 * edits + 2"
-    context = f"substring(text, greatest(begin - edits, 1), {width})"
-    is_match = F.arrow_udf(within_edits, "boolean")("needle", "context", "edits")
-    matches = (
-        candidates.join(shuffled(fields), "field")
-        .select("field", "needle", "edits", once(context=context))
-        .where(is_match)
-    )
-    score = " + ".join(f"IF(any(no = {no}), {w:d}, 0)" for no, w in enumerate(weights.values()))
-    found = matches.select("field.*", "needle").groupBy("site_id", *key, "needle")
-    return found.agg(*named(score=score))
-
-
-def _probes(needles: DataFrame) -> DataFrame:
-    """Each needle's grams, with the ``lead`` of characters before them.
-
-    Of a part's windows the one around a space is taken if there is one: two words are rarer
-    together than either.
-    """
-    part_size = "length(needle) div (edits div 2 + 1)"
-    windows = f"sequence(part * ({part_size}), (part + 1) * ({part_size}) - {CHARACTERS_PER_EDIT})"
-    space = f"instr(substring(needle, lead + 1, {CHARACTERS_PER_EDIT}), ' ')"
-    rarest = f"array_min(transform({windows}, lead -> (abs({space} - 5.5) AS off, lead AS lead)))"
-    parts = needles.selectExpr("*", "explode(sequence(0, edits div 2)) AS part").selectExpr(
-        "*",
-        f"int(IF(edits = 0, 0, {rarest}.lead)) AS lead",
-        f"least(length(needle), {_GRAM}) AS size",
-        f"{_code_points('needle')} AS codes",
-    )
-    gaps = parts.selectExpr("*", "explode(sequence(IF(edits = 0, size, 0), size)) AS gap")
-    codes = (f"codes[lead + IF({i} < gap, {i}, {i + 1})]" for i in range(_GRAM))
-    terms = (f"IF({i} < size, {_placed(code, i)}, 0L)" for i, code in enumerate(codes))
-    gram = " ^ ".join([_SITE_HASH, *terms])
-    return gaps.select("site_id", "needle", "edits", "lead", "size", *named(gram=gram))
-
-
-def _meetings(fields: DataFrame, probes: DataFrame) -> DataFrame:
-    """Every probe with each field and position ``at`` that has its gram."""
-    summary = "count(*)", "sort_array(collect_set(size))", "max(edits)"
-    n_probes, sizes, edits = probes.selectExpr(*summary).first()
-    # A character counts at its own place in the window or, after a gap, one place earlier.
-    window = [f"coalesce(get(codes, at + {i}), -1)" for i in range(_GRAM + 1)]
-    own = {f"own{i}": _placed(code, i) for i, code in enumerate(window[:-1])}
-    moved = {f"moved{i}": _placed(code, i) for i, code in enumerate(window[1:])}
-    plain = [[*own][:size] for size in sizes or [1]]
-    # A gram that lacks its first or last character is a plain one.
-    gapped = [[*own][:gap] + [*moved][gap:] for gap in range(1, _GRAM) if edits]
-    hashes = ", ".join(" ^ ".join(["site", *terms]) for terms in plain + gapped)
-
-    def grams(rows: DataFrame, *keep: str) -> DataFrame:
-        places = rows.selectExpr("*", "posexplode(codes) AS (at, code)")
-        terms = places.select("*", *named(site=_SITE_HASH, **own, **moved))
-        exploded = f"posexplode(array({hashes})) AS (shape, gram)"
-        return terms.selectExpr("field", "at", *keep, exploded)
-
-    def coded(rows: DataFrame) -> DataFrame:
-        return rows.select("site_id", "field", once(codes=_code_points("text")))
-
-    if fits_broadcast(n_probes):
-        searched = fields.join(F.broadcast(probes.select("site_id")), "site_id", "semi")
-        met = grams(coded(searched)).join(F.broadcast(probes), "gram")
-    else:
-        searched = salted_join(coded(fields), _gram_filters(probes), ["site_id"], "field")
-        asked = f"getbit(bits[{_word('size(bits)')}], int(gram & 63)) = 1"
-        kept = checkpoint(grams(searched, "bits").where(asked).drop("bits"))
-        met = salted_join(kept, probes, ["gram"], "field")
-    return met.where(f"field.site_id = site_id AND (edits > 0 OR shape < {len(plain)})")
-
-
-def _gram_filters(probes: DataFrame) -> DataFrame:
-    """Per site, a bitmap with one bit set for each of its grams and about 63 others clear."""
-    sites = probes.groupBy("site_id").agg(*named(words=f"least(count(*), {_MAX_FILTER_WORDS})"))
-    marks = salted_join(probes, sites, ["site_id"], "gram").selectExpr(
-        "site_id", f"{_word('words')} AS word", "shiftleft(1L, int(gram & 63)) AS bits"
-    )
-    blank = sites.selectExpr("site_id", "explode(sequence(0, int(words) - 1))", "0L")
-    words = marks.union(blank).groupBy("site_id", "word").agg(*named(bits="bit_or(bits)"))
-    return words.groupBy("site_id").agg(*named(bits="sort_array(collect_list((word, bits))).bits"))
-
-
-def _word(words: str) -> str:
-    return f"int(pmod(shiftright(gram, 6), {words}))"
+    check = F.arrow_udf(each_within_edits, "array<boolean>")
+    checked = doubts.withColumn("near", check("needle", "contexts", "edits"))
+    near = f"transform(filter(spots, (spot, i) -> near[i]), spot -> {field})"
+    checked = checked.select("*", once(near_fields=near))
+    return exact.union(scored(checked, "literal[{0}] OR array_contains(near_fields, {0})"))
 
 
-def _code_points(text: str) -> str:
-    """An array can be indexed, whereas a substring of text is searched for from its start."""
-    return f"transform(split({text}, ''), character -> ascii(character))"
+def _top(rows: DataFrame, score: str, limit: int) -> DataFrame:
+    """Spark keeps only each task's own best rows of a needle before it shuffles them."""
+    place = f"row_number() OVER (PARTITION BY {', '.join(QUERY)} ORDER BY {score} DESC, text_no)"
+    return rows.selectExpr("*", f"{place} AS hit_pos").where(f"hit_pos <= {limit:d}")
 
 
-def _placed(code: str, place: int) -> str:
-    """A character's term in a gram's hash, the exclusive or of all its terms and its site's."""
-    return f"xxhash64(shiftleft({code}, 4) | {place})"
+def _standing(score: str) -> str:
+    """A value that is less for the better of two texts."""
+    return f"named_struct('tier', -{score}, 'text_no', text_no)"

@@ -3,16 +3,18 @@
 Equal queries to one site are answered once; the answer is handed to each request last.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from statcube.functions import markup
 from statcube.functions.arrow import map_values
 from statcube.functions.sql import named, record
 from statcube.functions.text import fold_case, normalize_label, snippet
-from statcube.operators.matching import find_matches
+from statcube.operators.matching import QUERY, TextIndex
 from statcube.operators.rows import latest_per_key
 from statcube.operators.skew import KeyLoad, salted_join
-from statcube.sources.storage import checkpoint
+from statcube.sources.storage import checkpoint, staged
 
 # What a match in each field adds to a hit's score.
 FIELD_WEIGHTS = {"title": 20, "section_title": 20, "entry_text": 10}
@@ -22,8 +24,7 @@ SHOWN_PER_PAGE = 3
 
 ENTRIES_TYPE = "array<struct<href:string,title:string,section_title:string,entry_text:string>>"
 
-_QUERY = ("site_id", "needle")
-_PER_QUERY = f"PARTITION BY {', '.join(_QUERY)}"
+_PER_QUERY = f"PARTITION BY {', '.join(QUERY)}"
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
@@ -69,25 +70,33 @@ def section_index(pages: DataFrame) -> DataFrame:
     return entry_rows(with_entries(latest_pages(pages)))
 
 
-def search_ranked(requests: DataFrame, entries: DataFrame, limit: int = HIT_LIMIT) -> DataFrame:
+def index_entries(
+    entries: DataFrame, store: Callable[[DataFrame, str], DataFrame] = staged
+) -> TextIndex:
+    """Prepare a table like ``search_entries`` for any number of searches."""
+    rows = entries.select("site_id", "href", "entry_id", *FIELD_WEIGHTS)
+    return TextIndex.build(rows, ["href", "entry_id"], list(FIELD_WEIGHTS), store)
+
+
+def search_ranked(requests: DataFrame, index: TextIndex, limit: int = HIT_LIMIT) -> DataFrame:
     """The best hits of each search: case-insensitive, anywhere, one edit per ten characters."""
-    hits = _best_hits(requests, entries, limit)
-    return _per_request(requests, hits.select(*_QUERY, "hit_pos", "entry_id", "href", "score"))
+    hits = _best_hits(requests, index, limit)
+    return _per_request(requests, hits.select(*QUERY, "hit_pos", "entry_id", "href", "score"))
 
 
-def search_snippets(requests: DataFrame, entries: DataFrame, limit: int = HIT_LIMIT) -> DataFrame:
+def search_snippets(requests: DataFrame, index: TextIndex, limit: int = HIT_LIMIT) -> DataFrame:
     """Each hit's text, marked and clipped around the first literal match if there is one."""
-    hits = _with_snippets(_best_hits(requests, entries, limit), entries)
-    return _per_request(requests, hits.select(*_QUERY, "hit_pos", "entry_id", "marked", "snippet"))
+    hits = _with_snippets(_best_hits(requests, index, limit), index)
+    return _per_request(requests, hits.select(*QUERY, "hit_pos", "entry_id", "marked", "snippet"))
 
 
 def search_results(
-    requests: DataFrame, entries: DataFrame, limit: int = HIT_LIMIT, shown: int = SHOWN_PER_PAGE
+    requests: DataFrame, index: TextIndex, limit: int = HIT_LIMIT, shown: int = SHOWN_PER_PAGE
 ) -> DataFrame:
     """Each search as the site shows it: pages by their best hit, a few hits of each."""
     per_page = f"{_PER_QUERY}, page_href"
     grouped = (
-        _best_hits(requests, entries, limit)
+        _best_hits(requests, index, limit)
         .selectExpr("*", "substring_index(href, '#', 1) AS page_href")
         .selectExpr(
             "*",
@@ -104,8 +113,8 @@ def search_results(
     )
     place = ["page_pos", "item_pos", "page_href", "entry_id"]
     content = ["title", "section_title", "snippet", "hidden_hits", "matching_pages"]
-    shown_hits = _with_snippets(grouped, entries)
-    return _per_request(requests, shown_hits.select(*_QUERY, *place, *content))
+    shown_hits = _with_snippets(grouped, index)
+    return _per_request(requests, shown_hits.select(*QUERY, *place, *content))
 
 
 def _searches(requests: DataFrame) -> DataFrame:
@@ -113,21 +122,16 @@ def _searches(requests: DataFrame) -> DataFrame:
     return searches.selectExpr("request_id", "site_id", f"{fold_case('query_text')} AS needle")
 
 
-def _best_hits(requests: DataFrame, entries: DataFrame, limit: int) -> DataFrame:
-    needles = _searches(requests).select(*_QUERY)
-    matches = find_matches(entries, needles, ["href", "entry_id"], FIELD_WEIGHTS, fuzzy=True)
-    rank = f"row_number() OVER ({_PER_QUERY} ORDER BY score DESC, href, entry_id)"
-    return matches.selectExpr("*", f"{rank} AS hit_pos").where(f"hit_pos <= {limit:d}")
+def _best_hits(requests: DataFrame, index: TextIndex, limit: int) -> DataFrame:
+    weights = list(FIELD_WEIGHTS.values())
+    return index.best_matches(_searches(requests), weights, ["entry_id", "href"], limit)
 
 
-def _with_snippets(hits: DataFrame, entries: DataFrame) -> DataFrame:
-    texts = entries.selectExpr(
-        "entry_id", "title", "section_title", "entry_text", f"{fold_case('entry_text')} AS folded"
-    )
+def _with_snippets(hits: DataFrame, index: TextIndex) -> DataFrame:
     clipped = snippet("entry_text", "match_at", "length(needle)")
-    return salted_join(checkpoint(hits), texts, ["entry_id"], "needle").selectExpr(
+    return index.with_texts(checkpoint(hits)).selectExpr(
         "*",
-        "instr(folded, needle) AS match_at",
+        f"instr(fields[{list(FIELD_WEIGHTS).index('entry_text')}], needle) AS match_at",
         "coalesce(match_at > 0, false) AS marked",
         f"IF(marked, {clipped}, entry_text) AS snippet",
     )
@@ -135,5 +139,5 @@ def _with_snippets(hits: DataFrame, entries: DataFrame) -> DataFrame:
 
 def _per_request(requests: DataFrame, answers: DataFrame) -> DataFrame:
     searches = _searches(requests)
-    load = KeyLoad.measure(searches, _QUERY)
-    return salted_join(searches.distinct(), answers, _QUERY, "request_id", load=load).drop(*_QUERY)
+    load = KeyLoad.measure(searches, QUERY)
+    return salted_join(searches.distinct(), answers, QUERY, "request_id", load=load).drop(*QUERY)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statcube.jobs import site
 from statcube.operators import listings, posts, search
+from statcube.operators.matching import TextIndex
 from statcube.operators.tagging import suggest_tags
 from statcube.sources.storage import checkpoint, work_folder
 from statcube.sources.tables import read_table
@@ -96,17 +97,17 @@ def search_index_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_ranked(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 best near-exact matches of each search, titles and headings above text."""
-    return search.search_ranked(*_requests_and_entries(spark, folder))
+    return search.search_ranked(*_requests_and_index(spark, folder))
 
 
 def search_snippets(spark: SparkSession, folder: str) -> DataFrame:
     """Each hit's text, clipped around its marked match."""
-    return search.search_snippets(*_requests_and_entries(spark, folder))
+    return search.search_snippets(*_requests_and_index(spark, folder))
 
 
 def site_search(spark: SparkSession, folder: str) -> DataFrame:
     """Each search as the site shows it: hits grouped by page, with snippets."""
-    return search.search_results(*_requests_and_entries(spark, folder))
+    return search.search_results(*_requests_and_index(spark, folder))
 
 
 def _post_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,5 +119,7 @@ def _credited_posts(spark: SparkSession, folder: str) -> DataFrame:
     return posts.apply_defaults(posts.document_index(_post_files(spark, folder)), defaults)
 
 
-def _requests_and_entries(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, folder, "site_requests"), read_table(spark, folder, "search_entries")
+def _requests_and_index(spark: SparkSession, folder: str) -> tuple[DataFrame, TextIndex]:
+    entries = read_table(spark, folder, "search_entries")
+    index = site.store_postings(entries, work_folder(spark, "postings"))
+    return read_table(spark, folder, "site_requests"), index

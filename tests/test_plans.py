@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from statcube.operators.matching import TextIndex
+from statcube.operators.postings import possible_places
 from statcube.plans.registry import QUERIES
 from statcube.sources.tables import SCHEMAS
 from tests.builders import write_tables
@@ -55,10 +57,19 @@ def test_a_front_page_is_a_top_k(plan):
     assert operators(plan("post_listing")).count("WindowGroupLimit") == 2
 
 
-def test_search_joins_in_spark_and_only_checks_candidates_in_python(plan):
-    explained = plan("search_ranked")
-    assert re.search(r"Right keys \[\d\]: \[.*gram#", explained)
-    assert [step for step in operators(explained) if "Arrow" in step] == ["ArrowEvalPython"]
+def test_a_literal_search_needs_no_python(spark, capsys):
+    texts = spark.sql("SELECT 1L AS site_id, 1 AS id, 'abc' AS needle")
+    TextIndex.build(texts, ["id"], ["needle"]).matches(texts, [1], ["id"]).explain()
+    assert not re.search("Python|Arrow", capsys.readouterr().out)
+
+
+def test_searches_go_to_the_postings_which_stay_in_place(spark, capsys):
+    texts = spark.sql("SELECT 1L AS site_id, 0 AS edits, 'abc' AS needle")
+    index = TextIndex.build(texts, ["needle"], ["needle"])
+    possible_places(index.postings, index.grams, texts).explain("formatted")
+    explained = capsys.readouterr().out
+    assert "Exchange" not in operators(explained) and "BroadcastHashJoin" in operators(explained)
+    assert "LessThanOrEqual(site_id,1)" in re.search(r"PushedFilters: .*", explained)[0]
 
 
 def test_categories_beyond_the_bands_are_narrowed_to_those_asked_for(plan):

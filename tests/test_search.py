@@ -7,13 +7,14 @@ import re
 
 import pytest
 
-from statcube.jobs.site import build_search_index
+from statcube.jobs.site import build_search_index, open_postings, store_postings
 from statcube.operators import joins, search
-from statcube.operators.matching import find_matches
+from statcube.operators.matching import TextIndex
+from statcube.operators.postings import possible_places
 from statcube.plans import site
 from statcube.sources.tables import read_table
 from tests.builders import table
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 from tests.odd_tables import odd_tables
 
 
@@ -119,36 +120,59 @@ def test_matches_agree_with_the_edit_table(spark, hot_keys, monkeypatch, fuzzy,
         }
     texts = spark.createDataFrame(texts, "site_id long, id int, body string")
     needles = spark.createDataFrame(needles, "site_id int, needle string")
-    found = find_matches(texts, needles, ["id"], {"body": 1}, fuzzy)
-    assert sorted(found.collect()) == sorted(expected)
+    found = TextIndex.build(texts, ["id"], ["body"]).matches(needles, [1], ["id"], fuzzy)
+    assert sorted(found["site_id", "id", "needle", "score"].collect()) == sorted(expected)
 
 
 def test_both_small_sigmas_find_the_capital(spark):
     asked = [{"kind": "search", "query_text": text} for text in ("οδος", "οδοσ")]
-    index = table(spark, "search_entries", [{"href": "a", "title": "ΟΔΟΣ"}])
+    index = search.index_entries(table(spark, "search_entries", [{"href": "a", "title": "ΟΔΟΣ"}]))
     assert search.search_ranked(table(spark, "site_requests", asked), index).count() == 2
 
 
-@pytest.mark.parametrize("limit", [1, 3])
-def test_a_limit_keeps_the_best_hits(spark, limit):
+def test_a_limit_keeps_the_best_hits(spark):
     odd = odd_tables()
-    requests, index = (table(spark, t, odd[t]) for t in ("site_requests", "search_entries"))
-    every_hit = search.search_ranked(requests, index, limit=len(odd["search_entries"]))
-    best = every_hit.where(f"hit_pos <= {limit}")
-    assert_same_rows(search.search_ranked(requests, index, limit), best)
+    requests, entries = (table(spark, t, odd[t]) for t in ("site_requests", "search_entries"))
+    index = search.index_entries(entries)
+    every_hit = rows_of(search.search_ranked(requests, index, limit=len(odd["search_entries"])))
+    for limit in (1, 3):
+        best = [hit for hit in every_hit if hit["hit_pos"] <= limit]
+        assert_same_rows(search.search_ranked(requests, index, limit), best)
+
+
+def test_hits_behind_many_false_candidates_are_found_from_a_stored_index(spark, tmp_path):
+    needle = "abcdefghijklmnopqrstuvwxyz0123"
+    # Half of the needle makes a candidate, so these look like the highest tier until they are read.
+    entries = [{"href": f"a{i}", "title": needle[:15], "entry_text": needle} for i in range(6)]
+    entries += [{"href": "y", "entry_text": needle}, {"href": "z", "title": needle[1:-1]}]
+    store_postings(table(spark, "search_entries", entries), str(tmp_path))
+    written = set(tmp_path.rglob("*"))
+    for query, expected in [(needle, [("z", 20), ("a0", 10)]), ("123", [("a0", 10), ("a1", 10)])]:
+        requests = table(spark, "site_requests", [{"kind": "search", "query_text": query}])
+        hits = search.search_ranked(requests, open_postings(spark, str(tmp_path)), limit=2)
+        assert [(hit.href, hit.score) for hit in sorted(hits.collect())] == expected
+    assert set(tmp_path.rglob("*")) == written
+
+
+def test_a_word_that_all_texts_share_makes_no_candidates(spark):
+    texts = spark.range(400).selectExpr("1L site_id", "id", "'domicilios ' || md5(string(id)) body")
+    index = TextIndex.build(texts, ["id"], ["body"])
+    needles = texts.selectExpr("site_id", "overlay(left(body, 19), '?', 14) needle", "1 edits")
+    places = possible_places(index.postings, index.grams, needles)
+    assert places.select("needle", "text_no").distinct().count() == 400
 
 
 def test_queries_may_come_from_the_index_itself(spark):
     index = table(spark, "search_entries", [{"href": t, "title": t} for t in ("casa", "casas")])
     titles = index.selectExpr("entry_id request_id", "site_id", "'search' kind", "title query_text")
-    hits = search.search_ranked(titles, index).select("request_id", "href")
+    hits = search.search_ranked(titles, search.index_entries(index)).select("request_id", "href")
     assert sorted(hits.collect()) == [(1, "casa"), (1, "casas"), (2, "casas")]
 
 
 def test_limit_and_hits_per_page_are_arguments(spark):
     entries = [{"href": href, "entry_text": "casa"} for href in ("a#1", "a#2", "a#3", "b", "c")]
     requests = table(spark, "site_requests", [{"kind": "search", "query_text": "CASA"}])
-    index = table(spark, "search_entries", entries)
+    index = search.index_entries(table(spark, "search_entries", entries))
     page = search.search_results(requests, index, limit=4, shown=1)
     assert sorted((r.page_href, r.hidden_hits, r.matching_pages) for r in page.collect()) == [
         ("a", 2, 2),
