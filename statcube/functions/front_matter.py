@@ -1,6 +1,7 @@
 """The fields that the blog reads from one YAML block."""
 
-from itertools import accumulate
+from collections.abc import Iterable
+from itertools import batched
 
 try:
     import yaml
@@ -12,14 +13,11 @@ FIELDS_TYPE = (
     "listing:struct<folder:string,sort:string,tags:array<string>>>"
 )
 
-# The loader recurses without a check of its own, so deeper blocks must never reach it.
-MAX_DEPTH = 100
-
 
 def fields(block: str | None) -> dict | None:
     """The block's fields with every scalar as text, or ``None`` unless it is a YAML mapping.
 
-    Length does not matter, but a block nested more than ``MAX_DEPTH`` deep counts as invalid.
+    Neither its length nor its depth matters.
     """
     if yaml is None:
         raise ImportError("reading blog sources needs PyYAML: install statcube[blog]")
@@ -27,8 +25,8 @@ def fields(block: str | None) -> dict | None:
         return None
     loader = yaml.CBaseLoader if yaml.__with_libyaml__ else yaml.BaseLoader
     try:
-        values = None if _is_too_deep(block, loader) else yaml.load(block, loader)
-    except (yaml.YAMLError, ValueError):
+        values = _document(yaml.parse(block, loader))
+    except (yaml.YAMLError, ValueError, KeyError):
         return None
     if not isinstance(values, dict):
         return None
@@ -39,15 +37,25 @@ def fields(block: str | None) -> dict | None:
     }
 
 
-def _is_too_deep(block: str, loader: type) -> bool:
-    """Every level needs an indicator character, so only blocks with many are parsed to find out."""
-    if sum(map(block.count, "[{-?:")) <= MAX_DEPTH:
-        return False
-    steps = (
-        isinstance(event, yaml.CollectionStartEvent) - isinstance(event, yaml.CollectionEndEvent)
-        for event in yaml.parse(block, loader)
-    )
-    return any(depth > MAX_DEPTH for depth in accumulate(steps))
+def _document(events: Iterable) -> object:
+    """The one document that the parser's events describe; a loader would recurse to build it."""
+    anchored, open_lists = {}, [(None, [])]
+    for event in events:
+        if isinstance(event, yaml.CollectionStartEvent):
+            open_lists.append((event.anchor, []))
+        elif isinstance(event, yaml.AliasEvent):
+            open_lists[-1][1].append(anchored[event.anchor])
+        elif isinstance(event, yaml.ScalarEvent):
+            anchored[event.anchor] = event.value
+            open_lists[-1][1].append(event.value)
+        elif isinstance(event, yaml.CollectionEndEvent):
+            anchor, items = open_lists.pop()
+            if isinstance(event, yaml.MappingEndEvent):
+                items = {key: value for key, value in batched(items, 2) if isinstance(key, str)}
+            anchored[anchor] = items
+            open_lists[-1][1].append(items)
+    documents = open_lists[0][1]
+    return documents[0] if len(documents) == 1 else None
 
 
 def _text(value: object) -> str | None:

@@ -128,7 +128,8 @@ def test_front_matter_reads_the_same_at_any_length(padding):
     assert (fields["title"], fields["categories"]) == ("Olá", ["a"])
 
 
-@pytest.mark.parametrize(("depth", "title"), [(99, "a"), (100, None), (100_000, None)])
-def test_only_depth_limits_front_matter(depth, title):
-    fields = front_matter.fields(f"title: a\nb: {'[' * depth}{']' * depth}")
-    assert (fields and fields["title"]) == title
+@pytest.mark.parametrize("depth", [99, 100, 10_000])
+def test_deep_front_matter_keeps_its_fields(depth):
+    deep = "[" * depth + "&name Ana" + "]" * depth
+    fields = front_matter.fields(f"title: a\nb: {deep}\nauthor: *name\ncategories: [x, {deep}]")
+    assert (fields["title"], fields["author"], fields["categories"]) == ("a", "Ana", ["x"])
