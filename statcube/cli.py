@@ -8,14 +8,18 @@ from urllib.parse import urljoin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statcube.jobs import curated, export, refresh, site, workbooks
+from statcube.jobs import boards, curated, export, facts, refresh, site, workbooks
 from statcube.jobs.catalog import refresh_catalog
-from statcube.operators import commentary
+from statcube.jobs.error_log import write_error_log
+from statcube.operators import commentary, search
 from statcube.operators.catalog import BASE_URL
+from statcube.operators.descriptors import describe_tables
 from statcube.plans.inputs import stored_readings
 from statcube.plans.registry import QUERIES
+from statcube.sources.releases import latest_release
+from statcube.sources.reply_store import ReplyStore
 from statcube.sources.service import Endpoints, LiveService, RecordedService, Service
-from statcube.sources.storage import exists
+from statcube.sources.storage import exists, work_folder
 from statcube.sources.tables import read_table
 from statcube.spec import COUNTRY, SOURCE_LABEL
 
@@ -27,6 +31,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     spark = SparkSession.builder.appName("statcube").getOrCreate()
     report = options.run(spark, options) or {}
+    if release := latest_release(spark, options.output):
+        report["release"] = release.location
     print(json.dumps({"output": options.output} | report, ensure_ascii=False))
 
 
@@ -77,6 +83,40 @@ def _export_curated(spark: SparkSession, options: Options) -> dict:
     return tables.selectExpr(*totals, "max(latest_year) AS latest_year").first().asDict()
 
 
+def _errors(spark: SparkSession, options: Options) -> dict:
+    """Log every failed fetch of a recorded harvest."""
+    fetches = RecordedService(spark, options.tables).fetches()
+    errors = write_error_log(fetches, options.host.rstrip("/"), options.output).errors
+    return errors.selectExpr("count(*) AS failed", "count_if(recovered) AS mended").first().asDict()
+
+
+def _impact(spark: SparkSession, options: Options) -> dict:
+    """Report how a fresh export would change the dashboard's indicators."""
+    cube = read_table(spark, options.tables, "cube_cells")
+    changes = refresh.report_impact(cube, export.read_export(spark, options.export), options.output)
+    return dict(changes.groupBy("change_kind").count().collect())
+
+
+def _facts(spark: SparkSession, options: Options) -> dict:
+    """Load the stored cube into a star schema."""
+    descriptors = describe_tables(read_table(spark, options.tables, "descriptor_replies"))
+    cube = read_table(spark, options.tables, "cube_cells")
+    star = facts.load_facts(cube, descriptors, options.output)
+    return {"facts": star.facts.count(), "quarantined": star.quarantine.count()}
+
+
+def _boards(spark: SparkSession, options: Options) -> None:
+    """Store the dashboard's boards, from which selections are answered."""
+    territories = read_table(spark, options.tables, "territories")
+    boards.store_boards(stored_readings(spark, options.tables), territories, options.output)
+
+
+def _views(spark: SparkSession, options: Options) -> None:
+    """Answer dashboard selections from stored boards."""
+    selections = read_table(spark, options.tables, "selections")
+    _write(boards.open_boards(spark, options.boards).views(selections), options)
+
+
 def _workbooks(spark: SparkSession, options: Options) -> dict:
     """Write the stored cube as one workbook per table."""
     cube = read_table(spark, options.tables, "cube_cells")
@@ -86,7 +126,9 @@ def _workbooks(spark: SparkSession, options: Options) -> dict:
 def _commentary(spark: SparkSession, options: Options) -> None:
     """Have a language model comment on the selections that asked for it."""
     connect = options.model and pkgutil.resolve_name(options.model)
-    model = commentary.client_model(connect, options.connections) if connect else None
+    folder = options.reply_store or work_folder(spark, "replies")
+    store = connect and ReplyStore(folder, connect, options.connections, options.model)
+    model = commentary.client_model(store) if store else None
     requests = commentary.commentary_requests(
         read_table(spark, options.tables, "selections"), stored_readings(spark, options.tables)
     )
@@ -104,12 +146,24 @@ def _search_index(spark: SparkSession, options: Options) -> None:
     site.build_search_index(read_table(spark, options.tables, "site_pages"), options.output)
 
 
+def _postings(spark: SparkSession, options: Options) -> None:
+    """Store the postings of the blogs' search entries, from which searches are answered."""
+    site.store_postings(read_table(spark, options.tables, "search_entries"), options.output)
+
+
+def _search(spark: SparkSession, options: Options) -> None:
+    """Answer readers' searches from stored postings."""
+    requests = read_table(spark, options.tables, "site_requests")
+    _write(search.search_results(requests, site.open_postings(spark, options.postings)), options)
+
+
 def _service(spark: SparkSession, options: Options) -> Service:
     if not options.catalog_url:
         return RecordedService(spark, options.tables)
     urls = spark.createDataFrame([(url,) for url in options.catalog_url], "url string")
     endpoints = Endpoints(options.descriptor_url, options.fallback_url, options.values_url)
-    return LiveService(urls, options.tables, endpoints, connections=options.connections)
+    pace = {"connections": options.connections, "backoff": Backoff(options.attempts)}
+    return LiveService(urls, options.tables, endpoints, **pace)
 
 
 def _base_url(options: Options) -> str:
@@ -130,7 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("statcube", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable, downloads: bool = False) -> Callable:
+    def command(name: str, run: Callable, downloads: bool = False, rows: bool = False) -> Callable:
         add = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         add.set_defaults(run=run)
         add.add_argument("--tables", default=".", help="folder of the input tables")
@@ -143,11 +197,13 @@ def _parser() -> argparse.ArgumentParser:
             live("--fallback-url", default=Endpoints.fallback_descriptor, help="{} is the table id")
             live("--values-url", default=Endpoints.values, help="{} is the request path")
             live("--connections", type=int, default=8, help="requests in flight at once")
+            live("--attempts", type=int, default=Backoff.attempts, help="tries for each request")
+        if rows:
+            add.add_argument("--json", action="store_true", help="write JSON lines, not Parquet")
         return add.add_argument
 
-    option = command("query", _query)
+    option = command("query", _query, rows=True)
     option("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
-    option("--json", action="store_true", help="write JSON lines instead of Parquet")
 
     command("catalog", _catalog, downloads=True)
 
@@ -163,13 +219,22 @@ def _parser() -> argparse.ArgumentParser:
     option("--keep-going", action="store_true", help="publish even if some tables fail")
     option("--source", default=SOURCE_LABEL, help="label for the rows' source")
 
+    command("errors", _errors)("--host", default=BASE_URL, help="host of relative links")
+    command("impact", _impact)("--export", required=True, help="output folder of export-all")
+    command("facts", _facts)
     command("workbooks", _workbooks)
 
-    option = command("commentary", _commentary)
+    command("boards", _boards)
+    command("views", _views, rows=True)("--boards", required=True, help="output folder of boards")
+
+    option = command("commentary", _commentary, rows=True)
     option("--model", help="module:function that connects to the model")
     option("--connections", type=int, default=8, help="requests in flight at once")
-    option("--json", action="store_true", help="write JSON lines instead of Parquet")
+    option("--reply-store", help="folder that keeps the model's replies from run to run")
 
     command("listings", _listings)("--site-folder", help="read one site's source files instead")
     command("search-index", _search_index)
+    command("postings", _postings)
+    option = command("search", _search, rows=True)
+    option("--postings", required=True, help="output folder of postings")
     return parser

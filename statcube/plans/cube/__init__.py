@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statcube.jobs import refresh, workbooks
-from statcube.operators import audit, cube, reports, revisions
+from statcube.jobs import facts, refresh, workbooks
+from statcube.operators import audit, cube, reports, revisions, star
 from statcube.operators.cube import Slice
+from statcube.operators.descriptors import describe_tables
 from statcube.plans.inputs import stored_readings
 from statcube.sources.storage import work_folder
 from statcube.sources.tables import read_table
@@ -80,6 +81,16 @@ def cube_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def cube_fact_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the cube into a star schema, and read every cell back from its facts and quarantine."""
+    return _star_schema(spark, folder).cells()
+
+
+def classification_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Every table by each of its classifications: amount, share of the total, rank and change."""
+    return star.classification_breakdown(_star_schema(spark, folder).facts)
+
+
 def workbook_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the cube as one workbook per table, and describe each from reading it back."""
     target = work_folder(spark, "workbooks")
@@ -92,3 +103,9 @@ def dashboard_load(spark: SparkSession, folder: str) -> DataFrame:
     target = work_folder(spark, "dashboard")
     workbooks.dashboard_workbooks(read_table(spark, folder, "cube_cells"), target)
     return cube.series_domain(workbooks.read_dashboard_workbooks(spark, target))
+
+
+def _star_schema(spark: SparkSession, folder: str) -> facts.StarSchema:
+    descriptors = describe_tables(read_table(spark, folder, "descriptor_replies"))
+    stored = read_table(spark, folder, "cube_cells")
+    return facts.load_facts(stored, descriptors, work_folder(spark, "star"))

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from statcube.jobs.boards import store_boards
 from statcube.operators import commentary, dashboard, indicators, reports, revisions
 from statcube.plans.inputs import stored_readings
+from statcube.sources.storage import work_folder
 from statcube.sources.tables import read_table
 
 
@@ -65,6 +67,13 @@ def dashboard_views(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.selection_views(*_selections_and_readings(spark, folder), territories)
 
 
+def board_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the dashboard's boards in buckets, and answer every selection from those alone."""
+    selections, readings = _selections_and_readings(spark, folder)
+    territories = read_table(spark, folder, "territories")
+    return store_boards(readings, territories, work_folder(spark, "boards")).views(selections)
+
+
 def default_views(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard's opening screen for every series."""
     territories = read_table(spark, folder, "territories")

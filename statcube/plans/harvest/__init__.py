@@ -7,15 +7,27 @@ from pyspark.sql import functions as F
 
 from statcube.jobs import curated, export, refresh
 from statcube.jobs.catalog import load_catalog, refresh_catalog
+from statcube.jobs.error_log import write_error_log
 from statcube.jobs.recording import record_harvest
-from statcube.operators import catalog, cube, descriptors, harvest, manifest, replies
+from statcube.operators import (
+    attempts,
+    catalog,
+    cube,
+    descriptors,
+    harvest,
+    manifest,
+    replies,
+    structure,
+)
 from statcube.operators.joins import shuffled
+from statcube.sources.journal import Backoff
 from statcube.sources.service import Endpoints, Fetch, LiveService, RecordedService, http_connection
 from statcube.sources.storage import checkpoint, work_folder
 from statcube.sources.tables import read_table
 from statcube.spec import SERIES
 
 TRIAL_TABLES = 10
+HARVESTED_HOST = "https://servico.example"
 
 
 def catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,6 +70,12 @@ def category_code_list(spark: SparkSession, folder: str) -> DataFrame:
     return descriptors.category_code_list(descriptor_normalize(spark, folder))
 
 
+def table_structure_history(spark: SparkSession, folder: str) -> DataFrame:
+    """What each descriptor changed in its table's structure, and the stored rows this touches."""
+    changes = structure.structure_changes(read_table(spark, folder, "descriptor_replies"))
+    return structure.with_stored_rows(changes, read_table(spark, folder, "cube_cells"))
+
+
 def cell_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """How many cells each described table has per territory, to size a harvest beforehand."""
     sized = manifest.cell_estimate(descriptor_normalize(spark, folder))
@@ -127,6 +145,18 @@ def export_failure_log(spark: SparkSession, folder: str) -> DataFrame:
     return harvest.failure_log(_dry_run(spark, folder))
 
 
+def harvest_error_log(spark: SparkSession, folder: str, host: str = HARVESTED_HOST) -> DataFrame:
+    """Every failed fetch of any stage, with its real error and whether a retry mended it."""
+    fetches = RecordedService(spark, folder).fetches()
+    return write_error_log(fetches, host, work_folder(spark, "errors")).errors
+
+
+def harvest_request_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request that ever failed, with its attempts and the error that still stands, if any."""
+    history = attempts.fetch_history(*RecordedService(spark, folder).fetches())
+    return attempts.request_history(history)
+
+
 def export_run_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many tables a full export requests, exports and loses in each territory."""
     return harvest.run_report(_dry_run(spark, folder))
@@ -165,15 +195,23 @@ def cube_replace_series(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.replace_series(table, exported)
 
 
+def refresh_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """The indicators that publishing a fresh export would add, withdraw, revise or rebase."""
+    exported = export.export_tables(spark, *_recorded_export(spark, folder))
+    stored = read_table(spark, folder, "cube_cells")
+    return refresh.report_impact(stored, exported, work_folder(spark, "impact"))
+
+
 def harvest_live(
     spark: SparkSession,
     folder: str,
     endpoints: Endpoints | None = None,
     connect: Callable[[], Fetch] = http_connection,
+    backoff: Backoff = Backoff(),
 ) -> DataFrame:
-    """Download the known catalog pages again, then their tables; one row per request."""
-    urls = read_table(spark, folder, "catalog_pages")
-    service = LiveService(urls, work_folder(spark, "replies"), endpoints or Endpoints(), connect)
+    """Download the known catalog pages again, then their tables; one row per attempt."""
+    urls, recording = read_table(spark, folder, "catalog_pages"), work_folder(spark, "replies")
+    service = LiveService(urls, recording, endpoints or Endpoints(), connect, backoff=backoff)
     return record_harvest(
         service,
         read_table(spark, folder, "curated_tables"),

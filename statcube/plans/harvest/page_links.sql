@@ -26,7 +26,7 @@ WITH anchors AS (
         ], '') AS shown
     FROM links
 )
-SELECT url, link_no, is_earliest, is_latest,
+SELECT url, link_no, is_earliest, is_latest, href,
     try_cast(regexp_extract(href, '/tabela/(\d+)$', 1) AS BIGINT) AS table_id,
     trim(regexp_replace(shown, '[\s\v\x{85}\pZ]+', ' ', 'g')) AS table_name,
     IF(starts_with(href, 'http'), '', 'https://dados.example') || href AS table_url

@@ -12,7 +12,11 @@ def has_statement(name: str) -> bool:
 
 
 def statement(name: str) -> str:
-    """The statement, with those named on its ``-- uses:`` line as common table expressions."""
+    """The statement, with those named on its ``-- uses:`` line as common table expressions.
+
+    A line ``-- reruns: A with B for T as C`` adds ``C``: statement ``A`` over ``B`` in place of the
+    input table ``T``.
+    """
     steps = ",\n".join(f"{step} AS (\n{sql})" for step, sql in _with_inputs(name).items())
     return f"WITH {steps}\nSELECT * FROM {name}"
 
@@ -23,4 +27,7 @@ def _with_inputs(name: str) -> dict[str, str]:
     for line in re.findall(r"^-- uses: (.+)$", sql, re.MULTILINE):
         for used in line.split(", "):
             steps |= _with_inputs(used)
+    reruns = re.findall(r"^-- reruns: (\w+) with (\w+) for (\w+) as (\w+)$", sql, re.MULTILINE)
+    for rerun, substitute, table, result in reruns:
+        steps[result] = f"WITH {table} AS (FROM {substitute})\nFROM ({statement(rerun)})"
     return steps | {name: sql}

@@ -99,6 +99,7 @@ def odd_tables() -> dict[str, list[dict]]:
         {"table_id": 4, "http_status": None},
         {"table_id": 4, "endpoint": "other", "body": "{}"},
         {"table_id": 5, "body": descriptor((), (0, 3))},
+        {"table_id": 7, "body": descriptor((2016, 2024), (3, 1), 2)},
         {"table_id": 7, "body": descriptor()},
     ]
     filters = [None, {"classification_id": 60, "category_ids": [3, None, 3]}]
@@ -125,8 +126,12 @@ def odd_tables() -> dict[str, list[dict]]:
         {"request_id": i, "asked_at": at(0), "kind": "search", "site_id": i % 3, "query_text": q}
         for i, q in enumerate(queries * 3)
     ]
+    cells = [odd_cell() | {"harvested_at": moment()} for _ in range(6000)]
+    for table_id in (5, 6, 7) * 200:
+        codes = {name: pick(["0", "0", "1", "", None]) for name in ("d3c", "d4c", "d5c")}
+        cells.append(odd_cell() | {"harvested_at": moment(), "tabela_id": table_id} | codes)
     return {
-        "cube_cells": [odd_cell() | {"harvested_at": moment()} for _ in range(6000)],
+        "cube_cells": cells,
         "territories": tree(PARENTS),
         "catalog_pages": [catalog_page(1, 9), catalog_page(*range(1, 7)), {"http_status": 500}],
         "descriptor_replies": described,

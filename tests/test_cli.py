@@ -10,8 +10,8 @@ from statcube.sources.tables import read_table
 
 @pytest.fixture
 def run(spark, sample, tmp_path, capsys):
-    def command(*arguments: str) -> dict:
-        main([*arguments, "--tables", sample, "--output", str(tmp_path / "out")])
+    def command(*arguments: str, output: str = "out") -> dict:
+        main([*arguments, "--tables", sample, "--output", str(tmp_path / output)])
         return json.loads(capsys.readouterr().out)
 
     return command
@@ -41,14 +41,16 @@ def test_a_restarted_export_appends_only_its_new_batches(spark, run, tmp_path):
 @pytest.mark.parametrize("command", [["catalog"], ["export-all", "--limit", "1"]])
 def test_relative_links_get_the_harvested_host(spark, run, tmp_path, command):
     run(*command, "--base-url", "https://outro.example/")
-    catalog = spark.read.json(f"{tmp_path}/out/catalog.json")
+    catalog = spark.read.json(f"{tmp_path}/out/catalog.json/version=0/tables")
     assert catalog.where("table_url LIKE 'https://outro.example/tabela/%'").count() > 10
 
 
 @pytest.mark.parametrize(
     ("arguments", "written"),
     [
-        (["export-curated", "--keep-going"], "summary/*.json"),
+        (["export-curated", "--keep-going"], "version=0/summary/*.json"),
+        (["facts"], "version=0/quarantine/*.parquet"),
+        (["errors"], "version=0/errors/*.parquet"),
         (["workbooks"], "current/*.xlsx"),
         (["commentary"], "*.parquet"),
         (["listings"], "listings/*.json"),
@@ -58,3 +60,18 @@ def test_relative_links_get_the_harvested_host(spark, run, tmp_path, command):
 def test_jobs_write_their_outputs(run, tmp_path, arguments, written):
     run(*arguments)
     assert list((tmp_path / "out").glob(written))
+
+
+@pytest.mark.parametrize(
+    ("first", "second"),
+    [
+        (["boards"], ["views", "--boards"]),
+        (["postings"], ["search", "--postings"]),
+        (["export-all", "--limit", "30"], ["impact", "--export"]),
+    ],
+)
+def test_a_job_reads_what_another_has_published(spark, run, first, second):
+    published = run(*first, output="published")
+    assert published["release"].endswith("published/version=0")
+    output = run(*second, published["output"])["output"]
+    assert spark.read.parquet(output, recursiveFileLookup=True).count() > 0
