@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statcube.functions.sql import named
@@ -224,12 +224,15 @@ def link_agreement(
     )
 
 
-def listing_sha256() -> Column:
-    """The SHA-256 of a row's groups written as ``a1,a2|b1;a3|b2,b3``; ``''`` if it has none."""
+def listing_digests(alignments: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Per row, the ``keep`` columns and ``groups_sha256``, which is ``''`` without tokens.
 
-    def digest(a_tokens: pa.Array, b_tokens: pa.Array) -> pa.Array:
-        digests, marked = [], pa.array([], pa.binary())
-        for _, a, b in _unpacked([pa.record_batch([a_tokens, b_tokens], _SIDES)]):
+    It is the digest of the groups' ids, written as ``a1,a2|b1;a3|b2,b3``.
+    """
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = pa.array([], pa.binary())
+        for batch, a, b in _unpacked(batches):
             n_ids = int(max(a.ids.max(initial=0), b.ids.max(initial=0))) + 1
             further = range(len(marked) // 3, n_ids)
             further = [b"%c%d" % (mark, n) for n in further for mark in b",;|"]
@@ -240,10 +243,11 @@ def listing_sha256() -> Column:
             entries[np.arange(len(a.ids)) + b_before] = 3 * a.ids + a.opens_group
             entries[np.arange(len(b.ids)) + a_before] = 3 * b.ids + 2 * b.opens_group
             listings = pc.binary_join(list_array(a.offsets + b.offsets, marked.take(entries)), b"")
-            digests += [hashlib.sha256(x[1:]).hexdigest() if x else "" for x in listings.tolist()]
-        return pa.array(digests, pa.string())
+            digests = [hashlib.sha256(x[1:]).hexdigest() if x else "" for x in listings.tolist()]
+            yield batch.select(keep).append_column("groups_sha256", pa.array(digests, pa.string()))
 
-    return F.arrow_udf(digest, "string")(*_SIDES)
+    schema = f"{alignments.select(*keep).schema.toDDL()}, groups_sha256 string"
+    return alignments.select(*keep, *_SIDES).mapInArrow(digest, schema)
 
 
 def _aligned(sides: list[pa.ListArray], encoders: list[Encoder]) -> list[_Tokens]:

@@ -24,6 +24,7 @@ from statcube.llm.arrays import span_summary
 from statcube.llm.corpus import in_fold, read_corpus_table, read_file, staged
 from statcube.llm.encoders import Encoder
 from statcube.llm.pieces import Vocabulary
+from statcube.operators.joins import shuffled
 
 # What exact_duplicate_groups returns, in plain SQL for DuckDB.
 EXACT_DUPLICATE_GROUPS_SQL = """
@@ -151,12 +152,12 @@ def tokenizer_alignment(
     a = read_file(spark, tokenizer_file("byte_bpe_50k.json", tokenizers))
     b = read_file(spark, tokenizer_file("piece_bpe_32k.model", tokenizers))
     encoders = partial(Encoder.byte_level, a), partial(Encoder.sentence_piece, b)
-    aligned = staged(alignment.align_tokens(read_corpus_table(spark, folder), *encoders), "tokens")
+    aligned = alignment.align_tokens(read_corpus_table(spark, folder), *encoders)
+    aligned = staged(aligned.withColumn("row_no", F.monotonically_increasing_id()), "tokens")
     counts = staged(alignment.link_counts(aligned), "pairs")
-    digested = aligned.withColumn("groups_sha256", alignment.listing_sha256())
-    sizes = ["doc_id", "n_a", "n_b", "n_groups"]
-    scored = alignment.link_agreement(digested, counts, keep=[*sizes, "groups_sha256"])
-    return scored.select(*sizes, "n_links", "n_best", "count_sum", "groups_sha256")
+    kept = ["row_no", "doc_id", "n_a", "n_b", "n_groups"]
+    digests = shuffled(alignment.listing_digests(aligned, keep=["row_no"]))
+    return alignment.link_agreement(aligned, counts, kept).join(digests, "row_no").drop("row_no")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
