@@ -32,6 +32,7 @@ _DIGESTS = pa.schema(
         "loss_chars": pa.int64(),
         "loss_sha256": pa.string(),
         "formatted_chars": pa.int64(),
+        "n_unread": pa.int64(),
     }
 )
 
@@ -63,7 +64,7 @@ def format_chats(chats: DataFrame, template: Template = Template()) -> DataFrame
     """Per row of conv_id, part and turns: conv_id, part, text and loss_spans (start, end).
 
     The spans are code points of ``text``, end excluded, around each text of the learnt role without
-    its markers. Null turns give an empty text, and a null role or text counts as empty. Rows are
+    its markers. Null turns give a null text, and a null role or text counts as empty. Rows are
     formatted independently, so a conversation of any length needs no shuffle. Texts are never cut,
     null ids and repeated rows are kept, other columns are ignored and an empty table gives no rows.
     """
@@ -86,7 +87,7 @@ def format_chats(chats: DataFrame, template: Template = Template()) -> DataFrame
     stop = "ends[i] - length(p.closing)"
     span = record(start=f"{stop} - length(p.body)", end=stop)
     spans = f"array_compact(transform(pieces, (p, i) -> IF(p.learnt, {span}, NULL)))"
-    pieces = once(pieces=f"coalesce(transform(turns, turn -> {piece}), array())")
+    pieces = once(pieces=f"transform(turns, turn -> {piece})")
     text = f"array_join(transform(pieces, p -> {whole}), '')"
     rendered = once(text=text, loss_spans=let("ends", ends, spans))
     return chats.select("conv_id", "part", pieces).select("conv_id", "part", rendered)
@@ -128,7 +129,8 @@ def conversation_digests(formatted: DataFrame, template: Template = Template())
     ``turns_sha256`` covers role, line break, text and line break of each turn, and ``loss_sha256``
     all text under the loss mask. Parts go in order, a null one last and equal ones by their turns;
     rows with a null id are one conversation. SHA-256 is sequential, so a conversation streams
-    through one task, which holds only a batch of its parts at a time.
+    through one task, which holds only a batch of its parts at a time. ``n_unread`` counts the parts
+    without a text, whose records could not be read.
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,11 +146,15 @@ def conversation_digests(formatted: DataFrame, template: Template = Template())
 
 def _digest(conv_id: int | None, parts: Iterator[dict]) -> tuple:
     turns, loss = hashlib.sha256(), hashlib.sha256()
-    n_turns = loss_chars = formatted_chars = 0
+    n_turns = loss_chars = formatted_chars = n_unread = 0
     for part in parts:
+        if part["turns"] is None:
+            n_unread += 1
+            continue
         turns.update("".join(f"{t['role']}\n{t['text']}\n" for t in part["turns"]).encode())
         loss.update(part["loss_text"].encode())
         n_turns += len(part["turns"])
         loss_chars += len(part["loss_text"])
         formatted_chars += part["formatted_chars"]
-    return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+    figures = n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars, n_unread
+    return conv_id, *figures

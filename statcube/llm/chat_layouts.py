@@ -2,19 +2,23 @@
 
 A record's fingerprint is a hash of the nested paths at which it holds values, such as
 ``messages[].role``. Paths that no layout mentions are left out, so ids and metadata do not matter.
-The fingerprint selects a :class:`Layout`, a declaration that is compiled to Spark SQL.
+The fingerprint selects a :class:`Layout`, which declares where the turns are. Each record is parsed
+once, in Python, because Spark's own parsers refuse a string of over 20 million characters.
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import combinations
 
+import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from statcube.functions.arrow import map_values
-from statcube.functions.sql import let, literal, literals, once, record
+
+Turn = tuple[str, str]
+
+_CONVERTED = "fingerprint long, layout string, turns array<struct<role:string,text:string>>"
 
 
 @dataclass(frozen=True)
@@ -24,12 +28,10 @@ class Field:
     role: str
     paths: tuple[str, ...]
 
-    def turns(self) -> str:
-        """SQL for the turns that this part contributes."""
-        values = ", ".join(_text_at("parsed", path) for path in self.paths)
-        text = f"array_join(array_remove(array({values}), ''), '\\n\\n')"
-        turn = record(role=literal(self.role), text=text)
-        return f"IF(coalesce({values}) IS NULL, array(), array({turn}))"
+    def turns(self, record: object) -> list[Turn]:
+        """The turns that this part contributes."""
+        values = [value for path in self.paths if (value := _at(record, path)) is not None]
+        return [(self.role, "\n\n".join(filter(None, map(_text, values))))] if values else []
 
 
 @dataclass(frozen=True)
@@ -49,18 +51,16 @@ class Messages:
         """The paths that this part reads."""
         return f"{self.at}[].{self.role}", f"{self.at}[].{self.text}"
 
-    def turns(self) -> str:
-        """SQL for the turns that this part contributes."""
+    def turns(self, record: object) -> list[Turn]:
+        """The turns that this part contributes."""
+        return [self._turn(message) for message in _at(record, self.at) or []]
+
+    def _turn(self, message: object) -> Turn:
         outer, is_nested, inner = self.text.partition("[].")
-        text = _text_at("message", outer)
-        if is_nested:
-            pieces = f"transform({_list_at('message', outer)}, piece -> {_text_at('piece', inner)})"
-            text = f"coalesce(array_join({pieces}, ''), {text})"
-        renames = "".join(f" WHEN {literal(a)} THEN {literal(b)}" for a, b in self.roles.items())
-        role = _text_at("message", self.role)
-        role = let("role", role, f"CASE role {renames} ELSE role END") if renames else role
-        turn = record(role=f"coalesce({role}, '')", text=f"coalesce({text}, '')")
-        return f"transform({_list_at('parsed', self.at)}, message -> {turn})"
+        role, content = _text(_at(message, self.role)), _at(message, outer)
+        if is_nested and isinstance(content, list):
+            content = "".join(_text(_at(piece, inner)) for piece in content)
+        return self.roles.get(role, role), _text(content)
 
 
 @dataclass(frozen=True)
@@ -84,13 +84,9 @@ class Layout:
             for present in combinations(optional, size):
                 yield *self.required, *present
 
-    def fingerprints(self) -> str:
-        """SQL for the list of this layout's fingerprints."""
-        return ", ".join(_fingerprint(f"array({literals(paths)})") for paths in self.path_sets())
-
-    def turns(self) -> str:
-        """SQL for all the turns of a record."""
-        return f"concat({', '.join(part.turns() for part in self.parts)})"
+    def turns(self, record: object) -> list[Turn]:
+        """All the turns of a record."""
+        return [turn for part in self.parts for turn in part.turns(record)]
 
 
 _SPEAKERS = {"human": "user", "gpt": "assistant"}
@@ -138,32 +134,27 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     """Per row of conv_id, part and record (JSON): conv_id, part, fingerprint, layout and turns.
 
     A long conversation may come in several records, ordered by ``part``. A message's null role or
-    text is empty. A record that is null, that Spark cannot parse or that fits no layout has a null
-    layout and null turns; group such rows by fingerprint to see what is missing. Of layouts that
-    fit, the first wins.
+    text is empty, and a text of any length stays whole. A record that is null, is no JSON or fits
+    no layout has a null layout and null turns; group such rows by fingerprint to see what is
+    missing. Of layouts that fit, the first wins. Null ids and repeated rows each get their row,
+    other columns are ignored and an empty table gives no rows.
     """
-    known = sorted(set().union(*(layout.paths for layout in layouts)))
-    named = {literal(layout.name): layout for layout in layouts}
-    choices = (f"WHEN fingerprint IN ({x.fingerprints()}) THEN {name}" for name, x in named.items())
-    mappings = (f"WHEN {name} THEN {layout.turns()}" for name, layout in named.items())
-    paths = map_values(field_paths, "record", "array<string>").alias("paths")
-    fingerprint = _fingerprint(f"array_intersect(paths, array({literals(known)}))")
-    return (
-        records.select("conv_id", "part", "record", paths)
-        .select("conv_id", "part", once(fingerprint=fingerprint, parsed="try_parse_json(record)"))
-        .withColumn("layout", F.expr(f"CASE WHEN parsed IS NULL THEN NULL {' '.join(choices)} END"))
-        .withColumn("turns", F.expr(f"CASE layout {' '.join(mappings)} END"))
-        .drop("parsed")
-    )
-
-
-def field_paths(text: str | None) -> list[str]:
-    """The distinct paths to the values of a JSON text; outside lists, nulls count as absent."""
-    try:
-        pending = [("", json.loads(text))]
-    except (TypeError, ValueError, RecursionError):
-        return []
-    paths = set()
+    known = set().union(*(layout.paths for layout in layouts))
+    selected = {_fingerprint(paths): x for x in reversed(layouts) for paths in x.path_sets()}
+
+    def convert(text: str | None) -> tuple[int, str | None, list[Turn] | None]:
+        record = _parsed(text)
+        fingerprint = _fingerprint(known.intersection(field_paths(record)))
+        layout = selected.get(fingerprint)
+        return fingerprint, layout and layout.name, layout and layout.turns(record)
+
+    converted = map_values(convert, "record", _CONVERTED).alias("converted")
+    return records.select("conv_id", "part", converted).select("conv_id", "part", "converted.*")
+
+
+def field_paths(record: object) -> list[str]:
+    """The distinct paths to the values of parsed JSON; outside lists, nulls count as absent."""
+    pending, paths = [("", record)], set()
     while pending:
         path, value = pending.pop()
         if isinstance(value, dict):
@@ -171,17 +162,29 @@ def field_paths(text: str | None) -> list[str]:
         elif isinstance(value, list):
             pending += [(f"{path}[]", item) for item in value]
         elif value is not None or "[]" in path:
-            paths.add(path.encode(errors="replace").decode())
+            paths.add(path)
     return sorted(paths)
 
 
-def _fingerprint(paths: str) -> str:
-    return f"xxhash64(sort_array({paths}))"
+def _parsed(text: str | None) -> object:
+    try:
+        return json.loads(text)
+    except (TypeError, ValueError, RecursionError):
+        return None
+
+
+def _fingerprint(paths: Iterable[str]) -> int:
+    return int.from_bytes(xxhash.xxh64_digest("\n".join(sorted(paths)).encode()), signed=True)
 
 
-def _text_at(variant: str, path: str) -> str:
-    return f"try_variant_get({variant}, {literal(f'$.{path}')}, 'string')"
+def _at(value: object, path: str) -> object:
+    for name in path.split("."):
+        value = value.get(name) if isinstance(value, dict) else None
+    return value
 
 
-def _list_at(variant: str, path: str) -> str:
-    return f"try_variant_get({variant}, {literal(f'$.{path}')}, 'array<variant>')"
+def _text(value: object) -> str:
+    """A string as it is, null as empty and all else as JSON; half a surrogate pair is ``?``."""
+    if value is not None and not isinstance(value, str):
+        value = json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    return (value or "").encode(errors="replace").decode()

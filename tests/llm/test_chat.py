@@ -52,7 +52,7 @@ def test_a_new_layout_is_only_a_declaration(spark):
     source = records(spark, [{"data": {"ask": "q", "reply": "a"}}])
     layout = Layout("nested", ("data.ask",), parts)
     assert canonical_turns(source, [layout]).first().turns == EXCHANGE
-    assert field_paths('{"a": [{"b": [1]}, {"c": null}], "d": null}') == ["a[].b[]", "a[].c"]
+    assert field_paths({"a": [{"b": [1]}, {"c": None}], "d": None}) == ["a[].b[]", "a[].c"]
 
 
 def test_markers_escapes_and_mask_of_one_chat(spark):
@@ -88,11 +88,19 @@ def test_digests_follow_the_order_of_parts(spark):
     texts = ["0", *map(str, range(12_001)), "None"]
     said, listed = "".join(texts), "".join(f"assistant\n{text}\n" for text in texts)
     assert {row[0]: row[1:] for row in found} == {
-        1: (len(texts), sha256(listed), len(said), sha256(said), len(said) + 7 * len(texts)),
-        2: (0, sha256(""), 0, sha256(""), 0),
-        None: (2, sha256("user\nq\nassistant\na\n"), 1, sha256("a"), 22),
+        1: (len(texts), sha256(listed), len(said), sha256(said), len(said) + 7 * len(texts), 0),
+        2: (0, sha256(""), 0, sha256(""), 0, 1),
+        None: (2, sha256("user\nq\nassistant\na\n"), 1, sha256("a"), 22, 0),
     }
 
 
+def test_a_huge_turn_survives_and_an_unreadable_record_is_reported(spark):
+    huge = "x" * 25_000_000
+    chats = canonical_turns(records(spark, [{"prompt": huge, "completion": "a"}, '{"prompt": "']))
+    whole, cut = sorted(conversation_digests(format_chats(chats)).collect())
+    assert whole[1:4] == (2, sha256(f"user\n{huge}\nassistant\na\n"), 1)
+    assert (whole.n_unread, cut.n_unread, cut.n_turns) == (0, 1, 0)
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert conversation_digests(format_chats(canonical_turns(records(spark, [])))).collect() == []
