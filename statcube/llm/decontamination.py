@@ -6,8 +6,9 @@ a candidate. The candidate counts if the document, in a window of exactly the it
 enough of the item's shingles, weighted so that wording common to many items matters least.
 
 Window sizes come from a ladder with steps of a quarter. An item is indexed under all its own
-windows of the size just below the threshold's share of its length. A passage that keeps that share
-in one piece is thus always at distance 0, and one edited inside has several windows to be found by.
+windows of one size: just below the threshold's share of its length, or below the shortest stretch
+that has that share of its weight. A passage that reaches the threshold in one piece is thus always
+at distance 0, and one edited inside has several windows to be found by.
 """
 
 import math
@@ -132,11 +133,23 @@ def _window_size(n_words: int) -> int:
     return size
 
 
+def _fewest_words(item: dict, leakage: Leakage) -> int:
+    """No stretch of the item that is shorter than this reaches the threshold."""
+    words, weights = item["words"], dict(item["weights"])
+    width = min(leakage.shingle_words, len(words))
+    in_order = [weights[" ".join(words[i : i + width])] for i in range(len(words) - width + 1)]
+    sums = np.cumsum([0, *in_order])
+    needed = (leakage.threshold - 1e-9) * math.fsum(weights.values())
+    stops = np.searchsorted(sums, sums + needed)
+    n_shingles = (stops - np.arange(len(sums)))[stops < len(sums)].min(initial=len(in_order))
+    return min(int(leakage.threshold * len(words)), int(n_shingles) + width - 1)
+
+
 def _index_items(items: list[dict], leakage: Leakage) -> list[_Windows]:
     by_size = defaultdict(list)
     words = Words.split(pa.array([" ".join(item["words"]) for item in items], pa.string()))
     for number, hashes in enumerate(np.split(words.hashes(), words.offsets[1:])[:-1]):
-        size = _window_size(int(leakage.threshold * len(hashes)))
+        size = _window_size(_fewest_words(items[number], leakage))
         prints = hashes if size == 1 else BitSums.of(gram_hashes(hashes, 2), size).sliding(size - 1)
         by_size[size].append((prints, np.full(len(prints), number), np.arange(len(prints))))
     ladder = []

@@ -1,11 +1,14 @@
 """Benchmark decontamination, and the SimHash search beneath it."""
 
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from statcube.llm.decontamination import Leakage, benchmark_matches, drop_contaminated
 from statcube.llm.simhash import BitSums, HammingIndex
-from tests.llm.plain import prose, table
+from tests.llm.plain import prose, shingles, table
 
 ITEMS = {n: prose(n, n, vocabulary=10**6) for n in (1, 3, 5, 14, 37, 59, 400)}
 
@@ -91,3 +94,22 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     expected = np.nonzero(np.bitwise_count(probes[:, None] ^ stored) <= radius)
     assert len(expected[0])
     assert np.array_equal(HammingIndex(stored, radius).search(probes)[:2], expected)
+
+
+def test_items_with_a_shared_preamble_are_found_as_by_brute_force(spark):
+    preamble = prose(0, 30, 10**6).split()
+    items = {i: preamble + prose(i, 25, 10**6).split() for i in range(1, 201)}
+    texts = {i: f"{prose(i + 999, 9)} {' '.join(items[i][26 + i % 8 :])} end".split() for i in items}
+    own = {i: shingles(" ".join(words)) for i, words in items.items()}
+    holders = Counter(shingle for held in own.values() for shingle in held)
+
+    def similarity(i: int, window: list[str]) -> float:
+        weights = {shingle: math.log1p(len(items) / holders[shingle]) for shingle in own[i]}
+        return sum(weights.get(s, 0) for s in shingles(" ".join(window))) / sum(weights.values())
+
+    best = {i: max(similarity(i, text[n : n + 55]) for n in range(9)) for i, text in texts.items()}
+    documents = table(spark, [(i, " ".join(text)) for i, text in texts.items()])
+    listed = benchmark(spark, [(i, " ".join(words)) for i, words in items.items()])
+    found = {row[:2]: row.similarity for row in benchmark_matches(documents, listed).collect()}
+    assert found == pytest.approx({(i, i): share for i, share in best.items() if share >= 0.8})
+    assert 40 <= len(found) < 200
