@@ -44,7 +44,8 @@ class SpanClassifier:
 def pii_candidates(documents: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFrame:
     """Per row: doc_id and its candidates with their votes, stored so that texts are read once.
 
-    The candidates of one kind are leftmost and do not overlap.
+    The candidates of one kind are leftmost and do not overlap. A null or empty text has none, and
+    every row is kept, whatever its id.
     """
     found = f"concat({', '.join(map(_candidates, kinds))})"
     return staged(texts_of(documents).select("doc_id", once(candidates=found)), "pii-candidates")
@@ -111,7 +112,11 @@ def classify_spans(
 
 
 def find_personal_data(documents: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFrame:
-    """:func:`classify_spans` with a classifier learnt from the same documents."""
+    """:func:`classify_spans` with a classifier learnt from the same documents.
+
+    Null and empty texts have no spans and long ones are read whole. Null ids and repeated rows each
+    get their row, other columns are ignored and an empty table gives no rows.
+    """
     candidates = pii_candidates(documents, kinds)
     return classify_spans(candidates, fit_span_classifier(candidates), kinds=kinds)
 

@@ -80,7 +80,8 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per row of doc_id and ids: doc_id and text.
 
     Null lists, control ids and null or unknown ids give no text, and bytes that are not UTF-8 give
-    the replacement character.
+    the replacement character. Lists of any length are decoded whole, repeated rows each get their
+    row, other columns are ignored and an empty table gives no rows.
     """
     shared = share(encoded.sparkSession, vocabulary)
 

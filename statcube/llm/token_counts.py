@@ -14,7 +14,6 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,7 +121,9 @@ def write_token_files(
     return staged(texts_of(documents).mapInArrow(write, schema), "token-manifest")
 
 
-def _encoding(ranks_file: bytes, token_format: TokenFormat) -> tiktoken.Encoding:
+def _encoding(ranks_file: bytes, token_format: TokenFormat):
+    import tiktoken
+
     lines = map(bytes.split, ranks_file.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     if token_format.separator in ranks.values():
