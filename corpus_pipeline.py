@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the ``labels`` and ``benchmark``
 tables. All but the last return the rows that they keep, with their columns untouched. A null text
-counts as empty, and an empty table passes through every stage.
+counts as empty, a text of any length is read whole, and an empty table passes through every stage.
+The two deduplicating stages keep one of repeated rows; the others treat each like any row.
 """
 
 from pyspark.sql import DataFrame, SparkSession
