@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from statcube.llm.batches import chunks, list_array, offsets_of, ranges, slices, text_bytes
+from statcube.llm.batches import chunks, list_array, offsets_of, slices, text_bytes
 from statcube.llm.corpus import share, texts_of
 from statcube.llm.lattice import Lattice
 from statcube.llm.pieces import SCORE_UNITS, Vocabulary

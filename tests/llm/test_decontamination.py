@@ -99,7 +99,7 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
 def test_items_with_a_shared_preamble_are_found_as_by_brute_force(spark):
     preamble = prose(0, 30, 10**6).split()
     items = {i: preamble + prose(i, 25, 10**6).split() for i in range(1, 201)}
-    texts = {i: f"{prose(i + 999, 9)} {' '.join(items[i][26 + i % 8 :])} end".split() for i in items}
+    texts = {i: [*prose(i + 999, 9).split(), *items[i][26 + i % 8 :], "end"] for i in items}
     own = {i: shingles(" ".join(words)) for i, words in items.items()}
     holders = Counter(shingle for held in own.values() for shingle in held)
 
