@@ -1,10 +1,10 @@
 """Score texts with a probabilistic suffix tree over words.
 
 The root predicts every word of the training texts by its count plus one. The tree holds every word
-and sequence that was seen ``least_count`` times. Both grow with the corpus and stay tables. Only
-their most frequent entries are broadcast; all others are looked up by a join. Bloom filters keep
-sequences that cannot be in the tree out of the shuffles. Neither shortcut changes a score, because
-sequences are always counted and compared by their words.
+and sequence that was seen ``least_count`` times. Both grow with the corpus and stay tables. Words
+and sequences are counted by their spelling, and looked up for scoring by a 64-bit hash. Only the
+most frequent words are broadcast; for all else a chunk of texts sends packed requests to the shards
+of the model. Bloom filters keep sequences that cannot be in the tree out of the shuffles.
 """
 
 import math
@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from statcube.functions.sql import named
 from statcube.llm.batches import Words, chunks, gram_hashes, list_array, offsets_of, string_hashes
 from statcube.llm.bloom import BloomFilter
-from statcube.llm.corpus import share, shuffle_partitions, staged, texts_of
+from statcube.llm.corpus import most_frequent, share, shuffle_partitions, staged, texts_of
+from statcube.llm.lookups import REQUEST, SHARD_ROWS, ShardedTable, packed_requests
 from statcube.llm.suffix_tree import SEPARATOR, grow_tree
 from statcube.operators.joins import shuffled
-from statcube.operators.skew import salted_join
 
 # All marks are white space, so no word holds one.
 START = "\n"
@@ -32,7 +32,7 @@ END = " "
 _LIST_SEPARATOR = "\r"
 
 _HEAD_ROWS = 1_000_000
-_HEAD_SEQUENCE_BYTES = 64
+_SUMS = ("n_known", "log_counts", "log_ratio")
 _COUNT_CHUNK_BYTES = 12 << 20
 
 
@@ -88,7 +88,10 @@ def fit_language_model(
 
 
 def text_scores(
-    documents: DataFrame, model: LanguageModel, head_rows: int = _HEAD_ROWS
+    documents: DataFrame,
+    model: LanguageModel,
+    head_rows: int = _HEAD_ROWS,
+    shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
     """Per row: doc_id, n_tokens, n_known, base_score and score.
 
@@ -96,44 +99,34 @@ def text_scores(
     All unknown words are one symbol, so a model of no texts gives every text the score 0. A null
     or empty text is its end token alone, and a long one is scored whole. Null ids and repeated rows
     are kept, other columns are ignored and an empty table gives no rows. At most ``head_rows``
-    entries of the model are broadcast, which has no bearing on the scores.
+    words are broadcast and a task holds about ``shard_rows`` entries of the model at most; neither
+    has any bearing on the scores.
     """
-    entries = _entries(model)
-    shared = share(documents.sparkSession, (_head(entries, head_rows), model.filters))
+    entries = staged(_hashed(_entries(model)).drop("sequence"), "entries")
+    head = most_frequent(entries.where("length = 1"), head_rows).select("hash", *_SUMS).toArrow()
+    shared = share(documents.sparkSession, (head, model.filters))
+    table = ShardedTable.of(entries.select("hash", *_SUMS), shard_rows)
+    n_shards = table.n_shards
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head, filters = shared()
-        index = pd.Index(head["hash"].to_numpy())
+        words, filters = shared()
+        words = words.to_pandas().groupby("hash", sort=False).sum()
         for batch in chunks(batches):
-            yield _score_by_head(batch, head, index, filters)
-
-    schema = (
-        "doc_id long, n_tokens long, n_known long, log_counts double, log_ratio double, "
-        "rare array<string>"
-    )
-    rows = texts_of(documents).mapInArrow(score, schema)
-    rows = staged(rows.withColumn("row", F.monotonically_increasing_id()), "scores")
-    rare = rows.select("row", F.explode("rare").alias("sequence"))
-    telling = entries.where("word_count > 0 OR log_ratio != 0")
-    found = salted_join(rare, telling, ["sequence"], "row").groupBy("row")
-    found = found.agg(
-        *named(
-            n_rare_known="count_if(word_count > 0)",
-            rare_log_counts="sum(log10(word_count + 1))",
-            rare_log_ratio="sum(log_ratio)",
-        )
-    )
-    log_total = math.log10(model.n_tokens + model.n_words + 1)
-    base = f"log_counts + coalesce(rare_log_counts, 0) - n_tokens * {log_total!r}D"
-    return rows.join(shuffled(found), "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        *named(
-            n_known="n_known + coalesce(n_rare_known, 0)",
-            base_score=base,
-            score=f"{base} + log_ratio + coalesce(rare_log_ratio, 0)",
-        ),
-    )
+            yield from _score_by_head(batch, words, filters, n_shards)
+
+    sums = ", ".join(f"{name}:double" for name in _SUMS)
+    schema = f"row long, scored struct<doc_id:long, n_tokens:long, {sums}>, request {REQUEST}"
+    texts = texts_of(documents).withColumn("row", F.monotonically_increasing_id())
+    # Texts and their requests are stored together, so a retried task cannot number them apart.
+    both = staged(texts.mapInArrow(score, schema), "scores")
+    rest = table.sums(both.where("request.shard IS NOT NULL"))
+    rest = shuffled(rest.select("row", F.struct(*_SUMS).alias("rest")))
+    rows = both.where("scored.n_tokens IS NOT NULL").select("row", "scored.*")
+    totals = named(**{name: f"{name} + coalesce(rest.{name}, 0)" for name in _SUMS})
+    rows = rows.join(rest, "row", "left").select("doc_id", "n_tokens", *totals)
+    base = f"log_counts - n_tokens * {math.log10(model.n_tokens + model.n_words + 1)!r}D"
+    scores = named(n_known="bigint(n_known)", base_score=base, score=f"{base} + log_ratio")
+    return rows.select("doc_id", "n_tokens", *scores)
 
 
 def _words(batch: pa.RecordBatch) -> Words:
@@ -242,62 +235,39 @@ def _count_longer(texts: DataFrame, filters: tuple[BloomFilter, ...]) -> DataFra
 
 
 def _entries(model: LanguageModel) -> DataFrame:
-    """sequence, count, word_count (0 unless it is a word) and log_ratio of all that was learnt."""
-    is_word = (F.col("length") == 1) & (F.col("sequence") != START)
-    word_count = F.when(is_word, F.col("count")).otherwise(0).alias("word_count")
+    """Every word, and each sequence that moves a score, with what one occurrence of it adds."""
     rare = model.vocabulary.where(F.col("count") < model.least_count)
-    rare = rare.selectExpr("word", "count", "count AS word_count", "0D")
-    return model.tree.select("sequence", "count", word_count, "log_ratio").union(rare)
-
-
-def _head(entries: DataFrame, limit: int) -> pa.RecordBatch:
-    """At most ``limit`` of the most frequent short entries, each with a hash of its own."""
-    short = entries.where(F.octet_length("sequence") <= _HEAD_SEQUENCE_BYTES)
-    # The number of different counts grows only with the square root of the corpus.
-    sizes = short.groupBy("count").agg(F.count("*").alias("n")).toArrow()
-    sizes = sizes.sort_by([("count", "descending")])
-    floor = sizes["count"].to_numpy()[sizes["n"].to_numpy().cumsum() > limit].max(initial=0)
-    head = _hashed(short.where(F.col("count") > int(floor)).drop("count")).toArrow()
-    head = head.take(np.unique(head["hash"].to_numpy(), return_index=True)[1])
-    return pa.record_batch({name: head[name].combine_chunks() for name in head.column_names})
+    learnt = model.tree.select("sequence", "length", "count", "log_ratio")
+    learnt = learnt.where("length = 1 OR log_ratio != 0")
+    is_word = (F.col("length") == 1) & (F.col("sequence") != START)
+    return learnt.union(rare.selectExpr("word", "1", "count", "0D")).withColumns(
+        {
+            "n_known": is_word.cast("double"),
+            "log_counts": F.when(is_word, F.log10(F.col("count") + 1)).otherwise(0.0),
+        }
+    )
 
 
 def _score_by_head(
-    batch: pa.RecordBatch, head: pa.RecordBatch, index: pd.Index, filters: tuple[BloomFilter, ...]
-) -> pa.RecordBatch:
-    """Each text's sums over its words and sequences in ``head``, and the others to look up."""
-
-    def places_of(sequences: pa.Array, hashes: np.ndarray) -> np.ndarray:
-        places = index.get_indexer(hashes)
-        same = pc.equal(head["sequence"].take(pa.array(places, mask=places < 0)), sequences)
-        return np.where(same.fill_null(False).to_numpy(zero_copy_only=False), places, -1)
-
+    batch: pa.RecordBatch, head: pd.DataFrame, filters: tuple[BloomFilter, ...], n_shards: int
+) -> Iterator[pa.RecordBatch]:
+    """Each text's sums over its words in ``head``, and then the chunk's requests for the rest."""
     words = _words(batch)
     texts, word_hashes = words.texts(), string_hashes(words.vocabulary)
-    ratios, word_counts = head["log_ratio"].to_numpy(), head["word_count"].to_numpy()
-    places = places_of(words.vocabulary, _hashes(word_hashes, 1)).take(words.ids)
-    held = places >= 0
-    counts = word_counts.take(places[held])
-    n_known = np.bincount(texts[held][counts > 0], minlength=len(batch))
-    log_counts = np.bincount(texts[held], np.log10(counts + 1), len(batch)).astype(float)
-    log_ratio = np.bincount(texts[held], ratios.take(places[held]), len(batch)).astype(float)
-    rare, owners = [words.vocabulary.take(words.ids[~held])], [texts[~held]]
-    for length, starts, hashes in _candidates(words, word_hashes, filters, len(filters)):
-        sequences = _spelt(words, starts, length)
-        places = places_of(sequences, hashes)
-        held = places >= 0
-        log_ratio += np.bincount(texts.take(starts[held]), ratios.take(places[held]), len(batch))
-        rare.append(sequences.filter(~held))
-        owners.append(texts.take(starts[~held]))
-    owners = np.concatenate(owners)
-    rare = pa.concat_arrays(rare).take(np.argsort(owners, kind="stable"))
-    return pa.record_batch(
-        {
-            "doc_id": batch["doc_id"],
-            "n_tokens": words.lengths - 1,
-            "n_known": n_known,
-            "log_counts": log_counts,
-            "log_ratio": log_ratio,
-            "rare": list_array(offsets_of(np.bincount(owners, minlength=len(batch))), rare),
-        }
-    )
+    hashes = _hashes(word_hashes, 1)
+    places = head.index.get_indexer(hashes)
+    scored = {"doc_id": batch["doc_id"], "n_tokens": words.lengths - 1}
+    for name, values in head.reindex(hashes, fill_value=0.0).items():
+        scored[name] = np.add.reduceat(values.to_numpy().take(words.ids), words.offsets[:-1])
+    scored = pa.record_batch(scored).to_struct_array()
+
+    rare = np.flatnonzero((places < 0).take(words.ids))
+    keys, owners = [hashes.take(words.ids.take(rare))], [texts.take(rare)]
+    for _, starts, hashes in _candidates(words, word_hashes, filters, len(filters)):
+        keys.append(hashes)
+        owners.append(texts.take(starts))
+    requests = packed_requests(np.concatenate(keys), np.concatenate(owners), n_shards)
+
+    names, first_row = ["row", "scored", "request"], pa.repeat(batch["row"][0], len(requests))
+    yield pa.record_batch([batch["row"], scored, pa.nulls(len(scored), requests.type)], names)
+    yield pa.record_batch([first_row, pa.nulls(len(requests), scored.type), requests], names)

@@ -68,8 +68,8 @@ def test_scores_equal_the_plain_model_and_beat_the_root(spark, hot_keys):
     by_depth = [share for _, share in sorted(shares.avg("retained").collect())]
     assert by_depth[1] > 0.5 > by_depth[2]
     expected = {row.doc_id: pytest.approx(tuple(row)) for row in found}
-    for head_rows in (0, 20):
-        joined = text_scores(table(spark, list(enumerate(texts))), model, head_rows).collect()
+    for sizes in ({"head_rows": 0}, {"head_rows": 20, "shard_rows": 20}):
+        joined = text_scores(table(spark, list(enumerate(texts))), model, **sizes).collect()
         assert {row.doc_id: tuple(row) for row in joined} == expected
 
 
