@@ -1,4 +1,8 @@
-"""Publishing the blogs' listing index and search index."""
+"""Publishing the blogs' listing index and search index.
+
+Each is a release in a folder of its own, so a site keeps serving the earlier index while the next
+is built, and also if that build fails.
+"""
 
 from dataclasses import fields
 
@@ -8,21 +12,16 @@ from statcube.operators.listings import LISTING, listing_index, ordered_listings
 from statcube.operators.matching import TextIndex
 from statcube.operators.posts import apply_defaults, document_index, folder_defaults
 from statcube.operators.search import index_entries, section_index
-from statcube.sources.releases import new_release, open_release
+from statcube.sources.releases import new_release, open_release, publish
 from statcube.sources.site_files import read_site_folder
-from statcube.sources.storage import checkpoint, publish_json, read_json
+from statcube.sources.storage import checkpoint
 
-_LISTING_INDEX_SCHEMA = "site_id bigint, listing string, pos int, item string"
-_SEARCH_INDEX_SCHEMA = (
-    "site_id bigint, page_href string, entry_no int, href string, title string, section string,"
-    " text string, objectID string"
-)
 # What the published search index calls our columns.
 _PUBLISHED_NAMES = {"section_title": "section", "entry_text": "text"}
 
 
 def build_listings(spark: SparkSession, sources: DataFrame | str, folder: str) -> DataFrame:
-    """Overwrite ``<folder>/listings`` and return every listing's posts in order.
+    """Publish a release in ``<folder>/listings`` and return every listing's posts in order.
 
     ``sources`` is a table like ``post_files`` or the source folder of one site.
     """
@@ -30,20 +29,25 @@ def build_listings(spark: SparkSession, sources: DataFrame | str, folder: str) -
     documents = checkpoint(apply_defaults(document_index(files), folder_defaults(files)))
     shown = ["title", "post_date", "categories", "description", "author"]
     listed = checkpoint(ordered_listings(documents).select(*LISTING, "pos", "post_href", *shown))
-    publish_json(listing_index(listed), f"{folder}/listings")
+    publish(listing_index(listed), f"{folder}/listings", "index", as_json=True)
     return listed
 
 
 def read_listing_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The listing index that :func:`build_listings` published in ``folder``."""
-    return read_json(spark, f"{folder}/listings", _LISTING_INDEX_SCHEMA)
+    """The listing index that :func:`build_listings` last published in ``folder``."""
+    return open_release(spark, f"{folder}/listings").read("index")
 
 
 def build_search_index(pages: DataFrame, folder: str) -> DataFrame:
-    """Overwrite ``<folder>/search`` from a table like ``site_pages`` and read it back."""
+    """Publish a release in ``<folder>/search`` from a table like ``site_pages``, and read it."""
     entries = section_index(pages).withColumnsRenamed(_PUBLISHED_NAMES)
-    publish_json(entries.selectExpr("*", "href AS objectID"), f"{folder}/search")
-    published = read_json(pages.sparkSession, f"{folder}/search", _SEARCH_INDEX_SCHEMA)
+    publish(entries.selectExpr("*", "href AS objectID"), f"{folder}/search", "index", as_json=True)
+    return read_search_index(pages.sparkSession, folder)
+
+
+def read_search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The entries that :func:`build_search_index` last published in ``folder``."""
+    published = open_release(spark, f"{folder}/search").read("index")
     ours = {published_name: name for name, published_name in _PUBLISHED_NAMES.items()}
     return published.drop("objectID").withColumnsRenamed(ours)
 

@@ -8,7 +8,7 @@ from itertools import product
 
 import pytest
 
-from statcube.jobs.site import build_listings
+from statcube.jobs.site import build_listings, read_listing_index
 from statcube.operators import listings, posts
 from statcube.operators.tagging import suggest_tags
 from statcube.plans import site
@@ -206,7 +206,9 @@ def test_a_source_folder_builds_like_its_table(spark, odd, tmp_path):
     for _ in range(2):
         built = build_listings(spark, str(sources), str(tmp_path / "out"))
     assert_same_rows(built, site.site_build(spark, odd))
-    lines = "".join(part.read_text() for part in tmp_path.glob("out/listings/*.json")).splitlines()
+    parts = tmp_path.glob("out/listings/version=1/index/*.json")
+    lines = "".join(part.read_text() for part in parts).splitlines()
+    assert read_listing_index(spark, str(tmp_path / "out")).count() == len(lines)
     assert sorted({json.loads(line)["listing"] for line in lines}) == [
         "/dois.html",
         "/index.html",

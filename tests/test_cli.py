@@ -53,8 +53,8 @@ def test_relative_links_get_the_harvested_host(spark, run, tmp_path, command):
         (["errors"], "version=0/errors/*.parquet"),
         (["workbooks"], "current/*.xlsx"),
         (["commentary"], "*.parquet"),
-        (["listings"], "listings/*.json"),
-        (["search-index"], "search/*.json"),
+        (["listings"], "listings/version=0/index/*.json"),
+        (["search-index"], "search/version=0/index/*.json"),
     ],
 )
 def test_jobs_write_their_outputs(run, tmp_path, arguments, written):

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from statcube.jobs.site import build_search_index, open_postings, store_postings
+from statcube.jobs.site import build_search_index, open_postings, read_search_index, store_postings
 from statcube.operators import joins, search
 from statcube.operators.matching import TextIndex
 from statcube.operators.postings import possible_places
@@ -77,7 +77,7 @@ def test_index_of_odd_pages(spark, tmp_path):
         ("b#s", "", "", "texto aberto"),
         ("c", "", "", ""),
     ]
-    written = "".join(file.read_text() for file in tmp_path.glob("search/*.json"))
+    written = "".join(file.read_text() for file in tmp_path.glob("search/version=0/index/*.json"))
     assert "Título" in written
     assert all(e["objectID"] == e["href"] for e in map(json.loads, written.splitlines()))
 
@@ -178,3 +178,18 @@ def test_limit_and_hits_per_page_are_arguments(spark):
         ("a", 2, 2),
         ("b", 0, 2),
     ]
+
+
+def test_a_failed_build_leaves_the_published_search_index_whole(spark, tmp_path):
+    folder, pages = str(tmp_path), table(spark, "site_pages", [{"href": "a", "html": ""}])
+
+    def rendered(html: str):
+        return pages.drop("html").selectExpr("*", f"string({html}) AS html")
+
+    first = build_search_index(rendered("'<main>um</main>'"), folder)
+    with pytest.raises(Exception, match="unreadable"):
+        build_search_index(rendered("raise_error('unreadable')"), folder)
+    assert [entry.entry_text for entry in read_search_index(spark, folder).collect()] == ["um"]
+    build_search_index(rendered("'<main>dois</main>'"), folder)
+    assert [entry.entry_text for entry in read_search_index(spark, folder).collect()] == ["dois"]
+    assert [entry.entry_text for entry in first.collect()] == ["um"]
