@@ -104,15 +104,15 @@ def text_scores(
     """
     entries = staged(_hashed(_entries(model)).drop("sequence"), "entries")
     head = most_frequent(entries.where("length = 1"), head_rows).select("hash", *_SUMS).toArrow()
-    shared = share(documents.sparkSession, (head, model.filters))
+    shared = share(documents.sparkSession, (head, model.filters, BloomFilter.of(entries)))
     table = ShardedTable.of(entries.select("hash", *_SUMS), shard_rows)
     n_shards = table.n_shards
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, filters = shared()
+        words, filters, telling = shared()
         words = words.to_pandas().groupby("hash", sort=False).sum()
         for batch in chunks(batches):
-            yield from _score_by_head(batch, words, filters, n_shards)
+            yield from _score_by_head(batch, words, filters, telling, n_shards)
 
     sums = ", ".join(f"{name}:double" for name in _SUMS)
     schema = f"row long, scored struct<doc_id:long, n_tokens:long, {sums}>, request {REQUEST}"
@@ -249,7 +249,11 @@ def _entries(model: LanguageModel) -> DataFrame:
 
 
 def _score_by_head(
-    batch: pa.RecordBatch, head: pd.DataFrame, filters: tuple[BloomFilter, ...], n_shards: int
+    batch: pa.RecordBatch,
+    head: pd.DataFrame,
+    filters: tuple[BloomFilter, ...],
+    telling: BloomFilter,
+    n_shards: int,
 ) -> Iterator[pa.RecordBatch]:
     """Each text's sums over its words in ``head``, and then the chunk's requests for the rest."""
     words = _words(batch)
@@ -266,7 +270,9 @@ def _score_by_head(
     for _, starts, hashes in _candidates(words, word_hashes, filters, len(filters)):
         keys.append(hashes)
         owners.append(texts.take(starts))
-    requests = packed_requests(np.concatenate(keys), np.concatenate(owners), n_shards)
+    keys, owners = np.concatenate(keys), np.concatenate(owners)
+    wanted = telling.may_hold(keys)
+    requests = packed_requests(keys[wanted], owners[wanted], n_shards)
 
     names, first_row = ["row", "scored", "request"], pa.repeat(batch["row"][0], len(requests))
     yield pa.record_batch([batch["row"], scored, pa.nulls(len(scored), requests.type)], names)

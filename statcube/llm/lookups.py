@@ -1,13 +1,16 @@
 """Add up, for each text, what a table too large to broadcast holds for the text's keys.
 
 A join would shuffle one row per occurrence of a key. Here a chunk of texts sends each shard of the
-table a single packed request, which names every distinct key once. A hot key therefore costs its
-shard one lookup per chunk, and no task holds more than one shard and a few requests.
+table a single packed request, which names every distinct key once, and gets a single packed answer.
+A hot key therefore costs its shard one lookup per chunk, and no task holds more than one shard.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -16,34 +19,32 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statcube.llm.batches import offsets_of, owners_of, run_starts, slices, text_bytes
+from statcube.llm.batches import run_starts
 from statcube.llm.corpus import shuffle_partitions
 
-REQUEST = "struct<shard:int,keys:binary,sizes:binary,texts:binary>"
+REQUEST = "struct<shard:int,keys:binary,texts:binary>"
 SHARD_ROWS = 2_000_000
 
-_KEY, _NUMBER = np.dtype("<i8"), np.dtype("<i4")
-_REQUEST_BYTES_AT_ONCE = 1 << 20
+_KEY, _TEXT, _SUM = np.dtype("<i8"), np.dtype("<u2"), np.dtype("<f8")
+_MOST_TEXTS = 1 << 15
 
 
 def packed_requests(keys: np.ndarray, texts: np.ndarray, n_shards: int) -> pa.StructArray:
     """One ``REQUEST`` per shard for a chunk in which key ``i`` occurs in text ``texts[i]``.
 
-    It lists the distinct keys, how often each occurs, and the texts of those occurrences.
+    It lists the distinct keys and their occurrences: twice the text, plus one for a key's first.
     """
+    if texts.max(initial=0) >= _MOST_TEXTS:
+        raise ValueError(f"a chunk may have at most {_MOST_TEXTS} texts")
     order = np.argsort(keys)
-    keys, texts = keys[order], texts[order]
+    keys, texts = keys[order], 2 * texts[order].astype(_TEXT)
     firsts = run_starts(keys)
-    bounds, keys = np.append(firsts, len(keys)), keys[firsts]
+    texts[firsts] += 1
+    keys = keys[firsts].astype(_KEY)
     shards = ((keys >> 32) + (1 << 31)) * n_shards >> 32
-    cuts = np.append(run_starts(shards), len(shards))
-    fields = {
-        "shard": shards[cuts[:-1]].astype(np.int32),
-        "keys": _packed(keys.astype(_KEY), cuts),
-        "sizes": _packed(np.diff(bounds).astype(_NUMBER), cuts),
-        "texts": _packed(texts.astype(_NUMBER), bounds[cuts]),
-    }
-    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    cuts = run_starts(shards)
+    fields = [shards[cuts].astype(np.int32), _packed(keys, cuts), _packed(texts, firsts[cuts])]
+    return pa.StructArray.from_arrays(fields, ["shard", "keys", "texts"])
 
 
 @dataclass(frozen=True)
@@ -66,49 +67,61 @@ class ShardedTable:
         have the rows that follow. Rows of the table with the same hash are added together.
         """
         names = [name for name in self.rows.columns if name != "hash"]
-
-        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            arrived, shard = [], None
-            for batch in batches:
-                is_request = batch["request"].is_valid()
-                if shard is None:
-                    arrived.append(batch.select(["hash", *names]).filter(pc.invert(is_request)))
-                    if not is_request.true_count:
-                        continue
-                    shard = pa.Table.from_batches(arrived).to_pandas().groupby("hash").sum()
-                asked = batch.select(["row", "request"]).filter(is_request)
-                sizes = text_bytes(asked["request"].field("texts"))
-                for low, high in slices(sizes, _REQUEST_BYTES_AT_ONCE):
-                    yield _answered(asked[low:high], shard)
-
         shard = F.expr(f"int(((hash >> 32) + {1 << 31}L) * {self.n_shards} >> 32)")
-        asked = requests.select("request.shard", "row", "request")
+        asked = requests.select("row", "request.*")
         both = self.rows.withColumn("shard", shard).unionByName(asked, allowMissingColumns=True)
-        both = both.repartitionById(self.n_shards, "shard")
-        both = both.sortWithinPartitions(F.col("row").asc_nulls_first())
+        answers = (
+            both.repartitionById(self.n_shards, "shard")
+            .sortWithinPartitions(F.col("row").asc_nulls_first())
+            .mapInArrow(partial(_answer, names=names), "row long, texts binary, sums binary")
+        )
+        by_chunk = answers.repartition(shuffle_partitions(requests.sparkSession), "row")
         schema = ", ".join(["row long", *(f"{name} double" for name in names)])
-        totals = [F.sum(name).alias(name) for name in names]
-        return both.mapInArrow(answer, schema).groupBy("row").agg(*totals)
-
-
-def _answered(asked: pa.RecordBatch, shard: pd.DataFrame) -> pa.RecordBatch:
-    keys, sizes, texts = (asked["request"].field(name) for name in ("keys", "sizes", "texts"))
-    places = np.repeat(shard.index.get_indexer(_unpacked(keys, _KEY)), _unpacked(sizes, _NUMBER))
-    first_rows = asked["row"].to_numpy()[owners_of(text_bytes(texts) // _NUMBER.itemsize)]
-    known = places >= 0
-    owners, rows = pd.factorize((first_rows + _unpacked(texts, _NUMBER))[known])
-    sums = {
-        name: np.bincount(owners, values.to_numpy()[places[known]]).astype(float)
-        for name, values in shard.items()
-    }
-    return pa.record_batch({"row": rows, **sums})
-
-
-def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    offsets = (cuts * values.itemsize).astype(np.int64)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).cast(pa.binary())
-
-
-def _unpacked(packed: pa.Array, dtype: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), dtype)
+        return by_chunk.sortWithinPartitions("row").mapInArrow(partial(_add, names=names), schema)
+
+
+def _answer(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """The rows of one shard arrive first, and then the requests to it."""
+    arrived, shard = [], None
+    for batch in batches:
+        is_request = batch["row"].is_valid()
+        if shard is None:
+            arrived.append(batch.select(["hash", *names]).filter(pc.invert(is_request)))
+            if not is_request.true_count:
+                continue
+            shard = pa.Table.from_batches(arrived).to_pandas().groupby("hash").sum()
+            arrived.clear()
+        asked, numbers = batch.filter(is_request), shard.to_numpy().T
+        for row, keys, texts in zip(asked["row"], asked["keys"], asked["texts"]):
+            texts = _unpacked(texts, _TEXT)
+            places = shard.index.get_indexer(_unpacked(keys, _KEY))[np.cumsum(texts & 1) - 1]
+            texts, places = texts[places >= 0] >> 1, places[places >= 0]
+            met = np.flatnonzero(np.bincount(texts)).astype(_TEXT)
+            sums = np.array([np.bincount(texts, own[places])[met] for own in numbers], _SUM)
+            answer = {"row": [row.as_py()], "texts": [met.tobytes()], "sums": [sums.tobytes()]}
+            yield pa.record_batch(answer)
+
+
+def _add(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Add up each chunk's answers as they stream by."""
+    answers = (
+        answer
+        for batch in batches
+        for answer in zip(batch["row"].tolist(), batch["texts"], batch["sums"])
+    )
+    for first_row, own in groupby(answers, itemgetter(0)):
+        totals, is_met = np.zeros((len(names), _MOST_TEXTS)), np.zeros(_MOST_TEXTS, bool)
+        for _, texts, sums in own:
+            texts = _unpacked(texts, _TEXT)
+            totals[:, texts] += _unpacked(sums, _SUM).reshape(len(names), len(texts))
+            is_met[texts] = True
+        met = np.flatnonzero(is_met)
+        yield pa.record_batch([first_row + met, *totals.take(met, axis=1)], ["row", *names])
+
+
+def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    return pa.array([piece.tobytes() for piece in np.split(values, starts)[1:]], pa.binary())
+
+
+def _unpacked(packed: pa.BinaryScalar, dtype: np.dtype) -> np.ndarray:
+    return np.frombuffer(packed.as_py(), dtype)

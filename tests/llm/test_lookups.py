@@ -10,7 +10,8 @@ from statcube.llm.lookups import ShardedTable, packed_requests
 
 def test_sums_equal_those_from_a_dictionary(spark):
     generator, limits = np.random.default_rng(0), np.iinfo(np.int64)
-    keys = np.append([limits.min, -1, 0, limits.max], generator.integers(limits.min, limits.max, 300))
+    drawn = generator.integers(limits.min, limits.max, 300)
+    keys = np.append([limits.min, -1, 0, limits.max], drawn)
     entries = [(key, float(n)) for n, key in enumerate(keys[:200].tolist(), 1)]
     table = ShardedTable.of(spark.createDataFrame(entries, "hash long, worth double"), 15)
     assert table.n_shards == 14
