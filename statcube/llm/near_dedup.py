@@ -9,6 +9,8 @@
    a spanning forest, never its pairs.
 4. A list of many blocks is first only linked up, which is linear work. What is then still apart
    meets the whole list block by block, so no link is lost to the cutting.
+5. Pages of one template fill a long list without being linked. Before that second meeting, the
+   shingles that each alone holds are counted: two nodes with too many cannot be linked.
 """
 
 import math
@@ -117,7 +119,13 @@ def _linked_nodes(nodes: DataFrame, documents: DataFrame, similarity: Similarity
     if long_lists.isEmpty():
         return roots
     postings = salted_join(postings, long_lists, ["value"], "node", "semi", load)
-    tiles = _remaining_tiles(staged(_with_roots(postings, roots), "long-lists"), load)
+    postings = staged(_with_roots(postings, roots), "long-lists")
+    unsettled = postings.groupBy("value").agg(F.expr("min(root.serial) < max(root.serial) AS open"))
+    unsettled = staged(unsettled.where("open"), "open-lists")
+    if unsettled.isEmpty():
+        return roots
+    postings = salted_join(postings, unsettled, ["value"], "node", "semi", load)
+    tiles = _remaining_tiles(staged(_pruned(postings, texts, similarity), "long-lists"), load)
     links = _links(tiles, texts, similarity)
     return roots if links.isEmpty() else connected_components(roots.union(links))
 
@@ -161,8 +169,39 @@ def _first_tiles(postings: DataFrame) -> DataFrame:
     return placed.select("*", *named(root="node", tile=tiles))
 
 
+def _pruned(postings: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The postings that can still gain a link; those that need not meet get the same ``root``.
+
+    Let a node have ``n`` shingles, of which other nodes hold ``s``. At ``p`` per cent it has no
+    link unless ``100 s >= p n``. Two nodes share at most the mean of their ``s``, so they have none
+    with each other if ``(100 + p) s < 2 p n`` holds for both.
+    """
+    nodes = postings.select("node.serial", "row_key").distinct()
+    nodes = nodes.join(shuffled(texts.dropDuplicates(["row_key"])), "row_key")
+    held = nodes.mapInArrow(partial(_holders, similarity=similarity), "shingle long, serial long")
+    alone = held.groupBy("shingle").agg(F.expr("IF(count(*) = 1, min(serial), NULL) AS serial"))
+    alone = alone.where("serial IS NOT NULL").groupBy("serial").agg(F.count("*").alias("n_own"))
+    counted = postings.join(shuffled(alone), F.expr("node.serial = serial"), "left")
+    shared, percent = "(n_shingles - coalesce(n_own, 0))", similarity.percent
+    is_aloof = f"{100 + percent} * {shared} < {2 * percent} * n_shingles"
+    no_node = record(no_id="true", doc_id="-1L", serial="-1L")
+    linkable = counted.where(f"100 * {shared} >= {percent} * n_shingles")
+    grouped = linkable.withColumn("root", F.expr(f"IF({is_aloof}, {no_node}, root)"))
+    return grouped.select(postings.columns)
+
+
+def _holders(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """Each shingle of a chunk once, with the node that holds it, or null if several do."""
+    for batch in chunks(batches):
+        sets = bottom_k.shingle_sets(batch["text"], similarity.shingle_words)
+        serials = batch["serial"].to_numpy().repeat([len(values) for values in sets])
+        shingles, firsts, n = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+        holders = pa.array(serials[firsts], mask=n > 1)
+        yield pa.record_batch({"shingle": shingles, "serial": holders})
+
+
 def _remaining_tiles(postings: DataFrame, load: KeyLoad) -> DataFrame:
-    """Tiles in which each node outside its list's largest component meets all of that list."""
+    """Tiles in which each node without its list's most common ``root`` meets all of that list."""
     parts = postings.groupBy("value", "root").agg(F.sum("weight").alias("weight"))
     layout = named(
         parts="count(*)",

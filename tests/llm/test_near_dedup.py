@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from statcube.llm import bottom_k
+from statcube.llm import bottom_k, near_dedup
 from statcube.llm.components import connected_components
 from statcube.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates
 from tests.llm import plain
@@ -49,6 +49,25 @@ def test_components_are_exact_however_the_lists_are_cut(spark, percent, block_no
     assert all(row.kept == (row.doc_id == row.component_id) for row in found)
 
 
+@pytest.mark.parametrize("percent", [85, 80])
+def test_pages_of_one_template_do_not_all_meet_and_lose_no_link(spark, monkeypatch, percent):
+    def page(number: int, n_own: int) -> str:
+        return " ".join([prose(1, 170), *(f"own{number}x{n}" for n in range(n_own))])
+
+    texts = [page(number, 30) for number in range(300)] + [page(7, 29), page(300, 4), page(301, 5)]
+    rows, tile_rows, links = list(enumerate(texts)), [], near_dedup._links
+
+    def counting(tiles, *arguments):
+        tile_rows.append(tiles.count())
+        return links(tiles, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_links", counting)
+    found = near_duplicates(table(spark, rows), Similarity(percent, block_nodes=8)).collect()
+    assert {row.doc_id: row[1:3] for row in found} == plain.near_duplicates(rows, percent)
+    first_meeting, second_meeting = tile_rows
+    assert second_meeting < first_meeting
+
+
 def test_null_and_repeated_ids_are_judged_by_their_texts(spark):
     text, other = prose(1, 100), prose(2, 100)
     rows = [(1, text), (1, text), (2, f"{text} more"), (2, other), (None, text), (None, "alone")]
