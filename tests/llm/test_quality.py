@@ -1,9 +1,15 @@
 """The quality classifier, its word vectors and its calibration."""
 
+import math
+import string
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
+from statcube.llm import quality
 from statcube.llm.learning import fit_temperature, sigmoid
 from statcube.llm.quality import fit_quality_model, keep_good_documents, quality_scores
 from statcube.llm.random_indexing import WordVectors, token_rows
@@ -66,3 +72,48 @@ def test_the_temperature_undoes_overconfidence():
     logits = random.normal(0, 2, 20_000)
     outcomes = random.random(len(logits)) < sigmoid(logits)
     assert fit_temperature(3 * logits, outcomes) == pytest.approx(3, rel=0.06)
+
+
+def plain_score(model, text: str) -> float:
+    """Tokens, pooling and both layers, one number at a time."""
+    tokens = []
+    for word in text.split():
+        stem = word.rstrip(string.punctuation)
+        tokens += filter(None, [stem, word[len(stem) :]])
+    vectors = model.vectors.table.astype(float)
+    rows = [xxhash.xxh3_64_intdigest(token.encode()) % len(vectors) for token in tokens]
+    pooled = [
+        *sum(vectors[row] for row in rows) / len(rows),
+        *sum(vectors[row] for row in set(rows)) / len(set(rows)),
+        sum(vectors[a] @ vectors[b] for a, b in pairwise(rows)) / len(rows),
+        math.log(len(rows)),
+        math.log(len(rows) / len(set(rows))),
+    ]
+    inputs = [(x - mean) / spread for x, mean, spread in zip(pooled, model.mean, model.spread)]
+    weights, (logit,) = model.weights, model.weights["output_bias"]
+    for unit, bias, output in zip(weights["hidden"].T, weights["hidden_bias"], weights["output"]):
+        logit += output * max(0, math.sumprod(unit, inputs) + bias)
+    return 1 / (1 + math.exp(-logit / model.temperature))
+
+
+def test_scores_equal_the_plain_pooling_and_network(spark, model):
+    texts = [*map(made_up, range(500, 508)), "one", "Olá, mundo!! ... fim", prose(1, 20_000)]
+    found = sorted(quality_scores(table(spark, list(enumerate(texts))), model).collect())
+    expected = [plain_score(model, text) for text in texts]
+    assert [row.score for row in found] == pytest.approx(expected, rel=1e-3)
+
+
+def test_gradients_equal_finite_differences_of_the_log_loss():
+    random = np.random.default_rng(0)
+    shapes = {"hidden": (5, 4), "hidden_bias": 4, "output": 4, "output_bias": 1}
+    weights = {name: random.normal(size=shape) for name, shape in shapes.items()}
+    inputs, targets = random.normal(size=(30, 5)), random.integers(2, size=30)
+
+    def loss(name: str, change: np.ndarray) -> float:
+        _, logits = quality._forward(weights | {name: weights[name] + change}, inputs)
+        return np.mean(np.logaddexp(0, logits) - targets * logits)
+
+    for name, gradient in quality._gradients(weights, inputs, targets).items():
+        steps = 1e-6 * np.eye(gradient.size).reshape(-1, *gradient.shape)
+        slopes = [(loss(name, step) - loss(name, -step)) / 2e-6 for step in steps]
+        assert gradient.ravel() == pytest.approx(slopes, abs=1e-6)
