@@ -19,12 +19,12 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statcube.llm.batches import Words, chunks, gram_hashes, list_array
+from statcube.llm.batches import Words, chunks, gram_hashes, list_array, plain_words
 from statcube.llm.corpus import row_key, share, staged, texts_of, whole_text, without
+from statcube.llm.leak_screen import possible_leaks
 from statcube.llm.simhash import BitSums, HammingIndex
 from statcube.operators.skew import salted_join
 
@@ -64,7 +64,8 @@ def benchmark_matches(
     count once, repeated documents each get their rows, and of equally good windows the nearest by
     fingerprint wins, then the first. Null texts have no words, null ids are reported as they are,
     other columns are ignored, and if either table is empty there is no row. Whole texts of any
-    length are scanned, once per shard, and never shuffled.
+    length are read once and never shuffled. With several shards, that pass stores the texts that
+    could reach the threshold at all, and each shard scans only those.
     """
     spark = documents.sparkSession
     items = staged(_weighted_items(benchmark, leakage.shingle_words), "items")
@@ -72,6 +73,9 @@ def benchmark_matches(
     n_shards = max(1, math.ceil(n_words / leakage.shard_words))
     shard_of_item = F.pmod(F.xxhash64("item_id", "words"), n_shards)
     texts = texts_of(documents).withColumn("row_key", row_key())
+    if n_shards > 1:
+        possible = possible_leaks(texts, items, leakage.shingle_words, leakage.threshold)
+        texts = staged(possible, "possible-leaks")
     scans = []
     for number in range(n_shards):
         shard = share(spark, items.where(shard_of_item == number).toArrow())
@@ -86,15 +90,6 @@ def drop_contaminated(
     return without(documents, benchmark_matches(documents, benchmark, leakage))
 
 
-def plain_words(texts: pa.Array) -> Words:
-    """Words in lower case, without whatever precedes or follows their letters and digits."""
-    words = Words.split(texts)
-    spellings = pc.utf8_lower(words.vocabulary)
-    marked = pc.invert(pc.utf8_is_alnum(spellings))
-    bare = pc.replace_substring_regex(spellings.filter(marked), r"^[^\pL\pN]+|[^\pL\pN]+$", "")
-    return words.respelt(pc.replace_with_mask(spellings, marked, bare))
-
-
 def _weighted_items(benchmark: DataFrame, width: int) -> DataFrame:
     """item_id, words and the inverse item frequency of each distinct shingle."""
 

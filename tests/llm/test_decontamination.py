@@ -1,12 +1,15 @@
 """Benchmark decontamination, and the SimHash search beneath it."""
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
 import pytest
 
+from statcube.llm import decontamination
 from statcube.llm.decontamination import Leakage, benchmark_matches, drop_contaminated
+from statcube.llm.leak_screen import possible_leaks
 from statcube.llm.simhash import BitSums, HammingIndex
 from tests.llm.plain import prose, shingles, table
 
@@ -71,6 +74,38 @@ def test_wording_that_many_items_share_counts_less(spark):
     assert [row[:2] for row in benchmark_matches(table(spark, rows), items).collect()] == [(2, 2)]
 
 
+def test_many_shards_read_the_corpus_once_and_find_what_one_shard_finds(spark, monkeypatch):
+    generator, preamble = random.Random(0), prose(0, 30, 10**6).split()
+    own = {i: prose(i, generator.randint(15, 90), 10**6).split() for i in range(1, 61)}
+    items = {i: preamble * (i % 2) + words for i, words in own.items()}
+    # Made up for the test: stretches of the items on either side of the threshold.
+    passages = [words[generator.randrange(len(words) // 2) :] for words in [*items.values()] * 3]
+    texts = [f"{prose(i, i % 9)} {' '.join(words).upper()}" for i, words in enumerate(passages)]
+    texts += [None, "", *(prose(i, 200) for i in range(500))]
+    listed = benchmark(spark, [(i, " ".join(words)) for i, words in items.items()])
+    documents = table(spark, list(enumerate(texts)))
+    expected = sorted(benchmark_matches(documents, listed).collect())
+    assert 30 < len(expected) < len(passages)
+
+    n_read, screened = spark.sparkContext.accumulator(0), []
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    def watched(*arguments):
+        screened.append(possible_leaks(*arguments))
+        return screened[-1]
+
+    monkeypatch.setattr(decontamination, "possible_leaks", watched)
+    documents = documents.select("doc_id", "text").mapInArrow(counted, "doc_id long, text string")
+    found = benchmark_matches(documents, listed, Leakage(shard_words=1_000))
+    assert sorted(found.collect()) == expected
+    assert n_read.value == len(texts)
+    assert screened[0].count() <= len(passages)
+
+
 def test_empty_tables_have_no_matches(spark):
     assert benchmark_matches(table(spark, [(1, "a")]), benchmark(spark, [])).collect() == []
     assert benchmark_matches(table(spark, []), benchmark(spark, [(1, "a")])).collect() == []
