@@ -1,7 +1,8 @@
 """Find personal data by weak supervision, with Spark SQL functions alone.
 
-Patterns propose candidates, and regex, gazetteer and context labelers vote on each. From how often
-the labelers agree over the whole corpus, expectation-maximisation estimates their reliabilities.
+Patterns propose candidates, and regex, gazetteer and context labelers vote on each. A fourth votes
+on names by how the corpus writes their words elsewhere, and so needs no list. From how often the
+labelers agree over the whole corpus, expectation-maximisation estimates their reliabilities.
 The weighted votes then label the candidates for a span classifier, which also learns from their
 shape and the words in and around them, and so can decide where no labeler votes.
 """
@@ -14,11 +15,14 @@ from itertools import chain
 import numpy as np
 from pyspark.sql import DataFrame
 
-from statcube.functions.sql import index_of, let, literal, once, record
+from statcube.functions.sql import index_of, let, literal, named, once, record
 from statcube.llm import weak_supervision
 from statcube.llm.arrays import running
 from statcube.llm.corpus import bounded_sample, staged, texts_of
-from statcube.llm.pii_labelers import KINDS, LABELERS, Kind
+from statcube.llm.pii_labelers import KINDS, LABELERS, TEXT_LABELERS, Kind
+from statcube.llm.word_usage import word_usage
+from statcube.operators.joins import shuffled
+from statcube.operators.skew import lookup_join
 
 _CONTEXT_CHARACTERS = 40
 _FEATURES = 1 << 13
@@ -42,13 +46,17 @@ class SpanClassifier:
 
 
 def pii_candidates(documents: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFrame:
-    """Per row: doc_id and its candidates with their votes, stored so that texts are read once.
+    """Per row: doc_id and its candidates with their votes, as a stored table without the texts.
 
     The candidates of one kind are leftmost and do not overlap. A null or empty text has none, and
-    every row is kept, whatever its id.
+    every row is kept, whatever its id. Texts are read twice, and never shuffled.
     """
-    found = f"concat({', '.join(map(_candidates, kinds))})"
-    return staged(texts_of(documents).select("doc_id", once(candidates=found)), "pii-candidates")
+    found = once(candidates=f"concat({', '.join(map(_candidates, kinds))})")
+    numbered = texts_of(documents).select("*", *named(row_no="monotonically_increasing_id()"))
+    proposed = staged(numbered.select("row_no", "doc_id", found), "pii-proposals")
+    polled = shuffled(proposed).join(_usage_votes(documents, proposed), "row_no", "left")
+    voted = f"zip_with(candidates, coalesce(usages, array()), (c, usage) -> {_voted()})"
+    return staged(polled.select("doc_id", *named(candidates=voted)), "pii-candidates")
 
 
 def fit_span_classifier(candidates: DataFrame, max_examples: int = 30_000) -> SpanClassifier:
@@ -121,6 +129,34 @@ def find_personal_data(documents: DataFrame, kinds: Sequence[Kind] = KINDS) -> D
     return classify_spans(candidates, fit_span_classifier(candidates), kinds=kinds)
 
 
+def _usage_votes(documents: DataFrame, proposed: DataFrame) -> DataFrame:
+    """Per row_no, a vote for each candidate: +1 if all its words are proper, -1 if none is."""
+    candidates = proposed.selectExpr("row_no", "posexplode(candidates.proper_words) AS (n, words)")
+    words = candidates.selectExpr("row_no", "n", "explode_outer(words) AS word")
+    known = lookup_join(words, word_usage(documents, words), ["word"], "row_no, n", "left")
+    vote = "coalesce(int(bool_and(is_proper)) - int(NOT bool_or(is_proper)), 0)"
+    votes = known.groupBy("row_no", "n").agg(*named(vote=vote))
+    return votes.groupBy("row_no").agg(*named(usages="sort_array(collect_list((n, vote))).vote"))
+
+
+def _voted() -> str:
+    """SQL for candidate ``c`` with the vote ``usage`` added, and with features of all its votes.
+
+    Capitals do not tell a person from a place, so usage abstains where another labeler objects.
+    """
+    votes = "array_append(c.votes, IF(array_contains(c.votes, -1), least(usage, 0), usage))"
+    traits = {name: f"votes[{number}]" for number, name in enumerate(LABELERS)} | {"all": "votes"}
+    kept = {name: f"c.{name}" for name in ("kind", "start", "end", "certain")}
+    features = f"concat(c.features, array({_hashed(traits)}))"
+    return let("votes", votes, record(**kept, votes="votes", features=features))
+
+
+def _hashed(traits: dict[str, str], *scope: str) -> str:
+    keys = (", ".join([*scope, f"'{name}'", trait]) for name, trait in traits.items())
+    slots = (f"int(pmod(xxhash64({key}), {_FEATURES}))" for key in keys)
+    return f"array({', '.join(slots)})"
+
+
 def _candidates(kind: Kind) -> str:
     """SQL for one kind's candidates in ``text``; offsets come from the gaps between matches."""
     pattern = literal(kind.pattern)
@@ -132,16 +168,11 @@ def _candidates(kind: Kind) -> str:
 
 
 def _described(kind: Kind) -> str:
-    """SQL for candidate ``i``: its votes, and hashed features of it, its context and them."""
+    """SQL for candidate ``i``: the votes on its text, and hashed features of it and its context."""
 
     def words_of(text: str) -> str:
         return f"regexp_extract_all(lower({text}), {literal(r'[\p{L}0-9]+')}, 0)"
 
-    def hashed(traits: dict[str, str], *scope: str) -> str:
-        keys = (", ".join([*scope, f"'{name}'", trait]) for name, trait in traits.items())
-        slots = (f"int(pmod(xxhash64({key}), {_FEATURES}))" for key in keys)
-        return f"array({', '.join(slots)})"
-
     shape = "value"
     for run, mark in ((r"\p{Lu}+", "A"), (r"\p{Ll}+", "a"), ("[0-9]", "0")):
         shape = f"regexp_replace({shape}, {literal(run)}, '{mark}')"
@@ -154,21 +185,23 @@ def _described(kind: Kind) -> str:
     context = {
         "previous": "get(cues, 0)",
         "earlier": "get(cues, 1)",
-        "next": f"get({words_of(f'left(gaps[i + 1], {_CONTEXT_CHARACTERS})')}, 0)",
+        "next": f"get({words_of('behind')}, 0)",
     }
-    votes = {name: f"votes[{number}]" for number, name in enumerate(LABELERS)}
-    groups = (hashed(group, literal(kind.name)) for group in (traits, context))
+    groups = (_hashed(group, literal(kind.name)) for group in (traits, context))
     described = record(
         kind=literal(kind.name),
         start="ends[i] - length(value)",
         end="ends[i]",
         certain=kind.certain,
         votes="votes",
-        features=f"array({', '.join(groups)}, {hashed(votes | {'all': 'votes'})})",
+        features=f"array({', '.join(groups)})",
+        proper_words=kind.proper_words,
     )
     bindings = {
-        "votes": f"array({', '.join(getattr(kind, name) for name in LABELERS)})",
-        "cues": f"slice(reverse({words_of(f'right(gaps[i], {_CONTEXT_CHARACTERS})')}), 1, 3)",
+        "votes": f"array({', '.join(getattr(kind, name) for name in TEXT_LABELERS)})",
+        "cues": f"slice(reverse({words_of('ahead')}), 1, 3)",
+        "ahead": f"right(gaps[i], {_CONTEXT_CHARACTERS})",
+        "behind": f"left(gaps[i + 1], {_CONTEXT_CHARACTERS})",
         "words": words_of("value"),
         "digits": "regexp_replace(value, '[^0-9]', '')",
     }

@@ -1,7 +1,8 @@
 """What may be personal data, and the labelers that vote on it, as Spark SQL.
 
 A vote is +1, -1 or 0 for an abstention. Expressions speak of a candidate's ``value``, its
-``digits``, its ``words`` in lower case, and the ``cues``: the three words before it, nearest first.
+``digits``, its ``words`` in lower case, the text just ``ahead`` of it and ``behind`` it, and the
+``cues``: the three words before it, nearest first.
 Patterns are possessive where they can be, so that no text makes them slow or overflows the stack.
 """
 
@@ -9,7 +10,8 @@ from dataclasses import dataclass
 
 from statcube.functions.sql import literal, literals
 
-LABELERS = ("regex", "gazetteer", "context")
+TEXT_LABELERS = ("regex", "gazetteer", "context")
+LABELERS = (*TEXT_LABELERS, "usage")
 
 # Common given names and surnames in English, German, Spanish, French and Portuguese.
 GIVEN_NAMES = """
@@ -36,6 +38,10 @@ STREET_TYPES = "ave avenue blvd boulevard drive lane rd road st street"
 # Words after which a number names a thing and not a person.
 REFERENCE_CUES = "build doi invoice isbn issue order part release serial sku ticket version"
 
+# Words before a person's name, and words right before the name of a place or a thing.
+NAME_CUES = "dear dr frau herr mr mrs ms name patient señor señora signed"
+THING_CUES = "an in into near the"
+
 _LUHN = (
     "aggregate(sequence(1, length(digits)), 0, (total, i) -> total + int(substring("
     "IF(i % 2 = 1, '0123456789', '0246813579'), int(substring(digits, -i, 1)) + 1, 1))) % 10 = 0"
@@ -68,7 +74,10 @@ def _cued(positive: str, negative: str = REFERENCE_CUES) -> str:
 
 @dataclass(frozen=True)
 class Kind:
-    """A pattern of candidates, the condition that makes one ``certain``, and the three votes."""
+    """A pattern of candidates, the condition that makes one ``certain``, and three votes.
+
+    The fourth vote says whether the corpus as a whole writes its ``proper_words`` as proper nouns.
+    """
 
     name: str
     pattern: str
@@ -76,6 +85,7 @@ class Kind:
     regex: str = "0"
     gazetteer: str = "0"
     context: str = "0"
+    proper_words: str = "CAST(array() AS array<string>)"
 
 
 _VALID_IP = _matches(r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$")
@@ -84,6 +94,23 @@ _MAILBOX = _vote(_any_of("words", MAIL_PROVIDERS), _any_of("slice(words, 1, 1)",
 _MAIL_CUES = _cued("contact correo email mail reach write")
 _PHONE_CUES = _cued("call cell fax mobile phone tel telefon telefone telephone teléfono whatsapp")
 _SHORT_WORD = r"\p{Lu}\p{Ll}{1,20}+"
+_NAME_IN_PLACE = " OR ".join(
+    [
+        _any_of("slice(words, 1, size(words) - 1)", GIVEN_NAMES),
+        _any_of("slice(words, -1, 1)", SURNAMES),
+    ]
+)
+# A surname that does not end the phrase, or a given name that does, has lent itself to a thing.
+_NAME_LISTS = f"""CASE
+    WHEN {_any_of("words", NOT_PEOPLE)} THEN -1
+    WHEN {_NAME_IN_PLACE} THEN 1
+    ELSE {_vote(negative=_any_of("words", GIVEN_NAMES + SURNAMES))}
+END"""
+# Capitals say nothing in a heading, a repeated word or an abbreviation of two letters.
+_TELLING_CAPITALS = f"""
+    ({_matches(r"\p{Ll}[,:]? \z", "ahead")} OR {_matches(r"^,? \p{Ll}", "behind")})
+    AND words = array_distinct(words) AND forall(slice(words, -2, 2), word -> length(word) > 2)
+"""
 
 KINDS = (
     Kind(
@@ -148,7 +175,12 @@ KINDS = (
     Kind(
         "name",
         rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}{{1,20}}+(?: {_SHORT_WORD}){{1,3}}+(?!\p{{L}})",
-        gazetteer=_vote(_any_of("words", GIVEN_NAMES + SURNAMES), _any_of("words", NOT_PEOPLE)),
-        context=_cued("dear dr frau herr mr mrs ms name patient señor señora signed", "under"),
+        gazetteer=_NAME_LISTS,
+        context=_vote(
+            _any_of("cues", NAME_CUES),
+            f"{_any_of('cues', 'under')} OR {_any_of('slice(cues, 1, 1)', THING_CUES)}",
+        ),
+        # Only the last two, as the first may owe its capital to the start of a sentence.
+        proper_words=f"IF({_TELLING_CAPITALS}, slice(split(value, ' '), -2, 2), array())",
     ),
 )

@@ -6,7 +6,9 @@ import re
 import numpy as np
 import pytest
 
-from statcube.llm import pii, weak_supervision
+from statcube.llm import pii, pii_labelers, weak_supervision
+from statcube.llm.word_usage import word_usage
+from statcube.operators import joins
 from tests.llm import plain
 from tests.llm.plain import prose, table
 
@@ -48,6 +50,36 @@ def test_the_classifier_adds_what_the_labelers_suggest_and_generalises(spark):
         assert values == ([personal[insert]] if insert in personal else [])
 
 
+@pytest.mark.parametrize("broadcast_rows", [10**6, 0])
+def test_names_outside_the_lists_are_told_from_other_capitals(
+    spark, hot_keys, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    given = "Kevin Aiko Tariq Ingrid Chidi Priya Oksana Mateus Farah Dmitri".split()
+    family = "Nguyen Okafor Tanaka Lindqvist Haddad Kowalski Banerjee Rossi Yilmaz Baker".split()
+    listed = (pii_labelers.GIVEN_NAMES + pii_labelers.SURNAMES).split()
+    assert not {word.lower() for word in given + family} & set(listed)
+    people = [f"{first} {last}" for first in given for last in family]
+    things = ["Brown Sugar", "Santa Maria", "Martin Luther King Day", "Green Tea", "Annual Report"]
+    inserts = [*people, *things * 10, *["in Buenos Aires", "the Rio Grande"] * 10]
+    inserts += ["Zork Zork Zork", "\nOpening Remarks\n"] * 10
+    inserts += ["the baker took green tea with brown sugar to the annual report"] * 10
+    texts = [f"{prose(i, 5)} {insert} {prose(-i, 3)}" for i, insert in enumerate(inserts)]
+    rows = pii.find_personal_data(table(spark, list(enumerate(texts)))).collect()
+    found = [texts[row.doc_id][span.start : span.end] for row in rows for span in row.spans]
+    n_right = sum(value in people for value in found)
+    assert n_right >= 0.9 * len(people)
+    assert n_right >= 0.98 * len(found)
+
+
+def test_a_word_is_proper_if_the_corpus_mostly_keeps_its_capital(spark):
+    texts = ["Élodie, " * 4 + "élodie@example.org", "Tea tea. Teas", None, "", "Zed"]
+    asked = ["Élodie", "Élodie", "Tea", "Absent", None]
+    words = spark.createDataFrame([(word,) for word in asked], "word string")
+    usage = word_usage(table(spark, list(enumerate(texts))), words)
+    assert sorted(usage.collect()) == [("Tea", False), ("Élodie", True)]
+
+
 def test_texts_never_reach_python(spark, monkeypatch, capsys):
     monkeypatch.setattr(pii, "staged", lambda frame, purpose: frame)
     candidates = pii.pii_candidates(spark.range(1).selectExpr("id doc_id", "string(id) text"))
