@@ -90,6 +90,8 @@ class Kind:
 
 _VALID_IP = _matches(r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$")
 _VALID_PHONE = "length(digits) BETWEEN 8 AND 15"
+# The prefixes and lengths of the large card networks.
+_CARD_NETWORK = _matches(r"^(4.{12}|4.{15}|5[1-5].{14}|3[47].{13}|6.{15})$", "digits")
 _MAILBOX = _vote(_any_of("words", MAIL_PROVIDERS), _any_of("slice(words, 1, 1)", ROLE_MAILBOXES))
 _MAIL_CUES = _cued("contact correo email mail reach write")
 _PHONE_CUES = _cued("call cell fax mobile phone tel telefon telefone telephone teléfono whatsapp")
@@ -134,8 +136,8 @@ KINDS = (
         r"[0-9](?:[ -]?[0-9]){12,}+",
         certain=_checked(16, 19),
         regex=_verdict(_checked(13, 19)),
-        # The prefixes and lengths of the large card networks.
-        gazetteer=_verdict(_matches(r"^(4.{12}|4.{15}|5[1-5].{14}|3[47].{13}|6.{15})$", "digits")),
+        # A quarter of all numbers begin as a card does, so only the lack of that is evidence.
+        gazetteer=_vote(negative=f"NOT {_CARD_NETWORK}"),
         context=_cued("amex card carte cartão credit debit karte mastercard tarjeta visa"),
     ),
     Kind(

@@ -72,6 +72,13 @@ def test_names_outside_the_lists_are_told_from_other_capitals(
     assert n_right >= 0.98 * len(found)
 
 
+def test_a_card_prefix_does_not_outvote_a_wrong_checksum(spark):
+    # Licence lines make the gazetteer look far more reliable than the checksum.
+    texts = ["under General Public License"] * 200 + [f"it is 4111111111111112 {i}x" for i in "abc"]
+    found = pii.find_personal_data(table(spark, list(enumerate(texts))))
+    assert found.where("size(spans) > 0").collect() == []
+
+
 def test_a_word_is_proper_if_the_corpus_mostly_keeps_its_capital(spark):
     texts = ["Élodie, " * 4 + "élodie@example.org", "Tea tea. Teas", None, "", "Zed"]
     asked = ["Élodie", "Élodie", "Tea", "Absent", None]
