@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from statcube.llm.learning import Weights, descend, sigmoid
+from statcube.llm.learning import Weights, descend, descend_over, sigmoid
 
 BEFORE, VALUE, AFTER = 24, 48, 8
 
@@ -25,6 +25,7 @@ _PARTS = (
     slice(BEFORE + VALUE + _GAP, None),
 )
 _ROWS_AT_ONCE = 512
+_BATCH_ROWS = 48
 
 Example = tuple[str, str, str]
 
@@ -42,9 +43,30 @@ class CharNetwork:
         targets = labels[owners].astype(np.float32)
         network = cls(_initial_weights())
         gradients = lambda rows: network.gradients(codes[rows], targets[rows])
-        descend(network.weights, gradients, len(codes), steps, batch_rows=48, rate=5e-3)
+        descend(network.weights, gradients, len(codes), steps, batch_rows=_BATCH_ROWS, rate=5e-3)
         return network
 
+    def refined(self, examples: Sequence[Example], labels: np.ndarray, seed: int) -> "CharNetwork":
+        """A copy that has been trained on every one of the examples once more, in random order."""
+        codes, owners = _encode(examples)
+        targets = labels[owners].astype(np.float32)
+        network = self.with_vector(self.vector())
+        gradients = lambda rows: network.gradients(codes[rows], targets[rows])
+        order = np.random.default_rng(seed).permutation(len(codes))
+        batches = (order[at : at + _BATCH_ROWS] for at in range(0, len(order), _BATCH_ROWS))
+        descend_over(network.weights, gradients, batches, rate=1e-3)
+        return network
+
+    def vector(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([values.ravel() for values in self.weights.values()])
+
+    def with_vector(self, vector: np.ndarray) -> "CharNetwork":
+        """A network of the same shape with the weights of a :meth:`vector`."""
+        ends = np.cumsum([values.size for values in self.weights.values()])
+        parts = zip(self.weights.items(), np.split(vector.astype(np.float32), ends[:-1]))
+        return CharNetwork({name: part.reshape(values.shape) for (name, values), part in parts})
+
     def logits(self, examples: Sequence[Example]) -> np.ndarray:
         """One logit per example. A long candidate is read in pieces, and its highest counts."""
         codes, owners = _encode(examples)

@@ -1,11 +1,13 @@
 """What the small numpy models share: the logistic function, Adam and temperature scaling."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 
 Weights = dict[str, np.ndarray]
 
+TEMPERATURES = np.geomspace(0.1, 10, 201)
+
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
@@ -23,10 +25,22 @@ def descend(
 ) -> None:
     """Train ``weights`` in place with AdamW; ``gradients`` gets the row numbers of each batch."""
     random = np.random.default_rng(0)
+    batches = (random.integers(n_rows, size=batch_rows) for _ in range(steps))
+    descend_over(weights, gradients, batches, rate, decay)
+
+
+def descend_over(
+    weights: Weights,
+    gradients: Callable[[np.ndarray], Weights],
+    batches: Iterable[np.ndarray],
+    rate: float,
+    decay: float = 1e-2,
+) -> None:
+    """Like :func:`descend`, with one step for each of the given batches of row numbers."""
     means = {name: np.zeros_like(values) for name, values in weights.items()}
     squares = {name: np.zeros_like(values) for name, values in weights.items()}
-    for step in range(1, steps + 1):
-        for name, gradient in gradients(random.integers(n_rows, size=batch_rows)).items():
+    for step, rows in enumerate(batches, start=1):
+        for name, gradient in gradients(rows).items():
             means[name] += 0.1 * (gradient - means[name])
             squares[name] += 0.001 * (gradient**2 - squares[name])
             spread = np.sqrt(squares[name] / (1 - 0.999**step)) + 1e-8
@@ -48,4 +62,4 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
         scaled = logits / temperature
         return np.mean(np.logaddexp(0, scaled) - targets * scaled)
 
-    return float(min(np.geomspace(0.1, 10, 201), key=loss))
+    return float(min(TEMPERATURES, key=loss))

@@ -16,13 +16,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from statcube.llm.batches import chunks
 from statcube.llm.char_network import AFTER, BEFORE, VALUE, CharNetwork, Example
-from statcube.llm.corpus import bounded_sample, share, staged, texts_of
-from statcube.llm.learning import fit_temperature, sigmoid
+from statcube.llm.corpus import share, staged, texts_of
+from statcube.llm.learning import TEMPERATURES, sigmoid
+from statcube.operators.skew import in_order
 
 KINDS = ("assign", "access", "hex", "learned")
 
@@ -96,9 +98,16 @@ def rule_labelled_findings(documents: DataFrame) -> DataFrame:
 
 
 def fit_secret_model(
-    findings: DataFrame, recall: float = 0.98, max_per_label: int = 4_000, steps: int = 700
+    findings: DataFrame,
+    recall: float = 0.98,
+    shard_rows: int = 8_000,
+    steps: int = 700,
+    epochs: int = 3,
 ) -> SecretModel | None:
-    """Learn from at most ``max_per_label`` distinct findings of each label, chosen by hash.
+    """Learn from all distinct findings, which are dealt into shards of about ``shard_rows``.
+
+    The starting weights come from ``steps`` batches of one shard. In each of the ``epochs``, tasks
+    then train the network on the whole of every shard, and their weights are averaged.
 
     A value of over 192 characters counts as several findings, so that all of it can be learnt.
     Every fourth finding is held out to set the temperature and the threshold. The threshold is 0.5
@@ -113,25 +122,30 @@ def fit_secret_model(
         f"right(coalesce(get(pieces, n - 1), before, ''), {BEFORE}) AS before",
         "value",
         f"left(coalesce(get(pieces, n + 1), after, ''), {AFTER}) AS after",
-        "label",
-    )
-    usable = staged(usable, "findings")
-    secrets, others = (
-        [tuple(row[:3]) for row in bounded_sample(usable.where(kind), max_per_label).collect()]
-        for kind in ("label != 0", "label = 0")
+        "label != 0 AS is_secret",
     )
-    if not secrets or not others:
+    usable = staged(usable.distinct(), "findings")
+    n_findings, n_secrets = usable.selectExpr("count(*)", "count_if(is_secret)").first()
+    if not 0 < n_secrets < n_findings:
         return None
 
-    aside = slice(_CALIBRATE_EVERY - 1, None, _CALIBRATE_EVERY)
-    held_out, held_out_labels = _augmented(secrets[aside], others[aside], random.Random(1))
-    del secrets[aside], others[aside]
-    network = CharNetwork.fit(*_augmented(secrets, others, random.Random(0)), steps)
-    logits = network.logits(held_out)
-    temperature = fit_temperature(logits, held_out_labels)
-    ranked = np.sort(sigmoid(logits[held_out_labels == 1] / temperature))[::-1]
-    needed = ranked[: math.ceil(recall * len(ranked))]
-    return SecretModel(network, temperature, float(needed.min(initial=0.5)))
+    n_shards = math.ceil(n_findings / shard_rows)
+    dealt = usable.selectExpr("*", "xxhash64(before, value, after, int(is_secret)) AS rank")
+    dealt = dealt.selectExpr("*", f"int(pmod(rank, {n_shards})) AS shard")
+    first = dealt.where(F.col("shard") == dealt.agg(F.min("shard")).first()[0])
+    network = CharNetwork.fit(*_examples(first.toArrow(), held_out=False), steps)
+    shards = dealt.repartitionById(n_shards, "shard").groupBy("shard")
+    for epoch in range(epochs):
+        network = _after_epoch(network, shards, epoch)
+
+    def judge(shard: pa.Table) -> pa.Table:
+        examples, labels = _examples(shard, held_out=True)
+        return pa.table({"logit": network.logits(examples), "is_secret": labels == 1})
+
+    held_out = staged(shards.applyInArrow(judge, "logit double, is_secret boolean"), "held-out")
+    temperature = _temperature(held_out)
+    threshold = sigmoid(_least_logit(held_out, recall) / temperature)
+    return SecretModel(network, temperature, float(threshold))
 
 
 def find_secrets(documents: DataFrame, model: SecretModel | None) -> DataFrame:
@@ -162,6 +176,58 @@ def find_secrets(documents: DataFrame, model: SecretModel | None) -> DataFrame:
     return texts_of(documents).mapInArrow(scan, from_arrow_schema(_SPANS))
 
 
+def _examples(shard: pa.Table, held_out: bool) -> tuple[list[Example], np.ndarray]:
+    """Every fourth finding of each label, or all the rest, with their variations."""
+    secrets, others = [], []
+    for row in shard.sort_by("rank").to_pylist():
+        alike = secrets if row["is_secret"] else others
+        alike.append((row["before"], row["value"], row["after"]))
+    draw = random.Random(2 * shard["shard"][0].as_py() + held_out)
+    aside = slice(_CALIBRATE_EVERY - 1, None, _CALIBRATE_EVERY)
+    if held_out:
+        return _augmented(secrets[aside], others[aside], draw)
+    del secrets[aside], others[aside]
+    return _augmented(secrets, others, draw)
+
+
+def _after_epoch(network: CharNetwork, shards: GroupedData, epoch: int) -> CharNetwork:
+    """The mean, by number of findings, of the networks that one pass over each shard gives."""
+
+    def train(shard: pa.Table) -> pa.Table:
+        weights = network.refined(*_examples(shard, held_out=False), epoch).vector()
+        return pa.table({"n": [len(shard)], "weights": [weights]})
+
+    trained = shards.applyInArrow(train, "n long, weights array<float>")
+    # Decimals add up alike in any order, so the model does not depend on the partitioning.
+    mean = F.expr("double(sum(CAST(n * double(weight) AS decimal(28, 10)))) / sum(n) AS weight")
+    means = trained.selectExpr("n", "posexplode(weights) AS (at, weight)").groupBy("at").agg(mean)
+    return network.with_vector(means.toArrow().sort_by("at")["weight"].to_numpy())
+
+
+def _temperature(held_out: DataFrame) -> float:
+    """:func:`~statcube.llm.learning.fit_temperature` over a table of any size."""
+    ones, zeros = held_out.selectExpr("count_if(is_secret)", "count_if(NOT is_secret)").first()
+    if not ones + zeros:
+        return 1.0
+    target = F.when(F.col("is_secret"), (ones + 1) / (ones + 2)).otherwise(1 / (zeros + 2))
+    scaled = F.col("logit") / F.col("temperature")
+    loss = F.greatest(scaled, F.lit(0.0)) + F.log1p(F.exp(-F.abs(scaled))) - target * scaled
+    tried = held_out.withColumn("temperature", F.explode(F.lit(TEMPERATURES)))
+    losses = dict(tried.groupBy("temperature").agg(F.sum(loss)).collect())
+    return min(sorted(losses), key=losses.get)
+
+
+def _least_logit(held_out: DataFrame, recall: float) -> float:
+    """The highest logit, but at most 0, that the share ``recall`` of the secrets reaches."""
+    secrets = held_out.where("is_secret")
+    n_secrets, n_accepted = secrets.selectExpr("count(*)", "count_if(logit >= 0)").first()
+    lacking = min(math.ceil(recall * n_secrets), n_secrets) - n_accepted
+    if lacking <= 0:
+        return 0.0
+    missed = in_order(secrets.where("logit < 0"), ["is_secret"], [F.desc("logit")])
+    return missed.where(F.col("pos") == lacking).first().logit
+
+
 def _label(candidate: _Candidate) -> int | None:
     value = candidate.example[1]
     if candidate.kind in _RULES:

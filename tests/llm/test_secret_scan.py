@@ -7,7 +7,8 @@ import uuid
 import numpy as np
 import pytest
 
-from statcube.llm import char_network
+from statcube.llm import char_network, secret_scan
+from statcube.llm.learning import fit_temperature
 from statcube.llm.secret_scan import find_secrets, fit_secret_model, rule_labelled_findings
 from tests.llm import plain
 from tests.llm.plain import prose, table
@@ -127,3 +128,26 @@ def test_long_values_are_learnt_whole(spark, monkeypatch):
     findings = spark.createDataFrame(rows, "before string, value string, after string, label int")
     with pytest.raises(LookupError, match="'the end'"):
         fit_secret_model(findings)
+
+
+def test_each_of_very_many_findings_counts(spark):
+    findings = spark.range(9_000).selectExpr(
+        "'' AS before", "md5(string(id)) AS value", "'' AS after", "int(id >= 50) AS label"
+    )
+    rank = "xxhash64(before, value, after, label)"
+    last = findings.where("label = 1").selectExpr(f"max_by(value, {rank})").first()[0]
+    whole, shuffled, short = (
+        fit_secret_model(rows, steps=5).probabilities([("", last, "")])[0]
+        for rows in (findings, findings.repartition(3), findings.where(f"value <> '{last}'"))
+    )
+    assert whole == shuffled != short
+
+
+def test_temperature_and_threshold_come_from_all_held_out_findings(spark, hot_keys):
+    labels = np.arange(2_000) % 2
+    logits = np.random.default_rng(0).normal(4 * labels - 2, 3).round(1)
+    rows = list(zip(logits.tolist(), (labels == 1).tolist()))
+    held_out = spark.createDataFrame(rows, "logit double, is_secret boolean")
+    assert secret_scan._temperature(held_out) == fit_temperature(logits, labels)
+    assert secret_scan._least_logit(held_out, 0.98) == np.sort(logits[labels == 1])[-980]
+    assert secret_scan._least_logit(held_out, 0.5) == 0
