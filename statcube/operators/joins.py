@@ -9,10 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statcube.functions.sql import named
 from statcube.sources.storage import checkpoint
 
 MAX_BROADCAST_ROWS = 500_000
 
+_WORDS_PER_BLOCK = 4
+_KEYS_PER_BLOCK = 12
+
 
 def shuffled(frame: DataFrame) -> DataFrame:
     """Mark a side of a join in which both sides grow with the data, so neither is broadcast."""
@@ -46,6 +50,25 @@ def narrowed_to(large: DataFrame, wanted: DataFrame, key: Sequence[str]) -> Data
     return large.join(F.broadcast(hashes), key_hash == F.col("_hash"), "semi")
 
 
+def with_possible(large: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``_possible``: true if the stored table ``wanted`` has the row's ``key``, else rarely.
+
+    ``large`` is not shuffled. It meets a Bloom filter of the keys, a block to a row, that is never
+    too long to broadcast; from about 20 million keys on, ever more rows pass it by mistake.
+    """
+    blocks = min(wanted.count() // _KEYS_PER_BLOCK + 1, MAX_BROADCAST_ROWS)
+    if not blocks:
+        return large.withColumn("_possible", F.lit(True))
+    key_hash = f"{hash_of(large, key)} AS _hash"
+    block = F.expr(f"pmod(_hash >> {6 * _WORDS_PER_BLOCK}, {blocks})")
+    bits = {f"_word{n}": f"(1L << int(_hash >> {6 * n} & 63))" for n in range(_WORDS_PER_BLOCK)}
+    words = named(**{word: f"bit_or({bit})" for word, bit in bits.items()})
+    bloom = wanted.selectExpr(key_hash).groupBy(block.alias("_block")).agg(*words)
+    met = large.selectExpr("*", key_hash).join(F.broadcast(bloom), block == F.col("_block"), "left")
+    is_set = " AND ".join(f"{word} & {bit} <> 0" for word, bit in bits.items())
+    return met.select(*large.columns, *named(_possible=f"coalesce({is_set}, false)"))
+
+
 def hash_of(frame: DataFrame, key: Sequence[str]) -> str:
     """SQL for a hash of ``key`` in the types it has in ``frame``; an int and a long hash apart."""
     types = dict(frame.dtypes)

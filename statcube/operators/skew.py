@@ -8,7 +8,7 @@ one side comes straight out of an aggregation, as ours mostly do.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +19,10 @@ from statcube.operators.joins import fits_broadcast, hash_of, shuffled
 from statcube.sources.storage import checkpoint
 
 Order = Sequence[Column | str]
+Step = Callable[[DataFrame], DataFrame]
 
+# So many short rows can be sorted or grouped in one task without spilling.
+ROWS_PER_TASK = 500_000
 MIN_HOT_ROWS_SETTING = "spark.statcube.skew.minHotRows"
 _MIN_HOT_ROWS = 20_000
 _BUCKETS_PER_PARTITION = 16
@@ -32,6 +35,7 @@ class KeyLoad:
 
     bucket: str
     pieces: tuple[int, ...]
+    rows: int
 
     @classmethod
     def measure(cls, frame: DataFrame, keys: Sequence[str]) -> "KeyLoad":
@@ -48,7 +52,8 @@ class KeyLoad:
             int(conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS))),
             _BUCKETS_PER_PIECE * sum(rows.values()) / buckets,
         )
-        return cls(bucket, tuple(math.ceil(rows.get(b, 1) / piece) for b in range(buckets)))
+        pieces = tuple(math.ceil(rows.get(b, 1) / piece) for b in range(buckets))
+        return cls(bucket, pieces, sum(rows.values()))
 
     @property
     def is_even(self) -> bool:
@@ -61,6 +66,30 @@ class KeyLoad:
         return f"CAST(split('{listed}', ',') AS array<int>)[{self.bucket}]"
 
 
+def by_key(
+    frame: DataFrame,
+    keys: Sequence[str],
+    step: Step,
+    hot_step: Step | None = None,
+    load: KeyLoad | None = None,
+) -> DataFrame:
+    """``step(frame)`` for a step that only ever brings together rows with the same ``keys``.
+
+    The rows are shuffled first, and once, into as many tasks as their number calls for. Left alone,
+    Spark would sort or group each input split before it shuffles, which saves little where most
+    keys are distinct, and a split of a well compressed table is millions of rows. The rows of hot
+    keys skip that shuffle and take ``hot_step``, by default the same step as Spark plans it.
+    """
+    load = load or KeyLoad.measure(frame, keys)
+    least = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(least, math.ceil(load.rows / ROWS_PER_TASK))
+    if load.is_even:
+        return step(frame.repartition(tasks, *keys))
+    is_hot = F.expr(f"{load.pieces_of_row()} > 1")
+    hot = (hot_step or step)(frame.where(is_hot))
+    return step(frame.where(~is_hot).repartition(tasks, *keys)).unionByName(hot)
+
+
 def salted_join(
     many: DataFrame,
     other: DataFrame,

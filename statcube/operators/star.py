@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 
 from statcube.functions.numbers import parse_amount, parse_year, percent, percent_change
 from statcube.functions.sql import named, record
-from statcube.operators.cube import CELL_KEY
+from statcube.operators.cube import CELL_CODES, CELL_KEY
+from statcube.operators.joins import shuffled, with_possible
 from statcube.operators.revisions import CELL
 from statcube.operators.rows import first_per_key, latest_per_key
-from statcube.operators.skew import lookup_join, salted_join
-from statcube.sources.storage import checkpoint
+from statcube.operators.skew import KeyLoad, by_key, lookup_join, salted_join
+from statcube.sources.storage import staged
 
 FACT_COLUMNS = (
     "territory",
@@ -33,6 +34,11 @@ FACT_COLUMNS = (
 _CLASSIFICATIONS = 6
 _CODES = ", ".join(f"coalesce(d{3 + slot}c, '')" for slot in range(_CLASSIFICATIONS + 1))
 _MEMBER = ("table_id", "codes")
+# The end of the cell key, which all rows of a cell and of a member share. Only codes that hold the
+# key's separator can give several members one ``tail``.
+_TAIL = f"substring_index(array_join(codes, '|'), '|', -{_CLASSIFICATIONS + 1}) AS tail"
+_BY_TAIL = ["table_id", "tail"]
+_NO_TERRITORY = "coalesce(nc, '') = '' OR coalesce(d1c, '') = ''"
 
 
 def table_list(descriptors: DataFrame) -> DataFrame:
@@ -88,30 +94,50 @@ def resolve_cells(
     ``no_descriptor`` for a table that is not among ``tables``, and ``undeclared``. Such a cell has
     its cube ``row`` instead, and in the last case the ``undeclared`` columns. Codes must equal an
     id as decimal text. An empty one is in order only where there are no categories to choose from.
+
+    The cube is shuffled once, and a row takes its names along only if it may be rejected.
     """
-    rows = cube.select("*", *named(table_id="tabela_id", cell_key=CELL_KEY))
-    codes = f"array({_CODES}) AS codes"
-    used = rows.selectExpr("table_id", codes)
-    members = checkpoint(_members(checkpoint(used.distinct()), tables, variables, categories))
-    cells = latest_per_key(rows, CELL, ["harvested_at", "row_ord"]).selectExpr("*", codes)
-    outcome = """CASE
-        WHEN coalesce(nc, '') = '' OR coalesce(d1c, '') = '' THEN 'no_territory'
+    rows = cube.select("*", *named(table_id="tabela_id", codes=f"array({_CODES})"))
+    used = staged(rows.select(*_MEMBER).distinct(), "used")
+    members = staged(_members(used, tables, variables, categories), "members")
+    undescribed = lookup_join(used, tables.select("table_id"), ["table_id"], "codes", "anti")
+    failed = members.where("size(undeclared) > 0").select(*_MEMBER).unionByName(undescribed)
+    short = _short_rows(with_possible(rows, staged(failed, "failed"), _MEMBER), cube.columns)
+
+    meaning = f"struct({', '.join(name for name in members.columns if name not in _MEMBER)})"
+    lookup = members.selectExpr("*", _TAIL).groupBy(*_BY_TAIL)
+    lookup = lookup.agg(*named(members=f"map_from_entries(collect_list((codes, {meaning})))"))
+    load = KeyLoad.measure(rows.selectExpr("table_id", _TAIL), _BY_TAIL)
+
+    def latest(part: DataFrame) -> DataFrame:
+        return latest_per_key(part, [*_BY_TAIL, "head"], ["harvested_at", "row_ord"])
+
+    cells = by_key(
+        short,
+        _BY_TAIL,
+        lambda part: shuffled(latest(part)).join(lookup, _BY_TAIL, "left"),
+        lambda hot: salted_join(latest(hot), lookup, _BY_TAIL, "head", "left", load),
+        load,
+    )
+    matched = (
+        cells.selectExpr("*", "concat(head, tail) AS cell_key")
+        .selectExpr("*", r"coalesce(spelt_out, split(cell_key, '\\|')) AS parts")
+        .select("*", *named(nc="parts[0]", d1c="parts[1]", d2c="parts[2]"))
+        .selectExpr("*", f"try_element_at(members, slice(parts, 4, {_CLASSIFICATIONS + 1})) member")
+        .select("*", "member.*")
+    )
+    outcome = f"""CASE
+        WHEN {_NO_TERRITORY} THEN 'no_territory'
         WHEN undeclared IS NULL THEN 'no_descriptor'
         WHEN size(undeclared) > 0 THEN 'undeclared'
         ELSE 'loaded'
     END"""
-    computed = {
-        "territory": "concat('n', nc, '/', d1c)",
-        "period_code": "coalesce(d2c, '')",
-        "ref_year": parse_year("d2n"),
-        "amount": parse_amount("v"),
-    }
+    computed = {"territory": "concat('n', nc, '/', d1c)", "period_code": "d2c"}
     facts = {n: f"IF(outcome = 'loaded', {computed.get(n, n)}, NULL)" for n in FACT_COLUMNS}
     rejection = named(
         undeclared="IF(outcome = 'undeclared', undeclared, NULL)",
-        row=f"IF(outcome = 'loaded', NULL, struct({', '.join(cube.columns)}))",
+        row="IF(outcome = 'loaded', NULL, row)",
     )
-    matched = lookup_join(cells, members, _MEMBER, "cell_key", "left", measured_on=used)
     judged = matched.select("*", *named(outcome=outcome))
     return judged.select(*CELL, "row_ord", "outcome", *named(**facts), *rejection)
 
@@ -170,6 +196,19 @@ def classification_breakdown(facts: DataFrame) -> DataFrame:
     )
 
 
+def _short_rows(rows: DataFrame, whole: Sequence[str]) -> DataFrame:
+    """What facts are made from; codes are ``spelt_out`` only if the key does not tell them."""
+    keyed = rows.selectExpr("*", _TAIL, f"{CELL_KEY} AS cell_key")
+    kept = named(
+        head="left(cell_key, length(cell_key) - length(tail))",
+        spelt_out=f"IF(contains(concat({CELL_CODES}), '|'), array({CELL_CODES}), NULL)",
+        row=f"IF(_possible OR {_NO_TERRITORY}, struct({', '.join(whole)}), NULL)",
+        ref_year=parse_year("d2n"),
+        amount=parse_amount("v"),
+    )
+    return keyed.select(*_BY_TAIL, "harvested_at", "row_ord", *kept)
+
+
 def _members(
     members: DataFrame, tables: DataFrame, variables: DataFrame, categories: DataFrame
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from statcube.operators.descriptors import describe_tables
 from statcube.sources.tables import CUBE_COLUMNS
 from tests.builders import at, table
 from tests.compare import assert_same_rows
+from tests.shuffles import shuffles_of
 
 
 def classification(number: int, *categories: tuple[int, str]) -> dict:
@@ -143,3 +144,24 @@ def test_breakdowns_use_published_totals_of_a_load_that_replaced_another(spark,
     latest = facts.where("ref_year = 2024")
     cuts = [star.facts_by(latest, ids).collect() for ids in ([], [2], [7], [7, 2])]
     assert [sorted(row.row_ord for row in cut) for cut in cuts] == [[6], [5], [1], [2, 3, 4]]
+
+
+def test_cells_are_shuffled_once_even_if_their_members_are_many(spark, loaded, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
+    cube = table(spark, "cube_cells", CELLS)
+    cells = star.resolve_cells(cube, loaded.tables, loaded.variables, loaded.categories)
+    carried = [shuffle.columns for shuffle in shuffles_of(cells) if "row_ord" in shuffle.columns]
+    assert len(carried) == 1 and "tabela_nome" not in carried[0]
+    rejected = cells.where("row IS NOT NULL").select(*loaded.quarantine.columns[:4], "row.*")
+    assert_same_rows(rejected, loaded.quarantine)
+
+
+def test_codes_may_hold_the_separator_of_the_key(spark, loaded):
+    rows = [fact(d1c="1|2"), fact(nc="1|1", d1c="2"), fact(d2c="2024|x"), fact(d3c="x|5"), fact()]
+    cube = table(spark, "cube_cells", rows)
+    cells = star.resolve_cells(cube, loaded.tables, loaded.variables, loaded.categories)
+    assert sorted(cells.select("row_ord", "territory", "undeclared", "row.d3c").collect()) == [
+        (2, "n1|1/2", None, None),
+        (4, None, ["d3c"], "x|5"),
+        (5, "n1/1", None, None),
+    ]
