@@ -160,16 +160,30 @@ def classification_breakdown(facts: DataFrame) -> DataFrame:
     sum, and ``amount_rank`` the place among them, shared by ties. ``change_pct`` is against the
     first year of the same variable, territory and categories. Where several cells could serve, the
     first in source order does. A missing or suppressed cell and a zero divisor give null.
+
+    All of that lies within one table, territory and variable, so the facts are shuffled once.
     """
-    dated = facts.where("ref_year IS NOT NULL").selectExpr("*", "dimensions.category_id AS ids")
-    series = ["table_id", "territory", "variable_id", "ids"]
-    starts = dated.groupBy(*series).agg(
-        *named(first_year="min(ref_year)", baseline="min_by(amount, struct(ref_year, row_ord))")
-    )
-    entries = (
-        salted_join(dated, starts, series, "cell_key")
-        .selectExpr("*", "posexplode(dimensions) AS (place, entry)")
-        .selectExpr("*", "entry.*", f"{_is_total('entry.category_name')} AS sums_up")
+    family = ["table_id", "territory", "variable_id"]
+    dated = facts.where("ref_year IS NOT NULL")
+    series, ids = [*family, "ids"], "dimensions.category_id AS ids"
+    start = {"first_year": "min(ref_year)", "baseline": "min_by(amount, struct(ref_year, row_ord))"}
+
+    def in_place(part: DataFrame) -> DataFrame:
+        over = {n: f"{sql} OVER (PARTITION BY {', '.join(series)})" for n, sql in start.items()}
+        return _among_siblings(part.selectExpr("*", ids).select("*", *named(**over)))
+
+    def spread(hot: DataFrame) -> DataFrame:
+        hot = hot.selectExpr("*", ids)
+        starts = hot.groupBy(*series).agg(*named(**start))
+        return _among_siblings(salted_join(hot, starts, series, "cell_key"))
+
+    return by_key(dated, family, in_place, spread)
+
+
+def _among_siblings(facts: DataFrame) -> DataFrame:
+    """The breakdown of facts that have their category ``ids``, ``first_year`` and ``baseline``."""
+    entries = facts.selectExpr("*", "posexplode(dimensions) AS (place, entry)").selectExpr(
+        "*", "entry.*", f"{_is_total('entry.category_name')} AS sums_up"
     )
     # A window holds one cell per category of one classification, and those all fit in a descriptor.
     others = "filter(ids, (id, i) -> i <> place)"

@@ -165,3 +165,17 @@ def test_codes_may_hold_the_separator_of_the_key(spark, loaded):
         (4, None, ["d3c"], "x|5"),
         (5, "n1/1", None, None),
     ]
+
+
+def test_a_breakdown_shuffles_the_facts_once(loaded):
+    assert len(shuffles_of(star.classification_breakdown(loaded.facts))) == 1
+
+
+def test_a_hot_variable_is_broken_down_alike(spark, tmp_path, request):
+    rows = [fact(s, a, f"{s}{a}{y}", f"202{y}") for s in "0123" for a in "01" for y in "234"]
+    facts = load(spark, [*rows, fact(d1c="2")], tmp_path).facts
+    even = star.classification_breakdown(facts)
+    request.getfixturevalue("hot_keys")
+    spread = star.classification_breakdown(facts)
+    assert len(shuffles_of(spread)) > 1
+    assert_same_rows(spread, even)
