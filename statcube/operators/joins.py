@@ -69,6 +69,11 @@ def with_possible(large: DataFrame, wanted: DataFrame, key: Sequence[str]) -> Da
     return met.select(*large.columns, *named(_possible=f"coalesce({is_set}, false)"))
 
 
+def sifted(large: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of ``large`` that :func:`with_possible` cannot rule out."""
+    return with_possible(large, wanted, key).where("_possible").drop("_possible")
+
+
 def hash_of(frame: DataFrame, key: Sequence[str]) -> str:
     """SQL for a hash of ``key`` in the types it has in ``frame``; an int and a long hash apart."""
     types = dict(frame.dtypes)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statcube.functions.sql import let, named, once
-from statcube.operators.joins import fits_broadcast
+from statcube.operators.joins import fits_broadcast, sifted
 from statcube.operators.skew import salted_join
 from statcube.sources.storage import checkpoint
 
@@ -44,7 +44,8 @@ def gram_frequencies(postings: DataFrame) -> DataFrame:
 def possible_places(postings: DataFrame, grams: DataFrame, needles: DataFrame) -> DataFrame:
     """For distinct site_id, needle and edits: each text_no, field_no and rough ``start``.
 
-    Unless the needles are very many, they go to the index and no part of it is shuffled.
+    Unless the needles are very many, they go to the index and no part of it is shuffled. Otherwise
+    only the grams and postings that they ask for are.
     """
     windows = checkpoint(_windows(needles))
     summary = NEEDLE_WEIGHT, "min(site_id)", "max(site_id)", "collect_set(size)"
@@ -58,13 +59,14 @@ def possible_places(postings: DataFrame, grams: DataFrame, needles: DataFrame) -
     if fits_broadcast(weight):
         known = prefixes.join(F.broadcast(windows), on)
     else:
-        known = salted_join(windows, prefixes, on, "needle")
+        known = salted_join(windows, sifted(prefixes, windows, on), on, "needle")
 
     probes, postings = checkpoint(_rarest(known)), postings.where(searched)
     if fits_broadcast(probes.selectExpr(NEEDLE_WEIGHT).first()[0]):
         met = postings.join(F.broadcast(probes), ["site_id", "gram"])
     else:
-        met = salted_join(postings, probes, ["site_id", "gram"], "text_no, at")
+        asked = sifted(postings, probes, ["site_id", "gram"])
+        met = salted_join(asked, probes, ["site_id", "gram"], "text_no, at")
     return met.where(_fits_around()).selectExpr(
         "site_id", "needle", "edits", "text_no", "field_no", "at - lead AS start"
     )

@@ -8,9 +8,10 @@ import re
 import pytest
 
 from statcube.jobs.site import build_search_index, open_postings, read_search_index, store_postings
-from statcube.operators import joins, search
+from statcube.operators import joins, postings, search
 from statcube.operators.matching import TextIndex
 from statcube.operators.postings import possible_places
+from statcube.operators.skew import salted_join
 from statcube.plans import site
 from statcube.sources.tables import read_table
 from tests.builders import table
@@ -193,3 +194,26 @@ def test_a_failed_build_leaves_the_published_search_index_whole(spark, tmp_path)
     build_search_index(rendered("'<main>dois</main>'"), folder)
     assert [entry.entry_text for entry in read_search_index(spark, folder).collect()] == ["dois"]
     assert [entry.entry_text for entry in first.collect()] == ["um"]
+
+
+def joined_rows(monkeypatch, module) -> list[int]:
+    """Fills with the rows of both sides of each join that ``module`` shuffles."""
+    sizes = []
+
+    def counted(many, other, *args, **options):
+        sizes.append(many.count() + other.count())
+        return salted_join(many, other, *args, **options)
+
+    monkeypatch.setattr(module, "salted_join", counted)
+    return sizes
+
+
+def test_very_many_needles_shuffle_only_the_postings_that_they_ask_for(spark, monkeypatch):
+    texts = spark.range(1_000).selectExpr("1L site_id", "id", "md5(string(id)) body")
+    index = TextIndex.build(texts, ["id"], ["body"])
+    needles = texts.where("id < 40").selectExpr("1 site_id", "left(body, 12) needle", "1 edits")
+    expected = rows_of(possible_places(index.postings, index.grams, needles))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 30)
+    sizes = joined_rows(monkeypatch, postings)
+    assert_same_rows(possible_places(index.postings, index.grams, needles), expected)
+    assert len(sizes) == 2 and max(sizes) < index.postings.count() / 20
