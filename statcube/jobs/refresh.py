@@ -4,6 +4,7 @@ Each kind of refresh writes only the partitions that it changes.
 """
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,16 @@ from pyspark.sql import functions as F
 from statcube.functions.sql import UTC_NOW, named
 from statcube.jobs.export import Export
 from statcube.operators.impact import refresh_impact
-from statcube.operators.joins import broadcast_if_small, narrowed_to
+from statcube.operators.joins import broadcast_if_small, narrowed_to, sifted
 from statcube.operators.replies import decode_cells
-from statcube.operators.revisions import CELL, cell_changes, latest_cells, latest_downloads
-from statcube.operators.skew import in_order
+from statcube.operators.revisions import (
+    CELL,
+    cell_changes,
+    combine_sightings,
+    latest_downloads,
+    sightings,
+)
+from statcube.operators.skew import KeyLoad, in_order
 from statcube.sources.keyed_table import KeyedTable
 from statcube.sources.releases import publish
 from statcube.sources.storage import checkpoint, exists, rename
@@ -60,16 +67,20 @@ def cell_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def load_cells(table: KeyedTable, cube: DataFrame) -> None:
     """Fill a :func:`cell_table` with the latest row of every cell of the long cube."""
-    cells = latest_cells(cube).fillna("", ["v"])
-    table.overwrite(
-        cells.selectExpr(
-            *CELL,
-            "v",
-            "v AS previous_v",
-            "harvested_at AS updated_at",
-            "'unchanged' AS change_kind",
+
+    def latest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        cells = combine_sightings(rows, key).fillna("", ["v"])
+        return cells.selectExpr(
+            *key, "v", "v AS previous_v", "harvested_at AS updated_at", "'unchanged' AS change_kind"
         )
-    )
+
+    seen = sightings(cube)
+    load = KeyLoad.measure(seen, CELL)
+    if not load.is_even:
+        # A cell with very many rows is reduced where they are read, before they meet in one task.
+        is_hot = F.expr(f"{load.pieces_of_row()} > 1")
+        seen = seen.where(~is_hot).unionByName(combine_sightings(seen.where(is_hot)))
+    table.overwrite(seen, latest)
 
 
 def merge_replies(table: KeyedTable, replies: DataFrame) -> None:
@@ -77,7 +88,7 @@ def merge_replies(table: KeyedTable, replies: DataFrame) -> None:
     downloaded = decode_cells(replies, ("table_id", "fetched_at"), ("v", *CODE_COLUMNS))
     incoming = checkpoint(latest_downloads(downloaded))
     stored = narrowed_to(table.read_around(incoming), incoming, ["table_id"])
-    table.upsert(cell_changes(stored, incoming))
+    table.upsert(cell_changes(sifted(stored, incoming, CELL), incoming))
 
 
 def series_table(spark: SparkSession, path: str) -> KeyedTable:

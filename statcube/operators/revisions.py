@@ -1,5 +1,7 @@
 """How published cells change from one harvest to the next."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from statcube.functions.numbers import parse_amount
@@ -15,15 +17,23 @@ CELL = ("table_id", "cell_key")
 
 def latest_cells(cube: DataFrame) -> DataFrame:
     """The most recently harvested row of every cell, and how often the cell was seen."""
+    return combine_sightings(sightings(cube))
+
+
+def sightings(cube: DataFrame) -> DataFrame:
+    """Each row of the cube as :func:`latest_cells` would give it if it were the only one."""
     sighting = named(table_id="tabela_id", cell_key=CELL_KEY, times_seen="1L")
-    return combine_sightings(cube.select("row_ord", "harvested_at", "v", *sighting))
+    return cube.select("row_ord", "harvested_at", "v", *sighting)
 
 
-def combine_sightings(cells: DataFrame) -> DataFrame:
-    """Reduce results of :func:`latest_cells` for parts of a cube to the result for the whole."""
+def combine_sightings(cells: DataFrame, key: Sequence[str] = CELL) -> DataFrame:
+    """Reduce results of :func:`latest_cells` for parts of a cube to the result for the whole.
+
+    ``key`` may name further columns that follow from the cell.
+    """
     latest = "max_by(struct(row_ord, harvested_at, v), struct(harvested_at, row_ord))"
-    combined = cells.groupBy(*CELL).agg(*named(latest=latest, times_seen="sum(times_seen)"))
-    return combined.select(*CELL, "latest.*", "times_seen")
+    combined = cells.groupBy(*key).agg(*named(latest=latest, times_seen="sum(times_seen)"))
+    return combined.select(*key, "latest.*", "times_seen")
 
 
 def latest_downloads(downloaded: DataFrame) -> DataFrame:

@@ -5,16 +5,21 @@ table readable. A stream passes its ``batch_no``, and a batch that it repeats co
 must be only one writer at a time.
 """
 
-from collections.abc import Callable, Iterable
+import math
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statcube.operators.joins import broadcast_if_small, hash_of
+from statcube.operators.skew import ROWS_PER_TASK
 from statcube.sources import storage
 from statcube.sources.releases import latest_release, new_release, published_numbers
 
+# Makes a table's rows from rows that repeat its key; it groups by the given columns and keeps them.
+Reduce = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 @dataclass(frozen=True)
 class _StoredTable:
@@ -81,13 +86,23 @@ class KeyedTable(_StoredTable):
         """The rows of the partitions in which those of ``wanted`` belong."""
         return self._scan(self._touched(wanted).values())
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows, {}, None)
+    def overwrite(self, rows: DataFrame, reduce: Reduce | None = None) -> None:
+        """Make ``rows`` the whole table. ``reduce`` shares the shuffle that places them."""
+        self._write(rows, {}, None, reduce)
 
     def upsert(self, rows: DataFrame, batch_no: int | None = None) -> None:
         """Insert or replace one row per key."""
-        self.merge(rows, lambda stored, new: self._without(stored, new).unionByName(new), batch_no)
+
+        def marked(stored: DataFrame, new: DataFrame) -> DataFrame:
+            new = new.withColumn("_new", F.lit(True))
+            return stored.withColumn("_new", F.lit(False)).unionByName(new)
+
+        def newest(both: DataFrame, key: Sequence[str]) -> DataFrame:
+            judged = both.withColumn("_given", F.max("_new").over(Window.partitionBy(*key)))
+            keyless = " OR ".join(f"{name} IS NULL" for name in self.key)
+            return judged.where(f"_new OR NOT _given OR {keyless}").drop("_new", "_given")
+
+        self.merge(rows, marked, batch_no, newest)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Give the stored ``keys`` exactly these ``rows``, which must have no other key."""
@@ -100,16 +115,21 @@ class KeyedTable(_StoredTable):
         rows: DataFrame,
         merged: Callable[[DataFrame, DataFrame], DataFrame],
         batch_no: int | None = None,
+        reduce: Reduce | None = None,
     ) -> None:
-        """Rewrite the touched partitions as ``merged(stored, rows)``; at first, write ``rows``."""
+        """Rewrite the touched partitions as ``merged(stored, rows)``; at first, write ``rows``.
+
+        ``reduce`` finishes what ``merged`` gives, and shares the shuffle that places it.
+        """
         if self._is_repeated(rows, batch_no):
             return
-        touched = {}
-        if not self.is_empty():
-            rows = storage.checkpoint(rows)
-            touched = self._touched(rows)
-            rows = merged(self._scan(touched.values()), rows)
-        self._write(rows, self._apart_from(touched), batch_no)
+        if self.is_empty():
+            self._write(rows, {}, batch_no)
+            return
+        rows = storage.checkpoint(rows)
+        touched = self._touched(rows)
+        rows = merged(self._scan(touched.values()), rows)
+        self._write(rows, self._apart_from(touched), batch_no, reduce)
 
     def superseded(self) -> list[str]:
         """The version folders that the table no longer reads, for a retention job to expire."""
@@ -131,12 +151,17 @@ class KeyedTable(_StoredTable):
     def _apart_from(self, touched: dict[str, str]) -> dict[str, str]:
         return {name: at for name, at in self._facts()["folders"].items() if name not in touched}
 
-    def _write(self, rows: DataFrame, untouched: dict[str, str], batch_no: int | None) -> None:
+    def _write(
+        self,
+        rows: DataFrame,
+        untouched: dict[str, str],
+        batch_no: int | None,
+        reduce: Reduce | None = None,
+    ) -> None:
         partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         if untouched:
             partitions = self._facts()["partitions"]
-        # Rebalancing gives small partitions one file each and spreads a hot one over many tasks.
-        placed = rows.withColumn("part", self._partition(partitions)).hint("rebalance", "part")
+        placed = self._placed(rows, partitions, reduce)
         with new_release(self.spark, self.path) as release:
             target = f"{release.location}/rows"
             placed.write.parquet(target, partitionBy="part")
@@ -146,6 +171,16 @@ class KeyedTable(_StoredTable):
                 batch_no=self._last_batch(batch_no), partitions=partitions, folders=folders
             )
 
+    def _placed(self, rows: DataFrame, partitions: int, reduce: Reduce | None) -> DataFrame:
+        rows = rows.withColumn("part", self._partition(partitions))
+        if reduce is None:
+            # Rebalancing gives small partitions one file each and spreads a hot one over tasks.
+            return rows.hint("rebalance", "part")
+        # As the tasks are a multiple of the partitions, each has the rows of only one.
+        tasks = partitions * max(1, math.ceil(rows.count() / (partitions * ROWS_PER_TASK)))
+        dealt = rows.withColumn("_task", self._partition(tasks)).repartitionById(tasks, "_task")
+        return reduce(dealt, ["part", "_task", *self.key]).drop("_task")
+
     def _partition(self, partitions: int) -> Column:
         key_hash = hash_of(self._scan([]), self.partition_key or self.key)
         return F.expr(f"int(pmod({key_hash}, {partitions}))")
