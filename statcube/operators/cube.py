@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from statcube.functions.numbers import finite, parse_amount, parse_year
 from statcube.functions.sql import index_of, literal, literals, named, once
+from statcube.operators.skew import by_key
 from statcube.sources.tables import CODE_COLUMNS, CUBE_COLUMNS
 from statcube.spec import DEFAULT_ROLES, HOUSEHOLD_SIZE, SERIES, SERIES_YEAR, CubeSpec, Roles
 
@@ -68,12 +69,13 @@ def to_readings(
 def observations(readings: DataFrame, **aggregates: str) -> DataFrame:
     """The first reading of every cell, even if its amount is null; null labels become ``''``.
 
-    ``aggregates`` adds columns computed over all readings of the cell.
+    ``aggregates`` adds columns computed over all readings of the cell. The readings are counted
+    first, so that a task groups a bounded number of them however large the cube is.
     """
-    labels = named(measure_name="coalesce(measure_name, '')", category="coalesce(category, '')")
-    return readings.groupBy(*SERIES_YEAR, *labels).agg(
-        *named(amount="min_by(amount, row_ord)", row_ord="min(row_ord)", **aggregates)
-    )
+    labels = {name: F.expr(f"coalesce({name}, '')") for name in ("measure_name", "category")}
+    cell = [*SERIES_YEAR, *labels]
+    first = named(amount="min_by(amount, row_ord)", row_ord="min(row_ord)", **aggregates)
+    return by_key(readings.withColumns(labels), cell, lambda part: part.groupBy(*cell).agg(*first))
 
 
 @dataclass(frozen=True)

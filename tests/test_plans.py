@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from statcube.operators import skew
 from statcube.operators.matching import TextIndex
 from statcube.operators.postings import possible_places
 from statcube.plans.registry import QUERIES
 from statcube.sources.tables import SCHEMAS
-from tests.builders import write_tables
+from tests.builders import cell, write_tables
+from tests.shuffles import shuffles_of
 
 LISTED = Path(__file__).with_name("result_columns.txt").read_text(encoding="utf-8")
 COLUMNS = dict(line.split(": ", 1) for line in LISTED.splitlines())
@@ -119,3 +121,12 @@ def test_empty_tables_give_empty_results_with_their_columns(result_of, no_rows,
     if name in COLUMNS:
         expected = StructType.fromDDL(COLUMNS[name])
         assert from_arrow_schema(result.schema, True).simpleString() == expected.simpleString()
+
+
+@pytest.mark.parametrize("name", ["cube_observations"])
+def test_tasks_that_group_readings_grow_in_number_not_in_size(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
+    cells = [cell(year, "Total", value) for year in range(1900, 2000) for value in (1, 2)]
+    result = QUERIES[name](spark, write_tables(tmp_path, cube_cells=cells))
+    assert [shuffle.tasks for shuffle in shuffles_of(result)] == [20]
+    assert [row.amount for row in result.collect()] == [1] * 100
