@@ -217,3 +217,18 @@ def test_very_many_needles_shuffle_only_the_postings_that_they_ask_for(spark, mo
     sizes = joined_rows(monkeypatch, postings)
     assert_same_rows(possible_places(index.postings, index.grams, needles), expected)
     assert len(sizes) == 2 and max(sizes) < index.postings.count() / 20
+
+
+@pytest.mark.parametrize("answer", [search.search_results])
+def test_very_many_searches_get_their_snippets_without_moving_the_index(spark, monkeypatch, answer):
+    # Made up for the test: random letters in place of texts.
+    texts = ["".join(random.Random(i).choices("abcdefghijklmnop", k=60)) for i in range(500)]
+    entries = [{"href": f"p{i}", "entry_text": text} for i, text in enumerate(texts)]
+    asked = [{"kind": "search", "query_text": text[:12]} for text in texts[:40]]
+    index = search.index_entries(table(spark, "search_entries", entries))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 30)
+    sizes = joined_rows(monkeypatch, postings)
+    hits = answer(table(spark, "site_requests", asked), index).orderBy("request_id").collect()
+    marked = [f"<mark class='search-match'>{text[:12]}</mark>{text[12:]}" for text in texts[:40]]
+    assert [hit.snippet for hit in hits] == marked
+    assert len(sizes) == 2 and max(sizes) < index.postings.count() / 20
