@@ -219,7 +219,7 @@ def test_very_many_needles_shuffle_only_the_postings_that_they_ask_for(spark, mo
     assert len(sizes) == 2 and max(sizes) < index.postings.count() / 20
 
 
-@pytest.mark.parametrize("answer", [search.search_results])
+@pytest.mark.parametrize("answer", [search.search_results, search.search_snippets])
 def test_very_many_searches_get_their_snippets_without_moving_the_index(spark, monkeypatch, answer):
     # Made up for the test: random letters in place of texts.
     texts = ["".join(random.Random(i).choices("abcdefghijklmnop", k=60)) for i in range(500)]
