@@ -123,7 +123,7 @@ def test_empty_tables_give_empty_results_with_their_columns(result_of, no_rows,
         assert from_arrow_schema(result.schema, True).simpleString() == expected.simpleString()
 
 
-@pytest.mark.parametrize("name", ["cube_observations"])
+@pytest.mark.parametrize("name", ["cube_observations", "number_formats"])
 def test_tasks_that_group_readings_grow_in_number_not_in_size(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
     cells = [cell(year, "Total", value) for year in range(1900, 2000) for value in (1, 2)]
