@@ -30,6 +30,8 @@ QUERY = ("site_id", "needle")
 _STRETCH = 16
 # The first round reads this many texts per wanted hit, as a few candidates will not match.
 _READ_PER_HIT = 2
+# So many ids in an array count for one short row, when the size of a broadcast is checked.
+_IDS_PER_SHORT_ROW = 3
 
 
 @dataclass(frozen=True)
@@ -99,18 +101,25 @@ class TextIndex:
         best = _top(scored.where("score > 0"), "score", limit)
         return best.select(*QUERY, "hit_pos", "text_no", *keep, "score")
 
-    def with_texts(self, rows: DataFrame, counted_as: DataFrame | None = None) -> DataFrame:
+    def with_texts(
+        self, rows: DataFrame, counted_as: DataFrame | None = None, listed: str | None = None
+    ) -> DataFrame:
         """Rows of a needle and a text_no, with the columns of that text.
 
-        Either ``rows`` is stored, or it is a part of the stored table ``counted_as``.
+        Either ``rows`` is stored, or it is a part of the stored table ``counted_as``. ``listed``
+        names an array of ids that tells rows of one needle and text apart, and adds to their size.
         """
         whole, on = rows if counted_as is None else counted_as, ["site_id", "text_no"]
-        weight, low, high = whole.selectExpr(NEEDLE_WEIGHT, "min(text_no)", "max(text_no)").first()
+        size, spread_by = NEEDLE_WEIGHT, "needle"
+        if listed:
+            size += f" + coalesce(sum(size({listed}) div {_IDS_PER_SHORT_ROW}), 0)"
+            spread_by += f", {listed}"
+        weight, low, high = whole.selectExpr(size, "min(text_no)", "max(text_no)").first()
         texts = self.texts.where(F.col("text_no").between(low, high))
         texts = texts.drop(*set(rows.columns) - set(on))
         if fits_broadcast(weight):
             return texts.join(F.broadcast(rows), on)
-        return salted_join(rows, texts, on, "needle", load=KeyLoad.measure(whole, ["text_no"]))
+        return salted_join(rows, texts, on, spread_by, load=KeyLoad.measure(whole, ["text_no"]))
 
     def _candidates(self, needles: DataFrame, weights: Sequence[int], fuzzy: bool) -> DataFrame:
         """Per needle and text: the score within ``reach``, and the ``spots`` to check for edits."""

@@ -1,9 +1,10 @@
 """Site search: the index of pages and sections, ranked hits, snippets and the result page.
 
-Equal queries to one site are answered once; the answer is handed to each request last.
+Equal queries to one site are ranked once. Their hits meet the requests as short rows, and the texts
+only after that, so no snippet is ever shuffled.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -25,6 +26,8 @@ SHOWN_PER_PAGE = 3
 ENTRIES_TYPE = "array<struct<href:string,title:string,section_title:string,entry_text:string>>"
 
 _PER_QUERY = f"PARTITION BY {', '.join(QUERY)}"
+# A hit travels with up to so many of the requests for it, and its snippet is cut once for them.
+_REQUESTS_PER_ROW = 64
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
@@ -80,24 +83,26 @@ def index_entries(
 
 def search_ranked(requests: DataFrame, index: TextIndex, limit: int = HIT_LIMIT) -> DataFrame:
     """The best hits of each search: case-insensitive, anywhere, one edit per ten characters."""
-    hits = _best_hits(requests, index, limit)
+    hits = _best_hits(requests, index, limit, ["entry_id", "href"])
     return _per_request(requests, hits.select(*QUERY, "hit_pos", "entry_id", "href", "score"))
 
 
 def search_snippets(requests: DataFrame, index: TextIndex, limit: int = HIT_LIMIT) -> DataFrame:
     """Each hit's text, marked and clipped around the first literal match if there is one."""
-    hits = _with_snippets(_best_hits(requests, index, limit), index)
-    return _per_request(requests, hits.select(*QUERY, "hit_pos", "entry_id", "marked", "snippet"))
+    hits = _best_hits(requests, index, limit).select(*QUERY, "text_no", "hit_pos")
+    answers = _snippets_per_request(requests, hits, index)
+    return answers.select("request_id", "hit_pos", "entry_id", "marked", "snippet")
 
 
 def search_results(
     requests: DataFrame, index: TextIndex, limit: int = HIT_LIMIT, shown: int = SHOWN_PER_PAGE
 ) -> DataFrame:
     """Each search as the site shows it: pages by their best hit, a few hits of each."""
+    page_href = "substring_index(href, '#', 1) AS page_href"
     per_page = f"{_PER_QUERY}, page_href"
     grouped = (
-        _best_hits(requests, index, limit)
-        .selectExpr("*", "substring_index(href, '#', 1) AS page_href")
+        _best_hits(requests, index, limit, ["href"])
+        .selectExpr("*", page_href)
         .selectExpr(
             "*",
             f"min(hit_pos) OVER ({per_page}) AS best_hit",
@@ -111,10 +116,11 @@ def search_results(
             f"int(sum(int(item_pos = 1)) OVER ({_PER_QUERY})) AS matching_pages",
         )
     )
-    place = ["page_pos", "item_pos", "page_href", "entry_id"]
-    content = ["title", "section_title", "snippet", "hidden_hits", "matching_pages"]
-    shown_hits = _with_snippets(grouped, index)
-    return _per_request(requests, shown_hits.select(*QUERY, *place, *content))
+    place, counts = ["page_pos", "item_pos"], ["hidden_hits", "matching_pages"]
+    content = [page_href, "entry_id", "title", "section_title", "snippet"]
+    shown_hits = grouped.select(*QUERY, "text_no", *place, *counts)
+    answers = _snippets_per_request(requests, shown_hits, index)
+    return answers.selectExpr("request_id", *place, *content, *counts)
 
 
 def _searches(requests: DataFrame) -> DataFrame:
@@ -122,19 +128,38 @@ def _searches(requests: DataFrame) -> DataFrame:
     return searches.selectExpr("request_id", "site_id", f"{fold_case('query_text')} AS needle")
 
 
-def _best_hits(requests: DataFrame, index: TextIndex, limit: int) -> DataFrame:
+def _best_hits(
+    requests: DataFrame, index: TextIndex, limit: int, keep: Sequence[str] = ()
+) -> DataFrame:
     weights = list(FIELD_WEIGHTS.values())
-    return index.best_matches(_searches(requests), weights, ["entry_id", "href"], limit)
+    return index.best_matches(_searches(requests), weights, keep, limit)
 
 
-def _with_snippets(hits: DataFrame, index: TextIndex) -> DataFrame:
+def _snippets_per_request(requests: DataFrame, hits: DataFrame, index: TextIndex) -> DataFrame:
+    asked = checkpoint(_with_askers(requests, hits))
     clipped = snippet("entry_text", "match_at", "length(needle)")
-    return index.with_texts(checkpoint(hits)).selectExpr(
+    answers = index.with_texts(asked, listed="askers").selectExpr(
         "*",
         f"instr(fields[{list(FIELD_WEIGHTS).index('entry_text')}], needle) AS match_at",
         "coalesce(match_at > 0, false) AS marked",
         f"IF(marked, {clipped}, entry_text) AS snippet",
     )
+    return answers.selectExpr("*", "inline(askers)")
+
+
+def _with_askers(requests: DataFrame, hits: DataFrame) -> DataFrame:
+    """Each hit once per batch of ``askers``: distinct requests that have its query."""
+    searches = _searches(requests)
+    load = KeyLoad.measure(searches, QUERY)
+    piece = f"pmod(xxhash64(request_id), {load.pieces_of_row()})"
+    rank = f"dense_rank() OVER ({_PER_QUERY}, piece ORDER BY request_id)"
+    batches = (
+        searches.select("*", *named(piece=piece))
+        .select("*", *named(batch=f"({rank} - 1) div {_REQUESTS_PER_ROW}"))
+        .groupBy(*QUERY, "piece", "batch")
+        .agg(*named(askers="collect_set(struct(request_id))"))
+    )
+    return salted_join(batches, hits, QUERY, "piece, batch", load=load).drop("piece", "batch")
 
 
 def _per_request(requests: DataFrame, answers: DataFrame) -> DataFrame:

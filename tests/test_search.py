@@ -4,6 +4,7 @@ import html
 import json
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -17,6 +18,7 @@ from statcube.sources.tables import read_table
 from tests.builders import table
 from tests.compare import assert_same_rows, rows_of
 from tests.odd_tables import odd_tables
+from tests.shuffles import shuffles_of
 
 
 def plain_text(markup: str) -> str:
@@ -232,3 +234,24 @@ def test_very_many_searches_get_their_snippets_without_moving_the_index(spark, m
     marked = [f"<mark class='search-match'>{text[:12]}</mark>{text[12:]}" for text in texts[:40]]
     assert [hit.snippet for hit in hits] == marked
     assert len(sizes) == 2 and max(sizes) < index.postings.count() / 20
+
+
+@pytest.mark.parametrize("answer", [search.search_results, search.search_snippets])
+@pytest.mark.parametrize(("broadcast_rows", "shuffles"), [(10**6, 0), (80, 2)])
+def test_a_popular_query_reaches_every_request_and_no_snippet_is_shuffled(
+    spark, hot_keys, monkeypatch, answer, broadcast_rows, shuffles
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    ids = [None, *range(5_000)]
+    requests = spark.createDataFrame(
+        [(request_id, 1, "search", query) for request_id in ids for query in ("casa", "CASA")],
+        "request_id long, site_id long, kind string, query_text string",
+    )
+    entries = table(spark, "search_entries", [{"site_id": 1, "href": "a", "entry_text": "a Casa"}])
+    hits = answer(requests, search.index_entries(entries))
+    moved = shuffles_of(hits)
+    assert not [shuffle for shuffle in moved if "snippet" in shuffle.columns]
+    assert len(moved) == shuffles
+    marked = "a <mark class='search-match'>Casa</mark>"
+    found = Counter((hit.request_id, hit.snippet) for hit in hits.collect())
+    assert found == {(request_id, marked): 1 for request_id in ids}
