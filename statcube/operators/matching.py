@@ -64,7 +64,7 @@ class TextIndex:
         )
         texts = store(ranked.sortWithinPartitions("site_id", *order).select("*", *added), "texts")
         postings = store(postings_of(texts), "postings")
-        return cls(texts, postings, store(gram_frequencies(postings), "grams"))
+        return cls(texts, postings, store(gram_frequencies(texts, postings), "grams"))
 
     def matches(
         self, needles: DataFrame, weights: Sequence[int], keep: Sequence[str], fuzzy: bool = False
@@ -84,15 +84,14 @@ class TextIndex:
     ) -> DataFrame:
         """Exactly the first ``limit`` fuzzy :meth:`matches` by score and order, with hit_pos."""
         candidates, n_read = self._candidates(needles, weights, True), _READ_PER_HIT * limit
-        likeliest = self.with_texts(_top(candidates, "reach", n_read), counted_as=candidates)
-        scored = checkpoint(_scored(likeliest, weights, keep, True))
+        likeliest = self.with_texts(_likeliest(candidates, n_read), counted_as=candidates)
+        read = checkpoint(_scored(likeliest, weights, [*keep, "may_have_more"], True))
+        scored = read.drop("may_have_more")
 
         hits = f"sort_array(collect_list({_standing('score')}) FILTER (WHERE score > 0))"
-        progress = named(
-            n_read="count(*)", last=f"max({_standing('reach')})", bar=f"get({hits}, {limit - 1:d})"
-        )
-        unsettled = scored.groupBy(*QUERY).agg(*progress)
-        unsettled = unsettled.where(f"n_read = {n_read:d} AND (bar IS NULL OR last < bar)")
+        progress = named(last=f"max({_standing('reach')})", bar=f"get({hits}, {limit - 1:d})")
+        unsettled = read.where("may_have_more").groupBy(*QUERY).agg(*progress)
+        unsettled = unsettled.where("bar IS NULL OR last < bar")
         if not unsettled.isEmpty():
             unread = salted_join(candidates, unsettled, QUERY, "text_no")
             can_place = "{0} > last AND (bar IS NULL OR {0} < bar)".format(_standing("reach"))
@@ -163,9 +162,17 @@ def _scored(
     return exact.union(scored(checked, "literal[{0}] OR array_contains(near_fields, {0})"))
 
 
-def _top(rows: DataFrame, score: str, limit: int) -> DataFrame:
+def _likeliest(candidates: DataFrame, limit: int) -> DataFrame:
+    """The first ``limit`` candidates of each needle, and whether it ``may_have_more``."""
+    # With ``edits`` in the key, exact and fuzzy needles part before the shuffle and cross it once.
+    per = [*QUERY, "edits"]
+    is_full = f"count(*) OVER (PARTITION BY {', '.join(per)}) = {limit:d}"
+    return _top(candidates, "reach", limit, per).select("*", *named(may_have_more=is_full))
+
+
+def _top(rows: DataFrame, score: str, limit: int, per: Sequence[str] = QUERY) -> DataFrame:
     """Spark keeps only each task's own best rows of a needle before it shuffles them."""
-    place = f"row_number() OVER (PARTITION BY {', '.join(QUERY)} ORDER BY {score} DESC, text_no)"
+    place = f"row_number() OVER (PARTITION BY {', '.join(per)} ORDER BY {score} DESC, text_no)"
     return rows.selectExpr("*", f"{place} AS hit_pos").where(f"hit_pos <= {limit:d}")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from statcube.functions.sql import let, named, once
 from statcube.operators.joins import fits_broadcast, sifted
-from statcube.operators.skew import salted_join
+from statcube.operators.skew import KeyLoad, by_key, salted_join
 from statcube.sources.storage import checkpoint
 
 CHARACTERS_PER_EDIT = 10
@@ -36,9 +36,17 @@ def postings_of(texts: DataFrame) -> DataFrame:
     )
 
 
-def gram_frequencies(postings: DataFrame) -> DataFrame:
-    """How often each site has each gram."""
-    return postings.groupBy("site_id", "gram").agg(*named(frequency="count(*)"))
+def gram_frequencies(texts: DataFrame, postings: DataFrame) -> DataFrame:
+    """How often each site has each gram, for stored ``texts`` and their stored ``postings``.
+
+    A site's texts are far smaller than a row for each of its grams, so they are what is shuffled,
+    into as many tasks as their postings call for. Only large sites shuffle partial counts.
+    """
+
+    def counted(part: DataFrame) -> DataFrame:
+        return postings_of(part).groupBy("site_id", "gram").agg(*named(frequency="count(*)"))
+
+    return by_key(texts, ["site_id"], counted, load=KeyLoad.measure(postings, ["site_id"]))
 
 
 def possible_places(postings: DataFrame, grams: DataFrame, needles: DataFrame) -> DataFrame:

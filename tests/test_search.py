@@ -9,11 +9,12 @@ from collections import Counter
 import pytest
 
 from statcube.jobs.site import build_search_index, open_postings, read_search_index, store_postings
-from statcube.operators import joins, postings, search
+from statcube.operators import joins, postings, search, skew
 from statcube.operators.matching import TextIndex
 from statcube.operators.postings import possible_places
 from statcube.operators.skew import salted_join
 from statcube.plans import site
+from statcube.sources.storage import staged
 from statcube.sources.tables import read_table
 from tests.builders import table
 from tests.compare import assert_same_rows, rows_of
@@ -255,3 +256,24 @@ def test_a_popular_query_reaches_every_request_and_no_snippet_is_shuffled(
     marked = "a <mark class='search-match'>Casa</mark>"
     found = Counter((hit.request_id, hit.snippet) for hit in hits.collect())
     assert found == {(request_id, marked): 1 for request_id in ids}
+
+
+@pytest.mark.parametrize(("hot_rows", "partial_counts"), [(10**6, 0), (100, 1)])
+def test_grams_are_counted_in_tasks_that_grow_in_number_and_shuffled_only_for_large_sites(
+    spark, hot_keys, monkeypatch, hot_rows, partial_counts
+):
+    spark.conf.set(skew.MIN_HOT_ROWS_SETTING, hot_rows)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
+    sites = [1] * 45 + [2, 2, 3, 4, 5]
+    entries = [{"site_id": site_id, "href": "a", "entry_text": "casa"} for site_id in sites]
+    moved = {}
+
+    def store(rows, name: str):
+        moved[name] = shuffles_of(rows)
+        return staged(rows, name)
+
+    index = search.index_entries(table(spark, "search_entries", entries), store)
+    assert [shuffle.tasks for shuffle in moved["grams"] if "gram" not in shuffle.columns] == [20]
+    assert len(moved["grams"]) == 1 + partial_counts
+    counts = Counter((posting.site_id, posting.gram) for posting in index.postings.collect())
+    assert sorted(index.grams.collect()) == sorted((*key, n) for key, n in counts.items())
