cube_replace_series: store and replace series without shuffling the cube

Symptom: Refreshing the stored cube shuffled more than twelve times the bytes of its input.
Evidence: On 4.9 million cube rows, 551 of 597 MB were two shuffles of whole 31-column rows, one in the load and one in the replacement, both only to sort rows into hash partitions.
Fix: The series table keeps rows in the files they arrive in, and a replacement finds the files that hold its series from the key columns and rewrites those. Keys too many to broadcast go through a bounded Bloom filter, so only likely matches are shuffled. Tables stored by hash still take changes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1797 -> 1606 s, shuffle 5.93 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.21 GB, longest task 28 -> 43 s, peak JVM execution memory of a task 805 -> 269 MB; at 6 GB of input CPU 10648 -> 7300 s, shuffle 50.90 -> 4.76 GB, spill 15.12 -> 0.09 GB, read 8.21 -> 10.54 GB, longest task 50 -> 79 s, peak JVM execution memory of a task 1040 -> 1242 MB; with hot keys, at 1 GB of input CPU 2042 -> 1633 s, shuffle 6.58 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.31 GB, longest task 34 -> 49 s, peak JVM execution memory of a task 671 -> 269 MB.

@@ -92,9 +92,12 @@ def merge_replies(table: KeyedTable, replies: DataFrame) -> None:
 
 
 def series_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The long cube, repeats included, keyed by series. ``row_ord`` orders a series' rows."""
+    """The long cube, repeats included, keyed by series. ``row_ord`` orders a series' rows.
+
+    A harvest brings a series' rows together, so they lie in few files without being shuffled.
+    """
     schema = f"territory string, row_ord bigint, {CUBE_SCHEMA}"
-    return KeyedTable(spark, path, schema, ("tabela_id", "territory"))
+    return KeyedTable(spark, path, schema, ("tabela_id", "territory"), hashed=False)
 
 
 def load_series(table: KeyedTable, cube: DataFrame) -> None:

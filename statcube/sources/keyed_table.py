@@ -12,7 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statcube.operators.joins import broadcast_if_small, hash_of
+from statcube.operators.joins import (
+    broadcast_if_small,
+    fits_broadcast,
+    hash_of,
+    narrowed_to,
+    with_possible,
+)
 from statcube.operators.skew import ROWS_PER_TASK
 from statcube.sources import storage
 from statcube.sources.releases import latest_release, new_release, published_numbers
@@ -69,10 +75,15 @@ class KeyedTable(_StoredTable):
     The table is partitioned by a hash of ``partition_key``, by default the whole key, and a change
     rewrites only the partitions that it touches. One that touches them all also sets their number
     anew, to that of the session's shuffle partitions.
+
+    Unless it is ``hashed``, rows are written as they come, without a shuffle, and each file is a
+    partition. A change then reads the table's key columns to find the files that it touches. That
+    suits wide rows that arrive grouped by key.
     """
 
     key: tuple[str, ...]
     partition_key: tuple[str, ...] = ()
+    hashed: bool = True
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -138,14 +149,29 @@ class KeyedTable(_StoredTable):
         return [f"{self.path}/{version}" for version in earlier if version not in live]
 
     def _without(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
-        return stored.join(broadcast_if_small(keys.select(*self.key)), list(self.key), "anti")
+        keys = keys.select(*self.key)
+
+        def others(rows: DataFrame) -> DataFrame:
+            return rows.join(broadcast_if_small(keys), list(self.key), "anti")
+
+        if fits_broadcast(keys.count()):
+            return others(stored)
+        # Only the rows that may have one of the keys go through the join's shuffle.
+        judged = with_possible(stored, keys, self.key)
+        kept = judged.where("NOT _possible").unionByName(others(judged.where("_possible")))
+        return kept.drop("_possible")
 
     def _touched(self, rows: DataFrame) -> dict[str, str]:
         facts = self._facts()
         if not facts["folders"]:
             return {}
-        numbers = rows.select(F.collect_set(self._partition(facts["partitions"]))).first()[0]
-        names = {f"part={number}" for number in numbers}
+        if facts["partitions"]:
+            numbers = rows.select(F.collect_set(self._partition(facts["partitions"]))).first()[0]
+            names = {f"part={number}" for number in numbers}
+        else:
+            key = self.partition_key or self.key
+            holding = narrowed_to(self.read().select(*key, "_metadata.file_name"), rows, key)
+            names = {name for (name,) in holding.select("file_name").distinct().collect()}
         return {name: folder for name, folder in facts["folders"].items() if name in names}
 
     def _apart_from(self, touched: dict[str, str]) -> dict[str, str]:
@@ -158,20 +184,32 @@ class KeyedTable(_StoredTable):
         batch_no: int | None,
         reduce: Reduce | None = None,
     ) -> None:
-        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions")) if self.hashed else 0
         if untouched:
             partitions = self._facts()["partitions"]
         placed = self._placed(rows, partitions, reduce)
         with new_release(self.spark, self.path) as release:
             target = f"{release.location}/rows"
-            placed.write.parquet(target, partitionBy="part")
-            names = storage.names_in(self.spark, target, "part=*")
+            if partitions:
+                placed.write.parquet(target, partitionBy="part")
+                names = storage.names_in(self.spark, target, "part=*")
+            else:
+                placed.write.parquet(target)
+                names = self._files_with_rows(target)
             folders = untouched | {name: f"version={release.number}/rows/{name}" for name in names}
             release.facts.update(
                 batch_no=self._last_batch(batch_no), partitions=partitions, folders=folders
             )
 
+    def _files_with_rows(self, folder: str) -> list[str]:
+        """Only the first task of a write leaves a file even if it has no rows."""
+        first, *others = sorted(storage.names_in(self.spark, folder, "part-*"))
+        is_empty = self.spark.read.schema(self.schema).parquet(f"{folder}/{first}").isEmpty()
+        return others if is_empty else [first, *others]
+
     def _placed(self, rows: DataFrame, partitions: int, reduce: Reduce | None) -> DataFrame:
+        if not partitions:
+            return reduce(rows, self.key) if reduce else rows
         rows = rows.withColumn("part", self._partition(partitions))
         if reduce is None:
             # Rebalancing gives small partitions one file each and spreads a hot one over tasks.
