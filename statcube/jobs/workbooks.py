@@ -17,20 +17,37 @@ from statcube.spec import DEFAULT_ROLES, Roles
 DASHBOARD_SHEET = "domicilios_numero_moradores"
 TABLE_SHEET = sheet_name("concat(tabela_id, '_', coalesce(tabela_nome, ''))")
 SHEETS_PER_FILE = 16
+# A whole cube row takes some 600 bytes in a sort, so a full sheet is too much for one task.
+ROWS_PER_SORT = 125_000
 
 
 def table_workbooks(cube: DataFrame, folder: str, rows_per_file: int = MAX_ROWS) -> DataFrame:
     """Write each table in source order to ``<table>-<file_no>.xlsx``, as many files as it needs.
 
     A sheet is named after the table's id and its name in the first row. Returns the manifest.
+    A short table is sorted by the task that writes it, a long one in pieces by several tasks.
     """
-    rows = _with_file_no(cube.select("row_ord", *CUBE_COLUMNS), rows_per_file)
-    # Files differ widely in size, so more tasks than usual even out the work.
-    tasks = 2 * int(cube.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = checkpoint(cube.groupBy("tabela_id").count())
+    rows = _with_file_no(cube.select("row_ord", *CUBE_COLUMNS), rows_per_file, sizes)
     file = ["tabela_id", "file_no"]
-    ordered = rows.repartition(tasks, *file).sortWithinPartitions(*file, "row_ord")
     names = named(file_name="concat(tabela_id, '-', file_no, '.xlsx')", sheet_name=TABLE_SHEET)
-    return write_workbooks(ordered.select(*names, *CUBE_COLUMNS), folder, one_sheet=True)
+
+    def sheets(dealt: DataFrame) -> DataFrame:
+        return dealt.sortWithinPartitions(*file, "row_ord").select(*names, *CUBE_COLUMNS)
+
+    is_long = F.col("count") > ROWS_PER_SORT
+    totals = (F.sum(F.when(kind, F.col("count"))) for kind in (is_long, ~is_long))
+    long_tasks, short_tasks = sizes.select([F.ceil(n / ROWS_PER_SORT) for n in totals]).first()
+    pieces = None
+    if long_tasks:
+        long = broadcast_if_small(sizes.where(is_long).select("tabela_id"))
+        long_rows = rows.join(long, "tabela_id", "semi")
+        pieces = sheets(long_rows.repartitionByRange(long_tasks, *file, "row_ord"))
+        rows = rows.join(long, "tabela_id", "anti")
+    # Files differ widely in size, so more tasks than usual even out the work.
+    least = 2 * int(cube.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    whole = sheets(rows.repartition(max(least, short_tasks or 0), *file))
+    return write_workbooks(whole, folder, one_sheet=True, pieces=pieces)
 
 
 def alias_workbooks(
@@ -64,12 +81,16 @@ def alias_workbooks(
 def verify_table_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Read the files of :func:`table_workbooks` back: per file, its rows and a digest of ``v``."""
     cells = read_workbooks(spark, folder, "tabela_id bigint, v string").fillna("", ["v"])
-    files = cells.groupBy("file_name", "sheet_name", "tabela_id").agg(
+    file, at_ends = ["file_name", "sheet_name", "tabela_id"], "IF(row_no = 1 OR is_last, {}, NULL)"
+    # To pick a text Spark sorts all rows, so those between a sheet's ends are first summed up.
+    ends = named(end_no=at_ends.format("row_no"), end_v=at_ends.format("v"))
+    parts = cells.groupBy(*file, *ends).agg(*named(size="count(*)", chars="sum(length(v))"))
+    files = parts.groupBy(*file).agg(
         *named(
-            row_count="count(*)",
-            first_v="min_by(v, row_no)",
-            last_v="max_by(v, row_no)",
-            v_chars="sum(length(v))",
+            row_count="sum(size)",
+            first_v="min_by(end_v, end_no)",
+            last_v="max_by(end_v, end_no)",
+            v_chars="sum(chars)",
         )
     )
     return files.selectExpr(
@@ -103,12 +124,14 @@ def read_dashboard_workbooks(
     return to_readings(cube.withColumn("row_ord", source_order), roles)
 
 
-def _with_file_no(rows: DataFrame, rows_per_file: int) -> DataFrame:
+def _with_file_no(rows: DataFrame, rows_per_file: int, sizes: DataFrame | None = None) -> DataFrame:
     """Only the two key columns of overflowing tables are sorted, to find where each file starts.
 
-    A row then finds its file by binary search among those starts, without a shuffle.
+    A row then finds its file by binary search among those starts, without a shuffle. ``sizes`` has
+    each table's ``count`` of rows, if that is known already.
     """
-    sizes = rows.groupBy("tabela_id").count()
+    if sizes is None:
+        sizes = rows.groupBy("tabela_id").count()
     large = checkpoint(sizes.where(f"count > {rows_per_file:d}"))
     largest = large.agg(F.max("count")).first()[0]
     if largest is None:

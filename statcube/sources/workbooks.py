@@ -8,28 +8,37 @@ written under ``drafts`` and takes that name only when whole; the one before it
 import uuid
 from collections.abc import Iterator
 from itertools import chain, groupby, pairwise
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statcube.operators.skew import in_order
 from statcube.sources import storage, xlsx
 
-_ORIGIN = ("file_name", "file_rank", "sheet_name", "row_no")
+_ORIGIN = ("file_name", "file_rank", "sheet_name", "row_no", "is_last")
 CURRENT = "current"
 _MANIFEST_SCHEMA = "file_name string, sheet_name string, row_count bigint"
+_ROWS_PER_BATCH = 10_000
 
 
-def write_workbooks(rows: DataFrame, folder: str, one_sheet: bool = False) -> DataFrame:
+def write_workbooks(
+    rows: DataFrame, folder: str, one_sheet: bool = False, pieces: DataFrame | None = None
+) -> DataFrame:
     """Write ``rows`` to the sheets and files that they name; return the manifest.
 
     The first two columns are ``file_name`` and ``sheet_name``; the others are the content. The rows
     of a file must be consecutive within one partition, in the order wanted, as they are after
     ``repartition`` and ``sortWithinPartitions``. They stream through a task, which holds only the
     compressed workbook. With ``one_sheet``, a file has a single sheet, named by its first row.
+
+    ``pieces`` has the rows of further files, which are too long to sort in one task. They may run
+    on from one partition to the next, as after ``repartitionByRange``.
     """
     if rows.columns[:2] != ["file_name", "sheet_name"]:
         raise ValueError("the first two columns must be file_name and sheet_name")
@@ -38,6 +47,8 @@ def write_workbooks(rows: DataFrame, folder: str, one_sheet: bool = False) -> Da
     file_system, location = storage.open_in_task(draft)
     file_system.create_dir(location)
     written = rows.mapInArrow(lambda part: _write_files(part, draft, one_sheet), _MANIFEST_SCHEMA)
+    if pieces is not None:
+        written = _write_pieces(pieces, draft, one_sheet).union(written)
     manifest = storage.checkpoint(written)
     current, earlier = f"{folder}/{CURRENT}", f"{folder}/earlier"
     if storage.exists(spark, current):
@@ -52,13 +63,13 @@ def read_workbooks(
 ) -> DataFrame:
     """The columns of ``schema`` from the named sheet, or all sheets, of a folder's workbooks.
 
-    ``file_name``, ``sheet_name`` and ``row_no`` say where a row came from, and ``file_rank``
-    numbers the files by name. The folder is an export of :func:`write_workbooks` or holds workbooks
-    from elsewhere; a missing one gives no rows.
+    ``file_name``, ``sheet_name`` and ``row_no`` say where a row came from, ``is_last`` whether it
+    ends its sheet, and ``file_rank`` numbers the files by name. The folder is an export of
+    :func:`write_workbooks` or holds workbooks from elsewhere; a missing one gives no rows.
     """
     fields = StructType.fromDDL(schema).fields
     names = [field.name for field in fields]
-    origin = "file_name string, file_rank bigint, sheet_name string, row_no bigint"
+    origin = "file_name string, file_rank bigint, sheet_name string, row_no bigint, is_last boolean"
     location = _published(spark, folder)
     if not storage.exists(spark, location):
         return storage.empty(spark, f"{origin}, {schema}")
@@ -85,6 +96,26 @@ def _published(spark: SparkSession, folder: str) -> str:
     return f"{folder}/earlier/version={exports - 1}" if exports else folder
 
 
+def _write_pieces(pieces: DataFrame, target: str, one_sheet: bool) -> DataFrame:
+    """The pieces are stored as they lie, and one task streams those of a file in their order."""
+    columns = pieces.columns
+    stored = storage.staged(pieces.withColumn("_serial", F.monotonically_increasing_id()), "pieces")
+    paths = stored.groupBy("file_name", "_metadata.file_path").agg(F.min("_serial").alias("start"))
+    dealt = paths.repartition(max(len(stored.inputFiles()), 1), "file_name")
+    return dealt.sortWithinPartitions("file_name", "start").mapInArrow(
+        lambda part: _write_files(_read_pieces(part, columns), target, one_sheet), _MANIFEST_SCHEMA
+    )
+
+
+def _read_pieces(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[pa.RecordBatch]:
+    for piece in (row for batch in batches for row in batch.to_pylist()):
+        file_system, location = storage.open_in_task(unquote(piece["file_path"]))
+        with file_system.open_input_file(location) as stream:
+            stored = pq.ParquetFile(stream)
+            for rows in stored.iter_batches(_ROWS_PER_BATCH, columns=columns, use_threads=False):
+                yield rows.filter(pc.equal(rows["file_name"], piece["file_name"]))
+
+
 def _write_files(
     batches: Iterator[pa.RecordBatch], target: str, one_sheet: bool
 ) -> Iterator[pa.RecordBatch]:
@@ -124,8 +155,10 @@ def _read_files(
         file_system, location = storage.open_in_task(path)
         with file_system.open_input_file(location) as stream:
             file, content = path.rpartition("/")[2], stream.read()
-        for title, done, columns in xlsx.decode_workbook(content, names, sheet):
+        decoded = chain(xlsx.decode_workbook(content, names, sheet), [(None, 0, [])])
+        for (title, done, columns), (next_title, _, _) in pairwise(decoded):
             size = len(columns[0])
+            row_no = done + 1 + np.arange(size)
             origin = [pa.repeat(value, size) for value in (file, rank, title)]
-            origin.append(done + 1 + np.arange(size))
+            origin += [row_no, (row_no == done + size) & (next_title != title)]
             yield pa.record_batch(origin + columns, [*_ORIGIN, *names])

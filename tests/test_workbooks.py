@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from statcube.jobs import workbooks
 from statcube.sources import xlsx
@@ -15,6 +16,7 @@ from statcube.sources.tables import CUBE_COLUMNS, CUBE_SCHEMA, read_table
 from statcube.sources.workbooks import read_workbooks, write_workbooks
 from tests.builders import FOCUS, cell, table
 from tests.compare import assert_same_rows
+from tests.shuffles import shuffles_of
 
 # Made up for the test: pieces that could be mistaken for markup or escapes.
 AWKWARD = ["<c>", "</row>", "<si>", "&amp;", "_x0041_", "_x0041", "\r\n", *'\x00\x85 📊"_']
@@ -119,6 +121,62 @@ def test_a_large_table_is_cut_into_consecutive_files(spark, hot_keys, tmp_path):
     ]
 
 
+def test_no_task_sorts_a_long_table_whole(spark, tmp_path, monkeypatch):
+    def largest_task(rows) -> int:
+        return max(n for _, n in rows.groupBy(F.spark_partition_id()).count().collect())
+
+    def noted(rows, folder, **options) -> None:
+        seen.update(options, rows=rows)
+
+    seen = {}
+    monkeypatch.setattr(workbooks, "ROWS_PER_SORT", 10)
+    monkeypatch.setattr(workbooks, "write_workbooks", noted)
+    cells = [cell(2020, FOCUS, i, table_id=min(i, 300)) for i in range(500)]
+    workbooks.table_workbooks(table(spark, "cube_cells", cells), str(tmp_path))
+    assert max(largest_task(seen["rows"]), largest_task(seen["pieces"])) <= 25
+    assert shuffles_of(seen["rows"])[-1].tasks == 30
+
+
+@pytest.mark.parametrize("rows_per_file", [25, xlsx.MAX_ROWS])
+def test_sorting_in_pieces_gives_the_same_workbooks(spark, tmp_path, monkeypatch, rows_per_file):
+    cells = [
+        cell(2020, FOCUS, i if i % 7 else None, table_id=i % 3, row_ord=-i, tabela_nome=f"nome {i}")
+        for i in range(120)
+    ]
+    odd = [cells[5], cell(None, None, "", row_ord=None), cell(2020, FOCUS, 1, table_id=9)]
+    cube = table(spark, "cube_cells", cells + odd)
+
+    def exported(folder: str) -> tuple[list, list]:
+        manifest = workbooks.table_workbooks(cube, folder, rows_per_file).collect()
+        back = read_workbooks(spark, folder, CUBE_SCHEMA).orderBy("file_name", "row_no")
+        return sorted(manifest), back.collect()
+
+    whole = exported(str(tmp_path / "whole"))
+    monkeypatch.setattr(workbooks, "ROWS_PER_SORT", 9)
+    monkeypatch.setattr("statcube.sources.storage.work_folder", lambda *_: f"{tmp_path}/a b+100%")
+    assert exported(str(tmp_path / "pieces")) == whole and len(whole[1]) == 123
+
+
+def test_an_empty_cube_makes_no_workbook_and_a_null_table_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workbooks, "ROWS_PER_SORT", 1)
+    assert workbooks.table_workbooks(table(spark, "cube_cells", []), str(tmp_path)).isEmpty()
+    nameless = table(spark, "cube_cells", [cell(2020, FOCUS, 1, table_id=None)] * 2)
+    with pytest.raises(Exception, match="cannot be the name"):
+        workbooks.table_workbooks(nameless, str(tmp_path))
+
+
+def test_rows_that_are_read_back_are_summed_up_before_any_sort(spark, tmp_path, capsys):
+    values = "IF(id = 0, NULL, string(id)) AS v"
+    cube = table(spark, "cube_cells", [cell(2020, FOCUS, 1)]).drop("row_ord", "v")
+    cube = spark.range(20_000).selectExpr("id AS row_ord", values).crossJoin(cube)
+    workbooks.table_workbooks(cube, str(tmp_path))
+    files = workbooks.verify_table_workbooks(spark, str(tmp_path))
+    files.explain()
+    above_reader = capsys.readouterr().out.partition("MapInArrow")[0]
+    assert "Sort" not in above_reader.rpartition("Exchange")[2]
+    assert files.collect() == [(1, 1, "1_", 20_000, "", "19999", 88_889)]
+
+
 def test_neither_wide_rows_nor_files_are_shuffled_on_the_way(spark, sample, tmp_path, capsys):
     cube = read_table(spark, sample, "cube_cells")
     workbooks._with_file_no(cube, rows_per_file=1000).explain()
