stream_indicator_refresh: write one file per partition of the stored years

Symptom: The stream's first batch spent CPU on writing and rereading tiny files, more and more as partitions were added.
Evidence: Spark turns adaptive execution off in a stream with state and ignores the rebalance hint, so every task wrote a file for every partition. With 211 partitions, writing and rereading the years took 87 of 108 JVM CPU seconds.
Fix: Where adaptive execution is off, a keyed table deals its rows out by partition number before it writes them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1610 -> 555 s, shuffle 0.38 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.36 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2329 -> 1275 s, shuffle 2.10 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 2.52 -> 2.09 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1656 -> 566 s, shuffle 0.40 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.36 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -212,6 +212,10 @@ class KeyedTable(_StoredTable):
             return reduce(rows, self.key) if reduce else rows
         rows = rows.withColumn("part", self._partition(partitions))
         if reduce is None:
+            if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() != "true":
+                # In a stream with state Spark ignores the hint below, and so every task would
+                # write a file for every partition.
+                return rows.repartitionById(partitions, "part")
             # Rebalancing gives small partitions one file each and spreads a hot one over tasks.
             return rows.hint("rebalance", "part")
         # As the tasks are a multiple of the partitions, each has the rows of only one.

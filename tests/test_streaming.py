@@ -120,3 +120,15 @@ def test_only_changed_partitions_are_rewritten_without_a_broadcast(spark, tmp_pa
     assert sorted("version=1" in file for file in job.result().inputFiles()) == [False] * 7 + [True]
     changes = dict(job.result().select("territory", "change_abs").collect())
     assert changes == {f"n2/{i}": 0 for i in range(40)} | {"n2/0": 2}
+
+
+def test_a_stream_with_state_writes_one_file_per_partition(spark, tmp_path):
+    cells = [cell(year, FOCUS, year, place=f"n2/{i}") for i in range(40) for year in range(1, 9)]
+    odd = [cells[0], cell(9, FOCUS, None), cell(9, None, 1, place="n3/1"), cell(None, FOCUS, 1)]
+    odd += [cell(year, FOCUS, year, table_id=None) for year in (1, 2)]
+    deliver(tmp_path, "cube_cells", 0, arrow_table("cube_cells", cells + odd))
+    job = CurrentIndicators(spark, str(tmp_path / "job"))
+    job.start(stream_table(spark, str(tmp_path), "cube_cells")).awaitTermination()
+    changes = dict(job.result().select("territory", "change_abs").collect())
+    assert changes == {f"n2/{i}": 7 for i in range(40)} | {"n1/1": None, "n3/1": None}
+    assert len(list((tmp_path / "job/years").rglob("*.parquet"))) == 8
